@@ -20,6 +20,15 @@ def add(frame: DataFrame, **columns: str) -> DataFrame:
     return frame.selectExpr("*", *aliased(**columns))
 
 
+def add_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Append costly columns that a later filter will use.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it, once per mention. It does
+    not move one below a generator, so the columns come from a generator of exactly one row.
+    """
+    return frame.selectExpr("*", f"inline(array(struct({listed(aliased(**columns))})))")
+
+
 def aliased(**columns: str) -> list[str]:
     """Turn ``name=expression`` pairs into arguments for ``selectExpr``."""
     return [f"{expression} AS {name}" for name, expression in columns.items()]

@@ -8,9 +8,10 @@ Selectors are the CSS forms ``tag``, ``tag[key=value]`` and ``tag[key*=part]``,
 
 import re
 import sys
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any, NamedTuple
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -18,79 +19,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from aislewright.functions import markup
-from aislewright.functions.markup import Page
+from aislewright.functions.markup import Pages
 from aislewright.functions.text import WHITE_SPACE, let, quoted
 
 # The code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAGES_AT_ONCE = 1000
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _STEP = re.compile(r"(>?)\s*([\w*]+)(?:\[([\w-]+)(\*?=)([^\]]*)\])?")
 
 
 class Part(NamedTuple):
-    """Something to read at an element: its type, the way to read it, and the tag tests which that relies on."""
+    """Something to read at an element: its type, and the way to read it for many elements at once."""
 
     type: pa.DataType
-    read: Callable[[Page, int], Any]
-    tests: frozenset = frozenset()
+    read: Callable[[Pages, np.ndarray], pa.Array]
 
 
-TEXT = Part(pa.string(), Page.text)
-SOURCE = Part(pa.string(), Page.source)
+def _values(kind: pa.DataType, read: Callable[[Pages, np.ndarray], list]) -> Part:
+    return Part(kind, lambda pages, elements: pa.array(read(pages, elements), kind))
+
+
+TEXT = _values(pa.string(), Pages.texts)
+SOURCE = _values(pa.string(), Pages.sources)
 
 
 def attribute(name: str) -> Part:
     """The value of an attribute, empty if it is absent."""
-    return Part(pa.string(), lambda page, at: page.attributes(at).get(name, ""))
+    return _values(pa.string(), lambda pages, elements: [found.get(name, "") for found in pages.attributes(elements)])
 
 
 def has_attribute(name: str) -> Part:
     """Whether an attribute is present, whatever its value."""
-    return Part(pa.bool_(), lambda page, at: name in page.attributes(at))
+    return _values(pa.bool_(), lambda pages, elements: [name in found for found in pages.attributes(elements)])
 
 
 def of_parent(part: Part) -> Part:
     """``part``, read at the element's parent."""
-    return Part(part.type, lambda page, at: part.read(page, page.parents[at]), part.tests)
+    return Part(part.type, lambda pages, elements: part.read(pages, pages.parents(elements)))
 
 
 def every(selector: str, part: Part = TEXT) -> Part:
     """An array with ``part`` of each matching element, in page order."""
-    paths, tests = _steps(selector)
-    read = part.read
-    return Part(pa.list_(part.type), lambda page, at: [read(page, e) for e in page.find(paths, at)], tests | part.tests)
+    paths = _paths(selector)
+
+    def read(pages: Pages, scopes: np.ndarray) -> pa.Array:
+        offsets, elements = pages.find(paths, scopes)
+        return pa.ListArray.from_arrays(offsets, part.read(pages, elements))
+
+    return Part(pa.list_(part.type), read)
 
 
 def first(selector: str, part: Part = TEXT) -> Part:
     """``part`` of the first matching element; null if there is none."""
-    paths, tests = _steps(selector)
+    paths = _paths(selector)
 
-    def read(page: Page, at: int) -> Any:
-        elements = page.find(paths, at)
-        return part.read(page, elements[0]) if elements else None
+    def read(pages: Pages, scopes: np.ndarray) -> pa.Array:
+        offsets, elements = pages.find(paths, scopes)
+        has_any = np.diff(offsets) > 0
+        return part.read(pages, elements[offsets[:-1][has_any]]).take(pa.array(has_any.cumsum() - 1, mask=~has_any))
 
-    return Part(part.type, read, tests | part.tests)
+    return Part(part.type, read)
 
 
 def fields(**parts: Part) -> Part:
     """A struct of several parts of the same element."""
-    readers = [part.read for part in parts.values()]
-    return Part(
-        pa.struct([(name, part.type) for name, part in parts.items()]),
-        lambda page, at: tuple([read(page, at) for read in readers]),
-        frozenset().union(*(part.tests for part in parts.values())),
-    )
+
+    def read(pages: Pages, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([part.read(pages, elements) for part in parts.values()], list(parts))
+
+    return Part(pa.struct([(name, part.type) for name, part in parts.items()]), read)
 
 
 def read_parts(pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
     """Replace the ``html`` column by one column per part. Each page is read once, however many parts are asked for."""
     whole = fields(**parts)
 
-    def page_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        read_tag = markup.tag_reader(whole.tests)
-        for batch in batches:
-            yield pa.array([whole.read(Page(html.as_py() or "", read_tag), 0) for html in batch], whole.type)
+    def page_parts(htmls: pa.Array) -> pa.Array:
+        lots = (Pages(htmls[at : at + _PAGES_AT_ONCE].to_pylist()) for at in range(0, len(htmls) or 1, _PAGES_AT_ONCE))
+        return pa.concat_arrays([whole.read(lot, lot.roots) for lot in lots])
 
     # Spark would copy a deterministic function into every filter on its result, and so read each page again.
     parse = F.arrow_udf(page_parts, from_arrow_type(whole.type)).asNondeterministic()
@@ -120,12 +129,12 @@ def title(html: str) -> str:
     return f"trim(regexp_replace({decoded}, {quoted(f'[{WHITE_SPACE}]+')}, ' '))"
 
 
-def _steps(selector: str) -> tuple[list[list[tuple[bool, tuple]]], frozenset]:
-    paths = [[(bool(child), tuple(test)) for child, *test in _STEP.findall(path)] for path in selector.split(",")]
-    return paths, frozenset(test for path in paths for _, test in path)
+def _paths(selector: str) -> list[list[tuple[bool, markup.Test]]]:
+    return [[(bool(child), tuple(test)) for child, *test in _STEP.findall(path)] for path in selector.split(",")]
 
 
 def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread pages that come from fewer files than there are cores: reading them costs far more than moving them."""
+    """Spread an input that is too small for Spark to split: reading pages costs far more than moving them."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if len(pages._jdf.inputFiles()) < cores else pages
+    estimated_bytes = pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return pages.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else pages

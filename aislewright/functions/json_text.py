@@ -4,6 +4,8 @@ Spark stops at the end of the first value, so it takes '{"a": 1} rest' for valid
 the text as the first entry of a list, and accept it only if the entry that they put after it is found too.
 """
 
+from collections.abc import Iterable
+
 from aislewright.functions.text import let, quoted
 
 _END_KEY = "end_of_text"
@@ -46,18 +48,19 @@ def parse_object(text: str) -> str:
     return let("pair", pair, f"IF({complete}, {members}, NULL)")
 
 
-def member_text(members: str, key: str) -> str:
-    """The text under ``key`` in a ``parse_object`` result; null if the key is absent or its value null."""
-    return f"get({members}.texts, {_index(members, key)})"
+def member_texts(members: str, keys: Iterable[str]) -> str:
+    """The array of texts under ``keys`` in a ``parse_object`` result; null where a key is absent or its value null."""
+    wanted = ", ".join(map(quoted, keys))
+    return f"transform(array({wanted}), key -> get({members}.texts, {_index(members, 'key')}))"
 
 
 def member_is_string(members: str, key: str) -> str:
     """Whether the value under ``key`` in a ``parse_object`` result is a string."""
-    return f"(get({members}.literals, {_index(members, key)}) <=> '')"
+    return f"(get({members}.literals, {_index(members, quoted(key))}) <=> '')"
 
 
 def _index(members: str, key: str) -> str:
-    return f"CAST(array_position({members}.keys, {quoted(key)}) AS INT) - 1"
+    return f"INT(array_position({members}.keys, {key})) - 1"
 
 
 def _with_end_mark(text: str) -> str:

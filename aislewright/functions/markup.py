@@ -1,4 +1,4 @@
-"""Locate elements in one HTML page.
+"""Locate elements in a batch of HTML pages.
 
 This is the one step that Spark's built-in functions cannot do: ``xpath`` needs well-formed XML, and regular
 expressions cannot tell where a nested element ends. It knows nothing about shops; every rule is a Spark expression.
@@ -6,160 +6,195 @@ Omitted and stray end tags are treated as browsers treat them, but misnested ele
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from html.entities import html5
+from itertools import accumulate
+from operator import attrgetter, contains, eq, getitem
 
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
+import numpy as np
+import pyarrow as pa
+
+# A test of a start tag: its name or '*', an attribute, '=' for equal or '*=' for contains, and a value.
+Test = tuple[str, str, str, str]
+
+ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 RAW_TEXT_TAGS = ("script", "title", "style", "textarea", "noscript", "iframe", "template")
 
 
 def raw_text(tag: str) -> str:
     """A pattern for the content of an element that holds no elements."""
-    return rf"(?:[^<]++|<(?!/{tag}[\s/>]))*+"
+    return rf"[^<]*+(?:<(?!/{tag}[\s/>])[^<]*+)*+"
 
 
 def markup_pattern(raw_tags: Iterable[str]) -> str:
     """A pattern, valid in Python and Java, for one tag, comment, declaration or whole raw text element."""
     raw = "|".join(rf"{tag}(?=[\s/>]){ATTRIBUTES}>{raw_text(tag)}(?:<[^>]*+>?)?" for tag in raw_tags)
-    return rf"<(?:{raw}|/?[a-z]{ATTRIBUTES}>?|{COMMENT}|[!?/][^>]*+>?)"
+    comment = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
+    return rf"<(?:/[^>]*+>?|(?=[a-z]{{5}})(?:{raw})|[a-z]{ATTRIBUTES}>?|{comment}|[!?][^>]*+>?)"
 
 
 _FLAGS = re.IGNORECASE | re.ASCII
 _MARKUP = re.compile(f"({markup_pattern(RAW_TEXT_TAGS)})", _FLAGS)
-_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>", _FLAGS)
+_TAG = re.compile(rf"<(/?[a-z][^\s/>]*+)({ATTRIBUTES})>", _FLAGS)
 _RAW_CONTENT = re.compile(rf"<(?P<tag>[a-z]+){ATTRIBUTES}>({raw_text('(?P=tag)')})", _FLAGS)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
 
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
-_BLOCKS = _HEADINGS | frozenset(
+_CHILDLESS = {*"area base br col embed hr img input link meta param source track wbr".split(), *RAW_TEXT_TAGS}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_TABLE_PARTS = {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+_BLOCKS = _HEADINGS.union(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hr li main menu nav ol p pre section summary table ul".split()
 )
-_TABLE = frozenset(["table"])
-_ITEM_WALLS = _BLOCKS - {"address", "div", "p"}
-
-
-def _closed_by(name: str, is_end: bool) -> list[tuple[set[str], frozenset[str]]]:
-    """The open elements that a tag closes, each with the elements that shield them from it."""
-    if is_end:
-        walls = _TABLE if name in _BLOCKS or name in _TABLE_PARTS or name in ("a", "button") else _BLOCKS
-        return [(_HEADINGS if name in _HEADINGS else {name}, walls | {"ul", "ol"} if name == "li" else walls)]
-    rules = (
-        (_BLOCKS, {"p"}, _TABLE),
-        (_HEADINGS, _HEADINGS, _BLOCKS),
-        ({"a"}, {"a"}, _BLOCKS),
-        ({"li"}, {"li"}, _ITEM_WALLS),
-        ({"dt", "dd"}, {"dt", "dd"}, _ITEM_WALLS),
-        (_TABLE_PARTS, {"td", "th", "caption"}, _TABLE),
-        (_TABLE_PARTS - {"td", "th"}, {"tr"}, _TABLE),
-    )
-    return [(closed, walls) for openers, closed, walls in rules if name in openers]
+# Start tags, the open elements that they close, and the elements that shield those from them.
+_IMPLIED_ENDS = (
+    (_BLOCKS, {"p"}, {"table"}),
+    (_HEADINGS, _HEADINGS, _BLOCKS),
+    ({"a"}, {"a"}, _BLOCKS),
+    ({"li"}, {"li"}, _BLOCKS - {"address", "div", "p"}),
+    ({"dt", "dd"}, {"dt", "dd"}, _BLOCKS - {"address", "div", "p"}),
+    (_TABLE_PARTS, {"td", "th", "caption"}, {"table"}),
+    (_TABLE_PARTS - {"td", "th"}, {"tr"}, {"table"}),
+)
+# As in browsers, elements nested deeper than this become siblings.
+_MAX_DEPTH = 512
+_PAGE = "#page"
 
 
-def _decode_attribute(value: str) -> str:
-    """Decode entities, but leave a query string such as '?a=1&copy=2' alone."""
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1] in html5 or m[1][0] == "#" else m[0], value)
+def _attributes(tag: str) -> dict[str, str]:
+    """The decoded attributes of a start tag by lower-case name. A query string such as '?a=1&copy=2' is left alone."""
+    found = {}
+    for name, double, single, bare in reversed(_ATTRIBUTE.findall(_TAG.match(tag)[2])):
+        value = double or single or bare
+        if "&" in value:
+            value = _ENTITY.sub(lambda m: unescape(m[0]) if m[1] in html5 or m[1][0] == "#" else m[0], value)
+        found[name.lower()] = value
+    return found
 
 
-def tag_reader(tests: Iterable[tuple[str, str, str, str]]) -> Callable[[str], tuple]:
-    """Return a function that analyses one piece of markup. Pages share most tags, so results are remembered.
+class _Nesting(dict):
+    """The elements that are open after a tag, of which the first ``kept`` were open before it.
 
-    A test is (tag, attribute, operator, value): '=' asks for that value and '*=' for one that contains it.
+    Looking up the name of the next tag gives the next nesting. A shop's pages share a few layouts, so nearly every
+    such step has been worked out before.
     """
 
-    @lru_cache(maxsize=1024)
-    def rules(name: str, is_end: bool) -> tuple:
-        return _closed_by(name, is_end), [test for test in tests if test[0] in (name, "*")]
-
-    @lru_cache(maxsize=4096)
-    def read(markup: str) -> tuple:
-        tag = _TAG.match(markup)
-        if not tag:
-            return None, False, (), (), {}
-        name, is_end, attributes = tag[2].lower(), bool(tag[1]), {}
-        for key, double, single, bare in _ATTRIBUTE.findall(tag[3]):
-            value = double or single or bare
-            attributes.setdefault(key.lower(), _decode_attribute(value) if "&" in value else value)
-        closes, candidates = rules(name, is_end)
-        passed = [
-            test
-            for test in candidates
-            if (attributes.get(test[1]) == test[3] if test[2] == "=" else test[3] in attributes.get(test[1], ""))
-        ]
-        return name, not is_end, closes, passed, attributes
-
-    return lambda markup: read(markup) if len(markup) < 512 else read.__wrapped__(markup)
-
-
-class Page:
-    """A page cut at its markup. An element is the index of its start tag in ``pieces``; 0 is the document."""
-
-    def __init__(self, html: str, read_tag: Callable[[str], tuple]):
-        self.pieces = pieces = _MARKUP.split(html)
-        self.tags = tags = [None] * len(pieces)
-        self.ends = ends = [len(pieces)] * len(pieces)
-        self.parents = parents = [0] * len(pieces)
-        self.passed = passed = {}
-        open_names, open_elements = [""], [0]
-        for at in range(1, len(pieces), 2):
-            name, opens, closes, tests, _ = tags[at] = read_tag(pieces[at])
-            for names, walls in closes:
-                if names.isdisjoint(open_names):
-                    continue
-                depth = -1
-                while open_names[depth] not in names and open_names[depth] not in walls:
-                    depth -= 1
-                if open_names[depth] in names:
-                    for element in open_elements[depth:]:
-                        ends[element] = at
-                    del open_names[depth:], open_elements[depth:]
-            if name == "br":
-                pieces[at + 1] = " " + pieces[at + 1]
-            if not opens or (name in _TABLE_PARTS and "table" not in open_names):
-                continue
-            parents[at] = open_elements[-1]
-            for test in tests:
-                passed.setdefault(test, []).append(at)
-            if name in _VOID or name in RAW_TEXT_TAGS:
-                ends[at] = at
-            else:
-                open_names.append(name)
-                open_elements.append(at)
-
-    def find(self, paths: list[list[tuple[bool, tuple]]], scope: int) -> list[int]:
-        """The elements inside ``scope`` that any path of (must be a child, test) steps leads to, in page order."""
-        found = set()
+    __slots__ = ("depths", "known", "names")
+
+    def __init__(self, names: tuple[str, ...], kept: int, known: dict):
+        self.names, self.depths, self.known = names, np.int16([kept, len(names)]).tobytes(), known
+
+    def __missing__(self, tag: str) -> "_Nesting":
+        name, names = tag.removeprefix("/"), () if tag == _PAGE else self.names
+        if name == tag:
+            ends = [(closed, walls) for openers, closed, walls in _IMPLIED_ENDS if name in openers]
+        else:
+            walls = {"table"} if name in _BLOCKS or name in _TABLE_PARTS or name in ("a", "button") else _BLOCKS
+            ends = [(_HEADINGS if name in _HEADINGS else {name}, walls | {"ul", "ol"} if name == "li" else walls)]
+        for closed, walls in ends:
+            depth = max((at for at, other in enumerate(names) if other in closed or other in walls), default=0)
+            names = names[:depth] if names[depth] in closed else names
+        kept = len(names)
+        if name and name == tag and name not in _CHILDLESS and (name not in _TABLE_PARTS or "table" in names):
+            kept = min(kept, _MAX_DEPTH)
+            names = (*names[:kept], name)
+        self[tag] = self.known.setdefault((names, kept), _Nesting(names, kept, self.known))
+        return self[tag]
+
+
+class Pages:
+    """Pages cut at their markup. An element is the number of its start tag in the batch; ``roots`` are the pages."""
+
+    def __init__(self, htmls: Iterable[str | None]):
+        pieces = []
+        for html in (*htmls, None):
+            pieces.append("")
+            pieces += _MARKUP.split(html or "")
+        markup = pa.array(pieces[::2], pa.large_string()).dictionary_encode()
+        self._texts, self._tags, self._tag_of = pieces[1::2], markup.dictionary.to_pylist(), markup.indices.to_numpy()
+        names = [_PAGE, *(tag[1].lower() if tag else "" for tag in map(_TAG.match, self._tags[1:]))]
+        self._tags_named, self._attributes, self._passing = defaultdict(list), {}, {}
+        for tag, name in enumerate(names):
+            self._tags_named[name].append(tag)
+        self._tags_named["*"] = [tag for tag, name in enumerate(names) if name >= "a"]
+        for line_break in self._places_of(self._tags_named["br"] + self._tags_named["/br"]).tolist():
+            self._texts[line_break] = " " + self._texts[line_break]
+
+        nestings = accumulate(np.array(names, object)[self._tag_of].tolist(), getitem, initial=_Nesting((), 0, {}))
+        kept, depth = np.frombuffer(b"".join(map(attrgetter("depths"), nestings)), np.int16).reshape(-1, 2)[1:].T
+        # On each level of nesting, elements open and close in turn; sorted by level, the two lists pair up.
+        starts = np.flatnonzero(depth[:-1] > kept[:-1])
+        starts = starts[np.argsort(kept[starts], kind="stable")]
+        closers, levels = _ranges(kept[1:], depth[:-1])
+        self._ends = np.arange(len(kept))
+        self._ends[starts] = closers[np.argsort(levels.astype(np.int16), kind="stable")] + 1
+        self._levels, self._starts = kept.astype(np.int64), starts
+        self.roots = np.flatnonzero(kept[:-1] == 0)
+
+    def find(self, paths: list[list[tuple[bool, Test]]], scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The elements inside each scope that any path of (must be a child, test) steps leads to, in page order.
+
+        Return the offset at which each scope's elements begin, followed by their total, and the elements.
+        """
+        size, found = len(self._ends), []
         for path in paths:
-            elements = (scope,)
+            owners, elements = np.arange(len(scopes)), scopes
             for is_child, test in path:
-                passed = self.passed.get(test)
-                if not passed:
-                    break
-                elements = {
-                    inner
-                    for outer in elements
-                    for inner in passed[bisect_right(passed, outer) : bisect_left(passed, self.ends[outer])]
-                    if not is_child or self.parents[inner] == outer
-                }
-            else:
-                found |= elements
-        return sorted(found)
-
-    def text(self, element: int) -> str:
-        """The element's text with entities decoded and white space collapsed."""
-        return " ".join("".join(map(unescape, self.pieces[element + 1 : self.ends[element] : 2])).split())
-
-    def source(self, element: int) -> str:
-        """The unchanged content of a script or another raw text element."""
-        return _RAW_CONTENT.match(self.pieces[element])[2]
-
-    def attributes(self, element: int) -> dict[str, str]:
-        """The element's attributes by lower-case name."""
-        return self.tags[element][4]
+                passing = self._passing[test] if test in self._passing else self._run_test(test)
+                outer, inner = _ranges(passing.searchsorted(elements, "right"), passing.searchsorted(self._ends[elements]))
+                fits = self._levels[passing[inner]] == self._levels[elements[outer]] + 1 if is_child else slice(None)
+                owners, elements = owners[outer][fits], passing[inner][fits]
+            found.append(owners * size + elements)
+        owners, elements = np.divmod(np.unique(np.concatenate(found)), size)
+        return owners.searchsorted(np.arange(len(scopes) + 1)), elements
+
+    def parents(self, elements: np.ndarray) -> np.ndarray:
+        """For each element, the last one before it that opened one level further out."""
+        places = self._levels[self._starts] * len(self._ends) + self._starts
+        return self._starts[places.searchsorted((self._levels[elements] - 1) * len(self._ends) + elements) - 1]
+
+    def texts(self, elements: np.ndarray) -> list[str]:
+        """Each element's text, with entities decoded and white space collapsed."""
+        spans = zip(elements.tolist(), self._ends[elements].tolist(), strict=True)
+        return [" ".join("".join(map(unescape, self._texts[start:end])).split()) for start, end in spans]
+
+    def sources(self, elements: np.ndarray) -> list[str]:
+        """The unchanged content of each script or other raw text element."""
+        return [_RAW_CONTENT.match(self._tags[tag])[2] for tag in self._tag_of[elements].tolist()]
+
+    def attributes(self, elements: np.ndarray) -> list[dict[str, str]]:
+        """Each element's decoded attributes by lower-case name."""
+        return list(map(self._attributes_of, self._tag_of[elements].tolist()))
+
+    def _attributes_of(self, tag: int) -> dict[str, str]:
+        if tag not in self._attributes:
+            self._attributes[tag] = _attributes(self._tags[tag])
+        return self._attributes[tag]
+
+    def _places_of(self, tags: list[int]) -> np.ndarray:
+        is_wanted = np.zeros(len(self._tags), bool)
+        is_wanted[tags] = True
+        return np.flatnonzero(is_wanted.take(self._tag_of))
+
+    def _run_test(self, test: Test) -> np.ndarray:
+        """The elements that pass ``test``. Each distinct tag is looked at once, and parsed only if it might pass."""
+        name, attribute, operator, value = test
+        tags = self._tags_named[name]
+        if attribute:
+            accepts = eq if operator == "=" else contains
+            likely = [tag for tag in tags if value in self._tags[tag] or "&" in self._tags[tag]]
+            tags = [tag for tag in likely if accepts(self._attributes_of(tag).get(attribute, ""), value)]
+        elements = self._places_of(tags)
+        # Outside a table, the tags of its parts make no elements.
+        self._passing[test] = elements[self._ends[elements] > elements] if name in _TABLE_PARTS else elements
+        return self._passing[test]
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of all the ranges, each beside the index of its range: (indices, numbers)."""
+    sizes = np.maximum(stops - starts, 0)
+    indices = np.repeat(np.arange(len(sizes)), sizes)
+    return indices, np.arange(len(indices)) + (starts + sizes - np.cumsum(sizes))[indices]

@@ -7,7 +7,7 @@ values depend on this reading, so it is kept; ``stated_amount`` is the strict re
 
 from collections.abc import Mapping
 
-from aislewright.functions.text import WHITE_SPACE, quoted, translated
+from aislewright.functions.text import WHITE_SPACE, matches, quoted, translated
 
 # Factors to metres, cubic metres and square metres. The first unit that a text contains counts; without one, 1.
 LENGTH_UNITS = {"mm": 0.001, "cm": 0.01, "m": 1.0, '"': 0.0254, "inch": 0.0254}
@@ -46,6 +46,7 @@ AGGREGATE_WORDS = (
 AGGREGATE_M3_PER_KG = 0.0006
 
 _NOT_A_DIGIT = r"[^\p{Nd}⁰¹²³⁴⁵⁶⁷⁸⁹.]+"
+_VALID_DIGITS = r"\p{Nd}++(?:\.\p{Nd}*+)?|\.\p{Nd}++"
 _NUMBER_AND_UNIT = rf"(?s)\A([0-9]++(?:\.[0-9]++)?)[{WHITE_SPACE}]*+(.*)"
 
 
@@ -57,15 +58,14 @@ def digits(text: str) -> str:
 def number(joined_digits: str) -> str:
     """The value of a ``digits`` result; null if it has a superscript, several dots or no digit."""
     # Only the cast to decimal knows the digits of other scripts.
-    return (
-        f"IF({joined_digits} = '', NULL, coalesce(try_cast({joined_digits} AS DOUBLE), "
-        f"CAST(try_cast({joined_digits} AS DECIMAL(38, 18)) AS DOUBLE)))"
-    )
+    value = f"coalesce(try_cast({joined_digits} AS DOUBLE), DOUBLE(try_cast({joined_digits} AS DECIMAL(38, 18))))"
+    return f"IF({matches(joined_digits, _VALID_DIGITS)}, {value}, NULL)"
 
 
 def status(joined_digits: str) -> str:
     """'ok' for a number, 'missing' for a text without digits, 'error' for digits that form no number."""
-    return f"CASE WHEN {joined_digits} = '' THEN 'missing' WHEN {number(joined_digits)} IS NULL THEN 'error' ELSE 'ok' END"
+    is_valid = matches(joined_digits, _VALID_DIGITS)
+    return f"CASE WHEN {is_valid} THEN 'ok' WHEN {joined_digits} = '' THEN 'missing' WHEN NOT {is_valid} THEN 'error' END"
 
 
 def factor(text: str, units: Mapping[str, float]) -> str:
@@ -74,6 +74,11 @@ def factor(text: str, units: Mapping[str, float]) -> str:
     return f"CASE {cases} ELSE 1D END"
 
 
+def is_aggregate(name: str) -> str:
+    """Whether a product name contains one of ``AGGREGATE_WORDS`` in any case, even inside a longer word."""
+    return f"lower({name}) RLIKE {quoted('|'.join(AGGREGATE_WORDS))}"
+
+
 def aggregate_word(name: str) -> str:
     """The first of ``AGGREGATE_WORDS`` that a product name contains in any case, else null."""
     cases = " ".join(f"WHEN contains(lower({name}), {quoted(word)}) THEN {quoted(word)}" for word in AGGREGATE_WORDS)

@@ -5,84 +5,96 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from aislewright.frames import add, listed, sql
+from aislewright.frames import add, grouped, listed
+from aislewright.functions.text import quoted
 from aislewright.learning.examples import with_split, words
 from aislewright.sources.models import save_model
+from aislewright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MEASURES = ("length_m", "width_m", "thickness_m", "coverage_m2", "volume_m3", "weight_kg", "pieces")
-BUCKETS = 1024
+# A typical value of each measure, and of the number before each unit in a name. A missing one counts as typical.
+TYPICAL_MEASURES = {
+    "length_m": 1,
+    "width_m": 0.3,
+    "thickness_m": 0.05,
+    "coverage_m2": 5,
+    "volume_m3": 0.01,
+    "weight_kg": 3,
+    "pieces": 1,
+}
+TYPICAL_NAMED_SIZES = {"mm": 50, "m": 5, "kg": 10, "ltr": 3, "ml": 400, "pack": 100, "x": 50}
+# Stored measures are often misread, so they are scaled down and the ridge holds their weights closer to zero.
+MEASURE_TRUST = 0.25
+
+BUCKETS = 512
 # The ridge penalty, as a number of imaginary examples that pull each weight towards zero.
-PRIOR_EXAMPLES = 1.0
-# A training price further than this from the first fit, in natural logarithms, is taken for a misreading.
-MISREAD_DISTANCE = 2.0
+PRIOR_EXAMPLES = 2.5
+# A training price this far from the median, in natural logarithms, counts half; one read in pence counts next to nothing.
+HALF_WEIGHT_DISTANCE = 2.5
 # Estimates stay within what the store's price column can hold.
 LOWEST_PRICE, HIGHEST_PRICE = 0.0001, 1e13
 
-_NUMERIC = {f"log_{name}": f"IF({name} > 0, ln(least({name}, 1e9)), 0)" for name in MEASURES}
 
+def with_price_features(catalogue: DataFrame) -> DataFrame:
+    """Add the model's inputs to typed products: ``tokens`` and the logarithms of their sizes."""
+    labels = listed(f"concat('{column}:', lower({column}))" for column in ("brand", "product_type", "material"))
+    text = "concat_ws(' ', name, product_type)"
+    return add(catalogue, tokens=f"concat({words(text)}, array_compact(array({labels})))", **_log_sizes())
 
-def fit_price_model(training: DataFrame, buckets: int = BUCKETS) -> PipelineModel | None:
-    """Learn from typed products that have a ``price``; None if there are none.
 
-    Prices read in pence are a hundred times too high and would pull a least-squares fit along, so a second fit gives
-    next to no weight to the prices that the first one finds far off.
-    """
-    size = training.count()
-    if not size:
-        return None
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets, binary=True),
-        VectorAssembler(inputCols=["hashed", *_NUMERIC], outputCol="features"),
-    ]
-    examples = PipelineModel(stages).transform(add(_with_features(training), label="ln(price)", weight="1D"))
-    ridge = LinearRegression(regParam=PRIOR_EXAMPLES / size, standardization=False, weightCol="weight")
-    reweighted = ridge.fit(examples).transform(examples).selectExpr(
-        "features", "label", f"IF(abs(prediction - label) > {MISREAD_DISTANCE}, 0.001D, 1D) AS weight"
-    )
-    return PipelineModel([*stages, ridge.fit(reweighted)])
-
-
-def with_estimated_price(catalogue: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``estimated_price``, finite and above 0, to typed products; null without a model."""
-    if model is None:
-        return add(catalogue, estimated_price="DOUBLE(NULL)")
+def with_estimated_price(featured: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``estimated_price``, finite and above 0, to products that have their features."""
     estimate = f"round(greatest(least(exp(prediction), {HIGHEST_PRICE}D), {LOWEST_PRICE}D), 4) AS estimated_price"
-    return model.transform(_with_features(catalogue)).selectExpr(*catalogue.columns, estimate)
+    return model.transform(featured).selectExpr(*featured.columns, estimate)
 
 
-def learn_prices(catalogue: DataFrame, model_path: str) -> DataFrame:
-    """Fit on the 'train' split and estimate every product's price.
+def learn_prices(catalogue: DataFrame, model_path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Fit on the 'train' split and estimate every product's price; null if there is nothing to learn from.
 
-    The model is saved with its median absolute log error on the 'test' split, beside that of always guessing the
-    median training price.
+    Words are hashed into ``buckets``; up to about 4,000 the fit takes a single pass over the data. The model is saved
+    with its median absolute log error on the 'test' split, beside that of always guessing the median training price.
     """
-    examples = with_split(catalogue, "price")
-    model = fit_price_model(examples.where("split = 'train'"))
-    estimates = with_estimated_price(examples, model).selectExpr("url", "split", "price", "estimated_price")
-    if model is not None:
-        report = sql(
-            """
-            SELECT count(*) AS test_rows, approx_percentile(abs(ln(estimated_price) - ln(price)), 0.5) AS error,
-                approx_percentile(abs(plain_guess - ln(price)), 0.5) AS plain_guess_error
-            FROM (
-                SELECT *, (SELECT approx_percentile(ln(price), 0.5) FROM @examples WHERE split = 'train') AS plain_guess
-                FROM @estimates WHERE split = 'test')
-            """,
-            estimates=estimates,
-            examples=examples,
-        ).first()
-        log.info("price model: %s", report.asDict())
-        save_model(catalogue.sparkSession, model_path, model, report.asDict())
+    columns = ("url", "split", "price")
+    examples = materialize(with_price_features(with_split(catalogue, "price")).selectExpr(*columns, "tokens", *_log_sizes()))
+    training = examples.where("split = 'train'")
+    # Rounded, the logarithms take a few thousand values at most, so their exact median needs little memory.
+    summary = grouped(training, [], size="count(*)", middle="median(round(ln(price), 2))").first()
+    if not summary.size:
+        return examples.selectExpr(*columns, "DOUBLE(NULL) AS estimated_price")
+    model = _fit(training, summary, buckets)
+    estimates = with_estimated_price(examples, model).selectExpr(*columns, "estimated_price")
+    report = grouped(
+        estimates.where("split = 'test'"),
+        [],
+        test_rows="count(*)",
+        error="approx_percentile(abs(ln(estimated_price) - ln(price)), 0.5)",
+        plain_guess_error=f"approx_percentile(abs({summary.middle}D - ln(price)), 0.5)",
+    ).first()
+    log.info("price model: %s", report.asDict())
+    save_model(catalogue.sparkSession, model_path, model, report.asDict())
     return estimates
 
 
-def _with_features(catalogue: DataFrame) -> DataFrame:
-    labels = [f"concat('{column}:', lower({column}))" for column in ("brand", "product_type", "material")]
-    labels += [f"IF({name} > 0, 'has:{name}', NULL)" for name in MEASURES]
-    text = "concat_ws(' ', name, product_type)"
-    sizes = r"regexp_extract_all(lower(coalesce(name, '')), r'\b[0-9][0-9.]*+(?: pack|\p{L}+)', 0)"
-    return add(catalogue, tokens=f"concat({words(text)}, {sizes}, array_compact(array({listed(labels)})))", **_NUMERIC)
+def _fit(training: DataFrame, summary: Row, buckets: int) -> PipelineModel:
+    stages = [
+        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets),
+        VectorAssembler(inputCols=["hashed", *_log_sizes()], outputCol="features"),
+    ]
+    weight = f"1 / (1 + pow((label - {summary.middle}D) / {HALF_WEIGHT_DISTANCE}D, 4))"
+    ridge = LinearRegression(regParam=PRIOR_EXAMPLES / summary.size, standardization=False, weightCol="weight")
+    return PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(add(training, label="ln(price)", weight=weight)))])
+
+
+def _log_sizes() -> dict[str, str]:
+    def log_ratio(size: str, typical: float) -> str:
+        return f"least(greatest(coalesce(ln({size} / {typical}D), 0), -5), 5)"
+
+    def named(unit: str) -> str:
+        pattern = quoted(rf"(?i)\b([0-9]++(?:\.[0-9]++)?) ?{unit}\b")
+        return f"try_cast(nullif(regexp_extract(name, {pattern}, 1), '') AS DOUBLE)"
+
+    sizes = {f"log_{name}": f"{MEASURE_TRUST}D * {log_ratio(name, typical)}" for name, typical in TYPICAL_MEASURES.items()}
+    return sizes | {f"log_named_{unit}": log_ratio(named(unit), typical) for unit, typical in TYPICAL_NAMED_SIZES.items()}

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aislewright.frames import add
 from aislewright.functions.html import title
 from aislewright.functions.text import let, quoted
 from aislewright.operators.keyed import last_per_key
+from aislewright.sources.scratch import materialize_measured
 
 # What gives a refusal or time-out page away: text in its title, tried in this order, or a phrase anywhere in it.
 TITLE_SIGNS = {"Access Denied": "access_denied", "403": "403", "504": "504"}
 REFUSAL_PHRASE = "the request could not be satisfied"
 
 HAS_NO_CONTENT = "coalesce(html = '', true)"
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _BEST_LAST = ["array_position(array('no_content', 'blocked', 'ok'), state)", "fetched_at", "fetch_id"]
 
@@ -25,9 +28,10 @@ def with_state(fetches: DataFrame) -> DataFrame:
     """
     signs = " ".join(f"WHEN contains(title, {quoted(sign)}) THEN {quoted(why)}" for sign, why in TITLE_SIGNS.items())
     in_title = let("title", title("html"), f"CASE {signs} END")
+    anywhere = f"IF(html RLIKE {quoted('(?i)' + REFUSAL_PHRASE)}, 'not_satisfied', NULL)"
     return add(
         fetches,
-        block_reason=f"coalesce({in_title}, IF(html RLIKE {quoted('(?i)' + REFUSAL_PHRASE)}, 'not_satisfied', NULL))",
+        block_reason=f"coalesce({in_title}, {anywhere})",
         state=f"CASE WHEN {HAS_NO_CONTENT} THEN 'no_content' WHEN block_reason IS NULL THEN 'ok' ELSE 'blocked' END",
     )
 
@@ -48,8 +52,13 @@ def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataF
     )
 
 
-def with_current_page(wanted: DataFrame, pages: DataFrame) -> DataFrame:
-    """Give each ``wanted`` row, one per ``url``, its ``current_fetches`` columns; null if it was never fetched."""
-    # Spark moves this semi join down to the scan when few pages are wanted, so the others are never shuffled.
-    current = current_fetches(with_state(pages).drop("block_reason")).join(wanted, "url", "left_semi")
-    return wanted.join(current, "url", "left")
+def with_current_page(wanted: DataFrame, pages: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Give each ``wanted`` row, one per ``url``, its ``current_fetches`` columns; null if it was never fetched.
+
+    If the wanted urls measure at most ``broadcast_limit`` bytes, other pages are dropped as they are read. Otherwise
+    each task sends on one page per url, however often that url was fetched.
+    """
+    wanted, url_bytes = materialize_measured(wanted, "coalesce(sum(octet_length(url)), 0)")
+    if url_bytes <= broadcast_limit:
+        pages = pages.join(F.broadcast(wanted.selectExpr("url")), "url", "left_semi")
+    return wanted.join(current_fetches(with_state(pages).drop("block_reason")), "url", "left")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, listed
+from aislewright.frames import add, add_once, listed
 from aislewright.functions.html import SOURCE, every
 from aislewright.functions.json_text import is_kind, parse_value
 from aislewright.functions.text import as_double, found, or_not_found, trimmed
@@ -63,7 +63,7 @@ def with_overlay(pages: DataFrame) -> DataFrame:
     is the last of its script to count. A page whose description ends up as an explicit JSON null is ``rejected``.
     """
     replaced = listed(f"'{field}', coalesce(item.{field}, page.{field})" for field in ("sku", "brand", "price", "images"))
-    return add(
+    overlaid = add_once(
         with_jsonld_items(with_shown_offer(with_shown_sku(pages))),
         overlay=f"""aggregate(
             jsonld_items,
@@ -73,6 +73,9 @@ def with_overlay(pages: DataFrame) -> DataFrame:
                 'description', IF(item.null_description, NULL, coalesce(item.description, page.description)),
                 'rejected', item.null_description OR (page.rejected AND item.description IS NULL),
                 'ended_script', IF(item.fault IS NULL, 0, item.script_no))))""",
+    )
+    return add(
+        overlaid,
         sku=found("overlay.sku"),
         brand=found("overlay.brand"),
         price="overlay.price",

@@ -44,6 +44,27 @@ def cap_categories(listing_records: DataFrame, products: DataFrame, limit: int)
     )
 
 
+def link_variants(listing_records: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that are listed or stored under several spellings of one address.
+
+    Addresses match as exact text, so each query string, fragment or trailing slash is fetched and stored as a product of
+    its own. One row per ``plain_link``, with its number of ``spellings``, and how many of them are stored and listed.
+    """
+    return sql(
+        """
+        SELECT regexp_replace(link, '(?s)/*([?#].*)?$', '') AS plain_link, count(*) AS spellings,
+            count_if(is_stored) AS stored, count_if(is_listed) AS listed
+        FROM (
+            SELECT link, bool_or(in_store) AS is_stored, bool_or(NOT in_store) AS is_listed
+            FROM (SELECT link, false AS in_store FROM @records UNION ALL SELECT url, true FROM @products)
+            GROUP BY link)
+        GROUP BY plain_link HAVING spellings > 1
+        """,
+        records=listing_records,
+        products=products,
+    )
+
+
 def with_listing_fallback(details: DataFrame) -> DataFrame:
     """Take ``listed_name`` and ``listed_sku`` where extraction found no ``name`` or ``sku``."""
     fallbacks = aliased(name="coalesce(name, listed_name)", sku="coalesce(sku, listed_sku)")

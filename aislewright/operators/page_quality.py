@@ -91,10 +91,5 @@ def pages_to_refetch(worklist: DataFrame, product_pages: DataFrame) -> DataFrame
     pages = with_current_page(worklist.selectExpr("link AS url", "sightings"), product_pages)
     facts = jsonld.with_overlay(read_parts(pages, jsonld.OVERLAY_PARTS))
     reason = "CASE WHEN state IS NULL THEN 'never_fetched' WHEN state <> 'ok' THEN state WHEN rejected THEN 'rejected' END"
-    return facts.selectExpr(
-        "url AS link",
-        f"explode(array_compact(array({reason}))) AS reason",
-        "coalesce(attempts, 0) AS attempts",
-        "last_fetched_at",
-        "sightings",
-    )
+    queue = facts.selectExpr("url AS link", f"{reason} AS reason", "nvl(attempts, 0) AS attempts", "last_fetched_at", "sightings")
+    return queue.where("reason IS NOT NULL")

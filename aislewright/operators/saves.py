@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, aliased, grouped, sql
-from aislewright.functions.json_text import member_is_string, member_text, parse_object
+from aislewright.frames import add, add_once, aliased, grouped, sql
+from aislewright.functions.json_text import member_is_string, member_texts, parse_object
 from aislewright.functions.stored import store_price
 from aislewright.functions.text import PLAIN_DECIMAL, matches
 from aislewright.operators.graphs import follow_chains
@@ -19,27 +19,25 @@ def validate_saves(saves: DataFrame) -> DataFrame:
 
     The store refuses 'bad_json', a record with 'no_link' and a 'bad_price'; for those, ``payload`` is kept.
     """
-    cells = add(
-        add(saves.selectExpr("save_id", "saved_at", "payload").distinct(), record=parse_object("payload")),
-        **{column: member_text("record", key) for column, key in RECORD_KEYS.items()},
+    parsed = add(
+        saves.selectExpr("save_id", "saved_at", "payload").distinct(),
+        record=parse_object("payload"),
+        texts=member_texts("record", RECORD_KEYS.values()),
     )
-    is_wordy = f"{member_is_string('record', RECORD_KEYS['price'])} AND NOT {matches('price', PLAIN_DECIMAL)}"
+    url, price = (f"texts[{STORE_COLUMNS.index(column)}]" for column in ("url", "price"))
+    is_wordy = f"{member_is_string('record', RECORD_KEYS['price'])} AND NOT {matches(price, PLAIN_DECIMAL)}"
     checked = add(
-        cells,
+        parsed,
         status=f"""CASE
             WHEN record IS NULL THEN 'bad_json'
-            WHEN NOT {member_is_string("record", RECORD_KEYS["url"])} OR url = '' THEN 'no_link'
-            WHEN price IS NOT NULL AND ({is_wordy} OR {store_price("price")} IS NULL) THEN 'bad_price'
+            WHEN NOT {member_is_string("record", RECORD_KEYS["url"])} OR {url} = '' THEN 'no_link'
+            WHEN {price} IS NOT NULL AND ({is_wordy} OR {store_price(price)} IS NULL) THEN 'bad_price'
             ELSE 'ok' END""",
+        taken="IF(status = 'ok', texts, NULL)",
     )
-    values = {column: store_price(column) if column == "price" else column for column in STORE_COLUMNS}
-    return checked.selectExpr(
-        "save_id",
-        "saved_at",
-        "status",
-        "IF(status = 'ok', NULL, payload) AS payload",
-        *aliased(**{column: f"IF(status = 'ok', {value}, NULL)" for column, value in values.items()}),
-    )
+    values = {column: f"taken[{index}]" for index, column in enumerate(STORE_COLUMNS)}
+    values["price"] = store_price(values["price"])
+    return checked.selectExpr("save_id", "saved_at", "status", *aliased(payload="IF(status = 'ok', NULL, payload)", **values))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -57,9 +55,7 @@ def save_records(saves: DataFrame) -> DataFrame:
 
     These are what snapshots show, whether or not the store takes them.
     """
-    # A filter on the parsed column would make Spark parse every payload twice.
-    parsed = f"explode(array_compact(array({parse_object('payload')}))) AS record"
-    return saves.distinct().selectExpr("* EXCEPT (payload)", parsed)
+    return add_once(saves.distinct(), record=parse_object("payload")).where("record IS NOT NULL").drop("payload")
 
 
 def snapshot_points(records: DataFrame, threshold: int = SNAPSHOT_THRESHOLD) -> DataFrame:

@@ -1,13 +1,13 @@
 """Read the content of CSV snapshots, old and current, and compare it with the store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, aliased, sql
+from aislewright.frames import add, add_once, aliased, listed, sql
 from aislewright.functions import csv_text, stored, units
 from aislewright.functions.text import as_double, filled, names_where, quoted, trimmed
-from aislewright.operators.keyed import last_per_key
+from aislewright.operators.keyed import first_per_key, last_per_key
 from aislewright.sources.schemas import MEASURE_COLUMNS, RECORD_KEYS, SNAPSHOT_COLUMNS
 
 # The header that marks the older layout, where it stands for the quantity. Measures are raw text with units there.
@@ -16,20 +16,23 @@ OLD_QUANTITY_KEY = "Quantity_Per_Pack"
 RECORD_COLUMNS = ("url", *(column for column in SNAPSHOT_COLUMNS if column != "url"))
 PRICE_TOLERANCE = 0.001
 
+_TEXTS_AT_PLACES = f"transform(places, place -> {csv_text.unquoted('get(cells, place)')})"
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per record: header, record_no from 1, raw text, raw cells and ``damage``."""
-    carried = [column for column in files.columns if column != "content"]
-    lines = files.selectExpr(
-        *carried,
-        *aliased(
-            lines=csv_text.records("content"),
-            header=f"transform({csv_text.cells('get(lines, 0)')}, cell -> {csv_text.unquoted('cell')})",
-        ),
+
+def split_files(files: DataFrame, **per_file: str) -> DataFrame:
+    """One row per record of each file's ``content``: header, record_no from 1, raw text, raw cells and ``damage``.
+
+    The columns ``per_file`` are worked out from ``header`` once for all records of a file.
+    """
+    lines = add(
+        files,
+        lines=csv_text.records("content"),
+        header=f"transform({csv_text.cells('get(lines, 0)')}, cell -> {csv_text.unquoted('cell')})",
+        **per_file,
     )
-    records = lines.selectExpr(*carried, "header", "posexplode_outer(lines) AS (record_no, text)").where("record_no > 0")
+    records = lines.selectExpr("* EXCEPT (content, lines)", "posexplode_outer(lines) AS (record_no, text)")
     return add(
-        records,
+        records.where("record_no > 0"),
         cells=csv_text.cells("text"),
         damage=f"""CASE
             WHEN {csv_text.is_unclosed("element_at(cells, -1)")} THEN 'unclosed_quote'
@@ -38,18 +41,14 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def cell_under(header: str, key: str) -> str:
-    """The text of the ``split_files`` cell under the SQL value ``key``; null if ``header`` lacks it."""
-    return csv_text.unquoted(f"get(cells, CAST(array_position({header}, {key}) AS INT) - 1)")
-
-
 def read_back(files: DataFrame, **keys: str) -> DataFrame:
     """The records of exported files: run_id, n_columns, n_filled and the named cells, null where empty or absent."""
-    return split_files(files).selectExpr(
+    records = add(split_files(files, places=_places("header", map(quoted, keys.values()))), texts=_TEXTS_AT_PLACES)
+    return records.selectExpr(
         "run_id",
         "IF(header = array(''), 0, size(header)) AS n_columns",
-        """size(filter(cells, cell -> cell NOT IN ('', '""'))) AS n_filled""",
-        *aliased(**{name: f"nullif({cell_under('header', quoted(key))}, '')" for name, key in keys.items()}),
+        """size(array_remove(array_remove(cells, ''), '""')) AS n_filled""",
+        *(f"nullif(texts[{index}], '') AS {name}" for index, name in enumerate(keys)),
     )
 
 
@@ -62,18 +61,19 @@ def align_records(files: DataFrame) -> DataFrame:
     keys = {column: quoted(RECORD_KEYS[column].lower()) for column in RECORD_COLUMNS}
     old_quantity = quoted(OLD_QUANTITY_KEY.lower())
     keys["quantity"] = f"IF(layout = 'old', {old_quantity}, {keys['quantity']})"
-    records = add(
-        split_files(files),
+    records = split_files(
+        files,
         names="transform(header, name -> lower(name))",
         layout=f"IF(array_contains(names, {old_quantity}), 'old', 'current')",
+        places=_places("names", keys.values()),
     )
-    cells = add(records, **{column: cell_under("names", key) for column, key in keys.items()})
-    values = {column: as_double(column) if column == "price" else filled(column) for column in RECORD_COLUMNS}
-    is_usable = f"damage IS NULL AND {values['url']} IS NOT NULL"
-    return cells.selectExpr(
+    values = {column: filled(f"texts[{index}]") for index, column in enumerate(keys)}
+    values["price"] = as_double(values["price"])
+    return add_once(records, texts=_TEXTS_AT_PLACES, fault="damage").selectExpr(
         *(column for column in files.columns if column != "content"),
-        *aliased(record_no="record_no", layout="layout", damage="damage", text=f"IF({is_usable}, NULL, text)"),
-        *aliased(**values),
+        "record_no",
+        "layout",
+        *aliased(damage="fault", text=f"IF(fault IS NULL AND {values['url']} IS NOT NULL, NULL, text)", **values),
     )
 
 
@@ -134,5 +134,10 @@ def reconcile(records: DataFrame, products: DataFrame) -> DataFrame:
             FROM @filed filed FULL JOIN @stored stored USING (url))
         """,
         filed=newest_records(records, [*texts, "price"]),
-        stored=products,
+        stored=first_per_key(products.selectExpr("url", "id", "price", *texts), ["url"], ["id"]),
     )
+
+
+def _places(header: str, keys: Iterable[str]) -> str:
+    """Where each of the SQL values ``keys`` stands in ``header``, from 0; -1 if it is absent."""
+    return f"transform(array({listed(keys)}), key -> INT(array_position({header}, key)) - 1)"

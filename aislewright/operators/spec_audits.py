@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, grouped, listed, sql
+from aislewright.frames import add_once, grouped, listed, sql
 from aislewright.functions.text import quoted, translated
 from aislewright.functions.units import stated_amount
 from aislewright.operators.specs import DIMENSION_TARGETS, read_amounts, route
@@ -43,7 +43,7 @@ def misread_measures(spec_rows: DataFrame) -> DataFrame:
     )
     texts = grouped(rows.distinct(), ["measure", "spec_value"], read_value="max(amount)", n_rows="count(*)")
     return (
-        add(texts, true_value=stated_amount("measure", "spec_value"))
+        add_once(texts, true_value=stated_amount("measure", "spec_value"))
         .where(f"true_value IS NOT NULL AND (abs(read_value - true_value) > {RELATIVE_TOLERANCE}D * true_value) IS NOT FALSE")
         .selectExpr("measure", "spec_value", "read_value", "true_value", "n_rows")
     )

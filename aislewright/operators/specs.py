@@ -8,14 +8,15 @@ coverage, stated volumes and '(metric)' dimensions override; plain dimensions an
 of rows, with aggregates that never gather a sheet in one place.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, aliased, grouped, listed
+from aislewright.frames import add, add_once, aliased, grouped, listed
 from aislewright.functions import units
 from aislewright.functions.text import contains_any, found, quoted, translated, trimmed
 from aislewright.operators.keyed import last_per_key, lookup
 
-STATES_A_VALUE = "spec_key IS NOT NULL AND spec_value NOT IN ('', '-')"
 DIMENSION_TARGETS = ("length", "width", "thickness")
 
 # The attribute that a target's number feeds, and the one that its text feeds. Kilograms given as a volume feed both.
@@ -74,11 +75,10 @@ def _reading(row: str) -> Columns:
     factor = f"""CASE {row}target
         WHEN 'volume' THEN {units.factor(value, units.VOLUME_UNITS)}
         WHEN 'coverage' THEN {units.factor(value, units.AREA_UNITS)}
-        WHEN 'volume_kg' THEN
-            IF({contains_any("lower(product_name)", units.AGGREGATE_WORDS)}, {units.AGGREGATE_M3_PER_KG}D, NULL)
+        WHEN 'volume_kg' THEN IF({units.is_aggregate("product_name")}, {units.AGGREGATE_M3_PER_KG}D, NULL)
         ELSE {units.factor(value, units.LENGTH_UNITS)} END"""
     return {
-        "status": f"IF({row}digits IS NULL, NULL, {units.status(f'{row}digits')})",
+        "status": units.status(f"{row}digits"),
         "amount": f"{units.number(f'{row}digits')} * {factor}",
     }
 
@@ -103,8 +103,8 @@ def route(spec_rows: DataFrame) -> DataFrame:
         *aliased(spec_key=f"lower({trimmed('spec_key')})", spec_value=trimmed("spec_value")),
     )
     routing = _routing("")
-    routing["target"] = f"IF({STATES_A_VALUE}, {routing['target']}, NULL)"
-    return add(cleaned, **routing)
+    routing["target"] = f"IF(spec_key IS NOT NULL AND spec_value NOT IN ('', '-'), {routing['target']}, NULL)"
+    return add_once(cleaned, **routing)
 
 
 def read_amounts(routed: DataFrame) -> DataFrame:
@@ -118,45 +118,60 @@ def resolve_sheets(spec_rows: DataFrame) -> DataFrame:
     Once the claims up to an attribute's last erasure are set aside, the last overriding claim wins, or without one
     the first filling claim.
     """
-    claims = add(read_amounts(route(spec_rows)), **_claim(""))
+
+    def claims(rows: DataFrame) -> DataFrame:
+        return add(read_amounts(route(rows)), **_claim(""))
+
     erasures = grouped(
-        claims.where("status = 'missing' AND overrides"),
+        claims(spec_rows).where("overrides AND digits = ''"),
         ["sheet_id"],
         **{f"{name}_erased_at": f"max(IF(measure = '{name}', pos, NULL))" for name in _MEASURES},
     )
-    winners = {
-        f"{name}_claim": f"""max(IF(
-            measure = '{name}' AND amount IS NOT NULL AND (pos < {name}_erased_at) IS NOT TRUE,
-            struct(overrides, IF(overrides, 1L, -1L) * pos AS precedence, amount), NULL))"""
-        for name in _MEASURES
-    }
-    winners |= {f"{name}_claim": f"max_by(spec_value, IF(text_field = '{name}', pos, NULL))" for name in _TEXTS}
-    sheets = grouped(lookup(claims, erasures, ["sheet_id"], spread_by="pos DIV 1024"), ["sheet_id"], **winners)
+    erased_at = f"""CASE measure {" ".join(f"WHEN '{name}' THEN {name}_erased_at" for name in _MEASURES)} END"""
+    ranked = add(
+        claims(lookup(spec_rows, erasures, ["sheet_id"], spread_by="pos DIV 1024")),
+        precedence=f"IF(amount IS NULL OR pos < {erased_at}, NULL, IF(overrides, {2**32} + pos, -1L * pos))",
+    )
+    sheets = grouped(
+        ranked,
+        ["sheet_id"],
+        **{f"{name}_claim": f"max_by(amount, IF(measure = '{name}', precedence, NULL))" for name in _MEASURES},
+        **{f"{name}_claim": f"max_by(spec_value, IF(text_field = '{name}', pos, NULL))" for name in _TEXTS},
+        is_volume_stated="max_by(overrides, IF(measure = 'volume_m3', precedence, NULL))",
+    )
     return _with_attributes(sheets).selectExpr("sheet_id", *ATTRIBUTES)
 
 
 def with_spec_attributes(pages: DataFrame) -> DataFrame:
     """Add the ``ATTRIBUTES`` and ``has_bad_measure`` to rows that have a ``name`` and an array of ``spec_rows``."""
-    claims, names = "spec_rows", ["spec_key", "spec_value"]
-    for step in (_routing, _digits, _reading, _claim):
-        columns = {name: f"spec.{name}" for name in names} | step("spec.")
-        members = listed(f"'{name}', {value}" for name, value in columns.items())
-        claims, names = f"transform({claims}, spec -> named_struct({members}))", list(columns)
-    winners = {
-        f"{name}_claim": f"""aggregate(
-            filter(claims, claim -> claim.measure = '{name}'),
-            named_struct('overrides', false, 'amount', DOUBLE(NULL)),
-            (held, claim) -> IF(claim.overrides OR held.amount IS NULL,
-                named_struct('overrides', claim.overrides, 'amount', claim.amount), held))"""
-        for name in _MEASURES
-    }
-    winners |= {
-        f"{name}_claim": f"try_element_at(filter(claims, claim -> claim.text_field = '{name}'), -1).spec_value"
-        for name in _TEXTS
-    }
-    has_bad_measure = "exists(claims, claim -> claim.status <=> 'error' AND claim.target <> 'volume_kg')"
-    claimed = add(add(pages, product_name="name"), claims=claims)
-    return _with_attributes(add(claimed, has_bad_measure=has_bad_measure, **winners))
+
+    def extended(rows: str, kept: str, columns: Columns) -> str:
+        members = [*(f"spec.{name} AS {name}" for name in kept.split()), *aliased(**columns)]
+        return f"transform({rows}, spec -> struct({listed(members)}))"
+
+    def feeding(rows: str, targets: Iterable[str]) -> str:
+        return f"filter({rows}, spec -> spec.target IN ({listed(map(quoted, targets))}))"
+
+    def winner(measure: str) -> str:
+        return f"""aggregate(claims, named_struct('overrides', false, 'amount', DOUBLE(NULL)), (held, claim) -> IF(
+            claim.measure = '{measure}' AND (claim.overrides OR held.amount IS NULL),
+            named_struct('overrides', claim.overrides, 'amount', claim.amount), held))"""
+
+    def last_text(attribute: str) -> str:
+        rows = feeding("routed", (target for target, fed in TEXT_OF_TARGET.items() if fed == attribute))
+        return f"try_element_at({rows}, -1).spec_value"
+
+    claims = extended(feeding("routed", MEASURE_OF_TARGET), "spec_value target is_metric", _digits("spec."))
+    claims = extended(extended(claims, "target is_metric", _reading("spec.")), "target status amount", _claim("spec."))
+    winners = add(
+        add(pages, product_name="name", routed=extended("spec_rows", "spec_value", _routing("spec."))),
+        claims=claims,
+        **{f"{name}_claim": f"{winner(name)}.amount" for name in _MEASURES},
+        **{f"{name}_claim": last_text(name) for name in _TEXTS},
+        is_volume_stated=f"{winner('volume_m3')}.overrides",
+        has_bad_measure="exists(claims, claim -> claim.status = 'error' AND claim.target <> 'volume_kg')",
+    )
+    return _with_attributes(winners)
 
 
 def sheet_readings(spec_rows: DataFrame) -> DataFrame:
@@ -176,10 +191,10 @@ def _with_attributes(winners: DataFrame) -> DataFrame:
     is_box = "length_m > 0 AND width_m > 0 AND thickness_m > 0"
     return add(
         winners,
-        **{name: f"{name}_claim.amount" for name in _MEASURES if name != "volume_m3"},
-        volume_m3=f"coalesce(volume_m3_claim.amount, IF({is_box}, length_m * width_m * thickness_m, NULL))",
+        **{name: f"{name}_claim" for name in _MEASURES if name != "volume_m3"},
+        volume_m3=f"coalesce(volume_m3_claim, IF({is_box}, length_m * width_m * thickness_m, NULL))",
         volume_source=f"""CASE
-            WHEN volume_m3_claim.amount IS NOT NULL THEN IF(volume_m3_claim.overrides, 'spec', 'density')
+            WHEN volume_m3_claim IS NOT NULL THEN IF(is_volume_stated, 'spec', 'density')
             WHEN {is_box} THEN 'calculated' END""",
         **{name: found(f"{name}_claim") for name in _TEXTS},
     )

@@ -78,7 +78,7 @@ def _plan_work(listing_pages: DataFrame, product_pages: DataFrame, store: Produc
     found = crawl.discover(listing_pages).selectExpr(
         "link AS url", "dept_id", "category_url", "name AS listed_name", "sku AS listed_sku"
     )
-    pages = with_current_page(materialize(store.without_stored(found)), product_pages)
+    pages = with_current_page(store.without_stored(found), product_pages)
     return add(pages, instalment=f"(monotonically_increasing_id() + spark_partition_id()) % {instalments}")
 
 

@@ -41,7 +41,7 @@ def enrich_listings(
     wanted = new_links(listing_records, store.read()).selectExpr(
         "link AS url", "listing_id", "name AS listed_name", "sku AS listed_sku"
     )
-    pages = with_current_page(materialize(wanted), product_pages)
+    pages = with_current_page(wanted, product_pages)
     worked = materialize(with_listing_fallback(extract_details(pages, shop)))
     store_details(worked, store, quarantine_path)
     return listing_outcomes(listing_records, worked)

@@ -65,7 +65,7 @@ def validate_pages(product_pages: DataFrame, quarantine_path: str) -> DataFrame:
 
 def queue_refetches(listing_records: DataFrame, products: DataFrame, product_pages: DataFrame, queue_path: str) -> DataFrame:
     """Write and return the fetcher's next work: the listed, unstored links that have no usable page."""
-    queue = pages_to_refetch(materialize(new_links(listing_records, products)), product_pages)
+    queue = pages_to_refetch(new_links(listing_records, products), product_pages)
     return Table(product_pages.sparkSession, queue_path, key=["link"]).replace(queue)
 
 

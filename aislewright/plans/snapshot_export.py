@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import listed, sql
-from aislewright.functions.json_text import member_text
+from aislewright.frames import add_once, listed, sql
+from aislewright.functions.json_text import member_texts
 from aislewright.sources.schemas import RECORD_KEYS, SNAPSHOT_COLUMNS
 from aislewright.sources.snapshots import RUN_COLUMN, Snapshots
 
@@ -54,9 +54,7 @@ def _header(keys: Sequence[str]) -> tuple[str, ...]:
 
 def _sheet(records: DataFrame, run_ids: Sequence[int], header: Sequence[str]) -> DataFrame:
     header = header or [""]
-    cells = [member_text("record", key) for key in header]
-    if len(cells) == 1:
-        # Empty text is written in quotes. A lone null would leave a blank line, which is no record.
-        cells = [f"coalesce({cells[0]}, '')"]
-    rows = records.where(f"run_id IN ({listed(map(str, run_ids))})")
+    # Empty text is written in quotes. A lone null would leave a blank line, which is no record.
+    cells = [f"cells[{index}]" for index in range(len(header))] if len(header) > 1 else ["coalesce(cells[0], '')"]
+    rows = add_once(records.where(f"run_id IN ({listed(map(str, run_ids))})"), cells=member_texts("record", header))
     return rows.selectExpr("run_id", *cells).toDF(RUN_COLUMN, *header)

@@ -3,3 +3,33 @@
 ``data_dir`` holds the input tables. A query that runs a job keeps the job's store, tables and snapshots in a new
 scratch folder; call the job in ``plans`` or ``streaming`` directly to choose lasting locations.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "runs",
+    "categories",
+    "product_pages",
+    "fetching",
+    "specs",
+    "store",
+    "snapshots",
+    "records",
+    "catalogue",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in ``TOPICS``."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -64,7 +64,7 @@ def description_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bullets and the whole description of each page that is not rejected."""
     parts = jsonld.OVERLAY_PARTS | descriptions.PARAGRAPH_PARTS | descriptions.BULLET_PARTS
     pages = descriptions.with_description(jsonld.with_overlay(_read(spark, data_dir, parts)))
-    return pages.selectExpr("fetch_id", "inline(IF(rejected, array(), array(struct(bullets, description))))")
+    return pages.where("NOT rejected").selectExpr("fetch_id", "bullets", "description")
 
 
 def _read(spark: SparkSession, data_dir: str, parts: Mapping[str, Part]) -> DataFrame:

@@ -18,6 +18,11 @@ def new_product_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.new_links(_listings(spark, data_dir), read_input(spark, data_dir, "products"))
 
 
+def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose address comes in several spellings, each of which a run would fetch and store again."""
+    return merge.link_variants(_listings(spark, data_dir), read_input(spark, data_dir, "products"))
+
+
 def listing_detail_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's listing and detail record of a product as one, in which 'N/A' never overwrites a known value."""
     runs = read_input(spark, data_dir, "crawl_runs")

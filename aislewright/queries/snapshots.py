@@ -42,7 +42,7 @@ def snapshot_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the snapshots with the store, to find lost saves and diverging values."""
-    records = materialize(snapshots.align_records(read_input(spark, data_dir, "snapshot_files")))
+    records = snapshots.align_records(read_input(spark, data_dir, "snapshot_files"))
     return snapshots.reconcile(records, read_input(spark, data_dir, "products"))
 
 

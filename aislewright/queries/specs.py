@@ -14,7 +14,7 @@ from aislewright.sources.tables import Table
 def spec_key_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute that each specification row feeds, by the first rule that its key matches."""
     routed = specs.route(_rows(spark, data_dir).selectExpr("sheet_id", "pos", "spec_key", "spec_value").distinct())
-    return routed.where(specs.STATES_A_VALUE)
+    return routed.where("target IS NOT NULL")
 
 
 def length_to_metres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,11 @@ class CommitLog:
         """A name for the next write that no earlier attempt has used."""
         return f"data/load={uuid4()}"
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the newest manifest does not name: superseded ones and those of unfinished writes."""
+        manifest = json.dumps(self.latest())
+        return [self.folder / f"data/{name}" for name in self.folder.names("data/*") if name not in manifest]
+
     def commit(self, previous: dict[str, Any], **entries: Any) -> None:
         """Publish the manifest that follows ``previous``, with ``entries`` changed."""
         version = previous["version"] + 1

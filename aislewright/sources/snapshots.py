@@ -21,6 +21,17 @@ _CSV = {
 }
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files in or below ``path`` in the form of the ``snapshot_files`` table, for importing old exports."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS written_at",
+        "value AS content",
+    )
+
+
 class Snapshots:
     """The current CSV snapshot of every run under ``path``. Readers never see a half-written one."""
 

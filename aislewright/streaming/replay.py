@@ -11,6 +11,9 @@ from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.streaming.runner import arriving, start
 
+# Small row groups let Spark split a delivery of few files among many tasks.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(
     spark: SparkSession,
@@ -30,7 +33,7 @@ def replay(
     for name in inputs:
         rows = read_input(spark, data_dir, name)
         staged = add(rows, delivery=_delivery_number(rows, deliveries, in_order))
-        staged.write.partitionBy("delivery").parquet(root / f"staged/{name}")
+        staged.write.partitionBy("delivery").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(root / f"staged/{name}")
         Folder(spark, root / f"landing/{name}").create()
     writer = job(*(arriving(spark, root / "landing", name) for name in inputs))
     for delivery in (f"delivery={number}" for number in range(deliveries)):

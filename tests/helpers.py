@@ -2,12 +2,9 @@
 
 import math
 from datetime import UTC, datetime, timedelta
-from importlib import import_module
-from pkgutil import iter_modules
 
 import duckdb
 
-from aislewright import queries
 from aislewright.sources.schemas import INPUTS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -17,19 +14,6 @@ def at(seconds):
     return START + timedelta(seconds=seconds)
 
 
-def all_queries():
-    """Every ready-made query by name."""
-    modules = [import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if getattr(function, "__module__", None) == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__["return"].__name__ == "DataFrame"
-    }
-
-
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
