@@ -44,6 +44,11 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``frame``, without running it."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def listed(expressions: Iterable[str]) -> str:
     """Join expressions into a comma-separated SQL list."""
     return ", ".join(expressions)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from aislewright.frames import estimated_bytes
 from aislewright.functions import markup
 from aislewright.functions.markup import Pages
 from aislewright.functions.text import WHITE_SPACE, let, quoted
@@ -136,5 +137,4 @@ def _paths(selector: str) -> list[list[tuple[bool, markup.Test]]]:
 def _on_all_cores(pages: DataFrame) -> DataFrame:
     """Spread an input that is too small for Spark to split: reading pages costs far more than moving them."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return pages.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else pages
+    return pages.repartition(cores) if estimated_bytes(pages) < cores * _SMALLEST_SPLIT_BYTES else pages

@@ -1,6 +1,7 @@
 """Predict a product's type from its name and description, with naive Bayes over hashed words."""
 
 import logging
+from math import isqrt
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -18,24 +19,26 @@ log = logging.getLogger(__name__)
 NAME_WEIGHT = 8
 SMOOTHING = 1.0
 
-# The model holds one weight per type and hash bucket, and goes to every task. Its size is kept below MAX_WEIGHTS.
-BUCKETS_PER_TYPE = 64
-MIN_BUCKETS = 256
+# The model holds one weight per type and hash bucket, and goes to every task, so their number is bounded.
 MAX_WEIGHTS = 2**24
+MAX_TYPES = 2**14
+MIN_BUCKETS, MAX_BUCKETS = 2**12, 2**18
 
 
 def fit_type_model(training: DataFrame) -> PipelineModel | None:
     """Learn from typed products that have a ``product_type``; None if there are none."""
-    if training.isEmpty():
+    size = grouped(training, [], rows="count(*)", types="count(DISTINCT product_type)").first()
+    if not size.rows:
         return None
+    if size.types > MAX_TYPES:
+        raise ValueError(f"{size.types} product types are too many to learn; merge rare ones first")
+    # A vocabulary grows roughly with the square root of the text that it is taken from.
+    buckets = min(max(32 * isqrt(size.rows), MIN_BUCKETS), MAX_BUCKETS, MAX_WEIGHTS // size.types)
     labels = StringIndexer(inputCol="product_type", outputCol="label").fit(training)
-    types = labels.labels
-    buckets = min(max(BUCKETS_PER_TYPE * len(types), 4096), MAX_WEIGHTS // len(types))
-    if buckets < MIN_BUCKETS:
-        raise ValueError(f"{len(types)} product types are too many to learn; merge rare ones first")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
     bayes = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(hashing.transform(_with_tokens(training))))
-    return PipelineModel([hashing, bayes, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)])
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
+    return PipelineModel([hashing, bayes, naming])
 
 
 def with_predicted_type(catalogue: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -41,7 +41,7 @@ def suggest_targets(routed: DataFrame, least_score: float = LEAST_SCORE) -> Data
         magnitude="floor(log2(try_cast(regexp_substr(compact, '[0-9][0-9.]*') AS DOUBLE)))",
         levels="array(shape, concat_ws(' ', shape, magnitude), compact)",
     )
-    # A key and an attribute meet once per description that they share, so the join has at most nine partners per row.
+    # There are nine attributes, so that is the size of the broadcast and the most partners that a key's row can have.
     return sql(
         f"""
         WITH profiles AS (
@@ -52,7 +52,8 @@ def suggest_targets(routed: DataFrame, least_score: float = LEAST_SCORE) -> Data
                 max(n_urls) AS n_urls, min_by(value, struct(-n_urls, value)) FILTER (WHERE value IS NOT NULL) AS example
             FROM @values GROUP BY ALL),
         overlaps AS (
-            SELECT own.spec_key, known.target, sum(sqrt(own.weight * DOUBLE(known.weight) / total.weight)) / 3 AS overlap
+            SELECT /*+ BROADCAST(total) */ own.spec_key, known.target,
+                sum(sqrt(own.weight * DOUBLE(known.weight) / total.weight)) / 3 AS overlap
             FROM profiles known
             JOIN totals total ON total.target = known.target AND total.spec_key IS NULL
             JOIN profiles own ON own.level = known.level AND own.look = known.look AND own.spec_key IS NOT NULL

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import grouped, listed, sql, union
 from aislewright.functions.text import quoted
-from aislewright.operators.keyed import first_per_key, with_earlier
+from aislewright.operators.keyed import first_per_key, lookup, with_earlier
 from aislewright.sources.scratch import materialize, materialize_measured
 
 # The largest budget that is spent product by product. At most 20,100 rows, its triangular number, take part in that.
@@ -42,6 +42,11 @@ def listing_places(pages: DataFrame) -> DataFrame:
     )
 
 
+def without_urls(candidates: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The candidates whose ``url`` is not in ``excluded``."""
+    return lookup(candidates, excluded.selectExpr("url"), ["url"], spread_by=listed(_ORDER), how="left_anti")
+
+
 def spend_budget(candidates: DataFrame, budget: int, small_budget: int = SMALL_BUDGET) -> Spending:
     """Choose at most ``budget`` of the ``candidates``: the rows of ``listing_places`` that could be stored.
 
@@ -73,7 +78,7 @@ def _settle_until_cut(candidates: DataFrame, budget: int) -> tuple[DataFrame, in
     taken, count = materialize_measured(
         firsts.where(f"{here} < {there} OR ({here} = {there} AND place <= {cut.allowance})"), "count(*)"
     )
-    return taken, count, materialize(in_reach.where(f"{here} > {there}").join(taken, "url", "left_anti"))
+    return taken, count, materialize(without_urls(in_reach.where(f"{here} > {there}"), taken))
 
 
 def _shortlist(candidates: DataFrame, budget: int) -> DataFrame:

@@ -10,7 +10,7 @@ from aislewright.functions.links import is_first_page
 from aislewright.operators import listings
 from aislewright.operators.fetches import current_fetches, with_state
 from aislewright.operators.graphs import follow_chains, least_depths
-from aislewright.operators.keyed import first_per_key
+from aislewright.operators.keyed import first_per_key, lookup
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize
 
@@ -117,11 +117,9 @@ def listing_pages(site: SiteMap, traversal: DataFrame) -> DataFrame:
     A listing that several departments reach comes once, under the first of them.
     """
     starts = grouped(traversal.where("kind = 'listing'"), ["url"], dept_id="min(dept_id)")
-    return sql(
-        "SELECT dept_id, start_url AS category_url, page_no, products FROM @pages JOIN @starts ON url = start_url",
-        pages=with_page_products(page_through(site, starts), site),
-        starts=starts,
-    )
+    chains = page_through(site, starts).withColumnRenamed("start_url", "category_url")
+    owners = starts.withColumnRenamed("url", "category_url")
+    return with_page_products(lookup(chains, owners, ["category_url"], spread_by="page_no"), site).drop("page_url")
 
 
 def discover(pages: DataFrame) -> DataFrame:
@@ -134,10 +132,12 @@ def discover(pages: DataFrame) -> DataFrame:
 def coverage(site: SiteMap, departments: DataFrame, product_pages: DataFrame, products: DataFrame) -> DataFrame:
     """Per department, the pages and product links that it reaches, and how many links are fetched and stored."""
     traversal = traverse(site, departments)
+    reached = traversal.where("kind = 'listing'")
+    chains = page_through(site, reached.selectExpr("url").distinct())
+    visits = lookup(chains, reached.selectExpr("url AS start_url", "dept_id"), ["start_url"], spread_by="page_no")
     return sql(
         """
-        WITH listed AS (SELECT category_url AS url, explode(products.link) AS link FROM @pages),
-        links AS (SELECT DISTINCT dept_id, link FROM @traversal JOIN listed USING (url)),
+        WITH links AS (SELECT DISTINCT dept_id, explode(products.link) AS link FROM @pages),
         known AS (
             SELECT url AS link, bool_or(is_page) AS fetched, bool_or(NOT is_page) AS stored
             FROM (SELECT url, true AS is_page FROM @product_pages UNION ALL SELECT url, false FROM @products)
@@ -153,7 +153,7 @@ def coverage(site: SiteMap, departments: DataFrame, product_pages: DataFrame, pr
             FROM facts GROUP BY dept_id)
         SELECT * FROM (SELECT dept_id, name FROM @departments) JOIN counts USING (dept_id)
         """,
-        pages=listing_pages(site, traversal),
+        pages=with_page_products(visits, site),
         traversal=traversal,
         product_pages=product_pages,
         products=products,

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from aislewright.frames import listed, sql, union
+from aislewright.operators.keyed import lookup
 from aislewright.sources.scratch import materialize, materialize_measured
 
 # Joins per pass. A few of them share the cost of writing the pass down.
@@ -103,18 +104,22 @@ def least_connected(edges: DataFrame) -> DataFrame:
             edges=edges,
         )
     )
-    skips = " ".join(f"JOIN @labels hop{n + 1} ON hop{n + 1}.node = hop{n}.label" for n in range(_HOPS))
-    statement = f"""
-        SELECT node, min(label) AS label, min(label) < max(old_label) AS changed
-        FROM (
-            SELECT hop0.node, hop{_HOPS}.label, hop0.label AS old_label FROM @labels hop0 {skips}
-            UNION ALL
-            SELECT greatest(a.label, b.label), least(a.label, b.label), NULL
-            FROM @edges JOIN @labels a ON a.node = src JOIN @labels b ON b.node = dst
-            WHERE a.label <> b.label)
-        GROUP BY node
-        """
     while True:
-        labels, changed = materialize_measured(sql(statement, labels=labels, edges=edges), "count_if(changed)")
+        ahead = labels.selectExpr("node", "label", "label AS old_label")
+        for _ in range(_HOPS):
+            onward = labels.selectExpr("node AS passed", "label")
+            ahead = ahead.selectExpr("node", "old_label", "label AS passed")
+            ahead = lookup(ahead, onward, ["passed"], spread_by="node", costly=True)
+        ends = lookup(edges, labels.selectExpr("node AS src", "label AS a"), ["src"], spread_by="dst")
+        ends = lookup(ends, labels.selectExpr("node AS dst", "label AS b"), ["dst"], spread_by="src", costly=True)
+        statement = """
+            SELECT node, min(label) AS label, min(label) < max(old_label) AS changed
+            FROM (
+                SELECT node, label, old_label FROM @ahead
+                UNION ALL
+                SELECT greatest(a, b), least(a, b), NULL FROM @ends WHERE a <> b)
+            GROUP BY node
+            """
+        labels, changed = materialize_measured(sql(statement, ahead=ahead, ends=ends), "count_if(changed)")
         if not changed:
             return labels.drop("changed")

@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislewright.frames import add, grouped, listed, sql
-from aislewright.sources.scratch import materialize_measured
+from aislewright.frames import add, estimated_bytes, grouped, listed, sql
+from aislewright.sources.scratch import materialize, materialize_measured
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
@@ -21,14 +22,20 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return _one_per_key("max_by", frame, keys, order, aggregates)
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join ``rows`` to ``facts``, which has few rows per key, without sending all rows of a key to one task.
 
-    The rows are salted by the expression ``spread_by``, and each fact is copied only to the salts its key really has.
-    ``rows`` is read twice, so it should be cheap to compute.
+    Facts within the session's broadcast threshold are broadcast. Beyond it, the rows are salted by the expression
+    ``spread_by``, and each fact is copied only to the salts that its key really has. That reads the rows twice, so
+    ``costly`` ones are written down first.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = add(rows, _salt=f"pmod(xxhash64({spread_by}), {4 * salts})")
+    settings = rows.sparkSession._jconf
+    if estimated_bytes(facts) <= settings.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(facts), list(keys), how)
+    salt = f"pmod(xxhash64({spread_by}), {4 * settings.defaultNumShufflePartitions()})"
+    salted = add(materialize(rows) if costly else rows, _salt=salt)
     copies = salted.selectExpr(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -50,18 +57,18 @@ def with_earlier(
     """
     sums, maxima = sums or {}, maxima or {}
     # The cuts come from sampling, so the slices are written down before they are used twice.
-    sliced, several = materialize_measured(
-        add(frame.repartitionByRange(*keys, *order), _slice="spark_partition_id()"), "min(_slice) < max(_slice)"
+    sliced, slices = materialize_measured(
+        add(frame.repartitionByRange(*keys, *order), _slice="spark_partition_id()"), "coalesce(max(_slice), 0) + 1"
     )
     group = listed([*keys, "_slice"])
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     window = f"OVER (PARTITION BY {group} ORDER BY {listed(order)} {before})"
     local = add(
-        sliced,
+        sliced.repartitionById(slices, "_slice"),
         **{name: f"coalesce(sum({value}) {window}, 0)" for name, value in sums.items()},
         **{name: f"max({value}) {window}" for name, value in maxima.items()},
     )
-    if not several:
+    if slices == 1:
         return local.drop("_slice")
 
     totals = grouped(

@@ -30,17 +30,11 @@ def cap_categories(listing_records: DataFrame, products: DataFrame, limit: int)
     The cut comes before any skipping, so stored and repeated links take up places.
     """
     # Spark applies a limit on the rank within every task first, so a large category does not pile up in one.
-    return sql(
-        f"""
-        WITH ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY run_id, category_url ORDER BY {listed(LISTING_ORDER)}) AS seq
-            FROM (SELECT DISTINCT listing_id, run_id, category_url, seen_at, link FROM @records))
-        SELECT listing_id, run_id, category_url, seq, link, url IS NOT NULL AS already_stored
-        FROM ranked LEFT JOIN (SELECT DISTINCT url FROM @products) ON url = link
-        WHERE seq <= {limit}
-        """,
-        records=listing_records,
-        products=products,
+    records = listing_records.selectExpr("listing_id", "run_id", "category_url", "seen_at", "link").distinct()
+    ranked = add(records, seq=f"row_number() OVER (PARTITION BY run_id, category_url ORDER BY {listed(LISTING_ORDER)})")
+    stored = add(stored_links(products).distinct(), is_stored="true")
+    return lookup(ranked.where(f"seq <= {limit}"), stored, ["link"], spread_by="listing_id").selectExpr(
+        "listing_id", "run_id", "category_url", "seq", "link", "is_stored IS TRUE AS already_stored"
     )
 
 

@@ -24,17 +24,19 @@ PRICE_TOLERANCE = 0.001
 
 
 def page_problems(product_pages: DataFrame) -> DataFrame:
-    """One row per fetch and problem: fetch_id, reason, url, and whether it is ``fatal`` or only loses fields."""
+    """One row per fetch and problem: fetch_id, reason, url, whether it is ``fatal``, and if so the page's ``html``."""
+    parts = product_markup.NAME_PARTS | product_markup.SPEC_PARTS | jsonld.OVERLAY_PARTS
     facts = (
-        read_parts(with_state(product_pages), product_markup.NAME_PARTS | product_markup.SPEC_PARTS | jsonld.OVERLAY_PARTS)
+        read_parts(add(with_state(product_pages), source="html"), parts)
         .transform(product_markup.with_name)
         .transform(product_markup.with_spec_rows)
         .transform(jsonld.with_overlay)
         .transform(specs.with_spec_attributes)
     )
     reasons = f"IF(state = 'no_content', array('no_content'), {names_where(PROBLEMS)})"
-    problems = facts.selectExpr("fetch_id", f"explode({reasons}) AS reason", "url")
-    return add(problems, fatal=f"reason IN ({listed(map(quoted, FATAL_PROBLEMS))})")
+    is_fatal = f"reason IN ({listed(map(quoted, FATAL_PROBLEMS))})"
+    problems = facts.selectExpr("fetch_id", f"explode({reasons}) AS reason", "url", "source")
+    return add(problems, fatal=is_fatal, html="IF(fatal, source, NULL)").drop("source")
 
 
 def source_counts_by_day(product_pages: DataFrame) -> DataFrame:

@@ -51,22 +51,27 @@ def price_quantiles(detail_records: DataFrame) -> DataFrame:
 
 
 def build_url_screen(products: DataFrame) -> DataFrame:
-    """Summarise the stored urls in a little over two bytes each: one row per ``block``, out of ``blocks``.
+    """Summarise the stored urls in a little over two bytes each: one row per ``block``, empty ones included.
 
     The filter is a table, so it is built and probed in parallel however large the store is.
     """
     blocks = products.count() // URLS_PER_BLOCK + 1
-    words = listed(f"bit_or({_bit('url', word)})" for word in range(WORDS_PER_BLOCK))
-    placed = products.selectExpr("url", f"{blocks}L AS blocks", f"{_block('url', blocks)} AS block")
-    return grouped(placed, ["blocks", "block"], words=f"array({words})")
+    words = listed(f"bit_or(IF(url IS NULL, 0L, {_bit('url', word)}))" for word in range(WORDS_PER_BLOCK))
+    return sql(
+        f"""
+        SELECT block, array({words}) AS words
+        FROM (SELECT {_block("url", blocks)} AS block, url FROM @products UNION ALL SELECT id, NULL FROM range({blocks}))
+        GROUP BY block
+        """,
+        products=products,
+    )
 
 
 def screen_links(links: DataFrame, screen: DataFrame) -> DataFrame:
     """Test each distinct ``link`` against the screen alone. A link that is not ``maybe_stored`` is surely new."""
-    any_block = screen.first()
-    placed = links.selectExpr("link", f"{_block('link', any_block.blocks if any_block else 1)} AS block").distinct()
+    placed = links.selectExpr("link", f"{_block('link', screen.count())} AS block").distinct()
     all_set = " AND ".join(f"words[{word}] & {_bit('link', word)} <> 0" for word in range(WORDS_PER_BLOCK))
-    return placed.join(screen, "block", "left").selectExpr("link", f"({all_set}) IS TRUE AS maybe_stored")
+    return placed.join(screen, "block").selectExpr("link", f"{all_set} AS maybe_stored")
 
 
 def _block(url: str, blocks: int) -> str:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import add, sql, union
 from aislewright.operators import crawl
-from aislewright.operators.budget import listing_places, spend_budget
+from aislewright.operators.budget import listing_places, spend_budget, without_urls
 from aislewright.operators.catalogue import as_store_rows
 from aislewright.operators.details import DETAIL_COLUMNS, extract_details
 from aislewright.operators.fetches import with_current_page
+from aislewright.operators.keyed import lookup
 from aislewright.operators.merge import with_listing_fallback
 from aislewright.plans.enrichment import quarantine_failures, store_details
 from aislewright.plans.snapshot_export import export_products
@@ -106,13 +107,14 @@ def _choose_within_budget(
     Whether a page is usable shows only on extraction. Untried pages are presumed usable, and the choice is made again
     without those that failed, until it rests on tried pages alone.
     """
-    fetched = listing_places(listing_pages).join(product_pages.selectExpr("url").distinct(), "url", "left_semi")
-    candidates = materialize(store.without_stored(fetched))
+    storable = store.without_stored(product_pages.selectExpr("url").distinct())
+    in_reach = listing_places(listing_pages).where(f"place <= {budget}")
+    candidates = materialize(lookup(in_reach, storable, ["url"], spread_by="category_url", how="left_semi"))
     untried, parts = spend_budget(candidates, budget).contenders, []
     while True:
         parts.append(materialize(extract_details(with_current_page(untried, product_pages), shop)))
         tried = union(parts)
-        spending = spend_budget(candidates.join(tried.where("failure IS NOT NULL"), "url", "left_anti"), budget)
+        spending = spend_budget(without_urls(candidates, tried.where("failure IS NOT NULL")), budget)
         chosen, presumed = materialize_measured(
             sql("SELECT * FROM @chosen LEFT JOIN @tried USING (url)", chosen=spending.chosen, tried=tried),
             "count_if(fetch_id IS NULL)",

@@ -58,9 +58,9 @@ def quarantine_blocked(pages: DataFrame, quarantine_path: str) -> DataFrame:
 def validate_pages(product_pages: DataFrame, quarantine_path: str) -> DataFrame:
     """Return every problem of every product fetch, and quarantine the fetches with a fatal one, with their HTML."""
     problems = materialize(page_problems(product_pages))
-    fatal = problems.where("fatal").selectExpr("fetch_id", "reason").join(product_pages, "fetch_id")
+    fatal = problems.where("fatal").drop("fatal")
     Table(product_pages.sparkSession, quarantine_path, key=["fetch_id"]).replace(fatal)
-    return problems
+    return problems.drop("html")
 
 
 def queue_refetches(listing_records: DataFrame, products: DataFrame, product_pages: DataFrame, queue_path: str) -> DataFrame:

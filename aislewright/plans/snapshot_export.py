@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from aislewright.frames import add_once, listed, sql
 from aislewright.functions.json_text import member_texts
 from aislewright.sources.schemas import RECORD_KEYS, SNAPSHOT_COLUMNS
-from aislewright.sources.snapshots import RUN_COLUMN, Snapshots
+from aislewright.sources.snapshots import Snapshots
 
 
 def export_products(store_rows: DataFrame, snapshot_path: str, run_id: int) -> Snapshots:
     """Write rows in the store's form as the snapshot of ``run_id``. Without rows, nothing is published."""
     cells = {column: "CAST(price AS DOUBLE)" if column == "price" else column for column in SNAPSHOT_COLUMNS}
     sheet = store_rows.selectExpr(
-        f"{run_id}L AS {RUN_COLUMN}", *(f"{cell} AS {RECORD_KEYS[column]}" for column, cell in cells.items())
+        f"{run_id}L AS run_id", *(f"{cell} AS {RECORD_KEYS[column]}" for column, cell in cells.items())
     )
     snapshots = Snapshots(store_rows.sparkSession, snapshot_path)
     snapshots.publish([sheet])
@@ -57,4 +57,4 @@ def _sheet(records: DataFrame, run_ids: Sequence[int], header: Sequence[str]) ->
     # Empty text is written in quotes. A lone null would leave a blank line, which is no record.
     cells = [f"cells[{index}]" for index in range(len(header))] if len(header) > 1 else ["coalesce(cells[0], '')"]
     rows = add_once(records.where(f"run_id IN ({listed(map(str, run_ids))})"), cells=member_texts("record", header))
-    return rows.selectExpr("run_id", *cells).toDF(RUN_COLUMN, *header)
+    return rows.selectExpr("run_id", *cells).toDF("run_id", *header)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.sources.folders import CommitLog, Folder
 
-RUN_COLUMN = "snapshot_run"
-
 # Each part file has the header, and is small enough to be opened in a spreadsheet or read as one value.
 RECORDS_PER_FILE = 20_000
 
@@ -43,14 +41,18 @@ class Snapshots:
     def publish(self, sheets: Iterable[DataFrame], sizes: Mapping[int, int] | None = None) -> None:
         """Replace the snapshot of every run that has rows in ``sheets``, noting its size if ``sizes`` has it.
 
-        Each sheet holds the runs that share one header: ``RUN_COLUMN`` and the columns to write.
+        Each sheet holds the runs that share one header: first the run's id, then the columns to write.
         """
         manifest = self._log.latest()
         runs = {}
         for sheet in sheets:
             folder = self._log.new_data_folder()
-            sheet.hint("rebalance", RUN_COLUMN).write.partitionBy(RUN_COLUMN).options(**_CSV).csv(self._folder / folder)
-            for name in self._folder.names(f"{folder}/{RUN_COLUMN}=*"):
+            header, run = sheet.columns[1:], "run"
+            while run in map(str.lower, header):
+                run += "_"
+            writer = sheet.toDF(run, *header).hint("rebalance", run).write.partitionBy(run)
+            writer.options(**_CSV).csv(self._folder / folder)
+            for name in self._folder.names(f"{folder}/{run}=*"):
                 run_id = name.partition("=")[2]
                 runs[run_id] = {"folder": f"{folder}/{name}", "records": (sizes or {}).get(int(run_id))}
         if runs:
@@ -69,8 +71,8 @@ class Snapshots:
         folders = list(self.folders().values())
         if not folders:
             return self.spark.sql("SELECT BIGINT(NULL) AS run_id, STRING(NULL) AS content LIMIT 0")
-        files = self.spark.read.option("basePath", self._folder / "data").text(folders, wholetext=True)
-        return files.selectExpr(f"CAST({RUN_COLUMN} AS BIGINT) AS run_id", "value AS content")
+        run_id = "BIGINT(regexp_extract(_metadata.file_path, '=(-?[0-9]+)/[^/]+$', 1)) AS run_id"
+        return self.spark.read.text(folders, wholetext=True).selectExpr(run_id, "value AS content")
 
     def _runs(self) -> dict[int, dict]:
         return {int(run_id): run for run_id, run in self._log.latest().get("runs", {}).items()}

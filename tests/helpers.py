@@ -4,6 +4,10 @@ import math
 from datetime import UTC, datetime, timedelta
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from aislewright.sources.schemas import INPUTS
 
@@ -50,3 +54,27 @@ def _equal(left, right):
 def _sort_key(row):
     values = [value for _, value in sorted(row.items())]
     return [str(v) for v in values if not isinstance(v, float)], [v for v in values if isinstance(v, float)]
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of tuples or dicts; ``schema`` is a column list or the name of an input table."""
+    declared = StructType.fromDDL(INPUTS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(declared, rows), declared)
+
+
+def arrow_table(schema, rows):
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def write_inputs(folder, tables):
+    """Write every input table; those not in ``tables`` are empty."""
+    for name, schema in INPUTS.items():
+        pq.write_table(arrow_table(StructType.fromDDL(schema), tables.get(name, [])), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def evaluate(spark, expression, texts):
+    """The value of a SQL expression over ``text`` for each of ``texts``."""
+    numbered = frame(spark, "n INT, text STRING", enumerate(texts))
+    return [value for _, value in tuples_of(numbered, "n", f"{expression} AS value")]
