@@ -4,7 +4,8 @@ Spark's CSV source reads only files and cannot number records, and ``from_csv``
 Snapshots differ in layout from file to file, so they are cut with regular expressions instead.
 """
 
-from aislewright.functions.text import matches, quoted
+from aislewright.functions.expressions import quoted
+from aislewright.functions.text import matches
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 # A quote is special only at the start of a cell. One that is never closed takes the rest of the file with it.

@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from aislewright.frames import estimated_bytes
 from aislewright.functions import markup
+from aislewright.functions.expressions import let, quoted
 from aislewright.functions.markup import Pages
-from aislewright.functions.text import WHITE_SPACE, let, quoted
+from aislewright.functions.text import WHITE_SPACE
 
 # The code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)

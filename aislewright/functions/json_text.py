@@ -6,7 +6,7 @@ the text as the first entry of a list, and accept it only if the entry that they
 
 from collections.abc import Iterable
 
-from aislewright.functions.text import let, quoted
+from aislewright.functions.expressions import let, quoted
 
 _END_KEY = "end_of_text"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"

@@ -1,6 +1,6 @@
 """Rules about addresses. Addresses are never normalised: they match as exact text."""
 
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 
 
 def absolute(href: str, base_url: str) -> str:

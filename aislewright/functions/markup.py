@@ -109,30 +109,24 @@ class Pages:
     """Pages cut at their markup. An element is the number of its start tag in the batch; ``roots`` are the pages."""
 
     def __init__(self, htmls: Iterable[str | None]):
+        # Markup and text alternate. An empty piece of markup begins each page, and one more ends the last.
         pieces = []
         for html in (*htmls, None):
             pieces.append("")
             pieces += _MARKUP.split(html or "")
         markup = pa.array(pieces[::2], pa.large_string()).dictionary_encode()
         self._texts, self._tags, self._tag_of = pieces[1::2], markup.dictionary.to_pylist(), markup.indices.to_numpy()
+
         names = [_PAGE, *(tag[1].lower() if tag else "" for tag in map(_TAG.match, self._tags[1:]))]
-        self._tags_named, self._attributes, self._passing = defaultdict(list), {}, {}
+        self._tags_named, self._attributes = defaultdict(list), {}
         for tag, name in enumerate(names):
             self._tags_named[name].append(tag)
-        self._tags_named["*"] = [tag for tag, name in enumerate(names) if name >= "a"]
+        self._tags_named["*"] = [tag for tag, name in enumerate(names) if name[:1].isalpha()]
         for line_break in self._places_of(self._tags_named["br"] + self._tags_named["/br"]).tolist():
             self._texts[line_break] = " " + self._texts[line_break]
 
-        nestings = accumulate(np.array(names, object)[self._tag_of].tolist(), getitem, initial=_Nesting((), 0, {}))
-        kept, depth = np.frombuffer(b"".join(map(attrgetter("depths"), nestings)), np.int16).reshape(-1, 2)[1:].T
-        # On each level of nesting, elements open and close in turn; sorted by level, the two lists pair up.
-        starts = np.flatnonzero(depth[:-1] > kept[:-1])
-        starts = starts[np.argsort(kept[starts], kind="stable")]
-        closers, levels = _ranges(kept[1:], depth[:-1])
-        self._ends = np.arange(len(kept))
-        self._ends[starts] = closers[np.argsort(levels.astype(np.int16), kind="stable")] + 1
-        self._levels, self._starts = kept.astype(np.int64), starts
-        self.roots = np.flatnonzero(kept[:-1] == 0)
+        self._levels, self._ends = _levels_and_ends(np.array(names, object)[self._tag_of].tolist())
+        self.roots = self._places_of(self._tags_named[_PAGE])[:-1]
 
     def find(self, paths: list[list[tuple[bool, Test]]], scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The elements inside each scope that any path of (must be a child, test) steps leads to, in page order.
@@ -143,18 +137,21 @@ class Pages:
         for path in paths:
             owners, elements = np.arange(len(scopes)), scopes
             for is_child, test in path:
-                passing = self._passing[test] if test in self._passing else self._run_test(test)
-                outer, inner = _ranges(passing.searchsorted(elements, "right"), passing.searchsorted(self._ends[elements]))
+                passing = self._passing(test)
+                outer, inner = _ranges(passing.searchsorted(elements + 1), passing.searchsorted(self._ends[elements]))
                 fits = self._levels[passing[inner]] == self._levels[elements[outer]] + 1 if is_child else slice(None)
                 owners, elements = owners[outer][fits], passing[inner][fits]
             found.append(owners * size + elements)
-        owners, elements = np.divmod(np.unique(np.concatenate(found)), size)
+        pairs = np.sort(np.concatenate(found))
+        owners, elements = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
         return owners.searchsorted(np.arange(len(scopes) + 1)), elements
 
     def parents(self, elements: np.ndarray) -> np.ndarray:
         """For each element, the last one before it that opened one level further out."""
-        places = self._levels[self._starts] * len(self._ends) + self._starts
-        return self._starts[places.searchsorted((self._levels[elements] - 1) * len(self._ends) + elements) - 1]
+        size = len(self._ends)
+        starts = np.flatnonzero(self._ends > np.arange(size))
+        by_level = np.sort(self._levels[starts] * size + starts)
+        return by_level[by_level.searchsorted((self._levels[elements] - 1) * size + elements) - 1] % size
 
     def texts(self, elements: np.ndarray) -> list[str]:
         """Each element's text, with entities decoded and white space collapsed."""
@@ -179,7 +176,7 @@ class Pages:
         is_wanted[tags] = True
         return np.flatnonzero(is_wanted.take(self._tag_of))
 
-    def _run_test(self, test: Test) -> np.ndarray:
+    def _passing(self, test: Test) -> np.ndarray:
         """The elements that pass ``test``. Each distinct tag is looked at once, and parsed only if it might pass."""
         name, attribute, operator, value = test
         tags = self._tags_named[name]
@@ -189,8 +186,19 @@ class Pages:
             tags = [tag for tag in likely if accepts(self._attributes_of(tag).get(attribute, ""), value)]
         elements = self._places_of(tags)
         # Outside a table, the tags of its parts make no elements.
-        self._passing[test] = elements[self._ends[elements] > elements] if name in _TABLE_PARTS else elements
-        return self._passing[test]
+        return elements[self._ends[elements] > elements] if name in _TABLE_PARTS else elements
+
+
+def _levels_and_ends(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each tag, how many elements enclose it, and the tag that closes its element, or itself if it opens none."""
+    nestings = accumulate(names, getitem, initial=_Nesting((), 0, {}))
+    kept, depth = np.frombuffer(b"".join(map(attrgetter("depths"), nestings)), np.int16).reshape(-1, 2)[1:].T
+    starts = np.flatnonzero(depth[:-1] > kept[:-1])
+    closers, levels = _ranges(kept[1:], depth[:-1])
+    # On each level of nesting, elements open and close in turn; sorted by level, the two lists pair up.
+    ends = np.arange(len(names))
+    ends[starts[kept[starts].argsort(kind="stable")]] = closers[levels.astype(np.int16).argsort(kind="stable")] + 1
+    return kept.astype(np.int64), ends
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

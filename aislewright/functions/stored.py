@@ -1,6 +1,7 @@
 """The text forms in which the store and the snapshots hold measures, and their way back to numbers."""
 
-from aislewright.functions.text import EXPONENT, matches, quoted, translated
+from aislewright.functions.expressions import quoted, translated
+from aislewright.functions.text import EXPONENT, matches
 
 PRICE_TYPE = "DECIMAL(18, 4)"
 

@@ -1,6 +1,8 @@
 """Trimming, the 'not found' marker and the notations of numbers."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+
+from aislewright.functions.expressions import quoted
 
 NOT_FOUND = "N/A"
 
@@ -12,16 +14,6 @@ PLAIN_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``body`` with ``name`` bound to ``value``, computed once even where Spark inlines the result."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def trimmed(text: str) -> str:
     """``text`` without outer white space of any kind; Spark's own ``trim`` removes only plain spaces."""
     return f"btrim({text}, {quoted(WHITE_SPACE)})"
@@ -53,21 +45,6 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {anchored})"
 
 
-def translated(text: str, table: Mapping[str, str | float]) -> str:
-    """What ``table`` holds for ``text``, null if it has no entry."""
-    cases = (
-        f"WHEN {quoted(key)} THEN {quoted(value) if isinstance(value, str) else f'{value}D'}"
-        for key, value in table.items()
-    )
-    return f"CASE {text} {' '.join(cases)} END"
-
-
 def as_double(text: str) -> str:
     """The number that ``text`` spells out. Unlike a cast, this refuses 'NaN', 'Infinity' and '1d'."""
     return f"IF({matches(text, PLAIN_DECIMAL + EXPONENT)}, try_cast({text} AS DOUBLE), NULL)"
-
-
-def names_where(conditions: Mapping[str, str]) -> str:
-    """The array of those names whose condition holds, in the order given."""
-    names = ", ".join(f"IF({condition}, {quoted(name)}, NULL)" for name, condition in conditions.items())
-    return f"array_compact(array({names}))"

@@ -7,7 +7,8 @@ values depend on this reading, so it is kept; ``stated_amount`` is the strict re
 
 from collections.abc import Mapping
 
-from aislewright.functions.text import WHITE_SPACE, matches, quoted, translated
+from aislewright.functions.expressions import quoted, translated
+from aislewright.functions.text import WHITE_SPACE, matches
 
 # Factors to metres, cubic metres and square metres. The first unit that a text contains counts; without one, 1.
 LENGTH_UNITS = {"mm": 0.001, "cm": 0.01, "m": 1.0, '"': 0.0254, "inch": 0.0254}
@@ -65,7 +66,8 @@ def number(joined_digits: str) -> str:
 def status(joined_digits: str) -> str:
     """'ok' for a number, 'missing' for a text without digits, 'error' for digits that form no number."""
     is_valid = matches(joined_digits, _VALID_DIGITS)
-    return f"CASE WHEN {is_valid} THEN 'ok' WHEN {joined_digits} = '' THEN 'missing' WHEN NOT {is_valid} THEN 'error' END"
+    return f"""CASE WHEN {is_valid} THEN 'ok' WHEN {joined_digits} = '' THEN 'missing'
+        WHEN {joined_digits} IS NOT NULL THEN 'error' END"""
 
 
 def factor(text: str, units: Mapping[str, float]) -> str:

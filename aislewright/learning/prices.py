@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 
 from aislewright.frames import add, grouped, listed
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.learning.examples import with_split, words
 from aislewright.sources.models import save_model
 from aislewright.sources.scratch import materialize
@@ -32,7 +32,7 @@ MEASURE_TRUST = 0.25
 BUCKETS = 512
 # The ridge penalty, as a number of imaginary examples that pull each weight towards zero.
 PRIOR_EXAMPLES = 2.5
-# A training price this far from the median, in natural logarithms, counts half; one read in pence counts next to nothing.
+# A training price this far from the median, in natural logarithms, counts half; one read in pence hardly counts.
 HALF_WEIGHT_DISTANCE = 2.5
 # Estimates stay within what the store's price column can hold.
 LOWEST_PRICE, HIGHEST_PRICE = 0.0001, 1e13
@@ -58,7 +58,8 @@ def learn_prices(catalogue: DataFrame, model_path: str, buckets: int = BUCKETS)
     with its median absolute log error on the 'test' split, beside that of always guessing the median training price.
     """
     columns = ("url", "split", "price")
-    examples = materialize(with_price_features(with_split(catalogue, "price")).selectExpr(*columns, "tokens", *_log_sizes()))
+    featured = with_price_features(with_split(catalogue, "price"))
+    examples = materialize(featured.selectExpr(*columns, "tokens", *_log_sizes()))
     training = examples.where("split = 'train'")
     # Rounded, the logarithms take a few thousand values at most, so their exact median needs little memory.
     summary = grouped(training, [], size="count(*)", middle="median(round(ln(price), 2))").first()
@@ -85,7 +86,8 @@ def _fit(training: DataFrame, summary: Row, buckets: int) -> PipelineModel:
     ]
     weight = f"1 / (1 + pow((label - {summary.middle}D) / {HALF_WEIGHT_DISTANCE}D, 4))"
     ridge = LinearRegression(regParam=PRIOR_EXAMPLES / summary.size, standardization=False, weightCol="weight")
-    return PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(add(training, label="ln(price)", weight=weight)))])
+    weighted = PipelineModel(stages).transform(add(training, label="ln(price)", weight=weight))
+    return PipelineModel([*stages, ridge.fit(weighted)])
 
 
 def _log_sizes() -> dict[str, str]:
@@ -96,5 +98,7 @@ def _log_sizes() -> dict[str, str]:
         pattern = quoted(rf"(?i)\b([0-9]++(?:\.[0-9]++)?) ?{unit}\b")
         return f"try_cast(nullif(regexp_extract(name, {pattern}, 1), '') AS DOUBLE)"
 
-    sizes = {f"log_{name}": f"{MEASURE_TRUST}D * {log_ratio(name, typical)}" for name, typical in TYPICAL_MEASURES.items()}
-    return sizes | {f"log_named_{unit}": log_ratio(named(unit), typical) for unit, typical in TYPICAL_NAMED_SIZES.items()}
+    return {
+        **{f"log_{name}": f"{MEASURE_TRUST}D * {log_ratio(name, size)}" for name, size in TYPICAL_MEASURES.items()},
+        **{f"log_named_{unit}": log_ratio(named(unit), size) for unit, size in TYPICAL_NAMED_SIZES.items()},
+    }

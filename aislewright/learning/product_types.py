@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add, grouped, listed
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.learning.examples import tagged, with_split, words
 from aislewright.sources.models import save_model
 

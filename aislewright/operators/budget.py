@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from aislewright.frames import grouped, listed, sql, union
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.operators.keyed import first_per_key, lookup, with_earlier
 from aislewright.sources.scratch import materialize, materialize_measured
 
@@ -24,7 +24,7 @@ _COLUMNS = (*_ORDER, "url", "listed_name", "listed_sku")
 
 @dataclass(frozen=True)
 class Spending:
-    """The ``chosen`` candidates with their ``seq``, and the ``url`` of the ``contenders``: those and their stand-ins."""
+    """The ``chosen`` candidates with their ``seq``, and the urls of the ``contenders``: those and their stand-ins."""
 
     chosen: DataFrame
     contenders: DataFrame

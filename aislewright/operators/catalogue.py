@@ -17,6 +17,7 @@ _PARSED_TEXTS = (*MEASURE_COLUMNS, "volume_m3", "product_weight_kg", "pieces_in_
 def typed_products(products: DataFrame) -> DataFrame:
     """The store for analysis, with ``id``: trimmed text, null for what was not found, SI numbers and image lists."""
     tidy = {column: found(f"nullif({trimmed(column)}, '')") for column in (*_PLAIN_TEXTS, *_PARSED_TEXTS)}
+    volume = stored.read_volume("volume_m3")
     return products.selectExpr("id", "url", "price", *aliased(**tidy)).selectExpr(
         "id",
         "url",
@@ -24,8 +25,8 @@ def typed_products(products: DataFrame) -> DataFrame:
         *aliased(
             price="IF(price > 0, price, NULL)",
             **{measure: stored.read_measure(column) for column, measure in MEASURE_COLUMNS.items()},
-            volume_m3=stored.read_volume("volume_m3"),
-            volume_source=f"IF({stored.read_volume('volume_m3')} IS NULL, NULL, {stored.read_volume_source('volume_m3')})",
+            volume_m3=volume,
+            volume_source=f"IF({volume} IS NULL, NULL, {stored.read_volume_source('volume_m3')})",
             weight_kg=stored.read_kilograms("product_weight_kg"),
             pieces=stored.read_count("pieces_in_pack"),
             images="array_distinct(array_remove(split(coalesce(all_images, ''), ', '), ''))",

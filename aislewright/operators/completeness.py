@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from aislewright.frames import aliased, grouped, listed, sql
+from aislewright.functions.expressions import names_where, quoted
 from aislewright.functions.stored import is_real_price
-from aislewright.functions.text import NOT_FOUND, filled, names_where, or_not_found, quoted
+from aislewright.functions.text import NOT_FOUND, filled, or_not_found
 from aislewright.sources.schemas import DETAIL_FIELDS, MEASURE_COLUMNS
 
 # A field is reported when its fill rate falls below this share, as numerator and denominator, of the run before.
@@ -26,7 +27,8 @@ _PRESENT = {
 def audit_records(detail_records: DataFrame) -> DataFrame:
     """The extracted and the missing fields of each detail record. A zero price or measure is in neither list."""
     missing = {field: f"{field} <=> {quoted(NOT_FOUND)}" for field in DETAIL_FIELDS if field != "price_inc_vat"}
-    zero = {field: f"{field} <=> '0.0'" for field in (*MEASURE_COLUMNS, "volume_m3")} | {"price_inc_vat": "price_inc_vat <=> 0"}
+    zero = {field: f"{field} <=> '0.0'" for field in (*MEASURE_COLUMNS, "volume_m3")}
+    zero["price_inc_vat"] = "price_inc_vat <=> 0"
     extracted = {field: f"NOT ({missing.get(field, 'false')} OR {zero.get(field, 'false')})" for field in DETAIL_FIELDS}
     lists = aliased(extracted_fields=names_where(extracted), missing_fields=names_where(missing))
     audits = detail_records.selectExpr("detail_id", "link", *lists).distinct()

@@ -67,7 +67,7 @@ def traverse(site: SiteMap, departments: DataFrame, max_depth: int = MAX_DEPTH)
 
 
 def unusable_pages(traversal: DataFrame) -> DataFrame:
-    """The reached addresses without a usable page: url, reason, and the first department and least depth to reach it."""
+    """The reached addresses without a usable page: url, reason, and the least dept_id and depth that reach it."""
     unusable = add(traversal, reason="coalesce(state, 'never_fetched')").where("reason <> 'ok'")
     return grouped(unusable, ["url", "reason"], dept_id="min(dept_id)", depth="min(depth)")
 
@@ -80,7 +80,8 @@ def first_pages(site: SiteMap) -> DataFrame:
 def page_through(site: SiteMap, starts: DataFrame) -> DataFrame:
     """Follow next buttons from each distinct ``url`` of ``starts``: start_url, page_no from 1, and page_url."""
     successors = sql(
-        "SELECT a.url AS src, a.next_url AS dst FROM @pages a SEMI JOIN @pages b ON b.url = a.next_url", pages=site.pages
+        "SELECT a.url AS src, a.next_url AS dst FROM @pages a SEMI JOIN @pages b ON b.url = a.next_url",
+        pages=site.pages,
     )
     walks = follow_chains(starts.selectExpr("url AS node"), successors)
     return walks.selectExpr("origin AS start_url", "CAST(steps + 1 AS INT) AS page_no", "node AS page_url")
@@ -91,7 +92,8 @@ def with_end_reason(chains: DataFrame, site: SiteMap) -> DataFrame:
     return sql(
         """
         WITH last_pages AS (
-            SELECT start_url, max(page_no) AS page_no, max_by(page_url, page_no) AS url FROM @chains GROUP BY start_url),
+            SELECT start_url, max(page_no) AS page_no, max_by(page_url, page_no) AS url
+            FROM @chains GROUP BY start_url),
         endings AS (
             SELECT start_url, page_no,
                 CASE WHEN page.next_url IS NULL THEN 'last_page' WHEN successor.url IS NULL THEN 'not_fetched'

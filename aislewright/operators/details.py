@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add
+from aislewright.functions.expressions import quoted
 from aislewright.functions.html import read_parts
-from aislewright.functions.text import found, quoted
+from aislewright.functions.text import found
 from aislewright.operators import descriptions, jsonld, product_markup, specs
 from aislewright.shop import DEFAULT_SHOP, Shop
 

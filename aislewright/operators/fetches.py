@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewright.frames import add
+from aislewright.functions.expressions import let, quoted
 from aislewright.functions.html import title
-from aislewright.functions.text import let, quoted
 from aislewright.operators.keyed import last_per_key
 from aislewright.sources.scratch import materialize_measured
 
@@ -36,6 +36,11 @@ def with_state(fetches: DataFrame) -> DataFrame:
     )
 
 
+def blocked_fetches(fetches: DataFrame) -> DataFrame:
+    """The fetches that were refused, with their ``block_reason``."""
+    return with_state(fetches).where("block_reason IS NOT NULL")
+
+
 def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
     """Choose the fetch that stands for each address: the latest of those with the best ``state``.
 

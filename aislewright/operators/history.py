@@ -81,10 +81,15 @@ def advancing_readings(readings: DataFrame, latest: DataFrame) -> DataFrame:
 def spec_changes(spec_rows: DataFrame) -> DataFrame:
     """The values that each reading of a product's sheet has 'added', 'removed' or 'changed' since the one before."""
     order = ["read_at", "sheet_id"]
-    readings = with_earlier(specs.sheet_readings(spec_rows), ["url"], order, maxima={"before": "struct(read_at, sheet_id)"})
+    readings = with_earlier(
+        specs.sheet_readings(spec_rows), ["url"], order, maxima={"before": "struct(read_at, sheet_id)"}
+    )
     # A sheet takes part in up to two comparisons: as the new side of its own and as the old side of the next.
     roles = readings.where("before IS NOT NULL").selectExpr(
-        "url", "sheet_id AS new_id", "before.sheet_id AS old_id", "explode(array(sheet_id, before.sheet_id)) AS sheet_id"
+        "url",
+        "sheet_id AS new_id",
+        "before.sheet_id AS old_id",
+        "explode(array(sheet_id, before.sheet_id)) AS sheet_id",
     )
     rows = specs.route(spec_rows).selectExpr("url", "sheet_id", "pos", "spec_key", "spec_value", "target")
     sides = lookup(rows, roles, ["url", "sheet_id"], spread_by="pos DIV 1024", how="inner")
@@ -130,6 +135,7 @@ def stale_products(
 ) -> DataFrame:
     """The stored products that no current category page shows, with when and where they were last listed."""
     current = read_parts(current_fetches(with_state(category_pages).drop("block_reason")), listings.PRODUCT_PARTS)
+    sightings = listing_records.selectExpr("link", "category_url", *LISTING_ORDER)
     return sql(
         """
         SELECT url, name, seen_at AS last_seen_at, category_url AS last_category_url
@@ -139,5 +145,5 @@ def stale_products(
         """,
         products=products,
         pages=listings.with_products(current, shop),
-        last_seen=last_per_key(listing_records.selectExpr("link", "category_url", *LISTING_ORDER), ["link"], LISTING_ORDER),
+        last_seen=last_per_key(sightings, ["link"], LISTING_ORDER),
     )

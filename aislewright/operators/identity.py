@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add, grouped, listed, sql
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.operators.catalogue import REAL_IMAGES
 from aislewright.operators.graphs import least_connected
 from aislewright.operators.keyed import lookup
@@ -27,7 +27,9 @@ _VARIANT_WORDS = (
 def sku_collisions(catalogue: DataFrame) -> DataFrame:
     """The product codes, in upper case, that are stored under more than one address."""
     coded = catalogue.where("sku IS NOT NULL").selectExpr("upper(sku) AS sku", "url", "price")
-    codes = grouped(coded, ["sku"], n_urls="count(*)", first_url="min(url)", min_price="min(price)", max_price="max(price)")
+    codes = grouped(
+        coded, ["sku"], n_urls="count(*)", first_url="min(url)", min_price="min(price)", max_price="max(price)"
+    )
     return codes.where("n_urls > 1")
 
 
@@ -40,7 +42,7 @@ def image_manifest(catalogue: DataFrame) -> DataFrame:
 def identity_clusters(catalogue: DataFrame) -> DataFrame:
     """Group products that are connected through shared codes or pictures: url, cluster_url and cluster_size.
 
-    Each holder of a code or picture is linked to its first holder only, so links grow with the holders, not their pairs.
+    Each holder of a code or picture is linked to its first holder only, so links grow with the holders, not with pairs.
     """
     marks = f"""array_compact(array_append(
         transform({REAL_IMAGES}, image -> concat('image ', image)), concat('sku ', upper(sku))))"""
@@ -68,13 +70,16 @@ def variant_families(catalogue: DataFrame) -> DataFrame:
     named = add(
         catalogue,
         spaced=r"regexp_replace(lower(name), r'(?U)\s+', ' ')",
-        family_name=rf"nullif(trim(regexp_replace(regexp_replace(spaced, {words}, ' '), r'[^\p{{L}}\p{{N}}]+', ' ')), '')",
+        stem=rf"regexp_replace(regexp_replace(spaced, {words}, ' '), r'(?U)\W+', ' ')",
+        family_name="nullif(trim(stem), '')",
         variant=f"nullif(array_join(regexp_extract_all(spaced, {words}, 0), ', '), '')",
         family="IF(contains(family_name, ' '), concat('name ', family_name), concat('url ', url))",
     )
     prices = {f"per_{unit}": f"try_divide(CAST(price AS DOUBLE), {amount})" for unit, amount in UNIT_AMOUNTS.items()}
     members = materialize(
-        add(named, **prices).selectExpr("url", "family", "family_name", "variant", "price", *prices, *UNIT_AMOUNTS.values())
+        add(named, **prices).selectExpr(
+            "url", "family", "family_name", "variant", "price", *prices, *UNIT_AMOUNTS.values()
+        )
     )
     measures = listed(
         f"""struct(count(per_{unit}) > 1 AND (min({amount}) < max({amount})) IS TRUE AS varies,

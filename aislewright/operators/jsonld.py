@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, add_once, listed
+from aislewright.frames import add, add_once
+from aislewright.functions.expressions import let, record
 from aislewright.functions.html import SOURCE, every
 from aislewright.functions.json_text import is_kind, parse_value
 from aislewright.functions.text import as_double, found, or_not_found, trimmed
@@ -23,36 +24,11 @@ def with_jsonld_items(pages: DataFrame) -> DataFrame:
     which this function turns on.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    entries = """flatten(transform(documents, (document, i) -> transform(
-        coalesce(try_cast(document AS ARRAY<VARIANT>), array(document)),
-        (json, j) -> named_struct('script_no', i + 1, 'item_no', j + 1, 'json', json))))"""
-    products = f"""filter({entries}, entry -> {_text('["@type"]')} = 'Product')"""
-    located = f"""transform({products}, entry -> named_struct(
-        'script_no', entry.script_no, 'item_no', entry.item_no, 'json', entry.json,
-        'image_list', try_cast({_value(".image")} AS ARRAY<VARIANT>),
-        'offer', IF({is_kind(_value(".offers"), "OBJECT")}, {_value(".offers")}, {_value(".offers[0]")})))"""
-    price = as_double(trimmed("try_variant_get(entry.offer, '$.price', 'string')"))
-    checked = f"""transform({located}, entry -> named_struct(
-        'script_no', entry.script_no, 'item_no', entry.item_no, 'json', entry.json, 'image_list', entry.image_list,
-        'bad_image', exists(entry.image_list, image -> NOT {is_kind("image", "STRING")}) IS TRUE,
-        'has_offer', entry.offer IS NOT NULL,
-        'price', CASE WHEN variant_get(entry.offer, '$.price') IS NOT NULL THEN {price}
-            WHEN {is_kind("entry.offer", "OBJECT")} THEN 0D END))"""
-    items = f"""transform({checked}, entry -> named_struct(
-        'script_no', entry.script_no, 'item_no', entry.item_no,
-        'sku', {_text(".sku")},
-        'brand', IF({is_kind(_value(".brand"), "OBJECT")}, {or_not_found(_text(".brand.name"))}, {_text(".brand")}),
-        'description', {_text(".description")},
-        'null_description', is_variant_null({_value(".description")}),
-        'images', CASE WHEN {is_kind(_value(".image"), "STRING")} THEN {_text(".image")}
-            WHEN NOT entry.bad_image THEN array_join(try_cast(entry.image_list AS ARRAY<STRING>), ', ') END,
-        'price', IF(entry.bad_image, NULL, entry.price),
-        'fault', CASE WHEN entry.bad_image THEN 'image' WHEN entry.has_offer AND entry.price IS NULL THEN 'price' END))"""
     return add(
         pages,
         documents=f"transform(scripts, script -> {parse_value('script')})",
         has_broken_json="exists(documents, document -> document IS NULL)",
-        jsonld_items=items,
+        jsonld_items=f"transform({_product_entries('documents')}, entry -> {_item()})",
     )
 
 
@@ -62,20 +38,25 @@ def with_overlay(pages: DataFrame) -> DataFrame:
     The markup comes first; then each item replaces the fields that it has, so later items win. An item with a fault
     is the last of its script to count. A page whose description ends up as an explicit JSON null is ``rejected``.
     """
-    replaced = listed(f"'{field}', coalesce(item.{field}, page.{field})" for field in ("sku", "brand", "price", "images"))
-    overlaid = add_once(
-        with_jsonld_items(with_shown_offer(with_shown_sku(pages))),
-        overlay=f"""aggregate(
-            jsonld_items,
-            named_struct('sku', shown_sku, 'brand', shown_brand, 'price', shown_price, 'images', STRING(NULL),
-                'description', STRING(NULL), 'rejected', false, 'ended_script', 0),
-            (page, item) -> IF(item.script_no = page.ended_script, page, named_struct({replaced},
-                'description', IF(item.null_description, NULL, coalesce(item.description, page.description)),
-                'rejected', item.null_description OR (page.rejected AND item.description IS NULL),
-                'ended_script', IF(item.fault IS NULL, 0, item.script_no))))""",
+    shown = record(
+        sku="shown_sku",
+        brand="shown_brand",
+        price="shown_price",
+        images="STRING(NULL)",
+        description="STRING(NULL)",
+        rejected="false",
+        ended_script="0",
     )
+    overridden = record(
+        **{field: f"coalesce(item.{field}, page.{field})" for field in ("sku", "brand", "price", "images")},
+        description="IF(item.null_description, NULL, coalesce(item.description, page.description))",
+        rejected="item.null_description OR (page.rejected AND item.description IS NULL)",
+        ended_script="IF(item.fault IS NULL, 0, item.script_no)",
+    )
+    step = f"(page, item) -> IF(item.script_no = page.ended_script, page, {overridden})"
+    sources = with_jsonld_items(with_shown_offer(with_shown_sku(pages)))
     return add(
-        overlaid,
+        add_once(sources, overlay=f"aggregate(jsonld_items, {shown}, {step})"),
         sku=found("overlay.sku"),
         brand=found("overlay.brand"),
         price="overlay.price",
@@ -85,9 +66,59 @@ def with_overlay(pages: DataFrame) -> DataFrame:
     )
 
 
+def _product_entries(documents: str) -> str:
+    """The Product objects of all documents, each as (script_no, item_no, json)."""
+    members = "coalesce(try_cast(document AS ARRAY<VARIANT>), array(document))"
+    entry = record(script_no="i + 1", item_no="j + 1", json="json")
+    entries = f"flatten(transform({documents}, (document, i) -> transform({members}, (json, j) -> {entry})))"
+    kind = _text('["@type"]')
+    return f"filter({entries}, entry -> {kind} = 'Product')"
+
+
+def _item() -> str:
+    """The item that ``entry`` describes."""
+    brand = f"IF({is_kind(_value('.brand'), 'OBJECT')}, {or_not_found(_text('.brand.name'))}, {_text('.brand')})"
+    item = record(
+        script_no="entry.script_no",
+        item_no="entry.item_no",
+        sku=_text(".sku"),
+        brand=brand,
+        description=_text(".description"),
+        null_description=f"is_variant_null({_value('.description')})",
+        images="IF(images.is_faulty, NULL, images.text)",
+        price="IF(images.is_faulty, NULL, offer.price)",
+        fault="CASE WHEN images.is_faulty THEN 'image' WHEN offer.is_present AND offer.price IS NULL THEN 'price' END",
+    )
+    return let("images", _images(), let("offer", _offer(), item))
+
+
+def _images() -> str:
+    """The ``text`` of the entry's image or list of images, and whether that list ``is_faulty``."""
+    joined = "array_join(try_cast(list AS ARRAY<STRING>), ', ')"
+    images = record(
+        text=f"IF(list IS NULL AND {is_kind(_value('.image'), 'STRING')}, {_text('.image')}, {joined})",
+        is_faulty=f"exists(list, image -> NOT {is_kind('image', 'STRING')})",
+    )
+    return let("list", f"try_cast({_value('.image')} AS ARRAY<VARIANT>)", images)
+
+
+def _offer() -> str:
+    """Whether an offer ``is_present`` in the entry, alone or first in a list, and its ``price`` if that is readable."""
+    stated = as_double(trimmed("try_variant_get(json, '$.price', 'string')"))
+    offer = record(
+        is_present="json IS NOT NULL",
+        price=f"IF(variant_get(json, '$.price') IS NULL AND {is_kind('json', 'OBJECT')}, 0D, {stated})",
+    )
+    return let(
+        "json", f"IF({is_kind(_value('.offers'), 'OBJECT')}, {_value('.offers')}, {_value('.offers[0]')})", offer
+    )
+
+
 def _value(path: str) -> str:
+    """The entry's value at a JSON path. It is SQL null if absent, which a JSON null is not."""
     return f"variant_get(entry.json, '${path}')"
 
 
 def _text(path: str) -> str:
+    """The entry's value at a JSON path as text; null if it is absent or a JSON null."""
     return f"try_variant_get(entry.json, '${path}', 'string')"

@@ -88,4 +88,5 @@ def link_graph(fetches: DataFrame) -> DataFrame:
     Tiles load on scrolling, so one fetch shows only some of them and all fetches of a page count together.
     """
     links = fetches.selectExpr("url AS src", "explode(array_distinct(tile_links)) AS dst").distinct()
-    return add(links, kind=f"CASE WHEN {is_product_link('dst')} THEN 'product' WHEN dst = src THEN 'self' ELSE 'category' END")
+    kind = f"CASE WHEN {is_product_link('dst')} THEN 'product' WHEN dst = src THEN 'self' ELSE 'category' END"
+    return add(links, kind=kind)

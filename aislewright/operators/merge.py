@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add, aliased, listed, sql
-from aislewright.functions.text import NOT_FOUND, quoted
+from aislewright.functions.expressions import quoted
+from aislewright.functions.text import NOT_FOUND
 from aislewright.operators.keyed import first_per_key, lookup
 from aislewright.shop import DEFAULT_REGION
 from aislewright.sources.schemas import DETAIL_FIELDS
@@ -41,8 +42,8 @@ def cap_categories(listing_records: DataFrame, products: DataFrame, limit: int)
 def link_variants(listing_records: DataFrame, products: DataFrame) -> DataFrame:
     """The products that are listed or stored under several spellings of one address.
 
-    Addresses match as exact text, so each query string, fragment or trailing slash is fetched and stored as a product of
-    its own. One row per ``plain_link``, with its number of ``spellings``, and how many of them are stored and listed.
+    Addresses match as exact text, so each query string, fragment or trailing slash makes a product of its own.
+    One row per ``plain_link``, with its number of ``spellings``, and how many of them are stored and listed.
     """
     return sql(
         """

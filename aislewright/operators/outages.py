@@ -15,20 +15,21 @@ def outage_episodes(blocked: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS)
     The fetches are never put in one order. Time is cut into slots as long as the gap, so no episode can begin inside a
     slot's fetches, and whether one begins with them shows from the slot before.
     """
-    fetches = add(blocked, slot=time_slot("fetched_at", gap_seconds))
+    fetches = add(blocked, slot=time_slot("fetched_at", gap_seconds), micros="unix_micros(fetched_at)")
     slots = sql(
         f"""
-        SELECT slot, (unix_micros(first_at) - unix_micros(previous_at) > {gap_seconds * 1_000_000}) IS NOT FALSE AS opens
+        SELECT slot, (first_at - previous_at > {gap_seconds * 1_000_000}) IS NOT FALSE AS opens
         FROM (
-            SELECT slot + ahead AS slot, min(IF(ahead = 0, fetched_at, NULL)) AS first_at,
-                max(IF(ahead = 1, fetched_at, NULL)) AS previous_at
+            SELECT slot + ahead AS slot, min(IF(ahead = 0, micros, NULL)) AS first_at,
+                max(IF(ahead = 1, micros, NULL)) AS previous_at
             FROM @fetches LATERAL VIEW explode(array(0, 1)) AS ahead GROUP BY 1)
         WHERE first_at IS NOT NULL
         """,
         fetches=fetches,
     )
     numbered = with_earlier(slots, [], ["slot"], sums={"opened": "INT(opens)"})
-    members = lookup(fetches, numbered.selectExpr("slot", "opened + INT(opens) AS episode"), ["slot"], spread_by="fetch_id")
+    episodes = numbered.selectExpr("slot", "opened + INT(opens) AS episode")
+    members = lookup(fetches, episodes, ["slot"], spread_by="fetch_id")
     return grouped(
         members,
         ["episode"],

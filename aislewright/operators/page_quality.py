@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import add, grouped, listed
 from aislewright.functions.clock import utc_date
+from aislewright.functions.expressions import names_where, quoted
 from aislewright.functions.html import read_parts
-from aislewright.functions.text import filled, names_where, quoted
+from aislewright.functions.text import filled
 from aislewright.operators import jsonld, product_markup, specs
 from aislewright.operators.fetches import with_current_page, with_state
 
@@ -65,7 +66,7 @@ def source_counts_by_day(product_pages: DataFrame) -> DataFrame:
 
 
 def overlay_conflicts(product_pages: DataFrame) -> DataFrame:
-    """The codes, brands and prices that shoppers see but JSON-LD has 'erased', changed in 'case_only' or made 'different'."""
+    """The shown codes, brands and prices that JSON-LD has 'erased', changed in 'case_only' or made 'different'."""
 
     def conflict(field: str, kind: str, texts: str = "NULL, NULL", prices: str = "NULL, NULL") -> str:
         return f"""CAST(struct('{field}', {kind}, {texts}, {prices}) AS STRUCT<field_name: STRING, kind: STRING,
@@ -92,6 +93,9 @@ def pages_to_refetch(worklist: DataFrame, product_pages: DataFrame) -> DataFrame
     """The links of a ``worklist`` that lack a usable page: 'never_fetched', 'no_content', 'blocked' or 'rejected'."""
     pages = with_current_page(worklist.selectExpr("link AS url", "sightings"), product_pages)
     facts = jsonld.with_overlay(read_parts(pages, jsonld.OVERLAY_PARTS))
-    reason = "CASE WHEN state IS NULL THEN 'never_fetched' WHEN state <> 'ok' THEN state WHEN rejected THEN 'rejected' END"
-    queue = facts.selectExpr("url AS link", f"{reason} AS reason", "nvl(attempts, 0) AS attempts", "last_fetched_at", "sightings")
+    reason = """CASE WHEN state IS NULL THEN 'never_fetched' WHEN state <> 'ok' THEN state
+        WHEN rejected THEN 'rejected' END"""
+    queue = facts.selectExpr(
+        "url AS link", f"{reason} AS reason", "nvl(attempts, 0) AS attempts", "last_fetched_at", "sightings"
+    )
     return queue.where("reason IS NOT NULL")

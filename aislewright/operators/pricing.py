@@ -31,7 +31,8 @@ def best_buys(catalogue: DataFrame, places: int = 3) -> DataFrame:
             SELECT *, row_number() OVER (PARTITION BY product_type, unit ORDER BY round(unit_price, 6), url) AS place
             FROM @offers)
         SELECT product_type, unit, place, url, name, brand, unit_price, offers
-        FROM ranked JOIN (SELECT product_type, unit, count(*) AS offers FROM @offers GROUP BY ALL) USING (product_type, unit)
+        FROM ranked
+        JOIN (SELECT product_type, unit, count(*) AS offers FROM @offers GROUP BY ALL) USING (product_type, unit)
         WHERE place <= {places}
         """,
         offers=with_unit_prices(catalogue.where("product_type IS NOT NULL")),
@@ -44,7 +45,7 @@ def price_outliers(catalogue: DataFrame, factor: int = 10, least_group: int = 3)
     The median comes from a running count over each type's distinct prices. It is kept doubled, as the sum of the two
     middle prices, so that every comparison is exact.
     """
-    priced = catalogue.where("price IS NOT NULL AND product_type IS NOT NULL").selectExpr("url", "product_type", "price")
+    priced = catalogue.selectExpr("url", "product_type", "price").dropna()
     counts = grouped(priced, ["product_type", "price"], products="count(*)")
     ranked = with_earlier(counts, ["product_type"], ["price"], sums={"cheaper": "products"})
     sizes = grouped(ranked, ["product_type"], type_size="sum(products)").where(f"type_size >= {least_group}")

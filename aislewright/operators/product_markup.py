@@ -7,9 +7,10 @@ absent element passes a rule on to its next source; an empty one gives empty tex
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add
+from aislewright.functions.expressions import quoted
 from aislewright.functions.html import TEXT, attribute, every, fields, first
 from aislewright.functions.links import is_placeholder, last_segment
-from aislewright.functions.text import quoted, trimmed
+from aislewright.functions.text import trimmed
 from aislewright.functions.units import digits, number
 
 # The shop's selectors for each field of a product page.

@@ -37,7 +37,9 @@ def validate_saves(saves: DataFrame) -> DataFrame:
     )
     values = {column: f"taken[{index}]" for index, column in enumerate(STORE_COLUMNS)}
     values["price"] = store_price(values["price"])
-    return checked.selectExpr("save_id", "saved_at", "status", *aliased(payload="IF(status = 'ok', NULL, payload)", **values))
+    return checked.selectExpr(
+        "save_id", "saved_at", "status", *aliased(payload="IF(status = 'ok', NULL, payload)", **values)
+    )
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -60,7 +60,10 @@ def build_url_screen(products: DataFrame) -> DataFrame:
     return sql(
         f"""
         SELECT block, array({words}) AS words
-        FROM (SELECT {_block("url", blocks)} AS block, url FROM @products UNION ALL SELECT id, NULL FROM range({blocks}))
+        FROM (
+            SELECT {_block("url", blocks)} AS block, url FROM @products
+            UNION ALL
+            SELECT id, NULL FROM range({blocks}))
         GROUP BY block
         """,
         products=products,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import add, add_once, aliased, listed, sql
 from aislewright.functions import csv_text, stored, units
-from aislewright.functions.text import as_double, filled, names_where, quoted, trimmed
+from aislewright.functions.expressions import names_where, quoted
+from aislewright.functions.text import as_double, filled, trimmed
 from aislewright.operators.keyed import first_per_key, last_per_key
 from aislewright.sources.schemas import MEASURE_COLUMNS, RECORD_KEYS, SNAPSHOT_COLUMNS
 
@@ -85,7 +86,7 @@ def newest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def recover_products(records: DataFrame) -> DataFrame:
-    """The newest record of each url as a detail record, with ``file_id``. Unit texts of the older layout are converted."""
+    """Each url's newest record as a detail record, with ``file_id``. Unit texts of the older layout are converted."""
     newest = newest_records(records, ["layout", *RECORD_COLUMNS[1:]])
 
     def converted(column: str, known_units: dict[str, float]) -> str:

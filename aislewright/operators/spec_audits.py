@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add_once, grouped, listed, sql
-from aislewright.functions.text import quoted, translated
+from aislewright.functions.expressions import quoted, translated
 from aislewright.functions.units import stated_amount
 from aislewright.operators.specs import DIMENSION_TARGETS, read_amounts, route
 
@@ -42,9 +42,10 @@ def misread_measures(spec_rows: DataFrame) -> DataFrame:
         .selectExpr("sheet_id", "pos", f"{translated('target', _MEASURE_KINDS)} AS measure", "spec_value", "amount")
     )
     texts = grouped(rows.distinct(), ["measure", "spec_value"], read_value="max(amount)", n_rows="count(*)")
+    is_off = f"abs(read_value - true_value) > {RELATIVE_TOLERANCE}D * true_value"
     return (
         add_once(texts, true_value=stated_amount("measure", "spec_value"))
-        .where(f"true_value IS NOT NULL AND (abs(read_value - true_value) > {RELATIVE_TOLERANCE}D * true_value) IS NOT FALSE")
+        .where(f"true_value IS NOT NULL AND (read_value IS NULL OR {is_off})")
         .selectExpr("measure", "spec_value", "read_value", "true_value", "n_rows")
     )
 

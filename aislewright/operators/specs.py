@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import add, add_once, aliased, grouped, listed
 from aislewright.functions import units
-from aislewright.functions.text import contains_any, found, quoted, translated, trimmed
+from aislewright.functions.expressions import quoted, translated
+from aislewright.functions.text import contains_any, found, trimmed
 from aislewright.operators.keyed import last_per_key, lookup
 
 DIMENSION_TARGETS = ("length", "width", "thickness")
@@ -108,7 +109,7 @@ def route(spec_rows: DataFrame) -> DataFrame:
 
 
 def read_amounts(routed: DataFrame) -> DataFrame:
-    """Add ``status`` ('ok', 'missing' or 'error') and the SI ``amount`` to the routed rows that should hold a number."""
+    """Add ``status`` ('ok', 'missing' or 'error') and the SI ``amount`` to routed rows that should hold a number."""
     return add(routed, **_digits(""), **_reading(""))
 
 

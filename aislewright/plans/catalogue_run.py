@@ -100,7 +100,12 @@ def _work_off(
 
 
 def _choose_within_budget(
-    listing_pages: DataFrame, product_pages: DataFrame, store: ProductStore, quarantine_path: str, budget: int, shop: Shop
+    listing_pages: DataFrame,
+    product_pages: DataFrame,
+    store: ProductStore,
+    quarantine_path: str,
+    budget: int,
+    shop: Shop,
 ) -> DataFrame:
     """The merged records that a run with ``budget`` stores, extracting only pages that are in the running.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.operators import crawl
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.tables import Table
@@ -11,7 +11,7 @@ from aislewright.sources.tables import Table
 def discover_products(
     category_pages: DataFrame, departments: DataFrame, links_path: str, unusable_path: str, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
-    """Write and return every product link that the departments lead to, and note the categories without a usable page."""
+    """Write and return every product link that the departments lead to, and note the unusable category pages."""
     spark = category_pages.sparkSession
     site = crawl.map_site(category_pages, shop)
     traversal = crawl.traverse(site, departments)
@@ -26,7 +26,8 @@ def scrape_listings(category_pages: DataFrame, starts: DataFrame | None = None,
     a next button as a script only if its href starts with 'javascript'.
     """
     site = crawl.map_site(category_pages, shop, script_anywhere=False)
-    chains = crawl.page_through(site, crawl.first_pages(site) if starts is None else starts.selectExpr("url").distinct())
+    starts = crawl.first_pages(site) if starts is None else starts.selectExpr("url").distinct()
+    chains = crawl.page_through(site, starts)
     products = crawl.with_page_products(chains, site).selectExpr("start_url", "page_no", "page_url", "inline(products)")
     return products.selectExpr(
         "start_url", "page_no", "pos", "page_url", "name", "link", "sku", f"{quoted(shop.supplier)} AS supplier"

@@ -25,7 +25,9 @@ def store_details(details: DataFrame, store: ProductStore, quarantine_path: str)
     return store.insert_products(as_store_rows(details.where("failure IS NULL")))
 
 
-def extract_all(product_pages: DataFrame, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def extract_all(
+    product_pages: DataFrame, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Write the detail record of every product address, from its current fetch, and return the table."""
     details = materialize(extract_details(current_fetches(with_state(product_pages)), shop))
     quarantine_failures(details, quarantine_path)
@@ -34,7 +36,11 @@ def extract_all(product_pages: DataFrame, table_path: str, quarantine_path: str,
 
 
 def enrich_listings(
-    listing_records: DataFrame, product_pages: DataFrame, store_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP
+    listing_records: DataFrame,
+    product_pages: DataFrame,
+    store_path: str,
+    quarantine_path: str,
+    shop: Shop = DEFAULT_SHOP,
 ) -> DataFrame:
     """Extract and store the listed products that the store lacks, and return what became of each listing record."""
     store = set_up_store(listing_records.sparkSession, store_path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import add, sql
 from aislewright.functions.clock import utc_date
-from aislewright.operators.fetches import HAS_NO_CONTENT, with_state
+from aislewright.operators.fetches import HAS_NO_CONTENT, blocked_fetches
 from aislewright.operators.keyed import first_per_key
 from aislewright.operators.merge import new_links
 from aislewright.operators.page_quality import page_problems, pages_to_refetch
@@ -19,7 +19,9 @@ _PAGE_TABLE = f"{PAGES}, page_kind STRING, fetch_day DATE"
 _REJECT_TABLE = f"{_PAGE_TABLE}, unreadable_line STRING, reason STRING, line_hash STRING"
 
 
-def load_page_files(spark: SparkSession, landing_path: str, table_path: str, quarantine_path: str, checkpoint_path: str) -> None:
+def load_page_files(
+    spark: SparkSession, landing_path: str, table_path: str, quarantine_path: str, checkpoint_path: str
+) -> None:
     """Load the landed files that are new since the last call into the page table, by kind and day.
 
     Rejected fetches and unreadable lines are quarantined with a reason. A line that is landed again adds nothing.
@@ -51,7 +53,7 @@ def intake_report(spark: SparkSession, table_path: str, quarantine_path: str) ->
 
 def quarantine_blocked(pages: DataFrame, quarantine_path: str) -> DataFrame:
     """Write and return the refused fetches among pages of both kinds, with the reason."""
-    blocked = with_state(pages).where("block_reason IS NOT NULL").selectExpr(*_FETCH_KEY, "url", "block_reason AS reason")
+    blocked = blocked_fetches(pages).selectExpr(*_FETCH_KEY, "url", "block_reason AS reason")
     return Table(pages.sparkSession, quarantine_path, key=_FETCH_KEY).replace(blocked)
 
 
@@ -63,7 +65,9 @@ def validate_pages(product_pages: DataFrame, quarantine_path: str) -> DataFrame:
     return problems.drop("html")
 
 
-def queue_refetches(listing_records: DataFrame, products: DataFrame, product_pages: DataFrame, queue_path: str) -> DataFrame:
+def queue_refetches(
+    listing_records: DataFrame, products: DataFrame, product_pages: DataFrame, queue_path: str
+) -> DataFrame:
     """Write and return the fetcher's next work: the listed, unstored links that have no usable page."""
     queue = pages_to_refetch(new_links(listing_records, products), product_pages)
     return Table(product_pages.sparkSession, queue_path, key=["link"]).replace(queue)

@@ -40,7 +40,9 @@ def import_snapshots(snapshot_files: DataFrame, table_path: str, quarantine_path
 
 def backfill_store(snapshot_files: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
     """Insert the products that CSV snapshots hold but the store lacks, and return them as detail records."""
-    records = _read_snapshots(snapshot_files, quarantine_path, reason="coalesce(damage, IF(url IS NULL, 'no_url', NULL))")
+    records = _read_snapshots(
+        snapshot_files, quarantine_path, reason="coalesce(damage, IF(url IS NULL, 'no_url', NULL))"
+    )
     store = set_up_store(snapshot_files.sparkSession, store_path)
     recovered = materialize(store.without_stored(recover_products(records)))
     store.insert_products(as_store_rows(recovered))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewright.functions.expressions import quoted
 from aislewright.functions.html import read_parts
-from aislewright.functions.text import quoted
 from aislewright.operators import crawl, listings
 from aislewright.plans import discovery
 from aislewright.shop import DEFAULT_SHOP

@@ -16,7 +16,8 @@ def blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one fetch that stands for each address, with how often the address was tried and refused."""
-    fetches = with_state(read_all_pages(spark, data_dir)).selectExpr("page_kind", "url", "fetch_id", "fetched_at", "state")
+    fetches = with_state(read_all_pages(spark, data_dir))
+    fetches = fetches.selectExpr("page_kind", "url", "fetch_id", "fetched_at", "state")
     return current_fetches(fetches, ["page_kind", "url"]).drop("last_fetched_at")
 
 

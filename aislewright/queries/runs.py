@@ -27,7 +27,9 @@ def capped_catalogue_run(spark: SparkSession, data_dir: str, max_products: int =
 def resume_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job in two sittings, stopping it half way, and return the final store with its new rows marked."""
     locations = _locations(spark)
-    run = partial(run_catalogue, spark, data_dir, **locations, worklist_path=scratch_path(spark, "worklist"), instalments=2)
+    run = partial(
+        run_catalogue, spark, data_dir, **locations, worklist_path=scratch_path(spark, "worklist"), instalments=2
+    )
     run(stop_after=1)
     run()
     return sql(
@@ -58,8 +60,12 @@ def worker_batch_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the products stored without a price from their current pages, and return their new values."""
-    repaired = enrichment.repair_failed(read_input(spark, data_dir, "product_pages"), store_of_products(spark, data_dir))
-    return repaired.selectExpr("url", "price", "name", "sku", "brand", "all_images", "description", "product_type", "material")
+    repaired = enrichment.repair_failed(
+        read_input(spark, data_dir, "product_pages"), store_of_products(spark, data_dir)
+    )
+    return repaired.selectExpr(
+        "url", "price", "name", "sku", "brand", "all_images", "description", "product_type", "material"
+    )
 
 
 def _locations(spark: SparkSession) -> dict[str, str]:

@@ -34,7 +34,9 @@ def snapshot_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the products that are in snapshots but not in the store, and return them with measures in SI units."""
     recovered = store_loads.backfill_store(
-        read_input(spark, data_dir, "snapshot_files"), store_of_products(spark, data_dir), scratch_path(spark, "quarantine")
+        read_input(spark, data_dir, "snapshot_files"),
+        store_of_products(spark, data_dir),
+        scratch_path(spark, "quarantine"),
     )
     measures = ("length_m", "width_m", "thickness_m", "coverage_m2", "volume_m3", "volume_source")
     return recovered.selectExpr("url", "file_id", "name", "sku", "brand", "price", *measures)

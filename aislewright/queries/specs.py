@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import listed
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.learning.spec_keys import suggest_targets
 from aislewright.operators import history, spec_audits, specs
 from aislewright.sources.inputs import read_input

@@ -41,14 +41,22 @@ def stream_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of unstored product links, each passed on once as soon as it was listed."""
     store, queue = store_of_products(spark, data_dir), scratch_path(spark, "queue")
-    replay(spark, data_dir, ["listing_records"], lambda rows: store_feeds.queue_new_links(rows, store, queue), in_order=True)
+    replay(
+        spark,
+        data_dir,
+        ["listing_records"],
+        lambda rows: store_feeds.queue_new_links(rows, store, queue),
+        in_order=True,
+    )
     return Table(spark, queue).read()
 
 
 def stream_detail_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed products of each run are done, slow or still open, from the two streams of records."""
     table = scratch_path(spark, "backlog")
-    replay(spark, data_dir, ["listing_records", "detail_records"], lambda *streams: monitors.track_backlog(*streams, table))
+    replay(
+        spark, data_dir, ["listing_records", "detail_records"], lambda *streams: monitors.track_backlog(*streams, table)
+    )
     return Table(spark, table).read()
 
 
@@ -69,5 +77,11 @@ def stream_block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as new readings showed that a product's price had changed."""
     alerts, latest = scratch_path(spark, "alerts"), scratch_path(spark, "latest-prices")
-    replay(spark, data_dir, ["detail_records"], lambda rows: monitors.alert_price_moves(rows, alerts, latest), in_order=True)
+    replay(
+        spark,
+        data_dir,
+        ["detail_records"],
+        lambda rows: monitors.alert_price_moves(rows, alerts, latest),
+        in_order=True,
+    )
     return Table(spark, alerts).read()

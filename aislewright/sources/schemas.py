@@ -92,7 +92,9 @@ INPUTS = {
         "listing_id BIGINT, run_id BIGINT, dept_id BIGINT, category_url STRING, seen_at TIMESTAMP, link STRING, "
         "name STRING, sku STRING, supplier STRING"
     ),
-    "detail_records": f"detail_id BIGINT, run_id BIGINT, link STRING, extracted_at TIMESTAMP, {_declared(DETAIL_FIELDS)}",
+    "detail_records": (
+        f"detail_id BIGINT, run_id BIGINT, link STRING, extracted_at TIMESTAMP, {_declared(DETAIL_FIELDS)}"
+    ),
     "product_saves": "save_id BIGINT, run_id BIGINT, batch_id BIGINT, saved_at TIMESTAMP, payload STRING",
     "products": f"id BIGINT, {_declared(STORE_COLUMNS)}",
     "legacy_products": f"id BIGINT, {_declared(LEGACY_COLUMNS)}",

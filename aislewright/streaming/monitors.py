@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aislewright.frames import add, grouped, sql
 from aislewright.functions.clock import utc_hour
-from aislewright.operators.fetches import with_state
+from aislewright.operators.fetches import blocked_fetches, with_state
 from aislewright.operators.history import advancing_readings, priced_readings
 from aislewright.operators.keyed import last_per_key
 from aislewright.operators.outages import EPISODE_GAP_SECONDS, outage_episodes
@@ -52,12 +52,12 @@ def track_block_rate(fetches: DataFrame, table_path: str) -> DataStreamWriter:
 def track_outages(fetches: DataFrame, blocked_path: str, episodes_path: str) -> DataStreamWriter:
     """Keep the refused fetches of both page kinds, and the outage episodes that they form."""
     Table(fetches.sparkSession, episodes_path, key=["started_at"]).ensure_columns(_EPISODES)
-    blocked = with_state(fetches).where("block_reason IS NOT NULL").selectExpr("page_kind", "fetch_id", "url", "fetched_at")
+    blocked = blocked_fetches(fetches).selectExpr("page_kind", "fetch_id", "url", "fetched_at")
     return each_batch(blocked, outage_batch, blocked_path, episodes_path)
 
 
 def outage_batch(blocked: DataFrame, blocked_path: str, episodes_path: str) -> None:
-    """One batch of ``track_outages``. Episodes that ended well before its earliest fetch stand; later ones are redone."""
+    """One batch of ``track_outages``. Episodes that ended well before its first fetch stand; the rest are redone."""
     spark = blocked.sparkSession
     blocked, earliest = materialize_measured(blocked.distinct(), "min(unix_micros(fetched_at))")
     if earliest is None:
@@ -74,7 +74,7 @@ def outage_batch(blocked: DataFrame, blocked_path: str, episodes_path: str) -> N
 
 
 def alert_price_moves(detail_records: DataFrame, alerts_path: str, latest_path: str) -> DataStreamWriter:
-    """Append an alert whenever a link's newest reading has another price than the one before. Late readings are ignored.
+    """Append an alert whenever a link's newest reading changes its price. Late readings are ignored.
 
     Each link's latest price is kept in a table instead of per-key stream state, which would take all readings of a
     popular product through one task.
@@ -85,7 +85,7 @@ def alert_price_moves(detail_records: DataFrame, alerts_path: str, latest_path:
 
 
 def price_move_batch(readings: DataFrame, alerts_path: str, latest_path: str) -> None:
-    """One batch of ``alert_price_moves``. Alerts are written before the prices, so that a crash in between loses none."""
+    """One batch of ``alert_price_moves``. Alerts are written before prices, so that a crash in between loses none."""
     latest = Table(readings.sparkSession, latest_path)
     accepted = materialize(advancing_readings(readings, latest.read()))
     moves = accepted.where("price <> old_price").selectExpr(

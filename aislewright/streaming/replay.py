@@ -33,7 +33,8 @@ def replay(
     for name in inputs:
         rows = read_input(spark, data_dir, name)
         staged = add(rows, delivery=_delivery_number(rows, deliveries, in_order))
-        staged.write.partitionBy("delivery").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(root / f"staged/{name}")
+        files = staged.write.partitionBy("delivery").option("parquet.block.size", _ROW_GROUP_BYTES)
+        files.parquet(root / f"staged/{name}")
         Folder(spark, root / f"landing/{name}").create()
     writer = job(*(arriving(spark, root / "landing", name) for name in inputs))
     for delivery in (f"delivery={number}" for number in range(deliveries)):

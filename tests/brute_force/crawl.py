@@ -21,7 +21,9 @@ def products(page):
         headed = [a for h3 in card.all("h3") for a in h3.all("a")]
         return first(a for a in card.all("a") if a.marked("product_description", "product-title") or a in headed)
 
-    spots = [("card", title_anchor(e), e["id"].replace("product-card-", "")) for e in page.all("div", "li") if is_card(e)]
+    spots = [
+        ("card", title_anchor(e), e["id"].replace("product-card-", "")) for e in page.all("div", "li") if is_card(e)
+    ]
     spots = spots or [("direct", a, "") for a in page.all("a") if a.marked("product_description", "product-link")]
     return [
         {
@@ -39,8 +41,12 @@ def products(page):
 
 def tiles(page):
     for a in page.all("a"):
-        boxed = any(div.marked("image-grid-tile", "category", "range-list", "sl-visual-nav") for div in a.ancestors("div"))
-        if a["href"] and (boxed or a.marked(None, "sub-cat", "dxKLYq") or any(child.tag == "h3" for child in a.children)):
+        boxed = any(
+            div.marked("image-grid-tile", "category", "range-list", "sl-visual-nav") for div in a.ancestors("div")
+        )
+        if a["href"] and (
+            boxed or a.marked(None, "sub-cat", "dxKLYq") or any(child.tag == "h3" for child in a.children)
+        ):
             yield address(a)
 
 
@@ -78,7 +84,9 @@ class Crawl(Pages):
 
     def listed(self, start, **options):
         pages = enumerate(self.chain(start, **options)[0], 1)
-        return [{"page_no": page_no, "page_url": url} | product for page_no, url in pages for product in self.shown[url]]
+        return [
+            {"page_no": page_no, "page_url": url} | product for page_no, url in pages for product in self.shown[url]
+        ]
 
     def depths(self, roots, through=("hub",)):
         depths, queue = dict.fromkeys(roots, 0), deque(roots)
@@ -106,7 +114,9 @@ class Crawl(Pages):
         return [pick(row, "fetch_id pos name link sku") for row in self.listing_products() if row["found_by"] == "card"]
 
     def category_links(self):
-        links = {(f.url, dst) for f in self._category_fetches() for dst in tiles(f.page) if "/p/" in dst or "cat" in dst}
+        links = {
+            (f.url, dst) for f in self._category_fetches() for dst in tiles(f.page) if "/p/" in dst or "cat" in dst
+        }
         return [
             {"src": src, "dst": dst, "kind": "product" if "/p/" in dst else "self" if src == dst else "category"}
             for src, dst in links
@@ -119,7 +129,12 @@ class Crawl(Pages):
         for start in self._starts():
             pages, why = self.chain(start)
             for page_no, url in enumerate(pages, 1):
-                yield {"start_url": start, "page_no": page_no, "page_url": url, "end_reason": why if url == pages[-1] else None}
+                yield {
+                    "start_url": start,
+                    "page_no": page_no,
+                    "page_url": url,
+                    "end_reason": why if url == pages[-1] else None,
+                }
 
     def paginated_listing_scrape(self):
         return [
@@ -140,7 +155,9 @@ class Crawl(Pages):
         for url, rows in group(self.category_traversal(), lambda row: row["url"]).items():
             reason = self.categories[url].state if url in self.categories else "never_fetched"
             if reason != "ok":
-                yield {"url": url, "reason": reason} | {name: min(row[name] for row in rows) for name in ("dept_id", "depth")}
+                yield {"url": url, "reason": reason} | {
+                    name: min(row[name] for row in rows) for name in ("dept_id", "depth")
+                }
 
     def department_product_discovery(self):
         places = [
@@ -158,7 +175,10 @@ class Crawl(Pages):
         for department in self.rows("departments"):
             hubs, listings, missing = (traversal[department.dept_id, kind] for kind in ("hub", "listing", "missing"))
             links = {row["link"] for listing in listings for row in self.listed(listing["url"])}
-            yield pick(department, "dept_id name", hubs=len(hubs), listings=len(listings), missing_pages=len(missing)) | {
+            yield pick(department, "dept_id name") | {
+                "hubs": len(hubs),
+                "listings": len(listings),
+                "missing_pages": len(missing),
                 "links": len(links),
                 "fetched_links": len(links & {fetch.url for fetch in self.product_fetches}),
                 "stored_links": len(links & set(self.stored())),
@@ -174,11 +194,18 @@ class Crawl(Pages):
 
     def stale_stored_products(self):
         on_show = {row["link"] for rows in self.shown.values() for row in rows}
-        latest = {row.link: row for row in sorted(self.rows("listing_records"), key=lambda r: (r.seen_at, r.listing_id))}
+        latest = {
+            row.link: row for row in sorted(self.rows("listing_records"), key=lambda r: (r.seen_at, r.listing_id))
+        }
         for url, product in self.stored().items():
             if url not in on_show:
                 seen = latest.get(url)
-                yield pick(product, "url name", last_seen_at=seen and seen.seen_at, last_category_url=seen and seen.category_url)
+                yield pick(
+                    product,
+                    "url name",
+                    last_seen_at=seen and seen.seen_at,
+                    last_category_url=seen and seen.category_url,
+                )
 
     def full_catalogue_run(self):
         storable = self.details.keys() - self.stored().keys()
@@ -195,7 +222,9 @@ class Crawl(Pages):
                 if row["link"] in storable:
                     storable.remove(row["link"])
                     record = self.merged(row["link"], row["name"], row["sku"])
-                    taken.append(pick(record, "url name sku price", seq=len(taken) + 1, dept_id=dept_id, category_url=url))
+                    taken.append(
+                        pick(record, "url name sku price", seq=len(taken) + 1, dept_id=dept_id, category_url=url)
+                    )
         return taken
 
     def resume_catalogue_run(self):

@@ -14,7 +14,8 @@ CSV_KEYS = (
     "Name SKU Supplier All_Images Region Brand Quantity Pieces_in_Pack Coverage_M2 Volume_M3 Product_Length_M "
     "Product_Width Product_Thickness Product_Weight_Kg Product_Type Material description"
 ).split()
-TEXT_KEYS = {key.lower().replace(" ", "_"): key for key in [*CSV_KEYS, "Select Task", "Material Unit"]} | {"url": "Link"}
+TEXT_KEYS = {key.lower().replace(" ", "_"): key for key in [*CSV_KEYS, "Select Task", "Material Unit"]}
+TEXT_KEYS["url"] = "Link"
 STORE = " ".join([*TEXT_KEYS, "price"])
 NUMBER = r"[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
@@ -57,7 +58,9 @@ class Files(Tables):
         store = {url: pick(row, STORE, save_id=None, action="kept") for url, row in old.items()}
         for save in self.save_record_validation():
             if save["status"] == "ok" and (overwrite or save["url"] not in store):
-                store[save["url"]] = pick(save, f"{STORE} save_id", action="updated" if save["url"] in old else "inserted")
+                store[save["url"]] = pick(
+                    save, f"{STORE} save_id", action="updated" if save["url"] in old else "inserted"
+                )
         return store.values()
 
     def store_upsert(self):
@@ -84,14 +87,17 @@ class Files(Tables):
     def incremental_snapshot_saves(self):
         for run_id, saves in self.runs().items():
             points, total = [(None, 0)], 0
-            for batch in sorted(group(saves, lambda s: s.batch_id).values(), key=lambda b: (b[-1].saved_at, b[0].batch_id)):
+            batches = group(saves, lambda save: save.batch_id).values()
+            for batch in sorted(batches, key=lambda batch: (batch[-1].saved_at, batch[0].batch_id)):
                 total += len(batch)
                 if total >= points[-1][1] + 20:
                     points.append((batch[0].batch_id, total))
             points.append((None, total))
             for number, (batch_id, total) in enumerate(points[1:], 1):
                 sizes = {"total_rows": total, "new_rows": total - points[number - 1][1]}
-                yield sizes | {"run_id": run_id, "snapshot_no": number, "batch_id": batch_id, "is_final": batch_id is None}
+                yield sizes | {
+                    "run_id": run_id, "snapshot_no": number, "batch_id": batch_id, "is_final": batch_id is None
+                }
 
     def snapshot_csv_import(self):
         for file in sorted(self.rows("snapshot_files"), key=lambda file: (file.written_at, file.file_id)):

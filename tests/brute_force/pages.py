@@ -76,7 +76,9 @@ class Pages(Tables):
 
     def spec_row_extract(self):
         return self._per_fetch(
-            lambda f: [{"pos": pos, "spec_key": k, "spec_value": v} for pos, (k, v) in enumerate(read.spec_rows(f.page), 1)]
+            lambda f: [
+                {"pos": pos, "spec_key": k, "spec_value": v} for pos, (k, v) in enumerate(read.spec_rows(f.page), 1)
+            ]
         )
 
     def jsonld_products(self):
@@ -124,7 +126,8 @@ class Pages(Tables):
         return self._per_fetch(problems)
 
     def markup_drift_by_day(self):
-        for day, fetches in group((f for f in self.product_fetches if f.state == "ok"), lambda f: f.fetched_at.date()).items():
+        good = [fetch for fetch in self.product_fetches if fetch.state == "ok"]
+        for day, fetches in group(good, lambda fetch: fetch.fetched_at.date()).items():
             yield {
                 "fetch_day": day,
                 "fetches": len(fetches),
@@ -180,7 +183,8 @@ class Pages(Tables):
             new = self.details.get(url)
             if not old.price and new and 0 < new["price"] < 1e14:
                 texts = pick(old, "name sku brand all_images description product_type material")
-                yield {"url": url, "price": store_price(new["price"])} | {k: either(new[k], v) for k, v in texts.items()}
+                merged = {name: either(new[name], kept) for name, kept in texts.items()}
+                yield merged | {"url": url, "price": store_price(new["price"])}
 
     def stream_page_ingest(self):
         seen = set(self.stored())
@@ -193,7 +197,9 @@ class Pages(Tables):
         hours = group(self.fetches, lambda f: (f.page_kind, f.fetched_at.replace(minute=0, second=0, microsecond=0)))
         for (kind, hour), fetches in hours.items():
             states = Counter(fetch.state for fetch in fetches)
-            counts = pick(states, "blocked no_content", fetches=len(fetches), block_rate=states["blocked"] / len(fetches))
+            counts = pick(
+                states, "blocked no_content", fetches=len(fetches), block_rate=states["blocked"] / len(fetches)
+            )
             yield {"page_kind": kind, "hour_start": hour} | counts
 
     def stream_block_episodes(self):
@@ -203,6 +209,11 @@ class Pages(Tables):
                 episodes.append([])
             episodes[-1].append(fetch)
         return [
-            {"started_at": e[0].fetched_at, "ended_at": e[-1].fetched_at, "fetches": len(e), "urls": len({f.url for f in e})}
+            {
+                "started_at": e[0].fetched_at,
+                "ended_at": e[-1].fetched_at,
+                "fetches": len(e),
+                "urls": len({f.url for f in e}),
+            }
             for e in episodes
         ]

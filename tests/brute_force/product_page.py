@@ -8,7 +8,9 @@ from tests.brute_force.tables import either, first, known
 
 
 def name(page):
-    heading = first(h for h in page.all("h1") if h["itemprop"] == "name" or h.marked("pdp-product-name", "product-name"))
+    heading = first(
+        h for h in page.all("h1") if h["itemprop"] == "name" or h.marked("pdp-product-name", "product-name")
+    )
     if heading:
         text = heading.text
         return {"name": text.partition("(")[0].strip() if ")" in text else text, "name_source": "heading"}
@@ -33,7 +35,9 @@ def offer(page):
         "brand": first(img["alt"].strip() for img in page.all("img") if img.marked("pdp-brand-logo", "brand-logo")),
         "price_text": price_text,
         "price": sheets.sound_amount(price_text, {}) or 0.0,
-        "quantity": first(i["value"] for i in page.all("input") if i["id"] == "qty" or i.marked("pdp-product-quantity")),
+        "quantity": first(
+            i["value"] for i in page.all("input") if i["id"] == "qty" or i.marked("pdp-product-quantity")
+        ),
     }
 
 
@@ -49,10 +53,13 @@ def gallery(page):
 def spec_rows(page):
     def is_row(element):
         holders = ["dl", "div"] if "row" in element["class"] else ["dl"]
-        return element.tag == "tr" or any("specification" in a["class"] for tag in holders for a in element.ancestors(tag))
+        is_held = any("specification" in holder["class"] for tag in holders for holder in element.ancestors(tag))
+        return element.tag == "tr" or is_held
 
     lines = [list(row.all("td")) or list(row.all("dt", "dd")) for row in page.all("tr", "div") if is_row(row)]
-    return [(cells[0].text.lower(), cells[1].text) for cells in lines if len(cells) > 1 and cells[1].text not in ("", "-")]
+    return [
+        (cells[0].text.lower(), cells[1].text) for cells in lines if len(cells) > 1 and cells[1].text not in ("", "-")
+    ]
 
 
 def scripts(page):
@@ -133,12 +140,19 @@ def description(page, url):
     long_texts = [(number, e.text) for number, e in enumerate(holders, 1) if e and len(e.text) > 30]
     fresh = [(number, text) for number, text in long_texts if not (lead and (text[:50] in lead or lead[:50] in text))]
     selector_no, paragraph = first(fresh, (None, None))
-    item = first(li for li in page.all("li") if any(u.marked("pdp-product-bullets", "_5QgGW8") for u in li.ancestors("ul")))
+    item = first(
+        li for li in page.all("li") if any(u.marked("pdp-product-bullets", "_5QgGW8") for u in li.ancestors("ul"))
+    )
     bullets = [li.text for li in item.parent.children if li.tag == "li" and li.text] if item else []
     parts = list(filter(None, [lead, paragraph]))
     if bullets and all(bullets[0][:30] not in part for part in parts):
         parts.append("\n• ".join(["Key Features:", *bullets]))
-    return {"selector_no": selector_no, "paragraph": paragraph, "bullets": bullets, "description": "\n\n".join(parts) or None}
+    return {
+        "selector_no": selector_no,
+        "paragraph": paragraph,
+        "bullets": bullets,
+        "description": "\n\n".join(parts) or None,
+    }
 
 
 def detail(page, url):

@@ -59,10 +59,8 @@ def settle(rows, product_name):
 
     weighed = [row for row in about("volume") if "kg" in row[1].lower()]
     loose = re.search(AGGREGATE, (product_name or "").lower())
-    stated, volume = winner(
-        (False, sound_amount(row[1], {"": 0.0006}) if loose else None) if row in weighed else (True, amount(row[1], VOLUME))
-        for row in about("volume")
-    )
+    estimates = {row: sound_amount(row[1], {"": 0.0006}) if loose else None for row in weighed}
+    stated, volume = winner((row not in weighed, estimates.get(row, amount(row[1], VOLUME))) for row in about("volume"))
     box = {
         "length_m": dimension(about("length")),
         "width_m": dimension(about("width")),
@@ -76,7 +74,9 @@ def settle(rows, product_name):
         "volume_m3": volume,
         "volume_source": source,
         "pieces_in_pack": last_text(about("pieces in pack")),
-        "weight_text": last_text(weighed + [row for row in about("weight") if not re.search("shipping|package", row[0])]),
+        "weight_text": last_text(
+            weighed + [row for row in about("weight") if not re.search("shipping|package", row[0])]
+        ),
         "product_type": last_text(about(TOPICS[6])),
         "material": last_text(about("material")),
         "bad_measure": bool(unreadable),

@@ -21,7 +21,8 @@ SPEC_KEYS = [
 ]
 SPEC_VALUES = [
     *(None, "", "-", " - ", "N/A", "abc", "0", "0 mm", "3.5 mm", "1,200MM", "1.2 cm", '5"', "2 ft", "approx. 5mm", "."),
-    *("2.4 x 1.2m", "7.5 m²", "7.5 m2", "40 cm2", "5L", "5 Ltr", "500ml", "800 KG", "1.2.3kg", "by the kg", "5.", "1½ m"),
+    *("2.4 x 1.2m", "7.5 m²", "7.5 m2", "40 cm2", "5L", "5 Ltr", "500ml"),
+    *("800 KG", "1.2.3kg", "by the kg", "5.", "1½ m"),
 ]
 JSONLD = [
     "",
@@ -57,7 +58,7 @@ PRODUCT_BLOCKS = [
     '<p data-qaid="pdp-product-overview">Exactly thirty characters long</p>',
     '<span itemprop="description">A sturdy &amp;amp; plain board for shelves and for sheds, in oak</span>',
     '<div data-qaid="pdp-description">Fits most frames 🔧 and needs <div>no tools</div> at all</div>',
-    '<ul class="_5QgGW8"></ul><ul class="_5QgGW8"><li> </li><li>Fits most frames<ul><li>!</li></ul></li><li>B</li></ul>',
+    '<ul class=_5QgGW8></ul><ul class=_5QgGW8><li> </li><li>Fits most frames<ul><li>!</li></ul></li><li>B</li></ul>',
 ]
 TITLES = [*["Shop"] * 9, "Access&nbsp; Denied", "access denied", "Drill 504", "&#52;03", "Dash &#8403;"]
 
@@ -98,40 +99,73 @@ def tables():
         ]
 
     sheets = [(sheet, link(), when()) for sheet in range(60)]
+    repriced = [(900 + n, url, at(10**6), PRODUCT_BLOCKS[n] + PRODUCT_BLOCKS[6]) for n, url in enumerate(LINKS[55:70])]
     prices = [0.0, -1.0, 5.0, 5.0, 6.5, float("nan"), float("inf")]
     return {
         "departments": [(3, "Tools", _category(0)), (1, "Timber", _category(20)), (2, "Gone", _category(99))],
         "crawl_runs": [(1, at(0), "UK (Default)"), (3, at(50), "North"), (2, at(50), "South"), (9, at(99), "East")],
         "category_pages": fetches(_category_bodies(random)),
-        "product_pages": fetches((link(), _product_body(random)) for _ in range(220)),
+        "product_pages": fetches((link(), _product_body(random)) for _ in range(220)) + repriced,
         "spec_rows": repeated(
             [
-                (sheet, pos * 700 - 1400, url, read_at, pick(TEXTS[-1:] * 9 + TEXTS), pick(SPEC_KEYS), pick(SPEC_VALUES))
+                (
+                    sheet,
+                    pos * 700 - 1400,
+                    url,
+                    read_at,
+                    pick(TEXTS[-1:] * 9 + TEXTS),
+                    pick(SPEC_KEYS),
+                    pick(SPEC_VALUES),
+                )
                 for sheet, url, read_at in sheets
                 for pos in range(pick([1, 10, 40]) if sheet else 500)
             ]
         ),
         "listing_records": repeated(
             [
-                (n, pick([1, 2, 3, 5]), pick([1, 3]), _category(pick([1, 1, n % 40])), when(), link(), f"L{n}", "l", "N/A")
+                (
+                    n,
+                    pick([1, 2, 3, 5]),
+                    pick([1, 3]),
+                    _category(pick([1, 1, n % 40])),
+                    when(),
+                    link(),
+                    f"L{n}",
+                    "l",
+                    "N/A",
+                )
                 for n in range(250)
             ]
         ),
         "detail_records": repeated(
             [
                 texts(DETAIL_FIELDS)
-                | {"detail_id": n, "run_id": pick([1, 2, 3, 5]), "link": link(), "extracted_at": at(n // 9 * 600 - pick([0, 600]))}
-                | {"price_inc_vat": pick(prices), "region": pick(["UK (Default)", "West"]), "supplier": pick(["N/A", "S"])}
+                | {
+                    "detail_id": n,
+                    "run_id": pick([1, 2, 3, 5]),
+                    "link": link(),
+                    "extracted_at": at(n // 9 * 600 - pick([0, 600])),
+                }
+                | {
+                    "price_inc_vat": pick(prices),
+                    "region": pick(["UK (Default)", "West"]),
+                    "supplier": pick(["N/A", "S"]),
+                }
                 for n in range(250)
             ]
         ),
         "product_saves": repeated(
-            [(n, pick([1, 1, 1, 2, 3]), pick([0, n // 3, n // 4]), when(), _payload(random, link())) for n in range(330)]
+            [
+                (n, pick([1, 1, 1, 2, 3]), pick([0, n // 3, n // 4]), when(), _payload(random, link()))
+                for n in range(330)
+            ]
             + [(999, 8, 1, when(), "[]")]
         ),
         "products": products(LINKS[40:70] + [f"{SHOP}/p/gone/{number}" for number in range(60)]),
         "legacy_products": products(LINKS[35:45]),
-        "snapshot_files": [(n, "out.csv", at(n // 3), _snapshot(random) if n > 1 else pick([None, ""])) for n in range(12)],
+        "snapshot_files": [
+            (n, "out.csv", at(n // 3), _snapshot(random) if n > 1 else pick([None, ""])) for n in range(12)
+        ],
     }
 
 
@@ -145,18 +179,23 @@ def _wrapped(random, body):
 
 
 def _product_body(random):
-    rows = [f"<tr><td>{random.choice(SPEC_KEYS[1:])}</td><td>{random.choice(SPEC_VALUES[1:])}</td></tr>" for _ in range(14)]
-    scripts = [f"<script type='application/ld+json'>{text}</script>" for text in random.sample(JSONLD, random.randrange(3))]
+    rows = [
+        f"<tr><td>{random.choice(SPEC_KEYS[1:])}</td><td>{random.choice(SPEC_VALUES[1:])}</td></tr>" for _ in range(14)
+    ]
+    scripts = [
+        f"<script type='application/ld+json'>{text}</script>" for text in random.sample(JSONLD, random.randrange(3))
+    ]
     terms = "<dl class=specification><div><dt>Width</dt><dd>9 mm</dd></div><div><dt>Lone</dt></div></dl>"
     table = f"<table><tr><th>Key</th><td>Lone</td></tr>{''.join(rows)}</table>"
     return "".join(random.sample([*PRODUCT_BLOCKS, terms, table, table], random.randrange(9)) + scripts)
 
 
 def _category_bodies(random):
-    """A ladder of hubs with cycles, listings at every depth and below one another, and long, looping and shared chains."""
+    """Hubs with cycles, listings at every depth and below one another, and long, looping and shared page chains."""
 
     def tiles(*numbers):
-        return "".join(f'<a href="/c/cat{number}"><h3>More</h3></a>' for number in numbers) + '<a class="sub-cat" href="">'
+        linked = "".join(f'<a href="/c/cat{number}"><h3>More</h3></a>' for number in numbers)
+        return linked + '<a class="sub-cat" href="">'
 
     def cards(button=""):
         forms = [
@@ -164,7 +203,8 @@ def _category_bodies(random):
             '<ul><li class="product-listing"><a class="product-title" href="{}"></a></li></ul>',
             '<h3><div id="product-card-OVER-TEN-LONG"><a href="{}">Outer heading</a></div></h3>',
         ]
-        picked = [forms[1], *random.choices(forms, k=2)] if random.random() < 0.8 else ['<a class=product-link href="{}"></a>']
+        bare_link = '<a class=product-link href="{}"></a>'
+        picked = [forms[1], *random.choices(forms, k=2)] if random.random() < 0.8 else [bare_link]
         products = "".join(form.format(random.choice(LINKS).removeprefix(random.choice([SHOP, ""]))) for form in picked)
         return products + (f"<a data-qaid=pagination-button-next {button}>Next</a>" if button else "")
 
@@ -181,17 +221,23 @@ def _category_bodies(random):
         30: tiles(31),
         "12?via=javascript": cards("class=last"),
     }
-    bodies |= {f"10?page={page}": cards(f'href="/c/cat10?page={page + 1 if page < 20 else 5}"') for page in range(2, 21)}
+    bodies |= {
+        f"10?page={page}": cards(f'href="/c/cat10?page={page + 1 if page < 20 else 5}"') for page in range(2, 21)
+    }
     return [(_category(name), body) for name, body in bodies.items() for _ in range(5)] + [(_category(1), tiles(32))]
 
 
 def _payload(random, link):
     price = random.choice(["1.23455", "0.0", "1e2", '"4.50"', '"1e2"', '"N/A"', '""', "null", "99999999999999999"])
     members = {"Link": json.dumps(random.choice([*[link] * 9, "", None, 7])), "Price_Inc_VAT": price, "SKU": "1200"}
-    members |= {key: json.dumps(random.choice([*TEXTS, "a\r\nb\r", "#\\"])) for key in ("Name", "description", "Select Task")}
+    members |= {
+        key: json.dumps(random.choice([*TEXTS, "a\r\nb\r", "#\\"])) for key in ("Name", "description", "Select Task")
+    }
     members |= {"Volume_M3": random.choice(["0.0004", "2.50", "1E-5"]), "name": '"other case"', "run_id": "0"}
     whole = "{" + " ,\n".join(f'"{key}": {members[key]}' for key in random.sample(list(members), 8)) + "}"
-    return random.choice([*[whole] * 25, None, "", "{}", whole[:-3], f"[{whole}]", f"{whole} x", whole[:-1] + ', "SKU": "2nd"}'])
+    return random.choice(
+        [*[whole] * 25, None, "", "{}", whole[:-3], f"[{whole}]", f"{whole} x", whole[:-1] + ', "SKU": "2nd"}']
+    )
 
 
 def _snapshot(random):

@@ -26,14 +26,18 @@ def data_dir(data_root):
 
 
 def test_distinct_links_are_within_five_percent(spark, data_dir):
-    exact = run_sql("SELECT run_id, dept_id, count(DISTINCT link) n FROM listing_records GROUP BY CUBE (1, 2)", data_dir)
+    exact = run_sql(
+        "SELECT run_id, dept_id, count(DISTINCT link) n FROM listing_records GROUP BY CUBE (1, 2)", data_dir
+    )
     estimates = {row[:2]: row[2] for row in tuples_of(records.approx_distinct_products(spark, data_dir))}
     assert estimates == pytest.approx({(row["run_id"], row["dept_id"]): row["n"] for row in exact}, rel=0.05, abs=2)
 
 
 def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark):
     readings = spark.range(60_000).selectExpr(
-        "id AS detail_id", "STRING(INT(log2(id + 1))) AS product_type", "DOUBLE(pmod(hash(id), 9000) + 1) AS price_inc_vat"
+        "id AS detail_id",
+        "STRING(INT(log2(id + 1))) AS product_type",
+        "DOUBLE(pmod(hash(id), 9000) + 1) AS price_inc_vat",
     )
     groups = dict(tuples_of(readings.groupBy("product_type").agg({"price_inc_vat": "collect_list"})))
     for product_type, size, *quantiles in tuples_of(sketches.price_quantiles(readings.union(readings))):
@@ -52,7 +56,8 @@ def test_the_url_screen_is_small_misses_nothing_and_seldom_errs(spark, tmp_path,
     screen = Table(spark, tmp_path, key=["block"]).replace(sketches.build_url_screen(products))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) <= 4 * stored + 1024
     verdicts = Counter(
-        (int(link.rpartition("/")[2]) < stored, maybe) for link, maybe in tuples_of(sketches.screen_links(links, screen))
+        (int(link.rpartition("/")[2]) < stored, maybe)
+        for link, maybe in tuples_of(sketches.screen_links(links, screen))
     )
     assert verdicts[True, True] == stored and verdicts[False, False] >= 0.99 * 20_000
 
@@ -84,13 +89,18 @@ def test_estimated_prices_beat_the_median_price(spark, data_root, tmp_path, scal
 
     model, report = load_model(spark, tmp_path)
     assert report["error"] < report["plain_guess_error"]
-    again = tuples_of(prices.with_estimated_price(prices.with_price_features(catalogue), model), "url", "estimated_price")
+    again = tuples_of(
+        prices.with_estimated_price(prices.with_price_features(catalogue), model), "url", "estimated_price"
+    )
     assert dict(again) == {row["url"]: row["estimated_price"] for row in rows}
 
 
 @pytest.mark.parametrize(
     ("learn", "label", "other", "result"),
-    [(product_types.learn_types, "product_type", "'Other'", "predicted_type"), (prices.learn_prices, "price", "7", "estimated_price")],
+    [
+        (product_types.learn_types, "product_type", "'Other'", "predicted_type"),
+        (prices.learn_prices, "price", "7", "estimated_price"),
+    ],
 )
 def test_held_out_labels_change_no_result(spark, data_root, tmp_path, learn, label, other, result):
     catalogue = typed_products(read_input(spark, f"{data_root}/sf0.01", "products"))
@@ -99,7 +109,9 @@ def test_held_out_labels_change_no_result(spark, data_root, tmp_path, learn, lab
 
 
 def test_one_bare_training_row_is_enough(spark, tmp_path):
-    rows = [{"id": 1, "url": "a", "price": Decimal(1), "product_type": "Nail"}, {"id": 5, "url": "b", "volume_m3": "1e999"}]
+    rows = [
+        {"id": 1, "url": "a", "price": Decimal(1), "product_type": "Nail"}, {"id": 5, "url": "b", "volume_m3": "1e999"}
+    ]
     catalogue = typed_products(frame(spark, "products", rows))
     assert tuples_of(product_types.learn_types(catalogue, tmp_path / "types"), "predicted_type") == [("Nail",)] * 2
     assert tuples_of(prices.learn_prices(catalogue, tmp_path / "prices"), "estimated_price") == [(1,)] * 2
@@ -118,7 +130,8 @@ def test_keys_whose_rule_is_hidden_are_suggested_for_their_real_target(spark, da
     routed = specs.route(read_input(spark, data_dir, "spec_rows"))
     blinded = routed.selectExpr("* EXCEPT (target)", f"IF(spec_key IN {tuple(hidden)}, 'unmapped', target) AS target")
     suggested = dict(tuples_of(suggest_targets(blinded), "spec_key", "suggested_target"))
-    expected = hidden | {"breadth": "width", "capacity": "volume"} | dict.fromkeys(["brand", "colour", "guarantee", "model no"])
+    unrelated = dict.fromkeys(["brand", "colour", "guarantee", "model no"])
+    expected = hidden | unrelated | {"breadth": "width", "capacity": "volume"}
     assert {key: suggested[key] for key in expected} == expected
 
 
@@ -136,7 +149,10 @@ def test_variants_form_a_family_and_other_articles_stay_out(spark):
         *[(name, "3", "0", None) for name in ("Product", "Product", None, None)],
     ]
     schema = ("name", "price", "pieces_in_pack", "product_weight_kg")
-    rows = [dict(zip(schema, row, strict=True)) | {"url": chr(97 + n), "price": row[1] and Decimal(row[1])} for n, row in enumerate(products)]
+    rows = [
+        dict(zip(schema, row, strict=True)) | {"url": chr(97 + n), "price": row[1] and Decimal(row[1])}
+        for n, row in enumerate(products)
+    ]
     families = variant_families(typed_products(frame(spark, "products", rows)))
     found = tuples_of(families, "url", "family_url", "unit", "unit_price", "best_unit_price")
     assert "".join(row[1] for row in found) == "aaadeffhhjklm"

@@ -54,7 +54,8 @@ def test_script_source_is_untouched():
 
 
 def test_nothing_carries_over_from_one_page_to_the_next():
-    assert read(first("div p"), "<div><p>open<!--", None, "", "<p>outside", "<div><p>") == ["open", None, None, None, ""]
+    pages = ["<div><p>open<!--", None, "", "<p>outside", "<div><p>"]
+    assert read(first("div p"), *pages) == ["open", None, None, None, ""]
     assert read(first("p", of_parent(every("b"))), "<b>1</b>", "<p></p><b>2</b>") == [None, ["2"]]
     assert read(first("p")) == []
 

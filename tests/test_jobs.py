@@ -60,7 +60,8 @@ def csv_records(folder):
 
 def test_a_run_stores_quarantines_and_exports_and_a_second_adds_nothing(spark, shop_dir, paths):
     locations = paths("store", "snapshots", "quarantine")
-    store, snapshots, quarantine = Table(spark, locations[0]), Snapshots(spark, locations[1]), Table(spark, locations[2])
+    store, quarantine = Table(spark, locations[0]), Table(spark, locations[2])
+    snapshots = Snapshots(spark, locations[1])
     catalogue_run.run_catalogue(spark, shop_dir, *locations)
     assert by_code(store.read(), "name", "DOUBLE(price)", "volume_m3", "product_width") == [
         ("board", "Listed board", 0, "0.012500 m3 (Calculated)", "0.5"),
@@ -115,13 +116,17 @@ def test_a_budget_passes_over_pages_that_fail(spark, shop_dir, tmp_path):
 
 def test_listings_are_scraped_from_the_given_starts_for_the_given_shop(spark, shop_dir):
     starts = frame(spark, "url STRING", [(f"{BASE}/c/cat2",), (f"{BASE}/c/cat2",), ("never fetched",)])
-    rows = discovery.scrape_listings(read_input(spark, shop_dir, "category_pages"), starts, Shop("http://b.test", "Bo's"))
+    rows = discovery.scrape_listings(
+        read_input(spark, shop_dir, "category_pages"), starts, Shop("http://b.test", "Bo's")
+    )
     assert tuples_of(rows, "link", "supplier") == [("http://b.test/p/board", "Bo's")]
 
 
 def test_enriching_and_repairing_twice_changes_nothing_more(spark, shop_dir, paths):
     path, quarantine = paths("store", "quarantine")
-    products, records, pages = (read_input(spark, shop_dir, n) for n in ("products", "listing_records", "product_pages"))
+    products, records, pages = (
+        read_input(spark, shop_dir, n) for n in ("products", "listing_records", "product_pages")
+    )
     store, versions = set_up_store(spark, path), []
     store.load(products)
     for _ in range(2):
@@ -141,7 +146,8 @@ def test_replayed_and_late_saves_change_nothing(spark, paths, mode, name):
     store, quarantine = paths("store", "quarantine")
     saves = [save(2, "middle"), save(3, "newest"), (4, 1, 1, at(0), "{cut")]
     assert store_loads.load_saves(frame(spark, "product_saves", saves), store, quarantine, mode) == 1
-    assert store_loads.load_saves(frame(spark, "product_saves", [*saves, save(1, "late")]), store, quarantine, mode) == 0
+    saves.append(save(1, "late"))
+    assert store_loads.load_saves(frame(spark, "product_saves", saves), store, quarantine, mode) == 0
     assert tuples_of(Table(spark, store).read(), "name", "id >= 0") == [(name, True)]
     assert tuples_of(Table(spark, quarantine).read(), "status", "payload") == [("bad_json", "{cut")]
 
@@ -164,10 +170,12 @@ def test_an_old_csv_file_is_backfilled_once(spark, tmp_path, paths):
     text = "Link,Quantity_Per_Pack,Product_Width,Volume_M3\nu,2,40 mm,0.035000 m³ (Calculated)\nN/A,1,,\nshort\n"
     (tmp_path / "exports" / "old.csv").write_text(text, encoding="utf-8")
     folder, store, quarantine = paths("exports", "store", "quarantine")
-    assert [store_loads.backfill_store(read_csv_files(spark, folder), store, quarantine).count() for _ in "12"] == [1, 0]
+    for recovered in (1, 0):
+        assert store_loads.backfill_store(read_csv_files(spark, folder), store, quarantine).count() == recovered
     stored = tuples_of(Table(spark, store).read(), "quantity", "product_width", "volume_m3", "brand")
     assert stored == [("2", "0.04", "0.035000 m3 (Calculated)", "N/A")]
-    assert tuples_of(Table(spark, quarantine).read(), "reason", "text") == [("no_url", "N/A,1,,"), ("too_few_cells", "short")]
+    set_aside = tuples_of(Table(spark, quarantine).read(), "reason", "text")
+    assert set_aside == [("no_url", "N/A,1,,"), ("too_few_cells", "short")]
 
 
 def test_landed_lines_are_loaded_or_quarantined_once(spark, tmp_path, paths):
@@ -175,7 +183,9 @@ def test_landed_lines_are_loaded_or_quarantined_once(spark, tmp_path, paths):
         sound = {"page_kind": "product", "url": "http://a", "fetched_at": "2025-03-03T23:59:59.999999Z", "html": 'é\n"'}
         return json.dumps(sound | {"fetch_id": fetch_id} | changes)
 
-    lines = [line(1), line(1), line(2, html=""), line(3, url="ftp://a"), line(None), line(5, fetched_at="soon"), '{"cut']
+    lines = [
+        line(1), line(1), line(2, html=""), line(3, url="ftp://a"), line(None), line(5, fetched_at="soon"), '{"cut'
+    ]
     landing, table, quarantine, checkpoint = paths("landing", "pages", "quarantine", "checkpoint")
     Path(landing).mkdir()
     for delivery in ("first.json", "again.json"):
@@ -194,7 +204,9 @@ def test_fatal_fetches_are_quarantined_with_their_html(spark, shop_dir, tmp_path
 
 def test_the_command_line_keeps_a_store_and_a_query_result(spark, shop_dir, tmp_path):
     common = ["--input", shop_dir, "--home", str(tmp_path)]
-    for command in (["set-up-store", "--take-over", "products"], ["repair"], ["compact", "store"], ["query", "product_sku"]):
+    for command in (
+        ["set-up-store", "--take-over", "products"], ["repair"], ["compact", "store"], ["query", "product_sku"]
+    ):
         main([*command, *common], spark)
     assert by_code(Table(spark, tmp_path / "store").read(), "INT(price)") == [("stored", 2)]
     assert Table(spark, tmp_path / "tables/product_sku").read().count() == len(PAGES)

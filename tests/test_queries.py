@@ -15,13 +15,16 @@ QUERIES = all_queries()
 # Estimates have no exact result. Here only their rows are checked; their accuracy has tests of its own.
 ESTIMATED_ROWS = {
     "approx_distinct_products": "SELECT run_id, dept_id FROM listing_records GROUP BY CUBE (run_id, dept_id)",
-    "approx_price_quantiles": """SELECT coalesce(product_type, 'N/A') AS product_type, count(DISTINCT detail_id) AS readings
+    "approx_price_quantiles": """
+        SELECT coalesce(product_type, 'N/A') AS product_type, count(DISTINCT detail_id) AS readings
         FROM detail_records WHERE isfinite(price_inc_vat) AND price_inc_vat > 0 GROUP BY 1""",
     "approx_stored_url_screen": "SELECT DISTINCT link FROM listing_records",
     "missing_price_estimate": "SELECT url FROM products",
     "product_type_prediction": "SELECT url FROM products",
     "product_variant_families": "SELECT url FROM products",
-    "spec_key_suggestion": f"SELECT spec_key, n_urls FROM ({plain_sql('unmapped_spec_keys')}) WHERE target = 'unmapped'",
+    "spec_key_suggestion": f"""
+        SELECT spec_key, n_urls FROM ({plain_sql("unmapped_spec_keys")}) WHERE target = 'unmapped'
+        """,
 }
 
 
@@ -31,7 +34,8 @@ def outcome(request, spark, spread_out, data_root, tmp_path_factory):
     if request.param == "sample":
         data_dir = f"{data_root}/sf0.01"
     else:
-        data_dir = write_inputs(tmp_path_factory.mktemp(request.param), odd_shop.tables() if request.param == "odd" else {})
+        tables = odd_shop.tables() if request.param == "odd" else {}
+        data_dir = write_inputs(tmp_path_factory.mktemp(request.param), tables)
     session = spread_out if request.param == "odd" else spark
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

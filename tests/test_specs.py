@@ -52,14 +52,19 @@ SHEETS = [
 
 
 def test_measure_texts_are_read_leniently(spark):
-    rows = frame(spark, "spec_rows", [(1, pos, "u", at(0), None, key, text) for pos, (key, text, _) in enumerate(READINGS)])
+    rows = frame(
+        spark, "spec_rows", [(1, pos, "u", at(0), None, key, text) for pos, (key, text, _) in enumerate(READINGS)]
+    )
     read = tuples_of(specs.read_amounts(specs.route(rows)), "pos", "status", "amount")
-    assert [amount if status == "ok" else status for _, status, amount in read] == pytest.approx([r[2] for r in READINGS])
+    outcomes = [amount if status == "ok" else status for _, status, amount in read]
+    assert outcomes == pytest.approx([expected for _, _, expected in READINGS])
 
 
 @pytest.mark.parametrize("form", ["table", "page"])
 def test_conflicting_rows_are_settled_in_order(spark, form):
-    sheets = [(n, name, [tuple(row.split("=")) for row in rows.split("; ")]) for n, (name, rows, _) in enumerate(SHEETS)]
+    sheets = [
+        (n, name, [tuple(row.split("=")) for row in rows.split("; ")]) for n, (name, rows, _) in enumerate(SHEETS)
+    ]
     if form == "table":
         rows = [(n, pos, "u", at(0), name, *row) for n, name, rows in sheets for pos, row in enumerate(rows)]
         settled = specs.resolve_sheets(frame(spark, "spec_rows", rows[::-1] + rows))

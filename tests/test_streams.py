@@ -54,7 +54,8 @@ def test_each_page_is_stored_once_from_its_first_usable_fetch(spark, paths, cras
     deliver = crashing("product_pages", lambda pages: store_feeds.ingest_pages(pages, store, details, quarantine))
     heading = "<h1 itemprop=name>{}</h1>".format
     deliver((1, "a", at(0), REFUSAL), (3, "a", at(0), heading("later")), (2, "a", at(9), heading("first")))
-    assert tuples_of(Table(spark, store).read(), "name") == tuples_of(Table(spark, details).read(), "name") == [("first",)]
+    for table in (store, details):
+        assert tuples_of(Table(spark, table).read(), "name") == [("first",)]
     assert tuples_of(Table(spark, quarantine).read()) == [(1, "a", "blocked")]
 
 
@@ -72,7 +73,8 @@ def test_no_price_alert_is_lost_or_raised_twice(spark, paths, crashing):
 def test_a_late_fetch_joins_two_outages(spark, paths, crashing):
     blocked, episodes = paths("blocked", "episodes")
     deliver = crashing(
-        "product_pages", lambda pages: monitors.track_outages(pages.selectExpr("*", "'product' page_kind"), blocked, episodes)
+        "product_pages",
+        lambda pages: monitors.track_outages(pages.selectExpr("*", "'product' page_kind"), blocked, episodes),
     )
     deliver(*((time, "a", at(time), REFUSAL) for time in (0, 1000, 1600)))
     assert Table(spark, episodes).read().count() == 3
@@ -103,7 +105,9 @@ def test_no_link_is_queued_twice(spark, paths, crashing):
 
 def test_no_fetch_is_counted_twice(spark, paths, crashing):
     (table,) = paths("hours")
-    deliver = crashing("product_pages", lambda p: monitors.track_block_rate(p.selectExpr("*", "'product' page_kind"), table))
+    deliver = crashing(
+        "product_pages", lambda p: monitors.track_block_rate(p.selectExpr("*", "'product' page_kind"), table)
+    )
     deliver((1, "a", at(3599), REFUSAL), (2, "a", at(10**7), None))
     deliver((3, "a", at(0), "fine"))
     assert tuples_of(Table(spark, table).read(), "fetches", "no_content", "block_rate") == [(1, 1, 0), (2, 0, 0.5)]

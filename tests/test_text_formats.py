@@ -1,7 +1,7 @@
 """JSON, CSV and the store's text forms. The damaged inputs are made up for the tests."""
 
 from aislewright.functions import json_text, stored
-from aislewright.functions.text import quoted
+from aislewright.functions.expressions import quoted
 from aislewright.operators.saves import validate_saves
 from aislewright.operators.snapshots import align_records
 from tests.helpers import at, evaluate, frame, tuples_of
@@ -47,13 +47,14 @@ def test_saves_are_refused_for_the_first_fault(spark):
         '{"Link": "u", "Price_Inc_VAT": "-0.00005"}': ("ok", "-0.0001"),
     }
     saves = frame(spark, "product_saves", [(n, 1, 1, at(0), payload) for n, payload in enumerate(cases)])
-    assert [row[1:] for row in tuples_of(validate_saves(saves), "save_id", "status", "STRING(price)")] == [*cases.values()]
+    validated = tuples_of(validate_saves(saves), "save_id", "status", "STRING(price)")
+    assert [row[1:] for row in validated] == list(cases.values())
 
 
 def test_damaged_csv_records_are_numbered_and_marked(spark):
     content = 'link,"Name"\r\n\r\nu1,"a,""b""\r\nc"\r\nu2\r\nu3,x,y\r\n,\r\nu5,"never closed\r\nu6,lost\r\n'
     files = frame(spark, "snapshot_files", [(1, "f", at(0), content), (2, "f", at(0), "\N{BYTE ORDER MARK}")])
-    assert [row[:3] for row in tuples_of(align_records(files), "record_no", "damage", "IF(damage IS NULL, name, url)")] == [
+    assert tuples_of(align_records(files), "record_no", "damage", "IF(damage IS NULL, name, url)") == [
         (1, None, 'a,"b"\r\nc'),
         (2, "too_few_cells", "u2"),
         (3, "too_many_cells", "u3"),
@@ -67,5 +68,6 @@ def test_measures_are_stored_in_their_usual_notation(spark):
     texts = list(map(repr, values))
     assert evaluate(spark, stored.volume_text("DOUBLE(text)", "'spec'"), texts) == texts
     for source, pattern in (("density", "{:.4f} m3 (Est. from density)"), ("calculated", "{:.6f} m3 (Calculated)")):
-        assert evaluate(spark, stored.volume_text("DOUBLE(text)", quoted(source)), texts) == [*map(pattern.format, values)]
+        written = evaluate(spark, stored.volume_text("DOUBLE(text)", quoted(source)), texts)
+        assert written == list(map(pattern.format, values))
     assert evaluate(spark, stored.read_measure(stored.measure_text("DOUBLE(text)")), ["1e-7", "3e20"]) == [1e-7, 3e20]
