@@ -131,9 +131,9 @@ def _backfill(call: Call) -> None:
 
 
 def _load_pages(call: Call) -> None:
-    """Load the JSON-lines files of fetched pages that have landed in --input."""
+    """Load the JSON-lines files of fetched pages that have landed in a folder."""
     tables = call.paths("tables/pages", "quarantine/page_lines")
-    page_intake.load_page_files(call.spark, call.options.input, *tables, *call.paths("progress/load-pages"))
+    page_intake.load_page_files(call.spark, call.options.landing, *tables, *call.paths("progress/load-pages"))
     page_intake.intake_report(call.spark, *tables).show()
 
 
@@ -209,7 +209,7 @@ def build_parser() -> ArgumentParser:
     command("load-saves", _load_saves).add_argument("--mode", default="upsert", choices=["upsert", "insert_new"])
     command("export", _export)
     command("backfill", _backfill).add_argument("--csv", help="read the CSV files in this folder, not the input table")
-    command("load-pages", _load_pages)
+    command("load-pages", _load_pages).add_argument("landing", help="the folder in which the files land")
     command("compact", _compact).add_argument("table", help="a table under --home, such as store")
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     stream = command("stream", _stream)

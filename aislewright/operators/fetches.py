@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aislewright.frames import add
 from aislewright.functions.expressions import let, quoted
 from aislewright.functions.html import title
+from aislewright.operators import url_screen
 from aislewright.operators.keyed import last_per_key
 from aislewright.sources.scratch import materialize_measured
 
@@ -16,7 +17,9 @@ TITLE_SIGNS = {"Access Denied": "access_denied", "403": "403", "504": "504"}
 REFUSAL_PHRASE = "the request could not be satisfied"
 
 HAS_NO_CONTENT = "coalesce(html = '', true)"
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+# The most urls whose screen is broadcast. At under four bytes each in memory, that is at most 200 MB.
+SCREEN_LIMIT = 50_000_000
 
 _BEST_LAST = ["array_position(array('no_content', 'blocked', 'ok'), state)", "fetched_at", "fetch_id"]
 
@@ -57,13 +60,15 @@ def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataF
     )
 
 
-def with_current_page(wanted: DataFrame, pages: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def with_current_page(wanted: DataFrame, pages: DataFrame, screen_limit: int = SCREEN_LIMIT) -> DataFrame:
     """Give each ``wanted`` row, one per ``url``, its ``current_fetches`` columns; null if it was never fetched.
 
-    If the wanted urls measure at most ``broadcast_limit`` bytes, other pages are dropped as they are read. Otherwise
-    each task sends on one page per url, however often that url was fetched.
+    Up to ``screen_limit`` wanted urls are broadcast as a Bloom filter, which drops nearly all other pages as they are
+    read. With or without it, each task sends on only one page per url, however often that url was fetched.
     """
-    wanted, url_bytes = materialize_measured(wanted, "coalesce(sum(octet_length(url)), 0)")
-    if url_bytes <= broadcast_limit:
-        pages = pages.join(F.broadcast(wanted.selectExpr("url")), "url", "left_semi")
+    wanted, count = materialize_measured(wanted, "count(*)")
+    if count <= screen_limit:
+        blocks = url_screen.blocks_for(count)
+        screen = F.broadcast(url_screen.build_screen(wanted, blocks))
+        pages = url_screen.with_verdict(pages, "url", screen, blocks).where("maybe_known").drop("maybe_known")
     return wanted.join(current_fetches(with_state(pages).drop("block_reason")), "url", "left")

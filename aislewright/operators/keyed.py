@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aislewright.frames import add, estimated_bytes, grouped, listed, sql
 from aislewright.sources.scratch import materialize, materialize_measured
@@ -27,13 +26,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has few rows per key, without sending all rows of a key to one task.
 
-    Facts within the session's broadcast threshold are broadcast. Beyond it, the rows are salted by the expression
+    Spark broadcasts facts that are within its size threshold. Beyond it, the rows are salted by the expression
     ``spread_by``, and each fact is copied only to the salts that its key really has. That reads the rows twice, so
     ``costly`` ones are written down first.
     """
     settings = rows.sparkSession._jconf
     if estimated_bytes(facts) <= settings.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(facts), list(keys), how)
+        return rows.join(facts, list(keys), how)
     salt = f"pmod(xxhash64({spread_by}), {4 * settings.defaultNumShufflePartitions()})"
     salted = add(materialize(rows) if costly else rows, _salt=salt)
     copies = salted.selectExpr(*keys, "_salt").distinct().join(facts, list(keys))

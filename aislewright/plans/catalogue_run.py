@@ -15,7 +15,7 @@ from aislewright.operators.merge import with_listing_fallback
 from aislewright.plans.enrichment import quarantine_failures, store_details
 from aislewright.plans.snapshot_export import export_products
 from aislewright.shop import DEFAULT_SHOP, Shop
-from aislewright.sources.inputs import read_input
+from aislewright.sources.inputs import has_input, read_input
 from aislewright.sources.scratch import materialize, materialize_measured, scratch_path
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
@@ -41,8 +41,9 @@ def run_catalogue(
 ) -> DataFrame:
     """Add the shop's new products to the store, and return those that this call stored, with where they were found.
 
-    The store is created if it is absent and takes over the input's ``products``. Stored products are neither extracted
-    nor changed. A link without a usable page is quarantined. The new products become the CSV snapshot of ``run_id``.
+    The store is created if it is absent, and takes over the input's ``products`` if there are any. Stored products are
+    neither extracted nor changed. A link without a usable page is quarantined. The new products become the CSV
+    snapshot of ``run_id``.
 
     ``max_products`` ends the run once that many are stored and adds their order as ``seq``; None or 0 means no limit.
 
@@ -57,7 +58,8 @@ def run_catalogue(
     if worklist.version:
         pending = store.without_stored(worklist.read())
     else:
-        store.load(read_input(spark, input_dir, "products"))
+        if has_input(spark, input_dir, "products"):
+            store.load(read_input(spark, input_dir, "products"))
         site = crawl.map_site(read_input(spark, input_dir, "category_pages"), shop)
         listing_pages = crawl.listing_pages(site, crawl.traverse(site, read_input(spark, input_dir, "departments")))
         product_pages = read_input(spark, input_dir, "product_pages")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.operators import completeness, history, merge, sketches
+from aislewright.plans import summaries
 from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import scratch_path
-from aislewright.sources.tables import Table
 
 
 def per_category_cap(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -57,8 +57,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of the listed links per run and department, and estimate the different products from them."""
-    table = Table(spark, scratch_path(spark, "sketches"), key=["run_id", "dept_id"])
-    return sketches.distinct_link_estimates(table.replace(sketches.link_sketches(_listings(spark, data_dir))))
+    return summaries.count_distinct_links(_listings(spark, data_dir), scratch_path(spark, "sketches"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +67,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stored_url_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a compact screen of the stored urls for the fetchers, and test every listed link against it."""
-    table = Table(spark, scratch_path(spark, "screen"), key=["block"])
-    screen = table.replace(sketches.build_url_screen(read_input(spark, data_dir, "products")))
-    return sketches.screen_links(_listings(spark, data_dir), screen)
+    screen_path = scratch_path(spark, "screen")
+    summaries.save_url_screen(read_input(spark, data_dir, "products"), screen_path)
+    return summaries.screen_links(_listings(spark, data_dir), screen_path)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach, and the commit log built from them."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -13,26 +14,27 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._path_class(self.path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def create(self) -> None:
         """Make the folder if it is absent."""
-        self._files.mkdirs(self._path_class(self.path))
+        self.file_system.mkdirs(self.location)
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a pattern with wildcards."""
-        return len(self._files.globStatus(self._at(pattern)))
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self.file_system.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a pattern with wildcards."""
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern))]
+        return [entry.getPath().getName() for entry in self.file_system.globStatus(self._at(pattern))]
 
     def read(self, name: str) -> str:
         """The content of a small text file."""
-        stream = self._files.open(self._at(name))
+        stream = self.file_system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -40,7 +42,7 @@ class Folder:
 
     def write(self, name: str, text: str) -> None:
         """Write a small text file that must not exist yet."""
-        stream = self._files.create(self._at(name), False)
+        stream = self.file_system.create(self._at(name), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
@@ -49,13 +51,9 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that must not be taken yet."""
         target = self._at(new_name)
-        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+        if self.file_system.exists(target) or not self.file_system.rename(self._at(name), target):
             raise FileExistsError(f"cannot rename {self / name} to {self / new_name}")
 
-    def remove(self) -> None:
-        """Delete the folder with all that it holds. Only for scratch folders that this process has made."""
-        self._files.delete(self._path_class(self.path), True)
-
     def _at(self, name: str) -> Any:
         return self._path_class(self / name)
 
@@ -73,8 +71,13 @@ class CommitLog:
 
     def latest(self) -> dict[str, Any]:
         """The newest manifest; its ``version`` is 0 if nothing was committed yet."""
-        version = self.folder.count("_commits/*.json")
-        manifest = json.loads(self.folder.read(f"_commits/{version:010d}.json")) if version else {}
+        # Manifests are numbered without gaps, so the newest is found in a few probes however many there are.
+        absent = 1
+        while self.folder.has(_manifest_name(absent)):
+            absent *= 2
+        unsure = range(absent // 2 + 1, absent)
+        version = absent // 2 + bisect_left(unsure, True, key=lambda n: not self.folder.has(_manifest_name(n)))
+        manifest = json.loads(self.folder.read(_manifest_name(version))) if version else {}
         return {**manifest, "version": version}
 
     def new_data_folder(self) -> str:
@@ -91,4 +94,8 @@ class CommitLog:
         version = previous["version"] + 1
         draft = f"_commits/{uuid4()}.draft"
         self.folder.write(draft, json.dumps({**previous, **entries, "version": version}))
-        self.folder.rename(draft, f"_commits/{version:010d}.json")
+        self.folder.rename(draft, _manifest_name(version))
+
+
+def _manifest_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"

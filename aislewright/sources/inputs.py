@@ -1,12 +1,35 @@
 """Read the input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from aislewright.sources.folders import Folder
 from aislewright.sources.schemas import INPUTS
+from aislewright.sources.tables import Table
+
+# The inputs that the library's own tables can stand in for: the table's place in the folder, and which of its rows.
+_OWN_TABLES = {
+    "products": ("store", "true"),
+    "category_pages": ("tables/pages", "page_kind = 'category'"),
+    "product_pages": ("tables/pages", "page_kind = 'product'"),
+}
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder has a Parquet table of that name."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
+    """One input table, read with its declared schema.
+
+    Where the folder has no such table but holds the product store or the loaded pages, those are read instead, so
+    that one job's output is the next one's input.
+    """
+    if name in _OWN_TABLES and not has_input(spark, data_dir, name):
+        place, condition = _OWN_TABLES[name]
+        if (table := Table(spark, f"{data_dir}/{place}")).version:
+            return table.read().where(condition).to(StructType.fromDDL(INPUTS[name]))
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

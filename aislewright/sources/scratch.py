@@ -39,8 +39,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            Folder(spark, path).remove()
+        # Only ``scratch_path`` adds to this list, and only names that it has just made up.
+        for folder in (Folder(spark, path) for path in made):
+            folder.file_system.delete(folder.location, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

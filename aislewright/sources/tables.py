@@ -1,6 +1,6 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,8 +11,12 @@ from aislewright.frames import add
 from aislewright.operators.keyed import last_per_key
 from aislewright.sources.folders import CommitLog, Folder
 
+# A table's columns, key and partition columns, and the row count of each folder under "inserts" and "upserts".
 Manifest = dict[str, Any]
 
+# Beyond this many folders of one kind, the smaller half is merged, so that a long stream does not slow readers down.
+MAX_FOLDERS = 32
+
 
 class Table:
     """A table under ``path`` with at most one row per ``key``.
@@ -26,7 +30,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
-        self._blank = {"key": list(key), "partition_by": list(partition_by), "inserts": [], "upserts": []}
+        self._blank = {"key": list(key), "partition_by": list(partition_by), "inserts": {}, "upserts": {}}
 
     @property
     def version(self) -> int:
@@ -81,11 +85,11 @@ class Table:
         rows = self._scan(manifest, manifest["inserts"], schema)
         if not manifest["upserts"]:
             return rows
-        upserts = self._scan(manifest, manifest["upserts"], _schema(manifest).add("_version", LongType()))
+        upserts = self._scan(manifest, manifest["upserts"], _schema(manifest, versioned=True))
         newest = last_per_key(upserts, key, ["_version"]) if len(manifest["upserts"]) > 1 else upserts
         return newest.drop("_version").unionByName(rows.join(upserts, key, "left_anti"))
 
-    def _scan(self, manifest: Manifest, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, manifest: Manifest, folders: Iterable[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
         paths = [self._folder / name for name in folders]
         if manifest["partition_by"] and paths:
@@ -93,13 +97,14 @@ class Table:
         return reader.parquet(*paths) if paths else self.spark.range(0).drop("id").limit(0).to(schema)
 
     def _without_stored(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        folders = manifest["inserts"] + manifest["upserts"]
+        folders = manifest["inserts"] | manifest["upserts"]
         if not folders:
             return rows
         return rows.join(self._scan(manifest, folders, _schema(manifest)), manifest["key"], "left_anti")
 
     def _replace(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        content = {"columns": _columns(rows.schema), "inserts": [self._write(manifest, rows)], "upserts": []}
+        folder, written = self._write(manifest, rows)
+        content = {"columns": _columns(rows.schema), "inserts": {folder: written}, "upserts": {}}
         self._log.commit(manifest, **content)
         return self._rows({**manifest, **content})
 
@@ -110,22 +115,33 @@ class Table:
         types = {field.name: field.dataType.simpleString() for field in _schema(manifest)}
         if misfits := [field.name for field in schema if types.get(field.name) != field.dataType.simpleString()]:
             raise ValueError(f"the table at {self._folder.path} lacks these columns or types them otherwise: {misfits}")
-        observation = Observation()
-        folder = self._write(manifest, rows.observe(observation, F.expr("count(*) AS written")))
-        written = observation.get["written"]
-        if written or not manifest["version"]:
-            self._log.commit(manifest, **{section: manifest[section] + ([folder] if written else [])})
+        folder, written = self._write(manifest, rows)
+        if written:
+            self._log.commit(manifest, **{section: self._merged(manifest, section, {folder: written})})
+        elif not manifest["version"]:
+            self._log.commit(manifest)
         return written
 
-    def _write(self, manifest: Manifest, rows: DataFrame) -> str:
-        folder = self._log.new_data_folder()
-        rows.write.parquet(self._folder / folder, partitionBy=manifest["partition_by"] or None)
-        return folder
+    def _merged(self, manifest: Manifest, section: str, added: dict[str, int]) -> dict[str, int]:
+        folders = manifest[section] | added
+        if len(folders) <= MAX_FOLDERS:
+            return folders
+        small = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2 + 1]
+        rows = self._scan(manifest, small, _schema(manifest, versioned=section == "upserts"))
+        folder, written = self._write(manifest, rows)
+        return {name: size for name, size in folders.items() if name not in small} | {folder: written}
+
+    def _write(self, manifest: Manifest, rows: DataFrame) -> tuple[str, int]:
+        folder, observation = self._log.new_data_folder(), Observation()
+        counted = rows.observe(observation, F.expr("count(*) AS written"))
+        counted.write.parquet(self._folder / folder, partitionBy=manifest["partition_by"] or None)
+        return folder, observation.get["written"]
 
 
 def _columns(schema: StructType) -> list[dict[str, Any]]:
     return schema.toNullable().jsonValue()["fields"]
 
 
-def _schema(manifest: Manifest) -> StructType:
-    return StructType.fromJson({"fields": manifest["columns"]})
+def _schema(manifest: Manifest, versioned: bool = False) -> StructType:
+    schema = StructType.fromJson({"fields": manifest["columns"]})
+    return schema.add("_version", LongType()) if versioned else schema

@@ -87,13 +87,13 @@ def test_budget_is_spent_as_by_one_visitor(spark, budget, small_budget):
     assert set(tuples_of(spending.contenders)) >= set(zip(taken))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_wanted_pages_are_the_same_with_and_without_broadcast(spread_out, broadcast_limit):
+@pytest.mark.parametrize("screen_limit", [0, 1000])
+def test_wanted_pages_are_the_same_with_and_without_the_screen(spread_out, screen_limit):
     fetches = [
         (1, "a", at(5), "good"), (2, "a", at(9), "<title>403</title>"), (3, "a", at(1), "old"), (4, "b", at(0), "")
     ]
     wanted = frame(spread_out, "url STRING", [("a",), ("c",)])
-    pages = with_current_page(wanted, frame(spread_out, "product_pages", fetches), broadcast_limit)
+    pages = with_current_page(wanted, frame(spread_out, "product_pages", fetches), screen_limit)
     assert tuples_of(pages, "url", "html", "attempts") == [("a", "good", 3), ("c", None, None)]
 
 

@@ -13,10 +13,10 @@ from aislewright.learning.spec_keys import suggest_targets
 from aislewright.operators import sketches, specs
 from aislewright.operators.catalogue import typed_products
 from aislewright.operators.identity import variant_families
+from aislewright.plans import summaries
 from aislewright.queries import records
 from aislewright.sources.inputs import read_input
 from aislewright.sources.models import load_model
-from aislewright.sources.tables import Table
 from tests.helpers import frame, rows_of, run_sql, tuples_of
 
 
@@ -53,11 +53,11 @@ def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark):
 def test_the_url_screen_is_small_misses_nothing_and_seldom_errs(spark, tmp_path, stored):
     links = spark.range(stored + 20_000).selectExpr("concat('https://shop.example/p/', id) AS link")
     products = spark.range(stored).selectExpr("concat('https://shop.example/p/', id) AS url")
-    screen = Table(spark, tmp_path, key=["block"]).replace(sketches.build_url_screen(products))
+    summaries.save_url_screen(products, tmp_path)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) <= 4 * stored + 1024
     verdicts = Counter(
         (int(link.rpartition("/")[2]) < stored, maybe)
-        for link, maybe in tuples_of(sketches.screen_links(links, screen))
+        for link, maybe in tuples_of(summaries.screen_links(links, tmp_path))
     )
     assert verdicts[True, True] == stored and verdicts[False, False] >= 0.99 * 20_000
 

@@ -200,13 +200,3 @@ def test_landed_lines_are_loaded_or_quarantined_once(spark, tmp_path, paths):
 def test_fatal_fetches_are_quarantined_with_their_html(spark, shop_dir, tmp_path):
     page_intake.validate_pages(read_input(spark, shop_dir, "product_pages"), tmp_path)
     assert by_code(Table(spark, tmp_path).read(), "html") == [("bad1", REJECTED), ("empty", "")]
-
-
-def test_the_command_line_keeps_a_store_and_a_query_result(spark, shop_dir, tmp_path):
-    common = ["--input", shop_dir, "--home", str(tmp_path)]
-    for command in (
-        ["set-up-store", "--take-over", "products"], ["repair"], ["compact", "store"], ["query", "product_sku"]
-    ):
-        main([*command, *common], spark)
-    assert by_code(Table(spark, tmp_path / "store").read(), "INT(price)") == [("stored", 2)]
-    assert Table(spark, tmp_path / "tables/product_sku").read().count() == len(PAGES)

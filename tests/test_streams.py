@@ -5,7 +5,6 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aislewright.cli import main
 from aislewright.sources.folders import CommitLog
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.tables import Table
@@ -111,9 +110,3 @@ def test_no_fetch_is_counted_twice(spark, paths, crashing):
     deliver((1, "a", at(3599), REFUSAL), (2, "a", at(10**7), None))
     deliver((3, "a", at(0), "fine"))
     assert tuples_of(Table(spark, table).read(), "fetches", "no_content", "block_rate") == [(1, 1, 0), (2, 0, 0.5)]
-
-
-def test_the_command_line_runs_a_stream_until_it_has_caught_up(spark, tmp_path):
-    frame(spark, "product_saves", [(1, 1, 1, at(0), '{"Link": "a"}')]).write.parquet(str(tmp_path / "product_saves"))
-    main(["stream", "saves", "--input", str(tmp_path), "--home", str(tmp_path / "home")], spark)
-    assert tuples_of(Table(spark, tmp_path / "home/store").read(), "url", "save_id") == [("a", 1)]

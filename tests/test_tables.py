@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from aislewright.sources import tables
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.schemas import STORE_COLUMNS
 from aislewright.sources.scratch import materialize, scratch_path, scratch_scope
@@ -33,6 +34,25 @@ def test_inserts_keep_and_upserts_replace_stored_rows(spark, tmp_path):
     assert len(CommitLog(Folder(spark, tmp_path)).unused_folders()) == 4
 
 
+def test_small_writes_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table = Table(spark, tmp_path, key=["key"])
+    for values in ({"a": 1}, {"a": 2, "b": 2, "c": 2}, {"b": 3}):
+        table.upsert(pairs(spark, **values))
+    for key in "xyz":
+        table.insert_new(pairs(spark, a=9, **{key: 0}))
+    manifest = CommitLog(Folder(spark, tmp_path)).latest()
+    assert len(manifest["inserts"]) == len(manifest["upserts"]) == 2
+    assert dict(tuples_of(table.read())) == {"a": 2, "b": 3, "c": 2, "x": 0, "y": 0, "z": 0}
+
+
+def test_the_newest_manifest_is_always_found(spark, tmp_path):
+    log = CommitLog(Folder(spark, tmp_path))
+    for version in range(20):
+        assert log.latest()["version"] == version
+        log.commit(log.latest())
+
+
 def test_a_failed_write_is_never_seen(spark, tmp_path, monkeypatch):
     table = Table(spark, tmp_path, key=["key"])
     table.replace(pairs(spark, a=1))
