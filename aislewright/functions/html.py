@@ -111,26 +111,29 @@ def read_parts(pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
 def title(html: str) -> str:
     """The text of the first title element, empty if there is none, for searching plain ASCII words in.
 
-    This stays in the JVM, so that refusal pages are sorted out before any page goes to Python. Entities that stand
-    for other characters than Latin-1 by number, or white space by name, become '?'.
+    This stays in the JVM, so that refusal pages are sorted out before any page goes to Python.
     """
     other_markup = markup.markup_pattern(tag for tag in markup.RAW_TEXT_TAGS if tag != "title")
     element = (
         rf"(?i)\A(?:[^<]++|(?!<title[\s/>])(?:{other_markup}|<))*+"
         rf"<title{markup.ATTRIBUTES}>({markup.raw_text('title')})"
     )
-    entity = quoted(r"(?i)\A&(?:#([0-9]+);?|#x([0-9a-f]+);?|(nbsp;?|(?:ensp|emsp|thinsp|tab|newline);)|\w+;)")
-    code = f"""coalesce(
-        try_cast(nullif(regexp_extract(piece, {entity}, 1), '') AS INT),
-        try_cast(conv(left(ltrim('0', regexp_extract(piece, {entity}, 2)), 7), 16, 10) AS INT),
-        IF(regexp_extract(piece, {entity}, 3) <> '', 32, NULL))"""
-    spaces = ", ".join(str(ord(space)) for space in WHITE_SPACE)
-    character = let("code", code, f"CASE WHEN code IN ({spaces}) THEN ' ' WHEN code < 256 THEN chr(code) ELSE '?' END")
-    decoded = f"""array_join(transform(split(regexp_extract({html}, {quoted(element)}, 1), '(?=&)'),
-        piece -> IF(piece RLIKE {entity}, concat({character}, regexp_replace(piece, {entity}, '')), piece)), '')"""
+    raw = f"regexp_extract({html}, {quoted(element)}, 1)"
+    decoded = let("raw", raw, f"IF(contains(raw, '&'), {_roughly_decoded('raw')}, raw)")
     return f"trim(regexp_replace({decoded}, {quoted(f'[{WHITE_SPACE}]+')}, ' '))"
 
 
+def _roughly_decoded(text: str) -> str:
+    """Decode the entities that stand for white space or, by number, for Latin-1 characters. Others become '?'."""
+    entity = quoted(r"(?i)\A&(?:#([0-9]+);?|#x0*([0-9a-f]+);?|(nbsp;?|(?:ensp|emsp|thinsp|tab|newline);)|\w+;)")
+    decimal, hexadecimal, space = (f"nullif(regexp_extract(piece, {entity}, {group}), '')" for group in (1, 2, 3))
+    code = f"IF({space} IS NULL, try_cast(coalesce({decimal}, conv(left({hexadecimal}, 7), 16, 10)) AS INT), 32)"
+    spaces = ", ".join(str(ord(character)) for character in WHITE_SPACE)
+    character = let("code", code, f"CASE WHEN code IN ({spaces}) THEN ' ' WHEN code < 256 THEN chr(code) ELSE '?' END")
+    decoded = f"IF(piece RLIKE {entity}, concat({character}, regexp_replace(piece, {entity}, '')), piece)"
+    return f"array_join(transform(split({text}, '(?=&)'), piece -> {decoded}), '')"
+
+
 def _paths(selector: str) -> list[list[tuple[bool, markup.Test]]]:
     return [[(bool(child), tuple(test)) for child, *test in _STEP.findall(path)] for path in selector.split(",")]
 

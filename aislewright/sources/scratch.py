@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,7 +20,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_root().name
     path = f"{root.rstrip('/')}/{label}-{uuid4()}"
