@@ -198,7 +198,7 @@ def build_parser() -> ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--run-id", type=int, required=True, help="a new number starts a run; a used one resumes it")
-    run.add_argument("--max-products", type=int, help="stop once so many new products are stored")
+    run.add_argument("--max-products", type=int, help="stop at so many new products; such a run is not resumable")
     run.add_argument("--instalments", type=int, default=1, help="store the products in so many steps")
     command("discover", _discover)
     command("scrape", _scrape).add_argument("start", nargs="*", help="category addresses")

@@ -8,7 +8,7 @@ Selectors are the CSS forms ``tag``, ``tag[key=value]`` and ``tag[key*=part]``,
 
 import re
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,7 @@ from aislewright.functions.text import WHITE_SPACE
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAGES_AT_ONCE = 1000
+_BYTES_AT_ONCE = 4 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _STEP = re.compile(r"(>?)\s*([\w*]+)(?:\[([\w-]+)(\*?=)([^\]]*)\])?")
 
@@ -100,8 +100,7 @@ def read_parts(pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
     whole = fields(**parts)
 
     def page_parts(htmls: pa.Array) -> pa.Array:
-        lots = (Pages(htmls[at : at + _PAGES_AT_ONCE].to_pylist()) for at in range(0, len(htmls) or 1, _PAGES_AT_ONCE))
-        return pa.concat_arrays([whole.read(lot, lot.roots) for lot in lots])
+        return pa.concat_arrays([whole.read(lot, lot.roots) for lot in _lots(htmls)])
 
     # Spark would copy a deterministic function into every filter on its result, and so read each page again.
     parse = F.arrow_udf(page_parts, from_arrow_type(whole.type)).asNondeterministic()
@@ -138,6 +137,13 @@ def _paths(selector: str) -> list[list[tuple[bool, markup.Test]]]:
     return [[(bool(child), tuple(test)) for child, *test in _STEP.findall(path)] for path in selector.split(",")]
 
 
+def _lots(htmls: pa.Array) -> Iterator[Pages]:
+    """Cut a batch into lots of a few megabytes. Bytes that are not UTF-8 are replaced, not refused."""
+    contents = htmls.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    for lot in np.array_split(contents, htmls.nbytes // _BYTES_AT_ONCE + 1):
+        yield Pages(content.decode(errors="replace") for content in lot)
+
+
 def _on_all_cores(pages: DataFrame) -> DataFrame:
     """Spread an input that is too small for Spark to split: reading pages costs far more than moving them."""
     cores = pages.sparkSession.sparkContext.defaultParallelism

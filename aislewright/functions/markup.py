@@ -32,6 +32,7 @@ def markup_pattern(raw_tags: Iterable[str]) -> str:
     """A pattern, valid in Python and Java, for one tag, comment, declaration or whole raw text element."""
     raw = "|".join(rf"{tag}(?=[\s/>]){ATTRIBUTES}>{raw_text(tag)}(?:<[^>]*+>?)?" for tag in raw_tags)
     comment = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
+    # All raw text tags have five letters or more, which rules most other tags out at once.
     return rf"<(?:/[^>]*+>?|(?=[a-z]{{5}})(?:{raw})|[a-z]{ATTRIBUTES}>?|{comment}|[!?][^>]*+>?)"
 
 
@@ -41,6 +42,8 @@ _TAG = re.compile(rf"<(/?[a-z][^\s/>]*+)({ATTRIBUTES})>", _FLAGS)
 _RAW_CONTENT = re.compile(rf"<(?P<tag>[a-z]+){ATTRIBUTES}>({raw_text('(?P=tag)')})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
+# Python refuses to convert thousands of digits; browsers show such an entity as the replacement character.
+_OVERLONG_ENTITY = re.compile("&#[0-9]{1000,}")
 
 _CHILDLESS = {*"area base br col embed hr img input link meta param source track wbr".split(), *RAW_TEXT_TAGS}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -113,7 +116,7 @@ class Pages:
         pieces = []
         for html in (*htmls, None):
             pieces.append("")
-            pieces += _MARKUP.split(html or "")
+            pieces += _MARKUP.split(_OVERLONG_ENTITY.sub("&#65533", html or ""))
         markup = pa.array(pieces[::2], pa.large_string()).dictionary_encode()
         self._texts, self._tags, self._tag_of = pieces[1::2], markup.dictionary.to_pylist(), markup.indices.to_numpy()
 

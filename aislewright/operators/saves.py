@@ -28,15 +28,17 @@ def validate_saves(saves: DataFrame) -> DataFrame:
     is_wordy = f"{member_is_string('record', RECORD_KEYS['price'])} AND NOT {matches(price, PLAIN_DECIMAL)}"
     checked = add(
         parsed,
+        # Rounding a number such as 1e-999999999 makes Spark fail, even in a try_cast.
+        amount=store_price(f"IF(abs(try_cast({price} AS DOUBLE)) < 1e-9, '0', {price})"),
         status=f"""CASE
             WHEN record IS NULL THEN 'bad_json'
             WHEN NOT {member_is_string("record", RECORD_KEYS["url"])} OR {url} = '' THEN 'no_link'
-            WHEN {price} IS NOT NULL AND ({is_wordy} OR {store_price(price)} IS NULL) THEN 'bad_price'
+            WHEN {price} IS NOT NULL AND ({is_wordy} OR amount IS NULL) THEN 'bad_price'
             ELSE 'ok' END""",
         taken="IF(status = 'ok', texts, NULL)",
     )
     values = {column: f"taken[{index}]" for index, column in enumerate(STORE_COLUMNS)}
-    values["price"] = store_price(values["price"])
+    values["price"] = "IF(status = 'ok', amount, NULL)"
     return checked.selectExpr(
         "save_id", "saved_at", "status", *aliased(payload="IF(status = 'ok', NULL, payload)", **values)
     )

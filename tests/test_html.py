@@ -4,10 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislewright.functions.html import SOURCE, attribute, every, first, has_attribute, of_parent, title
+from aislewright.functions.html import SOURCE, TEXT, attribute, every, fields, first, has_attribute, of_parent, title
 from aislewright.functions.markup import Pages
+from aislewright.operators.details import extract_details
+from aislewright.operators.fetches import with_state
 from tests.brute_force import dom
-from tests.helpers import evaluate
+from tests.helpers import evaluate, frame, tuples_of
 
 
 def read(part, *htmls):
@@ -85,6 +87,37 @@ def test_well_formed_pages_agree_with_the_standard_parser(htmls):
     assert read(every("div[class*=x]", every("span")), *htmls) == expected
 
 
+_SCRAPS = (
+    "< > </ /> <!-- --> <! <? ' \" = & &# &#x ; <script </script <title <table> <tr <td> </td> <li <p <a <br é \0 9 x"
+)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from([" ", *_SCRAPS.split(" ")]), max_size=30).map("".join), max_size=3))
+def test_no_jumble_of_markup_fails_or_affects_another_page(htmls):
+    part = fields(
+        elements=every("*", fields(text=TEXT, x=attribute("x"), around=of_parent(TEXT))),
+        scripts=every("script", SOURCE),
+    )
+    assert read(part, *htmls) == [read(part, html)[0] for html in htmls]
+
+
+def test_no_page_stops_extraction(spark):
+    def script(text):
+        return f"<script type='application/ld+json'>{text}</script>".encode()
+
+    hazards = [
+        b"\xff\xc3 is not UTF-8",
+        b"<title>&#" + b"9" * 9000 + b";</title><span itemprop=price title='&#" + b"9" * 9000 + b"'>&#" + b"9" * 9000,
+        script("[" * 100_000),
+        script("[" * 900 + "]" * 900),
+        script('{"@type": "Product", "sku": 1e999, "brand": "\\ud800", "offers": {"price": 1e-999999999}}'),
+    ]
+    rows = [(b"<h1 itemprop=name>Saw</h1>" + hazard,) for hazard in hazards]
+    pages = frame(spark, "content BINARY", rows).selectExpr("'u' AS url", "STRING(content) AS html")
+    assert tuples_of(extract_details(with_state(pages)), "name", "price") == [("Saw", 0)] * len(hazards)
+
+
 def test_title_is_the_first_real_title_element(spark):
     cases = {
         "<!-- <title>a</title> --><script>'<title>b</title>'</script><TITLE id=x> c\n d </title><title>e": "c d",

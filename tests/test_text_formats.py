@@ -44,6 +44,7 @@ def test_saves_are_refused_for_the_first_fault(spark):
         '{"Link": "u", "Price_Inc_VAT": 1e400}': ("bad_price", None),
         '{"Link": "u", "Price_Inc_VAT": 99999999999999.99995}': ("bad_price", None),
         '{"Link": "u", "Price_Inc_VAT": 99999999999999.99994}': ("ok", "99999999999999.9999"),
+        '{"Link": "u", "Price_Inc_VAT": 1e-999999999}': ("ok", "0.0000"),
         '{"Link": "u", "Price_Inc_VAT": "-0.00005"}': ("ok", "-0.0001"),
     }
     saves = frame(spark, "product_saves", [(n, 1, 1, at(0), payload) for n, payload in enumerate(cases)])
