@@ -30,15 +30,24 @@ def lookup(
     ``spread_by``, and each fact is copied only to the salts that its key really has. That reads the rows twice, so
     ``costly`` ones are written down first.
     """
-    settings = rows.sparkSession._jconf
-    if estimated_bytes(facts) <= settings.autoBroadcastJoinThreshold():
+    if _is_broadcast(facts):
         return rows.join(facts, list(keys), how)
-    salt = f"pmod(xxhash64({spread_by}), {4 * settings.defaultNumShufflePartitions()})"
+    salt = f"pmod(xxhash64({spread_by}), {4 * rows.sparkSession._jconf.defaultNumShufflePartitions()})"
     salted = add(materialize(rows) if costly else rows, _salt=salt)
     copies = salted.selectExpr(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table``, ready for a left or anti join from ``rows``: cut down to their keys if it is large and they are few.
+
+    Spark cannot broadcast the left side of such a join, so it would shuffle the whole table for the smallest batch.
+    """
+    if _is_broadcast(table) or not _is_broadcast(wanted := rows.selectExpr(*keys)):
+        return table
+    return table.join(wanted, list(keys), "left_semi")
+
+
 def with_earlier(
     frame: DataFrame,
     keys: Sequence[str],
@@ -96,6 +105,10 @@ def with_earlier(
     )
 
 
+def _is_broadcast(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _one_per_key(
     pick: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:

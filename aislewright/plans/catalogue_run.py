@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewright.frames import add, sql, union
+from aislewright.frames import sql, union
 from aislewright.operators import crawl
 from aislewright.operators.budget import listing_places, spend_budget, without_urls
 from aislewright.operators.catalogue import as_store_rows
@@ -12,13 +12,13 @@ from aislewright.operators.details import DETAIL_COLUMNS, extract_details
 from aislewright.operators.fetches import with_current_page
 from aislewright.operators.keyed import lookup
 from aislewright.operators.merge import with_listing_fallback
-from aislewright.plans.enrichment import quarantine_failures, store_details
+from aislewright.plans.enrichment import extract_listed, quarantine_failures, store_details
 from aislewright.plans.snapshot_export import export_products
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.inputs import has_input, read_input
 from aislewright.sources.scratch import materialize, materialize_measured, scratch_path
 from aislewright.sources.store import ProductStore, set_up_store
-from aislewright.sources.tables import Table
+from aislewright.sources.worklist import Worklist
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +54,9 @@ def run_catalogue(
     if instalments < 1 or (max_products or 0) < 0:
         raise ValueError("instalments must be positive and max_products must not be negative")
     store = set_up_store(spark, store_path)
-    worklist = Table(spark, worklist_path or scratch_path(spark, "worklist"), key=["url"], partition_by=["instalment"])
-    if worklist.version:
-        pending = store.without_stored(worklist.read())
-    else:
+    worklist = Worklist(spark, worklist_path or scratch_path(spark, "worklist"))
+    is_resumed = worklist.is_planned
+    if not is_resumed:
         if has_input(spark, input_dir, "products"):
             store.load(read_input(spark, input_dir, "products"))
         site = crawl.map_site(read_input(spark, input_dir, "category_pages"), shop)
@@ -68,37 +67,31 @@ def run_catalogue(
             store.insert_products(as_store_rows(chosen))
             export_products(as_store_rows(chosen), snapshot_path, run_id)
             return chosen.selectExpr(*PRODUCT_COLUMNS, "seq")
-        pending = worklist.replace(_plan_work(listing_pages, product_pages, store, instalments))
-
-    stored, finished = _work_off(pending, store, quarantine_path, instalments, stop_after, shop)
-    if finished:
-        export_products(store.read().join(worklist.read(), "url", "left_semi"), snapshot_path, run_id)
-    return stored.selectExpr(*PRODUCT_COLUMNS)
+        worklist.plan(_unstored_pages(listing_pages, product_pages, store), instalments)
+
+    extracted, fruitful = [], 0
+    for instalment in worklist.open_instalments():
+        # A crash can come between storing an instalment and noting that, and other jobs may have run since.
+        pages = store.without_stored(worklist.pages(instalment)) if is_resumed else worklist.pages(instalment)
+        extracted.append(materialize(extract_listed(pages, shop)))
+        count = store_details(extracted[-1], store, quarantine_path)
+        worklist.mark_done(instalment)
+        log.info("instalment %d stored %d products", instalment + 1, count)
+        fruitful += count > 0
+        if fruitful == stop_after:
+            break
+    if not worklist.open_instalments():
+        export_products(store.read().join(worklist.pages(), "url", "left_semi"), snapshot_path, run_id)
+    details = union(extracted or [extract_listed(worklist.pages().limit(0), shop)])
+    return details.where("failure IS NULL").selectExpr(*PRODUCT_COLUMNS)
 
 
-def _plan_work(listing_pages: DataFrame, product_pages: DataFrame, store: ProductStore, instalments: int) -> DataFrame:
-    """The discovered links that the store lacks, each with its current page, dealt out evenly to the instalments."""
+def _unstored_pages(listing_pages: DataFrame, product_pages: DataFrame, store: ProductStore) -> DataFrame:
+    """The discovered links that the store lacks, each with where it was first found and with its current page."""
     found = crawl.discover(listing_pages).selectExpr(
         "link AS url", "dept_id", "category_url", "name AS listed_name", "sku AS listed_sku"
     )
-    pages = with_current_page(store.without_stored(found), product_pages)
-    return add(pages, instalment=f"(monotonically_increasing_id() + spark_partition_id()) % {instalments}")
-
-
-def _work_off(
-    pending: DataFrame, store: ProductStore, quarantine_path: str, instalments: int, stop_after: int | None, shop: Shop
-) -> tuple[DataFrame, bool]:
-    """Extract and store one instalment after another. Return the stored products and whether all work is done."""
-    parts, fruitful = [], 0
-    for instalment in range(instalments):
-        pages = pending.where(f"instalment % {instalments} = {instalment}")
-        parts.append(materialize(with_listing_fallback(extract_details(pages, shop))))
-        count = store_details(parts[-1], store, quarantine_path)
-        log.info("instalment %d of %d stored %d products", instalment + 1, instalments, count)
-        fruitful += count > 0
-        if fruitful == stop_after:
-            break
-    return union(parts).where("failure IS NULL"), len(parts) == instalments
+    return with_current_page(store.without_stored(found), product_pages)
 
 
 def _choose_within_budget(

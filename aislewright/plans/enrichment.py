@@ -14,6 +14,11 @@ from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 
 
+def extract_listed(pages: DataFrame, shop: Shop) -> DataFrame:
+    """The detail records of pages that a listing led to, with the listing's name and code where the page has none."""
+    return with_listing_fallback(extract_details(pages, shop))
+
+
 def quarantine_failures(details: DataFrame, quarantine_path: str) -> None:
     """Record the urls whose extraction failed, once per reason."""
     Table(details.sparkSession, quarantine_path, key=["url", "reason"]).insert_new(failures(details))
@@ -48,7 +53,7 @@ def enrich_listings(
         "link AS url", "listing_id", "name AS listed_name", "sku AS listed_sku"
     )
     pages = with_current_page(wanted, product_pages)
-    worked = materialize(with_listing_fallback(extract_details(pages, shop)))
+    worked = materialize(extract_listed(pages, shop))
     store_details(worked, store, quarantine_path)
     return listing_outcomes(listing_records, worked)
 

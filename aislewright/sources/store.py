@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import add
-from aislewright.operators.keyed import first_per_key, last_per_key
+from aislewright.operators.keyed import first_per_key, last_per_key, narrowed_to
 from aislewright.sources import schemas
 from aislewright.sources.tables import Table
 
@@ -35,7 +35,7 @@ class ProductStore(Table):
         stored = self.read().selectExpr("url", "id AS stored_id", "struct(saved_at, save_id) AS stored_save")
         newer = (
             last_per_key(saves, ["url"], _SAVE_ORDER)
-            .join(stored, "url", "left")
+            .join(narrowed_to(stored, saves, ["url"]), "url", "left")
             .where("stored_save.save_id IS NULL OR struct(saved_at, save_id) > stored_save")
         )
         return self.upsert(add(newer, id=f"coalesce(stored_id, {_DERIVED_ID})").drop("stored_id", "stored_save"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from aislewright.frames import add
-from aislewright.operators.keyed import last_per_key
+from aislewright.operators.keyed import last_per_key, narrowed_to
 from aislewright.sources.folders import CommitLog, Folder
 
 # A table's columns, key and partition columns, and the row count of each folder under "inserts" and "upserts".
@@ -100,7 +100,9 @@ class Table:
         folders = manifest["inserts"] | manifest["upserts"]
         if not folders:
             return rows
-        return rows.join(self._scan(manifest, folders, _schema(manifest)), manifest["key"], "left_anti")
+        key = manifest["key"]
+        stored = self._scan(manifest, folders, _schema(manifest)).selectExpr(*key)
+        return rows.join(narrowed_to(stored, rows, key), key, "left_anti")
 
     def _replace(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         folder, written = self._write(manifest, rows)

@@ -8,7 +8,6 @@ from aislewright.operators.catalogue import as_store_rows
 from aislewright.operators.details import DETAIL_COLUMNS, extract_details
 from aislewright.operators.fetches import with_state
 from aislewright.operators.keyed import first_per_key, lookup
-from aislewright.operators.merge import stored_links
 from aislewright.operators.saves import SNAPSHOT_THRESHOLD, save_records
 from aislewright.plans.snapshot_export import export_records
 from aislewright.plans.store_loads import load_saves
@@ -72,9 +71,9 @@ def queue_new_links(listing_records: DataFrame, store_path: str, queue_path: str
 
 def queue_link_batch(records: DataFrame, store_path: str, queue_path: str) -> None:
     """One batch of ``queue_new_links``."""
-    stored = stored_links(ProductStore(records.sparkSession, store_path).read())
-    firsts = first_per_key(records, ["link"], ["listing_id"]).join(stored, "link", "left_anti")
-    Table(records.sparkSession, queue_path).insert_new(firsts)
+    firsts = first_per_key(records, ["link"], ["listing_id"]).withColumnRenamed("link", "url")
+    unstored = ProductStore(records.sparkSession, store_path).without_stored(firsts)
+    Table(records.sparkSession, queue_path).insert_new(unstored.withColumnRenamed("url", "link"))
 
 
 def keep_snapshots_fresh(saves: DataFrame, records_path: str, snapshot_path: str) -> DataStreamWriter:

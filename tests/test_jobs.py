@@ -95,16 +95,17 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, shop_di
     stored_early = set(by_code(store.read()))
     assert 1 < len(stored_early) < 4 and not Snapshots(spark, locations[1]).folders()
 
-    extracted, extract = [], catalogue_run.extract_details
+    extracted, extract = [], catalogue_run.extract_listed
 
     def note_and_extract(pages, shop):
         extracted.extend(by_code(pages))
         return extract(pages, shop)
 
-    monkeypatch.setattr(catalogue_run, "extract_details", note_and_extract)
+    monkeypatch.setattr(catalogue_run, "extract_listed", note_and_extract)
     catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist)
     assert extracted and stored_early.isdisjoint(extracted)
     assert by_code(store.read()) == [("board",), ("refused",), ("sand",), ("stored",)]
+    assert catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist).isEmpty()
     assert len(csv_records(Snapshots(spark, locations[1]).folders()[1])) == 3
 
 

@@ -46,6 +46,17 @@ def test_small_writes_are_merged_without_changing_the_rows(spark, tmp_path, monk
     assert dict(tuples_of(table.read())) == {"a": 2, "b": 3, "c": 2, "x": 0, "y": 0, "z": 0}
 
 
+def test_a_small_batch_is_broadcast_to_a_large_table(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    table = Table(session, tmp_path, key=["id"])
+    table.replace(session.range(5000))
+    unstored = table.without_stored(session.range(4998, 5002))
+    unstored.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert tuples_of(unstored) == [(5000,), (5001,)]
+
+
 def test_the_newest_manifest_is_always_found(spark, tmp_path):
     log = CommitLog(Folder(spark, tmp_path))
     for version in range(20):
