@@ -1,31 +1,37 @@
 """Suggest which attribute an unmapped specification key should feed, from how its values look.
 
-The values of a key are described at several levels of detail, and so are the values of all keys that feed an
-attribute. A key fits an attribute as far as the two distributions overlap (the Bhattacharyya coefficient, averaged
-over the levels). Unlike a classifier, this can also say that a key such as 'colour' fits nothing.
+A value is described at three levels: its shape ('0mm'), its shape with its order of magnitude, and its text. The best
+attribute for a key is the one whose descriptions are distributed most like the key's (by Bhattacharyya coefficient).
+It is suggested only if most of the key's values are more typical of it than of unmapped keys at large, so that a key
+such as 'colour' fits nothing.
 """
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, sql
+from aislewright.frames import add, grouped, sql
 from aislewright.sources.scratch import materialize
 
-# The least overlap, and the least number of products, on which a suggestion is made.
-LEAST_SCORE = 0.5
+# A suggestion needs more than this share of typical values, and at least this many products.
+TYPICAL_SHARE = 0.5
 LEAST_PRODUCTS = 2
 
+# Rows of mapped keys are pooled under their target with a null key; an unmapped key stands for itself.
+_OWNER = ("target", "spec_key")
 
-def suggest_targets(routed: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+
+def suggest_targets(routed: DataFrame) -> DataFrame:
     """One row per key whose routed rows have the target 'unmapped'.
 
-    ``suggested_target`` is the best-fitting target, or null if the evidence is weak. ``score`` is its overlap from 0
-    to 1, and ``runner_up`` with its score shows how close the choice was. ``n_urls`` counts the key's products and
+    ``suggested_target`` is the best-fitting target, or null if the evidence is weak. ``typical`` is the share of the
+    key's values whose shape and magnitude point to that target. ``overlap``, from 0 to 1, is what it won by, and the
+    ``runner_up`` with its overlap shows how close the choice was. ``n_urls`` counts the key's products and
     ``example_value`` is its commonest value. A product counts once per value, however often it was read.
     """
     stated = routed.where("target NOT IN ('ignored', 'volume_kg')").selectExpr(
         "target", "IF(target = 'unmapped', spec_key, NULL) AS spec_key", "url", "lower(spec_value) AS value"
     )
-    values = materialize(
+    # The row without a value counts the owner's products.
+    counts = materialize(
         sql(
             """
             SELECT target, spec_key, value, count(DISTINCT url) AS n_urls
@@ -34,43 +40,66 @@ def suggest_targets(routed: DataFrame, least_score: float = LEAST_SCORE) -> Data
             stated=stated,
         )
     )
+    totals = grouped(
+        counts,
+        _OWNER,
+        weight="sum(n_urls) FILTER (WHERE value IS NOT NULL)",
+        n_urls="max(n_urls)",
+        example_value="min_by(value, struct(-n_urls, value)) FILTER (WHERE value IS NOT NULL)",
+    )
+    return sql(
+        f"""
+        SELECT spec_key,
+            IF(best.typical / weight > {TYPICAL_SHARE} AND n_urls >= {LEAST_PRODUCTS}, best.target, NULL)
+                AS suggested_target,
+            round(coalesce(best.typical / weight, 0), 4) AS typical,
+            round(coalesce(best.overlap / sqrt(weight), 0), 4) AS overlap,
+            second.target AS runner_up, round(second.overlap / sqrt(weight), 4) AS runner_up_overlap,
+            n_urls, example_value
+        FROM @totals LEFT JOIN @fits USING (spec_key)
+        WHERE spec_key IS NOT NULL
+        """,
+        totals=totals,
+        fits=_best_fits(_profiles(counts), grouped(totals, ["target"], weight="sum(weight)")),
+    )
+
+
+def _profiles(counts: DataFrame) -> DataFrame:
+    """How many products of each owner have each ``look`` at each ``level`` of description."""
     described = add(
-        values.where("value IS NOT NULL"),
+        counts.where("value IS NOT NULL"),
         compact=r"regexp_replace(value, r'(?U)[\s,]+', '')",
         shape="regexp_replace(compact, '[0-9][0-9.]*', '0')",
         magnitude="floor(log2(try_cast(regexp_substr(compact, '[0-9][0-9.]*') AS DOUBLE)))",
-        levels="array(shape, concat_ws(' ', shape, magnitude), compact)",
     )
-    # There are nine attributes, so that is the size of the broadcast and the most partners that a key's row can have.
+    looks = "posexplode(array(shape, concat_ws(' ', shape, magnitude), compact)) AS (level, look)"
+    return grouped(described.selectExpr(*_OWNER, "n_urls", looks), [*_OWNER, "level", "look"], weight="sum(n_urls)")
+
+
+def _best_fits(profiles: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each key's ``best`` and ``second`` attribute as (overlap, typical, target), not yet scaled by the key's size.
+
+    ``pools`` has the total weight of each of the nine attributes and of all unmapped keys together. That bounds the
+    broadcast, the partners of a key's row and the list that is ranked.
+    """
     return sql(
-        f"""
-        WITH profiles AS (
-            SELECT target, spec_key, level, look, sum(n_urls) AS weight
-            FROM @described LATERAL VIEW posexplode(levels) AS level, look GROUP BY ALL),
-        totals AS (
-            SELECT target, spec_key, sum(n_urls) FILTER (WHERE value IS NOT NULL) AS weight,
-                max(n_urls) AS n_urls, min_by(value, struct(-n_urls, value)) FILTER (WHERE value IS NOT NULL) AS example
-            FROM @values GROUP BY ALL),
-        overlaps AS (
-            SELECT /*+ BROADCAST(total) */ own.spec_key, known.target,
-                sum(sqrt(own.weight * DOUBLE(known.weight) / total.weight)) / 3 AS overlap
-            FROM profiles known
-            JOIN totals total ON total.target = known.target AND total.spec_key IS NULL
-            JOIN profiles own ON own.level = known.level AND own.look = known.look AND own.spec_key IS NOT NULL
-            WHERE known.spec_key IS NULL
-            GROUP BY ALL),
-        rankings AS (
-            SELECT spec_key, sort_array(collect_list(struct(round(overlap, 9) AS overlap, target)), false) AS fits
-            FROM overlaps GROUP BY spec_key)
-        SELECT spec_key,
-            IF(get(fits, 0).overlap / sqrt(weight) >= {least_score} AND n_urls >= {LEAST_PRODUCTS},
-                get(fits, 0).target, NULL) AS suggested_target,
-            round(coalesce(get(fits, 0).overlap / sqrt(weight), 0), 4) AS score,
-            get(fits, 1).target AS runner_up, round(get(fits, 1).overlap / sqrt(weight), 4) AS runner_up_score,
-            n_urls, example AS example_value
-        FROM totals LEFT JOIN rankings USING (spec_key)
-        WHERE spec_key IS NOT NULL
+        """
+        WITH shares AS (
+            SELECT /*+ BROADCAST(pool) */ target, level, look, sum(profile.weight) / max(pool.weight) AS share
+            FROM @profiles profile JOIN @pools pool USING (target)
+            GROUP BY target, level, look),
+        fits AS (
+            SELECT own.spec_key, known.target, round(sum(sqrt(own.weight * known.share)) / 3, 9) AS overlap,
+                sum(IF(level < 2 AND known.share > background.share, own.weight, 0)) / 2 AS typical
+            FROM (SELECT * FROM shares WHERE target <> 'unmapped') known
+            JOIN (SELECT * FROM shares WHERE target = 'unmapped') background USING (level, look)
+            JOIN (SELECT * FROM @profiles WHERE target = 'unmapped') own USING (level, look)
+            GROUP BY own.spec_key, known.target)
+        SELECT spec_key, get(ranked, 0) AS best, get(ranked, 1) AS second
+        FROM (
+            SELECT spec_key, sort_array(collect_list(struct(overlap, typical, target)), false) AS ranked
+            FROM fits GROUP BY spec_key)
         """,
-        described=described,
-        values=values,
+        profiles=profiles,
+        pools=pools,
     )

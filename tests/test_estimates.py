@@ -130,9 +130,17 @@ def test_keys_whose_rule_is_hidden_are_suggested_for_their_real_target(spark, da
     routed = specs.route(read_input(spark, data_dir, "spec_rows"))
     blinded = routed.selectExpr("* EXCEPT (target)", f"IF(spec_key IN {tuple(hidden)}, 'unmapped', target) AS target")
     suggested = dict(tuples_of(suggest_targets(blinded), "spec_key", "suggested_target"))
-    unrelated = dict.fromkeys(["brand", "colour", "guarantee", "model no"])
-    expected = hidden | unrelated | {"breadth": "width", "capacity": "volume"}
-    assert {key: suggested[key] for key in expected} == expected
+    assert {key: suggested[key] for key in hidden} == hidden
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_synonyms_get_a_suggestion_and_unrelated_keys_none(spark, data_root, scale):
+    routed = specs.route(read_input(spark, f"{data_root}/{scale}", "spec_rows"))
+    suggested = dict(tuples_of(suggest_targets(routed), "spec_key", "suggested_target"))
+    synonyms = {"breadth": "width", "capacity": "volume", "mass": "weight", "made from": "material"}
+    assert {key: suggested[key] for key in synonyms} == synonyms
+    unrelated = ("brand", "colour", "guarantee", "model no", "finish", "rating", "grade", "class")
+    assert {target for key, target in suggested.items() if key.endswith(unrelated)} == {None}
 
 
 def test_variants_form_a_family_and_other_articles_stay_out(spark):
