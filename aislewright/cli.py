@@ -1,6 +1,6 @@
 """Build and maintain a product catalogue from a shop's fetched pages.
 
-All jobs keep what they write under --home: store, snapshots, tables/NAME, quarantine/NAME and progress/NAME.
+All jobs keep what they write under --home: store, snapshots, exports, tables/NAME, quarantine/NAME and progress/NAME.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from aislewright.operators.saves import save_records
 from aislewright.plans import discovery, enrichment, page_intake, store_loads
 from aislewright.plans.catalogue_run import run_catalogue
-from aislewright.plans.snapshot_export import export_records
+from aislewright.plans.snapshot_export import export_products, export_records
 from aislewright.queries import all_queries
 from aislewright.session import build_session
 from aislewright.shop import DEFAULT_SHOP, Shop
@@ -22,7 +22,7 @@ from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.inputs import both_kinds, read_input
 from aislewright.sources.scratch import materialize, scratch_scope
 from aislewright.sources.snapshots import read_csv_files
-from aislewright.sources.store import set_up_store
+from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 from aislewright.streaming import monitors, store_feeds
 from aislewright.streaming.runner import arriving, start
@@ -123,6 +123,12 @@ def _export(call: Call) -> None:
         print(f"run {run_id}: {folder}")
 
 
+def _export_store(call: Call) -> None:
+    """Write the whole store as CSV files."""
+    products = ProductStore(call.spark, *call.paths("store")).read()
+    print(*export_products(products, *call.paths("exports"), run_id=0).folders().values())
+
+
 def _backfill(call: Call) -> None:
     """Recover the products that CSV snapshots hold but the store lacks."""
     files = read_csv_files(call.spark, call.options.csv) if call.options.csv else call.table("snapshot_files")
@@ -208,6 +214,7 @@ def build_parser() -> ArgumentParser:
     set_up.add_argument("--take-over", nargs="+", default=[], choices=["legacy_products", "products"])
     command("load-saves", _load_saves).add_argument("--mode", default="upsert", choices=["upsert", "insert_new"])
     command("export", _export)
+    command("export-store", _export_store)
     command("backfill", _backfill).add_argument("--csv", help="read the CSV files in this folder, not the input table")
     command("load-pages", _load_pages).add_argument("landing", help="the folder in which the files land")
     command("compact", _compact).add_argument("table", help="a table under --home, such as store")

@@ -10,7 +10,7 @@ from aislewright.functions.links import is_first_page
 from aislewright.operators import listings
 from aislewright.operators.fetches import current_fetches, with_state
 from aislewright.operators.graphs import follow_chains, least_depths
-from aislewright.operators.keyed import first_per_key, lookup
+from aislewright.operators.keyed import first_per_key, last_per_key, lookup
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ class SiteMap:
     """The category pages without their HTML.
 
     ``pages`` has one row per address, from its current fetch: url, state, kind ('listing' if it shows products, else
-    'hub'), products and next_url. ``links`` has the (src, dst) links between categories.
+    'hub'), products and next_url. ``links`` has the links between categories: src, dst and src_kind.
     """
 
     pages: DataFrame
@@ -40,10 +40,10 @@ def map_site(category_pages: DataFrame, shop: Shop = DEFAULT_SHOP, script_anywhe
         .transform(listings.with_next_page, shop, script_anywhere)
         .selectExpr("url", "fetch_id", "fetched_at", "state", "products", "next_url", "tile_links")
     )
-    pages = current_fetches(fetches.drop("tile_links")).selectExpr(
-        "url", "state", "IF(size(products) > 0, 'listing', 'hub') AS kind", "products", "next_url"
-    )
-    return SiteMap(materialize(pages), listings.link_graph(fetches).where("kind = 'category'").drop("kind"))
+    current = add(current_fetches(fetches.drop("tile_links")), kind="IF(size(products) > 0, 'listing', 'hub')")
+    pages = materialize(current.selectExpr("url", "state", "kind", "products", "next_url"))
+    links = listings.link_graph(fetches).where("kind = 'category'").drop("kind")
+    return SiteMap(pages, lookup(links, pages.selectExpr("url AS src", "kind AS src_kind"), ["src"], spread_by="dst"))
 
 
 def traverse(site: SiteMap, departments: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -52,9 +52,7 @@ def traverse(site: SiteMap, departments: DataFrame, max_depth: int = MAX_DEPTH)
     The walk goes at most ``max_depth`` links deep and does not leave a page that shows products. An address that was
     never fetched has kind 'missing'.
     """
-    edges = sql(
-        "SELECT src, dst FROM @links SEMI JOIN @pages ON url = src AND kind = 'hub'", links=site.links, pages=site.pages
-    )
+    edges = site.links.where("src_kind = 'hub'")
     reached = least_depths(departments.selectExpr("dept_id AS origin", "url AS node"), materialize(edges), max_depth)
     return sql(
         """
@@ -79,38 +77,24 @@ def first_pages(site: SiteMap) -> DataFrame:
 
 def page_through(site: SiteMap, starts: DataFrame) -> DataFrame:
     """Follow next buttons from each distinct ``url`` of ``starts``: start_url, page_no from 1, and page_url."""
-    successors = sql(
-        "SELECT a.url AS src, a.next_url AS dst FROM @pages a SEMI JOIN @pages b ON b.url = a.next_url",
-        pages=site.pages,
-    )
+    successors = _next_pages(site).where("is_fetched").selectExpr("page_url AS src", "next_url AS dst")
     walks = follow_chains(starts.selectExpr("url AS node"), successors)
     return walks.selectExpr("origin AS start_url", "CAST(steps + 1 AS INT) AS page_no", "node AS page_url")
 
 
 def with_end_reason(chains: DataFrame, site: SiteMap) -> DataFrame:
     """Say on the last page of each chain why it ends: 'last_page', 'not_fetched' or 'loop'."""
-    return sql(
-        """
-        WITH last_pages AS (
-            SELECT start_url, max(page_no) AS page_no, max_by(page_url, page_no) AS url
-            FROM @chains GROUP BY start_url),
-        endings AS (
-            SELECT start_url, page_no,
-                CASE WHEN page.next_url IS NULL THEN 'last_page' WHEN successor.url IS NULL THEN 'not_fetched'
-                    ELSE 'loop' END AS end_reason
-            FROM last_pages
-            LEFT JOIN @pages page ON page.url = last_pages.url
-            LEFT JOIN @pages successor ON successor.url = coalesce(page.next_url, last_pages.url))
-        SELECT start_url, page_no, page_url, end_reason FROM @chains LEFT JOIN endings USING (start_url, page_no)
-        """,
-        chains=chains,
-        pages=site.pages,
-    )
+    reason = "CASE WHEN next_url IS NULL THEN 'last_page' WHEN is_fetched THEN 'loop' ELSE 'not_fetched' END"
+    last_pages = last_per_key(chains, ["start_url"], ["page_no"])
+    endings = lookup(last_pages, _next_pages(site), ["page_url"], spread_by="start_url")
+    place = ["start_url", "page_no"]
+    return chains.join(endings.selectExpr(*place, f"{reason} AS end_reason"), place, "left")
 
 
 def with_page_products(chains: DataFrame, site: SiteMap) -> DataFrame:
-    """Add the ``products`` array of each ``page_url``."""
-    return chains.join(site.pages.selectExpr("url AS page_url", "products"), "page_url")
+    """Add the ``products`` array of each ``page_url``. Many chains may share one page."""
+    products = site.pages.selectExpr("url AS page_url", "products")
+    return lookup(chains, products, ["page_url"], spread_by="start_url", how="inner", costly=True)
 
 
 def listing_pages(site: SiteMap, traversal: DataFrame) -> DataFrame:
@@ -118,10 +102,7 @@ def listing_pages(site: SiteMap, traversal: DataFrame) -> DataFrame:
 
     A listing that several departments reach comes once, under the first of them.
     """
-    starts = grouped(traversal.where("kind = 'listing'"), ["url"], dept_id="min(dept_id)")
-    chains = page_through(site, starts).withColumnRenamed("start_url", "category_url")
-    owners = starts.withColumnRenamed("url", "category_url")
-    return with_page_products(lookup(chains, owners, ["category_url"], spread_by="page_no"), site).drop("page_url")
+    return _visit(site, grouped(traversal.where("kind = 'listing'"), ["url"], dept_id="min(dept_id)"))
 
 
 def discover(pages: DataFrame) -> DataFrame:
@@ -134,9 +115,6 @@ def discover(pages: DataFrame) -> DataFrame:
 def coverage(site: SiteMap, departments: DataFrame, product_pages: DataFrame, products: DataFrame) -> DataFrame:
     """Per department, the pages and product links that it reaches, and how many links are fetched and stored."""
     traversal = traverse(site, departments)
-    reached = traversal.where("kind = 'listing'")
-    chains = page_through(site, reached.selectExpr("url").distinct())
-    visits = lookup(chains, reached.selectExpr("url AS start_url", "dept_id"), ["start_url"], spread_by="page_no")
     return sql(
         """
         WITH links AS (SELECT DISTINCT dept_id, explode(products.link) AS link FROM @pages),
@@ -155,7 +133,7 @@ def coverage(site: SiteMap, departments: DataFrame, product_pages: DataFrame, pr
             FROM facts GROUP BY dept_id)
         SELECT * FROM (SELECT dept_id, name FROM @departments) JOIN counts USING (dept_id)
         """,
-        pages=with_page_products(visits, site),
+        pages=_visit(site, traversal.where("kind = 'listing'")),
         traversal=traversal,
         product_pages=product_pages,
         products=products,
@@ -172,12 +150,10 @@ def missed_listings(site: SiteMap, departments: DataFrame, max_depth: int = MAX_
     """
     edges = sql(
         """
-        SELECT struct(src AS url, below) AS src, struct(dst AS url, below OR kind = 'listing' AS below) AS dst
-        FROM @links JOIN @pages ON url = src
-        LATERAL VIEW explode(array(false, true)) AS below
+        SELECT struct(src AS url, below) AS src, struct(dst AS url, below OR src_kind = 'listing' AS below) AS dst
+        FROM @links LATERAL VIEW explode(array(false, true)) AS below
         """,
         links=site.links,
-        pages=site.pages,
     )
     seeds = departments.selectExpr("0 AS origin", "struct(url, false AS below) AS node")
     return sql(
@@ -193,3 +169,16 @@ def missed_listings(site: SiteMap, departments: DataFrame, max_depth: int = MAX_
         reached=least_depths(seeds, materialize(edges)),
         pages=site.pages,
     )
+
+
+def _next_pages(site: SiteMap) -> DataFrame:
+    """Each ``page_url`` with its ``next_url``, and whether that one ``is_fetched``."""
+    fetched = site.pages.selectExpr("url AS next_url", "true AS is_fetched")
+    return lookup(site.pages.selectExpr("url AS page_url", "next_url"), fetched, ["next_url"], spread_by="page_url")
+
+
+def _visit(site: SiteMap, visits: DataFrame) -> DataFrame:
+    """Page through the listing of each (dept_id, url) in ``visits``."""
+    chains = page_through(site, visits.selectExpr("url").distinct())
+    visited = lookup(chains, visits.selectExpr("url AS start_url", "dept_id"), ["start_url"], spread_by="page_no")
+    return with_page_products(visited, site).selectExpr("dept_id", "start_url AS category_url", "page_no", "products")

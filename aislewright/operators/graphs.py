@@ -1,14 +1,12 @@
 """Searches over link graphs, as repeated joins.
 
-Each pass is written to shared storage, so a lost executor repeats at most one pass. Both sides of every join are
-then plain tables, which lets Spark broadcast one that has become small and split the rows of a much-linked node.
+Each pass is written to shared storage, so a lost executor repeats at most one pass. Every join is a ``lookup``, so a
+much-linked node does not overload one task.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 
-from aislewright.frames import listed, sql, union
+from aislewright.frames import grouped, listed, sql, union
 from aislewright.operators.keyed import lookup
 from aislewright.sources.scratch import materialize, materialize_measured
 
@@ -24,19 +22,13 @@ def least_depths(seeds: DataFrame, edges: DataFrame, max_depth: int | None = Non
     reached, depth = seeds.selectExpr("origin", "node", "0 AS depth"), 0
     while True:
         hops = _HOPS if max_depth is None else min(_HOPS, max_depth - depth)
-        levels = [f"level{depth} AS (SELECT * FROM @reached WHERE depth = {depth})"]
-        rows = ["SELECT * FROM @reached"]
+        levels, frontier = [reached], reached.where(f"depth = {depth}")
         for level in range(depth + 1, depth + hops + 1):
-            levels.append(
-                f"level{level} AS (SELECT DISTINCT origin, dst AS node, {level} AS depth "
-                f"FROM level{level - 1} JOIN @edges ON node = src)"
-            )
-            rows.append(f"SELECT * FROM level{level}")
-        statement = f"""
-            WITH {listed(levels)}
-            SELECT origin, node, min(depth) AS depth FROM ({" UNION ALL ".join(rows)}) GROUP BY origin, node
-            """
-        reached, deepest = materialize_measured(sql(statement, reached=reached, edges=edges), "max(depth)")
+            taken = lookup(edges, frontier.selectExpr("origin", "node AS src"), ["src"], spread_by="dst", how="inner")
+            frontier = taken.selectExpr("origin", "dst AS node", f"{level} AS depth").distinct()
+            levels.append(frontier)
+        nearest = grouped(union(levels), ["origin", "node"], depth="min(depth)")
+        reached, deepest = materialize_measured(nearest, "max(depth)")
         depth += hops
         if deepest != depth or depth == max_depth:
             return reached
@@ -59,34 +51,38 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
             successors=successors,
         )
     )
-    hops = [f"hop{number}" for number in range(_HOPS + 1)]
-    # A row that has run out of jumps looks up its own node again, so that such rows do not pile up under null.
-    joins = " ".join(
-        f"LEFT JOIN jumps {to} ON {to}.origin = coalesce({at}.node, hop0.node) AND {at}.node IS NOT NULL"
-        for at, to in pairwise(hops)
-    )
     settled, stride = [], 1
     while True:
-        # A walk row without a jump is settled for good, and a jump survives only if it can be made at full length.
-        statement = f"""
-            WITH jumps AS (SELECT origin, node FROM @state WHERE NOT is_walk),
-            landings AS (
-                SELECT hop0.is_walk, hop0.origin, hop0.steps, hop1.node IS NULL AS settled,
-                    posexplode(array({listed(f"{hop}.node" for hop in hops)})) AS (hop, node)
-                FROM @state hop0 {joins}
-                WHERE NOT hop0.settled)
-            SELECT is_walk, origin, min(steps + hop * {stride}L) AS steps, node, bool_or(settled) AS settled
-            FROM landings
-            WHERE node IS NOT NULL AND (is_walk OR hop = {_HOPS})
-            GROUP BY is_walk, origin, node
-            """
-        state, longest = materialize_measured(sql(statement, state=state), "max(IF(is_walk, steps + 1, 0))")
+        state, longest = materialize_measured(_jump_ahead(state, stride), "max(IF(is_walk, steps + 1, 0))")
         stride *= _HOPS + 1
         if longest != stride:
             return union([*settled, state.where("is_walk")]).selectExpr("origin", "steps", "node")
         settled.append(state.where("settled"))
 
 
+def _jump_ahead(state: DataFrame, stride: int) -> DataFrame:
+    """One pass of ``follow_chains``.
+
+    ``state`` has the first ``stride`` nodes of each walk, and a jump from each node to the one ``stride`` steps on.
+    Every row makes ``_HOPS`` jumps. A walk keeps each node's first visit, and a jump only its last landing. A row that
+    cannot jump at all is ``settled``: longer jumps will not help it.
+    """
+    jumps, rows = state.where("NOT is_walk"), state.where("NOT settled").withColumnRenamed("node", "hop0")
+    for hop in range(_HOPS):
+        onward = jumps.selectExpr(f"origin AS hop{hop}", f"node AS hop{hop + 1}")
+        rows = lookup(rows, onward, [f"hop{hop}"], spread_by="origin, steps", costly=hop > 0)
+    landings = listed(f"hop{hop}" for hop in range(_HOPS + 1))
+    return sql(
+        f"""
+        SELECT is_walk, origin, min(steps + hop * {stride}L) AS steps, node, bool_or(hop1 IS NULL) AS settled
+        FROM @rows LATERAL VIEW posexplode(array({landings})) AS hop, node
+        WHERE node IS NOT NULL AND (is_walk OR hop = {_HOPS})
+        GROUP BY is_walk, origin, node
+        """,
+        rows=rows,
+    )
+
+
 def least_connected(edges: DataFrame) -> DataFrame:
     """Return (node, label) for each node of the undirected ``edges`` (src, dst): the least node it is connected to.
 

@@ -26,12 +26,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has few rows per key, without sending all rows of a key to one task.
 
-    Spark broadcasts facts that are within its size threshold. Beyond it, the rows are salted by the expression
-    ``spread_by``, and each fact is copied only to the salts that its key really has. That reads the rows twice, so
-    ``costly`` ones are written down first.
+    If either side is within Spark's broadcast threshold, this is a plain join. Beyond it, the rows are salted by the
+    expression ``spread_by``, and each fact is copied only to the salts that its key really has. That reads the rows
+    twice, so ``costly`` ones are written down first.
     """
-    if _is_broadcast(facts):
+    if _is_small(facts):
         return rows.join(facts, list(keys), how)
+    if _is_small(rows):
+        return rows.join(facts if how == "inner" else narrowed_to(facts, rows, keys), list(keys), how)
     salt = f"pmod(xxhash64({spread_by}), {4 * rows.sparkSession._jconf.defaultNumShufflePartitions()})"
     salted = add(materialize(rows) if costly else rows, _salt=salt)
     copies = salted.selectExpr(*keys, "_salt").distinct().join(facts, list(keys))
@@ -43,7 +45,7 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 
     Spark cannot broadcast the left side of such a join, so it would shuffle the whole table for the smallest batch.
     """
-    if _is_broadcast(table) or not _is_broadcast(wanted := rows.selectExpr(*keys)):
+    if _is_small(table) or not _is_small(wanted := rows.selectExpr(*keys)):
         return table
     return table.join(wanted, list(keys), "left_semi")
 
@@ -105,7 +107,7 @@ def with_earlier(
     )
 
 
-def _is_broadcast(frame: DataFrame) -> bool:
+def _is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

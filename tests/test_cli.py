@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 from aislewright.cli import main
 from aislewright.sources.tables import Table
@@ -49,6 +50,9 @@ def test_exported_saves_can_be_backfilled_and_then_applied(spark, tmp_path, caps
     run("compact store")
     assert tuples_of(store.read(), "name", "save_id") == [('Saw, "fine"', 7)]
     assert len(capsys.readouterr().out.split()) == 2
+    run("export-store")
+    (exported,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    assert exported.read_text().splitlines()[1].startswith('"Saw, ""fine""",a,N/A')
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
