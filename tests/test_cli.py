@@ -52,7 +52,7 @@ def test_exported_saves_can_be_backfilled_and_then_applied(spark, tmp_path, caps
     assert len(capsys.readouterr().out.split()) == 2
     run("export-store")
     (exported,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
-    assert exported.read_text().splitlines()[1].startswith('"Saw, ""fine""",a,N/A')
+    assert exported.read_text().splitlines()[1] == '"Saw, ""fine""",a' + "," * 17
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
