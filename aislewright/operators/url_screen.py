@@ -5,11 +5,14 @@ the filter is mistaken for one that is; the reverse never happens.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aislewright.frames import add, listed, sql
 
 WORDS_PER_BLOCK = 8
 URLS_PER_BLOCK = 32
+# The most keys whose screen is broadcast. At under four bytes each in memory, that is at most 200 MB.
+SCREEN_LIMIT = 50_000_000
 
 
 def blocks_for(url_count: int) -> int:
@@ -40,6 +43,18 @@ def with_verdict(rows: DataFrame, url: str, screen: DataFrame, blocks: int) -> D
     return add(probed, maybe_known=all_set).drop("block", "words")
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str, count: int, limit: int = SCREEN_LIMIT) -> DataFrame:
+    """Ahead of a join, drop nearly all ``rows`` whose ``key`` is not among the ``count`` wanted ones as they are read.
+
+    The key may be of any type. Beyond ``limit`` wanted keys nothing is broadcast, and all rows go on to the join.
+    """
+    if count > limit:
+        return rows
+    blocks = blocks_for(count)
+    screen = F.broadcast(build_screen(wanted.selectExpr(f"{key} AS url"), blocks))
+    return with_verdict(rows, key, screen, blocks).where("maybe_known").drop("maybe_known")
+
+
 def _block(url: str, blocks: int) -> str:
     return f"pmod(xxhash64({url}), {blocks}L)"
 
