@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 LOT_BYTES = 4 * 2**20
-# Every row counts for at least this much, so the rows of a lot can be numbered in 16 bits.
-ROW_BYTES = LOT_BYTES // 2**16
+# What a row counts for besides its texts.
+ROW_BYTES = 64
 
 
 def lots(batches: Iterable[pa.RecordBatch], together: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
@@ -17,6 +17,8 @@ def lots(batches: Iterable[pa.RecordBatch], together: Sequence[str] = ()) -> Ite
 
     Neighbouring rows that agree in the columns ``together`` stay in one lot.
     """
+    # Freeing one large block makes the C allocator keep memory between lots instead of paging it in anew for each.
+    np.empty(31 * 2**20, np.uint8)
     held, held_bytes, last_row = [], 0, None
     for batch in filter(len, batches):
         bytes_before = offsets_of(_row_bytes(batch)) + held_bytes
@@ -66,13 +68,32 @@ def portions(costs: np.ndarray, limit: int = 2**18) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*opens, len(costs)]))
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort 64-bit integers that are not negative, and say where each came from. Equal ones keep their order.
+
+    Sorting numbers is ten times as fast as sorting indexes, so each index travels in place of its value's low bits.
+    The few values that differ only there are put right afterwards.
+    """
+    unsigned, index_mask = values.view(np.uint64), np.uint64(2 ** len(values).bit_length() - 1)
+    packed = unsigned << np.uint64(64 - int(unsigned.max(initial=1)).bit_length())
+    packed &= ~index_mask
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & index_mask).view(np.int64)
+    values = values[order]
+    if (values[1:] < values[:-1]).any():
+        correction = np.argsort(values, kind="stable")
+        return values[correction], order[correction]
+    return values, order
+
+
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and the index of each value among them."""
-    order = np.argsort(values)
-    opens = run_starts(values[order])
+    """The distinct values, as for ``sorted_with_order``, in order, and the index of each value among them."""
+    values, order = sorted_with_order(values)
+    opens = run_starts(values)
     ranks = np.empty(len(values), np.int64)
     ranks[order] = np.cumsum(opens) - 1
-    return values[order[opens]], ranks
+    return values[opens], ranks
 
 
 def chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from aislewright.frames import grouped
 from aislewright.llm.components import stars
 from aislewright.llm.documents import KEY, KEY_COLUMNS, keyed_once
-from aislewright.llm.rarity import text_bytes
-from aislewright.llm.set_join import SETS_PER_CHUNK, distinct_sets, similar_sets
+from aislewright.llm.set_join import SETS_PER_CHUNK, similar_sets
 from aislewright.llm.steps import written
 from aislewright.llm.token_sets import ranked_sets
 from aislewright.operators.keyed import lookup
@@ -29,18 +28,16 @@ def near_duplicate_groups(
     ignored, and an empty table gives no rows.
     """
     texts = docs.selectExpr("doc_id", *KEY_COLUMNS, "text")
-    rows = written(ranked_sets(texts, KEY, shingle_words, percent, text_bytes(docs)))
-    sets = written(distinct_sets(rows, "struct(id, version, doc_id)"))
-    links = written(similar_sets(sets, percent, sets_per_chunk))
+    rows = written(ranked_sets(texts, KEY, shingle_words, percent))
+    sets, links = similar_sets(rows, "struct(id, version, doc_id)", percent, sets_per_chunk)
     roots = stars(links.selectExpr("set_id AS node", "root")).withColumnRenamed("node", "set_id")
     members = written(
-        sets.select("set_id", "copies", "first")
-        .join(grouped(links, ["set_id"], n_links="sum(n_links)"), "set_id", "left")
+        sets.join(grouped(links, ["set_id"], n_links="sum(n_links)"), "set_id", "left")
         .join(roots, "set_id", "left")
         .selectExpr("set_id", "first", "nvl(root, set_id) AS root", "nvl(n_links, 0) + copies - 1 AS n_links")
     )
     members = lookup(members, grouped(members, ["root"], leader="min(first)"), ["root"], spread_by="set_id")
-    return lookup(rows.drop("tokens"), members, ["set_id"], spread_by="version").selectExpr(
+    return lookup(rows.select("doc_id", *KEY, "set_id", "size"), members, ["set_id"], spread_by="version").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "nvl(leader.doc_id, doc_id) AS component_id",

@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add_once, grouped
-from aislewright.llm.documents import KEY, KEY_COLUMNS, column, keyed_once
-from aislewright.llm.rarity import text_bytes
-from aislewright.llm.set_join import SETS_PER_CHUNK, distinct_sets, similar_sets
+from aislewright.llm.documents import KEY, KEY_COLUMNS, column, keyed, keyed_once
+from aislewright.llm.set_join import SETS_PER_CHUNK, similar_sets
 from aislewright.llm.steps import written
 from aislewright.llm.token_sets import ranked_sets
 from aislewright.operators.keyed import lookup
+from aislewright.operators.url_screen import screened
 from aislewright.sources.scratch import scratch_path, scratch_scope
 
 _PLACE = "struct(id, version, line)"
 
 
 def line_report(docs: DataFrame, percent: int = 80, sets_per_chunk: int = SETS_PER_CHUNK) -> DataFrame:
-    """Return per document: doc_id, the text that is left, n_lines, n_removed and removed_lines (numbered from 0).
+    """Return for each row: doc_id, the text that is left, n_lines, n_removed and removed_lines (numbered from 0).
 
     Lines end at line feeds. A line goes if its set of words has a Jaccard similarity of ``percent`` percent or more
     with that of any earlier line of the input, in an earlier document or its own, whether or not that one stays.
 
     Lines without words stay. A null text stays null and has no lines. Long texts and lines count whole. Repeated rows
-    are one document and give one row; ``documents`` says how null and tied ids are ordered. Further columns are
-    ignored, and an empty table gives no rows.
+    are one document and get the same result; ``documents`` says how null and tied ids are ordered. Further columns
+    are ignored, and an empty table gives no rows.
     """
-    return _cleaned(docs.select("doc_id", "text"), percent, sets_per_chunk).selectExpr(
+    return _cleaned(keyed(docs.select("doc_id", "text")), _removals(docs, percent, sets_per_chunk)).selectExpr(
         "row.doc_id",
         "text",
-        r"CAST(nvl(regexp_count(row.text, '\n') + 1, 0) AS BIGINT) AS n_lines",
+        "CAST(nvl(array_size(lines), 0) AS BIGINT) AS n_lines",
         "CAST(size(removed) AS BIGINT) AS n_removed",
         "removed AS removed_lines",
     )
@@ -36,32 +36,31 @@ def line_report(docs: DataFrame, percent: int = 80, sets_per_chunk: int = SETS_P
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with all their columns and the texts of ``line_report``. A document that loses all its words goes.
 
-    A column ``n_chars`` is brought up to date where the text has changed.
+    Of repeated rows one stays. A column ``n_chars`` is brought up to date where the text has changed.
     """
     changed = {"text": "text", "n_chars": "IF(size(removed) > 0, length(text), row.n_chars)"}
     return (
-        _cleaned(docs, percent, SETS_PER_CHUNK)
+        _cleaned(keyed_once(docs), _removals(docs, percent, SETS_PER_CHUNK))
         .where(r"size(removed) = 0 OR text RLIKE '\\S'")
         .selectExpr(*(f"{changed.get(name, f'row.{column(name)}')} AS {column(name)}" for name in docs.columns))
     )
 
 
-def _cleaned(docs: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
-    path = scratch_path(docs.sparkSession, "repeated-lines")
-    with scratch_scope(docs.sparkSession):
-        later = _later_lines(docs, percent, sets_per_chunk)
-        removals = written(grouped(later, KEY, removed="sort_array(collect_set(line))"), path)
-    rows = keyed_once(docs).join(removals, KEY, "left").selectExpr("row", "nvl(removed, array()) AS removed")
-    rows = add_once(rows, lines=r"IF(size(removed) > 0, split(row.text, '\n'), NULL)")
+def _cleaned(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    rows = rows.join(removals.hint("shuffle_hash"), KEY, "left").selectExpr("row", "nvl(removed, array()) AS removed")
+    rows = add_once(rows, lines=r"split(row.text, '\n')")
     left = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line]), '\n')"
-    return add_once(rows, text=f"IF(lines IS NULL, row.text, {left})")
+    return add_once(rows, text=f"IF(size(removed) = 0, row.text, {left})")
 
 
-def _later_lines(docs: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
-    lines = docs.selectExpr(*KEY_COLUMNS, "text").selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line, text)")
-    lines = written(ranked_sets(lines, [*KEY, "line"], 1, percent, text_bytes(docs)))
-    sets = written(distinct_sets(lines, _PLACE))
-    followers = similar_sets(sets, percent, sets_per_chunk).where("follows").select("set_id", "follows").distinct()
-    repeated = sets.join(followers, "set_id", "left").where("follows OR copies > 1").select("set_id", "first", "follows")
-    matches = lookup(lines.drop("tokens"), written(repeated), ["set_id"], spread_by="version", how="inner")
-    return matches.where(f"follows OR first <> {_PLACE}")
+def _removals(docs: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
+    """The numbers of the lines to be ``removed`` from each document that has any."""
+    path = scratch_path(docs.sparkSession, "repeated-lines")
+    with scratch_scope(docs.sparkSession):
+        lines = written(ranked_sets(docs.selectExpr(*KEY_COLUMNS, "text"), KEY, 1, percent, by_line=True))
+        sets, links = similar_sets(lines, _PLACE, percent, sets_per_chunk)
+        followers = links.where("follows").select("set_id", "follows").distinct()
+        repeated = written(sets.join(followers, "set_id", "left").where("follows OR copies > 1"))
+        places = screened(lines.select(*KEY, "line", "set_id"), repeated, "set_id", repeated.count())
+        later = lookup(places, repeated, ["set_id"], "version", "inner").where(f"follows OR first <> {_PLACE}")
+        return written(grouped(later, KEY, removed="sort_array(collect_set(INT(line)))"), path)

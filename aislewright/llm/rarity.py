@@ -39,14 +39,14 @@ _SENT_BYTES = 6
 
 
 def with_token_ranks(
-    texts: DataFrame, order: Sequence[str], describe: Describe, resolve: Resolve, schema: StructType | str, n_bytes: int
+    texts: DataFrame, order: Sequence[str], describe: Describe, resolve: Resolve, schema: StructType | str
 ) -> DataFrame:
-    """Apply ``describe`` and then ``resolve`` to each lot of ``texts``, which hold ``n_bytes`` in all.
+    """Apply ``describe`` and then ``resolve`` to each lot of ``texts``, rows with a column ``text``.
 
     A token's rank is 0 if the corpus has it once. Other ranks identify their token, and rarer tokens have lower ones.
     ``order`` must tell different rows apart: a task that runs again then forms the same lots.
     """
-    buckets = max(n_bytes // LOT_BYTES, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(_text_bytes(texts) // LOT_BYTES, 4 * texts.sparkSession.sparkContext.defaultParallelism)
     return (
         texts.sortWithinPartitions(*order)
         .mapInArrow(partial(_ask, describe=describe, buckets=buckets), _QUESTIONS)
@@ -55,20 +55,24 @@ def with_token_ranks(
         .mapInArrow(_answer, _ANSWERS)
         .repartition("lot")
         .sortWithinPartitions("lot", "is_memo", "bucket")
-        .mapInArrow(partial(_resolve_lots, resolve=resolve), schema)
+        .mapInArrow(partial(_resolve_lots, resolve=resolve, buckets=buckets), schema)
     )
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts."""
-    return docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-
-
 def frequency_bound(ranks: np.ndarray) -> np.ndarray:
     """A number that the corpus count of each ranked token does not exceed."""
     return np.exp2(((ranks >> (_NUMBER_BITS + _BUCKET_BITS)) + 1) / _CLASSES_PER_DOUBLING)
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    """Roughly the size of all texts: twice that of the files they come from, or else as measured."""
+    leaves = texts._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    if texts.inputFiles() and stored < 2**62:
+        return 2 * stored
+    return texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+
+
 def _ask(batches: Iterable[pa.RecordBatch], describe: Describe, buckets: int) -> Iterator[pa.RecordBatch]:
     for lot_id, lot in enumerate(lots(batches), TaskContext.get().partitionId() << 32):
         hashes, counts, memo = describe(lot)
@@ -104,11 +108,12 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield questions.drop_columns(["content", "counts"]).append_column("content", to_blobs(codes[tokens], offsets))
 
 
-def _resolve_lots(batches: Iterable[pa.RecordBatch], resolve: Resolve) -> Iterator[pa.RecordBatch]:
+def _resolve_lots(batches: Iterable[pa.RecordBatch], resolve: Resolve, buckets: int) -> Iterator[pa.RecordBatch]:
     for messages in _groups(batches, "lot"):
         answers, memo = messages[:-1], _unpacked(messages["content"][-1].as_buffer())
         codes, offsets = from_blobs(answers["content"], np.uint32)
-        ranks = codes.astype(np.int64) << _BUCKET_BITS | np.repeat(answers["bucket"].to_numpy(), np.diff(offsets))
+        places = answers["bucket"].to_numpy() << (_BUCKET_BITS - buckets.bit_length())
+        ranks = codes.astype(np.int64) << _BUCKET_BITS | np.repeat(places, np.diff(offsets))
         ranks[codes == 0] = 0
         yield resolve(memo, ranks)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from aislewright.frames import add, grouped, sql, union
 from aislewright.llm.batches import dense_ranks, from_blobs, lots, offsets_of, run_starts, to_blobs
 from aislewright.llm.documents import KEY, KEY_COLUMNS
-from aislewright.llm.rarity import text_bytes, with_token_ranks
+from aislewright.llm.rarity import with_token_ranks
 from aislewright.llm.steps import written
 from aislewright.llm.suffix_arrays import fragments, maximal_repeats
 from aislewright.operators.keyed import lookup
@@ -30,7 +30,6 @@ from aislewright.sources.scratch import scratch_path, scratch_scope
 
 FRAGMENTS_PER_TASK = 40_000
 
-_CONTENT = "CAST(nvl(text, '') AS BINARY) AS content"
 _FRAGMENTS = "doc_id BIGINT, id BIGINT, version BIGINT, start BIGINT, lead INT, content BINARY"
 _OCCURRENCES = "id BIGINT, version BIGINT, start BIGINT, repeat BIGINT, offset BIGINT, length BIGINT, is_first BOOLEAN"
 _REMOVALS = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
@@ -97,7 +96,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", *KEY_COLUMNS, _CONTENT)
+    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", *KEY_COLUMNS, "CAST(nvl(text, '') AS BINARY) AS text")
 
 
 def _repeated_fragments(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> tuple[DataFrame, DataFrame]:
@@ -111,9 +110,8 @@ def _repeated_fragments(docs: DataFrame, min_bytes: int, fragments_per_task: int
         raise ValueError("repeats need at least 8 bytes, and a task at least one fragment")
     anchor_bytes = min(32, max(8, min_bytes // 2))
     sizes = {"min_bytes": min_bytes, "anchor_bytes": anchor_bytes}
-    found = with_token_ranks(
-        _texts(docs), KEY, partial(_anchors, **sizes), partial(_with_repeated_anchor, **sizes), _FRAGMENTS, text_bytes(docs)
-    )
+    describe, resolve = partial(_anchors, **sizes), partial(_with_repeated_anchor, **sizes)
+    found = with_token_ranks(_texts(docs), KEY, describe, resolve, _FRAGMENTS)
     found = add(found, near="0", far=str(min_bytes - anchor_bytes))
     core = f"xxhash64(near, far, substring(content, lead - near + 1, {min_bytes} - far + near))"
     all_copies, all_distinct = [], []
@@ -157,18 +155,18 @@ def _halved(copies: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _anchors(lot: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    hashes, anchors = dense_ranks(fragments(*from_blobs(lot["content"], np.uint8), min_bytes, anchor_bytes)[-1])
+    hashes, anchors = dense_ranks(fragments(*from_blobs(lot["text"], np.uint8), min_bytes, anchor_bytes)[-1])
     return hashes, np.bincount(anchors), lot
 
 
 def _with_repeated_anchor(lot: pa.RecordBatch, ranks: np.ndarray, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
-    content, offsets = from_blobs(lot["content"], np.uint8)
+    content, offsets = from_blobs(lot["text"], np.uint8)
     *places, hashes = fragments(content, offsets, min_bytes, anchor_bytes)
     repeated = ranks[dense_ranks(hashes)[1]] > 0
     rows, starts, ends, anchors = (values[repeated] for values in places)
     whole = content.tobytes()
     pieces = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-    found = lot.drop_columns("content").take(rows).append_column("start", pa.array(starts - offsets[rows]))
+    found = lot.drop_columns("text").take(rows).append_column("start", pa.array(starts - offsets[rows]))
     found = found.append_column("lead", pa.array(anchors - starts, pa.int32()))
     return found.append_column("content", pa.array(pieces, pa.binary()))
 
@@ -181,7 +179,7 @@ def _occurrences(distinct: DataFrame, min_bytes: int) -> DataFrame:
 
 def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for lot in lots(batches, together=["core"]):
-        _, cores = dense_ranks(lot["core"].to_numpy())
+        cores = np.cumsum(run_starts(lot["core"].to_numpy()))
         lot = lot.filter(np.bincount(cores)[cores] > 1).sort_by([(name, "ascending") for name in (*KEY, "start")])
         strings, repeats, rows, offsets = maximal_repeats(*from_blobs(lot["content"], np.uint8), min_bytes)
         earliest = np.full(len(strings), len(lot))
@@ -201,7 +199,7 @@ def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Reco
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in lots(batches):
-        content, offsets = from_blobs(lot["content"], np.uint8)
+        content, offsets = from_blobs(lot["text"], np.uint8)
         rows, starts, ends = _merged_spans(lot["spans"])
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel() + offsets[rows].repeat(2), offsets[-1:]])
         stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))

@@ -21,122 +21,159 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aislewright.frames import grouped, sql
-from aislewright.llm.batches import chained, dense_ranks, from_blobs, lots, portions, ranges, run_starts
+from aislewright.llm.batches import (
+    dense_ranks,
+    from_blobs,
+    lots,
+    portions,
+    ranges,
+    run_starts,
+    sorted_with_order,
+    to_blobs,
+)
 from aislewright.llm.rarity import frequency_bound
 from aislewright.llm.steps import written
+from aislewright.llm.token_sets import least_overlap, parities
 from aislewright.operators.keyed import lookup
+from aislewright.operators.url_screen import screened
 
 SETS_PER_CHUNK = 1024
 # A longer set takes up several places of a chunk.
 _TOKENS_PER_PLACE = 1024
-
-# ``previous`` is the shared token before this one, and ``bitmap`` the parity of the later ones in 64 classes.
-_ENTRY = "token BIGINT, set_id BIGINT, size INT, position INT, previous BIGINT, bitmap BIGINT"
+_ENTRIES_PER_BUCKET = 100_000
+
+# ``previous`` is the shared token before this one, and ``bitmap`` holds the parities of all later ones.
+_ENTRY = np.dtype(
+    [("token", "i8"), ("previous", "i8"), ("size", "i4"), ("position", "i4"), ("set_id", "i8"), ("bitmap", "i8")]
+)
+_PARCELS = "route BIGINT, set_id BIGINT, entries BINARY"
+_MEMBERS = "bundle BIGINT, tile BIGINT, set_id BIGINT, side TINYINT, entries BINARY"
 _LINKS = "set_id BIGINT, root BIGINT, n_links BIGINT, follows BOOLEAN"
 
 
-def distinct_sets(sets: DataFrame, place: str) -> DataFrame:
-    """One row for each of the ranked ``sets`` that may match: (set_id, size, tokens, copies, first).
-
-    ``first`` is the least value of the expression ``place`` among its copies.
-    """
-    may_match = sets.where("length(tokens) > 0")
-    return grouped(may_match, ["set_id"], size="min(size)", tokens="first(tokens)", copies="count(*)", first=f"min({place})")
-
+def similar_sets(
+    rows: DataFrame, place: str, percent: int, sets_per_chunk: int = SETS_PER_CHUNK
+) -> tuple[DataFrame, DataFrame]:
+    """Link the written ``ranked_sets`` whose intersection is at least ``percent`` percent of their union.
 
-def similar_sets(sets: DataFrame, percent: int, sets_per_chunk: int = SETS_PER_CHUNK) -> DataFrame:
-    """Link the written ``distinct_sets`` whose intersection is at least ``percent`` percent of their union.
-
-    Each set with links gets one or more rows that together cover each of its links once:
+    The first result has (set_id, copies, first) for at least the sets with copies or links, where ``first`` is the
+    least value of the expression ``place`` among the copies. In the second, each set with links gets one or more rows
+    that together cover each of its links once:
 
     - ``n_links``: the copies of the linked sets;
     - ``follows``: whether one of them comes first;
     - ``root``: a set that it is connected to. These edges have the same components as the links.
     """
-    entries = _tiled_entries(sets.select("set_id", "size", "tokens"), percent, sets_per_chunk)
+    rows = rows.where("length(prefix) > 0")
+    prefixes = written(grouped(rows, ["set_id", "size", "prefix", "bitmap"], copies="count(*)"))
     promising = (
-        entries.repartition("token", "tile")
-        .sortWithinPartitions("token", "tile")
-        .mapInArrow(partial(_promising, percent=percent), f"{_ENTRY}, tile BIGINT, side TINYINT, bundle BIGINT")
+        _tiled_entries(prefixes.drop("copies"), percent, sets_per_chunk)
+        .repartition("route", "tile")
+        .sortWithinPartitions("route", "tile")
+        .mapInArrow(partial(_promising, percent=percent), _MEMBERS)
     )
     # Near copies meet in many lists. Those with the same least member form a bundle, to which a set travels once.
-    members = grouped(
-        promising,
-        ["bundle", "tile", "set_id"],
-        entries="collect_list(struct(token, size, position, previous, bitmap, side))",
+    members = written(grouped(promising, ["bundle", "tile", "set_id"], parcels="collect_list(struct(side, entries))"))
+    involved = written(members.select("set_id").union(prefixes.where("copies > 1").select("set_id")).distinct())
+    sets = grouped(
+        screened(rows, involved, "set_id", involved.count()),
+        ["set_id"],
+        size="min(size)",
+        tokens="first(concat(prefix, suffix))",
+        copies="count(*)",
+        first=f"min({place})",
     )
-    return (
+    sets = written(sets)
+    links = (
         members.join(sets, "set_id")
         .repartition("bundle", "tile")
         .sortWithinPartitions("bundle", "tile", "first")
         .drop("first")
         .mapInArrow(partial(_verified, percent=percent), _LINKS)
     )
+    return sets.select("set_id", "copies", "first"), written(links)
+
 
+def _tiled_entries(prefixes: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
+    """Parcels of entries with their ``tile``, and their ``side`` in it: 1 or 2, or 0 where a chunk meets itself.
 
-def _tiled_entries(sets: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
-    """The entries with their ``tile``, and their ``side`` in it: 1 or 2, or 0 where a chunk meets itself."""
-    loads = sets.mapInArrow(partial(_list_loads, percent=percent, limit=sets_per_chunk), "token BIGINT, load DOUBLE")
-    long_lists = grouped(loads, ["token"], chunks=f"ceil(sum(load) / {sets_per_chunk})").where("chunks > 1")
-    entries = sets.mapInArrow(lambda batches: (_entries(lot, percent) for lot in lots(batches)), _ENTRY)
+    Tokens that are too rare to fill a tile travel in packed parcels, and their ``route`` is a hash bucket. An entry of
+    any other token is a parcel of its own, and the token is its route.
+    """
+    n_entries, longest = prefixes.selectExpr("nvl(sum(length(prefix)), 0) DIV 8", "nvl(max(size), 1)").first()
+    rare = 2 * sets_per_chunk / np.ceil(longest / _TOKENS_PER_PLACE)
+    buckets = max(n_entries // _ENTRIES_PER_BUCKET, 4 * prefixes.sparkSession.sparkContext.defaultParallelism)
+    loads = prefixes.select("size", "prefix").mapInArrow(partial(_list_loads, rare=rare), "route BIGINT, load DOUBLE")
+    long_lists = grouped(loads, ["route"], chunks=f"ceil(sum(load) / {sets_per_chunk})").where("chunks > 2")
+    parcels = prefixes.mapInArrow(partial(_parcels, percent=percent, rare=rare, buckets=buckets), _PARCELS)
     return sql(
         """
-        SELECT token, set_id, size, position, previous, bitmap,
-            least(own, other) * chunks + greatest(own, other) AS tile,
+        SELECT route, entries, least(own, other) * chunks + greatest(own, other) AS tile,
             CASE WHEN own = other THEN 0Y WHEN own < other THEN 1Y ELSE 2Y END AS side
-        FROM (SELECT * EXCEPT (chunks), nvl(chunks, 1) AS chunks, pmod(set_id, nvl(chunks, 1)) AS own FROM @entries)
+        FROM (SELECT route, entries, nvl(chunks, 1) AS chunks, pmod(set_id, nvl(chunks, 1)) AS own FROM @parcels)
         LATERAL VIEW explode(sequence(0, chunks - 1)) AS other
         """,
-        entries=lookup(entries, written(long_lists.hint("rebalance")), ["token"], spread_by="set_id"),
+        parcels=lookup(parcels, written(long_lists.hint("rebalance")), ["route"], spread_by="set_id"),
     )
 
 
-def _entries(sets: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """One entry per prefix token that another row has too."""
-    tokens, offsets = from_blobs(sets["tokens"], np.int64)
-    set_ids, sizes = sets["set_id"].to_numpy(), sets["size"].to_numpy()
-    n_shared = np.diff(offsets)
-    rows, at = ranges(offsets[:-1], n_shared - (percent * sizes + 99) // 100 + 1)
-    unsigned = tokens.view(np.uint64)
-    parities = np.bitwise_xor.accumulate(np.uint64(1) << (chained(unsigned, unsigned) >> 58)).view(np.int64)
-    return pa.record_batch(
-        {
-            "token": tokens[at],
-            "set_id": set_ids[rows],
-            "size": sizes[rows].astype(np.int32),
-            "position": (at + (sizes - offsets[1:])[rows]).astype(np.int32),
-            "previous": np.where(at > offsets[rows], tokens[at - 1], 0),
-            "bitmap": parities[at] ^ parities[offsets[rows + 1] - 1],
-        }
-    )
+def _list_loads(batches: Iterable[pa.RecordBatch], rare: float) -> Iterator[pa.RecordBatch]:
+    """The places that entries take up in the list of each token that is not rare."""
+    for lot in lots(batches):
+        tokens, offsets = from_blobs(lot["prefix"], np.int64)
+        loads = np.repeat(np.ceil(lot["size"].to_numpy() / _TOKENS_PER_PLACE), np.diff(offsets))
+        counted = frequency_bound(tokens) > rare
+        tokens, lists = dense_ranks(tokens[counted])
+        yield pa.record_batch({"route": tokens, "load": np.bincount(lists, loads[counted]).astype(float)})
 
 
-def _list_loads(batches: Iterable[pa.RecordBatch], percent: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """The places that entries take up in each list. Those of tokens too rare to fill a chunk need not be counted."""
+def _parcels(batches: Iterable[pa.RecordBatch], percent: int, rare: float, buckets: int) -> Iterator[pa.RecordBatch]:
     for lot in lots(batches):
         entries = _entries(lot, percent)
-        tokens, loads = entries["token"].to_numpy(), np.ceil(entries["size"].to_numpy() / _TOKENS_PER_PLACE)
-        counted = frequency_bound(tokens) * loads > limit
-        tokens, lists = dense_ranks(tokens[counted])
-        yield pa.record_batch({"token": tokens, "load": np.bincount(lists, loads[counted]).astype(float)})
+        tokens = entries["token"]
+        routes = np.where(frequency_bound(tokens) > rare, buckets, (tokens % (2**31 - 1)) % buckets)
+        routes, order = sorted_with_order(routes)
+        entries = entries.take(order)
+        opens = np.flatnonzero(run_starts(routes) | (routes == buckets))
+        yield pa.record_batch(
+            {
+                "route": np.where(routes[opens] == buckets, entries["token"][opens], routes[opens]),
+                "set_id": entries["set_id"][opens],
+                "entries": to_blobs(entries, np.append(opens, len(entries))),
+            }
+        )
+
+
+def _entries(sets: pa.RecordBatch, percent: int) -> np.ndarray:
+    """One entry per prefix token."""
+    tokens, offsets = from_blobs(sets["prefix"], np.int64)
+    sizes, lengths, odd = sets["size"].to_numpy(), np.diff(offsets), parities(tokens)
+    entries = np.empty(len(tokens), _ENTRY)
+    entries["token"], entries["previous"] = tokens, np.roll(tokens, 1)
+    entries["previous"][offsets[:-1]] = 0
+    entries["size"], entries["set_id"] = sizes.repeat(lengths), sets["set_id"].to_numpy().repeat(lengths)
+    prefix_ends = sizes - least_overlap(sizes, percent) + 1
+    entries["position"] = np.arange(len(tokens)) + (prefix_ends - offsets[1:]).repeat(lengths)
+    entries["bitmap"] = odd[1:] ^ (odd[offsets[1:]] ^ sets["bitmap"].to_numpy()).repeat(lengths)
+    return entries
 
 
 def _needed_overlap(sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (sizes + other_sizes) // (100 + percent))
 
 
-def _candidates(entries: pa.RecordBatch, lists: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _candidates(
+    entries: np.ndarray, sides: np.ndarray, lists: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of entries in one list that pass all filters for which the sets themselves are not needed."""
-    by_size = lists << 32 | entries["size"].to_numpy()
-    order = np.argsort(by_size)
-    by_size, lists = by_size[order], lists[order]
-    size, position, previous, bitmap, side = (
-        entries[name].to_numpy()[order].astype(np.int64) for name in ("size", "position", "previous", "bitmap", "side")
-    )
+    span = int(entries["size"].max()) + 1
+    by_size, order = sorted_with_order(lists * span + entries["size"])
+    entries, side, lists = entries.take(order), sides[order], lists[order]
+    size, position, previous, bitmap = (entries[name].astype(int) for name in ("size", "position", "previous", "bitmap"))
     # Length filter, tightened by position: what is left of the shorter set limits the size of the longer one.
-    longest = np.clip((size - position) * (100 + percent) // percent - size, 0, 2**31)
+    longest = np.clip((size - position) * (100 + percent) // percent - size, 0, span - 1)
     following = np.arange(1, len(order) + 1)
-    partners = np.maximum(np.searchsorted(by_size, lists << 32 | longest, "right") - following, 0)
+    partners = np.maximum(np.searchsorted(by_size, lists * span + longest, "right") - following, 0)
     for part in portions(partners):
         x, y = ranges(following[part], partners[part])
         x += part.start
@@ -148,15 +185,32 @@ def _candidates(entries: pa.RecordBatch, lists: np.ndarray, percent: int) -> Ite
         yield order[x[wanted]], order[y[wanted]]
 
 
+def _lists(entries: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """A number for each token within each group."""
+    distinct, tokens = dense_ranks(entries["token"].copy())
+    return dense_ranks(groups * len(distinct) + tokens)[1]
+
+
 def _promising(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for entries in lots(batches, together=["token", "tile"]):
-        lists = np.cumsum(run_starts(entries["token"].to_numpy(), entries["tile"].to_numpy()))
+    for lot in lots(batches, together=["route", "tile"]):
+        entries, offsets = from_blobs(lot["entries"], _ENTRY)
+        rows = np.repeat(np.arange(len(lot)), np.diff(offsets))
+        lists = _lists(entries, np.cumsum(run_starts(lot["route"].to_numpy(), lot["tile"].to_numpy()))[rows])
         wanted = np.zeros(len(entries), bool)
-        for x, y in _candidates(entries, lists, percent):
+        for x, y in _candidates(entries, lot["side"].to_numpy()[rows], lists, percent):
             wanted[x] = wanted[y] = True
-        bundles = np.full(lists[-1] + 1, np.iinfo(np.int64).max)
-        np.minimum.at(bundles, lists[wanted], entries["set_id"].to_numpy()[wanted])
-        yield entries.filter(wanted).append_column("bundle", pa.array(bundles[lists[wanted]]))
+        bundles = np.full(len(entries), np.iinfo(np.int64).max)
+        entries, rows, lists = entries[wanted], rows[wanted], lists[wanted]
+        np.minimum.at(bundles, lists, entries["set_id"])
+        yield pa.record_batch(
+            {
+                "bundle": bundles[lists],
+                "tile": lot["tile"].take(rows),
+                "set_id": entries["set_id"],
+                "side": lot["side"].take(rows),
+                "entries": to_blobs(entries, np.arange(len(entries) + 1)),
+            }
+        )
 
 
 def _verified(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -177,12 +231,11 @@ def _verified(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 def _links(lot: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The similar pairs of rows whose first common token is among their entries."""
     sets, sizes = _Sets(lot["tokens"]), lot["size"].to_numpy()
-    entries = pa.RecordBatch.from_struct_array(lot["entries"].flatten())
-    rows = pc.list_parent_indices(lot["entries"]).to_numpy()
-    at = (sets.ends - sizes)[rows] + entries["position"].to_numpy()
-    bundles = np.cumsum(run_starts(lot["bundle"].to_numpy(), lot["tile"].to_numpy()))
-    _, lists = dense_ranks(bundles[rows] << 32 | sets.tokens[at])
-    for x, y in _candidates(entries, lists, percent):
+    parcels = lot["parcels"].flatten()
+    entries, rows = from_blobs(parcels.field("entries"), _ENTRY)[0], pc.list_parent_indices(lot["parcels"]).to_numpy()
+    at = (sets.ends - sizes)[rows] + entries["position"]
+    lists = _lists(entries, np.cumsum(run_starts(lot["bundle"].to_numpy(), lot["tile"].to_numpy()))[rows])
+    for x, y in _candidates(entries, parcels.field("side").to_numpy(), lists, percent):
         is_first = sets.overlap(rows[x], sets.starts[rows[y]], at[y]) == 0
         x, y = x[is_first], y[is_first]
         needed = _needed_overlap(sizes[rows[x]], sizes[rows[y]], percent)

@@ -10,70 +10,123 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from aislewright.llm.batches import chained, dense_ranks, offsets_of, run_starts, to_blobs
+from aislewright.llm.batches import (
+    chained,
+    from_blobs,
+    offsets_of,
+    portions,
+    ranges,
+    run_starts,
+    sorted_with_order,
+    to_blobs,
+)
 from aislewright.llm.rarity import with_token_ranks
 
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
-def ranked_sets(texts: DataFrame, order: Sequence[str], shingle_words: int, percent: int, n_bytes: int) -> DataFrame:
-    """Replace the column ``text`` by ``set_id``, ``size`` and ``tokens``.
 
-    ``tokens`` holds the ranks of the shingles that some other row has too, in ascending order; the rest count towards
-    ``size`` only. It is empty if these are too few for a similarity of ``percent`` with any row.
+def ranked_sets(
+    texts: DataFrame, order: Sequence[str], shingle_words: int, percent: int, by_line: bool = False
+) -> DataFrame:
+    """Replace the column ``text`` by its set, or ``by_line`` by one row per ``line``, numbered from 0, with its set.
+
+    A set has a ``set_id`` and a ``size``. Shingles that no other set has count towards the size only. The ranks of the
+    others are, in ascending order, in ``prefix`` and ``suffix``, where any set with a similarity of ``percent`` shares
+    one of the prefix. Both are empty if there can be no such set. ``bitmap`` holds the ``parities`` of the suffix.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
-    added = StructType.fromDDL("set_id BIGINT, size BIGINT, tokens BINARY")
-    schema = StructType([*texts.drop("text").schema, *added])
-    describe, resolve = partial(_describe, shingle_words=shingle_words), partial(_resolve, percent=percent)
-    return with_token_ranks(texts, order, describe, resolve, schema, n_bytes)
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of every word."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().cast(pa.binary())
-    encoded = words.dictionary_encode()
-    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    filled = pc.binary_length(words).to_numpy() > 0
-    return hashes[encoded.indices.to_numpy()[filled]], pc.list_parent_indices(split).to_numpy()[filled]
-
-
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of every shingle, repeats included."""
-    words, rows = _words(texts)
+    added = "line BIGINT, " * by_line + "set_id BIGINT, size BIGINT, prefix BINARY, suffix BINARY, bitmap BIGINT"
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(added)])
+    describe = partial(_describe, shingle_words=shingle_words, by_line=by_line)
+    return with_token_ranks(texts, order, describe, partial(_resolve, percent=percent), schema)
+
+
+def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens a set shares with any that is similar enough."""
+    return (percent * sizes + 99) // 100
+
+
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """For each of 64 classes of tokens, a bit for whether it has an odd number before each position and at the end."""
+    bits, unsigned = np.zeros(len(tokens) + 1, np.uint64), tokens.view(np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << (chained(unsigned, unsigned) >> 58), out=bits[1:])
+    return bits.view(np.int64)
+
+
+def _words(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of some texts, and their number in each text."""
+    spaced = np.insert(content, np.append(offsets, [len(content)] * 8), ord(" "))
+    in_word = (spaced != ord(" ")) & (spaced - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    hashes = chained(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"), lengths.view(np.uint64))
+    longer, done = np.flatnonzero(lengths > 8), 8
+    while len(longer):
+        left = lengths[longer] - done
+        hashes[longer] = chained(hashes[longer], eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip"))
+        longer, done = longer[left > 8], done + 8
+    return chained(hashes, hashes), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
+def _shingles(content: np.ndarray, offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle of some texts, repeats included, and their number in each text."""
+    words, n_words = _words(content, offsets)
+    if shingle_words == 1:
+        return words, n_words
+    texts = np.repeat(np.arange(len(n_words), dtype=np.int32), n_words)
     hashes, whole = words.copy(), np.ones(len(words), bool)
     for step in range(1, shingle_words):
-        whole[:-step], whole[-step:] = rows[:-step] == rows[step:], False
+        whole[:-step], whole[-step:] = texts[:-step] == texts[step:], False
         np.copyto(hashes[:-step], chained(hashes[:-step], words[step:]), where=whole[:-step])
-    wanted = whole | run_starts(rows)
-    return hashes[wanted], rows[wanted]
+    return hashes[whole | run_starts(texts)], np.maximum(n_words - shingle_words + 1, n_words > 0)
+
+
+def _describe(lot: pa.RecordBatch, shingle_words: int, by_line: bool) -> tuple[np.ndarray, np.ndarray, tuple]:
+    sets, (content, offsets) = lot.drop_columns("text"), from_blobs(pc.ascii_lower(lot["text"].fill_null("")), np.uint8)
+    if by_line:
+        breaks = np.flatnonzero(content == ord("\n"))
+        texts, lines = ranges(np.zeros(len(lot), np.int64), np.diff(np.searchsorted(breaks, offsets)) + 1)
+        sets, offsets = sets.take(texts).append_column("line", pa.array(lines)), np.sort(np.append(offsets, breaks))
+    parts = (offsets[part.start : part.stop + 1] for part in portions(np.diff(offsets)))
+    parts = (_shingles(content[own[0] : own[-1]], own - own[0], shingle_words) for own in parts)
+    shingles, n_shingles = map(np.concatenate, zip(*parts, strict=True))
+
+    hashes, order = sorted_with_order(shingles)
+    rows = np.repeat(np.arange(len(sets), dtype=np.min_scalar_type(len(sets))), n_shingles)[order]
+    is_first = run_starts(hashes, rows)
+    hashes, rows = hashes[is_first], rows[is_first]
+    set_ids = np.zeros(len(sets), np.uint64)
+    np.add.at(set_ids, rows, chained(hashes, hashes))
+    sets = sets.append_column("set_id", pa.array(set_ids.view(np.int64)))
+    sets = sets.append_column("size", pa.array(np.bincount(rows, minlength=len(sets))))
+    opens = run_starts(hashes)
+    return hashes[opens], _run_lengths(opens), (sets, rows, np.packbits(opens))
 
 
-def _describe(lot: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray, tuple]:
-    shingles, rows = _shingles(lot["text"], shingle_words)
-    hashes, tokens = dense_ranks(shingles)
-    members = np.sort(tokens << 16 | rows)
-    members = members[run_starts(members)]
-    tokens, rows = members >> 16, members & 0xFFFF
-    set_ids = np.zeros(len(lot), np.uint64)
-    np.add.at(set_ids, rows, chained(hashes, hashes)[tokens])
-    sets = lot.drop_columns("text").append_column("set_id", pa.array(set_ids.view(np.int64)))
-    sets = sets.append_column("size", pa.array(np.bincount(rows, minlength=len(lot))))
-    return hashes, np.bincount(tokens), (sets, rows.astype(np.uint16), np.packbits(run_starts(tokens)))
+def _run_lengths(opens: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(opens), append=len(opens))
 
 
 def _resolve(memo: tuple, ranks: np.ndarray, percent: int) -> pa.RecordBatch:
-    sets, rows, token_starts = memo
-    ranks = ranks[np.cumsum(np.unpackbits(token_starts, count=len(rows)), dtype=np.int64) - 1]
-    rows, ranks = rows[ranks > 0].astype(np.int64), ranks[ranks > 0]
-    n_shared = np.bincount(rows, minlength=len(sets))
-    may_match = 100 * n_shared >= percent * sets["size"].to_numpy()
-    wanted = may_match[rows]
-    distinct, tokens = dense_ranks(ranks[wanted])
-    in_order = np.sort(rows[wanted] << 32 | tokens) & 0xFFFFFFFF
-    return sets.append_column("tokens", to_blobs(distinct[in_order], offsets_of(n_shared * may_match)))
+    sets, rows, opens = memo
+    counts, shared = _run_lengths(np.unpackbits(opens, count=len(rows)).view(bool)), np.flatnonzero(ranks)
+    ranks, order = sorted_with_order(ranks[shared])
+    tokens, at = ranges(offsets_of(counts)[shared[order]], counts[shared[order]])
+    rows = rows[at].astype(np.int64)
+    n_shared, needed = np.bincount(rows, minlength=len(sets)), least_overlap(sets["size"].to_numpy(), percent)
+    may_match = n_shared >= np.maximum(needed, 1)
+    tokens = ranks[np.sort((rows << 32 | tokens)[may_match[rows]]) & 0xFFFFFFFF]
+    lengths = np.column_stack([n_shared - needed + 1, needed - 1]) * may_match[:, None]
+    in_prefix = np.repeat(np.tile([True, False], len(sets)), lengths.ravel())
+    suffixes, offsets = tokens[~in_prefix], offsets_of(lengths[:, 1])
+    bitmaps = parities(suffixes)[offsets]
+    return (
+        sets.append_column("prefix", to_blobs(tokens[in_prefix], offsets_of(lengths[:, 0])))
+        .append_column("suffix", to_blobs(suffixes, offsets))
+        .append_column("bitmap", pa.array(bitmaps[:-1] ^ bitmaps[1:]))
+    )

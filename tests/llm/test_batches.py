@@ -1,7 +1,9 @@
 import numpy as np
 import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 
-from aislewright.llm.batches import LOT_BYTES, from_blobs, lots, portions, to_blobs
+from aislewright.llm.batches import LOT_BYTES, from_blobs, lots, portions, sorted_with_order, to_blobs
 from aislewright.llm.steps import written
 
 
@@ -11,7 +13,7 @@ def test_lots_do_not_depend_on_where_batches_were_cut():
         assert [len(lot) for lot in lots(table.to_batches(rows_per_batch))] == [5, 5, 5]
 
 
-def test_lots_of_empty_rows_can_be_numbered_in_16_bits():
+def test_lots_of_empty_rows_are_bounded_too():
     assert [len(lot) for lot in lots(pa.table({"text": [""] * 70_000}).to_batches(9_000))] == [65_536, 4_464]
 
 
@@ -26,6 +28,12 @@ def test_blobs_round_trip_from_a_slice():
     assert (values.tolist(), offsets.tolist()) == ([2, 3, 4], [0, 0, 3])
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_the_packed_sort_is_a_stable_sort(values):
+    ordered, order = sorted_with_order(np.array(values, np.uint64))
+    assert list(zip(ordered.tolist(), order.tolist(), strict=True)) == sorted((v, n) for n, v in enumerate(values))
+
+
 def test_portions_cover_all_items():
     assert [(part.start, part.stop) for part in portions(np.array([3, 3, 20, 0, 1]), 5)] == [(0, 2), (2, 3), (3, 5)]
 

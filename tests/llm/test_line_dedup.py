@@ -18,7 +18,9 @@ def test_removals_equal_brute_force(spread_out):
     )
     rows = [*enumerate(texts), *odd_rows()]
     found = line_report(documents(spread_out, rows), sets_per_chunk=8)
-    assert tuples_of(found, *COLUMNS) == ordered(without_repeated_lines(in_order(spread_out, rows), 80))
+    distinct = in_order(spread_out, rows)
+    results = dict(zip(distinct, without_repeated_lines(distinct, 80), strict=True))
+    assert tuples_of(found, *COLUMNS) == ordered(results[row] for row in rows)
 
 
 def test_a_line_goes_even_if_the_line_it_repeats_goes_too(spark):
