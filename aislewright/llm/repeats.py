@@ -26,11 +26,14 @@ from aislewright.llm.rarity import with_token_ranks
 from aislewright.llm.steps import written
 from aislewright.llm.suffix_arrays import fragments, maximal_repeats
 from aislewright.operators.keyed import lookup
+from aislewright.operators.url_screen import screened
 from aislewright.sources.scratch import scratch_path, scratch_scope
 
 FRAGMENTS_PER_TASK = 40_000
 
-_FRAGMENTS = "doc_id BIGINT, id BIGINT, version BIGINT, start BIGINT, lead INT, content BINARY"
+_FRAGMENT = ["core", "digest"]
+_FIRST_PLACE = "min(struct(id, version, start))"
+_COPIES = "doc_id BIGINT, id BIGINT, version BIGINT, start BIGINT, lead INT, content BINARY"
 _OCCURRENCES = "id BIGINT, version BIGINT, start BIGINT, repeat BIGINT, offset BIGINT, length BIGINT, is_first BOOLEAN"
 _REMOVALS = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
@@ -46,21 +49,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, fragments_per_task: in
     """
     path = scratch_path(docs.sparkSession, "repeats")
     with scratch_scope(docs.sparkSession):
-        copies, distinct = _repeated_fragments(docs, min_bytes, fragments_per_task)
+        copies, distinct, occurrences = _find_repeats(docs, min_bytes, fragments_per_task)
         # All copies of a fragment hold the same repeats, so the first speaks for them and the others go whole.
         statement = """
             SELECT id, version, collect_list(struct(start, end)) AS spans
             FROM (
                 SELECT id, version, start + offset AS start, start + offset + length AS end
                 FROM @occurrences WHERE NOT is_first
-                UNION
+                UNION ALL
                 SELECT id, version, start, start + length
                 FROM @copies LEFT ANTI JOIN @distinct USING (id, version, start))
             GROUP BY id, version
             """
-        occurrences = _occurrences(distinct, min_bytes)
         removals = written(sql(statement, occurrences=occurrences, copies=copies, distinct=distinct), path)
-    return _texts(docs).join(removals, KEY, "left").drop(*KEY).mapInArrow(_cut_out, _REMOVALS)
+    return _texts(docs).join(removals.hint("shuffle_hash"), KEY, "left").drop(*KEY).mapInArrow(_cut_out, _REMOVALS)
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
@@ -70,10 +72,10 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int
     occurrences are joined here, so a passage ends where it would lose an occurrence, or where a part of it gains one.
     Odd rows are treated as in ``remove_repeats``, but a repeated row occurs once.
     """
-    copies, distinct = _repeated_fragments(docs, min_bytes, fragments_per_task)
-    inside = _occurrences(distinct, min_bytes).join(distinct.select(*KEY, "start", "digest"), [*KEY, "start"])
-    whole = distinct.where("copies > 1").selectExpr("digest", "xxhash64(content) AS repeat", "0L AS offset", "length")
-    pieces = lookup(copies.drop("length"), union([inside.select(whole.columns), whole]), ["digest"], "version", "inner")
+    copies, distinct, occurrences = _find_repeats(docs, min_bytes, fragments_per_task)
+    inside = occurrences.join(distinct.select(*KEY, "start", *_FRAGMENT), [*KEY, "start"])
+    whole = distinct.where("copies > 1").selectExpr(*_FRAGMENT, "digest AS repeat", "0L AS offset", "length")
+    pieces = lookup(copies.drop("length"), union([inside.select(whole.columns), whole]), _FRAGMENT, "version", "inner")
     pieces = written(pieces.selectExpr("repeat", "doc_id", *KEY, "start + offset AS start", "length").distinct())
     pieces = lookup(pieces, grouped(pieces, ["repeat"], origin="min(start)"), ["repeat"], spread_by="version")
     layouts = grouped(pieces, ["repeat"], layout="bit_xor(xxhash64(version, start - origin))", n_occurrences="count(*)")
@@ -99,8 +101,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", *KEY_COLUMNS, "CAST(nvl(text, '') AS BINARY) AS text")
 
 
-def _repeated_fragments(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Every copy of a fragment whose anchor repeats, and the distinct ones at their first place.
+def _find_repeats(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every copy of a fragment whose anchor repeats, the distinct ones at their first place, and their repeats.
 
     ``lead`` is the anchor's offset in a fragment, whose windows start from ``near`` to ``far`` bytes before it. Its
     ``core`` is a hash of the bytes that all such windows have in common, at first just the anchor. No core has more
@@ -111,29 +113,22 @@ def _repeated_fragments(docs: DataFrame, min_bytes: int, fragments_per_task: int
     anchor_bytes = min(32, max(8, min_bytes // 2))
     sizes = {"min_bytes": min_bytes, "anchor_bytes": anchor_bytes}
     describe, resolve = partial(_anchors, **sizes), partial(_with_repeated_anchor, **sizes)
-    found = with_token_ranks(_texts(docs), KEY, describe, resolve, _FRAGMENTS)
+    found = with_token_ranks(_texts(docs), KEY, describe, resolve, _COPIES)
     found = add(found, near="0", far=str(min_bytes - anchor_bytes))
     core = f"xxhash64(near, far, substring(content, lead - near + 1, {min_bytes} - far + near))"
-    all_copies, all_distinct = [], []
+    settled = []
     while True:
-        copies = written(add(found, core=core, digest="xxhash64(near, far, content)", length="bigint(length(content))"))
-        distinct = grouped(
-            copies,
-            ["digest"],
-            core="min(core)",
-            length="min(length)",
-            content="first(content)",
-            first="min(struct(id, version, start))",
-            copies="count(*)",
-        )
+        copies = written(add(found, core=core, digest="xxhash64(content)", length="bigint(length(content))"))
+        distinct = grouped(copies, [*_FRAGMENT, "length"], first=_FIRST_PLACE, copies="count(*)")
         distinct = written(distinct.selectExpr("* EXCEPT (first)", "first.*"))
-        crowded = written(grouped(distinct, ["core"], n="count(*)").where(f"n > {fragments_per_task}"))
-        if crowded.isEmpty():
-            return union([*all_copies, copies]), union([*all_distinct, distinct])
-        copies, distinct = (lookup(rows, crowded, ["core"], spread_by="version") for rows in (copies, distinct))
-        all_copies.append(copies.where("n IS NULL").drop("n"))
-        all_distinct.append(distinct.where("n IS NULL").drop("n"))
-        found = _halved(copies.where("n IS NOT NULL"), min_bytes)
+        mixed = written(grouped(distinct, ["core"], n="count(*)").where("n > 1"))
+        if (crowded := mixed.where(f"n > {fragments_per_task}")).isEmpty():
+            copies, distinct, mixed = map(union, zip(*settled, (copies, distinct, mixed), strict=True))
+            return copies, distinct, _occurrences(screened(copies, mixed, "core", mixed.count()), min_bytes)
+        crowded = written(crowded.select("core"))
+        others = (lookup(rows, crowded, ["core"], "version", "left_anti") for rows in (copies, distinct))
+        settled.append((*others, mixed))
+        found = _halved(lookup(copies, crowded, ["core"], "version", "left_semi"), min_bytes)
 
 
 def _halved(copies: DataFrame, min_bytes: int) -> DataFrame:
@@ -171,10 +166,11 @@ def _with_repeated_anchor(lot: pa.RecordBatch, ranks: np.ndarray, min_bytes: int
     return found.append_column("content", pa.array(pieces, pa.binary()))
 
 
-def _occurrences(distinct: DataFrame, min_bytes: int) -> DataFrame:
+def _occurrences(copies: DataFrame, min_bytes: int) -> DataFrame:
     """Each maximal repeat at its ``offset`` in each distinct fragment; ``is_first`` marks its earliest place."""
-    by_core = distinct.repartition("core").sortWithinPartitions("core").select("core", *KEY, "start", "content")
-    return by_core.mapInArrow(partial(_scan, min_bytes=min_bytes), _OCCURRENCES)
+    distinct = grouped(copies, _FRAGMENT, first=_FIRST_PLACE, content="first(content)")
+    by_core = distinct.select("core", "first.*", "content").repartition("core").sortWithinPartitions("core")
+    return written(by_core.mapInArrow(partial(_scan, min_bytes=min_bytes), _OCCURRENCES))
 
 
 def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
