@@ -182,7 +182,7 @@ def _total(weights: str) -> str:
 
 
 def _blocks(bits: str) -> str:
-    blocks = (f"shiftrightunsigned({bits}, {start}) & {2 ** (end - start) - 1}" for start, end in pairwise(_BLOCK_EDGES))
+    blocks = (f"shiftright({bits}, {start}) & {2 ** (end - start) - 1}" for start, end in pairwise(_BLOCK_EDGES))
     return f"array({listed(blocks)})"
 
 

@@ -16,13 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from aislewright.frames import sql
-from aislewright.llm.batches import from_blobs, lots, offsets_of, ranges, run_starts
+from aislewright.frames import listed, sql
+from aislewright.functions.expressions import quoted
+from aislewright.llm.batches import from_blobs, lots, ranges, run_starts
 
 # With ``passages``, this bounds the model that is collected and broadcast: about 1.5 MB per language by default.
 MAX_LANGUAGES = 256
 
 _PASSAGE_CHARS = 128
+# Rows are thinned to about this many per wanted passage as they are read, before any is shuffled.
+_ROWS_PER_PASSAGE = 2
 # Texts are parsed in stretches of this many bytes, side by side. Each opens a new phrase, in every language alike.
 _STRETCH_BYTES = 256
 _SPACE = ord(" ")
@@ -35,30 +38,34 @@ def learn_languages(labelled: DataFrame, passages: int = 512) -> dict[str, str]:
     The sample is bounded: ``passages`` documents per language are drawn by hash, and from them as many distinct
     passages of 128 characters. Rows without a language or a letter teach nothing, and an empty table gives no language.
     """
+    labelled = labelled.where("lang IS NOT NULL").selectExpr("doc_id", "text", "CAST(lang AS STRING) AS lang")
+    labelled = labelled.where(r"text RLIKE '\\p{L}'")
+    sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    if not sizes:
+        return {}
+    strides = listed(f"{quoted(lang)}, {max(size // (_ROWS_PER_PASSAGE * passages), 1)}L" for lang, size in sizes)
+    # Every document gives one passage, starting in its middle, before any gives a second.
     references = sql(
-        rf"""
+        f"""
         WITH drawn AS (
-            SELECT lang, text, row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id, text)) AS n
-            FROM @labelled WHERE lang IS NOT NULL AND text RLIKE '\\p{{L}}'),
-        cut AS (
-            SELECT lang, passage, min(turn) AS turn
-            FROM drawn
-            LATERAL VIEW posexplode(regexp_extract_all(text, '(?s).{{1,{_PASSAGE_CHARS}}}', 0)) AS place, passage
-            -- Every document gives one passage, starting in its middle, before any gives a second.
-            LATERAL VIEW explode(array(abs(place - length(text) DIV {2 * _PASSAGE_CHARS}))) AS turn
+            SELECT lang, regexp_extract_all(make_valid_utf8(text), '(?s).{{1,{_PASSAGE_CHARS}}}', 0) AS cuts,
+                row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id, text)) AS n
+            FROM @labelled WHERE pmod(xxhash64(doc_id, text), map({strides})[lang]) = 0),
+        offered AS (
+            SELECT lang, passage, min(abs(place - size(cuts) DIV 2)) AS turn
+            FROM drawn LATERAL VIEW posexplode(cuts) AS place, passage
             WHERE n <= {passages}
             GROUP BY lang, passage)
         SELECT lang, array_join(sort_array(collect_list(passage)), ' ') AS reference
-        FROM (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY turn, xxhash64(passage)) AS n FROM cut)
+        FROM (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY turn, xxhash64(passage)) AS n FROM offered)
         WHERE n <= {passages}
         GROUP BY lang
         """,
-        labelled=labelled.selectExpr("doc_id", "make_valid_utf8(text) AS text", "CAST(lang AS STRING) AS lang"),
+        labelled=labelled,
     )
-    rows = references.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    return dict(rows)
+    return dict(sorted(references.collect()))
 
 
 def identify_languages(docs: DataFrame, references: Mapping[str, str]) -> DataFrame:

@@ -46,7 +46,7 @@ DEFAULT_RULES = BlockRules()
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> DataFrame:
-    """Return for each of the ``pages`` (page_id, url, html): page_id, url, the ``blocks`` of its main text, and ``text``.
+    """Return for each of the ``pages`` (page_id, url, html): page_id, url, its main ``text`` and its ``blocks``.
 
     Blocks that the markup calls menus, footers, adverts, comments and the like are left out first. Where a page marks
     an article or a main part with prose in it, the rest is bad, and the edges of that part count as good neighbours.
@@ -71,7 +71,10 @@ def _cut_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _own_label(rules: BlockRules) -> str:
-    """The first pass: 'g' good, 'b' bad, 'n' nearly good or 's' short. In an article only links make a block bad."""
+    """The first pass: 'g' good, 'b' bad, 'n' nearly good, 's' short or 'h' a heading.
+
+    In a marked part only links make a block bad, and an article may have twice as many as other text.
+    """
     is_stop_word = f"word IN ({listed(map(quoted, sorted(rules.stop_words)))})" if rules.stop_words else "false"
     words = "split(lower(block.text), '[,.;:!?]? ')"
     stop_density = let("words", words, f"size(filter(words, word -> {is_stop_word})) / size(words)")
@@ -80,9 +83,10 @@ def _own_label(rules: BlockRules) -> str:
         WHEN density >= {rules.low_stop_density} OR length(block.text) > {rules.long_above} THEN 'n'
         WHEN block.zone = {UNMARKED} THEN 'b'
         ELSE 's' END"""
+    link_density = f"{rules.max_link_density} * IF(block.zone = {ARTICLE}, 2, 1)"
     return f"""CASE
         WHEN block.is_heading AND block.zone = {ARTICLE} THEN 'n'
-        WHEN block.link_chars > {rules.max_link_density} * IF(block.zone = {ARTICLE}, 2, 1) * length(block.text) THEN 'b'
+        WHEN block.link_chars > {link_density} * length(block.text) THEN 'b'
         WHEN block.is_heading THEN 'h'
         WHEN length(block.text) < {rules.short_below} THEN 's'
         ELSE {let("density", stop_density, by_stop_words)} END"""

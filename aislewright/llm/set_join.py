@@ -169,7 +169,7 @@ def _candidates(
     span = int(entries["size"].max()) + 1
     by_size, order = sorted_with_order(lists * span + entries["size"])
     entries, side, lists = entries.take(order), sides[order], lists[order]
-    size, position, previous, bitmap = (entries[name].astype(int) for name in ("size", "position", "previous", "bitmap"))
+    size, position, previous, bitmap = (entries[key].astype(int) for key in ("size", "position", "previous", "bitmap"))
     # Length filter, tightened by position: what is left of the shorter set limits the size of the longer one.
     longest = np.clip((size - position) * (100 + percent) // percent - size, 0, span - 1)
     following = np.arange(1, len(order) + 1)

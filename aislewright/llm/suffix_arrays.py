@@ -90,7 +90,11 @@ def _diverse_suffixes(content: np.ndarray, offsets: np.ndarray, min_bytes: int)
     and a collision only keeps a few suffixes more.
     """
     texts, positions = ranges(offsets[:-1], np.maximum(np.diff(offsets) - min_bytes + 1, 0))
-    by_window = np.sort(window_hashes(content, min_bytes)[positions] >> 32 << 32 | np.arange(len(texts), dtype="u8"))
+    hashes = np.empty(len(content), np.uint32)
+    for first in range(0, len(content), _WINDOWS_AT_ONCE):
+        some = window_hashes(content[first : first + _WINDOWS_AT_ONCE + min_bytes - 1], min_bytes)
+        hashes[first : first + len(some)] = some >> 32
+    by_window = np.sort(hashes[positions].astype(np.uint64) << 32 | np.arange(len(texts), dtype=np.uint64))
     order = (by_window & 0xFFFFFFFF).astype(np.int64)
     opens = run_starts(by_window >> 32)
     changes = run_starts(_bytes_before(content, offsets, positions, texts)[order]) & ~opens

@@ -34,7 +34,8 @@ def test_the_automaton_parses_like_substring_search(reference, texts):
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     texts = ["The garden!", "DIE KINDER", "дети в саду", "the garden " * 500 + "die Kinder " * 9000, None, "", "12 ?!"]
-    found = tuples_of(identify_languages(documents(spark, enumerate(texts)), REFERENCES), "doc_id", "lang_pred", "score")
+    predicted = identify_languages(documents(spark, enumerate(texts)), REFERENCES)
+    found = tuples_of(predicted, "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found] == ["en", "de", "ru", "de", "und", "und", "und"]
     assert all(0.5 < score <= 1 for _, _, score in found[:4]) and not any(score for _, _, score in found[4:])
 
@@ -45,7 +46,7 @@ def test_ties_go_to_the_first_name(spark):
 
 
 def test_the_sample_is_bounded_and_skips_useless_rows(spark):
-    rows = [(n, clean_prose(n, 500), "xx") for n in range(30)] + [(None, None, "yy"), (1, "42", "yy"), (2, "a", None)]
+    rows = [(n, clean_prose(n, 500), "xx") for n in range(90)] + [(None, None, "yy"), (1, "42", "yy"), (2, "a", None)]
     references = learn_languages(documents(spark, rows, LABELLED), passages=10)
     assert list(references) == ["xx"] and 1200 < len(references["xx"]) < 10 * 129
 

@@ -73,7 +73,8 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark):
     passage, other = clean_prose(1, 200)[:700], clean_prose(2)[:150]
     rows = [(1, f"A{passage}B"), (2, f"CC{passage}D{passage}E"), (3, other), (4, other), (4, other), (5, None)]
     groups = repeat_groups(documents(spark, rows))
-    assert tuples_of(groups, "doc_id", "start", "length", "n_occurrences", "count(*) OVER (PARTITION BY repeat_id)") == [
+    group_size = "count(*) OVER (PARTITION BY repeat_id)"
+    assert tuples_of(groups, "doc_id", "start", "length", "n_occurrences", group_size) == [
         (1, 1, 700, 3, 3),
         (2, 2, 700, 3, 3),
         (2, 703, 700, 3, 3),
