@@ -1,10 +1,10 @@
-"""Cut CSV text that is held in a column into records and cells.
+"""Cut CSV text that is held in a column into records and cells, and put records together.
 
 Spark's CSV source reads only files and cannot number records, and ``from_csv`` takes one record of a known layout.
 Snapshots differ in layout from file to file, so they are cut with regular expressions instead.
 """
 
-from aislewright.functions.expressions import quoted
+from aislewright.functions.expressions import let, quoted
 from aislewright.functions.text import matches
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
@@ -33,3 +33,15 @@ def unquoted(cell: str) -> str:
     """The text that ``cell`` stands for."""
     inner = f"regexp_replace({cell}, {quoted(_QUOTED_PART)}, '$1')"
     return f"""IF(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
+
+
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted cell, so that the record goes on."""
+    return matches(line, rf"(?:{_CELL},)*+{_OPEN_QUOTE}")
+
+
+def record_of(texts: str) -> str:
+    """An array of texts as one record. Null is an empty cell; empty text is quoted, and so is a record of one null."""
+    in_quotes = """concat('"', replace(text, '"', '""'), '"')"""
+    cell = rf"""CASE WHEN text IS NULL THEN '' WHEN text RLIKE '^$|[",\r\n\uFEFF]' THEN {in_quotes} ELSE text END"""
+    return let("line", f"array_join(transform({texts}, text -> {cell}), ',')", """IF(line = '', '""', line)""")

@@ -79,7 +79,7 @@ def first(selector: str, part: Part = TEXT) -> Part:
     paths = _paths(selector)
 
     def read(pages: Pages, scopes: np.ndarray) -> pa.Array:
-        offsets, elements = pages.find(paths, scopes)
+        offsets, elements = pages.find(paths, scopes, first_only=True)
         has_any = np.diff(offsets) > 0
         return part.read(pages, elements[offsets[:-1][has_any]]).take(pa.array(has_any.cumsum() - 1, mask=~has_any))
 
@@ -104,15 +104,23 @@ def read_parts(pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
 
     # Spark would copy a deterministic function into every filter on its result, and so read each page again.
     parse = F.arrow_udf(page_parts, from_arrow_type(whole.type)).asNondeterministic()
-    return _on_all_cores(pages).withColumn("parts", parse("html")).selectExpr("* EXCEPT (html, parts)", "parts.*")
+    return on_all_cores(pages).withColumn("parts", parse("html")).selectExpr("* EXCEPT (html, parts)", "parts.*")
+
+
+def on_all_cores(pages: DataFrame) -> DataFrame:
+    """Spread an input that is too small for Spark to split: reading pages costs far more than moving them."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores) if estimated_bytes(pages) < cores * _SMALLEST_SPLIT_BYTES else pages
 
 
 def title(html: str) -> str:
     """The text of the first title element, empty if there is none, for searching plain ASCII words in.
 
-    This stays in the JVM, so that refusal pages are sorted out before any page goes to Python.
+    This stays in the JVM, so that refusal pages are sorted out before any page goes to Python. The title of a picture
+    or in a template is not the page's.
     """
-    other_markup = markup.markup_pattern(tag for tag in markup.RAW_TEXT_TAGS if tag != "title")
+    other_markup = markup.markup_pattern(tag for tag in (*markup.RAW_TEXT_TAGS, "template") if tag != "title")
+    other_markup = rf"<svg(?=[\s>]){markup.ATTRIBUTES}(?<!/)>{markup.raw_text('svg')}|{other_markup}"
     element = (
         rf"(?i)\A(?:[^<]++|(?!<title[\s/>])(?:{other_markup}|<))*+"
         rf"<title{markup.ATTRIBUTES}>({markup.raw_text('title')})"
@@ -142,9 +150,3 @@ def _lots(htmls: pa.Array) -> Iterator[Pages]:
     contents = htmls.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     for lot in np.array_split(contents, htmls.nbytes // _BYTES_AT_ONCE + 1):
         yield Pages(content.decode(errors="replace") for content in lot)
-
-
-def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread an input that is too small for Spark to split: reading pages costs far more than moving them."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if estimated_bytes(pages) < cores * _SMALLEST_SPLIT_BYTES else pages

@@ -1,7 +1,8 @@
 """Strict JSON reading on top of Spark's parsers.
 
 Spark stops at the end of the first value, so it takes '{"a": 1} rest' for valid. Both readers here therefore parse
-the text as the first entry of a list, and accept it only if the entry that they put after it is found too.
+the text as the first entry of a list, and accept it only if the second is the mark that they put after it. The mark
+holds a hash of the text, so no text can bring its own.
 """
 
 from collections.abc import Iterable
@@ -11,14 +12,14 @@ from aislewright.functions.expressions import let, quoted
 _END_KEY = "end_of_text"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-# Lists and objects nested deeper than this keep their content but get Spark's spacing.
-_VERBATIM_DEPTH = 8
+# The next member of a valid object, unless it is a list or an object. A value that is no string is captured.
+_PLAIN_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++))"
+_TOKEN = rf'{_STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
 
 
 def parse_value(text: str) -> str:
     """``text`` as a variant; null unless it is exactly one valid JSON value."""
-    complete = f"try_variant_get(pair, '$[1].{_END_KEY}', 'boolean')"
+    complete = f"try_variant_get(pair, '$[1].{_END_KEY}', 'string') = {_mark(text)}"
     return let("pair", f"try_parse_json({_with_end_mark(text)})", f"IF({complete}, variant_get(pair, '$[0]'), NULL)")
 
 
@@ -37,21 +38,29 @@ def parse_object(text: str) -> str:
     pair = f"from_json({_with_end_mark(text)}, 'array<map<string, string>>', {_STRICT})"
     members = let(
         "literals",
-        f"regexp_extract_all({text}, {quoted(_member_pattern())}, 1)",
+        let(
+            "plain",
+            f"regexp_extract_all({text}, {quoted(_PLAIN_MEMBER)}, 1)",
+            f"IF(size(plain) < size(pair[0]), {_nested_literals(text)}, plain)",
+        ),
         """named_struct(
             'keys', reverse(map_keys(pair[0])),
             'texts', reverse(zip_with(map_values(pair[0]), literals,
                 (parsed, literal) -> IF(parsed IS NOT NULL AND literal <> '', literal, parsed))),
             'literals', reverse(zip_with(map_keys(pair[0]), literals, (key, literal) -> coalesce(literal, ''))))""",
     )
-    complete = f"get(pair, 0) IS NOT NULL AND map_contains_key(get(pair, 1), '{_END_KEY}')"
+    complete = f"get(pair, 0) IS NOT NULL AND try_element_at(get(pair, 1), '{_END_KEY}') = {_mark(text)}"
     return let("pair", pair, f"IF({complete}, {members}, NULL)")
 
 
 def member_texts(members: str, keys: Iterable[str]) -> str:
     """The array of texts under ``keys`` in a ``parse_object`` result; null where a key is absent or its value null."""
-    wanted = ", ".join(map(quoted, keys))
-    return f"transform(array({wanted}), key -> get({members}.texts, {_index(members, 'key')}))"
+    return texts_under(members, f"array({', '.join(map(quoted, keys))})")
+
+
+def texts_under(members: str, keys: str) -> str:
+    """As ``member_texts``, where ``keys`` is an expression for an array."""
+    return f"transform({keys}, key -> get({members}.texts, {_index(members, 'key')}))"
 
 
 def member_is_string(members: str, key: str) -> str:
@@ -63,13 +72,22 @@ def _index(members: str, key: str) -> str:
     return f"INT(array_position({members}.keys, {key})) - 1"
 
 
-def _with_end_mark(text: str) -> str:
-    return f"""concat('[', {text}, ', {{"{_END_KEY}": true}}]')"""
+def _mark(text: str) -> str:
+    return f"STRING(xxhash64({text}))"
 
 
-def _member_pattern() -> str:
-    """Match the next member of a valid object and capture its value unless that is a string."""
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    return rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++|{nested}))"
+def _with_end_mark(text: str) -> str:
+    return f"""concat('[', {text}, ', {{"{_END_KEY}": "', {_mark(text)}, '"}}]')"""
+
+
+def _nested_literals(text: str) -> str:
+    """The values of a valid object as written, empty for strings. They lie between the colons and commas of depth 1."""
+    scanned = """aggregate(tokens, named_struct('n', 1, 'depth', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
+        (scan, token) -> named_struct(
+            'n', scan.n + 1,
+            'depth', scan.depth + INT(token IN ('[', '{')) - INT(token IN (']', '}')),
+            'cuts', IF(scan.depth = 1 AND token IN (':', ',', '}'), array_append(scan.cuts, scan.n), scan.cuts)))"""
+    value = r"btrim(array_join(slice(tokens, cuts[n] + 1, cuts[n + 1] - cuts[n] - 1), ''), ' \t\r\n')"
+    literal = let("value", value, """IF(startswith(value, '"'), '', value)""")
+    values = let("cuts", f"{scanned}.cuts", f"transform(sequence(0, size(cuts) - 2, 2), n -> {literal})")
+    return let("tokens", f"regexp_extract_all({text}, {quoted(_TOKEN)}, 0)", values)

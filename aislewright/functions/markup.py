@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 from html.entities import html5
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import attrgetter, contains, eq, getitem
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 Test = tuple[str, str, str, str]
 
 ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-RAW_TEXT_TAGS = ("script", "title", "style", "textarea", "noscript", "iframe", "template")
+RAW_TEXT_TAGS = ("script", "title", "style", "textarea", "noscript", "iframe")
 
 
 def raw_text(tag: str) -> str:
@@ -40,12 +40,14 @@ _FLAGS = re.IGNORECASE | re.ASCII
 _MARKUP = re.compile(f"({markup_pattern(RAW_TEXT_TAGS)})", _FLAGS)
 _TAG = re.compile(rf"<(/?[a-z][^\s/>]*+)({ATTRIBUTES})>", _FLAGS)
 _RAW_CONTENT = re.compile(rf"<(?P<tag>[a-z]+){ATTRIBUTES}>({raw_text('(?P=tag)')})", _FLAGS)
+# Where these elements end depends on what is around or inside them.
+_NEEDS_CONTEXT = re.compile(rf"<(?=[a-z]{{5}})(?:template|(?:{'|'.join(RAW_TEXT_TAGS)}){ATTRIBUTES}(?<=/)>)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
 # Python refuses to convert thousands of digits; browsers show such an entity as the replacement character.
 _OVERLONG_ENTITY = re.compile("&#[0-9]{1000,}")
 
-_CHILDLESS = {*"area base br col embed hr img input link meta param source track wbr".split(), *RAW_TEXT_TAGS}
+_CHILDLESS = {*"area base br col embed hr img input link meta param source template track wbr".split(), *RAW_TEXT_TAGS}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _TABLE_PARTS = {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _BLOCKS = _HEADINGS.union(
@@ -62,8 +64,7 @@ _IMPLIED_ENDS = (
     (_TABLE_PARTS, {"td", "th", "caption"}, {"table"}),
     (_TABLE_PARTS - {"td", "th"}, {"tr"}, {"table"}),
 )
-# As in browsers, elements nested deeper than this become siblings.
-_MAX_DEPTH = 512
+_FOREIGN = {"svg": 1, "math": 1, "/svg": -1, "/math": -1}
 _PAGE = "#page"
 
 
@@ -78,33 +79,83 @@ def _attributes(tag: str) -> dict[str, str]:
     return found
 
 
+def _split(html: str) -> list[str]:
+    """Text and markup in turn. A template is one piece with all those inside it, and '/>' ends an element in SVG."""
+    if not _NEEDS_CONTEXT.search(html):
+        return _MARKUP.split(html)
+    cuts, at, foreign, templates = [0], 0, 0, 0
+    while markup := _MARKUP.search(html, at):
+        tag = _TAG.match(html, markup.start())
+        name = tag[1].lower() if tag else ""
+        if not templates:
+            cuts.append(markup.start())
+        is_empty = foreign and tag and tag[2].endswith("/")
+        at = tag.end() if is_empty else markup.end()
+        if not (is_empty or (name in _FOREIGN and tag[2].endswith("/"))):
+            foreign = 0 if name.removeprefix("/") in _BLOCKS else max(foreign + _FOREIGN.get(name, 0), 0)
+            templates = max(templates + (name == "template") - (name == "/template"), 0)
+        if not templates:
+            cuts.append(at)
+    return [html[start:end] for start, end in pairwise(cuts + [len(html)] * (2 if templates else 1))]
+
+
+class _OpenElement:
+    """An element with all that enclose it. Pages of one layout share these."""
+
+    __slots__ = ("_children", "_nearest", "entered", "name", "parent", "resumed")
+
+    def __init__(self, name: str, parent: "_OpenElement | None" = None):
+        self.name, self.parent, self._children, self._nearest = name, parent, {}, {}
+        level = parent.entered.depth if parent else 0
+        self.entered, self.resumed = _Nesting(self, level, level + 1), _Nesting(self, level + 1, level + 1)
+
+    def child(self, name: str) -> "_OpenElement":
+        """The element of that name inside this one."""
+        if name not in self._children:
+            self._children[name] = _OpenElement(name, self)
+        return self._children[name]
+
+    def nearest(self, names: frozenset[str]) -> "_OpenElement":
+        """The innermost open element with one of the names, or else the page. No stretch is searched twice."""
+        element, passed = self, []
+        while element.parent and element.name not in names and names not in element._nearest:
+            passed.append(element)
+            element = element.parent
+        found = element._nearest.get(names, element)
+        for element in passed:
+            element._nearest[names] = found
+        return found
+
+
 class _Nesting(dict):
-    """The elements that are open after a tag, of which the first ``kept`` were open before it.
+    """The innermost element after a tag, how many are open, and how many of those were open before the tag.
 
     Looking up the name of the next tag gives the next nesting. A shop's pages share a few layouts, so nearly every
     such step has been worked out before.
     """
 
-    __slots__ = ("depths", "known", "names")
+    __slots__ = ("depth", "depths", "innermost")
 
-    def __init__(self, names: tuple[str, ...], kept: int, known: dict):
-        self.names, self.depths, self.known = names, np.int16([kept, len(names)]).tobytes(), known
+    def __init__(self, innermost: _OpenElement, kept: int, depth: int):
+        self.innermost, self.depth, self.depths = innermost, depth, np.int32([kept, depth]).tobytes()
 
     def __missing__(self, tag: str) -> "_Nesting":
-        name, names = tag.removeprefix("/"), () if tag == _PAGE else self.names
+        name, element = tag.removeprefix("/"), self.innermost
         if name == tag:
             ends = [(closed, walls) for openers, closed, walls in _IMPLIED_ENDS if name in openers]
         else:
             walls = {"table"} if name in _BLOCKS or name in _TABLE_PARTS or name in ("a", "button") else _BLOCKS
             ends = [(_HEADINGS if name in _HEADINGS else {name}, walls | {"ul", "ol"} if name == "li" else walls)]
         for closed, walls in ends:
-            depth = max((at for at, other in enumerate(names) if other in closed or other in walls), default=0)
-            names = names[:depth] if names[depth] in closed else names
-        kept = len(names)
-        if name and name == tag and name not in _CHILDLESS and (name not in _TABLE_PARTS or "table" in names):
-            kept = min(kept, _MAX_DEPTH)
-            names = (*names[:kept], name)
-        self[tag] = self.known.setdefault((names, kept), _Nesting(names, kept, self.known))
+            found = element.nearest(frozenset(closed | walls))
+            element = found.parent if found.name in closed else element
+        is_misplaced = name in _TABLE_PARTS and element.nearest(frozenset(["table"])).name != "table"
+        if tag == _PAGE:
+            self[tag] = element.nearest(frozenset()).entered
+        elif name and name == tag and name not in _CHILDLESS and not is_misplaced:
+            self[tag] = element.child(name).entered
+        else:
+            self[tag] = element.resumed
         return self[tag]
 
 
@@ -116,7 +167,7 @@ class Pages:
         pieces = []
         for html in (*htmls, None):
             pieces.append("")
-            pieces += _MARKUP.split(_OVERLONG_ENTITY.sub("&#65533", html or ""))
+            pieces += _split(_OVERLONG_ENTITY.sub("&#65533", html or ""))
         markup = pa.array(pieces[::2], pa.large_string()).dictionary_encode()
         self._texts, self._tags, self._tag_of = pieces[1::2], markup.dictionary.to_pylist(), markup.indices.to_numpy()
 
@@ -131,20 +182,33 @@ class Pages:
         self._levels, self._ends = _levels_and_ends(np.array(names, object)[self._tag_of].tolist())
         self.roots = self._places_of(self._tags_named[_PAGE])[:-1]
 
-    def find(self, paths: list[list[tuple[bool, Test]]], scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(
+        self, paths: list[list[tuple[bool, Test]]], scopes: np.ndarray, first_only: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The elements inside each scope that any path of (must be a child, test) steps leads to, in page order.
 
-        Return the offset at which each scope's elements begin, followed by their total, and the elements.
+        Return the offset at which each scope's elements begin, followed by their total, and the elements. With
+        ``first_only``, those after a scope's first may be left out.
         """
         size, found = len(self._ends), []
         for path in paths:
-            owners, elements = np.arange(len(scopes)), scopes
-            for is_child, test in path:
-                passing = self._passing(test)
-                outer, inner = _ranges(passing.searchsorted(elements + 1), passing.searchsorted(self._ends[elements]))
-                fits = self._levels[passing[inner]] == self._levels[elements[outer]] + 1 if is_child else slice(None)
-                owners, elements = owners[outer][fits], passing[inner][fits]
-            found.append(owners * size + elements)
+            as_child, passing = [is_child for is_child, _ in path], [self._passing(test) for _, test in path]
+            for step in range(len(path) - 1, 0, -1):
+                _, starts, stops = self._inside(passing[step - 1], passing[step], as_child[step])
+                passing[step - 1] = passing[step - 1][stops > starts]
+            # Every element now leads on, so one inside another adds nothing unless the next step wants children.
+            pairs = np.arange(len(scopes)) * size + scopes
+            for step, is_child in enumerate(as_child):
+                owners, elements = np.divmod(np.sort(pairs), size)
+                if step and not is_child:
+                    reach = np.maximum.accumulate(np.append(0, owners * size + self._ends[elements]))[:-1]
+                    owners, elements = (values[owners * size + elements >= reach] for values in (owners, elements))
+                ordered, starts, stops = self._inside(elements, passing[step], is_child)
+                if first_only and not any(as_child[step + 1 :]):
+                    stops = np.minimum(stops, starts + 1)
+                outer, inner = _ranges(starts, stops)
+                pairs = owners[outer] * size + ordered[inner]
+            found.append(pairs)
         pairs = np.sort(np.concatenate(found))
         owners, elements = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
         return owners.searchsorted(np.arange(len(scopes) + 1)), elements
@@ -169,6 +233,13 @@ class Pages:
         """Each element's decoded attributes by lower-case name."""
         return list(map(self._attributes_of, self._tag_of[elements].tolist()))
 
+    def _inside(self, outer: np.ndarray, inner: np.ndarray, as_child: bool) -> tuple[np.ndarray, ...]:
+        """Order ``inner`` so that those inside each ``outer`` are a range: (the order, the starts, the stops)."""
+        size = len(self._ends)
+        keys = np.sort(self._levels[inner] * size + inner) if as_child else inner
+        base = (self._levels[outer] + 1) * size if as_child else 0
+        return keys % size, keys.searchsorted(base + outer + 1), keys.searchsorted(base + self._ends[outer])
+
     def _attributes_of(self, tag: int) -> dict[str, str]:
         if tag not in self._attributes:
             self._attributes[tag] = _attributes(self._tags[tag])
@@ -194,13 +265,14 @@ class Pages:
 
 def _levels_and_ends(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each tag, how many elements enclose it, and the tag that closes its element, or itself if it opens none."""
-    nestings = accumulate(names, getitem, initial=_Nesting((), 0, {}))
-    kept, depth = np.frombuffer(b"".join(map(attrgetter("depths"), nestings)), np.int16).reshape(-1, 2)[1:].T
+    nestings = accumulate(names, getitem, initial=_OpenElement(_PAGE).entered)
+    kept, depth = np.frombuffer(b"".join(map(attrgetter("depths"), nestings)), np.int32).reshape(-1, 2)[1:].T
     starts = np.flatnonzero(depth[:-1] > kept[:-1])
     closers, levels = _ranges(kept[1:], depth[:-1])
     # On each level of nesting, elements open and close in turn; sorted by level, the two lists pair up.
-    ends = np.arange(len(names))
-    ends[starts[kept[starts].argsort(kind="stable")]] = closers[levels.astype(np.int16).argsort(kind="stable")] + 1
+    ends, narrow = np.arange(len(names)), np.min_scalar_type(depth.max())
+    opening, closing = (values.astype(narrow).argsort(kind="stable") for values in (kept[starts], levels))
+    ends[starts[opening]] = closers[closing] + 1
     return kept.astype(np.int64), ends
 
 

@@ -1,5 +1,7 @@
 """Finding elements in malformed pages. All markup here is made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,10 +41,17 @@ def read(part, *htmls):
         ("<p title='a > b' id = x>a</p><p id=xx>b</p><p ID=X>c</p>", "p[id=x]", ["a"]),
         ("<p title='id=x'>a</p><p id=y id=x>b</p><p id=&#120;>c</p>", "*[id=x]", ["c"]),
         ("<div><p>a</p><b><p>b</p></b></div>", "div > p", ["a"]),
+        ("<div><div><p>a</p></div><p>b</p></div>", "div > p", ["a", "b"]),
+        ("<svg><title/></svg><h1>Saw</h1>", "h1", ["Saw"]),
+        ("<h1><SVG><style type='a'/><svg/><title>icon</title><script /></svg>Saw</h1>", "h1", ["Saw"]),
+        ("<svg></svg><script src=a /><h1>Ghost</h1></script><h1>Saw</h1>", "h1", ["Saw"]),
+        ("<template><template></template><h1>Ghost</h1></template><h1>Saw</h1>", "h1", ["Saw"]),
+        ("<h1>Saw<template><!-- </template> --><h1>Ghost", "h1", ["Saw"]),
     ],
 )
 def test_elements_end_where_a_browser_ends_them(html, selector, texts):
     assert read(every(selector), html) == [texts]
+    assert read(first(selector), html) == (texts[:1] or [None])
 
 
 def test_attributes_are_decoded_but_query_strings_are_not():
@@ -66,6 +75,14 @@ def test_very_long_and_very_deep_pages_are_read_to_the_end():
     assert read(first("h1"), "<p>filler</p>" * 200_000 + "<h1>end</h1>", "<b>" * 5_000 + "<h1>end") == ["end", "end"]
 
 
+@pytest.mark.parametrize("depth", [700, 40_000])
+def test_unclosed_cards_nest_to_any_depth_in_linear_time(depth):
+    page = "".join(f"<div class=card><h3><a>{number}</a></h3>" for number in range(depth))
+    names, started = list(map(str, range(depth))), time.process_time()
+    assert read(every("div[class=card]", first("h3 a")), page) == read(every("div h3 > a"), page) == [names]
+    assert time.process_time() - started < 60
+
+
 _trees = st.recursive(
     st.sampled_from(["a", " b ", "&amp;", "<br>", "<!-- <div> -->", "<img class=x>"]),
     lambda inner: st.builds(
@@ -89,6 +106,7 @@ def test_well_formed_pages_agree_with_the_standard_parser(htmls):
 
 _SCRAPS = (
     "< > </ /> <!-- --> <! <? ' \" = & &# &#x ; <script </script <title <table> <tr <td> </td> <li <p <a <br é \0 9 x"
+    " <svg> </svg> <template> </template>"
 )
 
 
@@ -123,6 +141,7 @@ def test_title_is_the_first_real_title_element(spark):
         "<!-- <title>a</title> --><script>'<title>b</title>'</script><TITLE id=x> c\n d </title><title>e": "c d",
         "<meta content='<title>a</title>'><titles>b</titles>": "",
         "<title>Access&nbsp;&#x44;enied&#8195;&#52;03 &#8504; &eacute; R&D": "Access Denied 403 ? ? R&D",
+        "<svg><title>403</title><style/></svg><svg/><template><title>b</title></template><title>c</title>": "c",
         "<p>filler</p>" * 100_000 + "<title>late</title>": "late",
     }
     assert evaluate(spark, title("text"), cases) == list(cases.values())
