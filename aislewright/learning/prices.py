@@ -1,16 +1,22 @@
-"""Estimate a product's price from its name, brand, type, material and measures, by ridge regression on log prices."""
+"""Estimate a product's price from its name, brand, type, material and measures.
+
+A ridge regression on log prices weighs the measures and the commonest words. Every type, brand and material, however
+many there are, then gets a correction of its own: the smoothed mean of what is still unexplained in its products.
+"""
 
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from aislewright.frames import add, grouped, listed
+from aislewright.frames import add, grouped, listed, union
 from aislewright.functions.expressions import quoted
 from aislewright.learning.examples import with_split, words
-from aislewright.sources.models import save_model
+from aislewright.operators.keyed import lookup
+from aislewright.sources.models import Model, save_model
 from aislewright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -29,8 +35,10 @@ TYPICAL_NAMED_SIZES = {"mm": 50, "m": 5, "kg": 10, "ltr": 3, "ml": 400, "pack":
 # Stored measures are often misread, so they are scaled down and the ridge holds their weights closer to zero.
 MEASURE_TRUST = 0.25
 
-BUCKETS = 512
-# The ridge penalty, as a number of imaginary examples that pull each weight towards zero.
+# The columns that get corrections, in the order in which those are learnt.
+LABELS = ("product_type", "brand", "material")
+COMMON_TOKENS = 512
+# The number of imaginary examples that pull each weight and correction towards zero.
 PRIOR_EXAMPLES = 2.5
 # A training price this far from the median, in natural logarithms, counts half; one read in pence hardly counts.
 HALF_WEIGHT_DISTANCE = 2.5
@@ -40,33 +48,36 @@ LOWEST_PRICE, HIGHEST_PRICE = 0.0001, 1e13
 
 def with_price_features(catalogue: DataFrame) -> DataFrame:
     """Add the model's inputs to typed products: ``tokens`` and the logarithms of their sizes."""
-    labels = listed(f"concat('{column}:', lower({column}))" for column in ("brand", "product_type", "material"))
+    labels = listed(f"concat('{column}:', lower({column}))" for column in LABELS)
     text = "concat_ws(' ', name, product_type)"
     return add(catalogue, tokens=f"concat({words(text)}, array_compact(array({labels})))", **_log_sizes())
 
 
-def with_estimated_price(featured: DataFrame, model: PipelineModel) -> DataFrame:
+def with_estimated_price(featured: DataFrame, model: Model) -> DataFrame:
     """Add ``estimated_price``, finite and above 0, to products that have their features."""
     estimate = f"round(greatest(least(exp(prediction), {HIGHEST_PRICE}D), {LOWEST_PRICE}D), 4) AS estimated_price"
-    return model.transform(featured).selectExpr(*featured.columns, estimate)
+    predicted = model.pipeline.transform(featured).select(*featured.columns, "prediction")
+    for label in LABELS:
+        predicted = _corrected(predicted, model.table, label)
+    return predicted.selectExpr(*featured.columns, estimate)
 
 
-def learn_prices(catalogue: DataFrame, model_path: str, buckets: int = BUCKETS) -> DataFrame:
+def learn_prices(catalogue: DataFrame, model_path: str, common_tokens: int = COMMON_TOKENS) -> DataFrame:
     """Fit on the 'train' split and estimate every product's price; null if there is nothing to learn from.
 
-    Words are hashed into ``buckets``; up to about 4,000 the fit takes a single pass over the data. The model is saved
+    Up to about 4,000 ``common_tokens`` the regression takes a single pass over the data. The model is saved
     with its median absolute log error on the 'test' split, beside that of always guessing the median training price.
     """
     columns = ("url", "split", "price")
     featured = with_price_features(with_split(catalogue, "price"))
-    examples = materialize(featured.selectExpr(*columns, "tokens", *_log_sizes()))
+    examples = materialize(featured.selectExpr(*columns, *LABELS, "tokens", *_log_sizes()))
     training = examples.where("split = 'train'")
     # Rounded, the logarithms take a few thousand values at most, so their exact median needs little memory.
     summary = grouped(training, [], size="count(*)", middle="median(round(ln(price), 2))").first()
     if not summary.size:
         return examples.selectExpr(*columns, "DOUBLE(NULL) AS estimated_price")
-    model = _fit(training, summary, buckets)
-    estimates = with_estimated_price(examples, model).selectExpr(*columns, "estimated_price")
+    model = _fit(training, summary, common_tokens)
+    estimates = materialize(with_estimated_price(examples, model).selectExpr(*columns, "estimated_price"))
     report = grouped(
         estimates.where("split = 'test'"),
         [],
@@ -79,15 +90,32 @@ def learn_prices(catalogue: DataFrame, model_path: str, buckets: int = BUCKETS)
     return estimates
 
 
-def _fit(training: DataFrame, summary: Row, buckets: int) -> PipelineModel:
+def _fit(training: DataFrame, summary: Row, common_tokens: int) -> Model:
+    counts = grouped(training.selectExpr("explode(tokens) AS token"), ["token"], n="count(*)")
+    vocabulary = [row.token for row in counts.orderBy(F.desc("n"), "token").take(common_tokens)]
     stages = [
-        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets),
-        VectorAssembler(inputCols=["hashed", *_log_sizes()], outputCol="features"),
+        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="common"),
+        VectorAssembler(inputCols=["common", *_log_sizes()], outputCol="features"),
     ]
     weight = f"1 / (1 + pow((label - {summary.middle}D) / {HALF_WEIGHT_DISTANCE}D, 4))"
+    weighted = add(training, label="ln(price)", weight=weight)
     ridge = LinearRegression(regParam=PRIOR_EXAMPLES / summary.size, standardization=False, weightCol="weight")
-    weighted = PipelineModel(stages).transform(add(training, label="ln(price)", weight=weight))
-    return PipelineModel([*stages, ridge.fit(weighted)])
+    pipeline = PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(weighted))])
+
+    predicted = materialize(pipeline.transform(weighted).select("url", *LABELS, "label", "weight", "prediction"))
+    corrections = []
+    unexplained = f"round(sum(weight * (label - prediction)) / (sum(weight) + {PRIOR_EXAMPLES}D), 9)"
+    for label in LABELS:
+        labelled = add(predicted, field=quoted(label), value=f"lower({label})").where("value IS NOT NULL")
+        corrections.append(materialize(grouped(labelled, ["field", "value"], correction=unexplained)))
+        predicted = _corrected(predicted, corrections[-1], label)
+    return Model(union(corrections), pipeline)
+
+
+def _corrected(predicted: DataFrame, corrections: DataFrame, label: str) -> DataFrame:
+    own = corrections.where(f"field = {quoted(label)}").select("value", "correction")
+    joined = lookup(add(predicted, value=f"lower({label})"), own, ["value"], spread_by="url", costly=True)
+    return joined.withColumn("prediction", F.expr("prediction + nvl(correction, 0)")).drop("value", "correction")
 
 
 def _log_sizes() -> dict[str, str]:

@@ -1,51 +1,55 @@
-"""Predict a product's type from its name and description, with naive Bayes over hashed words."""
+"""Predict a product's type by letting the words of its name and description vote.
+
+The model is a table of (token, type, vote), so it holds any number of types and words.
+"""
 
 import logging
-from math import isqrt
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, grouped, listed
-from aislewright.functions.expressions import quoted
+from aislewright.frames import add, grouped, listed, sql
 from aislewright.learning.examples import tagged, with_split, words
-from aislewright.sources.models import save_model
+from aislewright.operators.keyed import lookup
+from aislewright.sources.models import Model, save_model
+from aislewright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A name says far more about the type than a description does, so each of its words counts this many times.
-NAME_WEIGHT = 8
-SMOOTHING = 1.0
+# How much a word of the name, two neighbouring words of it, and a word of the description count.
+TOKEN_WEIGHTS = {"name": 2, "pair": 0.5, "text": 1}
+# A token says something about a type only if at least this share of its products have that type. A word that all
+# types use then votes for none, so scoring never pairs every product with every type.
+MIN_SHARE = 0.05
 
-# The model holds one weight per type and hash bucket, and goes to every task, so their number is bounded.
-MAX_WEIGHTS = 2**24
-MAX_TYPES = 2**14
-MIN_BUCKETS, MAX_BUCKETS = 2**12, 2**18
+# Every product has this token. Its vote of 0 for the commonest type decides when no word is known.
+_FALLBACK = "''"
 
 
-def fit_type_model(training: DataFrame) -> PipelineModel | None:
-    """Learn from typed products that have a ``product_type``; None if there are none."""
-    size = grouped(training, [], rows="count(*)", types="count(DISTINCT product_type)").first()
-    if not size.rows:
-        return None
-    if size.types > MAX_TYPES:
-        raise ValueError(f"{size.types} product types are too many to learn; merge rare ones first")
-    # A vocabulary grows roughly with the square root of the text that it is taken from.
-    buckets = min(max(32 * isqrt(size.rows), MIN_BUCKETS), MAX_BUCKETS, MAX_WEIGHTS // size.types)
-    labels = StringIndexer(inputCol="product_type", outputCol="label").fit(training)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
-    bayes = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(hashing.transform(_with_tokens(training))))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
-    return PipelineModel([hashing, bayes, naming])
+def fit_type_model(training: DataFrame) -> Model:
+    """Learn from typed products that have a ``product_type``."""
+    counts = materialize(grouped(_with_token(training), ["token", "product_type"], n="count(*)"))
+    weight = " ".join(f"WHEN startswith(token, '{tag}:') THEN {weight}D" for tag, weight in TOKEN_WEIGHTS.items())
+    votes = sql(
+        f"""
+        SELECT token, product_type AS voted_type, CASE {weight} END * pow(n / (total + 1), 2) AS vote
+        FROM @shares WHERE token <> {_FALLBACK} AND n >= {MIN_SHARE} * total
+        UNION ALL
+        SELECT token, min_by(product_type, struct(-n, product_type)), 0D
+        FROM @counts WHERE token = {_FALLBACK} GROUP BY token
+        """,
+        shares=lookup(counts, grouped(counts, ["token"], total="sum(n)"), ["token"], spread_by="product_type"),
+        counts=counts,
+    )
+    return Model(materialize(votes))
 
 
-def with_predicted_type(catalogue: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_type`` to typed products; null without a model."""
-    if model is None:
-        return add(catalogue, predicted_type="STRING(NULL)")
-    return model.transform(_with_tokens(catalogue)).selectExpr(*catalogue.columns, "predicted_type")
+def with_predicted_type(catalogue: DataFrame, model: Model) -> DataFrame:
+    """Add ``predicted_type`` to typed products: the type with the most votes, null if the model knows none."""
+    tokens = _with_token(catalogue).select("url", "token")
+    votes = lookup(tokens, model.table, ["token"], spread_by="url", how="inner")
+    scores = grouped(votes, ["url", "voted_type"], score="round(sum(vote), 9)")
+    winners = grouped(scores, ["url"], predicted_type="min_by(voted_type, struct(-score, voted_type))")
+    return catalogue.join(winners, "url", "left").select(*catalogue.columns, "predicted_type")
 
 
 def learn_types(catalogue: DataFrame, model_path: str) -> DataFrame:
@@ -54,22 +58,28 @@ def learn_types(catalogue: DataFrame, model_path: str) -> DataFrame:
     The model is saved with its accuracy on the 'test' split, beside that of always guessing the commonest type.
     """
     examples = with_split(catalogue.selectExpr("id", "url", "name", "description", "product_type"), "product_type")
+    examples = materialize(examples)
     model = fit_type_model(examples.where("split = 'train'"))
     predictions = with_predicted_type(examples, model).selectExpr("url", "split", "product_type", "predicted_type")
-    if model is not None:
-        commonest = model.stages[-1].getLabels()[0]
-        report = grouped(
-            predictions.where("split = 'test'"),
-            [],
-            test_rows="count(*)",
-            accuracy="avg(INT(predicted_type = product_type))",
-            plain_guess_accuracy=f"avg(INT(product_type = {quoted(commonest)}))",
-        ).first()
-        log.info("product type model: %s", report.asDict())
-        save_model(catalogue.sparkSession, model_path, model, report.asDict())
+    predictions = materialize(predictions)
+    report = sql(
+        f"""
+        SELECT count(*) AS test_rows, avg(INT(predicted_type = product_type)) AS accuracy,
+            avg(INT(product_type = (SELECT max(voted_type) FROM @votes WHERE token = {_FALLBACK})))
+                AS plain_guess_accuracy
+        FROM @predictions WHERE split = 'test'
+        """,
+        predictions=predictions,
+        votes=model.table,
+    ).first()
+    log.info("product type model: %s", report.asDict())
+    save_model(catalogue.sparkSession, model_path, model, report.asDict())
     return predictions
 
 
-def _with_tokens(catalogue: DataFrame) -> DataFrame:
-    name = f"flatten(array_repeat({tagged('name', words('name'))}, {NAME_WEIGHT}))"
-    return add(catalogue, tokens=f"concat({listed([name, words('description')])})")
+def _with_token(catalogue: DataFrame) -> DataFrame:
+    """One row per product and ``token``."""
+    pairs = "array_compact(transform(name_words, (word, n) -> concat(word, ' ', get(name_words, n + 1))))"
+    tokens = [tagged("name", "name_words"), tagged("pair", pairs), tagged("text", words("description"))]
+    named = add(catalogue, name_words=words("name"))
+    return named.selectExpr("*", f"explode(concat({listed(tokens)}, array({_FALLBACK}))) AS token")

@@ -1,23 +1,36 @@
 """Keep fitted models for later runs. Saving a model never disturbs a reader of the one before."""
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.sources.folders import CommitLog, Folder
 
 
-def save_model(spark: SparkSession, path: str, model: PipelineModel, report: dict[str, float | None]) -> None:
+class Model(NamedTuple):
+    """What was learnt. All that grows with the catalogue is in ``table``, which is joined, never collected."""
+
+    table: DataFrame
+    pipeline: PipelineModel | None = None
+
+
+def save_model(spark: SparkSession, path: str, model: Model, report: dict[str, float | None]) -> None:
     """Make ``model`` the current one under ``path``, together with the ``report`` on its quality."""
     log = CommitLog(Folder(spark, path))
     manifest, folder = log.latest(), log.new_data_folder()
-    model.write().save(log.folder / folder)
+    model.table.write.parquet(log.folder / f"{folder}/table")
+    if model.pipeline:
+        model.pipeline.write().save(log.folder / f"{folder}/pipeline")
     log.commit(manifest, model=folder, report=report)
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict[str, float | None]]:
+def load_model(spark: SparkSession, path: str) -> tuple[Model, dict[str, float | None]]:
     """The current model under ``path`` and its report."""
     log = CommitLog(Folder(spark, path))
     manifest = log.latest()
     if not manifest["version"]:
         raise FileNotFoundError(f"no model at {path}")
-    return PipelineModel.load(log.folder / manifest["model"]), manifest["report"]
+    folder = Folder(spark, log.folder / manifest["model"])
+    pipeline = PipelineModel.load(folder / "pipeline") if folder.has("pipeline") else None
+    return Model(spark.read.parquet(folder / "table"), pipeline), manifest["report"]
