@@ -16,14 +16,17 @@ Manifest = dict[str, Any]
 
 # Beyond this many folders of one kind, the smaller half is merged, so that a long stream does not slow readers down.
 MAX_FOLDERS = 32
+# Upserts are folded in once there are this many, with this share of the other rows. Reading then never costs much more
+# than a plain scan, and over time folding adds a constant factor to the rows written.
+FOLD_FOLDERS, FOLD_SHARE = 4, 0.25
 
 
 class Table:
     """A table under ``path`` with at most one row per ``key``.
 
     Written files never change. Inserts and upserts write only their own rows, and upserted rows hide older ones when
-    the table is read, until ``compact`` folds them in. Key and partition columns are recorded with the table, so
-    readers need only the path.
+    the table is read, until they are many enough to be folded in. Key and partition columns are recorded with the
+    table, so readers need only the path.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -69,7 +72,12 @@ class Table:
     def upsert(self, rows: DataFrame) -> int:
         """Store ``rows``, one per key, each in place of any stored row with its key. Return their number."""
         manifest = self._manifest()
-        return self._extend(manifest, "upserts", add(rows, _version=f"{manifest['version'] + 1}L"), rows.schema)
+        written = self._extend(manifest, "upserts", add(rows, _version=f"{manifest['version'] + 1}L"), rows.schema)
+        manifest = self._manifest()
+        upserts, inserts = manifest["upserts"].values(), manifest["inserts"].values()
+        if len(upserts) >= FOLD_FOLDERS and sum(upserts) > FOLD_SHARE * sum(inserts):
+            self.compact()
+        return written
 
     def compact(self) -> None:
         """Rewrite the table as one load, which makes reading it a plain scan again. Old files are left in place."""
@@ -130,6 +138,8 @@ class Table:
             return folders
         small = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2 + 1]
         rows = self._scan(manifest, small, _schema(manifest, versioned=section == "upserts"))
+        if section == "upserts":
+            rows = last_per_key(rows, manifest["key"], ["_version"])
         folder, written = self._write(manifest, rows)
         return {name: size for name, size in folders.items() if name not in small} | {folder: written}
 

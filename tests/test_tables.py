@@ -46,6 +46,16 @@ def test_small_writes_are_merged_without_changing_the_rows(spark, tmp_path, monk
     assert dict(tuples_of(table.read())) == {"a": 2, "b": 3, "c": 2, "x": 0, "y": 0, "z": 0}
 
 
+def test_repeated_upserts_leave_a_bounded_number_of_versions(spark, tmp_path):
+    table, log = Table(spark, tmp_path, key=["id"]), CommitLog(Folder(spark, tmp_path))
+    table.replace(spark.range(10, numPartitions=1).selectExpr("id", "-1 AS value"))
+    for number in range(3 * tables.FOLD_FOLDERS):
+        table.upsert(spark.range(3, numPartitions=1).selectExpr("id", f"{number} AS value"))
+        manifest = log.latest()
+        assert sum(manifest["inserts"].values()) == 10 and len(manifest["upserts"]) < tables.FOLD_FOLDERS
+    assert tuples_of(table.read(), "value") == [(-1,)] * 7 + [(number,)] * 3
+
+
 def test_a_small_batch_is_broadcast_to_a_large_table(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
