@@ -17,6 +17,7 @@ from aislewright.functions import units
 from aislewright.functions.expressions import quoted, translated
 from aislewright.functions.text import contains_any, found, trimmed
 from aislewright.operators.keyed import last_per_key, lookup
+from aislewright.sources.scratch import materialize, materialize_measured
 
 DIMENSION_TARGETS = ("length", "width", "thickness")
 
@@ -113,33 +114,48 @@ def read_amounts(routed: DataFrame) -> DataFrame:
     return add(routed, **_digits(""), **_reading(""))
 
 
-def resolve_sheets(spec_rows: DataFrame) -> DataFrame:
-    """One row per ``sheet_id`` with its ``ATTRIBUTES``. Repeated rows and row order do not matter.
+def resolve_sheets(spec_rows: DataFrame, texts: bool = True) -> DataFrame:
+    """One row per ``sheet_id`` with its ``ATTRIBUTES``; without ``texts``, only the measures are worked out.
 
-    Once the claims up to an attribute's last erasure are set aside, the last overriding claim wins, or without one
-    the first filling claim.
+    The last overriding claim wins, or without one the first filling claim, so one aggregate settles nearly every sheet.
+    If the winner erases a measure and a filling claim follows, that sheet's rows are read again. Repeated rows and row
+    order do not matter.
     """
 
     def claims(rows: DataFrame) -> DataFrame:
         return add(read_amounts(route(rows)), **_claim(""))
 
-    erasures = grouped(
-        claims(spec_rows).where("overrides AND digits = ''"),
-        ["sheet_id"],
-        **{f"{name}_erased_at": f"max(IF(measure = '{name}', pos, NULL))" for name in _MEASURES},
-    )
-    erased_at = f"""CASE measure {" ".join(f"WHEN '{name}' THEN {name}_erased_at" for name in _MEASURES)} END"""
-    ranked = add(
-        claims(lookup(spec_rows, erasures, ["sheet_id"], spread_by="pos DIV 1024")),
-        precedence=f"IF(amount IS NULL OR pos < {erased_at}, NULL, IF(overrides, {2**32} + pos, -1L * pos))",
-    )
+    def per_measure(suffix: str, aggregate: str) -> Columns:
+        return {f"{name}_{suffix}": aggregate.replace("MEASURE", name) for name in _MEASURES}
+
+    # Overriding claims rank by their position, and filling ones below them in reverse.
+    precedence = f"CASE WHEN overrides THEN pos WHEN amount IS NOT NULL THEN -{2**32} - pos END"
     sheets = grouped(
-        ranked,
+        add(claims(spec_rows), precedence=precedence),
         ["sheet_id"],
-        **{f"{name}_claim": f"max_by(amount, IF(measure = '{name}', precedence, NULL))" for name in _MEASURES},
-        **{f"{name}_claim": f"max_by(spec_value, IF(text_field = '{name}', pos, NULL))" for name in _TEXTS},
-        is_volume_stated="max_by(overrides, IF(measure = 'volume_m3', precedence, NULL))",
+        **per_measure("claim", "max_by(amount, IF(measure = 'MEASURE', precedence, NULL))"),
+        **per_measure("set_at", "max(IF(measure = 'MEASURE' AND overrides, pos, NULL))"),
+        **per_measure("filled_at", "max(IF(measure = 'MEASURE' AND amount IS NOT NULL, pos, NULL))"),
+        **{
+            f"{name}_claim": f"max_by(spec_value, IF(text_field = '{name}', pos, NULL))" if texts else "STRING(NULL)"
+            for name in _TEXTS
+        },
+    )
+    refilled = " OR ".join(per_measure("", "MEASURE_claim IS NULL AND MEASURE_filled_at > MEASURE_set_at").values())
+    sheets = add(
+        sheets,
+        is_volume_stated="volume_m3_claim IS NOT NULL AND volume_m3_set_at IS NOT NULL",
+        is_open=f"({refilled}) IS TRUE",
     )
+    sheets, n_open = materialize_measured(sheets, "count_if(is_open)")
+    if n_open:
+        unsettled = materialize(sheets.where("is_open"))
+        rows = claims(lookup(spec_rows, unsettled, ["sheet_id"], spread_by="pos DIV 1024", how="inner"))
+        fills_later = "measure = 'MEASURE' AND amount IS NOT NULL AND pos > MEASURE_set_at"
+        refills = grouped(rows, ["sheet_id"], **per_measure("refill", f"min_by(amount, IF({fills_later}, pos, NULL))"))
+        settled = per_measure("claim", "coalesce(MEASURE_claim, MEASURE_refill)")
+        columns = aliased(**{column: settled.get(column, column) for column in sheets.columns})
+        sheets = sheets.where("NOT is_open").unionByName(unsettled.join(refills, "sheet_id").selectExpr(*columns))
     return _with_attributes(sheets).selectExpr("sheet_id", *ATTRIBUTES)
 
 
@@ -183,7 +199,9 @@ def sheet_readings(spec_rows: DataFrame) -> DataFrame:
 def newest_profiles(spec_rows: DataFrame) -> DataFrame:
     """Each url's number of ``sheets`` and the attributes of its newest one. Older sheets never fill its gaps."""
     newest = last_per_key(sheet_readings(spec_rows), ["url"], ["read_at", "sheet_id"], sheets="count(*)")
-    profiles = newest.join(resolve_sheets(spec_rows), "sheet_id")
+    newest = materialize(newest)
+    rows = lookup(spec_rows, newest.select("sheet_id"), ["sheet_id"], spread_by="pos DIV 1024", how="left_semi")
+    profiles = newest.join(resolve_sheets(rows), "sheet_id")
     return profiles.selectExpr("url", "sheet_id", "read_at", "sheets", *ATTRIBUTES)
 
 

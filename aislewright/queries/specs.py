@@ -34,7 +34,8 @@ def area_to_square_metres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One length, width and thickness per sheet, preferring rows marked as metric."""
-    return specs.resolve_sheets(_rows(spark, data_dir)).selectExpr("sheet_id", "length_m", "width_m", "thickness_m")
+    sheets = specs.resolve_sheets(_rows(spark, data_dir), texts=False)
+    return sheets.selectExpr("sheet_id", "length_m", "width_m", "thickness_m")
 
 
 def spec_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def spec_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One volume per sheet: stated, estimated from an aggregate's weight, or calculated from three dimensions."""
-    return specs.resolve_sheets(_rows(spark, data_dir)).selectExpr("sheet_id", "volume_m3", "volume_source")
+    sheets = specs.resolve_sheets(_rows(spark, data_dir), texts=False)
+    return sheets.selectExpr("sheet_id", "volume_m3", "volume_source")
 
 
 def product_spec_profile(spark: SparkSession, data_dir: str) -> DataFrame:
