@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add, grouped, sql
+from aislewright.frames import add, grouped, sql, union
 from aislewright.functions.html import read_parts
 from aislewright.functions.links import is_first_page
 from aislewright.operators import listings
@@ -27,7 +27,7 @@ class SiteMap:
     """
 
     pages: DataFrame
-    links: DataFrame
+    links: DataFrame | None = None
 
 
 def map_site(category_pages: DataFrame, shop: Shop = DEFAULT_SHOP, script_anywhere: bool = True) -> SiteMap:
@@ -46,6 +46,13 @@ def map_site(category_pages: DataFrame, shop: Shop = DEFAULT_SHOP, script_anywhe
     return SiteMap(pages, lookup(links, pages.selectExpr("url AS src", "kind AS src_kind"), ["src"], spread_by="dst"))
 
 
+def map_pagination(category_pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> SiteMap:
+    """As much of ``map_site`` as it takes to follow next buttons: no products, kinds or links."""
+    fetches = listings.with_next_page(read_parts(with_state(category_pages), listings.NEXT_PAGE_PARTS), shop)
+    current = current_fetches(fetches.selectExpr("url", "fetch_id", "fetched_at", "state", "next_url"))
+    return SiteMap(materialize(current.selectExpr("url", "state", "next_url")))
+
+
 def traverse(site: SiteMap, departments: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The pages that each department reaches: dept_id, url, least depth, kind and state.
 
@@ -64,10 +71,26 @@ def traverse(site: SiteMap, departments: DataFrame, max_depth: int = MAX_DEPTH)
     )
 
 
-def unusable_pages(traversal: DataFrame) -> DataFrame:
-    """The reached addresses without a usable page: url, reason, and the least dept_id and depth that reach it."""
-    unusable = add(traversal, reason="coalesce(state, 'never_fetched')").where("reason <> 'ok'")
-    return grouped(unusable, ["url", "reason"], dept_id="min(dept_id)", depth="min(depth)")
+def unusable_pages(site: SiteMap, traversal: DataFrame) -> DataFrame:
+    """The reached addresses without a usable page: url, reason, and the least dept_id and depth that reach it.
+
+    The later pages of a listing count too, at the listing's depth: each of them cuts the listing short.
+    """
+    reached = grouped(traversal.where("kind = 'listing'"), ["url"], dept_id="min(dept_id)", depth="min(depth)")
+    last_pages = last_per_key(page_through(site, reached.select("url")), ["start_url"], ["page_no"])
+    endings = sql(
+        """
+        SELECT IF(is_dead_end, next_url, page_url) AS url, IF(is_dead_end, NULL, state) AS state, dept_id, depth
+        FROM @endings JOIN @reached ON url = start_url
+        """,
+        endings=add(
+            lookup(last_pages, _next_pages(site), ["page_url"], spread_by="start_url"),
+            is_dead_end="next_url IS NOT NULL AND is_fetched IS NULL",
+        ),
+        reached=reached,
+    )
+    unusable = add(union([traversal.select(endings.columns), endings]), reason="coalesce(state, 'never_fetched')")
+    return grouped(unusable.where("reason <> 'ok'"), ["url", "reason"], dept_id="min(dept_id)", depth="min(depth)")
 
 
 def first_pages(site: SiteMap) -> DataFrame:
@@ -172,9 +195,10 @@ def missed_listings(site: SiteMap, departments: DataFrame, max_depth: int = MAX_
 
 
 def _next_pages(site: SiteMap) -> DataFrame:
-    """Each ``page_url`` with its ``next_url``, and whether that one ``is_fetched``."""
+    """Each ``page_url`` with its ``state`` and ``next_url``, and whether that one ``is_fetched``."""
     fetched = site.pages.selectExpr("url AS next_url", "true AS is_fetched")
-    return lookup(site.pages.selectExpr("url AS page_url", "next_url"), fetched, ["next_url"], spread_by="page_url")
+    pages = site.pages.selectExpr("url AS page_url", "state", "next_url")
+    return lookup(pages, fetched, ["next_url"], spread_by="page_url")
 
 
 def _visit(site: SiteMap, visits: DataFrame) -> DataFrame:

@@ -19,19 +19,23 @@ def least_depths(seeds: DataFrame, edges: DataFrame, max_depth: int | None = Non
 
     Return (origin, node, depth) for each node that an origin reaches in at most ``max_depth`` steps, or at all.
     """
-    reached, depth = seeds.selectExpr("origin", "node", "0 AS depth"), 0
+    frontier, depth, passes = seeds.selectExpr("origin", "node", "0 AS depth"), 0, []
     while True:
         hops = _HOPS if max_depth is None else min(_HOPS, max_depth - depth)
-        levels, frontier = [reached], reached.where(f"depth = {depth}")
+        levels = [frontier]
         for level in range(depth + 1, depth + hops + 1):
             taken = lookup(edges, frontier.selectExpr("origin", "node AS src"), ["src"], spread_by="dst", how="inner")
             frontier = taken.selectExpr("origin", "dst AS node", f"{level} AS depth").distinct()
             levels.append(frontier)
         nearest = grouped(union(levels), ["origin", "node"], depth="min(depth)")
-        reached, deepest = materialize_measured(nearest, "max(depth)")
+        # A pass writes only the nodes that it is the first to reach.
+        new = nearest.join(union(passes), ["origin", "node"], "left_anti") if passes else nearest
+        new, deepest = materialize_measured(new, "max(depth)")
+        passes.append(new)
         depth += hops
         if deepest != depth or depth == max_depth:
-            return reached
+            return union(passes)
+        frontier = new.where(f"depth = {depth}")
 
 
 def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:

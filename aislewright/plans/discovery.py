@@ -15,7 +15,7 @@ def discover_products(
     spark = category_pages.sparkSession
     site = crawl.map_site(category_pages, shop)
     traversal = crawl.traverse(site, departments)
-    Table(spark, unusable_path, key=["url"]).replace(crawl.unusable_pages(traversal))
+    Table(spark, unusable_path, key=["url"]).replace(crawl.unusable_pages(site, traversal))
     return Table(spark, links_path, key=["link"]).replace(crawl.discover(crawl.listing_pages(site, traversal)))
 
 

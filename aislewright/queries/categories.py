@@ -36,7 +36,7 @@ def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagination_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of every category in order, however many, with the reason why each chain ends."""
-    site = crawl.map_site(_pages(spark, data_dir))
+    site = crawl.map_pagination(_pages(spark, data_dir))
     return crawl.with_end_reason(crawl.page_through(site, crawl.first_pages(site)), site)
 
 
@@ -52,9 +52,9 @@ def category_traversal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusable_category_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that the crawl reaches but cannot read, because they were refused, empty or never fetched."""
+    """The category pages, first or later, that the crawl reaches but that were refused, empty or never fetched."""
     site = crawl.map_site(_pages(spark, data_dir))
-    return crawl.unusable_pages(crawl.traverse(site, read_input(spark, data_dir, "departments")))
+    return crawl.unusable_pages(site, crawl.traverse(site, read_input(spark, data_dir, "departments")))
 
 
 def department_product_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
