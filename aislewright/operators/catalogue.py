@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import aliased
+from aislewright.frames import add, aliased
 from aislewright.functions import stored
 from aislewright.functions.links import is_placeholder
 from aislewright.functions.text import found, or_not_found, trimmed
@@ -15,7 +15,12 @@ _PARSED_TEXTS = (*MEASURE_COLUMNS, "volume_m3", "product_weight_kg", "pieces_in_
 
 
 def typed_products(products: DataFrame) -> DataFrame:
-    """The store for analysis, with ``id``: trimmed text, null for what was not found, SI numbers and image lists."""
+    """The store for analysis, with ``id``: trimmed text, null for what was not found, SI numbers and image lists.
+
+    A url that comes twice keeps its lowest id.
+    """
+    # Unlike an aggregate of whole rows, a rank lets Spark skip unused columns. It is cut before the shuffle.
+    products = add(products, copy="row_number() OVER (PARTITION BY url ORDER BY id)").where("copy = 1")
     tidy = {column: found(f"nullif({trimmed(column)}, '')") for column in (*_PLAIN_TEXTS, *_PARSED_TEXTS)}
     volume = stored.read_volume("volume_m3")
     return products.selectExpr("id", "url", "price", *aliased(**tidy)).selectExpr(

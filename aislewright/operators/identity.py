@@ -10,18 +10,23 @@ from aislewright.operators.keyed import lookup
 from aislewright.operators.pricing import UNIT_AMOUNTS
 from aislewright.sources.scratch import materialize
 
-# The words of a product name that tell variants apart rather than articles.
+# The words at the end of a product name that tell variants apart rather than articles.
 COLOURS = (
-    "beige black blue bronze brown charcoal chrome clear cream ecru écru gold gray green grey ivory natural navy "
-    "ochre orange pink purple red silver stone white yellow"
+    "anthracite beige black blue bronze brown buff burgundy charcoal chrome clear cream ecru écru gold graphite gray "
+    "green grey ivory khaki magnolia natural navy ochre olive orange pink purple red sage silver stone taupe teal "
+    "terracotta turquoise white yellow"
 ).split()
+SIZE_WORDS = "boxed compact heavy large left/right medium pro small".split()
 SIZE_UNITS = "mm cm m m2 m² m3 m³ ft in inch g kg lb ml l ltr litre litres pack pk pcs piece pieces".split()
 
-_QUANTITY = rf"""[0-9]++(?:[.,/][0-9]++)*+(?: ?(?:{"|".join(SIZE_UNITS)})\b|")?"""
-_VARIANT_WORDS = (
-    rf"(?U)(?<![\w.-])(?:pack of [0-9]++|{_QUANTITY}(?: ?x ?{_QUANTITY})*|size \w++|mk ?[0-9]++|bulk bag|"
-    rf"""{"|".join(COLOURS)})(?![\w-])"""
+_NUMBER = r"[0-9]++(?:[.,/][0-9]++)*+"
+_QUANTITY = rf"""{_NUMBER}(?: ?(?:{"|".join(SIZE_UNITS)})(?![^\Wx])|")"""
+# A bare number is a model, not a size. 'Mk2' marks a relisting, so it is in neither the family's name nor the variant.
+_VARIANT_WORD = (
+    rf"(?<![\w.-])(?:pack of {_NUMBER}|(?:(?:{_QUANTITY}|{_NUMBER}) ?x ?)*+{_QUANTITY}|size \w++|bulk bag|"
+    rf"""{"|".join(COLOURS + SIZE_WORDS)})(?![\w-])"""
 )
+_ENDING = rf"(?U)(?:(?:{_VARIANT_WORD}|\bmk ?[0-9]++)[ ,()]*+)++\z"
 
 
 def sku_collisions(catalogue: DataFrame) -> DataFrame:
@@ -59,42 +64,58 @@ def identity_clusters(catalogue: DataFrame) -> DataFrame:
 
 
 def variant_families(catalogue: DataFrame) -> DataFrame:
-    """Group products whose names differ only in size, colour, pack count or edition, and make their prices comparable.
+    """Group products whose names differ only in a final size, colour or pack count, and make their prices comparable.
 
-    One row per product. ``family_name`` is what remains of the name, ``variant`` is what was taken out, and
-    ``family_url`` is the family's least url. Names carry brand and model, so different makers never meet; a name with
-    fewer than two words left says too little and stays alone. ``unit`` is the one that most priced members can be
-    measured in, preferring one in which they differ; ``unit_price`` and ``best_unit_price`` are per that unit.
+    One row per product. ``family_name`` is what remains of the name, ``variant`` is what was taken off, and
+    ``family_url`` is the family's least url. Different brands or types never meet; a product without one takes that of
+    most others of its name. A name with fewer than two words left says too little and stays alone. A product
+    ``is_relisting`` if a lesser url of its family has the same variant, and ``n_variants`` counts the others.
+
+    ``unit`` is the one that most priced members can be measured in, preferring one in which they differ;
+    ``unit_price`` and ``best_unit_price`` are per that unit.
     """
-    words = quoted(_VARIANT_WORDS)
     named = add(
         catalogue,
         spaced=r"regexp_replace(lower(name), r'(?U)\s+', ' ')",
-        stem=rf"regexp_replace(regexp_replace(spaced, {words}, ' '), r'(?U)\W+', ' ')",
-        family_name="nullif(trim(stem), '')",
-        variant=f"nullif(array_join(regexp_extract_all(spaced, {words}, 0), ', '), '')",
-        family="IF(contains(family_name, ' '), concat('name ', family_name), concat('url ', url))",
+        ending=f"regexp_extract(spaced, {quoted(_ENDING)}, 0)",
+        family_name=r"nullif(trim(regexp_replace(left(spaced, length(spaced) - length(ending)), r'(?U)\W+', ' ')), '')",
+        words=f"regexp_extract_all(ending, {quoted('(?U)' + _VARIANT_WORD)}, 0)",
+        variant="nullif(array_join(sort_array(transform(words, word -> replace(word, ' ', ''))), ', '), '')",
+        stem="IF(contains(family_name, ' '), concat('name ', family_name), concat('url ', url))",
     )
     prices = {f"per_{unit}": f"try_divide(CAST(price AS DOUBLE), {amount})" for unit, amount in UNIT_AMOUNTS.items()}
-    members = materialize(
-        add(named, **prices).selectExpr(
-            "url", "family", "family_name", "variant", "price", *prices, *UNIT_AMOUNTS.values()
-        )
-    )
+    kept = ("url", "stem", "family_name", "variant", "price", *prices, *UNIT_AMOUNTS.values())
+    labels = ("lower(brand) AS brand", "lower(product_type) AS kind")
+    members = materialize(add(named, **prices).selectExpr(*kept, *labels))
+    usual = _majority(members, "brand").join(_majority(members, "kind"), "stem", "full")
+    members = lookup(members, usual, ["stem"], spread_by="url")
+    members = materialize(add(members, family="to_json(struct(stem, nvl(brand, usual_brand), nvl(kind, usual_kind)))"))
+    members = add(members, choice="nvl(variant, '')")
+    choices = grouped(members, ["family", "choice"], first_url="min(url)")
     measures = listed(
         f"""struct(count(per_{unit}) > 1 AND (min({amount}) < max({amount})) IS TRUE AS varies,
             count(per_{unit}) AS priced, {-rank} AS preference, '{unit}' AS unit, min(per_{unit}) AS lowest)"""
         for rank, (unit, amount) in enumerate(UNIT_AMOUNTS.items())
     )
     families = grouped(members, ["family"], family_url="min(url)", family_size="count(*)", best=f"greatest({measures})")
-    return lookup(members, families, ["family"], spread_by="url").selectExpr(
+    families = families.join(grouped(choices, ["family"], n_variants="count(*)"), "family")
+    members = lookup(members, choices, ["family", "choice"], spread_by="url")
+    return lookup(members, families, ["family"], spread_by="url", costly=True).selectExpr(
         "url",
         "family_url",
         "family_name",
         "family_size",
+        "n_variants",
         "variant",
+        "url <> first_url AS is_relisting",
         "price",
         "IF(best.priced > 0, best.unit, NULL) AS unit",
         f"""CASE best.unit {" ".join(f"WHEN '{unit}' THEN per_{unit}" for unit in UNIT_AMOUNTS)} END AS unit_price""",
         "best.lowest AS best_unit_price",
     )
+
+
+def _majority(members: DataFrame, column: str) -> DataFrame:
+    """Per ``stem``, the value of ``column`` that more than half of the members with a value have."""
+    counts = grouped(members.where(f"{column} IS NOT NULL"), ["stem", column], n="count(*)")
+    return grouped(counts, ["stem"], **{f"usual_{column}": f"IF(2 * max(n) > sum(n), max_by({column}, n), NULL)"})

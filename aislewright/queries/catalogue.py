@@ -58,6 +58,12 @@ def product_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.variant_families(_catalogue(spark, data_dir))
 
 
+def range_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``product_variant_families``, over the store together with the ranges that are kept beside it."""
+    products, ranges = (read_input(spark, data_dir, name) for name in ("products", "range_products"))
+    return identity.variant_families(typed_products(products.unionByName(ranges)))
+
+
 def product_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's type as learnt from names and descriptions, for where the specifications gave none."""
     return learn_types(_catalogue(spark, data_dir), scratch_path(spark, "type-model"))

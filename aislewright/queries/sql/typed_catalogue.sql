@@ -3,7 +3,7 @@ WITH tidy AS (
         nullif(nullif(regexp_replace(COLUMNS(* EXCLUDE (id, url, price)), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'),
             ''), 'N/A'),
         '^([0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)' AS number
-    FROM products)
+    FROM products QUALIFY row_number() OVER (PARTITION BY url ORDER BY id) = 1)
 SELECT url, name, sku, brand, product_type, material, description, if(price > 0, price, NULL) AS price,
     try_cast(regexp_extract(product_length_m, number || '$') AS DOUBLE) AS length_m,
     try_cast(regexp_extract(product_width, number || '$') AS DOUBLE) AS width_m,

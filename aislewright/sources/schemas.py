@@ -97,6 +97,7 @@ INPUTS = {
     ),
     "product_saves": "save_id BIGINT, run_id BIGINT, batch_id BIGINT, saved_at TIMESTAMP, payload STRING",
     "products": f"id BIGINT, {_declared(STORE_COLUMNS)}",
+    "range_products": f"id BIGINT, {_declared(STORE_COLUMNS)}",
     "legacy_products": f"id BIGINT, {_declared(LEGACY_COLUMNS)}",
     "snapshot_files": "file_id BIGINT, file_name STRING, written_at TIMESTAMP, content STRING",
 }

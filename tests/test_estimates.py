@@ -108,6 +108,38 @@ def test_held_out_labels_change_no_result(spark, data_root, tmp_path, learn, lab
     assert tuples_of(learn(catalogue, tmp_path), "url", result) == tuples_of(learn(altered, tmp_path), "url", result)
 
 
+def made_up_catalogue(spark, rows, types):
+    """Products whose name and price follow from their type alone."""
+    word = "translate(STRING(kind), '0123456789', 'bcdfghjklm')"
+    products = spark.range(rows).selectExpr(f"id DIV {rows // types} AS kind", "id", "STRING(id) AS url")
+    products = products.selectExpr(
+        "* EXCEPT (kind)",
+        f"concat('Acme ', {word}, ' tool') AS name",
+        f"concat('Type ', {word}) AS product_type",
+        "'for every job' AS description",
+        "CAST(exp(pmod(hash(kind), 500) / 100) AS DECIMAL(18, 4)) AS price",
+    )
+    return typed_products(products.to(frame(spark, "products", []).schema))
+
+
+def test_twenty_thousand_types_are_learnt_and_common_words_get_no_vote(spark, tmp_path):
+    product_types.learn_types(made_up_catalogue(spark, 40_000, 20_000), tmp_path)
+    model, report = load_model(spark, tmp_path)
+    assert report["accuracy"] == 1
+    assert model.table.groupBy("token").count().where("count > 1").isEmpty()
+
+
+def test_prices_of_five_thousand_types_are_learnt(spark, tmp_path):
+    prices.learn_prices(made_up_catalogue(spark, 50_000, 5_000), tmp_path)
+    _, report = load_model(spark, tmp_path)
+    assert report["error"] < 0.4 * report["plain_guess_error"]
+
+
+def test_a_repeated_url_keeps_its_lowest_id(spark):
+    rows = [{"id": 9, "url": "a", "name": "later"}, {"id": 2, "url": "a", "name": "first"}]
+    assert tuples_of(typed_products(frame(spark, "products", rows)), "name") == [("first",)]
+
+
 def test_one_bare_training_row_is_enough(spark, tmp_path):
     rows = [
         {"id": 1, "url": "a", "price": Decimal(1), "product_type": "Nail"}, {"id": 5, "url": "b", "volume_m3": "1e999"}
@@ -165,3 +197,25 @@ def test_variants_form_a_family_and_other_articles_stay_out(spark):
     found = tuples_of(families, "url", "family_url", "unit", "unit_price", "best_unit_price")
     assert "".join(row[1] for row in found) == "aaadeffhhjklm"
     assert (found[0][2:], found[5][2:]) == (("piece", 0.04, 0.02), ("kg", 0.2, 0.1))
+
+
+def test_models_early_colours_brands_and_types_keep_articles_apart(spark):
+    products = [
+        ("Acme Stone Cleaner", "Acme", None),
+        ("Acme Chrome Cleaner", "Acme", None),
+        ("Acme Cream Cleaner", "Acme", None),
+        ("Acme 100 Drill", "Acme", "Drill"),
+        ("Acme 900 Drill", "Acme", "Drill"),
+        ("Shelf Bay 750 Red", "Acme", "Shelf"),
+        ("Shelf Bay 900 Red", "Acme", "Shelf"),
+        ("Sash Lock, Teal, 64 mm", "Acme", "Lock"),
+        ("SASH LOCK 64MM\N{NO-BREAK SPACE}TEAL Mk2", "ACME", "Lock"),
+        ("Sash Lock 76mm", None, None),
+        ("Sash Lock 76mm", "Other", "Lock"),
+        ("Sash Lock 76mm", "Acme", "Spare Key"),
+    ]
+    schema = ("url", "name", "brand", "product_type")
+    rows = [dict(zip(schema, (chr(97 + n), *row), strict=True)) for n, row in enumerate(products)]
+    families = variant_families(typed_products(frame(spark, "products", rows)))
+    assert "".join(family for _, family in tuples_of(families, "url", "family_url")) == "abcdefghhhkl"
+    assert tuples_of(families.where("is_relisting"), "url", "family_size", "n_variants") == [("i", 3, 2)]
