@@ -16,7 +16,7 @@ from aislewright.plans import discovery, enrichment, page_intake, store_loads
 from aislewright.plans.catalogue_run import run_catalogue
 from aislewright.plans.snapshot_export import export_products, export_records
 from aislewright.queries import all_queries
-from aislewright.session import build_session
+from aislewright.session import build_session, prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.inputs import both_kinds, read_input
@@ -25,7 +25,7 @@ from aislewright.sources.snapshots import read_csv_files
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 from aislewright.streaming import monitors, store_feeds
-from aislewright.streaming.runner import arriving, start
+from aislewright.streaming.runner import BATCH_BYTES, arriving, start
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Call:
 
     def stream(self, name: str) -> DataFrame:
         """The files arriving for an input."""
-        return arriving(self.spark, self.options.input, name)
+        return arriving(self.spark, self.options.input, name, self.options.batch_bytes)
 
     def page_stream(self) -> DataFrame:
         """The arriving fetches of both kinds."""
@@ -119,14 +119,14 @@ def _load_saves(call: Call) -> None:
 def _export(call: Call) -> None:
     """Write each run's saved records as a CSV snapshot."""
     snapshots = export_records(materialize(save_records(call.table("product_saves"))), *call.paths("snapshots"))
-    for run_id, folder in sorted(snapshots.folders().items()):
-        print(f"run {run_id}: {folder}")
+    for run_id, folders in sorted(snapshots.folders().items()):
+        print(f"run {run_id}:", *folders)
 
 
 def _export_store(call: Call) -> None:
     """Write the whole store as CSV files."""
     products = ProductStore(call.spark, *call.paths("store")).read()
-    print(*export_products(products, *call.paths("exports"), run_id=0).folders().values())
+    print(*export_products(products, *call.paths("exports"), run_id=0).folders().get(0, []))
 
 
 def _backfill(call: Call) -> None:
@@ -139,7 +139,8 @@ def _backfill(call: Call) -> None:
 def _load_pages(call: Call) -> None:
     """Load the JSON-lines files of fetched pages that have landed in a folder."""
     tables = call.paths("tables/pages", "quarantine/page_lines")
-    page_intake.load_page_files(call.spark, call.options.landing, *tables, *call.paths("progress/load-pages"))
+    (progress,) = call.paths("progress/load-pages")
+    page_intake.load_page_files(call.spark, call.options.landing, *tables, progress, call.options.batch_bytes)
     page_intake.intake_report(call.spark, *tables).show()
 
 
@@ -204,7 +205,7 @@ def build_parser() -> ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--run-id", type=int, required=True, help="a new number starts a run; a used one resumes it")
-    run.add_argument("--max-products", type=int, help="stop at so many new products; such a run is not resumable")
+    run.add_argument("--max-products", type=int, help="stop at so many new products")
     run.add_argument("--instalments", type=int, default=1, help="store the products in so many steps")
     command("discover", _discover)
     command("scrape", _scrape).add_argument("start", nargs="*", help="category addresses")
@@ -216,12 +217,15 @@ def build_parser() -> ArgumentParser:
     command("export", _export)
     command("export-store", _export_store)
     command("backfill", _backfill).add_argument("--csv", help="read the CSV files in this folder, not the input table")
-    command("load-pages", _load_pages).add_argument("landing", help="the folder in which the files land")
+    load_pages = command("load-pages", _load_pages)
+    load_pages.add_argument("landing", help="the folder in which the files land")
     command("compact", _compact).add_argument("table", help="a table under --home, such as store")
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    for reader in (load_pages, stream):
+        reader.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of the files of one batch")
     return parser
 
 
@@ -230,6 +234,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aislewright").setLevel(logging.INFO)
-    spark = spark or build_session()
+    spark = prepared(spark or build_session())
     with scratch_scope(spark):
         options.handle(Call(spark, options))

@@ -5,8 +5,6 @@ and stores those that it has not stored yet. Each listing thus depends on all be
 walking the catalogue in one place: see ``spend_budget``.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from aislewright.frames import grouped, listed, sql, union
@@ -22,14 +20,6 @@ _ORDER = (*_LISTING, "place")
 _COLUMNS = (*_ORDER, "url", "listed_name", "listed_sku")
 
 
-@dataclass(frozen=True)
-class Spending:
-    """The ``chosen`` candidates with their ``seq``, and the urls of the ``contenders``: those and their stand-ins."""
-
-    chosen: DataFrame
-    contenders: DataFrame
-
-
 def listing_places(pages: DataFrame) -> DataFrame:
     """The products of ``listing_pages``, each with its ``place`` from 1 over all pages of its listing."""
     counted = with_earlier(pages, ["category_url"], ["page_no"], sums={"before": "size(products)"})
@@ -47,11 +37,11 @@ def without_urls(candidates: DataFrame, excluded: DataFrame) -> DataFrame:
     return lookup(candidates, excluded.selectExpr("url"), ["url"], spread_by=listed(_ORDER), how="left_anti")
 
 
-def spend_budget(candidates: DataFrame, budget: int, small_budget: int = SMALL_BUDGET) -> Spending:
+def spend_budget(candidates: DataFrame, budget: int, small_budget: int = SMALL_BUDGET) -> DataFrame:
     """Choose at most ``budget`` of the ``candidates``: the rows of ``listing_places`` that could be stored.
 
-    While the budget is large, all listings up to the first that it cuts short are settled at once. The rest is spent
-    product by product on a shortlist whose size depends on the budget alone.
+    They are numbered by ``seq``. While the budget is large, all listings up to the first that it cuts short are settled
+    at once. The rest is spent product by product on a shortlist whose size depends on the budget alone.
     """
     settled, spent = [], 0
     while budget - spent > small_budget:
@@ -59,10 +49,22 @@ def spend_budget(candidates: DataFrame, budget: int, small_budget: int = SMALL_B
         settled.append(taken.selectExpr(*_COLUMNS, f"CAST({spent} + before + 1 AS INT) AS seq"))
         spent += count
         if candidates is None:
-            return Spending(union(settled), union(settled).selectExpr("url"))
-    shortlist = materialize(_shortlist(candidates, budget - spent))
-    chosen = union([*settled, _spend_in_order(shortlist, budget - spent, spent)])
-    return Spending(chosen, union(part.selectExpr("url") for part in (*settled, shortlist)).distinct())
+            return union(settled)
+    return union([*settled, _spend_in_order(_shortlist(candidates, budget - spent), budget - spent, spent)])
+
+
+def looked_at(places: DataFrame, chosen: DataFrame, budget: int) -> DataFrame:
+    """The first of the ``places`` of each url that a run looks at while it stores the ``chosen`` ones."""
+    visits = union([places.selectExpr(*_LISTING, "0 AS stored"), chosen.selectExpr(*_LISTING, "1 AS stored")])
+    listings = with_earlier(grouped(visits, _LISTING, stored="sum(stored)"), [], _LISTING, sums={"spent": "stored"})
+    entered = lookup(places, listings.where(f"spent < {budget}"), _LISTING, spread_by="place", how="inner")
+    return first_per_key(entered.where(f"place <= {budget} - spent").select(places.columns), ["url"], _ORDER)
+
+
+def in_storing_order(products: DataFrame) -> DataFrame:
+    """Number products by ``seq`` from 1, in the order of their listings and their places there."""
+    numbered = with_earlier(products, [], _ORDER, sums={"before": "1"})
+    return numbered.selectExpr("* EXCEPT (before)", "CAST(before + 1 AS INT) AS seq")
 
 
 def _settle_until_cut(candidates: DataFrame, budget: int) -> tuple[DataFrame, int, DataFrame | None]:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewright.frames import add
+from aislewright.frames import add, listed
 from aislewright.functions.expressions import let, quoted
-from aislewright.functions.html import title
-from aislewright.operators import url_screen
+from aislewright.functions.html import on_all_cores, title
 from aislewright.operators.keyed import last_per_key
+from aislewright.operators.url_screen import SCREEN_LIMIT, screened
 from aislewright.sources.scratch import materialize_measured
 
 # What gives a refusal or time-out page away: text in its title, tried in this order, or a phrase anywhere in it.
@@ -18,8 +18,8 @@ REFUSAL_PHRASE = "the request could not be satisfied"
 
 HAS_NO_CONTENT = "coalesce(html = '', true)"
 
-# The most urls whose screen is broadcast. At under four bytes each in memory, that is at most 200 MB.
-SCREEN_LIMIT = 50_000_000
+# The most bytes of rows that are broadcast to the scan of the pages.
+BROADCAST_BYTES = 128 * 2**20
 
 _BEST_LAST = ["array_position(array('no_content', 'blocked', 'ok'), state)", "fetched_at", "fetch_id"]
 
@@ -47,11 +47,11 @@ def blocked_fetches(fetches: DataFrame) -> DataFrame:
 def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
     """Choose the fetch that stands for each address: the latest of those with the best ``state``.
 
-    A later refusal therefore never displaces a good page. All columns of the chosen fetch are kept, and ``attempts``,
-    ``blocked_attempts`` and ``last_fetched_at`` sum up the address's fetches.
+    A later refusal therefore never displaces a good page. The chosen fetch keeps its columns except ``html``, which
+    ``with_html`` brings back, and ``attempts``, ``blocked_attempts`` and ``last_fetched_at`` sum up the others.
     """
     return last_per_key(
-        fetches,
+        fetches.drop("html", "block_reason"),
         keys,
         _BEST_LAST,
         attempts="count(*)",
@@ -60,15 +60,37 @@ def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataF
     )
 
 
-def with_current_page(wanted: DataFrame, pages: DataFrame, screen_limit: int = SCREEN_LIMIT) -> DataFrame:
-    """Give each ``wanted`` row, one per ``url``, its ``current_fetches`` columns; null if it was never fetched.
+def with_current_fetch(wanted: DataFrame, pages: DataFrame, screen_limit: int = SCREEN_LIMIT) -> DataFrame:
+    """Give each ``wanted`` row, one per ``url``, its ``current_fetches`` columns; null if it was never fetched."""
+    wanted, count = materialize_measured(wanted, "count(*)")
+    likely = screened(pages, wanted, "url", count, screen_limit)
+    return wanted.join(current_fetches(with_state(likely)), "url", "left")
+
 
-    Up to ``screen_limit`` wanted urls are broadcast as a Bloom filter, which drops nearly all other pages as they are
-    read. With or without it, each task sends on only one page per url, however often that url was fetched.
+def with_html(
+    chosen: DataFrame, pages: DataFrame, screen_limit: int = SCREEN_LIMIT, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Give each ``chosen`` row the ``html`` of its ``fetch_id``; null if it has none.
+
+    Rows of up to ``broadcast_bytes`` go to the scan of the pages, so no page moves. Beyond that the chosen pages move
+    once, without being sorted, and a Bloom filter of up to ``screen_limit`` ids holds nearly all others back.
     """
-    wanted, count = materialize_measured(wanted, "count(*)")
-    if count <= screen_limit:
-        blocks = url_screen.blocks_for(count)
-        screen = F.broadcast(url_screen.build_screen(wanted, blocks))
-        pages = url_screen.with_verdict(pages, "url", screen, blocks).where("maybe_known").drop("maybe_known")
-    return wanted.join(current_fetches(with_state(pages).drop("block_reason")), "url", "left")
+    row_bytes = f"octet_length(to_json(struct({listed(chosen.columns)})))"
+    chosen, size = materialize_measured(chosen, f"struct(count(*) AS rows, nvl(sum({row_bytes}), 0) AS bytes)")
+    fetched, pages = chosen.where("fetch_id IS NOT NULL"), pages.select("fetch_id", "html")
+    if size.bytes <= broadcast_bytes:
+        found = on_all_cores(pages).join(F.broadcast(fetched), "fetch_id")
+    else:
+        likely = screened(pages, fetched, "fetch_id", size.rows, screen_limit)
+        found = likely.join(fetched.hint("shuffle_hash"), "fetch_id")
+    return found.unionByName(chosen.where("fetch_id IS NULL"), allowMissingColumns=True)
+
+
+def with_current_page(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """As ``with_current_fetch``, with the page's ``html``."""
+    return with_html(with_current_fetch(wanted, pages), pages)
+
+
+def all_current_pages(pages: DataFrame) -> DataFrame:
+    """The ``current_fetches`` of all addresses, with their ``html``."""
+    return with_html(current_fetches(with_state(pages)), pages)

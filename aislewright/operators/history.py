@@ -6,11 +6,17 @@ from aislewright.frames import grouped, sql
 from aislewright.functions.html import read_parts
 from aislewright.functions.stored import is_real_price
 from aislewright.operators import listings, specs
-from aislewright.operators.fetches import current_fetches, with_state
-from aislewright.operators.keyed import last_per_key, lookup, with_earlier
+from aislewright.operators.fetches import all_current_pages
+from aislewright.operators.keyed import first_per_key, last_per_key, lookup, with_earlier
 from aislewright.operators.merge import LISTING_ORDER
 from aislewright.shop import DEFAULT_SHOP, Shop
 
+# A price that changes more than this many times was misread, as when pence are taken for pounds.
+OUTLIER_RATIO = 10
+
+# There is one row per run, so a window over all of them is small.
+_RUN_ORDER = "ORDER BY started_at, run_id"
+
 
 def priced_readings(detail_records: DataFrame) -> DataFrame:
     """The detail records that found a price: link, extracted_at, detail_id and price."""
@@ -55,6 +61,50 @@ def price_periods(detail_records: DataFrame) -> DataFrame:
     )
 
 
+def price_index(detail_records: DataFrame, listing_records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """A chained price index for every run, per department and, with a null ``dept_id``, overall.
+
+    Only links priced in a run and in the one before it are compared, so a changing range does not move the index.
+    ``price_ratio`` is the geometric mean of their ``n_matched`` ratios, without the ``n_outliers``, or 1 if there are
+    none. ``price_index`` starts at 100. A link belongs to the department that first listed it.
+    """
+    listings = listing_records.selectExpr("link", "dept_id", *LISTING_ORDER)
+    return sql(
+        f"""
+        WITH runs AS (SELECT run_id, row_number() OVER ({_RUN_ORDER}) AS run_no FROM @runs),
+        prices AS (
+            SELECT link, run_no, max_by(price_inc_vat, struct(extracted_at, detail_id)) AS price
+            FROM @details JOIN runs USING (run_id)
+            WHERE {is_real_price("price_inc_vat")}
+            GROUP BY link, run_no),
+        ratios AS (
+            SELECT link, run_no,
+                price / max(price) OVER (PARTITION BY link ORDER BY run_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
+                    AS ratio
+            FROM prices),
+        moves AS (
+            SELECT run_no, scope AS dept_id, ratio,
+                ratio NOT BETWEEN 1D / {OUTLIER_RATIO} AND {OUTLIER_RATIO} AS outlier
+            FROM (SELECT * FROM ratios LEFT JOIN @homes USING (link) WHERE ratio IS NOT NULL)
+            LATERAL VIEW explode(array_distinct(array(dept_id, NULL))) AS scope),
+        steps AS (
+            SELECT run_no, dept_id, count_if(NOT outlier) AS n_matched, count_if(outlier) AS n_outliers,
+                avg(ln(ratio)) FILTER (WHERE NOT outlier) AS step
+            FROM moves GROUP BY run_no, dept_id),
+        series AS (
+            SELECT dept_id, inline((SELECT collect_list(struct(run_id, run_no)) FROM runs))
+            FROM (SELECT dept_id FROM @homes UNION SELECT NULL))
+        SELECT run_id, series.dept_id, nvl(n_matched, 0) AS n_matched, nvl(n_outliers, 0) AS n_outliers,
+            exp(nvl(step, 0)) AS price_ratio,
+            100 * exp(sum(nvl(step, 0)) OVER (PARTITION BY series.dept_id ORDER BY series.run_no)) AS price_index
+        FROM series LEFT JOIN steps ON steps.run_no = series.run_no AND steps.dept_id <=> series.dept_id
+        """,
+        runs=crawl_runs,
+        details=detail_records,
+        homes=first_per_key(listings, ["link"], LISTING_ORDER),
+    )
+
+
 def advancing_readings(readings: DataFrame, latest: DataFrame) -> DataFrame:
     """The ``priced_readings`` that are newer than all that arrived before them, each with the ``old_price`` it follows.
 
@@ -112,10 +162,8 @@ def spec_changes(spec_rows: DataFrame) -> DataFrame:
 
 def listing_changes(listing_records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """The links 'added' to or 'dropped' from a category between consecutive runs that both visited it."""
-    runs = with_earlier(crawl_runs, [], ["started_at", "run_id"], maxima={"before": "struct(started_at, run_id)"})
-    roles = runs.where("before IS NOT NULL").selectExpr(
-        "run_id AS new_run", "before.run_id AS old_run", "explode(array(run_id, before.run_id)) AS run_id"
-    )
+    runs = crawl_runs.selectExpr("run_id AS new_run", f"lag(run_id) OVER ({_RUN_ORDER}) AS old_run")
+    roles = runs.where("old_run IS NOT NULL").selectExpr("*", "explode(array(new_run, old_run)) AS run_id")
     comparison = ["new_run", "old_run", "category_url"]
     presence = {"in_new": "bool_or(run_id = new_run)", "in_old": "bool_or(run_id = old_run)"}
     sides = listing_records.join(roles, "run_id")
@@ -134,7 +182,7 @@ def stale_products(
     products: DataFrame, category_pages: DataFrame, listing_records: DataFrame, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """The stored products that no current category page shows, with when and where they were last listed."""
-    current = read_parts(current_fetches(with_state(category_pages).drop("block_reason")), listings.PRODUCT_PARTS)
+    current = read_parts(all_current_pages(category_pages), listings.PRODUCT_PARTS)
     sightings = listing_records.selectExpr("link", "category_url", *LISTING_ORDER)
     return sql(
         """

@@ -20,10 +20,9 @@ def with_jsonld_items(pages: DataFrame) -> DataFrame:
     objects and entries of top-level lists count. ``fault`` names the field that could not be read, 'image' or
     'price', and leaves the item without a price. An offer that states no price gives 0.
 
-    A key may come twice in valid JSON, and the last one counts. Spark allows that only through a session setting,
-    which this function turns on.
+    A key may come twice in valid JSON, and the last one counts. Spark takes such a script for broken unless the session
+    is ``prepared``, as every query and job makes it.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return add(
         pages,
         documents=f"transform(scripts, script -> {parse_value('script')})",

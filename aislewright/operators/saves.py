@@ -63,13 +63,17 @@ def save_records(saves: DataFrame) -> DataFrame:
 
 
 def snapshot_points(records: DataFrame, threshold: int = SNAPSHOT_THRESHOLD) -> DataFrame:
-    """When each run saves its snapshot: after a batch that brings ``threshold`` records unsaved, and at the end.
+    """When each run saves its snapshot: after a batch that brings ``threshold`` records unsaved, and at the end."""
+    sizes = grouped(records, ["run_id", "batch_id"], size="count(*)", finished_at="max(saved_at)")
+    return due_points(with_earlier(sizes, ["run_id"], ["finished_at", "batch_id"], sums={"before": "size"}), threshold)
+
+
+def due_points(batches: DataFrame, threshold: int = SNAPSHOT_THRESHOLD) -> DataFrame:
+    """The ``snapshot_points`` of ``batches`` (run_id, batch_id, size, and the run's total ``before`` the batch).
 
     Every save depends on the one before, but the next save follows from the record total alone. So each batch lists
     the few totals from which it would be the next to save, and a run's saves are the chain that starts at total 0.
     """
-    sizes = grouped(records, ["run_id", "batch_id"], size="count(*)", finished_at="max(saved_at)")
-    batches = with_earlier(sizes, ["run_id"], ["finished_at", "batch_id"], sums={"before": "size"})
     successors = sql(
         f"""
         SELECT struct(run_id, saved AS total) AS src, struct(run_id, before + size AS total) AS dst, batch_id

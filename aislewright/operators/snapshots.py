@@ -23,7 +23,9 @@ _TEXTS_AT_PLACES = f"transform(places, place -> {csv_text.unquoted('get(cells, p
 def split_files(files: DataFrame, **per_file: str) -> DataFrame:
     """One row per record of each file's ``content``: header, record_no from 1, raw text, raw cells and ``damage``.
 
-    The columns ``per_file`` are worked out from ``header`` once for all records of a file.
+    The columns ``per_file`` are worked out from ``header`` once for all records of a file. A file may come in parts,
+    each with the header and its number of ``records_before``. Records are spread over tasks before they are cut into
+    cells, which is most of the work.
     """
     lines = add(
         files,
@@ -32,8 +34,11 @@ def split_files(files: DataFrame, **per_file: str) -> DataFrame:
         **per_file,
     )
     records = lines.selectExpr("* EXCEPT (content, lines)", "posexplode_outer(lines) AS (record_no, text)")
+    records = records.where("record_no > 0")
+    if "records_before" in files.columns:
+        records = records.selectExpr("* EXCEPT (record_no)", "CAST(record_no + records_before AS INT) AS record_no")
     return add(
-        records.where("record_no > 0"),
+        records.hint("rebalance"),
         cells=csv_text.cells("text"),
         damage=f"""CASE
             WHEN {csv_text.is_unclosed("element_at(cells, -1)")} THEN 'unclosed_quote'

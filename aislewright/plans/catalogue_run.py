@@ -4,21 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewright.frames import sql, union
-from aislewright.operators import crawl
-from aislewright.operators.budget import listing_places, spend_budget, without_urls
-from aislewright.operators.catalogue import as_store_rows
-from aislewright.operators.details import DETAIL_COLUMNS, extract_details
-from aislewright.operators.fetches import with_current_page
-from aislewright.operators.keyed import lookup
-from aislewright.operators.merge import with_listing_fallback
-from aislewright.plans.enrichment import extract_listed, quarantine_failures, store_details
+from aislewright.frames import grouped, sql, union
+from aislewright.functions.html import read_parts
+from aislewright.operators import crawl, jsonld
+from aislewright.operators.budget import in_storing_order, listing_places, looked_at, spend_budget, without_urls
+from aislewright.operators.details import DETAIL_COLUMNS
+from aislewright.operators.fetches import with_current_fetch, with_html
+from aislewright.operators.keyed import lookup, with_earlier
+from aislewright.operators.saves import SNAPSHOT_THRESHOLD, due_points
+from aislewright.operators.snapshots import read_back
+from aislewright.plans.enrichment import extract_listed, store_details
 from aislewright.plans.snapshot_export import export_products
+from aislewright.session import prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.inputs import has_input, read_input
-from aislewright.sources.scratch import materialize, materialize_measured, scratch_path
+from aislewright.sources.scratch import materialize, scratch_path
+from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
-from aislewright.sources.worklist import Worklist
+from aislewright.sources.worklist import LISTING, Worklist
 
 log = logging.getLogger(__name__)
 
@@ -42,84 +45,133 @@ def run_catalogue(
     """Add the shop's new products to the store, and return those that this call stored, with where they were found.
 
     The store is created if it is absent, and takes over the input's ``products`` if there are any. Stored products are
-    neither extracted nor changed. A link without a usable page is quarantined. The new products become the CSV
-    snapshot of ``run_id``.
+    neither extracted nor changed. A link without a usable page is quarantined. ``max_products`` ends the run once that
+    many are stored; None or 0 means no limit.
 
-    ``max_products`` ends the run once that many are stored and adds their order as ``seq``; None or 0 means no limit.
-
-    A run without a limit stores its products in ``instalments``, each of them all-or-nothing. If it dies, or is told to
-    ``stop_after`` so many instalments with new products, a call with the same ``worklist_path`` takes up the rest
-    without walking the site again. Use a new ``worklist_path`` for each new run.
+    The run stores its products in ``instalments``, each of them all-or-nothing. The CSV snapshot of ``run_id`` grows
+    whenever enough of them are new, and has all at the end. If the run dies, or is told to ``stop_after`` storing so
+    many products, a call with the same ``worklist_path`` takes up the rest, within the same budget and without walking
+    the site again. Use a new ``worklist_path`` for each new run.
     """
     if instalments < 1 or (max_products or 0) < 0:
         raise ValueError("instalments must be positive and max_products must not be negative")
-    store = set_up_store(spark, store_path)
+    store = set_up_store(prepared(spark), store_path)
+    product_pages = read_input(spark, input_dir, "product_pages")
     worklist = Worklist(spark, worklist_path or scratch_path(spark, "worklist"))
     is_resumed = worklist.is_planned
     if not is_resumed:
         if has_input(spark, input_dir, "products"):
             store.load(read_input(spark, input_dir, "products"))
-        site = crawl.map_site(read_input(spark, input_dir, "category_pages"), shop)
-        listing_pages = crawl.listing_pages(site, crawl.traverse(site, read_input(spark, input_dir, "departments")))
-        product_pages = read_input(spark, input_dir, "product_pages")
-        if max_products:
-            chosen = _choose_within_budget(listing_pages, product_pages, store, quarantine_path, max_products, shop)
-            store.insert_products(as_store_rows(chosen))
-            export_products(as_store_rows(chosen), snapshot_path, run_id)
-            return chosen.selectExpr(*PRODUCT_COLUMNS, "seq")
-        worklist.plan(_unstored_pages(listing_pages, product_pages, store), instalments)
-
-    extracted, fruitful = [], 0
-    for instalment in worklist.open_instalments():
-        # A crash can come between storing an instalment and noting that, and other jobs may have run since.
-        pages = store.without_stored(worklist.pages(instalment)) if is_resumed else worklist.pages(instalment)
-        extracted.append(materialize(extract_listed(pages, shop)))
-        count = store_details(extracted[-1], store, quarantine_path)
-        worklist.mark_done(instalment)
-        log.info("instalment %d stored %d products", instalment + 1, count)
-        fruitful += count > 0
-        if fruitful == stop_after:
+        worklist.plan(*_walk(spark, input_dir, store, max_products, shop), instalments)
+
+    remaining = worklist.open_instalments()
+    # A crash can come between storing an instalment and noting that, and other jobs may have run since.
+    links = store.without_stored(worklist.links(remaining)) if is_resumed else worklist.links()
+    pages = with_html(links, product_pages)
+    if len(remaining) > 1:
+        pages = materialize(pages, partition_by=["instalment"])
+    extracted, n_stored = [], 0
+    for instalment in remaining:
+        _publish_due(store, worklist, snapshot_path, run_id, instalment)
+        details = materialize(extract_listed(pages.where(f"instalment = {instalment}"), shop))
+        extracted.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
+        n_stored += store_details(extracted[-1], store, quarantine_path)
+        log.info("%d products stored after instalment %d", n_stored, instalment + 1)
+        if n_stored == stop_after:
             break
-    if not worklist.open_instalments():
-        export_products(store.read().join(worklist.pages(), "url", "left_semi"), snapshot_path, run_id)
-    details = union(extracted or [extract_listed(worklist.pages().limit(0), shop)])
-    return details.where("failure IS NULL").selectExpr(*PRODUCT_COLUMNS)
+        worklist.mark_done(instalment)
+    else:
+        export_products(store.read().join(worklist.links(), "url", "left_semi"), snapshot_path, run_id)
+    details = union(extracted or [extract_listed(pages, shop)])
+    return details.where("failure IS NULL").selectExpr(*PRODUCT_COLUMNS, "place")
 
 
-def _unstored_pages(listing_pages: DataFrame, product_pages: DataFrame, store: ProductStore) -> DataFrame:
-    """The discovered links that the store lacks, each with where it was first found and with its current page."""
-    found = crawl.discover(listing_pages).selectExpr(
-        "link AS url", "dept_id", "category_url", "name AS listed_name", "sku AS listed_sku"
-    )
-    return with_current_page(store.without_stored(found), product_pages)
+def run_progress(
+    spark: SparkSession, worklist_path: str, store_path: str, snapshot_path: str, run_id: int = 1
+) -> DataFrame:
+    """Account for a finished run, listing by listing.
 
+    Of the ``n_found`` links that were first found in a listing, ``n_skipped`` were stored before or beyond the budget,
+    ``n_failed`` had no usable page, and ``n_stored`` are new, of which the snapshot has ``n_in_snapshot``.
+    ``total_stored`` adds up the listings so far, and ``snapshot_no`` numbers those after which a snapshot fell due.
+    """
+    worklist = Worklist(spark, worklist_path)
+    counts = sql(
+        f"""
+        WITH worked AS (
+            SELECT dept_id, category_url, count(*) AS n_worked, count(id) AS n_stored, sum(copies) AS n_in_snapshot
+            FROM @links
+            LEFT JOIN (SELECT url, id FROM @store) USING (url)
+            LEFT JOIN (SELECT link AS url, count(*) AS copies FROM @records WHERE run_id = {run_id} GROUP BY link)
+                USING (url)
+            GROUP BY dept_id, category_url)
+        SELECT dept_id, category_url, n_found, greatest(n_found - nvl(n_worked, 0), 0) AS n_skipped,
+            nvl(n_worked - n_stored, 0) AS n_failed, nvl(n_stored, 0) AS n_stored,
+            nvl(n_in_snapshot, 0) AS n_in_snapshot
+        FROM @listings LEFT JOIN worked USING (dept_id, category_url)
+        """,
+        links=worklist.links(),
+        store=ProductStore(spark, store_path).read(),
+        records=read_back(Snapshots(spark, snapshot_path).files(), link="Link"),
+        listings=worklist.listings(),
+    )
+    counts = with_earlier(materialize(counts), [], LISTING, sums={"before": "n_stored"})
+    batches = counts.selectExpr("0 AS run_id", "(dept_id, category_url) AS batch_id", "n_stored AS size", "before")
+    points = due_points(batches.where("size > 0")).where("NOT is_final").selectExpr("batch_id.*", "snapshot_no")
+    return counts.join(points, LISTING, "left").selectExpr(
+        *LISTING,
+        "n_found",
+        "n_skipped",
+        "n_failed",
+        "n_stored",
+        "before + n_stored AS total_stored",
+        "snapshot_no",
+        "n_in_snapshot",
+    )
 
-def _choose_within_budget(
-    listing_pages: DataFrame,
-    product_pages: DataFrame,
-    store: ProductStore,
-    quarantine_path: str,
-    budget: int,
-    shop: Shop,
-) -> DataFrame:
-    """The merged records that a run with ``budget`` stores, extracting only pages that are in the running.
 
-    Whether a page is usable shows only on extraction. Untried pages are presumed usable, and the choice is made again
-    without those that failed, until it rests on tried pages alone.
+def _walk(
+    spark: SparkSession, input_dir: str, store: ProductStore, budget: int | None, shop: Shop
+) -> tuple[DataFrame, DataFrame]:
+    """The reached listings with their ``n_found``, and the unstored links to work on with their current fetch."""
+    site = crawl.map_site(read_input(spark, input_dir, "category_pages"), shop)
+    traversal = crawl.traverse(site, read_input(spark, input_dir, "departments"))
+    listing_pages = crawl.listing_pages(site, traversal)
+    product_pages = read_input(spark, input_dir, "product_pages")
+    found = materialize(crawl.discover(listing_pages))
+    listings = traversal.where("kind = 'listing'").selectExpr("dept_id", "url AS category_url", "0L AS n")
+    listings = grouped(union([listings, found.selectExpr(*LISTING, "1L AS n")]), LISTING, n_found="sum(n)")
+    if budget:
+        return listings, _within_budget(listing_pages, product_pages, store, budget)
+    place = "shiftleft(BIGINT(page_no), 32) + pos AS place"
+    links = found.selectExpr("link AS url", *LISTING, place, "name AS listed_name", "sku AS listed_sku")
+    return listings, with_current_fetch(store.without_stored(links), product_pages)
+
+
+def _within_budget(listing_pages: DataFrame, product_pages: DataFrame, store: ProductStore, budget: int) -> DataFrame:
+    """The unstored links that a run with ``budget`` looks at: those that it will store, and those that will fail.
+
+    Failures are known before any product is extracted, however many there are. Missing and empty pages show in their
+    state, and only a page with a JSON null can be rejected, so only those have their JSON-LD read.
     """
-    storable = store.without_stored(product_pages.selectExpr("url").distinct())
-    in_reach = listing_places(listing_pages).where(f"place <= {budget}")
-    candidates = materialize(lookup(in_reach, storable, ["url"], spread_by="category_url", how="left_semi"))
-    untried, parts = spend_budget(candidates, budget).contenders, []
-    while True:
-        parts.append(materialize(extract_details(with_current_page(untried, product_pages), shop)))
-        tried = union(parts)
-        spending = spend_budget(without_urls(candidates, tried.where("failure IS NOT NULL")), budget)
-        chosen, presumed = materialize_measured(
-            sql("SELECT * FROM @chosen LEFT JOIN @tried USING (url)", chosen=spending.chosen, tried=tried),
-            "count_if(fetch_id IS NULL)",
-        )
-        if not presumed:
-            quarantine_failures(tried, quarantine_path)
-            return with_listing_fallback(chosen)
-        untried = spending.contenders.join(tried, "url", "left_anti")
+    in_reach = materialize(listing_places(listing_pages).where(f"place <= {budget}"))
+    fetches = materialize(with_current_fetch(store.without_stored(in_reach.select("url").distinct()), product_pages))
+    doubtful = with_html(fetches, product_pages).where(r"html RLIKE ':\\s*null'")
+    rejected = jsonld.with_overlay(read_parts(doubtful, jsonld.OVERLAY_PARTS)).where("rejected").select("url")
+    places = materialize(lookup(in_reach, fetches, ["url"], spread_by="category_url", how="inner"))
+    storable = materialize(without_urls(places.where("state <> 'no_content'"), materialize(rejected)))
+    return looked_at(places, materialize(spend_budget(storable, budget)), budget)
+
+
+def _first_usable(details: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` detail records that can be stored, and all that cannot."""
+    usable = in_storing_order(details.where("failure IS NULL")).where(f"seq <= {count}").drop("seq")
+    return usable.unionByName(details.where("failure IS NOT NULL"))
+
+
+def _publish_due(store: ProductStore, worklist: Worklist, snapshot_path: str, run_id: int, done: int) -> None:
+    """Extend the snapshot by the instalments before ``done`` that it lacks, if they hold enough products."""
+    published = Snapshots(store.spark, snapshot_path).marks().get(run_id, 0)
+    if published < done:
+        products = store.read().join(worklist.links(range(published, done)), "url", "left_semi")
+        export_products(products, snapshot_path, run_id, SNAPSHOT_THRESHOLD, extend=published > 0, mark=done)

@@ -6,7 +6,7 @@ from aislewright.frames import aliased, listed, sql
 from aislewright.functions.stored import is_real_price, store_price
 from aislewright.operators.catalogue import as_store_rows, stored_values
 from aislewright.operators.details import DETAIL_COLUMNS, extract_details, failures
-from aislewright.operators.fetches import current_fetches, with_current_page, with_state
+from aislewright.operators.fetches import all_current_pages, with_current_page
 from aislewright.operators.merge import listing_outcomes, new_links, with_listing_fallback
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize
@@ -34,7 +34,7 @@ def extract_all(
     product_pages: DataFrame, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Write the detail record of every product address, from its current fetch, and return the table."""
-    details = materialize(extract_details(current_fetches(with_state(product_pages)), shop))
+    details = materialize(extract_details(all_current_pages(product_pages), shop))
     quarantine_failures(details, quarantine_path)
     table = Table(product_pages.sparkSession, table_path, key=["url"])
     return table.replace(details.where("failure IS NULL").selectExpr("url", *DETAIL_COLUMNS))

@@ -12,7 +12,7 @@ from aislewright.sources.page_files import stream_page_files
 from aislewright.sources.schemas import PAGES
 from aislewright.sources.scratch import materialize
 from aislewright.sources.tables import Table
-from aislewright.streaming.runner import each_batch, start
+from aislewright.streaming.runner import BATCH_BYTES, each_batch, start
 
 _FETCH_KEY = ["page_kind", "fetch_id"]
 _PAGE_TABLE = f"{PAGES}, page_kind STRING, fetch_day DATE"
@@ -20,7 +20,12 @@ _REJECT_TABLE = f"{_PAGE_TABLE}, unreadable_line STRING, reason STRING, line_has
 
 
 def load_page_files(
-    spark: SparkSession, landing_path: str, table_path: str, quarantine_path: str, checkpoint_path: str
+    spark: SparkSession,
+    landing_path: str,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Load the landed files that are new since the last call into the page table, by kind and day.
 
@@ -29,7 +34,7 @@ def load_page_files(
     pages, rejects = _tables(spark, table_path, quarantine_path)
     pages.ensure_columns(_PAGE_TABLE)
     rejects.ensure_columns(_REJECT_TABLE)
-    writer = each_batch(stream_page_files(spark, landing_path), _load_lines, table_path, quarantine_path)
+    writer = each_batch(stream_page_files(spark, landing_path, batch_bytes), _load_lines, table_path, quarantine_path)
     start(writer, checkpoint_path).awaitTermination()
 
 

@@ -1,60 +1,62 @@
 """Jobs that write CSV snapshots."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add_once, listed, sql
-from aislewright.functions.json_text import member_texts
+from aislewright.frames import grouped, listed
+from aislewright.functions.csv_text import record_of
+from aislewright.functions.expressions import quoted
+from aislewright.functions.json_text import texts_under
+from aislewright.operators.keyed import lookup
 from aislewright.sources.schemas import RECORD_KEYS, SNAPSHOT_COLUMNS
+from aislewright.sources.scratch import materialize, materialize_measured
 from aislewright.sources.snapshots import Snapshots
 
+_USUAL_HEADER = f"array({listed(quoted(RECORD_KEYS[column]) for column in SNAPSHOT_COLUMNS)})"
 
-def export_products(store_rows: DataFrame, snapshot_path: str, run_id: int) -> Snapshots:
-    """Write rows in the store's form as the snapshot of ``run_id``. Without rows, nothing is published."""
-    cells = {column: "CAST(price AS DOUBLE)" if column == "price" else column for column in SNAPSHOT_COLUMNS}
-    sheet = store_rows.selectExpr(
-        f"{run_id}L AS run_id", *(f"{cell} AS {RECORD_KEYS[column]}" for column, cell in cells.items())
-    )
-    snapshots = Snapshots(store_rows.sparkSession, snapshot_path)
-    snapshots.publish([sheet])
+
+def export_products(
+    store_rows: DataFrame, snapshot_path: str, run_id: int, at_least: int = 1, extend: bool = False, mark: int = 0
+) -> Snapshots:
+    """Write rows in the store's form as the snapshot of ``run_id``, or ``extend`` it by them.
+
+    Nothing is published unless there are ``at_least`` so many.
+    """
+    cells = listed("STRING(DOUBLE(price))" if column == "price" else column for column in SNAPSHOT_COLUMNS)
+    spark, run, line = store_rows.sparkSession, f"{run_id}L AS run_id", record_of(f"array({cells})")
+    lines, size = materialize_measured(store_rows.selectExpr(run, f"{line} AS line"), "count(*)")
+    snapshots = Snapshots(spark, snapshot_path)
+    if size >= at_least:
+        header = spark.range(1, numPartitions=1).selectExpr(run, f"{record_of(_USUAL_HEADER)} AS line")
+        snapshots.publish(lines, header, {run_id: size}, [run_id] if extend else [], mark)
     return snapshots
 
 
-def export_records(records: DataFrame, snapshot_path: str) -> Snapshots:
-    """Write each run's ``save_records`` as its snapshot, under a header of all the keys that those records have.
+def record_keys(records: DataFrame) -> DataFrame:
+    """The distinct (run_id, key) of ``save_records``."""
+    return records.selectExpr("run_id", "explode(record.keys) AS key").distinct()
+
 
-    Only one line per run, with its header, is brought to this process. Runs with the same header are written together.
+def export_records(
+    records: DataFrame, snapshot_path: str, keys: DataFrame | None = None, extend: Collection[int] = (), mark: int = 0
+) -> Snapshots:
+    """Write each run's ``save_records`` as its snapshot, or add them to it if the run is in ``extend``.
+
+    A run's header has its ``keys``, by default those of its records: the usual ones in their usual order, then any
+    others alphabetically. Headers stay in a table; only each run's number of records comes to this process.
     """
-    outlines = sql(
-        """
-        SELECT run_id, count_if(coalesce(index, 0) = 0) AS size, collect_set(key) AS keys
-        FROM @records LATERAL VIEW OUTER posexplode(record.keys) AS index, key
-        GROUP BY run_id
-        """,
-        records=records,
-    ).collect()
-    runs_by_header = defaultdict(list)
-    for outline in outlines:
-        runs_by_header[_header(outline.keys)].append(outline.run_id)
+    runs = grouped(records, ["run_id"], size="count(*)")
+    found = grouped(record_keys(records) if keys is None else keys, ["run_id"], found="sort_array(collect_set(key))")
+    header = f"nvl(array_union(array_intersect({_USUAL_HEADER}, found), found), array()) AS header"
+    runs = materialize(runs.join(found, "run_id", "left").selectExpr("run_id", "size", header))
+    lines = lookup(records, runs.drop("size"), ["run_id"], spread_by="save_id", how="inner")
     snapshots = Snapshots(records.sparkSession, snapshot_path)
     snapshots.publish(
-        (_sheet(records, run_ids, header) for header, run_ids in runs_by_header.items()),
-        {outline.run_id: outline.size for outline in outlines},
+        lines.selectExpr("run_id", "save_id", f"{record_of(texts_under('record', 'header'))} AS line"),
+        runs.selectExpr("run_id", f"{record_of('header')} AS line"),
+        dict(runs.select("run_id", "size").collect()),
+        extend,
+        mark,
     )
     return snapshots
-
-
-def _header(keys: Sequence[str]) -> tuple[str, ...]:
-    """The usual keys in their usual order, then any others alphabetically."""
-    usual = [RECORD_KEYS[column] for column in SNAPSHOT_COLUMNS]
-    return (*(key for key in usual if key in keys), *sorted(set(keys).difference(usual)))
-
-
-def _sheet(records: DataFrame, run_ids: Sequence[int], header: Sequence[str]) -> DataFrame:
-    header = header or [""]
-    # Empty text is written in quotes. A lone null would leave a blank line, which is no record.
-    cells = [f"cells[{index}]" for index in range(len(header))] if len(header) > 1 else ["coalesce(cells[0], '')"]
-    rows = add_once(records.where(f"run_id IN ({listed(map(str, run_ids))})"), cells=member_texts("record", header))
-    return rows.selectExpr("run_id", *cells).toDF("run_id", *header)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewright.operators import page_quality
 from aislewright.operators.fetches import current_fetches, with_state
 from aislewright.plans import page_intake
+from aislewright.queries.workspace import read_product_pages
 from aislewright.sources.inputs import read_all_pages, read_input
 from aislewright.sources.scratch import scratch_path
 
@@ -23,20 +24,20 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of every product fetch, telling those that lose the product from those that only lose fields."""
-    return page_intake.validate_pages(read_input(spark, data_dir, "product_pages"), scratch_path(spark, "quarantine"))
+    return page_intake.validate_pages(read_product_pages(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted products that have no usable page, with the reason: the fetcher's next work."""
-    tables = (read_input(spark, data_dir, name) for name in ("listing_records", "products", "product_pages"))
-    return page_intake.queue_refetches(*tables, scratch_path(spark, "queue"))
+    tables = (read_input(spark, data_dir, name) for name in ("listing_records", "products"))
+    return page_intake.queue_refetches(*tables, read_product_pages(spark, data_dir), scratch_path(spark, "queue"))
 
 
 def markup_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many good product pages still offer each extraction source."""
-    return page_quality.source_counts_by_day(read_input(spark, data_dir, "product_pages"))
+    return page_quality.source_counts_by_day(read_product_pages(spark, data_dir))
 
 
 def markup_jsonld_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages where JSON-LD overrides or erases the code, brand or price that shoppers see."""
-    return page_quality.overlay_conflicts(read_input(spark, data_dir, "product_pages"))
+    return page_quality.overlay_conflicts(read_product_pages(spark, data_dir))

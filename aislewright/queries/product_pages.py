@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.functions.html import Part, read_parts
 from aislewright.operators import descriptions, jsonld, product_markup
-from aislewright.sources.inputs import read_input
+from aislewright.queries.workspace import read_product_pages
 
 
 def product_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def description_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, parts: Mapping[str, Part]) -> DataFrame:
-    return read_parts(read_input(spark, data_dir, "product_pages"), parts)
+    return read_parts(read_product_pages(spark, data_dir), parts)

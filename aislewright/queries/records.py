@@ -55,6 +55,12 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_periods(_details(spark, data_dir))
 
 
+def price_index_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices move from run to run, per department and overall, comparing only products priced in both runs."""
+    runs = read_input(spark, data_dir, "crawl_runs")
+    return history.price_index(_details(spark, data_dir), _listings(spark, data_dir), runs)
+
+
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of the listed links per run and department, and estimate the different products from them."""
     return summaries.count_distinct_links(_listings(spark, data_dir), scratch_path(spark, "sketches"))

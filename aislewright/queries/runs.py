@@ -1,13 +1,12 @@
 """Whole catalogue runs, and the extraction jobs inside them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import sql
+from aislewright.operators.budget import in_storing_order
 from aislewright.plans import enrichment
-from aislewright.plans.catalogue_run import run_catalogue
-from aislewright.queries.workspace import store_of_products
+from aislewright.plans.catalogue_run import run_catalogue, run_progress
+from aislewright.queries.workspace import read_product_pages, store_of_products
 from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.sources.store import ProductStore
@@ -15,23 +14,18 @@ from aislewright.sources.store import ProductStore
 
 def full_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk all departments, store every product that is not stored yet, and return those new products."""
-    return run_catalogue(spark, data_dir, **_locations(spark))
+    return run_catalogue(spark, data_dir, **_locations(spark)).drop("place")
 
 
-def capped_catalogue_run(spark: SparkSession, data_dir: str, max_products: int = 50) -> DataFrame:
-    """Run the main job until ``max_products`` new products are stored, and return them in storing order."""
+def capped_catalogue_run(spark: SparkSession, data_dir: str, max_products: int | None = 50) -> DataFrame:
+    """Run the main job until ``max_products`` are stored, or all with None or 0, and return them in storing order."""
     products = run_catalogue(spark, data_dir, **_locations(spark), max_products=max_products)
-    return products.selectExpr("url", "seq", "dept_id", "category_url", "name", "sku", "price")
+    return in_storing_order(products).selectExpr("url", "seq", "dept_id", "category_url", "name", "sku", "price")
 
 
 def resume_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job in two sittings, stopping it half way, and return the final store with its new rows marked."""
-    locations = _locations(spark)
-    run = partial(
-        run_catalogue, spark, data_dir, **locations, worklist_path=scratch_path(spark, "worklist"), instalments=2
-    )
-    run(stop_after=1)
-    run()
+    """Stop the main job after its first product, resume it, and return the final store with its new rows marked."""
+    locations = _run_in_two_sittings(spark, data_dir)
     return sql(
         """
         SELECT url, store.name, store.sku, store.brand, store.price, old.url IS NULL AS is_new
@@ -42,9 +36,15 @@ def resume_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalogue_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the main job between storing and publishing, resume it, and account for the run listing by listing."""
+    locations = _run_in_two_sittings(spark, data_dir)
+    return run_progress(spark, locations["worklist_path"], locations["store_path"], locations["snapshot_path"])
+
+
 def product_detail_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current page of every product address into its full detail record."""
-    pages = read_input(spark, data_dir, "product_pages")
+    pages = read_product_pages(spark, data_dir)
     return enrichment.extract_all(pages, scratch_path(spark, "details"), scratch_path(spark, "quarantine"))
 
 
@@ -52,7 +52,7 @@ def worker_batch_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the queued listing records, storing their new products, and say what became of each record."""
     return enrichment.enrich_listings(
         read_input(spark, data_dir, "listing_records"),
-        read_input(spark, data_dir, "product_pages"),
+        read_product_pages(spark, data_dir),
         store_of_products(spark, data_dir),
         scratch_path(spark, "quarantine"),
     )
@@ -61,12 +61,19 @@ def worker_batch_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the products stored without a price from their current pages, and return their new values."""
     repaired = enrichment.repair_failed(
-        read_input(spark, data_dir, "product_pages"), store_of_products(spark, data_dir)
+        read_product_pages(spark, data_dir), store_of_products(spark, data_dir)
     )
     return repaired.selectExpr(
         "url", "price", "name", "sku", "brand", "all_images", "description", "product_type", "material"
     )
 
 
+def _run_in_two_sittings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    locations = _locations(spark)
+    for stop_after in (1, None):
+        run_catalogue(spark, data_dir, **locations, instalments=2, stop_after=stop_after)
+    return locations
+
+
 def _locations(spark: SparkSession) -> dict[str, str]:
-    return {f"{name}_path": scratch_path(spark, name) for name in ("store", "snapshot", "quarantine")}
+    return {f"{name}_path": scratch_path(spark, name) for name in ("store", "snapshot", "quarantine", "worklist")}

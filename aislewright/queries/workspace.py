@@ -1,12 +1,18 @@
-"""Scratch locations for the jobs that queries run."""
+"""The inputs and scratch locations that queries share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from aislewright.session import prepared
 from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.sources.store import set_up_store
 
 
+def read_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches of product pages, in a session that can extract them."""
+    return read_input(prepared(spark), data_dir, "product_pages")
+
+
 def store_of_products(spark: SparkSession, data_dir: str) -> str:
     """The path of a new store that starts as the ``products`` table."""
     path = scratch_path(spark, "store")

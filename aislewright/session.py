@@ -1,10 +1,14 @@
-"""The Spark session that the command line uses. Every function also works on a session of your own."""
+"""The Spark session that the command line uses, and what a session of your own needs."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results depend on these. JSON-LD in the wild repeats keys, which Spark refuses by default.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs one more shuffle: a single url can hold a third of all rows.
@@ -22,3 +26,10 @@ SETTINGS = {
 def build_session(name: str = "aislewright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SETTINGS`` and, over them, ``settings``. Master and sizes come from spark-submit."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give a session the ``REQUIRED_SETTINGS``. Entry points that read product pages call this; operators never do."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark

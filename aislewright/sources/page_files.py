@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewright.sources.schemas import PAGES
 
 
-def stream_page_files(spark: SparkSession, landing_path: str) -> DataFrame:
+def stream_page_files(spark: SparkSession, landing_path: str, batch_bytes: int) -> DataFrame:
     """The lines of the landed files as a stream. One that does not fit the schema is kept in ``unreadable_line``."""
     reader = spark.readStream.schema(f"page_kind STRING, {PAGES}, unreadable_line STRING")
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.json(landing_path, columnNameOfCorruptRecord="unreadable_line", recursiveFileLookup=True)

@@ -43,14 +43,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             folder.file_system.delete(folder.location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as read back from shared storage.
 
     This cuts the lineage as ``checkpoint()`` does. Parquet is used instead because readers then skip the columns
     they do not need, and Spark plans the next join from the real size.
     """
     path = scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewright.frames import add
+from aislewright.frames import add, grouped
+from aislewright.operators.keyed import lookup, with_earlier
 from aislewright.sources.folders import CommitLog, Folder
+from aislewright.sources.scratch import materialize_measured
 from aislewright.sources.tables import Table
 
+LISTING = ["dept_id", "category_url"]
+
 
 class Worklist:
-    """The pages that one run has to extract, dealt out to instalments, and how many of those are done."""
+    """The links that one run has to extract, cut into instalments, and how many of those are done."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._pages = Table(spark, f"{path}/pages", key=["url"], partition_by=["instalment"])
+        self._links = Table(spark, f"{path}/links", key=["url"], partition_by=["instalment"])
+        self._listings = Table(spark, f"{path}/listings", key=LISTING)
         self._progress = CommitLog(Folder(spark, path))
 
     @property
@@ -19,10 +24,10 @@ class Worklist:
         """Whether an earlier attempt has saved its plan."""
         return self._progress.latest()["version"] > 0
 
-    def plan(self, pages: DataFrame, instalments: int) -> None:
-        """Save ``pages``, one per url, in so many instalments of about equal size."""
-        in_turn = f"INT((monotonically_increasing_id() + spark_partition_id()) % {instalments})"
-        self._pages.replace(add(pages, instalment=in_turn))
+    def plan(self, listings: DataFrame, links: DataFrame, instalments: int) -> None:
+        """Save the reached ``listings`` and the ``links``, one per url. An instalment is some consecutive listings."""
+        self._listings.replace(listings)
+        self._links.replace(_in_instalments(links, instalments))
         self._progress.commit(self._progress.latest(), instalments=instalments, done=0)
 
     def open_instalments(self) -> range:
@@ -30,11 +35,26 @@ class Worklist:
         progress = self._progress.latest()
         return range(progress["done"], progress["instalments"])
 
-    def pages(self, instalment: int | None = None) -> DataFrame:
-        """The pages of one instalment, or of all."""
-        pages = self._pages.read()
-        return pages if instalment is None else pages.where(f"instalment = {instalment}")
+    def listings(self) -> DataFrame:
+        """The listings that the run has reached."""
+        return self._listings.read()
+
+    def links(self, instalments: range | None = None) -> DataFrame:
+        """The links of some instalments, or of all."""
+        links = self._links.read()
+        if instalments is None:
+            return links
+        return links.where(f"instalment >= {instalments.start} AND instalment < {instalments.stop}")
 
     def mark_done(self, instalment: int) -> None:
         """Note that the products of this instalment and all earlier ones are stored."""
         self._progress.commit(self._progress.latest(), done=instalment + 1)
+
+
+def _in_instalments(links: DataFrame, instalments: int) -> DataFrame:
+    if instalments == 1:
+        return add(links, instalment="0")
+    links, total = materialize_measured(links, "greatest(count(*), 1)")
+    listings = with_earlier(grouped(links, LISTING, n="count(*)"), [], LISTING, sums={"before": "n"})
+    numbers = listings.selectExpr(*LISTING, f"INT(before * {instalments} DIV {total}) AS instalment")
+    return lookup(links, numbers, LISTING, spread_by="url", how="inner")

@@ -36,7 +36,8 @@ def replay(
         files = staged.write.partitionBy("delivery").option("parquet.block.size", _ROW_GROUP_BYTES)
         files.parquet(root / f"staged/{name}")
         Folder(spark, root / f"landing/{name}").create()
-    writer = job(*(arriving(spark, root / "landing", name) for name in inputs))
+    # The files of one delivery have no order among them, so it must not be cut into batches.
+    writer = job(*(arriving(spark, root / "landing", name, batch_bytes=None) for name in inputs))
     for delivery in (f"delivery={number}" for number in range(deliveries)):
         for name in inputs:
             if delivery in root.names(f"staged/{name}/*"):

@@ -9,10 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from aislewright.sources.schemas import INPUTS
 from aislewright.sources.scratch import scratch_scope
 
+BATCH_BYTES = 16 * 2**30
 
-def arriving(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """The Parquet files that land in or below ``landing_dir``/``name``, read with that input's declared schema."""
-    return spark.readStream.schema(INPUTS[name]).parquet(f"{landing_dir}/{name}", recursiveFileLookup=True)
+
+def arriving(spark: SparkSession, landing_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in or below ``landing_dir``/``name``, read with that input's declared schema.
+
+    A backlog is taken oldest file first, in batches of about ``batch_bytes``; with None, all at once.
+    """
+    reader = spark.readStream.schema(INPUTS[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{landing_dir}/{name}", recursiveFileLookup=True)
 
 
 def each_batch(stream: DataFrame, handle: Callable[..., Any], *arguments: Any) -> DataStreamWriter:

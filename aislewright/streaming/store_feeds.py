@@ -1,18 +1,21 @@
 """Streams that keep the store, the work queue and the snapshots up to date."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from aislewright.frames import add, grouped, listed
 from aislewright.operators.catalogue import as_store_rows
-from aislewright.operators.details import DETAIL_COLUMNS, extract_details
-from aislewright.operators.fetches import with_state
+from aislewright.operators.details import DETAIL_COLUMNS, extract_details, failures
+from aislewright.operators.fetches import with_html, with_state
 from aislewright.operators.keyed import first_per_key, lookup
 from aislewright.operators.saves import SNAPSHOT_THRESHOLD, save_records
-from aislewright.plans.snapshot_export import export_records
+from aislewright.plans.snapshot_export import export_records, record_keys
+from aislewright.session import prepared
 from aislewright.plans.store_loads import load_saves
 from aislewright.shop import DEFAULT_SHOP, Shop
-from aislewright.sources.scratch import materialize
+from aislewright.sources.scratch import materialize, materialize_measured
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
@@ -32,21 +35,34 @@ def ingest_pages(
 
     The typed record of every product stored this way is also kept at ``details_path``, with its ``fetch_id``.
     """
-    set_up_store(fetches.sparkSession, store_path)
+    set_up_store(prepared(fetches.sparkSession), store_path)
     Table(fetches.sparkSession, details_path, key=["url"]).ensure_columns(_INGESTED)
     return each_batch(fetches, ingest_page_batch, store_path, details_path, quarantine_path, shop)
 
 
 def ingest_page_batch(fetches: DataFrame, store_path: str, details_path: str, quarantine_path: str, shop: Shop) -> None:
-    """One batch of ``ingest_pages``. The store is written last, because it decides what a repeated batch skips."""
+    """One batch of ``ingest_pages``. The store is written last, because it decides what a repeated batch skips.
+
+    Only the first good fetch of a url is extracted. Its others are tried only if that one is rejected.
+    """
     spark = fetches.sparkSession
     store = ProductStore(spark, store_path)
-    unstored = lookup(fetches, store.read().selectExpr("url"), ["url"], spread_by="fetch_id", how="left_anti")
-    pages = with_state(unstored).selectExpr("url", "fetch_id", "state", "IF(state = 'ok', html, NULL) AS html")
-    details = add(materialize(extract_details(pages, shop)), reason="IF(state = 'blocked', state, failure)")
-    unusable = details.where("reason IS NOT NULL").selectExpr("fetch_id", "url", "reason")
-    Table(spark, quarantine_path, key=["fetch_id"]).insert_new(unusable)
-    usable = details.where("reason IS NULL").selectExpr("url", "fetch_id", *DETAIL_COLUMNS)
+    states = materialize(with_state(fetches).selectExpr("url", "fetch_id", "state"))
+    states = lookup(states, store.without_stored(states.select("url").distinct()), ["url"], "fetch_id", "left_semi")
+    states = materialize(states.distinct())
+    good = states.where("state = 'ok'")
+
+    def extracted(chosen: DataFrame) -> DataFrame:
+        return extract_details(with_html(chosen, fetches), shop)
+
+    details, n_rejected = materialize_measured(extracted(first_per_key(good, ["url"], ["fetch_id"])), "count(failure)")
+    if n_rejected:
+        rejected = failures(details).selectExpr("url", "fetch_id AS tried")
+        others = lookup(good, rejected, ["url"], "fetch_id", "inner").where("fetch_id <> tried").drop("tried")
+        details = details.unionByName(materialize(extracted(others)))
+    refused = states.where("state <> 'ok'").selectExpr("fetch_id", "url", "state AS reason")
+    Table(spark, quarantine_path, key=["fetch_id"]).insert_new(refused.unionByName(failures(details).distinct()))
+    usable = details.where("failure IS NULL").selectExpr("url", "fetch_id", *DETAIL_COLUMNS)
     firsts = first_per_key(usable, ["url"], ["fetch_id"])
     Table(spark, details_path).upsert(firsts)
     store.insert_products(as_store_rows(firsts))
@@ -77,7 +93,7 @@ def queue_link_batch(records: DataFrame, store_path: str, queue_path: str) -> No
 
 
 def keep_snapshots_fresh(saves: DataFrame, records_path: str, snapshot_path: str) -> DataStreamWriter:
-    """Keep every record that arrives, and republish a run's cumulative snapshot once enough of its records are new.
+    """Keep every record that arrives, and extend a run's cumulative snapshot once enough of its records are new.
 
     Call ``publish_snapshots`` when the stream has ended, to save the rest.
     """
@@ -85,17 +101,51 @@ def keep_snapshots_fresh(saves: DataFrame, records_path: str, snapshot_path: str
 
 
 def snapshot_batch(saves: DataFrame, records_path: str, snapshot_path: str) -> None:
-    """One batch of ``keep_snapshots_fresh``."""
-    Table(saves.sparkSession, records_path, key=["save_id"]).insert_new(save_records(saves))
-    publish_snapshots(saves.sparkSession, records_path, snapshot_path, at_least=SNAPSHOT_THRESHOLD)
-
-
-def publish_snapshots(spark: SparkSession, records_path: str, snapshot_path: str, at_least: int = 1) -> Snapshots:
-    """Bring the snapshot of each run up to date that has ``at_least`` so many records not yet in it."""
-    table, snapshots = Table(spark, records_path), Snapshots(spark, snapshot_path)
-    if table.version:
-        records, published = table.read(), snapshots.sizes()
-        totals = grouped(records, ["run_id"], size="count(*)").collect()
-        if due := [run.run_id for run in totals if run.size - (published.get(run.run_id) or 0) >= at_least]:
-            export_records(records.where(f"run_id IN ({listed(map(str, due))})"), snapshot_path)
+    """One batch of ``keep_snapshots_fresh``. A snapshot is written anew only if a new key widens its header.
+
+    Records and keys carry the number of the ``load`` that brought them, and a snapshot's mark is the last one in it.
+    """
+    records, keys = _record_tables(saves.sparkSession, records_path)
+    load = f"{records.version + 1}L"
+    arrived, run_ids = materialize_measured(save_records(saves), "collect_set(run_id)")
+    if not run_ids:
+        return
+    keys.insert_new(add(record_keys(arrived), load=load))
+    records.insert_new(add(arrived, load=load))
+
+    published = Snapshots(saves.sparkSession, snapshot_path).marks()
+    marks = {run_id: published.get(run_id, 0) for run_id in run_ids}
+    pending = _unpublished(records.read(), marks)
+    if due := _runs_with(pending, SNAPSHOT_THRESHOLD):
+        widened = due & _runs_with(_unpublished(keys.read(), marks), 1)
+        rows = _of_runs(pending, due - widened).unionByName(_of_runs(records.read(), widened))
+        export_records(rows, snapshot_path, _of_runs(keys.read(), due), extend=due - widened, mark=records.version)
+
+
+def publish_snapshots(spark: SparkSession, records_path: str, snapshot_path: str) -> Snapshots:
+    """Give every run a snapshot of all its records in one folder. Those that have one are left alone."""
+    (records, _), snapshots = _record_tables(spark, records_path), Snapshots(spark, snapshot_path)
+    if records.version:
+        sizes, folders = snapshots.sizes(), snapshots.folders()
+        totals = grouped(records.read(), ["run_id"], size="count(*)").collect()
+        if due := {run_id for run_id, size in totals if size != sizes.get(run_id) or len(folders[run_id]) > 1}:
+            export_records(_of_runs(records.read(), due), snapshot_path, mark=records.version)
     return snapshots
+
+
+def _record_tables(spark: SparkSession, path: str) -> tuple[Table, Table]:
+    return Table(spark, path, key=["save_id"]), Table(spark, f"{path}/keys", key=["run_id", "key"])
+
+
+def _of_runs(rows: DataFrame, run_ids: Collection[int]) -> DataFrame:
+    return rows.where(f"run_id IN ({listed(map(str, run_ids))})" if run_ids else "false")
+
+
+def _unpublished(rows: DataFrame, marks: Mapping[int, int]) -> DataFrame:
+    """The rows of the marked runs that came after their mark. Files of older loads are skipped unread."""
+    own_mark = f"map({listed(f'{run_id}L, {mark}L' for run_id, mark in marks.items())})[run_id]"
+    return _of_runs(rows, marks).where(f"load > {min(marks.values())} AND load > {own_mark}")
+
+
+def _runs_with(rows: DataFrame, at_least: int) -> set[int]:
+    return {run.run_id for run in grouped(rows, ["run_id"], n="count(*)").where(f"n >= {at_least}").collect()}

@@ -152,7 +152,11 @@ class Crawl(Pages):
         ]
 
     def unusable_category_pages(self):
-        for url, rows in group(self.category_traversal(), lambda row: row["url"]).items():
+        reached = self.category_traversal()
+        for listing in [row for row in reached if row["kind"] == "listing"]:
+            following = (next_page(self.categories[url].page)["next_url"] for url in self.chain(listing["url"])[0])
+            reached += [listing | {"url": url} for url in following if url]
+        for url, rows in group(reached, lambda row: row["url"]).items():
             reason = self.categories[url].state if url in self.categories else "never_fetched"
             if reason != "ok":
                 yield {"url": url, "reason": reason} | {
@@ -232,3 +236,24 @@ class Crawl(Pages):
         for row in self.full_catalogue_run():
             texts = {name: either(row[name], "N/A") for name in ("url", "name", "sku", "brand")}
             yield texts | {"price": store_price(row["price"]), "is_new": True}
+
+    def catalogue_run_progress(self):
+        found = group(self.department_product_discovery(), lambda row: (row["dept_id"], row["category_url"]))
+        stored, total, published, snapshots = self.stored().keys(), 0, 0, 0
+        for dept_id, url in self.reached_listings():
+            links = {row["link"] for row in found[dept_id, url]}
+            new = (links - stored) & self.details.keys()
+            total += len(new)
+            if is_due := total - published >= 20:
+                published, snapshots = total, snapshots + 1
+            yield {
+                "dept_id": dept_id,
+                "category_url": url,
+                "n_found": len(links),
+                "n_skipped": len(links & stored),
+                "n_failed": len(links - stored - new),
+                "n_stored": len(new),
+                "total_stored": total,
+                "snapshot_no": snapshots if is_due else None,
+                "n_in_snapshot": len(new),
+            }

@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
-from aislewright.operators.budget import spend_budget
-from aislewright.operators.fetches import with_current_page
+from aislewright.operators.budget import looked_at, spend_budget
+from aislewright.operators.fetches import with_current_fetch, with_html
 from aislewright.operators.graphs import follow_chains, least_connected, least_depths
 from aislewright.operators.keyed import lookup, with_earlier
 from aislewright.operators.outages import outage_episodes
@@ -75,25 +75,29 @@ def test_budget_is_spent_as_by_one_visitor(spark, budget, small_budget):
         [(place, f"u{random.randrange(60)}") for place in range(1, random.choice([3, 8, 40])) if random.random() < 0.5]
         for _ in range(25)
     ]
-    taken = {}
+    taken, seen = {}, {}
     for number, listing in enumerate(listings):
         left = budget - len(taken)
         for url in (url for place, url in listing if place <= left):
-            taken.setdefault(url, (len(taken) + 1, url, f"it's {number:02}"))
+            seen.setdefault(url, f"it's {number:02}")
+            if not url.endswith("7"):
+                taken.setdefault(url, (len(taken) + 1, url, seen[url]))
     schema = "dept_id BIGINT, category_url STRING, place BIGINT, url STRING, listed_name STRING, listed_sku STRING"
     rows = [(n // 10, f"it's {n:02}", *product, "", "") for n, listing in enumerate(listings) for product in listing]
-    spending = spend_budget(frame(spark, schema, rows), budget, small_budget)
-    assert tuples_of(spending.chosen, "seq", "url", "category_url") == list(taken.values())
-    assert set(tuples_of(spending.contenders)) >= set(zip(taken))
+    places = frame(spark, schema, rows)
+    chosen = spend_budget(places.where("url NOT LIKE '%7'"), budget, small_budget)
+    assert tuples_of(chosen, "seq", "url", "category_url") == list(taken.values())
+    assert tuples_of(looked_at(places, chosen, budget), "url", "category_url") == sorted(seen.items())
 
 
-@pytest.mark.parametrize("screen_limit", [0, 1000])
-def test_wanted_pages_are_the_same_with_and_without_the_screen(spread_out, screen_limit):
+@pytest.mark.parametrize(("screen_limit", "broadcast_bytes"), [(0, 0), (1000, 0), (1000, 10_000)])
+def test_wanted_pages_are_the_same_whatever_is_broadcast(spread_out, screen_limit, broadcast_bytes):
     fetches = [
         (1, "a", at(5), "good"), (2, "a", at(9), "<title>403</title>"), (3, "a", at(1), "old"), (4, "b", at(0), "")
     ]
     wanted = frame(spread_out, "url STRING", [("a",), ("c",)])
-    pages = with_current_page(wanted, frame(spread_out, "product_pages", fetches), screen_limit)
+    fetches = frame(spread_out, "product_pages", fetches)
+    pages = with_html(with_current_fetch(wanted, fetches, screen_limit), fetches, screen_limit, broadcast_bytes)
     assert tuples_of(pages, "url", "html", "attempts") == [("a", "good", 3), ("c", None, None)]
 
 

@@ -3,6 +3,7 @@
 import csv
 import json
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from aislewright.cli import main
 from aislewright.operators.saves import save_records
 from aislewright.plans import catalogue_run, discovery, enrichment, page_intake, store_loads
 from aislewright.plans.snapshot_export import export_records
+from aislewright.queries import product_pages, runs
 from aislewright.shop import Shop
 from aislewright.sources.inputs import read_input
 from aislewright.sources.snapshots import Snapshots, read_csv_files
@@ -30,12 +32,13 @@ PAGES = {
 }
 
 
+def links_to(*codes):
+    return "".join(f"<a class=product-link href=/p/{code}>Listed {code}</a>" for code in codes)
+
+
 @pytest.fixture(scope="module")
 def shop_dir(tmp_path_factory):
-    def listing(*codes):
-        return "".join(f"<a class=product-link href=/p/{code}>Listed {code}</a>" for code in codes)
-
-    listings = [listing(*PAGES, "unfetched"), listing("empty"), listing("board")]
+    listings = [links_to(*PAGES, "unfetched"), links_to("empty"), links_to("board")]
     tables = {
         "departments": [(number, "Yard", f"{BASE}/c/cat{number}") for number in range(3)],
         "category_pages": [(number, f"{BASE}/c/cat{number}", at(0), html) for number, html in enumerate(listings)],
@@ -50,9 +53,20 @@ def by_code(rows, *columns):
     return tuples_of(rows, "substring_index(url, '/', -1) AS code", *columns)
 
 
-def csv_records(folder):
+def write_shop(folder, listings, pages):
+    """One department per listing, which is given by the codes of its products."""
+    shown = (links_to(*codes) for codes in listings)
+    tables = {
+        "departments": [(number, "Yard", f"{BASE}/c/cat{number}") for number in range(len(listings))],
+        "category_pages": [(number, f"{BASE}/c/cat{number}", at(0), html) for number, html in enumerate(shown)],
+        "product_pages": [(number, f"{BASE}/p/{code}", at(0), pages[code]) for number, code in enumerate(pages)],
+    }
+    return write_inputs(folder, tables)
+
+
+def csv_records(folders):
     records = []
-    for file in Path(folder).glob("*.csv"):
+    for file in (file for folder in folders for file in Path(folder).glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             records += csv.DictReader(text)
     return records
@@ -80,7 +94,8 @@ def test_a_run_stores_quarantines_and_exports_and_a_second_adds_nothing(spark, s
     assert (store.version, quarantine.version, snapshots.folders()) == before
 
 
-def test_a_crashed_run_resumes_without_extracting_stored_products(spark, shop_dir, paths, monkeypatch):
+def test_a_crashed_run_resumes_without_extracting_stored_products(spark, tmp_path, paths, monkeypatch):
+    shop_dir = write_shop(tmp_path, [["bad1", "sand"], ["board", "unfetched"], ["empty", "refused", "sand"]], PAGES)
     *locations, worklist = paths("store", "snapshots", "quarantine", "worklist")
     store, insert = Table(spark, locations[0]), ProductStore.insert_products
 
@@ -93,7 +108,7 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, shop_di
         patch.setattr(ProductStore, "insert_products", insert_then_crash)
         catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist, instalments=3)
     stored_early = set(by_code(store.read()))
-    assert 1 < len(stored_early) < 4 and not Snapshots(spark, locations[1]).folders()
+    assert stored_early == {("sand",)} and not Snapshots(spark, locations[1]).folders()
 
     extracted, extract = [], catalogue_run.extract_listed
 
@@ -104,7 +119,7 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, shop_di
     monkeypatch.setattr(catalogue_run, "extract_listed", note_and_extract)
     catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist)
     assert extracted and stored_early.isdisjoint(extracted)
-    assert by_code(store.read()) == [("board",), ("refused",), ("sand",), ("stored",)]
+    assert by_code(store.read()) == [("board",), ("refused",), ("sand",)]
     assert catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist).isEmpty()
     assert len(csv_records(Snapshots(spark, locations[1]).folders()[1])) == 3
 
@@ -115,6 +130,59 @@ def test_a_budget_passes_over_pages_that_fail(spark, shop_dir, tmp_path):
     assert [record["SKU"] for record in csv_records(Snapshots(spark, tmp_path / "snapshots").folders()[4])] == ["board"]
 
 
+def test_a_stop_leaves_a_storable_product_over(spark, tmp_path, paths):
+    shop_dir = write_shop(tmp_path, [["a", "b", "c"]], {"a": "fine", "c": "fine"})
+    *locations, worklist = paths("store", "snapshots", "quarantine", "worklist")
+    run = partial(catalogue_run.run_catalogue, spark, shop_dir, *locations, worklist_path=worklist, instalments=2)
+    assert (by_code(run(stop_after=1)), by_code(run())) == ([("a",)], [("c",)])
+
+
+def test_a_budgeted_run_publishes_as_it_goes_and_resumes_within_its_budget(spark, tmp_path, paths):
+    failing = [f"bad{number}" for number in range(100)]
+    listings = [["unfetched", *failing], *([f"{letter}{number}" for number in range(25)] for letter in "abcd")]
+    pages = dict.fromkeys(failing, REJECTED) | {code: "fine" for codes in listings[1:] for code in codes}
+    *locations, worklist = paths("store", "snapshots", "quarantine", "worklist")
+    run = partial(catalogue_run.run_catalogue, spark, write_shop(tmp_path, listings, pages), *locations)
+    store, snapshots = Table(spark, locations[0]), Snapshots(spark, locations[1])
+
+    run(worklist_path=worklist, max_products=60, instalments=4, stop_after=52)
+    assert (store.read().count(), snapshots.sizes()) == (52, {1: 50})
+    assert by_code(run(worklist_path=worklist)) == [(f"c{number}",) for number in range(2, 10)]
+    assert len(csv_records(snapshots.folders()[1])) == store.read().count() == 60
+    considered = [("unfetched", "never_fetched"), *((code, "null_description") for code in failing[:59])]
+    assert by_code(Table(spark, locations[2]).read(), "reason") == sorted(considered)
+
+
+@pytest.mark.parametrize("no_limit", [0, None])
+def test_a_run_without_a_limit_numbers_all_its_products(spark, shop_dir, no_limit):
+    assert by_code(runs.capped_catalogue_run(spark, shop_dir, no_limit), "seq") == [
+        ("board", 2),
+        ("refused", 3),
+        ("sand", 1),
+    ]
+
+
+def test_later_pages_that_cut_a_listing_short_are_reported(spark, paths):
+    first = [f"{BASE}/c/cat{number}" for number in range(4)]
+    pages = [(url, links_to("a") + f"<a data-qaid=pagination-button-next href={url}?page=2>") for url in first]
+    pages += [(f"{url}?page=2", html) for url, html in zip(first, ["fine", PAGES["refused"], ""], strict=False)]
+    fetches = frame(spark, "category_pages", [(n, url, at(0), html) for n, (url, html) in enumerate(pages)])
+    links, unusable = paths("links", "unusable")
+    discovery.discover_products(fetches, frame(spark, "departments", [(7, "", url) for url in first]), links, unusable)
+    assert by_code(Table(spark, unusable).read(), "reason", "dept_id", "depth") == [
+        ("cat1?page=2", "blocked", 7, 0),
+        ("cat2?page=2", "no_content", 7, 0),
+        ("cat3?page=2", "never_fetched", 7, 0),
+    ]
+
+
+def test_a_query_prepares_a_plain_session_for_repeated_json_keys(spark, tmp_path):
+    page = '<script type="application/ld+json">{"@type": "Product", "sku": "old", "sku": "new"}</script>'
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert tuples_of(product_pages.jsonld_overlay(session, write_shop(tmp_path, [], {"a": page})), "sku") == [("new",)]
+
+
 def test_listings_are_scraped_from_the_given_starts_for_the_given_shop(spark, shop_dir):
     starts = frame(spark, "url STRING", [(f"{BASE}/c/cat2",), (f"{BASE}/c/cat2",), ("never fetched",)])
     rows = discovery.scrape_listings(
@@ -166,6 +234,17 @@ def test_snapshots_survive_another_csv_reader_and_replace_earlier_ones(spark, tm
     assert snapshots.sizes() == {1: 2, 2: 2}
 
 
+def test_runs_with_different_headers_are_written_together_and_every_part_has_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aislewright.sources.snapshots.RECORDS_PER_FILE", 40)
+    records = [(run_id, number) for run_id in range(-2, 28) for number in range(200 if run_id == 3 else 2)]
+    saves = [(n, run_id, 1, at(0), json.dumps({f"key{run_id}": number})) for n, (run_id, number) in enumerate(records)]
+    folders = export_records(save_records(frame(spark, "product_saves", saves)), tmp_path).folders()
+    assert len({Path(folder).parent for (folder,) in folders.values()}) == 1
+    assert len(list(Path(*folders[3]).glob("*.csv"))) == 5
+    read = [(run_id, int(record[f"key{run_id}"])) for run_id in folders for record in csv_records(folders[run_id])]
+    assert sorted(read) == records
+
+
 def test_an_old_csv_file_is_backfilled_once(spark, tmp_path, paths):
     (tmp_path / "exports").mkdir()
     text = "Link,Quantity_Per_Pack,Product_Width,Volume_M3\nu,2,40 mm,0.035000 m³ (Calculated)\nN/A,1,,\nshort\n"

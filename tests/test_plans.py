@@ -3,16 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aislewright.queries import all_queries
+from tests.helpers import at, write_inputs
 
 
 @pytest.fixture
-def plan_of(spread_out, data_root, capsys):
-    def explain(name):
-        all_queries()[name](spread_out, f"{data_root}/sf0.001").explain("formatted")
+def plan_of(spread_out, data_root, capsys, monkeypatch):
+    """The plans of all that a query writes on its way, and of its result."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def explain(name, data_dir=f"{data_root}/sf0.001"):
+        all_queries()[name](spread_out, data_dir).explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     return explain
 
 
@@ -33,6 +43,25 @@ def test_settling_retries_needs_no_python_and_shuffles_no_html(plan_of):
     assert ["html" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan)] == [False]
 
 
+@pytest.mark.parametrize("name", ["product_detail_extract", "stale_stored_products", "full_catalogue_run"])
+def test_no_page_is_aggregated_sorted_or_shuffled(plan_of, name, monkeypatch):
+    # Inputs as small as these would be spread over the cores first.
+    monkeypatch.setattr("aislewright.functions.html._SMALLEST_SPLIT_BYTES", 0)
+    moving = re.findall(r"^\(\d+\) (?:\w*Aggregate|Sort|Exchange)\n(?:.+\n)+", plan_of(name), re.MULTILINE)
+    assert moving and not any("html#" in step for step in moving)
+
+
+@pytest.mark.parametrize(("metric_value", "scans"), [("2 m", 1), ("unknown", 3)])
+def test_sheets_are_read_again_only_for_a_refilled_erasure(plan_of, tmp_path, metric_value, scans):
+    cells = [("width", "1 m"), ("width (metric)", metric_value), ("width", "3 m")]
+    folder = write_inputs(tmp_path, {"spec_rows": [(1, pos, "u", at(0), "", *row) for pos, row in enumerate(cells)]})
+    assert len(re.findall("ReadSchema: struct<sheet_id:bigint,pos:int", plan_of("metric_dimensions", folder))) == scans
+
+
+def test_profiles_resolve_only_the_newest_sheets(plan_of):
+    assert re.search(r"(?s)Join type: LeftSemi.*partial_max_by\(amount", plan_of("product_spec_profile"))
+
+
 @pytest.mark.parametrize("name", ["per_category_cap", "cheapest_per_type"])
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
@@ -44,4 +73,5 @@ def test_no_group_is_gathered_in_one_place(plan_of, name):
 
 
 def test_reports_read_only_the_columns_that_they_use(plan_of):
-    assert re.findall("ReadSchema: (.*)", plan_of("image_manifest")) == ["struct<url:string,all_images:string>"]
+    read = re.findall("ReadSchema: (.*)", plan_of("image_manifest"))
+    assert read == ["struct<id:bigint,url:string,all_images:string>"]

@@ -1,6 +1,8 @@
 """Every query against its plain SQL or its brute-force version, on the sample tables, on odd rows and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,8 @@ from tests.brute_force import BruteForce
 from tests.helpers import assert_same_rows, rows_of, run_sql, write_inputs
 
 QUERIES = all_queries()
+DECLARED = ConfigParser()
+DECLARED.read(Path(__file__).with_name("result_columns.ini"))
 
 # Estimates have no exact result. Here only their rows are checked; their accuracy has tests of its own.
 ESTIMATED_ROWS = {
@@ -22,12 +26,18 @@ ESTIMATED_ROWS = {
     "missing_price_estimate": "SELECT url FROM products",
     "product_type_prediction": "SELECT url FROM products",
     "product_variant_families": "SELECT url FROM products",
+    "range_variant_families": "SELECT url FROM products UNION SELECT url FROM range_products",
     "spec_key_suggestion": f"""
         SELECT spec_key, n_urls FROM ({plain_sql("unmapped_spec_keys")}) WHERE target = 'unmapped'
         """,
 }
 
 
+def columns_and_rows(query, session, data_dir):
+    result = query(session, data_dir)
+    return ", ".join(f"{name} {kind}" for name, kind in result.dtypes), rows_of(result)
+
+
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def outcome(request, spark, spread_out, data_root, tmp_path_factory):
     """The brute-force model of one data set and the results of the selected queries, which run side by side."""
@@ -40,7 +50,7 @@ def outcome(request, spark, spread_out, data_root, tmp_path_factory):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     results = {
-        case["name"]: pool.submit(lambda query: rows_of(query(session, data_dir)), QUERIES[case["name"]])
+        case["name"]: pool.submit(columns_and_rows, QUERIES[case["name"]], session, data_dir)
         for case in selected
         if case["outcome"] == request.param
     }
@@ -51,7 +61,9 @@ def outcome(request, spark, spread_out, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_the_expected_rows(outcome, name):
     model, results, has_rows = outcome
-    actual = results[name].result()
+    columns, actual = results[name].result()
+    if name in DECLARED["columns"]:
+        assert columns == DECLARED["columns"][name].replace("\n", " ")
     assert actual or not has_rows, "the data gives this query nothing to find"
     if name in ESTIMATED_ROWS:
         expected = run_sql(ESTIMATED_ROWS[name], model.data_dir)

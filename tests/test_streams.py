@@ -5,11 +5,12 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aislewright.operators.snapshots import read_back
 from aislewright.sources.folders import CommitLog
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.tables import Table
 from aislewright.streaming import monitors, store_feeds
-from aislewright.streaming.runner import arriving, start
+from aislewright.streaming.runner import arriving, each_batch, start
 from tests.helpers import at, frame, tuples_of
 
 REFUSAL = "<title>403</title>"
@@ -58,6 +59,58 @@ def test_each_page_is_stored_once_from_its_first_usable_fetch(spark, paths, cras
     assert tuples_of(Table(spark, quarantine).read()) == [(1, "a", "blocked")]
 
 
+def test_a_much_fetched_url_is_extracted_once_unless_that_fetch_is_rejected(spark, paths, monkeypatch):
+    rejected = '<script type="application/ld+json">{"@type": "Product", "description": null}</script>'
+    fetches = [(n, "hot", at(0), "fine") for n in range(50)] + [(50, "b", at(0), rejected), (51, "b", at(0), "fine")]
+    extracted, extract = [], store_feeds.extract_details
+
+    def note_and_extract(pages, shop):
+        extracted.extend(tuples_of(pages, "fetch_id"))
+        return extract(pages, shop)
+
+    monkeypatch.setattr(store_feeds, "extract_details", note_and_extract)
+    store, details, quarantine = paths("store", "details", "quarantine")
+    frame(spark, "product_pages", fetches).write.parquet(*paths("product_pages"))
+    writer = store_feeds.ingest_pages(arriving(spark, *paths(""), "product_pages"), store, details, quarantine)
+    start(writer, *paths("checkpoint")).awaitTermination()
+    assert extracted == [(0,), (50,), (51,)]
+    assert tuples_of(Table(spark, details).read(), "url", "fetch_id") == [("b", 51), ("hot", 0)]
+
+
+def test_a_backlog_is_taken_oldest_first_in_batches_of_the_given_size(spark, tmp_path):
+    for number in range(3):
+        saves = frame(spark, "product_saves", [{"save_id": number}]).coalesce(1)
+        saves.write.parquet(str(tmp_path / "product_saves"), mode="append")
+    batches = []
+    stream = arriving(spark, tmp_path, "product_saves", batch_bytes=1)
+    writer = each_batch(stream, lambda batch: batches.append(tuples_of(batch, "save_id")))
+    start(writer, str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches == [[(0,)], [(1,)], [(2,)]]
+
+
+def test_no_save_is_lost_or_undone(spark, paths, crashing):
+    def save(number, time, link):
+        return number, 1, 1, at(time), json.dumps({"Link": link})
+
+    store, quarantine = paths("store", "quarantine")
+    deliver = crashing("product_saves", lambda saves: store_feeds.upsert_saves(saves, store, quarantine))
+    deliver(save(1, 10, "a"), save(2, 10, "b"), save(3, 10, None))
+    deliver(save(4, 5, "a"), save(5, 20, "b"), save(3, 10, None))
+    assert tuples_of(Table(spark, store).read(), "url", "save_id") == [("a", 1), ("b", 5)]
+    assert tuples_of(Table(spark, quarantine).read(), "save_id") == [(3,)]
+
+
+def test_the_backlog_survives_crashes_between_its_two_streams(spark, tmp_path, paths, crashing):
+    listings = [{"run_id": 1, "link": link, "seen_at": at(0)} for link in "abc"]
+    frame(spark, "listing_records", listings).write.parquet(*paths("listing_records"))
+    (table,), listed = paths("backlog"), arriving(spark, tmp_path, "listing_records")
+    deliver = crashing("detail_records", lambda details: monitors.track_backlog(listed, details, table))
+    deliver(*({"run_id": 1, "link": link, "extracted_at": at(9000)} for link in "ab"))
+    deliver(*({"run_id": 1, "link": link, "extracted_at": at(60)} for link in "ad"))
+    statuses = tuples_of(Table(spark, table).read(), "link", "status")
+    assert statuses == [("a", "done"), ("b", "slow"), ("c", "open"), ("d", "unlisted")]
+
+
 def test_no_price_alert_is_lost_or_raised_twice(spark, paths, crashing):
     def reading(number, time, price):
         return {"detail_id": number, "link": "a", "extracted_at": at(time), "price_inc_vat": price}
@@ -94,6 +147,21 @@ def test_a_snapshot_waits_for_twenty_new_records_or_the_end(spark, paths, crashi
     assert store_feeds.publish_snapshots(spark, *locations).sizes() == {1: 20, 2: 39}
 
 
+def test_a_snapshot_is_extended_while_its_header_holds(spark, paths):
+    def deliver(first, **record):
+        saves = [(number, 1, json.dumps(record)) for number in range(first, first + 20)]
+        store_feeds.snapshot_batch(frame(spark, "save_id BIGINT, run_id BIGINT, payload STRING", saves), *locations)
+        return snapshots.folders()[1]
+
+    locations = paths("records", "snapshots")
+    snapshots = Snapshots(spark, locations[1])
+    first, extended = deliver(0, Link="a", Name="n"), deliver(20, Link="b")
+    assert extended[:-1] == first
+    assert tuples_of(read_back(snapshots.files(), link="Link")) == [(1, 2, 1, "b")] * 20 + [(1, 2, 2, "a")] * 20
+    assert len(deliver(40, Other=1)) == 1
+    assert tuples_of(read_back(snapshots.files(), link="Link"), "n_columns") == [(3,)] * 60
+
+
 def test_no_link_is_queued_twice(spark, paths, crashing):
     store, queue = paths("store", "queue")
     deliver = crashing("listing_records", lambda records: store_feeds.queue_new_links(records, store, queue))

@@ -1,11 +1,16 @@
 """JSON, CSV and the store's text forms. The damaged inputs are made up for the tests."""
 
+from random import Random
+
 from aislewright.functions import json_text, stored
 from aislewright.functions.expressions import quoted
 from aislewright.operators.saves import validate_saves
 from aislewright.operators.snapshots import align_records
+from aislewright.sources.snapshots import read_csv_files
 from tests.helpers import at, evaluate, frame, tuples_of
 
+DEEP = '[ {"x":' * 25 + "1.50" + "} ]" * 25
+
 
 def test_any_text_survives_as_a_sql_literal(spark):
     text = "it's \\n \\ ${env:HOME} {x} % \n •"
@@ -20,6 +25,8 @@ def test_json_members_are_read_as_written(spark):
         ' {"k" :true}\n': "true",
         '{"\\u006b": "caf\\u00e9 1.0"}': "café 1.0",
         '{"k": 1, "k": 2.0}': "2.0",
+        f'{{"a": {DEEP}, "s": " :,", "k" : 0.00050 }}': "0.00050",
+        f'{{"k": {DEEP}}}': DEEP,
         '{"k": "null"}': "null",
         '{"k": ""}': "",
         '{"k": null, "K": 1}': None,
@@ -31,6 +38,7 @@ def test_json_members_are_read_as_written(spark):
 
 def test_only_whole_valid_json_is_accepted(spark):
     broken = [None, "", " ", "{", "{'k': 1}", '{"k": NaN}', '{"k": 01}', '{"k": 1,}', "{} x", "{}]", "{}, {}", "{}{}"]
+    broken += ['{}, {"end_of_text": 1}', '{}, {"end_of_text": true}] x']
     for parse in (json_text.parse_object, json_text.parse_value):
         assert evaluate(spark, f"{parse('text')} IS NULL", [*broken, "{}"]) == [True] * len(broken) + [False]
 
@@ -39,6 +47,8 @@ def test_saves_are_refused_for_the_first_fault(spark):
     cases = {
         "[{}]": ("bad_json", None),
         '{"Link": ["u"], "Price_Inc_VAT": "x"}': ("no_link", None),
+        f'{{"a": {DEEP}, "Link": 123}}': ("no_link", None),
+        f'{{"a": {DEEP}, "Link": "u", "Price_Inc_VAT": 0.0004}}': ("ok", "0.0004"),
         '{"Link": "u", "Price_Inc_VAT": true}': ("bad_price", None),
         '{"Link": "u", "Price_Inc_VAT": [1]}': ("bad_price", None),
         '{"Link": "u", "Price_Inc_VAT": 1e400}': ("bad_price", None),
@@ -64,6 +74,20 @@ def test_damaged_csv_records_are_numbered_and_marked(spark):
     ]
 
 
+def test_a_csv_file_read_by_many_tasks_gives_the_records_of_its_whole_text(spark, tmp_path):
+    random = Random(0)
+    scraps = ["u", ",", '"', '""', ',"', '",', "\n", "\r\n", "\n\n", "é"]
+    content = "\N{BYTE ORDER MARK}\nLink,Name\r\n" + "".join(random.choices(scraps, k=6000)) + "end"
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    parts = read_csv_files(session, str(tmp_path), records_per_part=50)
+    columns = ("record_no", "damage", "IF(damage IS NULL, concat(url, '|', name), NULL)")
+    whole = frame(spark, "snapshot_files", [(1, "f", at(0), content)])
+    assert parts.count() > 5
+    assert tuples_of(align_records(parts), *columns) == tuples_of(align_records(whole), *columns)
+
+
 def test_measures_are_stored_in_their_usual_notation(spark):
     values = [0.0, 2.0, 100.0, 0.00025, 0.1 + 0.2, 12.25 * 0.0006, 12345678.5]
     texts = list(map(repr, values))
