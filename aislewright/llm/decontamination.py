@@ -7,6 +7,9 @@
 3. Fingerprints are cut into blocks. Two that differ in at most ``radius`` bits differ in at most ``radius // blocks``
    bits of some block, so a join on blocks finds them all (multi-index hashing; Norouzi and others, 2012).
 4. The exact weighted Jaccard similarity of the window's and the item's shingles decides.
+
+A document may hold only part of an item, as when its other lines were removed as repeats. So every short passage of an
+item is searched for as an item of its own.
 """
 
 from itertools import combinations, pairwise
@@ -24,6 +27,9 @@ from aislewright.operators.keyed import lookup
 BROADCAST_ROWS = 2_000_000
 
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
+_BLOCKS = len(_BLOCK_EDGES) - 1
+# On average per shingle. One that three items have weighs less.
+_LEAST_PASSAGE_WEIGHT = 0.5
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -33,6 +39,7 @@ def benchmark_matches(
     shingle_words: int = 5,
     threshold: float = 0.8,
     radius: int = 14,
+    passage_words: int | None = 10,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Return the best window of each document for each item of ``benchmark`` (item_id, text) that it holds.
@@ -41,6 +48,9 @@ def benchmark_matches(
     version. A window matches if its distance is at most ``radius`` and its similarity at least ``threshold``; of equal
     ones the first counts. Case, punctuation and spacing make no difference.
 
+    Any ``passage_words`` of an item count too, unless they are a phrase that many items share. Such a match is shown
+    only if the whole item has none, and ``is_whole`` tells the two apart.
+
     Null and wordless texts match nothing. A text shorter than a shingle is one shingle, so such an item matches only
     documents that consist of it. Long texts are searched whole. Repeated rows of either table count once, and null ids
     are carried along. Further columns are ignored, and if either table is empty there are no rows.
@@ -52,7 +62,10 @@ def benchmark_matches(
         return lookup(rows, facts, keys, spread_by="version", how="inner")
 
     item_shingles = written(_weighted_item_shingles(benchmark, shingle_words))
-    items = written(_items(item_shingles))
+    item_shingles = add(item_shingles, is_whole="true")
+    if passage_words:
+        item_shingles = item_shingles.unionByName(_passages(item_shingles, max(passage_words - shingle_words + 1, 1)))
+    items = written(_items(item_shingles, radius))
     index = written(_block_index(items, radius))
     n_shingles = item_shingles.count()
 
@@ -62,13 +75,13 @@ def benchmark_matches(
     probes = windows.selectExpr("*", f"posexplode({_blocks('fingerprint')}) AS (block, bits)")
     near = add(joined(probes, index, ["size", "block", "bits"], index.count()), apart="fingerprint ^ item_fingerprint")
     # A pair is taken up at the first block that finds it.
-    found_by = f"transform({_blocks('apart')}, bits -> bit_count(bits) <= {_block_radius(radius)})"
-    near = near.where(f"bit_count(apart) <= {radius} AND array_position({found_by}, true) = block + 1")
-    pairs = joined(near, items.drop("size", "item_fingerprint"), ["item"], n_shingles)
+    found_by = f"transform({_blocks('apart')}, bits -> bit_count(bits) <= radius DIV {_BLOCKS})"
+    near = near.where(f"bit_count(apart) <= radius AND array_position({found_by}, true) = block + 1")
+    pairs = joined(near, items.drop("size", "item_fingerprint", "radius"), ["item"], n_shingles)
     verified = add_once(pairs, similarity=_similarity()).where(f"similarity >= {threshold}")
-    best = "max(struct(similarity, -start AS earliness, bit_count(apart) AS distance))"
+    best = "max(struct(is_whole, similarity, -start AS earliness, bit_count(apart) AS distance))"
     return grouped(verified, ["doc_id", "item_id", *KEY], best=best).selectExpr(
-        "doc_id", "item_id", "best.similarity", "best.distance", "-best.earliness AS start_word", *KEY
+        "doc_id", "item_id", "best.is_whole", "best.similarity", "best.distance", "-best.earliness AS start_word", *KEY
     )
 
 
@@ -109,30 +122,42 @@ def _weighted_item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFra
     return lookup(shingles, weights, ["shingle"], spread_by="item")
 
 
-def _items(item_shingles: DataFrame) -> DataFrame:
+def _passages(item_shingles: DataFrame, size: int) -> DataFrame:
+    """Each run of ``size`` shingles of a longer item as an item."""
+    firsts = f"explode(sequence(greatest(position - {size - 1}, 0), least(position, size - {size}))) AS first"
+    return (
+        item_shingles.where(f"size > {size}")
+        .selectExpr("*", firsts)
+        .withColumns({"item": F.xxhash64("item", "first"), "size": F.lit(size), "is_whole": F.lit(False)})
+        .drop("first")
+    )
+
+
+def _items(item_shingles: DataFrame, radius: int) -> DataFrame:
+    """Passages are many, and too short to match unless they are nearly exact, so they get a radius of few bits."""
     votes = "sort_array(collect_list(struct(position, shingle, weight)))"
-    return grouped(item_shingles, ["item", "item_id", "size"], votes=votes).selectExpr(
-        "item",
-        "item_id",
-        "size",
+    items = grouped(item_shingles, ["item", "item_id", "size", "is_whole"], votes=votes).selectExpr(
+        "* EXCEPT (votes)",
+        f"IF(is_whole, {radius}, {min(radius, _BLOCKS - 1)}) AS radius",
         f"{_simhash('votes')} AS item_fingerprint",
         f"{_occurrences('votes')}.key AS item_keys",
         f"{_total('votes.weight')} AS item_weight",
     )
+    return items.where(f"is_whole OR item_weight >= {_LEAST_PASSAGE_WEIGHT} * size")
 
 
 def _block_index(items: DataFrame, radius: int) -> DataFrame:
     """Every value of every block under which an item is to be found."""
     near = [
-        f"array({listed(f'{flips}L' for flips in _flips(end - start, _block_radius(radius)))})"
+        f"array({listed(f'{flips}L' for flips in _flips(end - start, radius // _BLOCKS))})"
         for start, end in pairwise(_BLOCK_EDGES)
     ]
     return sql(
         f"""
-        SELECT size, block, own ^ flips AS bits, item, item_fingerprint
+        SELECT size, block, own ^ flips AS bits, item, item_fingerprint, radius
         FROM @items
         LATERAL VIEW posexplode({_blocks("item_fingerprint")}) AS block, own
-        LATERAL VIEW explode(array({listed(near)})[block]) AS flips
+        LATERAL VIEW explode(IF(is_whole, array({listed(near)})[block], array(0L))) AS flips
         """,
         items=items,
     )
@@ -186,9 +211,5 @@ def _blocks(bits: str) -> str:
     return f"array({listed(blocks)})"
 
 
-def _block_radius(radius: int) -> int:
-    return radius // (len(_BLOCK_EDGES) - 1)
-
-
 def _flips(width: int, most: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for n in range(most + 1) for bits in combinations(range(width), n)]

@@ -62,14 +62,22 @@ def test_matches_equal_brute_force(spread_out, radius, broadcast_rows):
         (n, " ".join([prose(rng, n % 9), edited(rng, rng.choice(items)[1], n % 4), prose(rng, n % 5)]))
         for n in range(150)
     ] + [(200, "Tiny, item!"), (201, "a tiny item in a text")]
-    found = benchmark_matches(
-        documents(spread_out, rows), documents(spread_out, items, ITEMS), radius=radius, broadcast_rows=broadcast_rows
-    )
+    tables = documents(spread_out, rows), documents(spread_out, items, ITEMS)
+    found = benchmark_matches(*tables, radius=radius, passage_words=None, broadcast_rows=broadcast_rows)
     expected = ordered(best_windows(rows, items, radius))
     assert sum(similarity < 1 for _, _, similarity, _ in expected) > 10
     assert tuples_of(found, "doc_id", "item_id", "similarity", "start_word") == expected
 
 
+def test_part_of_an_item_counts_unless_many_items_share_it(spark):
+    instruction, words = clean_prose(0, 15), clean_prose(1, 50).split()
+    items = [(n, f"{instruction} {clean_prose(n, 50)}") for n in (1, 2, 3)]
+    quotes = [items[0][1], " ".join(words[20:30]), " ".join(words[20:29]), instruction]
+    docs = documents(spark, [(n, f"before this {quote} and after") for n, quote in enumerate(quotes)])
+    found = benchmark_matches(docs, documents(spark, items, ITEMS))
+    assert tuples_of(found, "doc_id", "item_id", "is_whole", "start_word") == [(0, 1, True, 2), (1, 1, False, 2)]
+
+
 def test_odd_rows_in_both_tables(spark):
     shared, long_text = clean_prose(1), clean_prose(5, 30_000)
     restyled = ",\n".join(long_text.upper().split()[-30:])
@@ -92,7 +100,6 @@ def test_the_query_finds_exactly_the_samples_that_quote_an_item(spark, data_root
     samples = f"{data_root}/sf0.01"
     items = [set(shingles_of(text)) for (text,) in sample_rows(samples, "benchmark", ["text"])]
     owns = {doc_id: set(shingles_of(text)) for doc_id, text in sample_rows(samples)}
-    shares = {doc_id: max(len(item & own) / len(item) for item in items) for doc_id, own in owns.items()}
     found = dict(tuples_of(queries.benchmark_decontamination(spark, samples), "doc_id", "contaminated"))
-    assert found.keys() == shares.keys() and any(found.values())
-    assert all(found[doc_id] == (share == 1) for doc_id, share in shares.items() if not 0.8 <= share < 1)
+    assert any(found.values())
+    assert found == {doc_id: any(len(item & own) >= 6 for item in items) for doc_id, own in owns.items()}
