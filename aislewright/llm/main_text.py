@@ -27,7 +27,7 @@ STOP_WORDS = frozenset(
 )
 
 _BLOCKS = pa.list_(
-    pa.struct([("text", pa.string()), ("link_chars", pa.int32()), ("zone", pa.int32()), ("is_heading", pa.bool_())])
+    pa.struct([("text", pa.string()), *((name, pa.int32()) for name in ("link_chars", "zone", "heading", "box"))])
 )
 
 
@@ -58,7 +58,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
     pages = pages.selectExpr("page_id", "url", "make_valid_utf8(nvl(html, '')) AS html")
     found = pages.mapInArrow(_cut_pages, pages.drop("html").schema.add("found", from_arrow_type(_BLOCKS)))
     found = add_once(found, own=f"transform(found, block -> {_own_label(rules)})")
-    found = add_once(found, zone=_content_zone())
+    good_boxes = "array_remove(array_distinct(filter(found.box, (box, n) -> own[n] = 'g')), 0)"
+    found = add_once(found, zone=_content_zone(), good_boxes=good_boxes)
     found = add_once(found, final=_by_neighbours(_labels_in_zone()))
     kept = found.selectExpr("page_id", "url", "filter(found.text, (text, n) -> final[n] = 'g') AS blocks")
     return kept.selectExpr("*", "array_join(blocks, ' ') AS text")
@@ -71,9 +72,9 @@ def _cut_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _own_label(rules: BlockRules) -> str:
-    """The first pass: 'g' good, 'b' bad, 'n' nearly good, 's' short or 'h' a heading.
+    """The first pass: 'g' good, 'b' bad, 'n' nearly good, 's' short, 'h' a heading or 'k' mere keywords.
 
-    In a marked part only links make a block bad, and an article may have twice as many as other text.
+    The page's title is good. An article may have twice as many links as other text.
     """
     is_stop_word = f"word IN ({listed(map(quoted, sorted(rules.stop_words)))})" if rules.stop_words else "false"
     words = "split(lower(block.text), '[,.;:!?]? ')"
@@ -81,13 +82,13 @@ def _own_label(rules: BlockRules) -> str:
     by_stop_words = f"""CASE
         WHEN density >= {rules.high_stop_density} AND length(block.text) > {rules.long_above} THEN 'g'
         WHEN density >= {rules.low_stop_density} OR length(block.text) > {rules.long_above} THEN 'n'
-        WHEN block.zone = {UNMARKED} THEN 'b'
+        WHEN block.zone = {UNMARKED} THEN 'k'
         ELSE 's' END"""
     link_density = f"{rules.max_link_density} * IF(block.zone = {ARTICLE}, 2, 1)"
     return f"""CASE
-        WHEN block.is_heading AND block.zone = {ARTICLE} THEN 'n'
+        WHEN block.heading > 0 AND block.zone = {ARTICLE} THEN 'n'
         WHEN block.link_chars > {link_density} * length(block.text) THEN 'b'
-        WHEN block.is_heading THEN 'h'
+        WHEN block.heading > 0 THEN IF(block.heading = 1, 'g', 'h')
         WHEN length(block.text) < {rules.short_below} THEN 's'
         ELSE {let("density", stop_density, by_stop_words)} END"""
 
@@ -105,9 +106,14 @@ def _content_zone() -> str:
 def _labels_in_zone() -> str:
     """The labels as one string with a decided label at either end; 'x' is a block outside the content zone.
 
-    A heading is nearly good if good text follows it, and else short.
+    A block in one box with good text is nearly good, and so is a heading that such text follows. Other headings count
+    as short, and other keywords as bad.
     """
-    labels = "array_join(transform(own, (label, n) -> IF(found[n].zone >= zone, label, 'x')), '')"
+    label = """CASE
+        WHEN found[n].zone < zone THEN 'x'
+        WHEN label IN ('s', 'h', 'k') AND array_contains(good_boxes, found[n].box) THEN 'n'
+        ELSE replace(label, 'k', 'b') END"""
+    labels = f"array_join(transform(own, (label, n) -> {label}), '')"
     labels = f"replace(regexp_replace({labels}, 'h(?=[hs]{{0,3}}[gn])', 'n'), 'h', 's')"
     return let("edge", f"IF(zone = {UNMARKED}, 'b', 'x')", f"concat(edge, {labels}, edge)")
 

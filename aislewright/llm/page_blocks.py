@@ -16,6 +16,9 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+# Elements that structure running text. All other blocks are boxes of the page's layout.
+_NO_BOX = frozenset([*_HEADINGS, *"blockquote body dd dl dt figcaption figure html li ol p pre ul".split()])
 # Elements, and words in classes, ids and roles, that mark furniture.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
@@ -30,7 +33,7 @@ _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[_-]*(?:body|co
 _MAIN_NAME = re.compile(r"main|main[_-]*content")
 # Names such as 'has-sidebar' or 'tag-social' describe the content instead of marking furniture.
 _DESCRIBING_NAME = re.compile(r"(?:^|[_-])(?:has|with|without|no|tag|category)[_-]")
-# The open elements that a start tag closes, besides a paragraph.
+# The open elements that a start tag closes, besides a paragraph or heading.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -49,13 +52,15 @@ class _Element(NamedTuple):
     tag: str
     zone: int = UNMARKED
     in_link: bool = False
-    in_heading: bool = False
+    heading: int = 0
+    box: int = 0
 
 
-def page_blocks(html: str) -> Iterator[tuple[str, int, int, bool]]:
-    """Yield (text, characters in links, zone, is a heading) for each block, in page order.
+def page_blocks(html: str) -> Iterator[tuple[str, int, int, int, int]]:
+    """Yield (text, characters in links, zone, level of heading, box) for each block, in page order.
 
-    A block ends at any tag that is not inline. Character references are decoded and white space is collapsed.
+    A block ends at any tag that is not inline. Character references are decoded and white space is collapsed. The box
+    is a number for the layout element around the block, and 0 for the page itself.
     """
     stack, n_open = [_Element("")], Counter()
     pieces, link_chars, place, done = [], 0, stack[0], 0
@@ -74,14 +79,14 @@ def page_blocks(html: str) -> Iterator[tuple[str, int, int, bool]]:
             pieces.append(" ")
         elif tag not in _INLINE:
             if block := " ".join("".join(pieces).split()):
-                yield block, link_chars, place.zone, place.in_heading
+                yield block, link_chars, place.zone, place.heading, place.box
             pieces, link_chars = [], 0
         if markup["closing"]:
             _close(stack, n_open, tag)
         elif tag not in _VOID and not (markup["attributes"].endswith("/") and (tag == "svg" or n_open["svg"])):
-            _open(stack, n_open, tag, markup["attributes"])
+            _open(stack, n_open, tag, markup["attributes"], done)
     if block := " ".join("".join(pieces).split()):
-        yield block, link_chars, place.zone, place.in_heading
+        yield block, link_chars, place.zone, place.heading, place.box
 
 
 def _close(stack: list[_Element], n_open: Counter, tag: str) -> None:
@@ -91,18 +96,18 @@ def _close(stack: list[_Element], n_open: Counter, tag: str) -> None:
         n_open[stack.pop().tag] -= 1
 
 
-def _open(stack: list[_Element], n_open: Counter, tag: str, attributes: str) -> None:
+def _open(stack: list[_Element], n_open: Counter, tag: str, attributes: str, position: int) -> None:
     if tag == "a":
         _close(stack, n_open, "a")
     elif tag not in _INLINE and not (n_open["svg"] or n_open["select"]):
         _close(stack, n_open, "p")
-        if stack[-1].tag in _CLOSES.get(tag, ()):
+        if stack[-1].tag in _CLOSES.get(tag, _HEADINGS if tag in _NO_BOX else ()):
             _close(stack, n_open, stack[-1].tag)
     parent = stack[-1]
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
     in_link = parent.in_link or (tag == "a" and "href" in values)
-    in_heading = parent.in_heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    stack.append(_Element(tag, _zone(tag, values, parent.zone), in_link, in_heading))
+    box = parent.box if tag in _INLINE or tag in _NO_BOX else position
+    stack.append(_Element(tag, _zone(tag, values, parent.zone), in_link, _HEADINGS.get(tag, parent.heading), box))
     n_open[tag] += 1
 
 
