@@ -16,12 +16,17 @@ from aislewright.sources.scratch import scratch_path, scratch_scope
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, sets_per_chunk: int = SETS_PER_CHUNK
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    count_links: bool = False,
+    sets_per_chunk: int = SETS_PER_CHUNK,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` percent or more.
 
     Return for each row of ``docs``: doc_id, n_shingles, component_id (the least id that links lead to, its own
-    included), n_links (the other rows that it is linked with), is_first (in its group), and its id and version.
+    included), is_first (in its group), and its id and version. With ``count_links``, n_links is the number of other
+    rows that it is linked with; that takes work quadratic in the number of different texts in a group.
 
     A null or wordless text has no shingles and no links. Long texts count whole. Repeated rows are linked like any
     copies and get the same result. A null id is a component's id only if the group has no other. Further columns are
@@ -29,19 +34,17 @@ def near_duplicate_groups(
     """
     texts = docs.selectExpr("doc_id", *KEY_COLUMNS, "text")
     rows = written(ranked_sets(texts, KEY, shingle_words, percent))
-    sets, links = similar_sets(rows, "struct(id, version, doc_id)", percent, sets_per_chunk)
+    sets, links = similar_sets(rows, "struct(id, version, doc_id)", percent, count_links, sets_per_chunk)
     roots = stars(links.selectExpr("set_id AS node", "root")).withColumnRenamed("node", "set_id")
-    members = written(
-        sets.join(grouped(links, ["set_id"], n_links="sum(n_links)"), "set_id", "left")
-        .join(roots, "set_id", "left")
-        .selectExpr("set_id", "first", "nvl(root, set_id) AS root", "nvl(n_links, 0) + copies - 1 AS n_links")
-    )
+    if count_links:
+        sets = sets.join(grouped(links, ["set_id"], n_links="sum(n_links)"), "set_id", "left")
+    members = written(sets.join(roots, "set_id", "left").selectExpr("* EXCEPT (root)", "nvl(root, set_id) AS root"))
     members = lookup(members, grouped(members, ["root"], leader="min(first)"), ["root"], spread_by="set_id")
     return lookup(rows.select("doc_id", *KEY, "set_id", "size"), members, ["set_id"], spread_by="version").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "nvl(leader.doc_id, doc_id) AS component_id",
-        "nvl(n_links, 0) AS n_links",
+        *(["nvl(n_links, 0) + nvl(copies - 1, 0) AS n_links"] if count_links else []),
         "nvl(leader.id = id AND leader.version = version, true) AS is_first",
         *KEY,
     )

@@ -58,7 +58,7 @@ def _removals(docs: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
     path = scratch_path(docs.sparkSession, "repeated-lines")
     with scratch_scope(docs.sparkSession):
         lines = written(ranked_sets(docs.selectExpr(*KEY_COLUMNS, "text"), KEY, 1, percent, by_line=True))
-        sets, links = similar_sets(lines, _PLACE, percent, sets_per_chunk)
+        sets, links = similar_sets(lines, _PLACE, percent, count_links=False, sets_per_chunk=sets_per_chunk)
         followers = links.where("follows").select("set_id", "follows").distinct()
         repeated = written(sets.join(followers, "set_id", "left").where("follows OR copies > 1"))
         places = screened(lines.select(*KEY, "line", "set_id"), repeated, "set_id", repeated.count())

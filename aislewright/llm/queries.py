@@ -32,7 +32,7 @@ def default_tokenizer() -> str:
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and number of links, at 90 percent similarity of 3-word shingles."""
-    groups = near_duplicate_groups(read_table(spark, data_dir), shingle_words=3, percent=90)
+    groups = near_duplicate_groups(read_table(spark, data_dir), shingle_words=3, percent=90, count_links=True)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

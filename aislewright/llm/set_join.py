@@ -7,284 +7,139 @@ Two similar sets share one of their rarest tokens, so only these *prefixes* are
 2. The remaining entries fetch their sets. A pair is taken up only at its first common token, so it is verified once:
    by the suffix filter, and then by counting.
 
-A long list of entries is cut into chunks, and each pair of chunks is a *tile* that any task can take. Pairs never
-leave a task; it reports only what each set needs to know about its links. The work on a group of different sets that
-are all similar is still quadratic in their number, because every link is counted.
+Pairs never leave a task; it reports only what each set needs to know about its links. A long list of entries is cut
+into chunks, and each pair of chunks that has to be compared is a *tile* that any task can take.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
+from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from aislewright.frames import grouped, sql
-from aislewright.llm.batches import (
-    dense_ranks,
-    from_blobs,
-    lots,
-    portions,
-    ranges,
-    run_starts,
-    sorted_with_order,
-    to_blobs,
+from aislewright.frames import add, grouped, sql
+from aislewright.llm.set_filters import (
+    TOKENS_PER_PLACE,
+    leader_links,
+    list_loads,
+    prefix_parcels,
+    promising_entries,
+    verified_links,
 )
-from aislewright.llm.rarity import frequency_bound
 from aislewright.llm.steps import written
-from aislewright.llm.token_sets import least_overlap, parities
 from aislewright.operators.keyed import lookup
 from aislewright.operators.url_screen import screened
 
 SETS_PER_CHUNK = 1024
-# A longer set takes up several places of a chunk.
-_TOKENS_PER_PLACE = 1024
 _ENTRIES_PER_BUCKET = 100_000
 
-# ``previous`` is the shared token before this one, and ``bitmap`` holds the parities of all later ones.
-_ENTRY = np.dtype(
-    [("token", "i8"), ("previous", "i8"), ("size", "i4"), ("position", "i4"), ("set_id", "i8"), ("bitmap", "i8")]
-)
-_PARCELS = "route BIGINT, set_id BIGINT, entries BINARY"
+_PARCELS = "route BIGINT, set_id BIGINT, size BIGINT, late BOOLEAN, entries BINARY"
 _MEMBERS = "bundle BIGINT, tile BIGINT, set_id BIGINT, side TINYINT, entries BINARY"
 _LINKS = "set_id BIGINT, root BIGINT, n_links BIGINT, follows BOOLEAN"
 
 
 def similar_sets(
-    rows: DataFrame, place: str, percent: int, sets_per_chunk: int = SETS_PER_CHUNK
+    rows: DataFrame, place: str, percent: int, count_links: bool, sets_per_chunk: int = SETS_PER_CHUNK
 ) -> tuple[DataFrame, DataFrame]:
     """Link the written ``ranked_sets`` whose intersection is at least ``percent`` percent of their union.
 
     The first result has (set_id, copies, first) for at least the sets with copies or links, where ``first`` is the
-    least value of the expression ``place`` among the copies. In the second, each set with links gets one or more rows
-    that together cover each of its links once:
+    least value of the expression ``place`` among the copies. In the second, sets with links get one or more rows:
 
-    - ``n_links``: the copies of the linked sets;
-    - ``follows``: whether one of them comes first;
     - ``root``: a set that it is connected to. These edges have the same components as the links.
+    - ``follows``: true in some row if a linked set comes first.
+    - ``n_links``, with ``count_links``: adds up to the copies of the linked sets.
+
+    To count links, all pairs of a group of different similar sets must be verified. Without that, the sets of a long
+    list are compared with its first one beforehand, and those that match it need not be compared with one another.
     """
     rows = rows.where("length(prefix) > 0")
     prefixes = written(grouped(rows, ["set_id", "size", "prefix", "bitmap"], copies="count(*)"))
+    parcels, long_lists = _parcels_and_long_lists(prefixes.drop("copies"), percent, sets_per_chunk)
+    tiled, led = parcels.selectExpr("route", "set_id", "entries", "0L AS tile", "0Y AS side"), None
+    if not long_lists.isEmpty():
+        crowd = written(lookup(parcels, long_lists, ["route"], "set_id", "left_semi").hint("rebalance"))
+        if count_links:
+            crowd = add(crowd, led="false")
+        else:
+            crowd, led = _compared_with_leaders(crowd, _whole_sets(rows, crowd, place), percent)
+        tiled = lookup(tiled, long_lists, ["route"], "set_id", "left_anti").unionByName(_tiles(crowd, sets_per_chunk))
+
     promising = (
-        _tiled_entries(prefixes.drop("copies"), percent, sets_per_chunk)
-        .repartition("route", "tile")
+        tiled.repartition("route", "tile")
         .sortWithinPartitions("route", "tile")
-        .mapInArrow(partial(_promising, percent=percent), _MEMBERS)
+        .mapInArrow(partial(promising_entries, percent=percent), _MEMBERS)
     )
     # Near copies meet in many lists. Those with the same least member form a bundle, to which a set travels once.
     members = written(grouped(promising, ["bundle", "tile", "set_id"], parcels="collect_list(struct(side, entries))"))
-    involved = written(members.select("set_id").union(prefixes.where("copies > 1").select("set_id")).distinct())
-    sets = grouped(
-        screened(rows, involved, "set_id", involved.count()),
-        ["set_id"],
-        size="min(size)",
-        tokens="first(concat(prefix, suffix))",
-        copies="count(*)",
-        first=f"min({place})",
-    )
-    sets = written(sets)
-    links = (
+    involved = members.select("set_id").union(prefixes.where("copies > 1").select("set_id"))
+    sets = _whole_sets(rows, involved if led is None else involved.union(led.select("set_id")), place)
+    links = written(
         members.join(sets, "set_id")
         .repartition("bundle", "tile")
         .sortWithinPartitions("bundle", "tile", "first")
         .drop("first")
-        .mapInArrow(partial(_verified, percent=percent), _LINKS)
+        .mapInArrow(partial(verified_links, percent=percent), _LINKS)
     )
-    return sets.select("set_id", "copies", "first"), written(links)
-
+    if not count_links:
+        links = links.drop("n_links")
+    if led is not None:
+        links = links.unionByName(led.selectExpr("set_id", "leader AS root", "set_id <> leader AS follows"))
+    return sets.select("set_id", "copies", "first"), links
 
-def _tiled_entries(prefixes: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
-    """Parcels of entries with their ``tile``, and their ``side`` in it: 1 or 2, or 0 where a chunk meets itself.
 
-    Tokens that are too rare to fill a tile travel in packed parcels, and their ``route`` is a hash bucket. An entry of
-    any other token is a parcel of its own, and the token is its route.
-    """
+def _parcels_and_long_lists(prefixes: DataFrame, percent: int, sets_per_chunk: int) -> tuple[DataFrame, DataFrame]:
+    """The ``prefix_parcels``, and the ``route`` of each list that is too long for one tile."""
     n_entries, longest = prefixes.selectExpr("nvl(sum(length(prefix)), 0) DIV 8", "nvl(max(size), 1)").first()
-    rare = 2 * sets_per_chunk / np.ceil(longest / _TOKENS_PER_PLACE)
+    rare = 2 * sets_per_chunk / ceil(longest / TOKENS_PER_PLACE)
     buckets = max(n_entries // _ENTRIES_PER_BUCKET, 4 * prefixes.sparkSession.sparkContext.defaultParallelism)
-    loads = prefixes.select("size", "prefix").mapInArrow(partial(_list_loads, rare=rare), "route BIGINT, load DOUBLE")
-    long_lists = grouped(loads, ["route"], chunks=f"ceil(sum(load) / {sets_per_chunk})").where("chunks > 2")
-    parcels = prefixes.mapInArrow(partial(_parcels, percent=percent, rare=rare, buckets=buckets), _PARCELS)
+    loads = prefixes.select("size", "prefix").mapInArrow(partial(list_loads, rare=rare), "route BIGINT, load DOUBLE")
+    long_lists = grouped(loads, ["route"], load="sum(load)").where(f"load > {2 * sets_per_chunk}").select("route")
+    parcels = prefixes.mapInArrow(partial(prefix_parcels, percent=percent, rare=rare, buckets=buckets), _PARCELS)
+    return parcels, written(long_lists)
+
+
+def _whole_sets(rows: DataFrame, wanted: DataFrame, place: str) -> DataFrame:
+    """(set_id, size, tokens, copies, first) for at least the ``wanted`` sets."""
+    likely = screened(rows, wanted, "set_id", wanted.count())
+    tokens, first = "first(concat(prefix, suffix))", f"min({place})"
+    return written(grouped(likely, ["set_id"], size="min(size)", tokens=tokens, copies="count(*)", first=first))
+
+
+def _compared_with_leaders(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Mark the entries as ``led`` whose set matches the first of their list. Also return those (set_id, leader)."""
+    placed = crowd.join(sets.select("set_id", "first"), "set_id")
+    leaders = written(grouped(placed, ["route"], leader="min_by(set_id, first)"))
+    crowd = lookup(crowd, leaders, ["route"], "set_id", "inner")
+    own_sets = sets.selectExpr("set_id AS leader", "size AS leader_size", "tokens AS leader_tokens")
+    own_sets = written(own_sets.join(leaders, "leader", "left_semi"))
+    pairs = crowd.select("set_id", "leader").distinct().join(sets.select("set_id", "size", "tokens"), "set_id")
+    pairs = lookup(pairs, own_sets, ["leader"], "set_id", "inner", costly=True)
+    led = written(pairs.mapInArrow(partial(leader_links, percent=percent), "set_id BIGINT, leader BIGINT"))
+    marked = crowd.join(add(led, matches="true"), ["set_id", "leader"], "left")
+    return written(marked.selectExpr("* EXCEPT (leader, matches)", "matches IS TRUE AS led")), led
+
+
+def _tiles(crowd: DataFrame, sets_per_chunk: int) -> DataFrame:
+    """Copy each entry of a long list to its tiles, with its ``side`` there: 1 or 2, or 0 where a chunk meets itself.
+
+    A list has chunks of open, of led and of late entries, in this order. Those of the last two kinds do not meet their
+    own kind, so a list that has only one of them makes no tile at all.
+    """
+    kinds = add(crowd, kind="CASE WHEN led THEN 1 WHEN late THEN 2 ELSE 0 END")
+    chunks = [f"ceil(sum(IF(kind = {n}, ceil(size / {TOKENS_PER_PLACE}), 0)) / {sets_per_chunk})" for n in range(3)]
+    edges = f"array(0L, {', '.join(' + '.join(chunks[:n]) for n in (1, 2, 3))})"
+    placed = add(
+        lookup(kinds, written(grouped(kinds, ["route"], edges=edges)), ["route"], "set_id", "inner"),
+        own="edges[kind] + pmod(set_id, edges[kind + 1] - edges[kind])",
+        skipped="IF(kind = 0, 0, edges[kind + 1] - edges[kind])",
+    )
     return sql(
         """
-        SELECT route, entries, least(own, other) * chunks + greatest(own, other) AS tile,
+        SELECT route, set_id, entries, least(own, other) * edges[3] + greatest(own, other) AS tile,
             CASE WHEN own = other THEN 0Y WHEN own < other THEN 1Y ELSE 2Y END AS side
-        FROM (SELECT route, entries, nvl(chunks, 1) AS chunks, pmod(set_id, nvl(chunks, 1)) AS own FROM @parcels)
-        LATERAL VIEW explode(sequence(0, chunks - 1)) AS other
+        FROM (
+            SELECT *, IF(n < edges[kind], n, n + skipped) AS other
+            FROM @placed LATERAL VIEW explode(IF(edges[3] > skipped, sequence(0, edges[3] - skipped - 1), NULL)) AS n)
         """,
-        parcels=lookup(parcels, written(long_lists.hint("rebalance")), ["route"], spread_by="set_id"),
+        placed=placed,
     )
-
-
-def _list_loads(batches: Iterable[pa.RecordBatch], rare: float) -> Iterator[pa.RecordBatch]:
-    """The places that entries take up in the list of each token that is not rare."""
-    for lot in lots(batches):
-        tokens, offsets = from_blobs(lot["prefix"], np.int64)
-        loads = np.repeat(np.ceil(lot["size"].to_numpy() / _TOKENS_PER_PLACE), np.diff(offsets))
-        counted = frequency_bound(tokens) > rare
-        tokens, lists = dense_ranks(tokens[counted])
-        yield pa.record_batch({"route": tokens, "load": np.bincount(lists, loads[counted]).astype(float)})
-
-
-def _parcels(batches: Iterable[pa.RecordBatch], percent: int, rare: float, buckets: int) -> Iterator[pa.RecordBatch]:
-    for lot in lots(batches):
-        entries = _entries(lot, percent)
-        tokens = entries["token"]
-        routes = np.where(frequency_bound(tokens) > rare, buckets, (tokens % (2**31 - 1)) % buckets)
-        routes, order = sorted_with_order(routes)
-        entries = entries.take(order)
-        opens = np.flatnonzero(run_starts(routes) | (routes == buckets))
-        yield pa.record_batch(
-            {
-                "route": np.where(routes[opens] == buckets, entries["token"][opens], routes[opens]),
-                "set_id": entries["set_id"][opens],
-                "entries": to_blobs(entries, np.append(opens, len(entries))),
-            }
-        )
-
-
-def _entries(sets: pa.RecordBatch, percent: int) -> np.ndarray:
-    """One entry per prefix token."""
-    tokens, offsets = from_blobs(sets["prefix"], np.int64)
-    sizes, lengths, odd = sets["size"].to_numpy(), np.diff(offsets), parities(tokens)
-    entries = np.empty(len(tokens), _ENTRY)
-    entries["token"], entries["previous"] = tokens, np.roll(tokens, 1)
-    entries["previous"][offsets[:-1]] = 0
-    entries["size"], entries["set_id"] = sizes.repeat(lengths), sets["set_id"].to_numpy().repeat(lengths)
-    prefix_ends = sizes - least_overlap(sizes, percent) + 1
-    entries["position"] = np.arange(len(tokens)) + (prefix_ends - offsets[1:]).repeat(lengths)
-    entries["bitmap"] = odd[1:] ^ (odd[offsets[1:]] ^ sets["bitmap"].to_numpy()).repeat(lengths)
-    return entries
-
-
-def _needed_overlap(sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
-    return -(-percent * (sizes + other_sizes) // (100 + percent))
-
-
-def _candidates(
-    entries: np.ndarray, sides: np.ndarray, lists: np.ndarray, percent: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of entries in one list that pass all filters for which the sets themselves are not needed."""
-    span = int(entries["size"].max()) + 1
-    by_size, order = sorted_with_order(lists * span + entries["size"])
-    entries, side, lists = entries.take(order), sides[order], lists[order]
-    size, position, previous, bitmap = (entries[key].astype(int) for key in ("size", "position", "previous", "bitmap"))
-    # Length filter, tightened by position: what is left of the shorter set limits the size of the longer one.
-    longest = np.clip((size - position) * (100 + percent) // percent - size, 0, span - 1)
-    following = np.arange(1, len(order) + 1)
-    partners = np.maximum(np.searchsorted(by_size, lists * span + longest, "right") - following, 0)
-    for part in portions(partners):
-        x, y = ranges(following[part], partners[part])
-        x += part.start
-        # Positional and bitmap filters: before the first common token all differ, and after it one per odd class.
-        differing = position[x] + position[y] + np.bitwise_count((bitmap[x] ^ bitmap[y]).view(np.uint64))
-        close = differing * (100 + percent) <= (size[x] + size[y]) * (100 - percent)
-        x, y = x[close], y[close]
-        wanted = (side[x] & side[y] == 0) & ((previous[x] != previous[y]) | (previous[x] == 0))
-        yield order[x[wanted]], order[y[wanted]]
-
-
-def _lists(entries: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """A number for each token within each group."""
-    distinct, tokens = dense_ranks(entries["token"].copy())
-    return dense_ranks(groups * len(distinct) + tokens)[1]
-
-
-def _promising(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for lot in lots(batches, together=["route", "tile"]):
-        entries, offsets = from_blobs(lot["entries"], _ENTRY)
-        rows = np.repeat(np.arange(len(lot)), np.diff(offsets))
-        lists = _lists(entries, np.cumsum(run_starts(lot["route"].to_numpy(), lot["tile"].to_numpy()))[rows])
-        wanted = np.zeros(len(entries), bool)
-        for x, y in _candidates(entries, lot["side"].to_numpy()[rows], lists, percent):
-            wanted[x] = wanted[y] = True
-        bundles = np.full(len(entries), np.iinfo(np.int64).max)
-        entries, rows, lists = entries[wanted], rows[wanted], lists[wanted]
-        np.minimum.at(bundles, lists, entries["set_id"])
-        yield pa.record_batch(
-            {
-                "bundle": bundles[lists],
-                "tile": lot["tile"].take(rows),
-                "set_id": entries["set_id"],
-                "side": lot["side"].take(rows),
-                "entries": to_blobs(entries, np.arange(len(entries) + 1)),
-            }
-        )
-
-
-def _verified(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for lot in lots(batches, together=["bundle", "tile"]):
-        set_ids, copies = lot["set_id"].to_numpy(), lot["copies"].to_numpy()
-        n_links, follows, roots = np.zeros(len(lot), np.int64), np.zeros(len(lot), bool), np.arange(len(lot))
-        for x, y in _links(lot, percent):
-            np.add.at(n_links, x, copies[y])
-            np.add.at(n_links, y, copies[x])
-            follows[np.maximum(x, y)] = True
-            roots = _united(roots, x, y)
-        least = set_ids.copy()
-        np.minimum.at(least, roots, set_ids)
-        links = pa.record_batch({"set_id": set_ids, "root": least[roots], "n_links": n_links, "follows": follows})
-        yield links.filter(n_links > 0)
-
-
-def _links(lot: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The similar pairs of rows whose first common token is among their entries."""
-    sets, sizes = _Sets(lot["tokens"]), lot["size"].to_numpy()
-    parcels = lot["parcels"].flatten()
-    entries, rows = from_blobs(parcels.field("entries"), _ENTRY)[0], pc.list_parent_indices(lot["parcels"]).to_numpy()
-    at = (sets.ends - sizes)[rows] + entries["position"]
-    lists = _lists(entries, np.cumsum(run_starts(lot["bundle"].to_numpy(), lot["tile"].to_numpy()))[rows])
-    for x, y in _candidates(entries, parcels.field("side").to_numpy(), lists, percent):
-        is_first = sets.overlap(rows[x], sets.starts[rows[y]], at[y]) == 0
-        x, y = x[is_first], y[is_first]
-        needed = _needed_overlap(sizes[rows[x]], sizes[rows[y]], percent)
-        possible = sets.suffix_bound(rows[x], at[x], rows[y], at[y]) >= needed
-        x, y, needed = x[possible], y[possible], needed[possible]
-        linked = sets.overlap(rows[x], at[y], sets.ends[rows[y]]) >= needed
-        yield rows[x[linked]], rows[y[linked]]
-
-
-def _united(roots: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The root of every row once the rows ``x`` and ``y`` are joined in pairs."""
-    while (apart := roots[x] != roots[y]).any():
-        x, y = roots[x[apart]], roots[y[apart]]
-        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-class _Sets:
-    """The ordered sets of one lot, end to end, with their tokens numbered from 0."""
-
-    def __init__(self, blobs: pa.Array):
-        ranks, offsets = from_blobs(blobs, np.int64)
-        distinct, self.tokens = dense_ranks(ranks)
-        self.starts, self.ends = offsets[:-1], offsets[1:]
-        rows = np.repeat(np.arange(len(blobs)), np.diff(offsets))
-        self._searchable = rows << 32 | self.tokens
-        self._bits = 1 << (rows % 64)
-        self._marks = np.zeros(len(distinct), np.int64)
-
-    def suffix_bound(self, x: np.ndarray, x_from: np.ndarray, y: np.ndarray, y_from: np.ndarray) -> np.ndarray:
-        """The suffix filter: cut both suffixes at three tokens of ``y``; matching parts share at most the shorter."""
-        pivots = [y_from + (self.ends[y] - y_from) * quarter // 4 for quarter in (1, 2, 3)]
-        found = [np.searchsorted(self._searchable, x << 32 | self.tokens[pivot]) for pivot in pivots]
-        x_parts = np.diff([x_from, *found, self.ends[x]], axis=0)
-        y_parts = np.diff([y_from, *pivots, self.ends[y]], axis=0)
-        return np.minimum(x_parts, y_parts).sum(axis=0)
-
-    def overlap(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How many of the tokens from each start to its end are in the set of that row; 64 rows share the marks."""
-        counts, order = np.zeros(len(rows), np.int64), np.argsort(rows)
-        for pairs in np.split(order, np.flatnonzero(run_starts(rows[order] // 64)))[1:]:
-            marked = slice(self.starts[rows[pairs[0]]], self.ends[rows[pairs[-1]]])
-            np.add.at(self._marks, self.tokens[marked], self._bits[marked])
-            for part in portions(ends[pairs] - starts[pairs]):
-                some = pairs[part]
-                owners, at = ranges(starts[some], ends[some] - starts[some])
-                found = self._marks[self.tokens[at]] & (1 << (rows[some] % 64))[owners] != 0
-                counts[some] = np.bincount(owners[found], minlength=len(some))
-            self._marks[self.tokens[marked]] = 0
-        return counts

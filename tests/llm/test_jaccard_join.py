@@ -25,16 +25,22 @@ def families(seed):
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (1, 50), (2, 100)])
 def test_groups_and_link_counts_equal_brute_force(spark, n, percent):
     rows = families(n) + odd_rows()
-    found = near_duplicate_groups(documents(spark, rows), n, percent)
+    found = near_duplicate_groups(documents(spark, rows), n, percent, count_links=True)
     assert tuples_of(found, *COLUMNS) == ordered(jaccard_groups(rows, n, percent))
 
 
 def test_a_group_cut_into_tiles_counts_each_link_once(spread_out):
     rows = families(7)
-    found = near_duplicate_groups(documents(spread_out, rows), 3, 80, sets_per_chunk=8)
+    found = near_duplicate_groups(documents(spread_out, rows), 3, 80, count_links=True, sets_per_chunk=8)
     assert tuples_of(found, *COLUMNS) == ordered(jaccard_groups(rows, 3, 80))
 
 
+def test_skipping_pairs_that_share_a_leader_changes_no_group(spark):
+    rows = families(8)
+    found = near_duplicate_groups(documents(spark, rows), 3, 90, sets_per_chunk=4)
+    assert tuples_of(found, *COLUMNS[:3]) == [row[:3] for row in jaccard_groups(rows, 3, 90)]
+
+
 def test_the_threshold_is_inclusive(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s"), (4, "k l m n o p q r")]
     found = near_duplicate_groups(documents(spark, rows), 1, 90)

@@ -31,6 +31,14 @@ def test_a_line_goes_even_if_the_line_it_repeats_goes_too(spark):
     assert tuples_of(kept, "doc_id", "text", "n_chars") == [(1, "a b c d\n\nnew", 12), (3, "own", 3), (4, None, None)]
 
 
+def test_a_hundred_thousand_variants_of_two_lines_are_not_compared_in_pairs(spark):
+    close = "concat('page', id, ' of this site was made for you by our team')"
+    loose = "concat('visit', id, ' from', id, ' user', id, ' a b c d e f g h i j k l')"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", rf"concat_ws('\n', {close}, {loose}) AS text")
+    outcomes = line_report(docs).groupBy("removed_lines").agg({"doc_id": "max"})
+    assert tuples_of(outcomes) == [([], 0), ([0], 99_999)]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert line_report(documents(spark, [])).isEmpty()
 
