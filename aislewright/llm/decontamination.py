@@ -22,9 +22,10 @@ from aislewright.functions.expressions import let, quoted
 from aislewright.llm.documents import KEY, KEY_COLUMNS, keyed
 from aislewright.llm.steps import written
 from aislewright.operators.keyed import lookup
+from aislewright.operators.url_screen import screened
 
 # Tables made from the benchmark are broadcast up to this many shingles or index rows, and joined with salt beyond it.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 _BLOCKS = len(_BLOCK_EDGES) - 1
@@ -70,6 +71,8 @@ def benchmark_matches(
     n_shingles = item_shingles.count()
 
     shingles = _shingles(docs.selectExpr("doc_id", *KEY_COLUMNS, "text"), shingle_words)
+    if n_shingles > broadcast_rows:
+        shingles = screened(shingles, item_shingles, "shingle", n_shingles)
     votes = joined(shingles, item_shingles.select("shingle", "size", "weight").distinct(), ["shingle"], n_shingles)
     windows = written(add_once(_windows(votes, threshold), fingerprint=_simhash("votes")))
     probes = windows.selectExpr("*", f"posexplode({_blocks('fingerprint')}) AS (block, bits)")

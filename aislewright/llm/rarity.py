@@ -102,6 +102,8 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tokens = dense_ranks(low_bytes.astype("V8").view(np.uint64))
         totals = np.bincount(tokens, from_blobs(questions["counts"], np.uint32)[0])
         repeated = np.flatnonzero(totals > 1)
+        if len(repeated) >> _NUMBER_BITS:
+            raise OverflowError("a hash bucket has too many tokens: the texts are far larger than their files suggest")
         classes = np.minimum(np.log2(totals[repeated]) * _CLASSES_PER_DOUBLING, _TOP_CLASS).astype(np.int64)
         codes = np.zeros(len(totals), np.uint32)
         codes[repeated] = classes << _NUMBER_BITS | np.arange(len(repeated))

@@ -73,8 +73,10 @@ def similar_sets(
     members = written(grouped(promising, ["bundle", "tile", "set_id"], parcels="collect_list(struct(side, entries))"))
     involved = members.select("set_id").union(prefixes.where("copies > 1").select("set_id"))
     sets = _whole_sets(rows, involved if led is None else involved.union(led.select("set_id")), place)
+    # Near copies compress so well that Spark would take the files of many sets for small enough to broadcast.
     links = written(
-        members.join(sets, "set_id")
+        members.hint("shuffle_hash")
+        .join(sets, "set_id")
         .repartition("bundle", "tile")
         .sortWithinPartitions("bundle", "tile", "first")
         .drop("first")
@@ -112,7 +114,8 @@ def _compared_with_leaders(crowd: DataFrame, sets: DataFrame, percent: int) -> t
     crowd = lookup(crowd, leaders, ["route"], "set_id", "inner")
     own_sets = sets.selectExpr("set_id AS leader", "size AS leader_size", "tokens AS leader_tokens")
     own_sets = written(own_sets.join(leaders, "leader", "left_semi"))
-    pairs = crowd.select("set_id", "leader").distinct().join(sets.select("set_id", "size", "tokens"), "set_id")
+    pairs = crowd.select("set_id", "leader").distinct().hint("shuffle_hash")
+    pairs = pairs.join(sets.select("set_id", "size", "tokens"), "set_id")
     pairs = lookup(pairs, own_sets, ["leader"], "set_id", "inner", costly=True)
     led = written(pairs.mapInArrow(partial(leader_links, percent=percent), "set_id BIGINT, leader BIGINT"))
     marked = crowd.join(add(led, matches="true"), ["set_id", "leader"], "left")
