@@ -32,7 +32,7 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[_-]*(?:body|content|text)")
 _MAIN_NAME = re.compile(r"main|main[_-]*content")
 # Names such as 'has-sidebar' or 'tag-social' describe the content instead of marking furniture.
-_DESCRIBING_NAME = re.compile(r"(?:^|[_-])(?:has|with|without|no|tag|category)[_-]")
+_DESCRIBING_NAME = re.compile(r"(?:^|[_-])(?:has|with|without|no|tag|category)[_-]|comments[_-](?:open|closed)")
 # The open elements that a start tag closes, besides a paragraph or heading.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 
