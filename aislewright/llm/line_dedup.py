@@ -38,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Of repeated rows one stays. A column ``n_chars`` is brought up to date where the text has changed.
     """
-    changed = {"text": "text", "n_chars": "IF(size(removed) > 0, length(text), row.n_chars)"}
+    n_chars = f"CAST(length(text) AS {dict(docs.dtypes).get('n_chars')})"
+    changed = {"text": "text", "n_chars": f"IF(size(removed) > 0, {n_chars}, row.n_chars)"}
     return (
         _cleaned(keyed_once(docs), _removals(docs, percent, SETS_PER_CHUNK))
         .where(r"size(removed) = 0 OR text RLIKE '\\S'")
