@@ -20,12 +20,12 @@ PRICE_TOLERANCE = 0.001
 _TEXTS_AT_PLACES = f"transform(places, place -> {csv_text.unquoted('get(cells, place)')})"
 
 
-def split_files(files: DataFrame, **per_file: str) -> DataFrame:
+def split_files(files: DataFrame, spread: bool = False, **per_file: str) -> DataFrame:
     """One row per record of each file's ``content``: header, record_no from 1, raw text, raw cells and ``damage``.
 
     The columns ``per_file`` are worked out from ``header`` once for all records of a file. A file may come in parts,
-    each with the header and its number of ``records_before``. Records are spread over tasks before they are cut into
-    cells, which is most of the work.
+    each with the header and its number of ``records_before``. Where files may be large, ``spread`` the records over
+    tasks before they are cut into cells, which is most of the work.
     """
     lines = add(
         files,
@@ -38,7 +38,7 @@ def split_files(files: DataFrame, **per_file: str) -> DataFrame:
     if "records_before" in files.columns:
         records = records.selectExpr("* EXCEPT (record_no)", "CAST(record_no + records_before AS INT) AS record_no")
     return add(
-        records.hint("rebalance"),
+        records.hint("rebalance") if spread else records,
         cells=csv_text.cells("text"),
         damage=f"""CASE
             WHEN {csv_text.is_unclosed("element_at(cells, -1)")} THEN 'unclosed_quote'
@@ -69,6 +69,7 @@ def align_records(files: DataFrame) -> DataFrame:
     keys["quantity"] = f"IF(layout = 'old', {old_quantity}, {keys['quantity']})"
     records = split_files(
         files,
+        spread=True,
         names="transform(header, name -> lower(name))",
         layout=f"IF(array_contains(names, {old_quantity}), 'old', 'current')",
         places=_places("names", keys.values()),
