@@ -14,45 +14,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewright.frames import listed, sql
-from aislewright.functions.expressions import quoted
+from aislewright.frames import grouped, sql
 from aislewright.llm.batches import from_blobs, lots, ranges, run_starts
-
-# With ``passages``, this bounds the model that is collected and broadcast: about 1.5 MB per language by default.
-MAX_LANGUAGES = 256
+from aislewright.llm.steps import written
 
 _PASSAGE_CHARS = 128
 # Rows are thinned to about this many per wanted passage as they are read, before any is shuffled.
 _ROWS_PER_PASSAGE = 2
-# Texts are parsed in stretches of this many bytes, side by side. Each opens a new phrase, in every language alike.
-_STRETCH_BYTES = 256
+# Thinning stops at this many rows, so that chance cannot leave a language without any.
+_LEAST_ROWS = 64
 _SPACE = ord(" ")
 _ASCII_LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
 
 
-def learn_languages(labelled: DataFrame, passages: int = 512) -> dict[str, str]:
+def learn_languages(labelled: DataFrame, passages: int = 512, max_passages: int = 2**17) -> dict[str, str]:
     """The reference text of each language in ``labelled`` (doc_id, text, lang), as plain data that JSON can store.
 
     The sample is bounded: ``passages`` documents per language are drawn by hash, and from them as many distinct
-    passages of 128 characters. Rows without a language or a letter teach nothing, and an empty table gives no language.
+    passages of 128 characters. All languages together get at most ``max_passages``, in equal shares and the most
+    frequent first. That bounds the model, which is collected and broadcast, at about 3 kB per passage.
+
+    Rows without a language or a letter teach nothing, and an empty table gives no language.
     """
     labelled = labelled.where("lang IS NOT NULL").selectExpr("doc_id", "text", "CAST(lang AS STRING) AS lang")
     labelled = labelled.where(r"text RLIKE '\\p{L}'")
-    sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    if not sizes:
+    sizes = grouped(labelled, ["lang"], n_rows="count(*)")
+    sizes = written(sizes.orderBy(F.desc("n_rows"), "lang").limit(max_passages))
+    if not (n_languages := sizes.count()):
         return {}
-    strides = listed(f"{quoted(lang)}, {max(size // (_ROWS_PER_PASSAGE * passages), 1)}L" for lang, size in sizes)
+    passages = min(passages, max_passages // n_languages)
+    stride = f"greatest(n_rows DIV {max(_ROWS_PER_PASSAGE * passages, _LEAST_ROWS)}, 1)"
     # Every document gives one passage, starting in its middle, before any gives a second.
     references = sql(
         f"""
         WITH drawn AS (
-            SELECT lang, regexp_extract_all(make_valid_utf8(text), '(?s).{{1,{_PASSAGE_CHARS}}}', 0) AS cuts,
+            SELECT /*+ BROADCAST(sizes) */ lang,
+                regexp_extract_all(make_valid_utf8(text), '(?s).{{1,{_PASSAGE_CHARS}}}', 0) AS cuts,
                 row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id, text)) AS n
-            FROM @labelled WHERE pmod(xxhash64(doc_id, text), map({strides})[lang]) = 0),
+            FROM @labelled JOIN @sizes sizes USING (lang)
+            WHERE pmod(xxhash64(doc_id, text), {stride}) = 0),
         offered AS (
             SELECT lang, passage, min(abs(place - size(cuts) DIV 2)) AS turn
             FROM drawn LATERAL VIEW posexplode(cuts) AS place, passage
@@ -64,6 +67,7 @@ def learn_languages(labelled: DataFrame, passages: int = 512) -> dict[str, str]:
         GROUP BY lang
         """,
         labelled=labelled,
+        sizes=sizes,
     )
     return dict(sorted(references.collect()))
 
@@ -117,27 +121,64 @@ def build_automaton(reference: np.ndarray) -> Automaton:
     return Automaton(sources.copy(), symbols.astype(np.uint8), targets.copy(), len(reference))
 
 
-def count_phrases(automata: Iterable[Automaton], content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The number of longest matches that each automaton needs for each text. An unknown byte is a phrase."""
+def count_phrases(
+    automata: Iterable[Automaton], content: np.ndarray, offsets: np.ndarray, stretch_bytes: int = 512
+) -> np.ndarray:
+    """The number of longest matches that each automaton needs for each text. An unknown byte is a phrase.
+
+    Texts are parsed in stretches, side by side. Greedy parses soon fall into step wherever they start, so a short
+    run-up nearly always finds the state in which the stretch before ends. Where it does not, the stretch is parsed
+    again from that state. The result therefore does not depend on ``stretch_bytes``.
+    """
     sizes = np.diff(offsets)
-    texts, numbers = ranges(np.zeros(len(sizes), np.int64), -(-sizes // _STRETCH_BYTES))
-    lengths = np.minimum(sizes[texts] - numbers * _STRETCH_BYTES, _STRETCH_BYTES)
-    order = np.argsort(-lengths)
-    texts, starts = texts[order], (offsets[texts] + numbers * _STRETCH_BYTES)[order]
-    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    steps = [content[starts[:n] + step] for step, n in enumerate(running)]
+    texts, numbers = ranges(np.zeros(len(sizes), np.int64), -(-sizes // stretch_bytes))
+    starts, continues = offsets[texts] + numbers * stretch_bytes, numbers > 0
+    ends = np.minimum(starts + stretch_bytes, offsets[texts + 1])
+    run_ups = _Stretches(content, starts - continues * (stretch_bytes // 8), starts)
+    stretches = _Stretches(content, starts, ends)
     counts = []
     for automaton in automata:
         table, columns = _parsing_table(automaton)
-        states, phrases = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
-        for step in steps:
-            entries = table.take(states[: len(step)] + columns.take(step))
-            phrases[: len(step)] += entries & 1
-            states = entries >> 1
+        first_rows, _ = run_ups.parse(table, columns, np.zeros(len(starts), np.int64))
+        last_rows, phrases = stretches.parse(table, columns, first_rows)
+        for n in np.flatnonzero(continues & (first_rows != np.roll(last_rows, 1))):
+            while n < len(starts) and continues[n] and first_rows[n] != last_rows[n - 1]:
+                first_rows[n] = last_rows[n - 1]
+                last_rows[n], phrases[n] = _parse_alone(table, columns[content[starts[n] : ends[n]]], first_rows[n])
+                n += 1
         counts.append(np.bincount(texts, phrases, minlength=len(sizes)))
     return np.array(counts, float).reshape(-1, len(sizes))
 
 
+class _Stretches:
+    """Ranges of bytes, longest first, laid out so that one step takes the next byte of all that have one."""
+
+    def __init__(self, content: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self._order = np.argsort(starts - ends)
+        starts, lengths = starts[self._order], (ends - starts)[self._order]
+        running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        self._steps = [content[starts[:n] + step] for step, n in enumerate(running)]
+
+    def parse(self, table: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start each range in its row of a ``_parsing_table``. Return its last row and the phrases that it opens."""
+        rows, phrases = rows[self._order], np.zeros(len(rows), np.int64)
+        for step in self._steps:
+            entries = table.take(rows[: len(step)] + columns.take(step))
+            phrases[: len(step)] += entries & 1
+            rows[: len(step)] = entries >> 1
+        as_given = np.argsort(self._order)
+        return rows[as_given], phrases[as_given]
+
+
+def _parse_alone(table: np.ndarray, columns: np.ndarray, row: int) -> tuple[int, int]:
+    """As ``_Stretches.parse``, for one range given as the columns of its bytes."""
+    entries, phrases = memoryview(table), 0
+    for column in columns.tolist():
+        row, opens = divmod(entries[row + column], 2)
+        phrases += opens
+    return row, phrases
+
+
 def _parsing_table(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
     """A flat table of next rows, with the lowest bit set where a byte opens a phrase, and the column of each byte.
 

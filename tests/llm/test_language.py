@@ -19,17 +19,31 @@ REFERENCES = {
 def greedy_phrases(reference, text):
     count = 0
     while text:
-        longest = max(n for n in range(len(text) + 1) if text[:n] in reference)
+        longest = max(n for n in range(min(len(text), len(reference)) + 1) if text[:n] in reference)
         count, text = count + 1, text[max(longest, 1) :]
     return count
 
 
-@settings(deadline=None)
-@given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=60), min_size=1))
-def test_the_automaton_parses_like_substring_search(reference, texts):
+def automaton_phrases(reference, texts, **settings):
     automaton = build_automaton(np.frombuffer(reference.encode(), np.uint8))
     content, offsets = np.frombuffer("".join(texts).encode(), np.uint8), offsets_of(np.array(list(map(len, texts))))
-    assert count_phrases([automaton], content, offsets)[0].tolist() == [greedy_phrases(reference, t) for t in texts]
+    return count_phrases([automaton], content, offsets, **settings)[0].tolist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=60), min_size=1), st.integers(1, 24))
+def test_the_automaton_parses_like_substring_search(reference, texts, stretch_bytes):
+    expected = [greedy_phrases(reference, text) for text in texts]
+    assert automaton_phrases(reference, texts, stretch_bytes=stretch_bytes) == expected
+
+
+def test_phrases_run_across_stretches():
+    reference, other = clean_prose(1, 500), clean_prose(2, 300)
+    assert automaton_phrases(reference, [reference, other]) == [1, greedy_phrases(reference, other)]
+
+
+def test_a_parse_that_never_falls_into_step_is_still_exact():
+    assert automaton_phrases("aaa", ["a" * 300_001, "a" * 600]) == [100_001, 200]
 
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
@@ -51,6 +65,14 @@ def test_the_sample_is_bounded_and_skips_useless_rows(spark):
     assert list(references) == ["xx"] and 1200 < len(references["xx"]) < 10 * 129
 
 
+def test_any_number_of_languages_share_the_sample(spark):
+    labelled = documents(spark, [(n, clean_prose(n, 100), f"l{n}") for n in range(300)], LABELLED)
+    references = learn_languages(labelled, max_passages=600)
+    assert len(references) == 300 and max(map(len, references.values())) == 2 * 128 + 1
+    found = tuples_of(identify_languages(labelled.where("doc_id < 5").coalesce(1), references), "doc_id", "lang_pred")
+    assert found == [(n, f"l{n}") for n in range(5)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     assert learn_languages(documents(spark, [], LABELLED)) == {}
     assert identify_languages(documents(spark, []), REFERENCES).isEmpty()
