@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # What the markup says about a block: nothing, that it is in the main part or an article, or that it is page furniture.
@@ -24,11 +26,14 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead
+    menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that make a name such as 'content-sidebar-wrap' a likely box around the whole page.
+_LAYOUT_WORDS = frozenset("container content layout page wrap wrapper".split())
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[_-]*(?:body|content|text)")
 _MAIN_NAME = re.compile(r"main|main[_-]*content")
 # Names such as 'has-sidebar' or 'tag-social' describe the content instead of marking furniture.
@@ -54,6 +59,18 @@ class _Element(NamedTuple):
     in_link: bool = False
     heading: int = 0
     box: int = 0
+    # The zone if the possible wrappers around the element, and itself, turn out to be no furniture.
+    unwrapped_zone: int = UNMARKED
+
+
+class _Marks(NamedTuple):
+    """What a start tag says on its own. Its ``doubtful`` marks of furniture are those that a wrapper may have too."""
+
+    zone: int = UNMARKED
+    furniture: frozenset[str] = frozenset()
+    doubtful: frozenset[str] = frozenset()
+    is_main: bool = False
+    is_link: bool = False
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, int, int, int, int]]:
@@ -103,28 +120,68 @@ def _open(stack: list[_Element], n_open: Counter, tag: str, attributes: str, pos
         _close(stack, n_open, "p")
         if stack[-1].tag in _CLOSES.get(tag, _HEADINGS if tag in _NO_BOX else ()):
             _close(stack, n_open, stack[-1].tag)
-    parent = stack[-1]
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    in_link = parent.in_link or (tag == "a" and "href" in values)
+    if tag == "h1" and stack[-1].unwrapped_zone != FURNITURE:
+        _unwrap(stack)
+    parent, marks = stack[-1], _marks(tag, attributes, in_code=bool(n_open["pre"] or n_open["code"]))
+    zone = _zone(marks, marks.furniture, parent.zone)
+    unwrapped_zone = _zone(marks, marks.furniture - marks.doubtful, parent.unwrapped_zone)
     box = parent.box if tag in _INLINE or tag in _NO_BOX else position
-    stack.append(_Element(tag, _zone(tag, values, parent.zone), in_link, _HEADINGS.get(tag, parent.heading), box))
+    heading = _HEADINGS.get(tag, parent.heading)
+    stack.append(_Element(tag, zone, parent.in_link or marks.is_link, heading, box, unwrapped_zone))
     n_open[tag] += 1
 
 
-def _zone(tag: str, values: dict[str, str], outer: int) -> int:
-    if tag in ("html", "body"):
-        return outer
-    if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
+def _unwrap(stack: list[_Element]) -> None:
+    """Some sites wrap the whole page in a form or a box named after its sidebar. The title inside gives that away."""
+    for depth in reversed(range(len(stack))):
+        if stack[depth].zone == stack[depth].unwrapped_zone:
+            break
+        stack[depth] = stack[depth]._replace(zone=stack[depth].unwrapped_zone)
+
+
+def _zone(marks: _Marks, furniture: frozenset[str], outer: int) -> int:
+    if "hidden" in furniture:
         return FURNITURE
-    # Some sites wrap the whole page in a form or a misnamed box, so the main part overrides what is around it.
-    if "main" in (tag, values.get("role")):
+    # The main part overrides whatever is around it.
+    if marks.is_main:
         return ARTICLE if outer == ARTICLE else MAIN
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split() if values else []
-    words = {word for name in names if not _DESCRIBING_NAME.search(name) for word in re.findall("[a-z]+", name)}
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     # An article's own header holds its title.
-    if marks - {"header"} or (marks and outer != ARTICLE):
+    if furniture and (furniture != {"header"} or outer != ARTICLE):
         return FURNITURE
-    if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
-        return max(outer, ARTICLE)
-    return max(outer, MAIN) if any(map(_MAIN_NAME.fullmatch, names)) else outer
+    return max(outer, marks.zone)
+
+
+# The pages of a site repeat few start tags.
+@lru_cache(maxsize=256)
+def _marks(tag: str, attributes: str, in_code: bool) -> _Marks:
+    if tag in ("html", "body"):
+        return _Marks()
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    hiding = values.get("aria-hidden", "").lower() == "true" or _HIDING_STYLE.search(values.get("style", "").lower())
+    if hiding or "hidden" in values:
+        return _Marks(furniture=frozenset(["hidden"]))
+    # Classes in code are for syntax colours, and a heading's id repeats its words.
+    if in_code and tag in _INLINE:
+        values.pop("class", None)
+    if tag in _HEADINGS:
+        values.pop("id", None)
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    words = {word for name in names for word in _name_words(name)}
+    zone = UNMARKED
+    if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
+        zone = ARTICLE
+    elif any(_MAIN_NAME.fullmatch(name.lower()) for name in names):
+        zone = MAIN
+    return _Marks(
+        zone,
+        furniture=_FURNITURE_WORDS & words | _FURNITURE_TAGS & {tag},
+        doubtful=frozenset(["form", "sidebar"] if words & _LAYOUT_WORDS else ["form"]),
+        is_main="main" in (tag, values.get("role", "").lower()),
+        is_link=tag == "a" and "href" in values,
+    )
+
+
+def _name_words(name: str) -> list[str]:
+    """The words of a name like 'cookieBanner' or 'side-bar', singly and in pairs; none if it describes the content."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    return [] if _DESCRIBING_NAME.search("-".join(words)) else [*words, *map("".join, pairwise(words))]
