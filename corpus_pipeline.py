@@ -13,7 +13,8 @@ from aislewright.llm.line_dedup import drop_repeated_lines
 from aislewright.llm.packing import pack_documents
 from aislewright.llm.quality import drop_low_quality
 from aislewright.llm.queries import default_tokenizer, read_table
-from aislewright.llm.steps import written
+from aislewright.llm.stages import run_stages
+from aislewright.sources.scratch import scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +51,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read back.
+
+    Results go to ``work_dir``, by default a new folder under ``spark.checkpoint.dir``. Give the same ``work_dir``
+    again to resume a run that has died.
+    """
+    return run_stages(spark, STAGES, str(sf_dir), work_dir or scratch_path(spark, "corpus"))
