@@ -119,17 +119,33 @@ def title(html: str) -> str:
     This stays in the JVM, so that refusal pages are sorted out before any page goes to Python. The title of a picture
     or in a template is not the page's.
     """
-    other_markup = markup.markup_pattern(tag for tag in (*markup.RAW_TEXT_TAGS, "template") if tag != "title")
+    other_markup = markup.markup_pattern(tag for tag in markup.RAW_TEXT_TAGS if tag != "title")
     other_markup = rf"<svg(?=[\s>]){markup.ATTRIBUTES}(?<!/)>{markup.raw_text('svg')}|{other_markup}"
-    element = (
-        rf"(?i)\A(?:[^<]++|(?!<title[\s/>])(?:{other_markup}|<))*+"
-        rf"<title{markup.ATTRIBUTES}>({markup.raw_text('title')})"
+    start_tag = f"<title{markup.ATTRIBUTES}>"
+    next_title_or_template = quoted(
+        rf"(?i)\G(?:[^<]++|(?!<(?:title|/?template)[\s/>])(?:{other_markup}|<))*+"
+        rf"({start_tag}{markup.raw_text('title')}|</?template{markup.ATTRIBUTES}>)"
     )
-    raw = f"regexp_extract({html}, {quoted(element)}, 1)"
+    after_templates = _outside_templates(f"regexp_extract_all({html}, {next_title_or_template}, 1)")
+    element = let(
+        "earliest",
+        f"regexp_extract({html}, {next_title_or_template}, 1)",
+        f"IF(earliest RLIKE '(?i)^</?template', {after_templates}, earliest)",
+    )
+    raw = f"regexp_replace({element}, {quoted(f'(?i)^{start_tag}')}, '')"
     decoded = let("raw", raw, f"IF(contains(raw, '&'), {_roughly_decoded('raw')}, raw)")
     return f"trim(regexp_replace({decoded}, {quoted(f'[{WHITE_SPACE}]+')}, ' '))"
 
 
+def _outside_templates(tags: str) -> str:
+    """The first title that no template holds, from an array of titles and template tags; empty if there is none."""
+    step = """CASE
+        WHEN seen.found <> '' THEN seen
+        WHEN tag ILIKE '<title%' THEN named_struct('depth', seen.depth, 'found', IF(seen.depth = 0, tag, ''))
+        ELSE named_struct('depth', greatest(seen.depth + IF(startswith(tag, '</'), -1, 1), 0), 'found', '') END"""
+    return f"aggregate({tags}, named_struct('depth', 0, 'found', ''), (seen, tag) -> {step}).found"
+
+
 def _roughly_decoded(text: str) -> str:
     """Decode the entities that stand for white space or, by number, for Latin-1 characters. Others become '?'."""
     entity = quoted(r"(?i)\A&(?:#([0-9]+);?|#x0*([0-9a-f]+);?|(nbsp;?|(?:ensp|emsp|thinsp|tab|newline);)|\w+;)")

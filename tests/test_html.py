@@ -142,6 +142,9 @@ def test_title_is_the_first_real_title_element(spark):
         "<meta content='<title>a</title>'><titles>b</titles>": "",
         "<title>Access&nbsp;&#x44;enied&#8195;&#52;03 &#8504; &eacute; R&D": "Access Denied 403 ? ? R&D",
         "<svg><title>403</title><style/></svg><svg/><template><title>b</title></template><title>c</title>": "c",
+        "<template><template></template><title>403</title></template><title>Saw</title><title>504</title>": "Saw",
+        "</template>" + "<TEMPLATE>" * 5000 + "</template><title>403</title>" * 4999 + "</template><title>a\nb": "a b",
+        "<template><!-- </template> --><title>403</title>": "",
         "<p>filler</p>" * 100_000 + "<title>late</title>": "late",
     }
     assert evaluate(spark, title("text"), cases) == list(cases.values())
