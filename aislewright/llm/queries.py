@@ -13,9 +13,9 @@ from aislewright.llm.main_text import extract_main_text
 from aislewright.llm.packing import pack_documents
 from aislewright.llm.repeats import remove_repeats
 from aislewright.llm.secret_scan import BASE_KINDS, is_base, secret_spans
-from aislewright.llm.sharding import assign_shards
+from aislewright.llm.sharding import assign_shards, shard_names
 
-SHARDS = [f"shard-{number:03d}" for number in range(64)]
+SHARDS = shard_names(64)
 
 _HELD_OUT = "nvl(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 

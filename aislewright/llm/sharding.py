@@ -19,6 +19,11 @@ DEFAULT_SLOTS = 65_537
 MAX_SLOTS = 2**20
 
 
+def shard_names(number: int) -> list[str]:
+    """Names for that many shards. A greater number only adds names, so few rows move."""
+    return [f"shard-{n:03d}" for n in range(number)]
+
+
 def fill_table(shards: Iterable[str], slots: int = DEFAULT_SLOTS) -> list[str]:
     """The shard of every slot. In turns, by name, each shard claims the free slot that it prefers most."""
     names = sorted(set(shards))
