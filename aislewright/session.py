@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs one more shuffle: a single url can hold a third of all rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A catalogue run generates over 250 classes. With Spark's default of 100, later steps compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Pages are large, so fewer of them than Spark's default go to Python at once.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     # Streams never forget a key, so their state belongs on disk rather than on the heap.
