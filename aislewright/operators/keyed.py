@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add, estimated_bytes, grouped, listed, sql
+from aislewright.operators.url_screen import parted, screened
 from aislewright.sources.scratch import materialize, materialize_measured
 
 
@@ -41,13 +42,30 @@ def lookup(
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table``, ready for a left or anti join from ``rows``: cut down to their keys if it is large and they are few.
+    """``table``, ready for a left or anti join from ``rows``: if it is large, cut down to about their keys.
 
     Spark cannot broadcast the left side of such a join, so it would shuffle the whole table for the smallest batch.
+    Few keys are broadcast as they are, and more of them as a Bloom filter.
     """
-    if _is_small(table) or not _is_small(wanted := rows.selectExpr(*keys)):
+    if _is_small(table):
         return table
-    return table.join(wanted, list(keys), "left_semi")
+    if _is_small(wanted := rows.selectExpr(*keys)):
+        return table.join(wanted, list(keys), "left_semi")
+    wanted, count = materialize_measured(wanted, "count(*)")
+    return screened(table, wanted, _digest(table, keys), count)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The ``rows`` whose key is not among the ``count`` stored ``unwanted`` ones.
+
+    If those are too many to broadcast, only the rows that their Bloom filter suspects are shuffled for the join.
+    """
+    if _is_small(unwanted := unwanted.selectExpr(*keys)):
+        return rows.join(unwanted, list(keys), "left_anti")
+    clear, suspected = parted(rows, unwanted, _digest(rows, keys), count)
+    # Spark would move an anti join ahead of the filter, and so shuffle every row.
+    matched = suspected.join(add(unwanted, _unwanted="true"), list(keys), "left")
+    return matched.where("_unwanted IS NULL").drop("_unwanted").unionByName(clear)
 
 
 def with_earlier(
@@ -111,6 +129,12 @@ def _is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _digest(typed: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of ``keys`` with the types that they have in ``typed``; Spark hashes an INT 1 and a BIGINT 1 apart."""
+    types = dict(typed.dtypes)
+    return f"xxhash64({listed(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
 def _one_per_key(
     pick: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:

@@ -38,9 +38,9 @@ def build_screen(urls: DataFrame, blocks: int) -> DataFrame:
 
 def with_verdict(rows: DataFrame, url: str, screen: DataFrame, blocks: int) -> DataFrame:
     """Add ``maybe_known``, which is false only if the column ``url`` is surely not among the screen's urls."""
-    all_set = " AND ".join(f"words[{word}] & {_bit(url, word)} <> 0" for word in range(WORDS_PER_BLOCK))
-    probed = add(rows, block=_block(url, blocks)).join(screen, "block")
-    return add(probed, maybe_known=all_set).drop("block", "words")
+    all_set = " AND ".join(f"_words[{word}] & {_bit(url, word)} <> 0" for word in range(WORDS_PER_BLOCK))
+    probed = add(rows, _block=_block(url, blocks)).join(screen.selectExpr("block _block", "words _words"), "_block")
+    return add(probed, maybe_known=all_set).drop("_block", "_words")
 
 
 def screened(rows: DataFrame, wanted: DataFrame, key: str, count: int, limit: int = SCREEN_LIMIT) -> DataFrame:
@@ -48,11 +48,19 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str, count: int, limit: in
 
     The key may be of any type. Beyond ``limit`` wanted keys nothing is broadcast, and all rows go on to the join.
     """
+    return parted(rows, wanted, key, count, limit)[1]
+
+
+def parted(
+    rows: DataFrame, wanted: DataFrame, key: str, count: int, limit: int = SCREEN_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``screened`` drops, and those that it lets through. Each part reads ``rows`` for itself."""
     if count > limit:
-        return rows
+        return rows.limit(0), rows
     blocks = blocks_for(count)
     screen = F.broadcast(build_screen(wanted.selectExpr(f"{key} AS url"), blocks))
-    return with_verdict(rows, key, screen, blocks).where("maybe_known").drop("maybe_known")
+    judged = with_verdict(rows, key, screen, blocks)
+    return judged.where("NOT maybe_known").drop("maybe_known"), judged.where("maybe_known").drop("maybe_known")
 
 
 def _block(url: str, blocks: int) -> str:

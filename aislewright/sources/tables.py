@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from aislewright.frames import add
-from aislewright.operators.keyed import last_per_key, narrowed_to
+from aislewright.operators.keyed import last_per_key, narrowed_to, without_keys
 from aislewright.sources.folders import CommitLog, Folder
 
 # A table's columns, key and partition columns, and the row count of each folder under "inserts" and "upserts".
@@ -95,7 +95,7 @@ class Table:
             return rows
         upserts = self._scan(manifest, manifest["upserts"], _schema(manifest, versioned=True))
         newest = last_per_key(upserts, key, ["_version"]) if len(manifest["upserts"]) > 1 else upserts
-        return newest.drop("_version").unionByName(rows.join(upserts, key, "left_anti"))
+        return newest.drop("_version").unionByName(without_keys(rows, upserts, key, sum(manifest["upserts"].values())))
 
     def _scan(self, manifest: Manifest, folders: Iterable[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)

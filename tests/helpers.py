@@ -27,10 +27,25 @@ def tuples_of(frame, *columns):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def run_sql(statement, data_dir):
+def shuffled_rows(frame):
+    """Run ``frame`` and return how many rows its last query sent through shuffles."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def run_sql(statement, data_dir, tables=INPUTS):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table().to_pylist()
 

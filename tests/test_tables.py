@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from aislewright.operators.url_screen import parted
 from aislewright.sources import tables
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.schemas import STORE_COLUMNS
 from aislewright.sources.scratch import materialize, scratch_path, scratch_scope
 from aislewright.sources.store import set_up_store
 from aislewright.sources.tables import Table
-from tests.helpers import frame, tuples_of
+from tests.helpers import frame, shuffled_rows, tuples_of
 
 
 def pairs(spark, **values):
@@ -67,6 +68,23 @@ def test_a_small_batch_is_broadcast_to_a_large_table(spark, tmp_path, capsys):
     assert tuples_of(unstored) == [(5000,), (5001,)]
 
 
+def test_a_batch_too_large_to_broadcast_leaves_the_other_stored_rows_in_place(spread_out, tmp_path):
+    table = Table(spread_out, tmp_path, key=["id"])
+    table.replace(spread_out.range(20_000).selectExpr("id", "'old' AS words"))
+    unstored = table.without_stored(spread_out.range(19_900, 20_002).selectExpr("INT(id) AS id"))
+    assert 0 < shuffled_rows(unstored) < 1000
+    assert tuples_of(unstored) == [(20_000,), (20_001,)]
+
+    table.upsert(spread_out.range(19_900, 20_002).selectExpr("id", "'new' AS words"))
+    assert 0 < shuffled_rows(table.read()) < 1000
+    assert tuples_of(table.read()) == [(n, "old" if n < 19_900 else "new") for n in range(20_002)]
+
+
+def test_beyond_its_limit_a_screen_clears_no_row(spark):
+    clear, suspected = parted(spark.range(9), spark.range(3), "id", count=3, limit=2)
+    assert (clear.count(), suspected.count()) == (0, 9)
+
+
 def test_the_newest_manifest_is_always_found(spark, tmp_path):
     log = CommitLog(Folder(spark, tmp_path))
     for version in range(20):
