@@ -26,7 +26,7 @@ def near_duplicate_groups(
 
     Return for each row of ``docs``: doc_id, n_shingles, component_id (the least id that links lead to, its own
     included), is_first (in its group), and its id and version. With ``count_links``, n_links is the number of other
-    rows that it is linked with; that takes work quadratic in the number of different texts in a group.
+    rows that it is linked with.
 
     A null or wordless text has no shingles and no links. Long texts count whole. Repeated rows are linked like any
     copies and get the same result. A null id is a component's id only if the group has no other. Further columns are

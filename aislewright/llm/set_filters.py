@@ -10,6 +10,7 @@ from aislewright.llm.batches import (
     dense_ranks,
     from_blobs,
     lots,
+    offsets_of,
     portions,
     ranges,
     run_starts,
@@ -164,14 +165,32 @@ def leader_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa
         yield lot.select(["set_id", "leader"]).filter(linked)
 
 
+def core_neighbours(batches: Iterable[pa.RecordBatch], percent: int, least_load: int) -> Iterator[pa.RecordBatch]:
+    """The (set_id, leader) of the rows whose set is so close to the leader's core that any two such sets are similar.
+
+    The core is the leader's tokens that are frequent enough to fill ``least_load`` places, which leaves out its own
+    edits. Two sets differ from each other in no more tokens than both together differ from the core.
+    """
+    for lot in lots(batches):
+        sets, own = _Sets(pa.concat_arrays([lot["tokens"], lot["leader_tokens"]])), np.arange(len(lot))
+        ranks, offsets = from_blobs(lot["leader_tokens"], np.int64)
+        places = np.ceil(lot["leader_size"].to_numpy() / TOKENS_PER_PLACE).repeat(np.diff(offsets))
+        core_sizes = np.diff(offsets_of(frequency_bound(ranks) * places > least_load)[offsets])
+        sizes, ends = lot["size"].to_numpy(), sets.ends[len(lot) :]
+        differing = sizes + core_sizes - 2 * sets.overlap(own, ends - core_sizes, ends)
+        yield lot.select(["set_id", "leader"]).filter(differing * (100 + percent) <= sizes * (100 - percent))
+
+
 def _links(lot: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The similar pairs of rows whose first common token is among their entries."""
-    sets, sizes = _Sets(lot["tokens"]), lot["size"].to_numpy()
+    """The similar pairs of rows of different cliques whose first common token is among their entries."""
+    sets, sizes, cliques = _Sets(lot["tokens"]), lot["size"].to_numpy(), lot["clique"].to_numpy()
     parcels = lot["parcels"].flatten()
     entries, rows = from_blobs(parcels.field("entries"), _ENTRY)[0], pc.list_parent_indices(lot["parcels"]).to_numpy()
     at = (sets.ends - sizes)[rows] + entries["position"]
     lists = _lists(entries, np.cumsum(run_starts(lot["bundle"].to_numpy(), lot["tile"].to_numpy()))[rows])
     for x, y in _candidates(entries, parcels.field("side").to_numpy(), lists, percent):
+        apart = cliques[rows[x]] != cliques[rows[y]]
+        x, y = x[apart], y[apart]
         is_first = sets.overlap(rows[x], sets.starts[rows[y]], at[y]) == 0
         x, y = x[is_first], y[is_first]
         needed = _needed_overlap(sizes[rows[x]], sizes[rows[y]], percent)

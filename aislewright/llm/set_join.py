@@ -11,6 +11,7 @@ Pairs never leave a task; it reports only what each set needs to know about its
 into chunks, and each pair of chunks that has to be compared is a *tile* that any task can take.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from aislewright.frames import add, grouped, sql
 from aislewright.llm.set_filters import (
     TOKENS_PER_PLACE,
+    core_neighbours,
     leader_links,
     list_loads,
     prefix_parcels,
@@ -35,6 +37,7 @@ _ENTRIES_PER_BUCKET = 100_000
 _PARCELS = "route BIGINT, set_id BIGINT, size BIGINT, late BOOLEAN, entries BINARY"
 _MEMBERS = "bundle BIGINT, tile BIGINT, set_id BIGINT, side TINYINT, entries BINARY"
 _LINKS = "set_id BIGINT, root BIGINT, n_links BIGINT, follows BOOLEAN"
+_LARGEST = "max(struct(n, leader)).leader"
 
 
 def similar_sets(
@@ -49,8 +52,9 @@ def similar_sets(
     - ``follows``: true in some row if a linked set comes first.
     - ``n_links``, with ``count_links``: adds up to the copies of the linked sets.
 
-    To count links, all pairs of a group of different similar sets must be verified. Without that, the sets of a long
-    list are compared with its first one beforehand, and those that match it need not be compared with one another.
+    The sets of a long list are compared with its first one beforehand. Those that match it need not be compared with
+    one another, unless links are counted. Then the sets that are closer still form a *clique*: the triangle inequality
+    proves all their links, so these are counted without being verified. All other pairs are verified as ever.
     """
     rows = rows.where("length(prefix) > 0")
     prefixes = written(grouped(rows, ["set_id", "size", "prefix", "bitmap"], copies="count(*)"))
@@ -58,10 +62,8 @@ def similar_sets(
     tiled, led = parcels.selectExpr("route", "set_id", "entries", "0L AS tile", "0Y AS side"), None
     if not long_lists.isEmpty():
         crowd = written(lookup(parcels, long_lists, ["route"], "set_id", "left_semi").hint("rebalance"))
-        if count_links:
-            crowd = add(crowd, led="false")
-        else:
-            crowd, led = _compared_with_leaders(crowd, _whole_sets(rows, crowd, place), percent)
+        mark_led = partial(_led_by_cliques, sets_per_chunk=sets_per_chunk) if count_links else _led_by_firsts
+        crowd, led = mark_led(crowd, _whole_sets(rows, crowd, place), percent)
         tiled = lookup(tiled, long_lists, ["route"], "set_id", "left_anti").unionByName(_tiles(crowd, sets_per_chunk))
 
     promising = (
@@ -73,6 +75,11 @@ def similar_sets(
     members = written(grouped(promising, ["bundle", "tile", "set_id"], parcels="collect_list(struct(side, entries))"))
     involved = members.select("set_id").union(prefixes.where("copies > 1").select("set_id"))
     sets = _whole_sets(rows, involved if led is None else involved.union(led.select("set_id")), place)
+    if count_links and led is not None:
+        members = members.join(led.select("set_id", "leader"), "set_id", "left")
+        members = members.selectExpr("* EXCEPT (leader)", "nvl(leader, set_id) AS clique")
+    else:
+        members = add(members, clique="set_id")
     # Near copies compress so well that Spark would take the files of many sets for small enough to broadcast.
     links = written(
         members.hint("shuffle_hash")
@@ -85,7 +92,7 @@ def similar_sets(
     if not count_links:
         links = links.drop("n_links")
     if led is not None:
-        links = links.unionByName(led.selectExpr("set_id", "leader AS root", "set_id <> leader AS follows"))
+        links = links.unionByName(add(led, follows="set_id <> leader").withColumnRenamed("leader", "root"))
     return sets.select("set_id", "copies", "first"), links
 
 
@@ -107,8 +114,37 @@ def _whole_sets(rows: DataFrame, wanted: DataFrame, place: str) -> DataFrame:
     return written(grouped(likely, ["set_id"], size="min(size)", tokens=tokens, copies="count(*)", first=first))
 
 
-def _compared_with_leaders(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _led_by_firsts(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Mark the entries as ``led`` whose set matches the first of their list. Also return those (set_id, leader)."""
+    crowd, led = _compared_with_leaders(crowd, sets, partial(leader_links, percent=percent))
+    marked = crowd.join(add(led, matches="true"), ["set_id", "leader"], "left")
+    return written(marked.selectExpr("* EXCEPT (leader, matches)", "matches IS TRUE AS led")), led
+
+
+def _led_by_cliques(
+    crowd: DataFrame, sets: DataFrame, percent: int, sets_per_chunk: int
+) -> tuple[DataFrame, DataFrame]:
+    """Mark the entries as ``led`` that are in the largest clique of their list.
+
+    Also return each member of a clique: set_id, the first member as ``leader``, and its ``n_links`` to the others. A
+    set that fits several cliques joins only the one that most sets fit, so no link is counted twice.
+    """
+    _, fits = _compared_with_leaders(crowd, sets, partial(core_neighbours, percent=percent, least_load=sets_per_chunk))
+    fits = lookup(fits, written(grouped(fits, ["leader"], n="count(*)")), ["leader"], "set_id", "inner")
+    members = grouped(fits, ["set_id"], core=_LARGEST).join(sets.select("set_id", "copies", "first"), "set_id")
+    members = written(members)
+    cliques = written(grouped(members, ["core"], leader="min_by(set_id, first)", total="sum(copies)"))
+    led = lookup(members, cliques, ["core"], "set_id", "inner")
+    led = written(led.selectExpr("set_id", "leader", "total - copies AS n_links"))
+
+    crowd = written(crowd.join(led.select("set_id", "leader"), "set_id", "left"))
+    shares = grouped(crowd.where("leader IS NOT NULL"), ["route", "leader"], n="count(*)")
+    marked = lookup(crowd, written(grouped(shares, ["route"], largest=_LARGEST)), ["route"], "set_id")
+    return marked.selectExpr("* EXCEPT (leader, largest)", "(leader = largest) IS TRUE AS led"), led
+
+
+def _compared_with_leaders(crowd: DataFrame, sets: DataFrame, compare: Callable) -> tuple[DataFrame, DataFrame]:
+    """Give each entry the first set of its list as ``leader``. Also return the pairs that ``compare`` keeps."""
     placed = crowd.join(sets.select("set_id", "first"), "set_id")
     leaders = written(grouped(placed, ["route"], leader="min_by(set_id, first)"))
     crowd = lookup(crowd, leaders, ["route"], "set_id", "inner")
@@ -117,9 +153,7 @@ def _compared_with_leaders(crowd: DataFrame, sets: DataFrame, percent: int) -> t
     pairs = crowd.select("set_id", "leader").distinct().hint("shuffle_hash")
     pairs = pairs.join(sets.select("set_id", "size", "tokens"), "set_id")
     pairs = lookup(pairs, own_sets, ["leader"], "set_id", "inner", costly=True)
-    led = written(pairs.mapInArrow(partial(leader_links, percent=percent), "set_id BIGINT, leader BIGINT"))
-    marked = crowd.join(add(led, matches="true"), ["set_id", "leader"], "left")
-    return written(marked.selectExpr("* EXCEPT (leader, matches)", "matches IS TRUE AS led")), led
+    return crowd, written(pairs.mapInArrow(compare, "set_id BIGINT, leader BIGINT"))
 
 
 def _tiles(crowd: DataFrame, sets_per_chunk: int) -> DataFrame:

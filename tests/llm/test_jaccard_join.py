@@ -35,6 +35,21 @@ def test_a_group_cut_into_tiles_counts_each_link_once(spread_out):
     assert tuples_of(found, *COLUMNS) == ordered(jaccard_groups(rows, 3, 80))
 
 
+def test_links_within_between_and_beside_cliques_are_counted_once(spark):
+    rng = random.Random(0)
+    cores = [clean_prose(1, 150)]
+    cores += [edited(rng, cores[0], n_edits) for n_edits in (1, 2, 4)]
+    rows = [(n, edited(rng, rng.choice(cores), rng.choice([0, 1, 1, 1, 2, 3]))) for n in range(300)]
+    found = near_duplicate_groups(documents(spark, rows), 3, 90, count_links=True, sets_per_chunk=16)
+    assert tuples_of(found, *COLUMNS) == jaccard_groups(rows, 3, 90)
+
+
+def test_the_links_of_a_hundred_thousand_close_variants_are_counted_without_pairs(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"concat('{clean_prose(1, 40)} page', id) AS text")
+    found = near_duplicate_groups(docs, 3, 90, count_links=True)
+    assert tuples_of(found.groupBy("component_id", "n_links").count()) == [(0, 99_999, 100_000)]
+
+
 def test_skipping_pairs_that_share_a_leader_changes_no_group(spark):
     rows = families(8)
     found = near_duplicate_groups(documents(spark, rows), 3, 90, sets_per_chunk=4)
