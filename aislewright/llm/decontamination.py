@@ -21,7 +21,7 @@ from aislewright.frames import add, add_once, grouped, listed, sql
 from aislewright.functions.expressions import let, quoted
 from aislewright.llm.documents import KEY, KEY_COLUMNS, keyed
 from aislewright.llm.steps import written
-from aislewright.operators.keyed import lookup
+from aislewright.operators.keyed import lookup, without_keys
 from aislewright.operators.url_screen import screened
 
 # Tables made from the benchmark are broadcast up to this many shingles or index rows, and joined with salt beyond it.
@@ -106,7 +106,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings: floa
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The rows of ``docs`` that have no ``benchmark_matches``, with all their columns."""
     contaminated = written(benchmark_matches(docs, benchmark, **settings).select(KEY))
-    return keyed(docs).join(contaminated, KEY, "left_anti").select("row.*")
+    return without_keys(keyed(docs), contaminated, KEY, contaminated.count()).select("row.*")
 
 
 def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:

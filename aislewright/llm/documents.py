@@ -6,6 +6,8 @@ one id with two texts is two. Documents are ordered by id, null ids last, and th
 
 from pyspark.sql import DataFrame
 
+from aislewright.operators.url_screen import parted
+
 KEY = ["id", "version"]
 KEY_COLUMNS = [f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1}L) AS id", "xxhash64(doc_id, text) AS version"]
 
@@ -17,8 +19,16 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def keyed_once(docs: DataFrame) -> DataFrame:
     """As ``keyed``, with one row per document. Spark drops a task's repeats before it shuffles."""
-    numbered = keyed(docs).selectExpr("*", f"row_number() OVER (PARTITION BY id, version ORDER BY {_rest(docs)}) AS n")
-    return numbered.where("n = 1").drop("n")
+    return _once(keyed(docs), _rest(docs))
+
+
+def set_apart(docs: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``keyed`` rows that surely are not among the written keys ``affected``, and the others ``keyed_once``.
+
+    Only the second part is shuffled.
+    """
+    clear, suspected = parted(keyed(docs), affected, "version", affected.count())
+    return clear, _once(suspected, _rest(docs))
 
 
 def column(name: str) -> str:
@@ -26,6 +36,11 @@ def column(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _once(rows: DataFrame, order: str) -> DataFrame:
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY id, version ORDER BY {order}) AS n")
+    return numbered.where("n = 1").drop("n")
+
+
 def _rest(docs: DataFrame) -> str:
     """An order among the rows of one document, so that every run picks the same. Maps cannot be hashed."""
     fields = [f"row.{column(name)}" for name, kind in docs.dtypes if name != "text" and "map<" not in kind]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import grouped
 from aislewright.llm.components import stars
-from aislewright.llm.documents import KEY, KEY_COLUMNS, keyed_once
+from aislewright.llm.documents import KEY, KEY_COLUMNS, set_apart
 from aislewright.llm.set_join import SETS_PER_CHUNK, similar_sets
 from aislewright.llm.steps import written
 from aislewright.llm.token_sets import ranked_sets
@@ -53,9 +53,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the first document of each of the ``near_duplicate_groups``, with all its columns.
 
-    Of repeated rows one stays. Documents without words are groups of their own, so they all stay.
+    Of repeated rows one stays. Documents without words are groups of their own, so they all stay. The texts of
+    documents that stay as they are do not pass through a shuffle.
     """
     path = scratch_path(docs.sparkSession, "near-duplicates")
     with scratch_scope(docs.sparkSession):
-        later = written(near_duplicate_groups(docs, shingle_words, percent).where("NOT is_first").select(KEY), path)
-    return keyed_once(docs).join(later, KEY, "left_anti").select("row.*")
+        verdicts = grouped(near_duplicate_groups(docs, shingle_words, percent), [*KEY, "is_first"], n_rows="count(*)")
+        affected = written(verdicts.where("n_rows > 1 OR NOT is_first"), path)
+    clear, suspected = set_apart(docs, affected)
+    firsts = suspected.join(affected, KEY, "left").where("is_first IS NOT FALSE")
+    return clear.select("row").union(firsts.select("row")).select("row.*")

@@ -5,7 +5,7 @@ import pytest
 from aislewright.llm import queries
 from aislewright.llm.components import stars
 from aislewright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import frame, tuples_of
+from tests.helpers import frame, shuffled_rows, tuples_of
 from tests.llm.brute_force import jaccard_groups
 from tests.llm.corpora import clean_prose, documents, edited, odd_rows, ordered, prose, sample_rows
 
@@ -71,6 +71,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert tuples_of(kept, "doc_id", "text") == ordered([(5, text), (5, "other"), (8, None), (9, None)])
 
 
+def test_documents_that_stay_are_not_shuffled(spread_out):
+    docs = spread_out.range(5000).selectExpr("id AS doc_id", "md5(string(greatest(id, 49))) AS text")
+    kept = drop_near_duplicates(docs)
+    assert 0 < shuffled_rows(kept) < 300
+    assert tuples_of(kept, "doc_id") == [(0,), *((n,) for n in range(50, 5000))]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
