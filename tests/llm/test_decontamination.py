@@ -8,7 +8,7 @@ import xxhash
 
 from aislewright.llm import queries
 from aislewright.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
-from tests.helpers import tuples_of
+from tests.helpers import shuffled_rows, tuples_of
 from tests.llm.corpora import clean_prose, documents, edited, odd_rows, ordered, prose, sample_rows
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -91,6 +91,14 @@ def test_odd_rows_in_both_tables(spark):
     assert tuples_of(kept, "doc_id", "text") == ordered(row for row in odd_rows() if row[1] not in (shared, long_text))
 
 
+def test_clean_documents_are_not_shuffled(spread_out):
+    leak = clean_prose(1, 20)
+    docs = spread_out.range(5000).selectExpr("id AS doc_id", f"IF(id < 50, '{leak}', md5(string(id))) AS text")
+    kept = drop_contaminated(docs, documents(spread_out, [(1, leak), (2, leak)], ITEMS))
+    assert 0 < shuffled_rows(kept) < 300
+    assert tuples_of(kept, "doc_id") == [(n,) for n in range(50, 5000)]
+
+
 def test_empty_tables_have_no_matches(spark):
     assert contamination_report(documents(spark, []), documents(spark, [(1, "a b")], ITEMS)).isEmpty()
     assert drop_contaminated(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS)).count() == 1
