@@ -9,7 +9,8 @@
 4. The exact weighted Jaccard similarity of the window's and the item's shingles decides.
 
 A document may hold only part of an item, as when its other lines were removed as repeats. So every short passage of an
-item is searched for as an item of its own.
+item is searched for as an item of its own. Where that is a phrase of many items, a passage twice as long is taken
+instead. Equal texts and passages are searched for once, whichever items hold them.
 """
 
 from itertools import combinations, pairwise
@@ -17,7 +18,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewright.frames import add, add_once, grouped, listed, sql
+from aislewright.frames import add, add_once, grouped, listed, sql, union
 from aislewright.functions.expressions import let, quoted
 from aislewright.llm.documents import KEY, KEY_COLUMNS, keyed
 from aislewright.llm.steps import written
@@ -29,9 +30,12 @@ BROADCAST_ROWS = 1_000_000
 
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 _BLOCKS = len(_BLOCK_EDGES) - 1
-# On average per shingle. One that three items have weighs less.
+# On average per shingle, for a short passage to count on its own. One that three different texts have weighs less.
 _LEAST_PASSAGE_WEIGHT = 0.5
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+_VOTES = """transform(
+    sort_array(collect_list(struct(position, shingle, weight))),
+    vote -> struct(vote.shingle AS shingle, vote.weight AS weight))"""
 
 
 def benchmark_matches(
@@ -49,8 +53,9 @@ def benchmark_matches(
     version. A window matches if its distance is at most ``radius`` and its similarity at least ``threshold``; of equal
     ones the first counts. Case, punctuation and spacing make no difference.
 
-    Any ``passage_words`` of an item count too, unless they are a phrase that many items share. Such a match is shown
-    only if the whole item has none, and ``is_whole`` tells the two apart.
+    Any ``passage_words`` of an item count too, unless they are a phrase that many different items share; twice as many
+    words count however many share them. Such a match is shown only if the whole item has none, and ``is_whole`` tells
+    the two apart. A text under several ids weighs as one, and is reported for each id.
 
     Null and wordless texts match nothing. A text shorter than a shingle is one shingle, so such an item matches only
     documents that consist of it. Long texts are searched whole. Repeated rows of either table count once, and null ids
@@ -62,15 +67,15 @@ def benchmark_matches(
             return rows.join(F.broadcast(facts), keys)
         return lookup(rows, facts, keys, spread_by="version", how="inner")
 
-    item_shingles = written(_weighted_item_shingles(benchmark, shingle_words))
-    item_shingles = add(item_shingles, is_whole="true")
-    if passage_words:
-        item_shingles = item_shingles.unionByName(_passages(item_shingles, max(passage_words - shingle_words + 1, 1)))
-    items = written(_items(item_shingles, radius))
+    sizes = [max(n * passage_words - shingle_words + 1, 1) for n in (1, 2)] if passage_words else None
+    held = written(_texts_and_passages(written(_weighted_item_shingles(benchmark, shingle_words)), sizes))
+    holders = written(held.select("item", "item_id").distinct())
+    items = written(_items(held.drop("item_id").distinct(), radius))
+    item_shingles = held.selectExpr("size", "inline(votes)")
     index = written(_block_index(items, radius))
     n_shingles = item_shingles.count()
 
-    shingles = _shingles(docs.selectExpr("doc_id", *KEY_COLUMNS, "text"), shingle_words)
+    shingles = _shingles(_words(docs.selectExpr("doc_id", *KEY_COLUMNS, "text")), shingle_words)
     if n_shingles > broadcast_rows:
         shingles = screened(shingles, item_shingles, "shingle", n_shingles)
     votes = joined(shingles, item_shingles.select("shingle", "size", "weight").distinct(), ["shingle"], n_shingles)
@@ -83,7 +88,8 @@ def benchmark_matches(
     pairs = joined(near, items.drop("size", "item_fingerprint", "radius"), ["item"], n_shingles)
     verified = add_once(pairs, similarity=_similarity()).where(f"similarity >= {threshold}")
     best = "max(struct(is_whole, similarity, -start AS earliness, bit_count(apart) AS distance))"
-    return grouped(verified, ["doc_id", "item_id", *KEY], best=best).selectExpr(
+    found = joined(written(grouped(verified, ["doc_id", "item", *KEY], best=best)), holders, ["item"], holders.count())
+    return grouped(found, ["doc_id", "item_id", *KEY], best="max(best)").selectExpr(
         "doc_id", "item_id", "best.is_whole", "best.similarity", "best.distance", "-best.earliness AS start_word", *KEY
     )
 
@@ -109,44 +115,56 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     return without_keys(keyed(docs), contaminated, KEY, contaminated.count()).select("row.*")
 
 
+def _words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``, and leave out the texts that have none."""
+    words = add_once(texts, words=f"array_remove(split(lower(text), {quoted(_SEPARATORS)}), '')")
+    return words.drop("text").where("size(words) > 0")
+
+
 def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace ``text`` by one row per shingle: its hash, its position, and the text's ``n_shingles``."""
-    words = add_once(texts, words=f"array_remove(split(lower(text), {quoted(_SEPARATORS)}), '')").drop("text")
-    counted = add(words.where("size(words) > 0"), n_shingles=f"greatest(size(words) - {shingle_words - 1}, 1)")
+    """Replace ``words`` by one row per shingle: its hash, its position, and the text's ``n_shingles``."""
+    counted = add(texts, n_shingles=f"greatest(size(words) - {shingle_words - 1}, 1)")
     shingle = f"xxhash64({listed(f'get(words, position + {step})' for step in range(shingle_words))})"
     positions = counted.selectExpr("*", "explode(sequence(0, n_shingles - 1)) AS position")
     return add(positions, shingle=shingle).drop("words")
 
 
 def _weighted_item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    texts = benchmark.selectExpr("item_id", "xxhash64(item_id, text) AS item", "text").distinct()
+    texts = add(_words(benchmark.select("item_id", "text")), wording="xxhash64(words)").distinct()
     shingles = written(_shingles(texts, shingle_words).withColumnRenamed("n_shingles", "size"))
-    weights = grouped(shingles, ["shingle"], weight="1 / (1 + ln(count(DISTINCT item)))")
-    return lookup(shingles, weights, ["shingle"], spread_by="item")
+    weights = grouped(shingles, ["shingle"], weight="1 / (1 + ln(count(DISTINCT wording)))")
+    return lookup(shingles, weights, ["shingle"], spread_by="item_id, wording")
+
+
+def _texts_and_passages(item_shingles: DataFrame, passage_sizes: list[int] | None) -> DataFrame:
+    """What is searched for on behalf of each item_id. Rows with equal ``votes`` have the same ``item``."""
+    runs = add(grouped(item_shingles, ["item_id", "wording"], votes=_VOTES), first="0", is_whole="true")
+    if passage_sizes:
+        short, long = (_passages(item_shingles, size) for size in passage_sizes)
+        opening = _total(f"slice(votes.weight, 1, {passage_sizes[0]})")
+        is_telling = f"{opening} >= {_LEAST_PASSAGE_WEIGHT} * {passage_sizes[0]}"
+        runs = union([runs, short.where(is_telling), long.where(f"NOT ({is_telling})")])
+    return runs.selectExpr(
+        "item_id", "xxhash64(is_whole, votes.shingle) AS item", "size(votes) AS size", "is_whole", "votes"
+    )
 
 
 def _passages(item_shingles: DataFrame, size: int) -> DataFrame:
-    """Each run of ``size`` shingles of a longer item as an item."""
+    """The ``votes`` of each run of ``size`` shingles of a longer item."""
     firsts = f"explode(sequence(greatest(position - {size - 1}, 0), least(position, size - {size}))) AS first"
-    return (
-        item_shingles.where(f"size > {size}")
-        .selectExpr("*", firsts)
-        .withColumns({"item": F.xxhash64("item", "first"), "size": F.lit(size), "is_whole": F.lit(False)})
-        .drop("first")
-    )
+    shingles = item_shingles.where(f"size > {size}").selectExpr("*", firsts)
+    return add(grouped(shingles, ["item_id", "wording", "first"], votes=_VOTES), is_whole="false")
 
 
-def _items(item_shingles: DataFrame, radius: int) -> DataFrame:
+def _items(runs: DataFrame, radius: int) -> DataFrame:
     """Passages are many, and too short to match unless they are nearly exact, so they get a radius of few bits."""
-    votes = "sort_array(collect_list(struct(position, shingle, weight)))"
-    items = grouped(item_shingles, ["item", "item_id", "size", "is_whole"], votes=votes).selectExpr(
+    return runs.selectExpr(
         "* EXCEPT (votes)",
         f"IF(is_whole, {radius}, {min(radius, _BLOCKS - 1)}) AS radius",
         f"{_simhash('votes')} AS item_fingerprint",
         f"{_occurrences('votes')}.key AS item_keys",
         f"{_total('votes.weight')} AS item_weight",
     )
-    return items.where(f"is_whole OR item_weight >= {_LEAST_PASSAGE_WEIGHT} * size")
 
 
 def _block_index(items: DataFrame, radius: int) -> DataFrame:

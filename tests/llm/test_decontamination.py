@@ -78,6 +78,30 @@ def test_part_of_an_item_counts_unless_many_items_share_it(spark):
     assert tuples_of(found, "doc_id", "item_id", "is_whole", "start_word") == [(0, 1, True, 2), (1, 1, False, 2)]
 
 
+def test_an_item_under_three_ids_is_found_as_under_one(spark):
+    item = clean_prose(1, 59)
+    words = item.split()
+    items = [(1, item), (2, item.upper()), (3, ", ".join(words))]
+    quotes = [[*words[:29], "changed", *words[30:]], words[:50]]
+    docs = documents(spark, [(n, f"{clean_prose(8)} {' '.join(q)} {clean_prose(9)}") for n, q in enumerate(quotes)])
+    found = benchmark_matches(docs, documents(spark, items, ITEMS))
+    assert tuples_of(found, "doc_id", "item_id", "is_whole", "similarity") == [
+        *((0, item_id, True, round(50 / 60, 9)) for item_id in (1, 2, 3)),
+        *((1, item_id, False, 1.0) for item_id in (1, 2, 3)),
+    ]
+
+
+@pytest.mark.parametrize("n_questions", [3, 200])
+def test_a_long_context_counts_however_many_questions_share_it(spark, n_questions):
+    context = clean_prose(1000, 60)
+    words = context.split()
+    items = [(n, f"{context} {clean_prose(n, 30)}") for n in range(n_questions)]
+    quotes = [words, [*words[:29], "changed", *words[30:]], words[:20], words[40:], words[20:35]]
+    docs = documents(spark, [(n, f"before this {' '.join(quote)} and after") for n, quote in enumerate(quotes)])
+    report = contamination_report(docs, documents(spark, items, ITEMS))
+    assert tuples_of(report, "doc_id", "n_items") == [*((n, n_questions) for n in range(4)), (4, 0)]
+
+
 def test_odd_rows_in_both_tables(spark):
     shared, long_text = clean_prose(1), clean_prose(5, 30_000)
     restyled = ",\n".join(long_text.upper().split()[-30:])
