@@ -57,9 +57,9 @@ def benchmark_matches(
     words count however many share them. Such a match is shown only if the whole item has none, and ``is_whole`` tells
     the two apart. A text under several ids weighs as one, and is reported for each id.
 
-    Null and wordless texts match nothing. A text shorter than a shingle is one shingle, so such an item matches only
-    documents that consist of it. Long texts are searched whole. Repeated rows of either table count once, and null ids
-    are carried along. Further columns are ignored, and if either table is empty there are no rows.
+    Null and wordless texts match nothing. An item shorter than a shingle matches wherever all its words stand in a
+    row. Long texts are searched whole. Repeated rows of either table count once, and null ids are carried along.
+    Further columns are ignored, and if either table is empty there are no rows.
     """
 
     def joined(rows: DataFrame, facts: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
@@ -68,14 +68,16 @@ def benchmark_matches(
         return lookup(rows, facts, keys, spread_by="version", how="inner")
 
     sizes = [max(n * passage_words - shingle_words + 1, 1) for n in (1, 2)] if passage_words else None
-    held = written(_texts_and_passages(written(_weighted_item_shingles(benchmark, shingle_words)), sizes))
+    texts = _words(benchmark.select("item_id", "text"))
+    shorter = texts.selectExpr("size(words) AS n").where(f"n < {shingle_words}").selectExpr("collect_set(n)").first()[0]
+    held = written(_texts_and_passages(written(_weighted_item_shingles(texts, shingle_words)), sizes))
     holders = written(held.select("item", "item_id").distinct())
     items = written(_items(held.drop("item_id").distinct(), radius))
     item_shingles = held.selectExpr("size", "inline(votes)")
     index = written(_block_index(items, radius))
     n_shingles = item_shingles.count()
 
-    shingles = _shingles(_words(docs.selectExpr("doc_id", *KEY_COLUMNS, "text")), shingle_words)
+    shingles = _shingles(_words(docs.selectExpr("doc_id", *KEY_COLUMNS, "text")), shingle_words, *shorter)
     if n_shingles > broadcast_rows:
         shingles = screened(shingles, item_shingles, "shingle", n_shingles)
     votes = joined(shingles, item_shingles.select("shingle", "size", "weight").distinct(), ["shingle"], n_shingles)
@@ -121,16 +123,20 @@ def _words(texts: DataFrame) -> DataFrame:
     return words.drop("text").where("size(words) > 0")
 
 
-def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace ``words`` by one row per shingle: its hash, its position, and the text's ``n_shingles``."""
-    counted = add(texts, n_shingles=f"greatest(size(words) - {shingle_words - 1}, 1)")
-    shingle = f"xxhash64({listed(f'get(words, position + {step})' for step in range(shingle_words))})"
+def _shingles(texts: DataFrame, *lengths: int) -> DataFrame:
+    """Replace ``words`` by one row per shingle of each length: its hash, its position, and the text's ``n_shingles``.
+
+    A text of fewer words is one shingle. Nulls leave a hash unchanged, so it equals that shingle of a longer text.
+    """
+    each_length = texts.selectExpr("*", f"explode(array({listed(map(str, lengths))})) AS length")
+    counted = add(each_length, n_shingles="greatest(size(words) - length + 1, 1)")
+    words = listed(f"IF({step} < length, get(words, position + {step}), NULL)" for step in range(max(lengths)))
     positions = counted.selectExpr("*", "explode(sequence(0, n_shingles - 1)) AS position")
-    return add(positions, shingle=shingle).drop("words")
+    return add(positions, shingle=f"xxhash64({words})").drop("words", "length")
 
 
-def _weighted_item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    texts = add(_words(benchmark.select("item_id", "text")), wording="xxhash64(words)").distinct()
+def _weighted_item_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    texts = add(texts, wording="xxhash64(words)").distinct()
     shingles = written(_shingles(texts, shingle_words).withColumnRenamed("n_shingles", "size"))
     weights = grouped(shingles, ["shingle"], weight="1 / (1 + ln(count(DISTINCT wording)))")
     return lookup(shingles, weights, ["shingle"], spread_by="item_id, wording")

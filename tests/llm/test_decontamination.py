@@ -14,9 +14,9 @@ from tests.llm.corpora import clean_prose, documents, edited, odd_rows, ordered,
 ITEMS = "item_id BIGINT, text STRING"
 
 
-def shingles_of(text):
+def shingles_of(text, length=5):
     words = re.findall(r"[^\W_]+", text.lower())
-    return [spark_hash(words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
+    return [spark_hash(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))]
 
 
 def spark_hash(words):
@@ -28,6 +28,7 @@ def spark_hash(words):
 
 def best_windows(rows, items, radius):
     """Fingerprint and compare every window that starts with a shingle of an item of its size."""
+    lengths = {item_id: min(len(shingles_of(text, 1)), 5) for item_id, text in items}
     items = {item_id: shingles_of(text) for item_id, text in items}
     counts = Counter(shingle for shingles in items.values() for shingle in set(shingles))
 
@@ -38,8 +39,8 @@ def best_windows(rows, items, radius):
         return [sum(weight([s]) * (1 if s >> bit & 1 else -1) for s in shingles) > 1e-9 for bit in range(64)]
 
     for doc_id, text in rows:
-        own = shingles_of(text)
         for item_id, wanted in items.items():
+            own = shingles_of(text, lengths[item_id])
             voters = {shingle for other in items.values() if len(other) == len(wanted) for shingle in other}
             found = []
             for start in (start for start, shingle in enumerate(own) if shingle in voters):
@@ -102,6 +103,18 @@ def test_a_long_context_counts_however_many_questions_share_it(spark, n_question
     assert tuples_of(report, "doc_id", "n_items") == [*((n, n_questions) for n in range(4)), (4, 0)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = list(enumerate(["quux", "tiny item", "水是什么，冰是什么，雪是什么？", "name the largest moon", clean_prose(1)]))
+    rows = [(n, f"{clean_prose(8, 7)} {text} {clean_prose(9, 7)}") for n, text in items]
+    rows += [(5, "a tiny item"), (6, f"{clean_prose(8, 7)} Tiny, item!"), (7, "name the largest tiny moon item")]
+    found = benchmark_matches(documents(spark, rows), documents(spark, items, ITEMS))
+    assert tuples_of(found, "doc_id", "item_id", "similarity", "start_word") == [
+        *((n, n, 1.0, 7) for n in range(5)),
+        (5, 1, 1.0, 1),
+        (6, 1, 1.0, 7),
+    ]
+
+
 def test_odd_rows_in_both_tables(spark):
     shared, long_text = clean_prose(1), clean_prose(5, 30_000)
     restyled = ",\n".join(long_text.upper().split()[-30:])
