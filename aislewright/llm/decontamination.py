@@ -1,11 +1,13 @@
-"""Find benchmark items inside documents by SimHash over item-sized windows. All of it is Spark SQL.
+"""Find benchmark items inside documents by comparing item-sized windows. All of it is Spark SQL.
 
 1. Texts become shingles of lower-cased runs of letters and digits. A shingle weighs 1, or less if several items have
    it, so a phrase that a whole benchmark shares proves little.
 2. A window has as many shingles as an item. Those that belong to some item of that size vote, by weight, on its 64-bit
    SimHash (Charikar, 2002). A window with too few of them to reach the threshold needs no fingerprint.
-3. Fingerprints are cut into blocks. Two that differ in at most ``radius`` bits differ in at most ``radius // blocks``
-   bits of some block, so a join on blocks finds them all (multi-index hashing; Norouzi and others, 2012).
+3. A window and an item that reach the threshold share one of the rarest shingles of each, so a join on those finds all
+   such pairs (prefix filtering; Chaudhuri and others, 2006). If a ``radius`` is given, blocks of the fingerprints are
+   joined instead: two that differ in at most ``radius`` bits differ in at most ``radius // blocks`` bits of some block
+   (multi-index hashing; Norouzi and others, 2012).
 4. The exact weighted Jaccard similarity of the window's and the item's shingles decides.
 
 A document may hold only part of an item, as when its other lines were removed as repeats. So every short passage of an
@@ -30,6 +32,7 @@ BROADCAST_ROWS = 1_000_000
 
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 _BLOCKS = len(_BLOCK_EDGES) - 1
+_APART = "fingerprint ^ item_fingerprint"
 # On average per shingle, for a short passage to count on its own. One that three different texts have weighs less.
 _LEAST_PASSAGE_WEIGHT = 0.5
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
@@ -43,15 +46,15 @@ def benchmark_matches(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 14,
+    radius: int | None = None,
     passage_words: int | None = 10,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Return the best window of each document for each item of ``benchmark`` (item_id, text) that it holds.
 
     The columns are doc_id, item_id, similarity, distance (of the fingerprints), start_word, and the document's id and
-    version. A window matches if its distance is at most ``radius`` and its similarity at least ``threshold``; of equal
-    ones the first counts. Case, punctuation and spacing make no difference.
+    version. A window matches if its similarity is at least ``threshold``; of equal ones the first counts. Case,
+    punctuation and spacing make no difference. A ``radius`` limits the distance too, and so loses a few matches.
 
     Any ``passage_words`` of an item count too, unless they are a phrase that many different items share; twice as many
     words count however many share them. Such a match is shown only if the whole item has none, and ``is_whole`` tells
@@ -72,9 +75,8 @@ def benchmark_matches(
     shorter = texts.selectExpr("size(words) AS n").where(f"n < {shingle_words}").selectExpr("collect_set(n)").first()[0]
     held = written(_texts_and_passages(written(_weighted_item_shingles(texts, shingle_words)), sizes))
     holders = written(held.select("item", "item_id").distinct())
-    items = written(_items(held.drop("item_id").distinct(), radius))
+    items = written(_items(held.drop("item_id").distinct(), threshold))
     item_shingles = held.selectExpr("size", "inline(votes)")
-    index = written(_block_index(items, radius))
     n_shingles = item_shingles.count()
 
     shingles = _shingles(_words(docs.selectExpr("doc_id", *KEY_COLUMNS, "text")), shingle_words, *shorter)
@@ -82,14 +84,24 @@ def benchmark_matches(
         shingles = screened(shingles, item_shingles, "shingle", n_shingles)
     votes = joined(shingles, item_shingles.select("shingle", "size", "weight").distinct(), ["shingle"], n_shingles)
     windows = written(add_once(_windows(votes, threshold), fingerprint=_simhash("votes")))
-    probes = windows.selectExpr("*", f"posexplode({_blocks('fingerprint')}) AS (block, bits)")
-    near = add(joined(probes, index, ["size", "block", "bits"], index.count()), apart="fingerprint ^ item_fingerprint")
-    # A pair is taken up at the first block that finds it.
-    found_by = f"transform({_blocks('apart')}, bits -> bit_count(bits) <= radius DIV {_BLOCKS})"
-    near = near.where(f"bit_count(apart) <= radius AND array_position({found_by}, true) = block + 1")
-    pairs = joined(near, items.drop("size", "item_fingerprint", "radius"), ["item"], n_shingles)
+    if radius is None:
+        index = items.selectExpr("size", "explode(item_prefix) AS shingle", "item")
+        prefix = _prefix("votes", f"{_total('votes.weight')} + n_others", threshold)
+        probes = add_once(windows, prefix=prefix).selectExpr("*", "explode(prefix) AS shingle")
+        near = joined(probes, index, ["size", "shingle"], n_shingles)
+        near = joined(near, items.select("item", "item_prefix"), ["item"], n_shingles)
+        # A pair is taken up at the least shingle that finds it.
+        near = near.where("shingle = array_min(array_intersect(prefix, item_prefix))")
+    else:
+        index = written(_block_index(items, radius))
+        probes = windows.selectExpr("*", f"posexplode({_blocks('fingerprint')}) AS (block, bits)")
+        near = joined(probes, index, ["size", "block", "bits"], index.count())
+        # A pair is taken up at the first block that finds it.
+        found_by = f"transform({_blocks(_APART)}, bits -> bit_count(bits) <= radius DIV {_BLOCKS})"
+        near = near.where(f"bit_count({_APART}) <= radius AND array_position({found_by}, true) = block + 1")
+    pairs = joined(near.select(*windows.columns, "item"), items.drop("size", "item_prefix"), ["item"], n_shingles)
     verified = add_once(pairs, similarity=_similarity()).where(f"similarity >= {threshold}")
-    best = "max(struct(is_whole, similarity, -start AS earliness, bit_count(apart) AS distance))"
+    best = f"max(struct(is_whole, similarity, -start AS earliness, bit_count({_APART}) AS distance))"
     found = joined(written(grouped(verified, ["doc_id", "item", *KEY], best=best)), holders, ["item"], holders.count())
     return grouped(found, ["doc_id", "item_id", *KEY], best="max(best)").selectExpr(
         "doc_id", "item_id", "best.is_whole", "best.similarity", "best.distance", "-best.earliness AS start_word", *KEY
@@ -162,11 +174,10 @@ def _passages(item_shingles: DataFrame, size: int) -> DataFrame:
     return add(grouped(shingles, ["item_id", "wording", "first"], votes=_VOTES), is_whole="false")
 
 
-def _items(runs: DataFrame, radius: int) -> DataFrame:
-    """Passages are many, and too short to match unless they are nearly exact, so they get a radius of few bits."""
+def _items(runs: DataFrame, threshold: float) -> DataFrame:
     return runs.selectExpr(
         "* EXCEPT (votes)",
-        f"IF(is_whole, {radius}, {min(radius, _BLOCKS - 1)}) AS radius",
+        f"{_prefix('votes', _total('votes.weight'), threshold)} AS item_prefix",
         f"{_simhash('votes')} AS item_fingerprint",
         f"{_occurrences('votes')}.key AS item_keys",
         f"{_total('votes.weight')} AS item_weight",
@@ -174,7 +185,10 @@ def _items(runs: DataFrame, radius: int) -> DataFrame:
 
 
 def _block_index(items: DataFrame, radius: int) -> DataFrame:
-    """Every value of every block under which an item is to be found."""
+    """Every value of every block under which an item is to be found.
+
+    Passages are many, and too short to match unless they are nearly exact, so they get a radius of few bits.
+    """
     near = [
         f"array({listed(f'{flips}L' for flips in _flips(end - start, radius // _BLOCKS))})"
         for start, end in pairwise(_BLOCK_EDGES)
@@ -186,7 +200,7 @@ def _block_index(items: DataFrame, radius: int) -> DataFrame:
         LATERAL VIEW posexplode({_blocks("item_fingerprint")}) AS block, own
         LATERAL VIEW explode(IF(is_whole, array({listed(near)})[block], array(0L))) AS flips
         """,
-        items=items,
+        items=add(items, radius=f"IF(is_whole, {radius}, {min(radius, _BLOCKS - 1)})"),
     )
 
 
@@ -209,6 +223,16 @@ def _windows(votes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _prefix(votes: str, weight: str, threshold: float) -> str:
+    """The rarest shingles of ``votes``: so many that the rest has less than ``threshold`` of the whole ``weight``."""
+    in_order = f"sort_array(transform({votes}, vote -> struct(vote.weight AS weight, vote.shingle AS shingle)), false)"
+    # The margin covers the rounding of similarities.
+    start = f"named_struct('n', 0, 'spare', (1 - {threshold} + 1e-9) * ({weight}))"
+    step = "IF(taken.spare < 0, taken, named_struct('n', taken.n + 1, 'spare', taken.spare - vote.weight))"
+    length = f"aggregate(sorted, {start}, (taken, vote) -> {step}).n"
+    return let("sorted", in_order, f"array_distinct(slice(sorted.shingle, 1, {length}))")
+
+
 def _simhash(votes: str) -> str:
     balance = f"aggregate({votes}, 0D, (sum, vote) -> sum + IF(getbit(vote.shingle, bit) = 1, 1, -1) * vote.weight)"
     # A tie leaves the bit clear, however the sum was rounded.

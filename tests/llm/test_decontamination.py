@@ -70,6 +70,26 @@ def test_matches_equal_brute_force(spread_out, radius, broadcast_rows):
     assert tuples_of(found, "doc_id", "item_id", "similarity", "start_word") == expected
 
 
+def edited_quotes():
+    """Items with quotes of them just above the threshold, some of whose fingerprints lie far from the item's."""
+    items = [(n, clean_prose(n, 13 if n < 80 else 50)) for n in range(85)]
+    words = [(n, text.split()) for n, text in items]
+    return [(n, " ".join(own[:-1] if n < 80 else [*own[:25], "changed", *own[26:]])) for n, own in words], items
+
+
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_every_window_that_reaches_the_threshold_is_found(spread_out, broadcast_rows):
+    rng, (rows, items) = random.Random(1), edited_quotes()
+    alike = [f"which of the following is true {prose(rng, rng.choice([9, 50]), 3)}" for _ in range(12)]
+    items += enumerate(alike, 400)
+    rows += [(n, f"{prose(rng, n % 9)} {edited(rng, rng.choice(alike), n % 3)}") for n in range(400, 430)]
+    expected = ordered(best_windows(rows, items, radius=64))
+    assert len(list(best_windows(rows, items, radius=14))) < len(expected)
+    tables = documents(spread_out, rows), documents(spread_out, items, ITEMS)
+    found = benchmark_matches(*tables, passage_words=None, broadcast_rows=broadcast_rows)
+    assert tuples_of(found, "doc_id", "item_id", "similarity", "start_word") == expected
+
+
 def test_part_of_an_item_counts_unless_many_items_share_it(spark):
     instruction, words = clean_prose(0, 15), clean_prose(1, 50).split()
     items = [(n, f"{instruction} {clean_prose(n, 50)}") for n in (1, 2, 3)]
