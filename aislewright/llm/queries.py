@@ -13,7 +13,8 @@ from aislewright.llm.main_text import extract_main_text
 from aislewright.llm.packing import pack_documents
 from aislewright.llm.repeats import remove_repeats
 from aislewright.llm.secret_scan import BASE_KINDS, is_base, secret_spans
-from aislewright.llm.sharding import assign_shards, shard_names
+from aislewright.llm.sharding import assign_shards, shard_names, write_shards
+from aislewright.sources.scratch import scratch_path
 
 SHARDS = shard_names(64)
 
@@ -83,9 +84,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_table_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's slot and shard among 64, with the bytes that it adds to the shard."""
-    placed = assign_shards(read_table(spark, data_dir).select("doc_id", "text"), SHARDS)
-    return placed.selectExpr("doc_id", "slot", "shard", "CAST(nvl(octet_length(text), 0) AS BIGINT) AS n_bytes")
+    """Write the documents to 64 shards in a scratch folder; return each one's slot, shard and bytes as read back."""
+    placed, path = assign_shards(read_table(spark, data_dir), SHARDS), scratch_path(spark, "shards")
+    write_shards(placed, path)
+    stored = spark.read.schema(placed.schema).parquet(path)
+    return stored.selectExpr("doc_id", "slot", "shard", "CAST(nvl(octet_length(text), 0) AS BIGINT) AS n_bytes")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,12 @@ def test_an_empty_table_has_no_placements(spark):
 def test_the_query_places_every_sample(spark, samples):
     placed = queries.lookup_table_sharding(spark, samples)
     assert tuples_of(placed, "doc_id") == tuples_of(queries.read_table(spark, samples), "doc_id")
+
+
+def test_the_query_writes_whole_documents_and_reports_what_the_shards_hold(spark, samples):
+    placed, docs = queries.lookup_table_sharding(spark, samples), queries.read_table(spark, samples)
+    (folder,) = {name.split("/shard=")[0] for name in placed.inputFiles()}
+    assert spark.conf.get("spark.checkpoint.dir") in folder
+    stored, expected = spark.read.parquet(folder), assign_shards(docs, queries.SHARDS)
+    assert tuples_of(stored, *expected.columns) == tuples_of(expected)
+    assert tuples_of(placed) == tuples_of(stored, "doc_id", "slot", "shard", "nvl(octet_length(text), 0)")
