@@ -1,5 +1,6 @@
 """The operators' results, worked out in the plainest way."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -86,3 +87,71 @@ def base_secrets(text):
     )
     joined = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
     return *(sum(span[2] == kind for span in spans) for kind, _, _ in kinds), sha256(joined.encode()).hexdigest()
+
+
+def hex_digest(*texts):
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(row):
+    return hex_digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(digests):
+    """The top of the tree over some digests, and for each of them its (slot, siblings) level by level."""
+    proofs, places = [[] for _ in digests], list(range(len(digests)))
+    while len(digests) > 1:
+        runs = [digests[first : first + 16] for first in range(0, len(digests), 16)]
+        for proof, (run, slot) in zip(proofs, (divmod(place, 16) for place in places), strict=True):
+            proof.append((slot, runs[run][:slot] + runs[run][slot + 1 :]))
+        digests, places = [hex_digest(*run) for run in runs], [place // 16 for place in places]
+    return digests[0], proofs
+
+
+def manifest_entries(rows):
+    """(row, position, subroot, root, proof) for each of the rows (doc_id, source, ...)."""
+    sources = sorted({row[1] for row in rows}, key=lambda source: (source is not None, (source or "").encode()))
+    groups = [
+        sorted((row for row in rows if row[1] == source), key=lambda row: (row[0] is None, row[0], leaf_of(row)))
+        for source in sources
+    ]
+    trees = [merkle_tree([leaf_of(row) for row in group]) for group in groups]
+    root, uppers = merkle_tree([subroot for subroot, _ in trees])
+    for group, (subroot, proofs), upper in zip(groups, trees, uppers, strict=True):
+        for position, (row, proof) in enumerate(zip(group, proofs, strict=True)):
+            yield row, position, subroot, root, proof + upper
+
+
+def fold_proof(digest, proof):
+    for slot, siblings in proof:
+        digest = hex_digest(*siblings[:slot], digest, *siblings[slot:])
+    return digest
+
+
+def conversation_digests(turns):
+    """(conv_id, n_turns, turns_sha256, loss_chars, loss_sha256) of the turns (conv_id, role, text), given in order."""
+    conversations = defaultdict(list)
+    for conv_id, role, text in turns:
+        conversations[conv_id].append((role or "", text or ""))
+    for conv_id, own in conversations.items():
+        learnt = "".join(text for role, text in own if role == "assistant")
+        yield conv_id, len(own), hex_digest(*(f"{role}\n{text}\n" for role, text in own)), len(learnt), hex_digest(learnt)
+
+
+def search_ranking(rows, items, k):
+    """(item_id, rank, doc_id, score) from scoring every document for every item."""
+
+    def terms_of(text):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+    docs = [(doc_id, Counter(terms)) for doc_id, text in rows if (terms := terms_of(text))]
+    dfs, n_terms = Counter(term for _, tfs in docs for term in tfs), sum(tfs.total() for _, tfs in docs)
+    weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * df + 1))) for term, df in dfs.items()}
+    for item_id, text in set(items):
+        scored, wanted = [], terms_of(text)
+        for doc_id, tfs in docs:
+            norm = 75 + 25 * tfs.total() * len(docs) // n_terms
+            gains = (weights[term] * (10**9 * tfs[term] // (1000 * tfs[term] + 12 * norm)) for term in wanted if tfs[term])
+            scored.append((-sum(gains), doc_id is None, doc_id))
+        for rank, (score, _, doc_id) in enumerate(sorted(hit for hit in scored if hit[0])[:k], 1):
+            yield item_id, rank, doc_id, -score
