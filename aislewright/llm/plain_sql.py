@@ -1,4 +1,4 @@
-"""What two of the queries return, stated plainly in DuckDB's SQL with no regard for scale. Tests compare the two.
+"""What some of the queries return, stated plainly in DuckDB's SQL with no regard for scale. Tests compare the two.
 
 The statements take ``doc_id`` to be unique and not null.
 """
@@ -72,3 +72,23 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     bits IS NULL AS kept, coalesce(bits, 0) AS failure_bits, coalesce(rules, '') AS failed_rules
 FROM measured LEFT JOIN failures USING (doc_id)
 """
+
+RANKED_SEARCH_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+weighed AS (
+    SELECT doc_id, term, tf,
+        CAST(floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS BIGINT) AS weight,
+        75 + 25 * sum(tf) OVER (PARTITION BY doc_id) * n_documents // n_terms AS norm
+    FROM postings, corpus),
+scores AS (
+    SELECT id AS item_id, doc_id, CAST(sum(weight * (1000000000 * tf // (1000 * tf + 12 * norm))) AS BIGINT) AS score
+    FROM terms JOIN weighed USING (term) WHERE is_item GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

@@ -12,6 +12,7 @@ from aislewright.llm.line_dedup import line_report
 from aislewright.llm.main_text import extract_main_text
 from aislewright.llm.packing import pack_documents
 from aislewright.llm.repeats import remove_repeats
+from aislewright.llm.search import ranked_search, write_index
 from aislewright.llm.secret_scan import BASE_KINDS, is_base, secret_spans
 from aislewright.llm.sharding import assign_shards, shard_names, write_shards
 from aislewright.sources.scratch import scratch_path
@@ -22,7 +23,7 @@ _HELD_OUT = "nvl(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``pages`` and ``benchmark``, with whatever further columns it has."""
+    """One of the tables ``documents``, ``pages``, ``benchmark`` and ``conversations``, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -121,3 +122,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, how many, and how closely."""
     return contamination_report(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each item of the benchmark."""
+    return ranked_search(write_index(read_table(spark, data_dir)), read_table(spark, data_dir, "benchmark"), k=20)
