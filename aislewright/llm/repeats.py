@@ -7,11 +7,13 @@ share ``min_bytes``:
 2. Anchors are counted over the corpus. A fragment whose anchor occurs once is part of no repeat.
 3. Equal fragments become one row with a number of copies, and the fragments of an anchor go to one task. If there are
    too many, they are split by the bytes around the anchor.
-4. Each task sorts the suffixes of its fragments and scans the interval tree for maximal repeats.
+4. Each task sorts the suffixes of its fragments and scans the interval tree for maximal repeats. They leave the task
+   as intervals, or as one span to remove per fragment, and never occurrence by occurrence.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from aislewright.llm.batches import dense_ranks, from_blobs, lots, offsets_of, r
 from aislewright.llm.documents import KEY, KEY_COLUMNS
 from aislewright.llm.rarity import with_token_ranks
 from aislewright.llm.steps import written
-from aislewright.llm.suffix_arrays import fragments, maximal_repeats
+from aislewright.llm.suffix_arrays import Repeats, fragments, maximal_repeats
 from aislewright.operators.keyed import lookup
 from aislewright.operators.url_screen import screened
 from aislewright.sources.scratch import scratch_path, scratch_scope
@@ -33,11 +35,34 @@ FRAGMENTS_PER_TASK = 40_000
 
 _FRAGMENT = ["core", "digest"]
 _FIRST_PLACE = "min(struct(id, version, start))"
-_COPIES = "doc_id BIGINT, id BIGINT, version BIGINT, start BIGINT, lead INT, content BINARY"
-_OCCURRENCES = "id BIGINT, version BIGINT, start BIGINT, repeat BIGINT, offset BIGINT, length BIGINT, is_first BOOLEAN"
+_COPIES = "doc_id BIGINT, id BIGINT, version BIGINT, start BIGINT, length BIGINT, lead INT, content BINARY"
+_SPANS = "id BIGINT, version BIGINT, start BIGINT, length BIGINT"
+_NODES = "core BIGINT, digest BIGINT, first BIGINT, last BIGINT, offset BIGINT, length BIGINT"
 _REMOVALS = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
+class RepeatIndex(NamedTuple):
+    """Every repeat that is maximal within its fragments, with all its occurrences, in space linear in the corpus.
+
+    ``intervals`` (core, first, last, repeat, length) are ranges of the ``suffixes`` (core, rank, digest, offset). A
+    suffix stands in each of the ``places`` (core, digest, doc_id, start, length) of its fragment, and a fragment with
+    several places is itself a repeat.
+    """
+
+    intervals: DataFrame
+    suffixes: DataFrame
+    places: DataFrame
+
+
+class _Fragments(NamedTuple):
+    """Of the fragments whose anchor repeats: every copy, the first of each, and those of them that share their core."""
+
+    copies: DataFrame
+    distinct: DataFrame
+    by_core: DataFrame
+    echoes: DataFrame
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` that also starts earlier in the input.
 
@@ -49,33 +74,42 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, fragments_per_task: in
     """
     path = scratch_path(docs.sparkSession, "repeats")
     with scratch_scope(docs.sparkSession):
-        copies, distinct, occurrences = _find_repeats(docs, min_bytes, fragments_per_task)
+        found = _fragments(docs, min_bytes, fragments_per_task)
         # All copies of a fragment hold the same repeats, so the first speaks for them and the others go whole.
-        statement = """
-            SELECT id, version, collect_list(struct(start, end)) AS spans
-            FROM (
-                SELECT id, version, start + offset AS start, start + offset + length AS end
-                FROM @occurrences WHERE NOT is_first
-                UNION ALL
-                SELECT id, version, start, start + length
-                FROM @copies LEFT ANTI JOIN @distinct USING (id, version, start))
-            GROUP BY id, version
-            """
-        removals = written(sql(statement, occurrences=occurrences, copies=copies, distinct=distinct), path)
+        partly = written(found.by_core.mapInArrow(partial(_copied_spans, min_bytes=min_bytes), _SPANS))
+        wholly = found.copies.join(found.distinct, [*KEY, "start"], "left_anti")
+        spans = union(rows.select(partly.columns) for rows in (partly, wholly, found.echoes))
+        removals = written(grouped(spans, KEY, spans="collect_list(struct(start, start + length AS end))"), path)
     return _texts(docs).join(removals.hint("shuffle_hash"), KEY, "left").drop(*KEY).mapInArrow(_cut_out, _REMOVALS)
 
 
+def repeat_index(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> RepeatIndex:
+    """The repeats of ``min_bytes`` or more as intervals and their members.
+
+    A stretch that repeats itself with a period shorter than a fragment occurs only at its ends. Odd rows are treated as
+    in ``remove_repeats``, but a repeated row occurs once.
+    """
+    found = _fragments(docs, min_bytes, fragments_per_task)
+    nodes = written(found.by_core.mapInArrow(partial(_tree_nodes, min_bytes=min_bytes), _NODES))
+    return RepeatIndex(
+        nodes.where("first < last").selectExpr("core", "first", "last", "digest AS repeat", "length"),
+        nodes.where("first = last").selectExpr("core", "first AS rank", "digest", "offset"),
+        written(found.copies.select(*_FRAGMENT, "doc_id", *KEY, "start", "length").distinct()),
+    )
+
+
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
     """Return all occurrences of the repeated passages: repeat_id, doc_id, start, length and n_occurrences.
 
-    The suffix arrays give repeats that are maximal within their fragments. Those that overlap and have the same
-    occurrences are joined here, so a passage ends where it would lose an occurrence, or where a part of it gains one.
-    Odd rows are treated as in ``remove_repeats``, but a repeated row occurs once.
+    This spells out the ``repeat_index``, so a place is listed once for each of the nested repeats that it is part of.
+    Repeats that overlap and have the same occurrences are joined, so a passage ends where it would lose an occurrence,
+    or where a part of it gains one. Odd rows are treated as there, and an empty table gives no rows.
     """
-    copies, distinct, occurrences = _find_repeats(docs, min_bytes, fragments_per_task)
-    inside = occurrences.join(distinct.select(*KEY, "start", *_FRAGMENT), [*KEY, "start"])
-    whole = distinct.where("copies > 1").selectExpr(*_FRAGMENT, "digest AS repeat", "0L AS offset", "length")
-    pieces = lookup(copies.drop("length"), union([inside.select(whole.columns), whole]), _FRAGMENT, "version", "inner")
+    intervals, suffixes, places = repeat_index(docs, min_bytes, fragments_per_task)
+    inside = add(intervals, rank="explode(sequence(first, last))").join(suffixes, ["core", "rank"])
+    whole = grouped(places, [*_FRAGMENT, "length"], copies="count(*)").where("copies > 1")
+    whole = whole.selectExpr(*_FRAGMENT, "digest AS repeat", "0L AS offset", "length")
+    pieces = lookup(places.drop("length"), written(inside.select(whole.columns).union(whole)), _FRAGMENT, "version", "inner")
     pieces = written(pieces.selectExpr("repeat", "doc_id", *KEY, "start + offset AS start", "length").distinct())
     pieces = lookup(pieces, grouped(pieces, ["repeat"], origin="min(start)"), ["repeat"], spread_by="version")
     layouts = grouped(pieces, ["repeat"], layout="bit_xor(xxhash64(version, start - origin))", n_occurrences="count(*)")
@@ -101,8 +135,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", *KEY_COLUMNS, "CAST(nvl(text, '') AS BINARY) AS text")
 
 
-def _find_repeats(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every copy of a fragment whose anchor repeats, the distinct ones at their first place, and their repeats.
+def _fragments(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> _Fragments:
+    """Cut the documents into fragments, and bring those together that may share a window.
 
     ``lead`` is the anchor's offset in a fragment, whose windows start from ``near`` to ``far`` bytes before it. Its
     ``core`` is a hash of the bytes that all such windows have in common, at first just the anchor. No core has more
@@ -116,15 +150,17 @@ def _find_repeats(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> t
     found = with_token_ranks(_texts(docs), KEY, describe, resolve, _COPIES)
     found = add(found, near="0", far=str(min_bytes - anchor_bytes))
     core = f"xxhash64(near, far, substring(content, lead - near + 1, {min_bytes} - far + near))"
-    settled = []
+    settled, echoes = [], []
     while True:
-        copies = written(add(found, core=core, digest="xxhash64(content)", length="bigint(length(content))"))
+        found = written(add(found, core=core, digest="xxhash64(content)"))
+        copies = found.where("lead IS NOT NULL")
+        echoes.append(found.where("lead IS NULL"))
         distinct = grouped(copies, [*_FRAGMENT, "length"], first=_FIRST_PLACE, copies="count(*)")
         distinct = written(distinct.selectExpr("* EXCEPT (first)", "first.*"))
         mixed = written(grouped(distinct, ["core"], n="count(*)").where("n > 1"))
         if (crowded := mixed.where(f"n > {fragments_per_task}")).isEmpty():
             copies, distinct, mixed = map(union, zip(*settled, (copies, distinct, mixed), strict=True))
-            return copies, distinct, _occurrences(screened(copies, mixed, "core", mixed.count()), min_bytes)
+            return _Fragments(copies, distinct, _by_core(screened(copies, mixed, "core", mixed.count())), echoes[0])
         crowded = written(crowded.select("core"))
         others = (lookup(rows, crowded, ["core"], "version", "left_anti") for rows in (copies, distinct))
         settled.append((*others, mixed))
@@ -136,6 +172,7 @@ def _halved(copies: DataFrame, min_bytes: int) -> DataFrame:
     return sql(
         f"""
         SELECT doc_id, id, version, start + lead - first_lead AS start, first_lead AS lead,
+            BIGINT(first_lead - last_lead + {min_bytes}) AS length,
             substring(content, lead - first_lead + 1, first_lead - last_lead + {min_bytes}) AS content,
             new_near AS near, new_far AS far
         FROM (
@@ -150,45 +187,67 @@ def _halved(copies: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _anchors(lot: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    hashes, anchors = dense_ranks(fragments(*from_blobs(lot["text"], np.uint8), min_bytes, anchor_bytes)[-1])
+    hashes, anchors = dense_ranks(fragments(*from_blobs(lot["text"], np.uint8), min_bytes, anchor_bytes).hashes)
     return hashes, np.bincount(anchors), lot
 
 
 def _with_repeated_anchor(lot: pa.RecordBatch, ranks: np.ndarray, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
     content, offsets = from_blobs(lot["text"], np.uint8)
-    *places, hashes = fragments(content, offsets, min_bytes, anchor_bytes)
-    repeated = ranks[dense_ranks(hashes)[1]] > 0
-    rows, starts, ends, anchors = (values[repeated] for values in places)
-    whole = content.tobytes()
-    pieces = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-    found = lot.drop_columns("text").take(rows).append_column("start", pa.array(starts - offsets[rows]))
-    found = found.append_column("lead", pa.array(anchors - starts, pa.int32()))
-    return found.append_column("content", pa.array(pieces, pa.binary()))
-
-
-def _occurrences(copies: DataFrame, min_bytes: int) -> DataFrame:
-    """Each maximal repeat at its ``offset`` in each distinct fragment; ``is_first`` marks its earliest place."""
+    found = fragments(content, offsets, min_bytes, anchor_bytes)
+    wanted = found.is_echo | (ranks[dense_ranks(found.hashes)[1]] > 0)
+    rows, starts, ends, anchors, _, is_echo = (values[wanted] for values in found)
+    # An echo goes whole, so it needs neither its anchor nor its content.
+    whole, bounds = content.tobytes(), zip(starts.tolist(), np.where(is_echo, starts, ends).tolist(), strict=True)
+    return pa.record_batch(
+        {
+            **{name: lot[name].take(rows) for name in ("doc_id", *KEY)},
+            "start": starts - offsets[rows],
+            "length": ends - starts,
+            "lead": pa.array(anchors - starts, pa.int32(), mask=is_echo),
+            "content": pa.array([whole[start:end] for start, end in bounds], pa.binary()),
+        }
+    )
+
+
+def _by_core(copies: DataFrame) -> DataFrame:
     distinct = grouped(copies, _FRAGMENT, first=_FIRST_PLACE, content="first(content)")
-    by_core = distinct.select("core", "first.*", "content").repartition("core").sortWithinPartitions("core")
-    return written(by_core.mapInArrow(partial(_scan, min_bytes=min_bytes), _OCCURRENCES))
+    return distinct.select(*_FRAGMENT, "first.*", "content").repartition("core").sortWithinPartitions("core")
 
 
-def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[tuple[pa.RecordBatch, Repeats]]:
     for lot in lots(batches, together=["core"]):
         cores = np.cumsum(run_starts(lot["core"].to_numpy()))
         lot = lot.filter(np.bincount(cores)[cores] > 1).sort_by([(name, "ascending") for name in (*KEY, "start")])
-        strings, repeats, rows, offsets = maximal_repeats(*from_blobs(lot["content"], np.uint8), min_bytes)
-        earliest = np.full(len(strings), len(lot))
-        np.minimum.at(earliest, repeats, rows)
+        yield lot, maximal_repeats(*from_blobs(lot["content"], np.uint8), min_bytes)
+
+
+def _copied_spans(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """What each fragment loses. It is shorter than two windows, so all its repeats overlap and make one span."""
+    for lot, repeats in _scan(batches, min_bytes):
+        rows, offsets, lengths = (values[repeats.copied > 0] for values in repeats[-3:])
+        starts, ends = np.full(len(lot), 2 * min_bytes), np.zeros(len(lot), np.int64)
+        np.minimum.at(starts, rows, offsets)
+        np.maximum.at(ends, rows, offsets + lengths)
+        spans = {"start": lot["start"].to_numpy() + starts, "length": ends - starts}
+        yield pa.record_batch({name: lot[name] for name in KEY} | spans).filter(ends > 0)
+
+
+def _tree_nodes(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The intervals, each with the digest of its repeat, and the suffixes, each with that of its fragment."""
+    for lot, (firsts, lasts, lengths, rows, offsets, _) in _scan(batches, min_bytes):
+        places = zip(lot["content"].take(rows[firsts]).to_pylist(), offsets[firsts], lengths, strict=True)
         # With this seed the hash equals Spark's ``xxhash64``.
-        names = np.array([xxhash.xxh64_intdigest(string, 42) for string in strings], np.uint64).view(np.int64)
+        names = [xxhash.xxh64_intdigest(content[start : start + length], 42) for content, start, length in places]
+        names, ranks = np.array(names, np.uint64).view(np.int64), np.arange(len(rows))
+        nodes = np.concatenate([firsts, ranks])
         yield pa.record_batch(
             {
-                **{name: lot[name].take(rows) for name in (*KEY, "start")},
-                "repeat": names[repeats],
-                "offset": offsets,
-                "length": np.array([len(string) for string in strings], np.int64)[repeats],
-                "is_first": rows == earliest[repeats],
+                "core": lot["core"].take(rows[nodes]),
+                "digest": np.concatenate([names, lot["digest"].take(rows).to_numpy()]),
+                "first": nodes,
+                "last": np.concatenate([lasts, ranks]),
+                "offset": offsets[nodes],
+                "length": np.concatenate([lengths, 0 * ranks]),
             }
         )
 

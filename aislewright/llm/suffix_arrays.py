@@ -2,12 +2,41 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from aislewright.llm.batches import chained, offsets_of, ranges, run_starts
+from aislewright.llm.batches import chained, offsets_of, portions, ranges, run_starts
 
 _WINDOWS_AT_ONCE = 2**15
+# Texts are cut into fragments so many windows at a time, which bounds the memory however long or regular they are.
+_STRETCH = 2**19
+
+
+class Fragments(NamedTuple):
+    """Runs of windows with one anchor. An *echo* stands for all the copies that directly follow a fragment."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+    hashes: np.ndarray
+    is_echo: np.ndarray
+
+
+class Repeats(NamedTuple):
+    """Maximal repeats as intervals of a suffix array, which takes linear space however deeply they nest.
+
+    The suffixes ``firsts`` to ``lasts`` are all occurrences of a repeat of ``lengths`` bytes. Each suffix has its text,
+    its offset there, and the length of the longest of its repeats that also starts earlier: ``copied``, or else 0.
+    """
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+    lengths: np.ndarray
+    texts: np.ndarray
+    offsets: np.ndarray
+    copied: np.ndarray
 
 
 def window_hashes(content: np.ndarray, width: int) -> np.ndarray:
@@ -21,14 +50,38 @@ def window_hashes(content: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def fragments(
-    content: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts, given end to end, into runs of ``min_bytes`` windows that have the same anchor.
+def fragments(content: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int) -> Fragments:
+    """Cut one or more texts, given end to end, into runs of ``min_bytes`` windows that have the same anchor.
 
-    A window's anchor is its ``anchor_bytes`` with the least hash, the leftmost of equals (its minimizer). Return the
-    text, start, end, anchor position and anchor hash of each run. Every window of a text is in exactly one.
+    A window's anchor is its ``anchor_bytes`` with the least hash, the leftmost of equals (its minimizer). Every window
+    of a text is in exactly one run.
     """
+    texts, numbers = ranges(0 * offsets[1:], np.diff(offsets) // _STRETCH + 1)
+    starts = offsets[texts] + numbers * _STRETCH
+    ends, found = np.minimum(starts + _STRETCH + min_bytes - 1, offsets[texts + 1]), []
+    for some in portions(ends - starts, _STRETCH):
+        origin, own_offsets = starts[some][0], offsets_of(ends[some] - starts[some])
+        own, *places, hashes = _runs(content[origin : ends[some][-1]], own_offsets, min_bytes, anchor_bytes)
+        found.append(_with_echoes(content, texts[some][own], *(origin + place for place in places), hashes))
+    return Fragments(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _with_echoes(content: np.ndarray, *runs: np.ndarray) -> Fragments:
+    """Merge the runs that equal the one before them. A text that repeats one byte would have one for each."""
+    texts, starts, ends, anchors, hashes = runs
+    words, lengths = _words(content), ends - starts
+    copies = np.flatnonzero(~run_starts(texts, lengths, hashes))
+    for step in range(0, lengths[copies].max(initial=0), 8):
+        at = np.minimum(step, lengths[copies] - 8)
+        copies = copies[words[starts[copies] + at] == words[starts[copies - 1] + at]]
+    is_echo = np.zeros(len(starts), bool)
+    is_echo[copies] = True
+    firsts = np.flatnonzero(~is_echo | run_starts(is_echo))
+    lasts = np.append(firsts, len(starts))[1:] - 1
+    return Fragments(texts[firsts], starts[firsts], ends[lasts], anchors[firsts], hashes[firsts], is_echo[firsts])
+
+
+def _runs(content: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     choices = min_bytes - anchor_bytes + 1
     anchors = np.empty(max(len(content) - min_bytes + 1, 0), np.int32)
     for first in range(0, len(anchors), _WINDOWS_AT_ONCE):
@@ -52,21 +105,20 @@ def fragments(
     return texts, starts, ends, anchors, _hashes_at(content, anchors, anchor_bytes)
 
 
+def _words(content: np.ndarray) -> np.ndarray:
+    """The eight bytes at each position, as one number."""
+    return np.ndarray(max(len(content) - 7, 0), "<u8", content, strides=(1,))
+
+
 def _hashes_at(content: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    words = np.ndarray(max(len(content) - 7, 0), "<u8", content, strides=(1,))
-    hashes = np.zeros(len(starts), np.uint64)
+    words, hashes = _words(content), np.zeros(len(starts), np.uint64)
     for step in [*range(0, width - 8, 8), width - 8]:
         hashes = chained(hashes, words[starts + step])
     return chained(hashes, hashes)
 
 
-def maximal_repeats(
-    content: np.ndarray, offsets: np.ndarray, min_bytes: int
-) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """All repeats of ``min_bytes`` or more in some texts that extend to neither side without losing an occurrence.
-
-    Return the repeated strings, and for every occurrence the number of its string, its text and its offset there.
-    """
+def maximal_repeats(content: np.ndarray, offsets: np.ndarray, min_bytes: int) -> Repeats:
+    """All repeats of ``min_bytes`` or more in some texts that extend to neither side without losing an occurrence."""
     positions = _diverse_suffixes(content, offsets, min_bytes)
     texts = np.searchsorted(offsets, positions, "right") - 1
     whole = content.tobytes()
@@ -75,12 +127,14 @@ def maximal_repeats(
     suffixes, positions, texts = [suffixes[n] for n in order], positions[order], texts[order]
     common = [_common_prefix(left, right) for left, right in pairwise(suffixes)]
     changes = np.cumsum(run_starts(_bytes_before(content, offsets, positions, texts))).tolist()
-    # An interval is maximal to the right by construction, and to the left if the bytes before its suffixes differ.
-    found = [node for node in _intervals(common, min_bytes) if changes[node[0]] != changes[node[1]]]
-    firsts, lasts, _ = np.array(found, np.int64).reshape(-1, 3).T
-    repeats, at = ranges(firsts, lasts - firsts + 1)
-    strings = [suffixes[first][:length] for first, _, length in found]
-    return strings, repeats, texts[at], positions[at] - offsets[texts[at]]
+    found, copied = [], dict.fromkeys(positions.tolist(), 0)
+    for first, last, length, later in _intervals(common, positions.tolist(), min_bytes):
+        # An interval is maximal to the right by construction, and to the left if the bytes before its suffixes differ.
+        if changes[first] != changes[last]:
+            found.append((first, last, length))
+            copied |= dict.fromkeys(later, length)
+    intervals = np.array(found, np.int64).reshape(-1, 3).T
+    return Repeats(*intervals, texts, positions - offsets[texts], np.fromiter(copied.values(), np.int64))
 
 
 def _diverse_suffixes(content: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
@@ -114,13 +168,19 @@ def _common_prefix(left: bytes, right: bytes) -> int:
     return length - ((int.from_bytes(left[:length]) ^ int.from_bytes(right[:length])).bit_length() + 7) // 8
 
 
-def _intervals(common: list[int], min_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """The nodes of the common-prefix interval tree, bottom up, as (first suffix, last suffix, prefix length)."""
-    stack = [(0, 0)]
-    for last, length in enumerate([*common, 0]):
+def _intervals(common: list[int], positions: list[int], min_bytes: int) -> Iterator[tuple[int, int, int, list[int]]]:
+    """The nodes of the common-prefix interval tree, bottom up: first suffix, last suffix, prefix length and ``later``.
+
+    Each child hands its earliest position up. The least of those goes on to the parent, and the others are ``later``.
+    """
+    stack = [(0, 0, [])]
+    for last, (earliest, length) in enumerate(zip(positions, [*common, 0], strict=False)):
         first = last
         while stack[-1][0] > length:
-            depth, first = stack.pop()
-            yield first, last, depth
-        if length >= min_bytes and length > stack[-1][0]:
-            stack.append((length, first))
+            depth, first, handed_up = stack.pop()
+            earliest, *later = sorted([*handed_up, earliest])
+            yield first, last, depth, later
+        if length >= min_bytes:
+            if length > stack[-1][0]:
+                stack.append((length, first, []))
+            stack[-1][2].append(earliest)

@@ -1,16 +1,18 @@
 import random
+import tracemalloc
 from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislewright.llm import queries
+from aislewright.llm import queries, repeats, suffix_arrays
 from aislewright.llm.batches import offsets_of
 from aislewright.llm.repeats import remove_repeats, repeat_groups
-from aislewright.llm.suffix_arrays import maximal_repeats
+from aislewright.llm.suffix_arrays import fragments, maximal_repeats
 from tests.helpers import tuples_of
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import clean_prose, documents, edited, in_order, odd_rows, ordered, prose, sample_rows
@@ -39,8 +41,42 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(texts):
         for number, start, _, _ in found
     ]
     content, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(np.array(list(map(len, texts)), int))
-    strings, *occurrences = maximal_repeats(content, offsets, 8)
-    assert sorted((strings[n], text, start) for n, text, start in zip(*occurrences, strict=True)) == sorted(expected)
+    found = maximal_repeats(content, offsets, 8)
+    occurrences = [
+        (texts[number][start : start + length], number, start)
+        for first, last, length in zip(*found[:3], strict=True)
+        for number, start in zip(found.texts[first : last + 1], found.offsets[first : last + 1], strict=True)
+    ]
+    assert sorted(occurrences) == sorted(expected)
+
+
+def test_a_scan_of_many_near_copies_gives_at_most_one_span_for_each():
+    rng, text = random.Random(0), clean_prose(1)[:168].encode()
+    changes = ((rng.choice([*range(68), *range(100, 168)]), rng.randrange(256)) for _ in range(8000))
+    copies = sorted({text[:at] + bytes([byte]) + text[at + 1 :] for at, byte in changes})
+    zeros = dict.fromkeys(["core", "version", "start"], [0] * len(copies))
+    batch = pa.record_batch(zeros | {"id": range(len(copies)), "content": copies})
+    ids = pa.Table.from_batches(repeats._copied_spans([batch], 100))["id"].to_pylist()
+    assert len(copies) - 70 < len(set(ids)) == len(ids) < len(copies)
+
+
+@pytest.mark.parametrize("period", [b"=", b"-+", b"a short motto "])
+def test_a_long_periodic_text_has_few_fragments_and_needs_little_memory(period):
+    content = np.frombuffer(period * (2**22 // len(period)), np.uint8)
+    tracemalloc.start()
+    found = fragments(content, np.array([0, len(content)]), 100, 32)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found.starts) < 50 and peak < 100 * 2**20
+
+
+def test_every_window_is_in_one_fragment_wherever_stretches_end(monkeypatch):
+    monkeypatch.setattr(suffix_arrays, "_STRETCH", 64)
+    texts = [clean_prose(n)[:length].encode() for n, length in enumerate([0, 19, 20, 63, 64, 70, 128, 300, 5])] + [b"a" * 200]
+    content, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(np.array(list(map(len, texts))))
+    found = zip(*fragments(content, offsets, 20, 10)[:3], strict=True)
+    windows = [(number, at - offsets[number]) for number, start, end in found for at in range(start, end - 19)]
+    assert windows == [(number, at) for number, text in enumerate(texts) for at in range(len(text) - 19)]
 
 
 @pytest.mark.parametrize("min_bytes", [100, 21, 8])
@@ -85,6 +121,7 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+    assert repeat_groups(documents(spark, [])).isEmpty()
 
 
 def test_the_query_equals_brute_force_on_the_samples(spark, samples):
