@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from aislewright.frames import add_once, listed
 from aislewright.functions.expressions import let, quoted
 from aislewright.llm.batches import lots
-from aislewright.llm.page_blocks import ARTICLE, UNMARKED, page_blocks
+from aislewright.llm.page_blocks import ARTICLE, FURNITURE, NO_HINT, UNMARKED, Block, page_blocks
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -26,9 +26,11 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no para por su una y""".split()
 )
 
-_BLOCKS = pa.list_(
-    pa.struct([("text", pa.string()), *((name, pa.int32()) for name in ("link_chars", "zone", "heading", "box"))])
-)
+_BLOCKS = pa.list_(pa.struct({name: pa.string() if name == "text" else pa.int32() for name in Block._fields}))
+# Under a weak hint, a heading is judged by the block that follows it.
+_IS_FURNITURE = f"""block.hint > {NO_HINT} AND (block.hint = {FURNITURE} OR NOT nvl(
+    get(labels, n + INT(block.heading > 1)) IN ('g', 'n') AND get(cut, n + INT(block.heading > 1)).hint < {FURNITURE},
+    false))"""
 
 
 class BlockRules(NamedTuple):
@@ -48,16 +50,23 @@ DEFAULT_RULES = BlockRules()
 def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> DataFrame:
     """Return for each of the ``pages`` (page_id, url, html): page_id, url, its main ``text`` and its ``blocks``.
 
-    Blocks that the markup calls menus, footers, adverts, comments and the like are left out first. Where a page marks
-    an article or a main part with prose in it, the rest is bad, and the edges of that part count as good neighbours.
+    The markup's hints are evidence in the first pass: a block that it plainly calls a menu, advert, comment or the like
+    is furniture, and one under a name such as 'related-work' only if it does not read as prose. Furniture is nobody's
+    neighbour. Where a page marks an article or a main part with prose in it, the rest is bad, and the edges of that
+    part count as good neighbours. A page that the stop words do not fit is judged by length and link density alone.
 
     A page that is null, empty or without main text gives an empty text. Broken markup is read leniently, and pages of
     any length or depth are read whole. Rows are handled on their own, so null ids and repeated rows need no rule.
     Further columns are ignored, and an empty table gives no rows.
     """
     pages = pages.selectExpr("page_id", "url", "make_valid_utf8(nvl(html, '')) AS html")
-    found = pages.mapInArrow(_cut_pages, pages.drop("html").schema.add("found", from_arrow_type(_BLOCKS)))
-    found = add_once(found, own=f"transform(found, block -> {_own_label(rules)})")
+    cut = pages.mapInArrow(_cut_pages, pages.drop("html").schema.add("cut", from_arrow_type(_BLOCKS)))
+    cut = add_once(cut, densities=f"transform(cut, block -> {_stop_density(rules)})")
+    cut = add_once(cut, stop_words_fit=_stop_words_fit(rules))
+    cut = add_once(cut, labels=f"zip_with(cut, densities, (block, density) -> {_own_label(rules)})")
+    cut = add_once(cut, is_furniture=f"transform(cut, (block, n) -> {_IS_FURNITURE})")
+    others = "filter({}, (each, n) -> NOT is_furniture[n])"
+    found = add_once(cut, found=others.format("cut"), own=others.format("labels"))
     good_boxes = "array_remove(array_distinct(filter(found.box, (box, n) -> own[n] = 'g')), 0)"
     found = add_once(found, zone=_content_zone(), good_boxes=good_boxes)
     found = add_once(found, final=_by_neighbours(_labels_in_zone()))
@@ -67,30 +76,46 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
 
 def _cut_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in lots(batches):
-        blocks = pa.array([list(page_blocks(html)) for html in lot["html"].to_pylist()], _BLOCKS)
+        blocks = pa.array([page_blocks(html) for html in lot["html"].to_pylist()], _BLOCKS)
         yield lot.drop_columns("html").append_column("found", blocks)
 
 
+def _stop_density(rules: BlockRules) -> str:
+    """The share of stop words in a block; null if its label cannot depend on that."""
+    is_stop_word = f"word IN ({listed(map(quoted, sorted(rules.stop_words)))})" if rules.stop_words else "false"
+    words = "split(lower(block.text), '[,.;:!?]? ')"
+    density = let("words", words, f"size(filter(words, word -> {is_stop_word})) / size(words)")
+    is_decided = f"block.hint = {FURNITURE} OR block.heading > 0 OR {_is_links(rules)}"
+    return f"IF({is_decided} OR octet_length(block.text) < {rules.short_below}, NULL, {density})"
+
+
+def _is_links(rules: BlockRules) -> str:
+    """An article may have twice as many links as other text."""
+    return f"block.link_chars > {rules.max_link_density} * IF(block.zone = {ARTICLE}, 2, 1) * length(block.text)"
+
+
+def _stop_words_fit(rules: BlockRules) -> str:
+    """Whether the blocks with stop words hold a fair share of the running text, as they do in a known language."""
+    vote = f"CASE WHEN density >= {rules.low_stop_density} THEN 3L WHEN density >= 0 THEN -1L ELSE 0L END"
+    votes = f"zip_with(cut, densities, (block, density) -> {vote} * octet_length(block.text))"
+    return f"aggregate({votes}, 0L, (total, vote) -> total + vote) >= 0"
+
+
 def _own_label(rules: BlockRules) -> str:
     """The first pass: 'g' good, 'b' bad, 'n' nearly good, 's' short, 'h' a heading or 'k' mere keywords.
 
-    The page's title is good. An article may have twice as many links as other text.
+    The page's title is good. In an unknown language, length is in bytes, since some scripts say more per character.
     """
-    is_stop_word = f"word IN ({listed(map(quoted, sorted(rules.stop_words)))})" if rules.stop_words else "false"
-    words = "split(lower(block.text), '[,.;:!?]? ')"
-    stop_density = let("words", words, f"size(filter(words, word -> {is_stop_word})) / size(words)")
-    by_stop_words = f"""CASE
-        WHEN density >= {rules.high_stop_density} AND length(block.text) > {rules.long_above} THEN 'g'
-        WHEN density >= {rules.low_stop_density} OR length(block.text) > {rules.long_above} THEN 'n'
-        WHEN block.zone = {UNMARKED} THEN 'k'
-        ELSE 's' END"""
-    link_density = f"{rules.max_link_density} * IF(block.zone = {ARTICLE}, 2, 1)"
     return f"""CASE
         WHEN block.heading > 0 AND block.zone = {ARTICLE} THEN 'n'
-        WHEN block.link_chars > {link_density} * length(block.text) THEN 'b'
+        WHEN {_is_links(rules)} THEN 'b'
         WHEN block.heading > 0 THEN IF(block.heading = 1, 'g', 'h')
+        WHEN NOT stop_words_fit AND density IS NOT NULL THEN 'g'
         WHEN length(block.text) < {rules.short_below} THEN 's'
-        ELSE {let("density", stop_density, by_stop_words)} END"""
+        WHEN density >= {rules.high_stop_density} AND length(block.text) > {rules.long_above} THEN 'g'
+        WHEN density >= {rules.low_stop_density} OR length(block.text) > {rules.long_above} THEN 'n'
+        WHEN block.zone = {UNMARKED} THEN 'k'
+        ELSE 's' END"""
 
 
 def _content_zone() -> str:

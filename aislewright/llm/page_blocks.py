@@ -1,15 +1,16 @@
 """Cut a web page into blocks of text, and note for each what the markup around it says about its role."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html import unescape
 from itertools import pairwise
 from typing import NamedTuple
 
-# What the markup says about a block: nothing, that it is in the main part or an article, or that it is page furniture.
-UNMARKED, MAIN, ARTICLE, FURNITURE = range(4)
+# The zone of a block: whether the markup puts it in the main part or in an article.
+UNMARKED, MAIN, ARTICLE = range(3)
+# Its hint: whether a name around it has a word for page furniture among others, or says nothing else.
+NO_HINT, WEAK_HINT, FURNITURE = range(3)
 
 # Elements that do not end a block, that have no content, and whose content is not page text.
 _INLINE = frozenset(
@@ -21,18 +22,31 @@ _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # Elements that structure running text. All other blocks are boxes of the page's layout.
 _NO_BOX = frozenset([*_HEADINGS, *"blockquote body dd dl dt figcaption figure html li ol p pre ul".split()])
-# Elements, and words in classes, ids and roles, that mark furniture.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+# Elements whose content is no running text, and those that mark furniture.
+_CONTROLS = frozenset("audio button canvas dialog object select svg template video".split())
+_FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
+# Words in classes, ids and roles: those that mark furniture in any name, those that an article may be about, and those
+# after which sites also name the boxes around a whole page.
+_SURE_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts alertdialog breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright disqus gdpr replies reply sponsor sponsored""".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead
-    menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_TOPIC_WORDS = frozenset(
+    """alert dialog modal newsletter notice pager pagination popup promo related search share sharing signup social
+    subscribe""".split()
 )
-# Words that make a name such as 'content-sidebar-wrap' a likely box around the whole page.
-_LAYOUT_WORDS = frozenset("container content layout page wrap wrapper".split())
+_LAYOUT_WORDS = frozenset(
+    "banner footer header masthead menu menubar nav navbar navigation sidebar toolbar topbar widget".split()
+)
+_FURNITURE_WORDS = _SURE_WORDS | _TOPIC_WORDS | _LAYOUT_WORDS
+# Words that add nothing to what a name marks.
+_PLAIN_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container content entry form inner item items left links list
+    main page post posts primary right secondary section side site stories top wrap wrapper""".split()
+)
+_COMMENTS_HEADING = re.compile(r"\d+ (?:comments?|replies|responses)|comments \(\d+\)|leave a (?:comment|reply)", re.I)
+# A block of this many characters outside links is more than a label.
+_SENTENCE_CHARS = 70
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[_-]*(?:body|content|text)")
 _MAIN_NAME = re.compile(r"main|main[_-]*content")
@@ -53,57 +67,143 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Block(NamedTuple):
+    """A block's text, its characters in links, and from the markup its zone, level of heading, box and hint."""
+
+    text: str
+    link_chars: int
+    zone: int
+    heading: int
+    box: int
+    hint: int
+
+
+class _Sign(NamedTuple):
+    """A tag or name that hints at furniture."""
+
+    name: str
+    hint: int
+    may_wrap: bool = False
+
+
+class _Marks(NamedTuple):
+    """What a start tag says on its own."""
+
+    zone: int = UNMARKED
+    signs: frozenset[_Sign] = frozenset()
+    is_hidden: bool = False
+    is_main: bool = False
+    is_link: bool = False
+
+
 class _Element(NamedTuple):
     tag: str
     zone: int = UNMARKED
     in_link: bool = False
     heading: int = 0
     box: int = 0
-    # The zone if the possible wrappers around the element, and itself, turn out to be no furniture.
-    unwrapped_zone: int = UNMARKED
+    region: int = 0
+    is_hidden: bool = False
 
 
-class _Marks(NamedTuple):
-    """What a start tag says on its own. Its ``doubtful`` marks of furniture are those that a wrapper may have too."""
-
-    zone: int = UNMARKED
-    furniture: frozenset[str] = frozenset()
-    doubtful: frozenset[str] = frozenset()
-    is_main: bool = False
-    is_link: bool = False
+# The parts of a page that lie under the same signs, numbered from 1 by (outer region, own signs). Region 0 has none.
+_Regions = dict[tuple[int, frozenset[_Sign]], int]
+_Cut = tuple[str, int, _Element]
 
 
-def page_blocks(html: str) -> Iterator[tuple[str, int, int, int, int]]:
-    """Yield (text, characters in links, zone, level of heading, box) for each block, in page order.
+def page_blocks(html: str) -> list[Block]:
+    """The blocks of all visible text, in page order.
 
     A block ends at any tag that is not inline. Character references are decoded and white space is collapsed. The box
-    is a number for the layout element around the block, and 0 for the page itself.
+    is a number for the layout element around the block, and 0 for the page itself. The signs around the page's article
+    give no hint, and neither does one on a mere part of a block.
     """
-    stack, n_open = [_Element("")], Counter()
-    pieces, link_chars, place, done = [], 0, stack[0], 0
+    cuts, regions = _cut(html)
+    void, hints = _wrapping_signs(cuts, regions), [NO_HINT]
+    for outer, signs in regions:
+        hints.append(max([hints[outer], *(sign.hint for sign in signs - void)]))
+    return [Block(text, links, place.zone, place.heading, place.box, hints[place.region]) for text, links, place in cuts]
+
+
+def _cut(html: str) -> tuple[list[_Cut], _Regions]:
+    stack, n_open, cuts, regions = [_Element("")], Counter(), [], {}
+    pieces, link_chars, place, done, has_prose = [], 0, None, 0, False
     for markup in _MARKUP.finditer(html + "<p>"):
-        if text := html[done : markup.start()]:
-            text, element = unescape(text), stack[-1]
+        if text := unescape(html[done : markup.start()]):
             if text.isspace():
                 pieces.append(text)
-            elif element.zone != FURNITURE:
+            elif not (element := stack[-1]).is_hidden:
                 pieces.append(text)
-                place, link_chars = element, link_chars + element.in_link * len(text.strip())
+                link_chars += element.in_link * len(text.strip())
+                place = element if place is None or element.region <= place.region else place
         done = markup.end()
-        if not (tag := (markup["tag"] or "").lower()):
+        if not (tag := "p" if done > len(html) else (markup["tag"] or "").lower()):
             continue
         if tag == "br":
             pieces.append(" ")
-        elif tag not in _INLINE:
-            if block := " ".join("".join(pieces).split()):
-                yield block, link_chars, place.zone, place.heading, place.box
-            pieces, link_chars = [], 0
+        elif tag not in _INLINE and place:
+            text = " ".join("".join(pieces).split())
+            if place.heading and has_prose and _COMMENTS_HEADING.fullmatch(text):
+                place = place._replace(region=_open_comments(stack, regions))
+            cuts.append((text, link_chars, place))
+            has_prose = has_prose or (not place.region and _is_sentence(cuts[-1]))
+            pieces, link_chars, place = [], 0, None
         if markup["closing"]:
             _close(stack, n_open, tag)
-        elif tag not in _VOID and not (markup["attributes"].endswith("/") and (tag == "svg" or n_open["svg"])):
-            _open(stack, n_open, tag, markup["attributes"], done)
-    if block := " ".join("".join(pieces).split()):
-        yield block, link_chars, place.zone, place.heading, place.box
+        elif done <= len(html) and tag not in _VOID:
+            if not (markup["attributes"].endswith("/") and (tag == "svg" or n_open["svg"])):
+                _open(stack, n_open, regions, tag, markup)
+    return cuts, regions
+
+
+def _is_sentence(cut: _Cut) -> bool:
+    text, link_chars, place = cut
+    return not place.heading and len(text) - link_chars >= _SENTENCE_CHARS
+
+
+def _open_comments(stack: list[_Element], regions: _Regions) -> int:
+    """Mark the rest of the element around the open heading as reader comments."""
+    depth = next(depth for depth in reversed(range(len(stack))) if not stack[depth].heading)
+    region = _region(regions, stack[depth].region, frozenset([_Sign("comments", FURNITURE)]))
+    stack[depth] = stack[depth]._replace(region=region)
+    return region
+
+
+def _region(regions: _Regions, outer: int, signs: frozenset[_Sign]) -> int:
+    return regions.setdefault((outer, signs), len(regions) + 1) if signs else outer
+
+
+def _wrapping_signs(cuts: list[_Cut], regions: _Regions) -> set[_Sign]:
+    """The signs around the region that holds the page's article, if that is not the one without any.
+
+    A region does if it has an article with the title and the rest has no article. So does one that has over twice the
+    prose of the rest and is marked no worse, provided that sites name their wrappers after such signs.
+    """
+    prose, zones, title_boxes, titled = Counter(), defaultdict(int), {}, set()
+    for cut in cuts:
+        text, link_chars, place = cut
+        if place.heading == 1:
+            title_boxes[place.region] = place.box
+        elif not place.heading and 2 * link_chars < len(text):
+            prose[place.region] += len(text) - link_chars
+            zones[place.region] = max(zones[place.region], place.zone)
+            if place.region in title_boxes and (title_boxes[place.region] == place.box or _is_sentence(cut)):
+                titled.add(place.region)
+    chains, may_wrap = [None, *regions], [True]
+    for outer, signs in regions:
+        may_wrap.append(may_wrap[outer] and all(sign.may_wrap for sign in signs))
+
+    def standing(region: int) -> tuple[int, bool]:
+        return zones[region], zones[region] == UNMARKED and region in titled
+
+    holders = [region for region in titled if zones[region] == ARTICLE > zones[0]] or [
+        region for region in prose if may_wrap[region] and prose[region] > 2 * prose[0] and standing(region) >= standing(0)
+    ]
+    region, found = max(holders, key=prose.get, default=0), set()
+    while region:
+        region, signs = chains[region]
+        found |= signs
+    return found
 
 
 def _close(stack: list[_Element], n_open: Counter, tag: str) -> None:
@@ -113,44 +213,26 @@ def _close(stack: list[_Element], n_open: Counter, tag: str) -> None:
         n_open[stack.pop().tag] -= 1
 
 
-def _open(stack: list[_Element], n_open: Counter, tag: str, attributes: str, position: int) -> None:
+def _open(stack: list[_Element], n_open: Counter, regions: _Regions, tag: str, markup: re.Match) -> None:
     if tag == "a":
         _close(stack, n_open, "a")
     elif tag not in _INLINE and not (n_open["svg"] or n_open["select"]):
         _close(stack, n_open, "p")
         if stack[-1].tag in _CLOSES.get(tag, _HEADINGS if tag in _NO_BOX else ()):
             _close(stack, n_open, stack[-1].tag)
-    if tag == "h1" and stack[-1].unwrapped_zone != FURNITURE:
-        _unwrap(stack)
-    parent, marks = stack[-1], _marks(tag, attributes, in_code=bool(n_open["pre"] or n_open["code"]))
-    zone = _zone(marks, marks.furniture, parent.zone)
-    unwrapped_zone = _zone(marks, marks.furniture - marks.doubtful, parent.unwrapped_zone)
-    box = parent.box if tag in _INLINE or tag in _NO_BOX else position
+    parent, marks = stack[-1], _marks(tag, markup["attributes"], in_code=bool(n_open["pre"] or n_open["code"]))
+    signs = marks.signs
+    # An article's own header holds its title, and the main part overrides whatever is around it.
+    if signs and parent.zone == ARTICLE:
+        signs = frozenset(sign for sign in signs if not (sign.may_wrap and "header" in sign.name.lower()))
+    region = 0 if marks.is_main else _region(regions, parent.region, signs)
+    box = parent.box if tag in _INLINE or tag in _NO_BOX else markup.end()
+    in_link, is_hidden = parent.in_link or marks.is_link, parent.is_hidden or marks.is_hidden
     heading = _HEADINGS.get(tag, parent.heading)
-    stack.append(_Element(tag, zone, parent.in_link or marks.is_link, heading, box, unwrapped_zone))
+    stack.append(_Element(tag, max(parent.zone, marks.zone), in_link, heading, box, region, is_hidden))
     n_open[tag] += 1
 
 
-def _unwrap(stack: list[_Element]) -> None:
-    """Some sites wrap the whole page in a form or a box named after its sidebar. The title inside gives that away."""
-    for depth in reversed(range(len(stack))):
-        if stack[depth].zone == stack[depth].unwrapped_zone:
-            break
-        stack[depth] = stack[depth]._replace(zone=stack[depth].unwrapped_zone)
-
-
-def _zone(marks: _Marks, furniture: frozenset[str], outer: int) -> int:
-    if "hidden" in furniture:
-        return FURNITURE
-    # The main part overrides whatever is around it.
-    if marks.is_main:
-        return ARTICLE if outer == ARTICLE else MAIN
-    # An article's own header holds its title.
-    if furniture and (furniture != {"header"} or outer != ARTICLE):
-        return FURNITURE
-    return max(outer, marks.zone)
-
-
 # The pages of a site repeat few start tags.
 @lru_cache(maxsize=256)
 def _marks(tag: str, attributes: str, in_code: bool) -> _Marks:
@@ -158,30 +240,30 @@ def _marks(tag: str, attributes: str, in_code: bool) -> _Marks:
         return _Marks()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hiding = values.get("aria-hidden", "").lower() == "true" or _HIDING_STYLE.search(values.get("style", "").lower())
-    if hiding or "hidden" in values:
-        return _Marks(furniture=frozenset(["hidden"]))
+    if hiding or "hidden" in values or tag in _CONTROLS:
+        return _Marks(is_hidden=True)
     # Classes in code are for syntax colours, and a heading's id repeats its words.
     if in_code and tag in _INLINE:
         values.pop("class", None)
     if tag in _HEADINGS:
         values.pop("id", None)
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    words = {word for name in names for word in _name_words(name)}
-    zone = UNMARKED
+    is_main, zone = "main" in (tag, values.get("role", "").lower()), UNMARKED
     if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
         zone = ARTICLE
-    elif any(_MAIN_NAME.fullmatch(name.lower()) for name in names):
+    elif is_main or any(_MAIN_NAME.fullmatch(name.lower()) for name in names):
         zone = MAIN
-    return _Marks(
-        zone,
-        furniture=_FURNITURE_WORDS & words | _FURNITURE_TAGS & {tag},
-        doubtful=frozenset(["form", "sidebar"] if words & _LAYOUT_WORDS else ["form"]),
-        is_main="main" in (tag, values.get("role", "").lower()),
-        is_link=tag == "a" and "href" in values,
-    )
+    signs = {sign for name in names if (sign := _sign(name))}
+    if tag in _FURNITURE_TAGS:
+        signs.add(_Sign(f"<{tag}>", FURNITURE, may_wrap=tag in ("form", "header")))
+    return _Marks(zone, frozenset(signs), is_main=is_main, is_link=tag == "a" and "href" in values)
 
 
-def _name_words(name: str) -> list[str]:
-    """The words of a name like 'cookieBanner' or 'side-bar', singly and in pairs; none if it describes the content."""
+def _sign(name: str) -> _Sign | None:
+    """What a name like 'cookieBanner' or 'side-bar' hints at, by its words singly and in pairs."""
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return [] if _DESCRIBING_NAME.search("-".join(words)) else [*words, *map("".join, pairwise(words))]
+    telling = _FURNITURE_WORDS.intersection([*words, *map("".join, pairwise(words))])
+    if not telling or _DESCRIBING_NAME.search("-".join(words)):
+        return None
+    is_plain = telling & _SURE_WORDS or all(word in telling or word in _PLAIN_WORDS for word in words)
+    return _Sign(name, FURNITURE if is_plain else WEAK_HINT, may_wrap=telling <= _LAYOUT_WORDS or not is_plain)
