@@ -4,17 +4,17 @@
    it, so a phrase that a whole benchmark shares proves little.
 2. A window has as many shingles as an item. Those that belong to some item of that size vote, by weight, on its 64-bit
    SimHash (Charikar, 2002). A window with too few of them to reach the threshold needs no fingerprint.
-3. A window and an item that reach the threshold share one of the rarest shingles of each, so a join on those finds all
-   such pairs (prefix filtering; Chaudhuri and others, 2006). If a ``radius`` is given, blocks of the fingerprints are
-   joined instead: two that differ in at most ``radius`` bits differ in at most ``radius // blocks`` bits of some block
-   (multi-index hashing; Norouzi and others, 2012).
+3. Blocks of the fingerprints are joined: two that differ in at most ``radius`` bits differ in at most ``radius // blocks``
+   bits of some block, so no such pair is missed (multi-index hashing; Norouzi and others, 2012). Without a radius, the
+   rarest shingles are joined instead, which misses no window at all (prefix filtering; Chaudhuri and others, 2006).
 4. The exact weighted Jaccard similarity of the window's and the item's shingles decides.
 
 A document may hold only part of an item, as when its other lines were removed as repeats. So every short passage of an
-item is searched for as an item of its own. Where that is a phrase of many items, a passage twice as long is taken
-instead. Equal texts and passages are searched for once, whichever items hold them.
+item is searched for as an item of its own. Where that is a phrase of many items, its match is marked as doubtful,
+and a passage twice as long is searched for too. Equal texts and passages are searched for once.
 """
 
+from collections.abc import Collection
 from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
@@ -29,12 +29,14 @@ from aislewright.operators.url_screen import screened
 
 # Tables made from the benchmark are broadcast up to this many shingles or index rows, and joined with salt beyond it.
 BROADCAST_ROWS = 1_000_000
+# Why a match may prove nothing: it is a short phrase of many items, or an item shorter than a shingle.
+DOUBTS = ("shared_phrase", "short_item")
 
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 _BLOCKS = len(_BLOCK_EDGES) - 1
 _APART = "fingerprint ^ item_fingerprint"
-# On average per shingle, for a short passage to count on its own. One that three different texts have weighs less.
-_LEAST_PASSAGE_WEIGHT = 0.5
+# A short passage whose shingles weigh less on average is a shared phrase, as is one that three different texts have.
+_PHRASE_WEIGHT = 0.5
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _VOTES = """transform(
     sort_array(collect_list(struct(position, shingle, weight))),
@@ -46,19 +48,20 @@ def benchmark_matches(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int | None = None,
+    radius: int | None = 14,
     passage_words: int | None = 10,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Return the best window of each document for each item of ``benchmark`` (item_id, text) that it holds.
 
-    The columns are doc_id, item_id, similarity, distance (of the fingerprints), start_word, and the document's id and
-    version. A window matches if its similarity is at least ``threshold``; of equal ones the first counts. Case,
-    punctuation and spacing make no difference. A ``radius`` limits the distance too, and so loses a few matches.
+    The columns are doc_id, item_id, is_whole, doubt, similarity, distance (of the fingerprints), start_word, and the
+    document's id and version. A window matches if its distance is at most ``radius`` and its similarity at least
+    ``threshold``; of equal ones the first counts. Case, punctuation and spacing make no difference. The default radius
+    finds over 95 percent of the windows just above the threshold, and None finds all.
 
-    Any ``passage_words`` of an item count too, unless they are a phrase that many different items share; twice as many
-    words count however many share them. Such a match is shown only if the whole item has none, and ``is_whole`` tells
-    the two apart. A text under several ids weighs as one, and is reported for each id.
+    Any ``passage_words`` of an item match too; such a match is shown only if the whole item has none. A text under
+    several ids weighs as one, and is reported for each id. No match is hidden, but ``doubt`` is one of the ``DOUBTS``
+    if it may prove nothing. A shared phrase is reported once, for the least of its items.
 
     Null and wordless texts match nothing. An item shorter than a shingle matches wherever all its words stand in a
     row. Long texts are searched whole. Repeated rows of either table count once, and null ids are carried along.
@@ -74,7 +77,8 @@ def benchmark_matches(
     texts = _words(benchmark.select("item_id", "text"))
     shorter = texts.selectExpr("size(words) AS n").where(f"n < {shingle_words}").selectExpr("collect_set(n)").first()[0]
     held = written(_texts_and_passages(written(_weighted_item_shingles(texts, shingle_words)), sizes))
-    holders = written(held.select("item", "item_id").distinct())
+    named = add(held, own_id="IF(doubt = 'shared_phrase', NULL, item_id)")
+    holders = written(grouped(named, ["item", "own_id"], item_id="min(item_id)").drop("own_id"))
     items = written(_items(held.drop("item_id").distinct(), threshold))
     item_shingles = held.selectExpr("size", "inline(votes)")
     n_shingles = item_shingles.count()
@@ -101,34 +105,52 @@ def benchmark_matches(
         near = near.where(f"bit_count({_APART}) <= radius AND array_position({found_by}, true) = block + 1")
     pairs = joined(near.select(*windows.columns, "item"), items.drop("size", "item_prefix"), ["item"], n_shingles)
     verified = add_once(pairs, similarity=_similarity()).where(f"similarity >= {threshold}")
-    best = f"max(struct(is_whole, similarity, -start AS earliness, bit_count({_APART}) AS distance))"
+    merits = f"doubt IS NULL, is_whole, similarity, -start AS earliness, bit_count({_APART}) AS distance, doubt"
+    best = f"max(struct({merits}))"
     found = joined(written(grouped(verified, ["doc_id", "item", *KEY], best=best)), holders, ["item"], holders.count())
-    return grouped(found, ["doc_id", "item_id", *KEY], best="max(best)").selectExpr(
-        "doc_id", "item_id", "best.is_whole", "best.similarity", "best.distance", "-best.earliness AS start_word", *KEY
-    )
+    shown = (f"best.{name}" for name in ("is_whole", "doubt", "similarity", "distance"))
+    matches = grouped(found, ["doc_id", "item_id", *KEY], best="max(best)")
+    return matches.selectExpr("doc_id", "item_id", *shown, "-best.earliness AS start_word", *KEY)
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """Return for each row of ``docs``: doc_id, contaminated, n_items and the greatest similarity, 0 without a match.
+def contamination_report(
+    docs: DataFrame, benchmark: DataFrame, count: Collection[str] = (), **settings: float | None
+) -> DataFrame:
+    """Return for each row of ``docs``: doc_id, contaminated, n_items, their greatest similarity or 0, and n_doubtful.
 
-    ``settings`` and the rules for odd rows are those of ``benchmark_matches``.
+    Doubtful matches go to the last column, unless their doubt is among those to ``count``. ``settings`` and the rules
+    for odd rows are those of ``benchmark_matches``.
     """
-    found = grouped(benchmark_matches(docs, benchmark, **settings), KEY, n_items="count(*)", best="max(similarity)")
-    return (
-        docs.selectExpr("doc_id", *KEY_COLUMNS)
-        .join(written(found), KEY, "left")
-        .selectExpr(
-            "doc_id", "best IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "nvl(best, 0) AS similarity"
-        )
+    found = grouped(
+        add(benchmark_matches(docs, benchmark, **settings), counts=_counts(count)),
+        KEY,
+        n_items="count_if(counts)",
+        similarity="max(similarity) FILTER (WHERE counts)",
+        n_doubtful="count_if(NOT counts)",
     )
+    figures = (f"nvl({name}, 0) AS {name}" for name in ("n_items", "similarity", "n_doubtful"))
+    judged = docs.selectExpr("doc_id", *KEY_COLUMNS).join(written(found), KEY, "left")
+    return judged.selectExpr("doc_id", "similarity IS NOT NULL AS contaminated", *figures)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The rows of ``docs`` that have no ``benchmark_matches``, with all their columns."""
-    contaminated = written(benchmark_matches(docs, benchmark, **settings).select(KEY))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, count: Collection[str] = (), **settings: float | None
+) -> DataFrame:
+    """The rows of ``docs`` that ``contamination_report`` clears, with all their columns, whatever their names.
+
+    Null and wordless texts stay, long ones are searched whole, and repeated rows stay or go together. If the benchmark
+    is empty all rows stay, and an empty table gives none.
+    """
+    contaminated = written(benchmark_matches(docs, benchmark, **settings).where(_counts(count)).select(KEY))
     return without_keys(keyed(docs), contaminated, KEY, contaminated.count()).select("row.*")
 
 
+def _counts(doubts: Collection[str]) -> str:
+    if not set(doubts) <= set(DOUBTS):
+        raise ValueError(f"only these doubts can be counted: {DOUBTS}")
+    return " OR ".join(["doubt IS NULL", *(f"doubt = {quoted(doubt)}" for doubt in doubts)])
+
+
 def _words(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``words``, and leave out the texts that have none."""
     words = add_once(texts, words=f"array_remove(split(lower(text), {quoted(_SEPARATORS)}), '')")
@@ -148,7 +170,7 @@ def _shingles(texts: DataFrame, *lengths: int) -> DataFrame:
 
 
 def _weighted_item_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    texts = add(texts, wording="xxhash64(words)").distinct()
+    texts = add(texts, wording="xxhash64(words)", is_short=f"size(words) < {shingle_words}").distinct()
     shingles = written(_shingles(texts, shingle_words).withColumnRenamed("n_shingles", "size"))
     weights = grouped(shingles, ["shingle"], weight="1 / (1 + ln(count(DISTINCT wording)))")
     return lookup(shingles, weights, ["shingle"], spread_by="item_id, wording")
@@ -156,15 +178,15 @@ def _weighted_item_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _texts_and_passages(item_shingles: DataFrame, passage_sizes: list[int] | None) -> DataFrame:
     """What is searched for on behalf of each item_id. Rows with equal ``votes`` have the same ``item``."""
-    runs = add(grouped(item_shingles, ["item_id", "wording"], votes=_VOTES), first="0", is_whole="true")
+    runs = grouped(item_shingles, ["item_id", "wording"], votes=_VOTES, doubt="IF(any(is_short), 'short_item', NULL)")
+    runs = add(runs, first="0", is_whole="true")
     if passage_sizes:
         short, long = (_passages(item_shingles, size) for size in passage_sizes)
-        opening = _total(f"slice(votes.weight, 1, {passage_sizes[0]})")
-        is_telling = f"{opening} >= {_LEAST_PASSAGE_WEIGHT} * {passage_sizes[0]}"
-        runs = union([runs, short.where(is_telling), long.where(f"NOT ({is_telling})")])
-    return runs.selectExpr(
-        "item_id", "xxhash64(is_whole, votes.shingle) AS item", "size(votes) AS size", "is_whole", "votes"
-    )
+        is_shared = f"{_total(f'slice(votes.weight, 1, {passage_sizes[0]})')} < {_PHRASE_WEIGHT} * {passage_sizes[0]}"
+        short = add(short, doubt=f"IF({is_shared}, 'shared_phrase', NULL)")
+        runs = union([runs, short, add(long.where(is_shared), doubt="NULL")])
+    item = "xxhash64(is_whole, votes.shingle) AS item"
+    return runs.selectExpr("item_id", item, "size(votes) AS size", "is_whole", "doubt", "votes")
 
 
 def _passages(item_shingles: DataFrame, size: int) -> DataFrame:
@@ -207,17 +229,20 @@ def _block_index(items: DataFrame, radius: int) -> DataFrame:
 def _windows(votes: DataFrame, threshold: float) -> DataFrame:
     """The windows that may reach the threshold, each with its ``votes`` and its number of other shingles.
 
-    Only windows that start at a vote are needed: moving one forward to its first vote loses none.
+    Only windows that start at a vote are needed: moving one forward to its first vote loses none. Votes are gathered
+    in overlapping stretches of two windows, so no row grows with its document.
     """
-    keys = ["doc_id", *KEY, "n_shingles", "size"]
-    voters = grouped(votes, keys, voters="sort_array(collect_set(struct(position, shingle, weight)))")
+    stretches = votes.selectExpr("*", "explode(sequence(greatest(position DIV size - 1, 0), position DIV size)) stretch")
+    keys = ["doc_id", *KEY, "n_shingles", "size", "stretch"]
+    voters = grouped(stretches, keys, voters="sort_array(collect_set(struct(position, shingle, weight)))")
     return sql(
         f"""
         SELECT doc_id, id, version, size, start, votes, least(size, n_shingles) - size(votes) AS n_others
         FROM (
             SELECT *, filter(slice(voters, n + 1, size), vote -> vote.position < start + size) AS votes
             FROM @voters LATERAL VIEW posexplode(voters.position) AS n, start
-            WHERE get(voters, n + CAST(ceil({threshold} * least(size, n_shingles)) AS INT) - 1).position < start + size)
+            WHERE start DIV size = stretch
+                AND get(voters, n + INT(ceil({threshold} * least(size, n_shingles))) - 1).position < start + size)
         """,
         voters=voters,
     )

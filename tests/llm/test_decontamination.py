@@ -78,7 +78,7 @@ def edited_quotes():
 
 
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_every_window_that_reaches_the_threshold_is_found(spread_out, broadcast_rows):
+def test_without_a_radius_every_window_that_reaches_the_threshold_is_found(spread_out, broadcast_rows):
     rng, (rows, items) = random.Random(1), edited_quotes()
     alike = [f"which of the following is true {prose(rng, rng.choice([9, 50]), 3)}" for _ in range(12)]
     items += enumerate(alike, 400)
@@ -86,17 +86,52 @@ def test_every_window_that_reaches_the_threshold_is_found(spread_out, broadcast_
     expected = ordered(best_windows(rows, items, radius=64))
     assert len(list(best_windows(rows, items, radius=14))) < len(expected)
     tables = documents(spread_out, rows), documents(spread_out, items, ITEMS)
-    found = benchmark_matches(*tables, passage_words=None, broadcast_rows=broadcast_rows)
+    found = benchmark_matches(*tables, radius=None, passage_words=None, broadcast_rows=broadcast_rows)
     assert tuples_of(found, "doc_id", "item_id", "similarity", "start_word") == expected
 
 
-def test_part_of_an_item_counts_unless_many_items_share_it(spark):
+def test_the_hamming_blocks_find_nearly_all_items_and_passages(spark):
+    rng, (rows, items) = random.Random(2), edited_quotes()
+    for number in range(100, 200):
+        words, start = rng.choice(items[80:])[1].split(), rng.randrange(30)
+        rows.append((number, f"{prose(rng, 5)} {edited(rng, ' '.join(words[start : start + 20]), number % 3)} the end"))
+    expected, owns = {}, [(doc_id, shingles_of(text)) for doc_id, text in rows]
+    for item_id, whole in ((item_id, shingles_of(text)) for item_id, text in items):
+        for doc_id, own in (pair for pair in owns if set(pair[1]) & set(whole)):
+            for wanted in map(set, [*(whole[at : at + 6] for at in range(len(whole) - 5)), whole]):
+                windows = (set(own[at : at + len(wanted)]) for at in range(max(len(own) - len(wanted) + 1, 1)))
+                if any(len(wanted & window) >= 0.8 * len(wanted | window) for window in windows):
+                    expected[doc_id, item_id] = len(wanted) == len(whole)
+    found = benchmark_matches(documents(spark, rows), documents(spark, items, ITEMS))
+    found = {(doc_id, item_id): is_whole for doc_id, item_id, is_whole in tuples_of(found, "doc_id", "item_id", "is_whole")}
+    assert found.keys() <= expected.keys() and len(expected) > sum(expected.values()) + 50
+    assert len(found) >= 0.99 * len(expected) and sum(found.values()) >= 0.95 * sum(expected.values())
+
+
+def test_a_document_that_holds_a_whole_benchmark_is_gathered_in_small_stretches(spark):
+    items = [(n, clean_prose(n, 20 + n % 3)) for n in range(2000)]
+    page = documents(spark, [(1, "\n".join(text for _, text in items))])
+    assert tuples_of(contamination_report(page, documents(spark, items, ITEMS)), "n_items") == [(2000,)]
+
+
+def test_part_of_an_item_matches_and_is_doubtful_if_many_items_share_it(spark):
     instruction, words = clean_prose(0, 15), clean_prose(1, 50).split()
     items = [(n, f"{instruction} {clean_prose(n, 50)}") for n in (1, 2, 3)]
     quotes = [items[0][1], " ".join(words[20:30]), " ".join(words[20:29]), instruction]
     docs = documents(spark, [(n, f"before this {quote} and after") for n, quote in enumerate(quotes)])
     found = benchmark_matches(docs, documents(spark, items, ITEMS))
-    assert tuples_of(found, "doc_id", "item_id", "is_whole", "start_word") == [(0, 1, True, 2), (1, 1, False, 2)]
+    assert tuples_of(found, "doc_id", "item_id", "is_whole", "start_word", "doubt") == [
+        (0, 1, True, 2, None),
+        (1, 1, False, 2, None),
+        (3, 1, False, 2, "shared_phrase"),
+    ]
+
+
+def test_the_caller_decides_which_doubts_count(spark):
+    phrase = clean_prose(0, 12)
+    items = documents(spark, [(0, "A"), *((n, f"{phrase} {clean_prose(n)}") for n in (1, 2, 3))], ITEMS)
+    report = contamination_report(documents(spark, [(1, "a word"), (2, phrase)]), items, count=["shared_phrase"])
+    assert tuples_of(report, "doc_id", "contaminated", "n_doubtful") == [(1, False, 1), (2, True, 0)]
 
 
 def test_an_item_under_three_ids_is_found_as_under_one(spark):
