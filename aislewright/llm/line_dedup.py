@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import add_once, grouped
 from aislewright.llm.documents import KEY, KEY_COLUMNS, column, keyed, keyed_once
+from aislewright.llm.quality import drop_low_quality
 from aislewright.llm.set_join import SETS_PER_CHUNK, similar_sets
 from aislewright.llm.steps import written
 from aislewright.llm.token_sets import ranked_sets
@@ -33,18 +34,22 @@ def line_report(docs: DataFrame, percent: int = 80, sets_per_chunk: int = SETS_P
     )
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, policy: int | None = None) -> DataFrame:
     """``docs`` with all their columns and the texts of ``line_report``. A document that loses all its words goes.
 
-    Of repeated rows one stays. A column ``n_chars`` is brought up to date where the text has changed.
+    Given the version of a quality ``policy``, remnants go too: documents that have lost ``percent`` percent of their
+    text, and so were near copies of earlier ones, and changed texts that fail the policy. Of repeated rows one stays. A
+    column ``n_chars`` is brought up to date where the text has changed.
     """
+    is_changed = "size(removed) > 0"
+    left = _cleaned(keyed_once(docs), _removals(docs, percent, SETS_PER_CHUNK)).drop("lines")
+    left = left.where(rf"NOT {is_changed} OR text RLIKE '\\S'")
+    if policy is not None:
+        left = left.where(f"NOT {is_changed} OR 100L * octet_length(text) > {100 - percent}L * octet_length(row.text)")
+        left = drop_low_quality(left, policy, among=is_changed)
     n_chars = f"CAST(length(text) AS {dict(docs.dtypes).get('n_chars')})"
-    changed = {"text": "text", "n_chars": f"IF(size(removed) > 0, {n_chars}, row.n_chars)"}
-    return (
-        _cleaned(keyed_once(docs), _removals(docs, percent, SETS_PER_CHUNK))
-        .where(r"size(removed) = 0 OR text RLIKE '\\S'")
-        .selectExpr(*(f"{changed.get(name, f'row.{column(name)}')} AS {column(name)}" for name in docs.columns))
-    )
+    values = {"text": "text", "n_chars": f"IF({is_changed}, {n_chars}, row.n_chars)"}
+    return left.selectExpr(*(f"{values.get(name, f'row.{column(name)}')} AS {column(name)}" for name in docs.columns))
 
 
 def _cleaned(rows: DataFrame, removals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import add_once, aliased, listed, sql
+from aislewright.frames import add, add_once, aliased, listed, sql
 from aislewright.functions.expressions import let, names_where, quoted
 
 # When a text fails each rule. A rule's bit is its place here, so new rules go at the end.
@@ -51,7 +51,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     A null text counts as empty and fails ``too_short``. Long texts are measured whole. Rows are judged on their own,
     so null ids and repeated rows need no rule. Further columns are ignored, and an empty table gives no rows.
     """
-    return _with_ledger(docs.select("doc_id", "text")).selectExpr("row.doc_id", "* EXCEPT (row)")
+    return _with_ledger(docs.select("doc_id", "text")).selectExpr("row.doc_id", "* EXCEPT (row, is_measured)")
 
 
 def apply_policy(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
@@ -61,9 +61,13 @@ def apply_policy(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
     return ledger.drop("kept", "failed_rules", "policy_version").selectExpr("*", *added)
 
 
-def drop_low_quality(docs: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
-    """The rows of ``docs`` that the policy keeps, with all their columns."""
-    return _with_ledger(docs).where(f"NOT {fails(POLICIES[version])}").select("row.*")
+def drop_low_quality(docs: DataFrame, version: int = LATEST_POLICY, among: str = "true") -> DataFrame:
+    """The rows of ``docs`` that the policy keeps, with all their columns, whatever their names.
+
+    Only the rows that meet the condition ``among`` are measured, and all others stay. Null and empty texts go, long
+    ones are measured whole, repeated rows are judged each on its own, and an empty table gives no rows.
+    """
+    return _with_ledger(docs, among).where(f"NOT (is_measured AND {fails(POLICIES[version])})").select("row.*")
 
 
 def rule_ablations(ledger: DataFrame) -> DataFrame:
@@ -102,9 +106,10 @@ def fails(rules: Iterable[str]) -> str:
     return f"(failure_bits & {rule_mask(rules)} <> 0)"
 
 
-def _with_ledger(docs: DataFrame) -> DataFrame:
+def _with_ledger(docs: DataFrame, among: str = "true") -> DataFrame:
     """Return each row as the struct ``row``, with its measurements and failure bits."""
-    texts = docs.selectExpr("struct(*) AS row", "nvl(text, '') AS text")
+    texts = docs.selectExpr("struct(*) AS row", f"({among}) IS TRUE AS is_measured")
+    texts = add(texts, text="IF(is_measured, nvl(row.text, ''), '')")
     parts = add_once(
         texts,
         words=r"array_remove(split(text, '\\s+'), '')",
@@ -123,7 +128,7 @@ def _with_ledger(docs: DataFrame) -> DataFrame:
     }
     measured = add_once(parts, **{name: f"CAST({value} AS BIGINT)" for name, value in measurements.items()})
     bits = " + ".join(f"IF({condition}, {rule_mask([rule])}L, 0L)" for rule, condition in RULES.items())
-    return measured.selectExpr("row", *measurements, f"{bits} AS failure_bits")
+    return measured.selectExpr("row", "is_measured", *measurements, f"{bits} AS failure_bits")
 
 
 def _count_of(characters: str) -> str:
