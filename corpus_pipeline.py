@@ -11,7 +11,7 @@ from aislewright.llm.decontamination import drop_contaminated
 from aislewright.llm.jaccard_join import drop_near_duplicates
 from aislewright.llm.line_dedup import drop_repeated_lines
 from aislewright.llm.packing import pack_documents
-from aislewright.llm.quality import drop_low_quality
+from aislewright.llm.quality import LATEST_POLICY, drop_low_quality
 from aislewright.llm.queries import default_tokenizer, read_table
 from aislewright.llm.stages import run_stages
 from aislewright.sources.scratch import scratch_path
@@ -23,8 +23,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, documents that lose all their words, and repeats of a row."""
-    return drop_repeated_lines(docs, percent=80)
+    """Remove lines that nearly repeat an earlier one, documents of which only a remnant is left, and repeated rows."""
+    return drop_repeated_lines(docs, percent=80, policy=LATEST_POLICY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
