@@ -6,14 +6,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from aislewright.llm import quality
-from aislewright.llm.decontamination import drop_contaminated
+from aislewright.llm.chat import FORMATS, format_conversations
+from aislewright.llm.decontamination import DOUBTS, drop_contaminated
 from aislewright.llm.jaccard_join import drop_near_duplicates
 from aislewright.llm.language import identify_languages, learn_languages
 from aislewright.llm.line_dedup import drop_repeated_lines
 from aislewright.llm.main_text import extract_main_text
+from aislewright.llm.manifest import read_manifest, verify_documents, write_manifest
 from aislewright.llm.packing import pack_documents, training_sequences
 from aislewright.llm.queries import default_tokenizer
 from aislewright.llm.repeats import remove_repeats, repeat_groups
+from aislewright.llm.search import ranked_search, read_index, write_index
 from aislewright.llm.secret_scan import find_secrets
 from aislewright.llm.sharding import assign_shards, shard_names, write_shards
 from aislewright.llm.steps import written
@@ -57,6 +60,7 @@ def _parser() -> ArgumentParser:
     option("--max-owners", type=int, help="a value that more owners hold is an example")
     option = command("lines", drop_repeated_lines, "remove lines that nearly repeat an earlier one")
     option("--percent", type=int, help="least Jaccard similarity of two lines")
+    option("--policy", type=int, choices=quality.POLICIES, help="drop remnants, and changed texts that fail this policy")
     option = command("near-duplicates", drop_near_duplicates, "keep the first document of each group of near copies")
     option("--shingle-words", type=int, help="words in a shingle")
     option("--percent", type=int, help="least Jaccard similarity of two documents")
@@ -66,12 +70,23 @@ def _parser() -> ArgumentParser:
     option("--min-bytes", type=int, help="length of the shortest passage")
     option = command("decontaminate", _decontaminated, "drop the documents that hold a benchmark item")
     option("--benchmark", required=True, help="table with item_id and text")
+    option("--count", nargs="+", choices=DOUBTS, help="doubtful matches that count as leaks too")
     option = command("pack", _sequences, "tokenize documents and pack them into padded sequences")
     option("--tokenizer", help="vocabulary file; by default word_bpe_49k.json in TOKENIZER_DIR")
     option("--window", type=int, help="tokens in a sequence")
     option = command("shard", _placed, "write rows to one subfolder per shard", write_shards)
     option("--shards", type=int, required=True, help="number of shards")
     option("--keys", nargs="+", help="columns that decide a row's shard")
+    command("manifest", _as_given, "write the Merkle manifest of a dataset", write_manifest)
+    option = command("verify", _verified, "hold each document against a manifest")
+    option("--manifest", required=True, help="folder of the manifest")
+    option = command("chat", _formatted, "format conversations, with a mask over what is to be learnt")
+    option("--format", dest="name", choices=FORMATS, default="instruct", help="the template")
+    option("--learn-end", action="store_true", help="put the end mark of each answer under the mask")
+    command("index", _as_given, "write the search index of the documents", write_index)
+    option = command("search", _ranked, "rank the indexed documents for each item of the input")
+    option("--index", required=True, help="folder of the index")
+    option("-k", type=int, help="documents per item")
     return parser
 
 
@@ -88,8 +103,8 @@ def _languages(docs: DataFrame, labelled: str | None = None) -> DataFrame:
     return identify_languages(docs, learn_languages(docs.sparkSession.read.parquet(labelled) if labelled else docs))
 
 
-def _decontaminated(docs: DataFrame, benchmark: str) -> DataFrame:
-    return drop_contaminated(docs, docs.sparkSession.read.parquet(benchmark))
+def _decontaminated(docs: DataFrame, benchmark: str, **count: Sequence[str]) -> DataFrame:
+    return drop_contaminated(docs, docs.sparkSession.read.parquet(benchmark), **count)
 
 
 def _sequences(docs: DataFrame, tokenizer: str | None = None, **size: int) -> DataFrame:
@@ -98,3 +113,19 @@ def _sequences(docs: DataFrame, tokenizer: str | None = None, **size: int) -> Da
 
 def _placed(rows: DataFrame, shards: int, **keys: Sequence[str]) -> DataFrame:
     return assign_shards(rows, shard_names(shards), **keys)
+
+
+def _as_given(docs: DataFrame) -> DataFrame:
+    return docs
+
+
+def _verified(docs: DataFrame, manifest: str) -> DataFrame:
+    return verify_documents(read_manifest(docs.sparkSession, manifest), docs)
+
+
+def _formatted(turns: DataFrame, name: str, learn_end: bool) -> DataFrame:
+    return format_conversations(turns, FORMATS[name], learn_end=learn_end)
+
+
+def _ranked(items: DataFrame, index: str, **k: int) -> DataFrame:
+    return ranked_search(read_index(items.sparkSession, index), items, **k)

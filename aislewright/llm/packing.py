@@ -46,7 +46,10 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join packed pieces into (sequence_id, ids, n_tokens, boundaries): ids padded to ``window``, and piece offsets."""
+    """Join packed pieces into (sequence_id, ids, n_tokens, boundaries): ids padded to ``window``, and piece offsets.
+
+    ``pack_documents`` has settled all odd rows. Further columns are ignored, and no pieces give no sequences.
+    """
     padding = f"X'{pad_id.to_bytes(4, 'little').hex()}'"
     joined = grouped(pieces, ["sequence_id"], parts="sort_array(collect_list(struct(offset, ids)))", n="sum(length)")
     return joined.selectExpr(

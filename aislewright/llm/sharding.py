@@ -77,7 +77,8 @@ def shard_moves(
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
     """Write placed rows to a new folder with one subfolder per shard, and return (shard, n_rows) as read back.
 
-    Spark splits a large shard over several tasks and files.
+    Spark splits a large shard over several tasks and files. Every row is written as it is, with nulls, repeats and all
+    its columns. An empty table gives a folder without shards, and no rows.
     """
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
     return grouped(placed.sparkSession.read.schema(placed.schema).parquet(path), ["shard"], n_rows="count(*)")

@@ -60,6 +60,18 @@ def test_reports_and_cuts(run, table):
     assert tuples_of(run("repeat-groups", "docs"), "doc_id", "length") == [(1, len(shared)), (2, len(shared))]
 
 
+def test_manifests_indexes_and_conversations(run, table, tmp_path):
+    table("docs", "doc_id BIGINT, source STRING, lang STRING, n_chars BIGINT, text STRING", [(1, "a", "en", 3, "saw")])
+    table("items", "item_id BIGINT, text STRING", [(7, "A saw")])
+    # The turn is made up for the test.
+    table("turns", "conv_id BIGINT, turn BIGINT, role STRING, text STRING", [(1, 0, "user", "Hi")])
+    for command in ("manifest", "index"):
+        main([command, str(tmp_path / "docs"), str(tmp_path / command)])
+    assert tuples_of(run("verify", "docs", "--manifest", str(tmp_path / "manifest")), "verified") == [(True,)]
+    assert tuples_of(run("search", "items", "--index", str(tmp_path / "index")), "item_id", "doc_id") == [(7, 1)]
+    assert tuples_of(run("chat", "turns"), "text") == [("<s>[INST] Hi [/INST]",)]
+
+
 def test_an_existing_output_is_refused_before_any_work(run, tmp_path, capsys):
     (tmp_path / "lines").mkdir()
     with pytest.raises(SystemExit):

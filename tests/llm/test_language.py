@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,6 +55,16 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     assert all(0.5 < score <= 1 for _, _, score in found[:4]) and not any(score for _, _, score in found[4:])
 
 
+def test_winners_and_scores_equal_brute_force(spark):
+    references = {f"l{n}": f"{clean_prose(n, 200)[:899]}a" for n in range(3)}
+    rows = [(n, f"{clean_prose(n % 4, n % 7 + 1)} {clean_prose(n + 9, 4)}") for n in range(40)]
+    found = tuples_of(identify_languages(documents(spark, rows), references), "doc_id", "lang_pred", "score")
+    for (_, text), (_, winner, score) in zip(rows, found, strict=True):
+        phrases = {lang: greedy_phrases(reference, text) for lang, reference in references.items()}
+        assert winner == min(phrases, key=phrases.get)
+        assert score == pytest.approx(1 / sum(2 ** (phrases[winner] - n) for n in phrases.values()))
+
+
 def test_ties_go_to_the_first_name(spark):
     found = identify_languages(documents(spark, [(1, "abc")]), {"y": "abc", "x": "abc"})
     assert tuples_of(found, "lang_pred", "score") == [("x", 0.5)]

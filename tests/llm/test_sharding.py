@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -16,6 +17,14 @@ def test_shards_own_equal_shares_whatever_their_order():
     assert table == fill_table(SHARDS[::-1] + SHARDS, 1009)
 
 
+def test_the_table_equals_plain_turns_over_whole_preference_lists():
+    digests, owners = [sha256(name.encode()).hexdigest() for name in SHARDS], {}
+    wishes = [[(int(own[:16], 16) + n * (int(own[16:32], 16) % 100 + 1)) % 101 for n in range(101)] for own in digests]
+    for turn in range(101):
+        owners[next(slot for slot in wishes[turn % 10] if slot not in owners)] = SHARDS[turn % 10]
+    assert fill_table(SHARDS, 101) == [owners[slot] for slot in range(101)]
+
+
 @pytest.mark.parametrize(("shards", "slots"), [([], 7), (SHARDS, 7), (SHARDS, 1000), (["a/b"], 7), (["a"], 2**31 - 1)])
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
@@ -43,8 +52,9 @@ def test_copies_of_one_text_are_spread_and_written(spark, tmp_path):
     assert list(sizes) == SHARDS and sum(sizes.values()) == 5000 and max(sizes.values()) < 600
 
 
-def test_an_empty_table_has_no_placements(spark):
-    assert assign_shards(documents(spark, []), SHARDS).isEmpty()
+def test_an_empty_table_has_no_placements(spark, tmp_path):
+    placed = assign_shards(documents(spark, []), SHARDS)
+    assert placed.isEmpty() and write_shards(placed, str(tmp_path / "shards")).isEmpty()
 
 
 def test_the_query_places_every_sample(spark, samples):
