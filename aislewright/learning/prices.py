@@ -1,7 +1,8 @@
 """Estimate a product's price from its name, brand, type, material and measures.
 
-A ridge regression on log prices weighs the measures and the commonest words. Every type, brand and material, however
-many there are, then gets a correction of its own: the smoothed mean of what is still unexplained in its products.
+A ridge regression on log prices weighs the measures and the commonest words together. Every type, brand and material
+and every other word, however many there are, then gets a correction of its own: the smoothed mean of what is still
+unexplained in its products.
 """
 
 import logging
@@ -37,7 +38,8 @@ MEASURE_TRUST = 0.25
 
 # The columns that get corrections, in the order in which those are learnt.
 LABELS = ("product_type", "brand", "material")
-COMMON_TOKENS = 512
+# So many words are weighed by the regression. The others share what it leaves, which settles in a few passes.
+COMMON_TOKENS, WORD_PASSES = 512, 2
 # The number of imaginary examples that pull each weight and correction towards zero.
 PRIOR_EXAMPLES = 2.5
 # A training price this far from the median, in natural logarithms, counts half; one read in pence hardly counts.
@@ -55,10 +57,13 @@ def with_price_features(catalogue: DataFrame) -> DataFrame:
 
 def with_estimated_price(featured: DataFrame, model: Model) -> DataFrame:
     """Add ``estimated_price``, finite and above 0, to products that have their features."""
-    estimate = f"round(greatest(least(exp(prediction), {HIGHEST_PRICE}D), {LOWEST_PRICE}D), 4) AS estimated_price"
+    price = "exp(prediction + nvl(by_words, 0))"
+    estimate = f"round(greatest(least({price}, {HIGHEST_PRICE}D), {LOWEST_PRICE}D), 4) AS estimated_price"
     predicted = model.pipeline.transform(featured).select(*featured.columns, "prediction")
     for label in LABELS:
         predicted = _corrected(predicted, model.table, label)
+    own_words = model.table.where("field = 'word'").drop("field")
+    predicted = predicted.join(_word_totals(_word_rows(featured), own_words), "url", "left")
     return predicted.selectExpr(*featured.columns, estimate)
 
 
@@ -102,14 +107,40 @@ def _fit(training: DataFrame, summary: Row, common_tokens: int) -> Model:
     ridge = LinearRegression(regParam=PRIOR_EXAMPLES / summary.size, standardization=False, weightCol="weight")
     pipeline = PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(weighted))])
 
-    predicted = materialize(pipeline.transform(weighted).select("url", *LABELS, "label", "weight", "prediction"))
+    common = f"array({listed(map(quoted, vocabulary))})"
+    predicted = pipeline.transform(weighted).withColumn("tokens", F.expr(f"array_except(tokens, {common})"))
+    predicted = materialize(predicted.select("url", *LABELS, "tokens", "label", "weight", "prediction"))
     corrections = []
     unexplained = f"round(sum(weight * (label - prediction)) / (sum(weight) + {PRIOR_EXAMPLES}D), 9)"
     for label in LABELS:
         labelled = add(predicted, field=quoted(label), value=f"lower({label})").where("value IS NOT NULL")
         corrections.append(materialize(grouped(labelled, ["field", "value"], correction=unexplained)))
         predicted = _corrected(predicted, corrections[-1], label)
-    return Model(union(corrections), pipeline)
+    return Model(union([*corrections, add(_word_corrections(predicted), field="'word'")]), pipeline)
+
+
+def _word_corrections(predicted: DataFrame) -> DataFrame:
+    """All words move at once, each by its share of its products' errors, so together they never overshoot."""
+    rows = materialize(_word_rows(predicted, "weight", "label - prediction AS error"))
+    remaining = add(rows, correction="0D")
+    for passes_left in reversed(range(WORD_PASSES)):
+        moved = f"sum(weight * (error + n_words * correction)) / (sum(weight * n_words) + {PRIOR_EXAMPLES}D)"
+        corrections = materialize(grouped(remaining, ["value"], correction=f"round({moved}, 9)"))
+        if passes_left:
+            remaining = lookup(rows, corrections, ["value"], spread_by="url")
+            remaining = remaining.withColumn("error", F.expr("error - sum(correction) OVER (PARTITION BY url)"))
+    return corrections
+
+
+def _word_rows(products: DataFrame, *carried: str) -> DataFrame:
+    """One row per product and word of its ``tokens``."""
+    own = add(products, own_words="filter(tokens, token -> NOT contains(token, ':'))")
+    return own.selectExpr("url", *carried, "size(own_words) AS n_words", "explode(own_words) AS value")
+
+
+def _word_totals(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    corrected = lookup(rows, corrections, ["value"], spread_by="url", how="inner")
+    return grouped(corrected, ["url"], by_words="round(sum(correction), 9)")
 
 
 def _corrected(predicted: DataFrame, corrections: DataFrame, label: str) -> DataFrame:

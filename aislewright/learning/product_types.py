@@ -1,6 +1,7 @@
 """Predict a product's type by letting the words of its name and description vote.
 
-The model is a table of (token, type, vote), so it holds any number of types and words.
+The model is a table of (token, type, vote), so it holds any number of types and words. Every vote counts, yet no
+product is paired with every type: only a type that has one of the product's strong votes can win.
 """
 
 import logging
@@ -17,9 +18,6 @@ log = logging.getLogger(__name__)
 
 # How much a word of the name, two neighbouring words of it, and a word of the description count.
 TOKEN_WEIGHTS = {"name": 2, "pair": 0.5, "text": 1}
-# A token says something about a type only if at least this share of its products have that type. A word that all
-# types use then votes for none, so scoring never pairs every product with every type.
-MIN_SHARE = 0.05
 
 # Every product has this token. Its vote of 0 for the commonest type decides when no word is known.
 _FALLBACK = "''"
@@ -32,7 +30,7 @@ def fit_type_model(training: DataFrame) -> Model:
     votes = sql(
         f"""
         SELECT token, product_type AS voted_type, CASE {weight} END * pow(n / (total + 1), 2) AS vote
-        FROM @shares WHERE token <> {_FALLBACK} AND n >= {MIN_SHARE} * total
+        FROM @shares WHERE token <> {_FALLBACK}
         UNION ALL
         SELECT token, min_by(product_type, struct(-n, product_type)), 0D
         FROM @counts WHERE token = {_FALLBACK} GROUP BY token
@@ -45,11 +43,18 @@ def fit_type_model(training: DataFrame) -> Model:
 
 def with_predicted_type(catalogue: DataFrame, model: Model) -> DataFrame:
     """Add ``predicted_type`` to typed products: the type with the most votes, null if the model knows none."""
-    tokens = _with_token(catalogue).select("url", "token")
-    votes = lookup(tokens, model.table, ["token"], spread_by="url", how="inner")
-    scores = grouped(votes, ["url", "voted_type"], score="round(sum(vote), 9)")
-    winners = grouped(scores, ["url"], predicted_type="min_by(voted_type, struct(-score, voted_type))")
-    return catalogue.join(winners, "url", "left").select(*catalogue.columns, "predicted_type")
+    votes = add(model.table, weakness=_weakness("vote"))
+    tops = materialize(grouped(votes, ["token"], top="max(struct(vote, voted_type))"))
+    known = lookup(_with_token(catalogue).select("url", "token"), tops, ["token"], spread_by="url", how="inner")
+    # Products with the same known tokens are scored once, which matters where all of those are common.
+    known = materialize(add(known, wording="bit_xor(xxhash64(token)) OVER (PARTITION BY url)"))
+    tokens = known.drop("url").distinct()
+    ballots = tokens.select("wording", "token").join(_contenders(tokens, votes), "wording")
+    ballots = lookup(ballots, votes, ["token", "voted_type"], spread_by="wording", how="inner", costly=True)
+    scores = grouped(ballots, ["wording", "voted_type"], score="round(sum(vote), 12)")
+    winners = grouped(scores, ["wording"], predicted_type="min_by(voted_type, struct(-score, voted_type))")
+    winners = lookup(known.where(f"token = {_FALLBACK}"), materialize(winners), ["wording"], spread_by="url")
+    return catalogue.join(winners.select("url", "predicted_type"), "url", "left").select(*catalogue.columns, "predicted_type")
 
 
 def learn_types(catalogue: DataFrame, model_path: str) -> DataFrame:
@@ -77,6 +82,36 @@ def learn_types(catalogue: DataFrame, model_path: str) -> DataFrame:
     return predictions
 
 
+def _contenders(tokens: DataFrame, votes: DataFrame) -> DataFrame:
+    """The types that may win for each ``wording``.
+
+    The top vote of each token gives a score that the winner reaches at least. Votes so weak that all of them together
+    stay below a quarter of that are not fetched, and a type that trails by more than this cannot catch up.
+    """
+    strong = sql(
+        f"""
+        SELECT wording, token, slack, explode(sequence({_weakness("top.vote")}, weakest)) AS weakness
+        FROM (
+            SELECT *, {_weakness("slack / n_tokens")} AS weakest
+            FROM (
+                SELECT *, max(reached) OVER product / 4 AS slack, count(*) OVER product AS n_tokens
+                FROM (SELECT *, sum(top.vote) OVER (PARTITION BY wording, top.voted_type) AS reached FROM @tokens)
+                WINDOW product AS (PARTITION BY wording)))
+        WHERE {_weakness("top.vote")} <= weakest
+        """,
+        tokens=tokens,
+    )
+    cast = lookup(strong, votes, ["token", "weakness"], spread_by="wording", how="inner", costly=True)
+    scores = grouped(cast, ["wording", "voted_type"], score="sum(vote)", slack="max(slack)")
+    scores = add(scores, best="max(score) OVER (PARTITION BY wording)")
+    return scores.where("score + slack >= best").select("wording", "voted_type")
+
+
+def _weakness(vote: str) -> str:
+    """A vote's order of magnitude, as a key that fetches a token's strong votes without its others."""
+    return f"nvl(INT(floor(-log(4, {vote}))), 64)"
+
+
 def _with_token(catalogue: DataFrame) -> DataFrame:
     """One row per product and ``token``."""
     pairs = "array_compact(transform(name_words, (word, n) -> concat(word, ' ', get(name_words, n + 1))))"

@@ -8,6 +8,7 @@ from statistics import median
 
 import pytest
 
+from aislewright.frames import grouped
 from aislewright.learning import prices, product_types
 from aislewright.learning.spec_keys import suggest_targets
 from aislewright.operators import sketches, specs
@@ -122,11 +123,37 @@ def made_up_catalogue(spark, rows, types):
     return typed_products(products.to(frame(spark, "products", []).schema))
 
 
-def test_twenty_thousand_types_are_learnt_and_common_words_get_no_vote(spark, tmp_path):
+def test_twenty_thousand_types_are_learnt_without_pairing_products_with_types(spark, tmp_path, monkeypatch):
+    counts, find = [], product_types._contenders
+    monkeypatch.setattr(product_types, "_contenders", lambda *given: counts.append(find(*given).count()) or find(*given))
     product_types.learn_types(made_up_catalogue(spark, 40_000, 20_000), tmp_path)
     model, report = load_model(spark, tmp_path)
-    assert report["accuracy"] == 1
-    assert model.table.groupBy("token").count().where("count > 1").isEmpty()
+    assert report["accuracy"] == 1 and counts == [20_000]
+    assert model.table.where("token = 'name:acme'").count() == 20_000
+
+
+def test_types_are_learnt_from_words_that_each_have_thirty_of_them(spark, tmp_path):
+    material, form = (f"translate(STRING({n} % 30), '0123456789', 'bcdfghjklm')" for n in ("id DIV 7", "id DIV 210"))
+    name = f"concat('a', {material}, ' compression e', {form})"
+    products = spark.range(6300).selectExpr("id", "STRING(id) AS url", f"{name} AS name", f"{name} AS product_type")
+    product_types.learn_types(typed_products(products.to(frame(spark, "products", []).schema)), tmp_path)
+    assert load_model(spark, tmp_path)[1]["accuracy"] == 1
+
+
+def test_predicted_types_equal_a_count_of_all_votes(spark, data_root):
+    catalogue = typed_products(read_input(spark, f"{data_root}/sf0.1", "products"))
+    model = product_types.fit_type_model(catalogue.where("product_type IS NOT NULL AND id % 2 = 0"))
+    votes = product_types._with_token(catalogue).join(model.table, "token")
+    scores = grouped(votes, ["url", "voted_type"], score="round(sum(vote), 12)")
+    expected = grouped(scores, ["url"], winner="min_by(voted_type, struct(-score, voted_type))")
+    assert tuples_of(product_types.with_predicted_type(catalogue, model), "url", "predicted_type") == tuples_of(expected)
+
+
+def test_prices_of_five_thousand_names_are_learnt_without_any_type(spark, tmp_path):
+    catalogue = made_up_catalogue(spark, 50_000, 5_000).selectExpr("* EXCEPT (product_type)", "STRING(NULL) product_type")
+    prices.learn_prices(catalogue, tmp_path)
+    _, report = load_model(spark, tmp_path)
+    assert report["error"] < 0.4 * report["plain_guess_error"]
 
 
 def test_prices_of_five_thousand_types_are_learnt(spark, tmp_path):
