@@ -1,6 +1,7 @@
 """Build and maintain a product catalogue from a shop's fetched pages.
 
-All jobs keep what they write under --home: store, snapshots, exports, tables/NAME, quarantine/NAME and progress/NAME.
+All jobs keep what they write under --home: store, pages, snapshots, exports, tables/NAME, quarantine/NAME and
+progress/NAME.
 """
 
 import logging
@@ -11,17 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from aislewright.operators.fetches import Pages
 from aislewright.operators.saves import save_records
 from aislewright.plans import discovery, enrichment, page_intake, store_loads
+from aislewright.plans.archive_pruning import KEEP_DAYS, prune_archive
 from aislewright.plans.catalogue_run import run_catalogue
 from aislewright.plans.snapshot_export import export_products, export_records
+from aislewright.plans.store_lookups import look_up
 from aislewright.queries import all_queries
 from aislewright.session import build_session, prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
+from aislewright.sources.csv_files import read_csv_files
 from aislewright.sources.folders import CommitLog, Folder
-from aislewright.sources.inputs import both_kinds, read_input
+from aislewright.sources.inputs import ARCHIVE_PLACE, both_kinds, open_pages, read_input
 from aislewright.sources.scratch import materialize, scratch_scope
-from aislewright.sources.snapshots import read_csv_files
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 from aislewright.streaming import monitors, store_feeds
@@ -48,6 +52,10 @@ class Call:
         """An input table."""
         return read_input(self.spark, self.options.input, name)
 
+    def product_pages(self) -> Pages:
+        """The product pages, for a job that reads only the fetches that it has chosen."""
+        return open_pages(self.spark, self.options.input, "product")
+
     def stream(self, name: str) -> DataFrame:
         """The files arriving for an input."""
         return arriving(self.spark, self.options.input, name, self.options.batch_bytes)
@@ -93,13 +101,13 @@ def _scrape(call: Call) -> None:
 
 def _enrich(call: Call) -> None:
     """Extract and store the new products among the queued listing records."""
-    tables = call.table("listing_records"), call.table("product_pages")
+    tables = call.table("listing_records"), call.product_pages()
     call.keep("outcomes", enrichment.enrich_listings(*tables, *call.paths("store", "quarantine/links"), call.shop))
 
 
 def _repair(call: Call) -> None:
     """Extract the products again that were stored without a price."""
-    repaired = enrichment.repair_failed(call.table("product_pages"), *call.paths("store"), call.shop)
+    repaired = enrichment.repair_failed(call.product_pages(), *call.paths("store"), call.shop)
     print(f"repaired {repaired.count()} products")
 
 
@@ -116,6 +124,12 @@ def _load_saves(call: Call) -> None:
     print(f"wrote {store_loads.load_saves(call.table('product_saves'), *paths, call.options.mode)} rows")
 
 
+def _lookup(call: Call) -> None:
+    """Say whether the store has these products, with their name, code and price."""
+    urls = call.options.url
+    look_up(call.spark, *call.paths("store"), urls).show(len(urls), truncate=False)
+
+
 def _export(call: Call) -> None:
     """Write each run's saved records as a CSV snapshot."""
     snapshots = export_records(materialize(save_records(call.table("product_saves"))), *call.paths("snapshots"))
@@ -138,14 +152,21 @@ def _backfill(call: Call) -> None:
 
 def _load_pages(call: Call) -> None:
     """Load the JSON-lines files of fetched pages that have landed in a folder."""
-    tables = call.paths("tables/pages", "quarantine/page_lines")
+    tables = call.paths(ARCHIVE_PLACE, "quarantine/page_lines")
     (progress,) = call.paths("progress/load-pages")
     page_intake.load_page_files(call.spark, call.options.landing, *tables, progress, call.options.batch_bytes)
     page_intake.intake_report(call.spark, *tables).show()
 
 
+def _prune_pages(call: Call) -> None:
+    """Remove old, superseded fetches from the archive, and list the folders that can go once no reader uses them."""
+    pruning = prune_archive(call.spark, *call.paths(ARCHIVE_PLACE), call.options.keep_days, call.shop)
+    Table(call.spark, *call.paths("tables/pruning")).replace(pruning.verdicts)
+    print(*pruning.unused_folders, sep="\n")
+
+
 def _compact(call: Call) -> None:
-    """Rewrite a table as one load, and list the folders that can go once no reader uses them."""
+    """Fold a table's writes together, and list the folders that can go once no reader uses them."""
     (path,) = call.paths(call.options.table)
     Table(call.spark, path).compact()
     print(*CommitLog(Folder(call.spark, path)).unused_folders(), sep="\n")
@@ -206,7 +227,7 @@ def build_parser() -> ArgumentParser:
     run = command("run", _run)
     run.add_argument("--run-id", type=int, required=True, help="a new number starts a run; a used one resumes it")
     run.add_argument("--max-products", type=int, help="stop at so many new products")
-    run.add_argument("--instalments", type=int, default=1, help="store the products in so many steps")
+    run.add_argument("--instalments", type=int, help="store the products in so many steps (default: by their number)")
     command("discover", _discover)
     command("scrape", _scrape).add_argument("start", nargs="*", help="category addresses")
     command("enrich", _enrich)
@@ -214,11 +235,14 @@ def build_parser() -> ArgumentParser:
     set_up = command("set-up-store", _set_up_store)
     set_up.add_argument("--take-over", nargs="+", default=[], choices=["legacy_products", "products"])
     command("load-saves", _load_saves).add_argument("--mode", default="upsert", choices=["upsert", "insert_new"])
+    command("lookup", _lookup).add_argument("url", nargs="+", help="product addresses")
     command("export", _export)
     command("export-store", _export_store)
     command("backfill", _backfill).add_argument("--csv", help="read the CSV files in this folder, not the input table")
     load_pages = command("load-pages", _load_pages)
     load_pages.add_argument("landing", help="the folder in which the files land")
+    prune = command("prune-pages", _prune_pages)
+    prune.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="keep all fetches of the last so many days")
     command("compact", _compact).add_argument("table", help="a table under --home, such as store")
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     stream = command("stream", _stream)

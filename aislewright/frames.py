@@ -4,8 +4,9 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def sql(statement: str, **frames: DataFrame) -> DataFrame:
@@ -44,6 +45,11 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that Spark's planner knows to be empty."""
+    return spark.range(0).drop("id").limit(0).to(schema)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that Spark's planner assumes for ``frame``, without running it."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -21,9 +21,8 @@ _COLUMNS = (*_ORDER, "url", "listed_name", "listed_sku")
 
 
 def listing_places(pages: DataFrame) -> DataFrame:
-    """The products of ``listing_pages``, each with its ``place`` from 1 over all pages of its listing."""
-    counted = with_earlier(pages, ["category_url"], ["page_no"], sums={"before": "size(products)"})
-    return counted.selectExpr(*_LISTING, "before", "posexplode(products) AS (index, product)").selectExpr(
+    """Each product of some listing pages, with its ``place`` from 1 after those that its listing shows ``before``."""
+    return pages.selectExpr(*_LISTING, "before", "posexplode(products) AS (index, product)").selectExpr(
         *_LISTING,
         "before + index + 1 AS place",
         "product.link AS url",

@@ -1,16 +1,18 @@
 """Tell good fetches from refusals, and settle retries. Nothing here leaves the JVM."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewright.frames import add, listed
+from aislewright.frames import add
 from aislewright.functions.expressions import let, quoted
 from aislewright.functions.html import on_all_cores, title
-from aislewright.operators.keyed import last_per_key
+from aislewright.operators.keyed import BROADCAST_BYTES, last_per_key
 from aislewright.operators.url_screen import SCREEN_LIMIT, screened
-from aislewright.sources.scratch import materialize_measured
+from aislewright.sources.scratch import materialize_measured, materialize_sized
 
 # What gives a refusal or time-out page away: text in its title, tried in this order, or a phrase anywhere in it.
 TITLE_SIGNS = {"Access Denied": "access_denied", "403": "403", "504": "504"}
@@ -18,10 +20,21 @@ REFUSAL_PHRASE = "the request could not be satisfied"
 
 HAS_NO_CONTENT = "coalesce(html = '', true)"
 
-# The most bytes of rows that are broadcast to the scan of the pages.
-BROADCAST_BYTES = 128 * 2**20
+# Up to this many wanted urls are broadcast as 8-byte hashes, and more as a Bloom filter.
+HASHED_URLS = 1_000_000
 
-_BEST_LAST = ["array_position(array('no_content', 'blocked', 'ok'), state)", "fetched_at", "fetch_id"]
+BEST_LAST = ["array_position(array('no_content', 'blocked', 'ok'), state)", "fetched_at", "fetch_id"]
+
+
+class LoadedPages(NamedTuple):
+    """Fetches whose ``states`` are known without their HTML, and a way to open just the files ``holding`` some."""
+
+    states: DataFrame
+    holding: Callable[[DataFrame], DataFrame]
+
+
+# Jobs take their pages from the archive, or from a plain table of fetches with their ``html``.
+Pages = LoadedPages | DataFrame
 
 
 def with_state(fetches: DataFrame) -> DataFrame:
@@ -53,44 +66,77 @@ def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataF
     return last_per_key(
         fetches.drop("html", "block_reason"),
         keys,
-        _BEST_LAST,
+        BEST_LAST,
         attempts="count(*)",
         blocked_attempts="count_if(state = 'blocked')",
         last_fetched_at="max(fetched_at)",
     )
 
 
-def with_current_fetch(wanted: DataFrame, pages: DataFrame, screen_limit: int = SCREEN_LIMIT) -> DataFrame:
+def fetch_states(pages: Pages, narrow: Callable[[DataFrame], DataFrame] = lambda fetches: fetches) -> DataFrame:
+    """The ``state`` of the fetches that ``narrow`` leaves. In a plain table, only those are searched for refusals."""
+    return narrow(pages.states) if isinstance(pages, LoadedPages) else narrowed_fetches(pages, narrow).drop("html")
+
+
+def narrowed_fetches(pages: Pages, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """As ``fetch_states``, with their ``html``."""
+    if isinstance(pages, LoadedPages):
+        return with_html(narrow(pages.states), pages)
+    return with_state(narrow(pages)).drop("block_reason")
+
+
+def among(fetches: DataFrame, wanted: DataFrame, count: int, key: str = "url", limit: int = SCREEN_LIMIT) -> DataFrame:
+    """The fetches whose ``key`` is one of at most ``count`` wanted ones, and up to ``limit`` hardly any others."""
+    if count > min(HASHED_URLS, limit):
+        return screened(fetches, wanted, key, count, limit)
+    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS wanted_hash"))
+    return fetches.join(hashes, F.expr(f"xxhash64({key}) = wanted_hash"), "left_semi")
+
+
+def fetches_of(pages: Pages, wanted: DataFrame, count: int, key: str = "url") -> DataFrame:
+    """All fetches ``among`` the wanted ones, with their ``state`` and ``html``."""
+    return narrowed_fetches(pages, partial(among, wanted=wanted, count=count, key=key))
+
+
+def contending_fetches(pages: Pages, wanted: DataFrame, count: int) -> DataFrame:
+    """As ``fetches_of``, but without those that are known not to be current before their HTML is read."""
+    if isinstance(pages, LoadedPages):
+        return with_html(current_fetches(among(pages.states, wanted, count)), pages)
+    return fetches_of(pages, wanted, count)
+
+
+def with_current_fetch(wanted: DataFrame, pages: Pages, screen_limit: int = SCREEN_LIMIT) -> DataFrame:
     """Give each ``wanted`` row, one per ``url``, its ``current_fetches`` columns; null if it was never fetched."""
     wanted, count = materialize_measured(wanted, "count(*)")
-    likely = screened(pages, wanted, "url", count, screen_limit)
-    return wanted.join(current_fetches(with_state(likely)), "url", "left")
+    states = fetch_states(pages, partial(among, wanted=wanted, count=count, limit=screen_limit))
+    return wanted.join(current_fetches(states), "url", "left")
 
 
 def with_html(
-    chosen: DataFrame, pages: DataFrame, screen_limit: int = SCREEN_LIMIT, broadcast_bytes: int = BROADCAST_BYTES
+    chosen: DataFrame, pages: Pages, screen_limit: int = SCREEN_LIMIT, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Give each ``chosen`` row the ``html`` of its ``fetch_id``; null if it has none.
 
-    Rows of up to ``broadcast_bytes`` go to the scan of the pages, so no page moves. Beyond that the chosen pages move
-    once, without being sorted, and a Bloom filter of up to ``screen_limit`` ids holds nearly all others back.
+    Rows of up to ``broadcast_bytes`` go to the scan of the pages, and more to the buckets of the archive, so no page
+    moves. Only from a plain table do the chosen pages then move once, without being sorted, and a Bloom filter of up to
+    ``screen_limit`` ids holds nearly all others back.
     """
-    row_bytes = f"octet_length(to_json(struct({listed(chosen.columns)})))"
-    chosen, size = materialize_measured(chosen, f"struct(count(*) AS rows, nvl(sum({row_bytes}), 0) AS bytes)")
-    fetched, pages = chosen.where("fetch_id IS NOT NULL"), pages.select("fetch_id", "html")
+    chosen, size = materialize_sized(chosen)
+    fetched, is_loaded = chosen.where("fetch_id IS NOT NULL"), isinstance(pages, LoadedPages)
+    pages = (pages.holding(fetched) if is_loaded else pages).select("fetch_id", "html")
     if size.bytes <= broadcast_bytes:
         found = on_all_cores(pages).join(F.broadcast(fetched), "fetch_id")
     else:
-        likely = screened(pages, fetched, "fetch_id", size.rows, screen_limit)
+        likely = pages if is_loaded else screened(pages, fetched, "fetch_id", size.rows, screen_limit)
         found = likely.join(fetched.hint("shuffle_hash"), "fetch_id")
     return found.unionByName(chosen.where("fetch_id IS NULL"), allowMissingColumns=True)
 
 
-def with_current_page(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+def with_current_page(wanted: DataFrame, pages: Pages) -> DataFrame:
     """As ``with_current_fetch``, with the page's ``html``."""
     return with_html(with_current_fetch(wanted, pages), pages)
 
 
-def all_current_pages(pages: DataFrame) -> DataFrame:
+def all_current_pages(pages: Pages) -> DataFrame:
     """The ``current_fetches`` of all addresses, with their ``html``."""
-    return with_html(current_fetches(with_state(pages)), pages)
+    return with_html(current_fetches(fetch_states(pages)), pages)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from aislewright.frames import add, estimated_bytes, grouped, listed, sql
 from aislewright.operators.url_screen import parted, screened
-from aislewright.sources.scratch import materialize, materialize_measured
+from aislewright.sources.scratch import materialize, materialize_measured, materialize_sized
+
+# The most bytes of measured rows that are broadcast so that far larger rows can stay in place.
+BROADCAST_BYTES = 64 * 2**20
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
@@ -31,9 +34,9 @@ def lookup(
     expression ``spread_by``, and each fact is copied only to the salts that its key really has. That reads the rows
     twice, so ``costly`` ones are written down first.
     """
-    if _is_small(facts):
+    if is_small(facts):
         return rows.join(facts, list(keys), how)
-    if _is_small(rows):
+    if is_small(rows):
         return rows.join(facts if how == "inner" else narrowed_to(facts, rows, keys), list(keys), how)
     salt = f"pmod(xxhash64({spread_by}), {4 * rows.sparkSession._jconf.defaultNumShufflePartitions()})"
     salted = add(materialize(rows) if costly else rows, _salt=salt)
@@ -41,15 +44,23 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_place(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left ``lookup`` for rows that are costly to move: facts are measured, and broadcast up to ``BROADCAST_BYTES``."""
+    facts, size = materialize_sized(facts)
+    if size.bytes > BROADCAST_BYTES:
+        return lookup(rows, facts, keys, spread_by)
+    return rows.join(facts.hint("broadcast"), list(keys), "left")
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table``, ready for a left or anti join from ``rows``: if it is large, cut down to about their keys.
 
     Spark cannot broadcast the left side of such a join, so it would shuffle the whole table for the smallest batch.
     Few keys are broadcast as they are, and more of them as a Bloom filter.
     """
-    if _is_small(table):
+    if is_small(table):
         return table
-    if _is_small(wanted := rows.selectExpr(*keys)):
+    if is_small(wanted := rows.selectExpr(*keys)):
         return table.join(wanted, list(keys), "left_semi")
     wanted, count = materialize_measured(wanted, "count(*)")
     return screened(table, wanted, _digest(table, keys), count)
@@ -60,7 +71,7 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], coun
 
     If those are too many to broadcast, only the rows that their Bloom filter suspects are shuffled for the join.
     """
-    if _is_small(unwanted := unwanted.selectExpr(*keys)):
+    if is_small(unwanted := unwanted.selectExpr(*keys)):
         return rows.join(unwanted, list(keys), "left_anti")
     clear, suspected = parted(rows, unwanted, _digest(rows, keys), count)
     # Spark would move an anti join ahead of the filter, and so shuffle every row.
@@ -125,7 +136,8 @@ def with_earlier(
     )
 
 
-def _is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast ``frame`` of its own accord."""
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

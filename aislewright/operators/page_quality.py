@@ -8,7 +8,7 @@ from aislewright.functions.expressions import names_where, quoted
 from aislewright.functions.html import read_parts
 from aislewright.functions.text import filled
 from aislewright.operators import jsonld, product_markup, specs
-from aislewright.operators.fetches import with_current_page, with_state
+from aislewright.operators.fetches import Pages, with_current_page, with_state
 
 # The problems that a fetch with content can have.
 PROBLEMS = {
@@ -89,7 +89,7 @@ def overlay_conflicts(product_pages: DataFrame) -> DataFrame:
     return facts.selectExpr("fetch_id", f"inline(filter(array({listed(comparisons)}), pair -> pair.kind IS NOT NULL))")
 
 
-def pages_to_refetch(worklist: DataFrame, product_pages: DataFrame) -> DataFrame:
+def pages_to_refetch(worklist: DataFrame, product_pages: Pages) -> DataFrame:
     """The links of a ``worklist`` that lack a usable page: 'never_fetched', 'no_content', 'blocked' or 'rejected'."""
     pages = with_current_page(worklist.selectExpr("link AS url", "sightings"), product_pages)
     facts = jsonld.with_overlay(read_parts(pages, jsonld.OVERLAY_PARTS))

@@ -1,5 +1,7 @@
 """The merged records that workers hand to the store, as JSON payloads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add, add_once, aliased, grouped, sql
@@ -14,13 +16,14 @@ from aislewright.sources.schemas import RECORD_KEYS, STORE_COLUMNS
 SNAPSHOT_THRESHOLD = 20
 
 
-def validate_saves(saves: DataFrame) -> DataFrame:
+def validate_saves(saves: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per ``save_id`` with ``saved_at``, ``status`` and the store's columns, which are null unless it is 'ok'.
 
-    The store refuses 'bad_json', a record with 'no_link' and a 'bad_price'; for those, ``payload`` is kept.
+    The store refuses 'bad_json', a record with 'no_link' and a 'bad_price'; for those, ``payload`` is kept. The
+    columns ``carried`` stay as they are.
     """
     parsed = add(
-        saves.selectExpr("save_id", "saved_at", "payload").distinct(),
+        saves.selectExpr("save_id", "saved_at", "payload", *carried).distinct(),
         record=parse_object("payload"),
         texts=member_texts("record", RECORD_KEYS.values()),
     )
@@ -40,7 +43,7 @@ def validate_saves(saves: DataFrame) -> DataFrame:
     values = {column: f"taken[{index}]" for index, column in enumerate(STORE_COLUMNS)}
     values["price"] = "IF(status = 'ok', amount, NULL)"
     return checked.selectExpr(
-        "save_id", "saved_at", "status", *aliased(payload="IF(status = 'ok', NULL, payload)", **values)
+        "save_id", "saved_at", *carried, "status", *aliased(payload="IF(status = 'ok', NULL, payload)", **values)
     )
 
 

@@ -5,19 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import grouped, sql, union
-from aislewright.functions.html import read_parts
-from aislewright.operators import crawl, jsonld
-from aislewright.operators.budget import in_storing_order, listing_places, looked_at, spend_budget, without_urls
+from aislewright.operators import crawl
+from aislewright.operators.budget import in_storing_order
+from aislewright.operators.catalogue import as_store_rows
 from aislewright.operators.details import DETAIL_COLUMNS
-from aislewright.operators.fetches import with_current_fetch, with_html
-from aislewright.operators.keyed import lookup, with_earlier
+from aislewright.operators.fetches import Pages, with_current_fetch, with_html
+from aislewright.operators.keyed import with_earlier
 from aislewright.operators.saves import SNAPSHOT_THRESHOLD, due_points
 from aislewright.operators.snapshots import read_back
+from aislewright.operators.waves import OrderedWalk
+from aislewright.plans.budgeted_walk import walk_within_budget
 from aislewright.plans.enrichment import extract_listed, store_details
 from aislewright.plans.snapshot_export import export_products
 from aislewright.session import prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
-from aislewright.sources.inputs import has_input, read_input
+from aislewright.sources.inputs import has_input, open_pages, read_input
 from aislewright.sources.scratch import materialize, scratch_path
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
@@ -38,7 +40,7 @@ def run_catalogue(
     run_id: int = 1,
     max_products: int | None = None,
     worklist_path: str | None = None,
-    instalments: int = 1,
+    instalments: int | None = None,
     stop_after: int | None = None,
     shop: Shop = DEFAULT_SHOP,
 ) -> DataFrame:
@@ -46,50 +48,55 @@ def run_catalogue(
 
     The store is created if it is absent, and takes over the input's ``products`` if there are any. Stored products are
     neither extracted nor changed. A link without a usable page is quarantined. ``max_products`` ends the run once that
-    many are stored; None or 0 means no limit.
+    many are stored, and the rest of the site is then not read; None or 0 means no limit.
 
-    The run stores its products in ``instalments``, each of them all-or-nothing. The CSV snapshot of ``run_id`` grows
-    whenever enough of them are new, and has all at the end. If the run dies, or is told to ``stop_after`` storing so
-    many products, a call with the same ``worklist_path`` takes up the rest, within the same budget and without walking
-    the site again. Use a new ``worklist_path`` for each new run.
+    The run stores its products in ``instalments``, by default as many as the work calls for, each all-or-nothing. The
+    CSV snapshot of ``run_id`` grows by their records whenever enough are new, without a look at the store, and has all
+    at the end. If the run dies, or is told to ``stop_after`` storing so many products, a call with the same
+    ``worklist_path`` takes up the rest, within the same budget and without walking the site or extracting a saved
+    instalment again. Use a new ``worklist_path`` for each new run.
     """
-    if instalments < 1 or (max_products or 0) < 0:
+    if (instalments is not None and instalments < 1) or (max_products or 0) < 0:
         raise ValueError("instalments must be positive and max_products must not be negative")
     store = set_up_store(prepared(spark), store_path)
-    product_pages = read_input(spark, input_dir, "product_pages")
+    product_pages = open_pages(spark, input_dir, "product")
     worklist = Worklist(spark, worklist_path or scratch_path(spark, "worklist"))
     is_resumed = worklist.is_planned
     if not is_resumed:
         if has_input(spark, input_dir, "products"):
             store.load(read_input(spark, input_dir, "products"))
-        worklist.plan(*_walk(spark, input_dir, store, max_products, shop), instalments)
+        worklist.plan(*_walk(input_dir, product_pages, store, max_products, shop), instalments)
+
+    def unstored(rows: DataFrame) -> DataFrame:
+        # A crash can come between storing an instalment and noting that, and other jobs may have run since.
+        return materialize(store.without_stored(rows)) if is_resumed else rows
 
     remaining = worklist.open_instalments()
-    # A crash can come between storing an instalment and noting that, and other jobs may have run since.
-    links = store.without_stored(worklist.links(remaining)) if is_resumed else worklist.links()
-    pages = with_html(links, product_pages)
-    if len(remaining) > 1:
-        pages = materialize(pages, partition_by=["instalment"])
-    extracted, n_stored = [], 0
+    if unread := remaining[1:] if worklist.details(remaining.start).version else remaining:
+        pages = with_html(unstored(worklist.links(unread)), product_pages)
+        pages = materialize(pages, partition_by=["instalment"]) if len(unread) > 1 else pages
+    stored, n_stored = [], 0
     for instalment in remaining:
-        _publish_due(store, worklist, snapshot_path, run_id, instalment)
-        details = materialize(extract_listed(pages.where(f"instalment = {instalment}"), shop))
-        extracted.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
-        n_stored += store_details(extracted[-1], store, quarantine_path)
+        _publish_due(worklist, Snapshots(spark, snapshot_path), run_id, instalment)
+        if instalment in unread:
+            worklist.details(instalment).replace(extract_listed(pages.where(f"instalment = {instalment}"), shop))
+        details = unstored(worklist.details(instalment).read())
+        stored.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
+        n_stored += store_details(stored[-1], store, quarantine_path)
         log.info("%d products stored after instalment %d", n_stored, instalment + 1)
         if n_stored == stop_after:
             break
         worklist.mark_done(instalment)
     else:
-        export_products(store.read().join(worklist.links(), "url", "left_semi"), snapshot_path, run_id)
-    details = union(extracted or [extract_listed(pages, shop)])
+        export_products(as_store_rows(worklist.products(range(remaining.stop))), snapshot_path, run_id)
+    details = union(stored or [worklist.details(0).read().limit(0)])
     return details.where("failure IS NULL").selectExpr(*PRODUCT_COLUMNS, "place")
 
 
 def run_progress(
     spark: SparkSession, worklist_path: str, store_path: str, snapshot_path: str, run_id: int = 1
 ) -> DataFrame:
-    """Account for a finished run, listing by listing.
+    """Account for a finished run, listing by listing. One with a budget knows only the listings and links that it read.
 
     Of the ``n_found`` links that were first found in a listing, ``n_skipped`` were stored before or beyond the budget,
     ``n_failed`` had no usable page, and ``n_stored`` are new, of which the snapshot has ``n_in_snapshot``.
@@ -101,7 +108,7 @@ def run_progress(
         WITH worked AS (
             SELECT dept_id, category_url, count(*) AS n_worked, count(id) AS n_stored, sum(copies) AS n_in_snapshot
             FROM @links
-            LEFT JOIN (SELECT url, id FROM @store) USING (url)
+            LEFT JOIN @store USING (url)
             LEFT JOIN (SELECT link AS url, count(*) AS copies FROM @records WHERE run_id = {run_id} GROUP BY link)
                 USING (url)
             GROUP BY dept_id, category_url)
@@ -111,7 +118,7 @@ def run_progress(
         FROM @listings LEFT JOIN worked USING (dept_id, category_url)
         """,
         links=worklist.links(),
-        store=ProductStore(spark, store_path).read(),
+        store=ProductStore(spark, store_path).lookup(worklist.links(), ["id"]),
         records=read_back(Snapshots(spark, snapshot_path).files(), link="Link"),
         listings=worklist.listings(),
     )
@@ -131,47 +138,31 @@ def run_progress(
 
 
 def _walk(
-    spark: SparkSession, input_dir: str, store: ProductStore, budget: int | None, shop: Shop
+    input_dir: str, product_pages: Pages, store: ProductStore, budget: int | None, shop: Shop
 ) -> tuple[DataFrame, DataFrame]:
     """The reached listings with their ``n_found``, and the unstored links to work on with their current fetch."""
-    site = crawl.map_site(read_input(spark, input_dir, "category_pages"), shop)
-    traversal = crawl.traverse(site, read_input(spark, input_dir, "departments"))
-    listing_pages = crawl.listing_pages(site, traversal)
-    product_pages = read_input(spark, input_dir, "product_pages")
-    found = materialize(crawl.discover(listing_pages))
+    departments = read_input(store.spark, input_dir, "departments")
+    if budget and not departments.isEmpty():
+        walk = OrderedWalk(open_pages(store.spark, input_dir, "category"), departments, shop)
+        return walk_within_budget(walk, product_pages, store, budget)
+    site = crawl.map_site(read_input(store.spark, input_dir, "category_pages"), shop)
+    traversal = crawl.traverse(site, departments)
+    found = materialize(crawl.discover(crawl.listing_pages(site, traversal)))
     listings = traversal.where("kind = 'listing'").selectExpr("dept_id", "url AS category_url", "0L AS n")
     listings = grouped(union([listings, found.selectExpr(*LISTING, "1L AS n")]), LISTING, n_found="sum(n)")
-    if budget:
-        return listings, _within_budget(listing_pages, product_pages, store, budget)
     place = "shiftleft(BIGINT(page_no), 32) + pos AS place"
     links = found.selectExpr("link AS url", *LISTING, place, "name AS listed_name", "sku AS listed_sku")
     return listings, with_current_fetch(store.without_stored(links), product_pages)
 
 
-def _within_budget(listing_pages: DataFrame, product_pages: DataFrame, store: ProductStore, budget: int) -> DataFrame:
-    """The unstored links that a run with ``budget`` looks at: those that it will store, and those that will fail.
-
-    Failures are known before any product is extracted, however many there are. Missing and empty pages show in their
-    state, and only a page with a JSON null can be rejected, so only those have their JSON-LD read.
-    """
-    in_reach = materialize(listing_places(listing_pages).where(f"place <= {budget}"))
-    fetches = materialize(with_current_fetch(store.without_stored(in_reach.select("url").distinct()), product_pages))
-    doubtful = with_html(fetches, product_pages).where(r"html RLIKE ':\\s*null'")
-    rejected = jsonld.with_overlay(read_parts(doubtful, jsonld.OVERLAY_PARTS)).where("rejected").select("url")
-    places = materialize(lookup(in_reach, fetches, ["url"], spread_by="category_url", how="inner"))
-    storable = materialize(without_urls(places.where("state <> 'no_content'"), materialize(rejected)))
-    return looked_at(places, materialize(spend_budget(storable, budget)), budget)
-
-
 def _first_usable(details: DataFrame, count: int) -> DataFrame:
     """The first ``count`` detail records that can be stored, and all that cannot."""
     usable = in_storing_order(details.where("failure IS NULL")).where(f"seq <= {count}").drop("seq")
     return usable.unionByName(details.where("failure IS NOT NULL"))
 
 
-def _publish_due(store: ProductStore, worklist: Worklist, snapshot_path: str, run_id: int, done: int) -> None:
+def _publish_due(worklist: Worklist, snapshots: Snapshots, run_id: int, done: int) -> None:
     """Extend the snapshot by the instalments before ``done`` that it lacks, if they hold enough products."""
-    published = Snapshots(store.spark, snapshot_path).marks().get(run_id, 0)
-    if published < done:
-        products = store.read().join(worklist.links(range(published, done)), "url", "left_semi")
-        export_products(products, snapshot_path, run_id, SNAPSHOT_THRESHOLD, extend=published > 0, mark=done)
+    if done and (published := snapshots.marks().get(run_id, 0)) < done:
+        products = as_store_rows(worklist.products(range(published, done)))
+        export_products(products, snapshots.path, run_id, SNAPSHOT_THRESHOLD, extend=published > 0, mark=done)

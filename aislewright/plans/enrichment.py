@@ -6,7 +6,7 @@ from aislewright.frames import aliased, listed, sql
 from aislewright.functions.stored import is_real_price, store_price
 from aislewright.operators.catalogue import as_store_rows, stored_values
 from aislewright.operators.details import DETAIL_COLUMNS, extract_details, failures
-from aislewright.operators.fetches import all_current_pages, with_current_page
+from aislewright.operators.fetches import Pages, all_current_pages, with_current_page
 from aislewright.operators.merge import listing_outcomes, new_links, with_listing_fallback
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize
@@ -30,9 +30,7 @@ def store_details(details: DataFrame, store: ProductStore, quarantine_path: str)
     return store.insert_products(as_store_rows(details.where("failure IS NULL")))
 
 
-def extract_all(
-    product_pages: DataFrame, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP
-) -> DataFrame:
+def extract_all(product_pages: Pages, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Write the detail record of every product address, from its current fetch, and return the table."""
     details = materialize(extract_details(all_current_pages(product_pages), shop))
     quarantine_failures(details, quarantine_path)
@@ -42,14 +40,15 @@ def extract_all(
 
 def enrich_listings(
     listing_records: DataFrame,
-    product_pages: DataFrame,
+    product_pages: Pages,
     store_path: str,
     quarantine_path: str,
     shop: Shop = DEFAULT_SHOP,
 ) -> DataFrame:
     """Extract and store the listed products that the store lacks, and return what became of each listing record."""
     store = set_up_store(listing_records.sparkSession, store_path)
-    wanted = new_links(listing_records, store.read()).selectExpr(
+    stored = store.lookup(listing_records.selectExpr("link AS url"), [])
+    wanted = new_links(listing_records, stored).selectExpr(
         "link AS url", "listing_id", "name AS listed_name", "sku AS listed_sku"
     )
     pages = with_current_page(wanted, product_pages)
@@ -58,7 +57,7 @@ def enrich_listings(
     return listing_outcomes(listing_records, worked)
 
 
-def repair_failed(product_pages: DataFrame, store_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def repair_failed(product_pages: Pages, store_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Re-extract the products stored without a price, which normal runs skip for ever, and return the repaired rows.
 
     A product is repaired if its page now gives a price. What the page does not show keeps its stored value.

@@ -4,62 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import add, sql
 from aislewright.functions.clock import utc_date
-from aislewright.operators.fetches import HAS_NO_CONTENT, blocked_fetches
-from aislewright.operators.keyed import first_per_key
+from aislewright.operators.fetches import HAS_NO_CONTENT, Pages, blocked_fetches
 from aislewright.operators.merge import new_links
 from aislewright.operators.page_quality import page_problems, pages_to_refetch
+from aislewright.sources.archive import FETCH_KEY, KINDS, PageArchive
 from aislewright.sources.page_files import stream_page_files
 from aislewright.sources.schemas import PAGES
 from aislewright.sources.scratch import materialize
 from aislewright.sources.tables import Table
 from aislewright.streaming.runner import BATCH_BYTES, each_batch, start
 
-_FETCH_KEY = ["page_kind", "fetch_id"]
-_PAGE_TABLE = f"{PAGES}, page_kind STRING, fetch_day DATE"
-_REJECT_TABLE = f"{_PAGE_TABLE}, unreadable_line STRING, reason STRING, line_hash STRING"
+_REJECT_TABLE = f"{PAGES}, page_kind STRING, fetch_day DATE, unreadable_line STRING, reason STRING, line_hash STRING"
 
 
 def load_page_files(
     spark: SparkSession,
     landing_path: str,
-    table_path: str,
+    archive_path: str,
     quarantine_path: str,
     checkpoint_path: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Load the landed files that are new since the last call into the page table, by kind and day.
+    """Load the landed files that are new since the last call into the page archive, by kind and day.
 
     Rejected fetches and unreadable lines are quarantined with a reason. A line that is landed again adds nothing.
     """
-    pages, rejects = _tables(spark, table_path, quarantine_path)
-    pages.ensure_columns(_PAGE_TABLE)
+    pages, rejects = _tables(spark, archive_path, quarantine_path)
+    pages.set_up()
     rejects.ensure_columns(_REJECT_TABLE)
-    writer = each_batch(stream_page_files(spark, landing_path, batch_bytes), _load_lines, table_path, quarantine_path)
+    writer = each_batch(stream_page_files(spark, landing_path, batch_bytes), _load_lines, archive_path, quarantine_path)
     start(writer, checkpoint_path).awaitTermination()
 
 
-def intake_report(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+def intake_report(spark: SparkSession, archive_path: str, quarantine_path: str) -> DataFrame:
     """Per page kind and day, the fetches loaded and rejected, and the loaded urls and bytes of HTML."""
-    pages, rejects = _tables(spark, table_path, quarantine_path)
+    pages, rejects = _tables(spark, archive_path, quarantine_path)
     return sql(
         """
         SELECT page_kind, fetch_day, count(url) AS loaded, count_if(url IS NULL) AS rejected,
             count(DISTINCT url) AS urls, sum(bytes) AS html_bytes
         FROM (
-            SELECT page_kind, fetch_day, url, octet_length(html) AS bytes FROM @pages
+            SELECT page_kind, fetch_day, url, html_bytes AS bytes FROM @pages
             UNION ALL
             SELECT page_kind, fetch_day, NULL, 0 FROM @rejects)
         GROUP BY page_kind, fetch_day
         """,
-        pages=pages.read(),
+        pages=pages.fetches(),
         rejects=rejects.read(),
     )
 
 
 def quarantine_blocked(pages: DataFrame, quarantine_path: str) -> DataFrame:
     """Write and return the refused fetches among pages of both kinds, with the reason."""
-    blocked = blocked_fetches(pages).selectExpr(*_FETCH_KEY, "url", "block_reason AS reason")
-    return Table(pages.sparkSession, quarantine_path, key=_FETCH_KEY).replace(blocked)
+    blocked = blocked_fetches(pages).selectExpr(*FETCH_KEY, "url", "block_reason AS reason")
+    return Table(pages.sparkSession, quarantine_path, key=FETCH_KEY).replace(blocked)
 
 
 def validate_pages(product_pages: DataFrame, quarantine_path: str) -> DataFrame:
@@ -71,27 +69,26 @@ def validate_pages(product_pages: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def queue_refetches(
-    listing_records: DataFrame, products: DataFrame, product_pages: DataFrame, queue_path: str
+    listing_records: DataFrame, products: DataFrame, product_pages: Pages, queue_path: str
 ) -> DataFrame:
     """Write and return the fetcher's next work: the listed, unstored links that have no usable page."""
     queue = pages_to_refetch(new_links(listing_records, products), product_pages)
     return Table(product_pages.sparkSession, queue_path, key=["link"]).replace(queue)
 
 
-def _tables(spark: SparkSession, table_path: str, quarantine_path: str) -> tuple[Table, Table]:
-    pages = Table(spark, table_path, key=_FETCH_KEY, partition_by=["page_kind", "fetch_day"])
-    return pages, Table(spark, quarantine_path, key=["line_hash"])
+def _tables(spark: SparkSession, archive_path: str, quarantine_path: str) -> tuple[PageArchive, Table]:
+    return PageArchive(spark, archive_path), Table(spark, quarantine_path, key=["line_hash"])
 
 
-def _load_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    pages, rejects = _tables(lines.sparkSession, table_path, quarantine_path)
+def _load_lines(lines: DataFrame, archive_path: str, quarantine_path: str) -> None:
+    pages, rejects = _tables(lines.sparkSession, archive_path, quarantine_path)
     reason = f"""CASE
         WHEN unreadable_line IS NOT NULL THEN 'unreadable'
         WHEN coalesce(page_kind, '') = '' OR fetch_id IS NULL OR fetched_at IS NULL THEN 'incomplete'
+        WHEN page_kind NOT IN {KINDS} THEN 'unknown_kind'
         WHEN {HAS_NO_CONTENT} THEN 'no_content'
         WHEN startswith(url, 'http') IS NOT TRUE THEN 'bad_url' END"""
     checked = materialize(add(lines, fetch_day=utc_date("fetched_at"), reason=reason))
     line_hash = "sha2(to_json(struct(page_kind, fetch_id, url, unix_micros(fetched_at), html, unreadable_line)), 256)"
     rejects.insert_new(add(checked.where("reason IS NOT NULL").distinct(), line_hash=line_hash))
-    sound = checked.where("reason IS NULL").drop("reason", "unreadable_line")
-    pages.insert_new(first_per_key(sound, _FETCH_KEY, ["fetched_at", "url"]))
+    pages.add(checked.where("reason IS NULL").drop("reason", "unreadable_line", "fetch_day"))

@@ -5,13 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from aislewright.frames import grouped, listed
-from aislewright.functions.csv_text import record_of
 from aislewright.functions.expressions import quoted
 from aislewright.functions.json_text import texts_under
 from aislewright.operators.keyed import lookup
 from aislewright.sources.schemas import RECORD_KEYS, SNAPSHOT_COLUMNS
-from aislewright.sources.scratch import materialize, materialize_measured
-from aislewright.sources.snapshots import Snapshots
+from aislewright.sources.scratch import materialize
+from aislewright.sources.snapshots import Shape, Snapshots
 
 _USUAL_HEADER = f"array({listed(quoted(RECORD_KEYS[column]) for column in SNAPSHOT_COLUMNS)})"
 
@@ -21,15 +20,15 @@ def export_products(
 ) -> Snapshots:
     """Write rows in the store's form as the snapshot of ``run_id``, or ``extend`` it by them.
 
-    Nothing is published unless there are ``at_least`` so many.
+    Nothing is published unless there are ``at_least`` so many. The rows are counted first, so give written ones.
     """
     cells = listed("STRING(DOUBLE(price))" if column == "price" else column for column in SNAPSHOT_COLUMNS)
-    spark, run, line = store_rows.sparkSession, f"{run_id}L AS run_id", record_of(f"array({cells})")
-    lines, size = materialize_measured(store_rows.selectExpr(run, f"{line} AS line"), "count(*)")
+    spark, run = store_rows.sparkSession, f"{run_id}L AS run_id"
     snapshots = Snapshots(spark, snapshot_path)
-    if size >= at_least:
-        header = spark.range(1, numPartitions=1).selectExpr(run, f"{record_of(_USUAL_HEADER)} AS line")
-        snapshots.publish(lines, header, {run_id: size}, [run_id] if extend else [], mark)
+    if (size := store_rows.count()) >= at_least:
+        records = store_rows.selectExpr(run, f"array({cells}) AS cells")
+        header = spark.range(1, numPartitions=1).selectExpr(run, f"{_USUAL_HEADER} AS cells")
+        snapshots.publish(records, header, {run_id: Shape(size, len(SNAPSHOT_COLUMNS))}, [run_id] * extend, mark)
     return snapshots
 
 
@@ -44,18 +43,19 @@ def export_records(
     """Write each run's ``save_records`` as its snapshot, or add them to it if the run is in ``extend``.
 
     A run's header has its ``keys``, by default those of its records: the usual ones in their usual order, then any
-    others alphabetically. Headers stay in a table; only each run's number of records comes to this process.
+    others alphabetically. Headers stay in a table; only each run's ``Shape`` comes to this process.
     """
     runs = grouped(records, ["run_id"], size="count(*)")
     found = grouped(record_keys(records) if keys is None else keys, ["run_id"], found="sort_array(collect_set(key))")
     header = f"nvl(array_union(array_intersect({_USUAL_HEADER}, found), found), array()) AS header"
     runs = materialize(runs.join(found, "run_id", "left").selectExpr("run_id", "size", header))
-    lines = lookup(records, runs.drop("size"), ["run_id"], spread_by="save_id", how="inner")
+    headed = lookup(records, runs.drop("size"), ["run_id"], spread_by="save_id", how="inner")
+    shapes = runs.selectExpr("run_id", "size", "size(header)", r"startswith(get(header, 0), '\uFEFF') IS TRUE")
     snapshots = Snapshots(records.sparkSession, snapshot_path)
     snapshots.publish(
-        lines.selectExpr("run_id", "save_id", f"{record_of(texts_under('record', 'header'))} AS line"),
-        runs.selectExpr("run_id", f"{record_of('header')} AS line"),
-        dict(runs.select("run_id", "size").collect()),
+        headed.selectExpr("run_id", "save_id", f"{texts_under('record', 'header')} AS cells"),
+        runs.selectExpr("run_id", "header AS cells"),
+        {run_id: Shape(*shape) for run_id, *shape in shapes.collect()},
         extend,
         mark,
     )

@@ -1,5 +1,6 @@
 """Jobs that bring saved records and old snapshots into the store."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,9 @@ from aislewright.sources.tables import Table
 LoadMode = Literal["upsert", "insert_new"]
 
 
-def check_saves(saves: DataFrame, quarantine_path: str) -> DataFrame:
+def check_saves(saves: DataFrame, quarantine_path: str, carried: Sequence[str] = ()) -> DataFrame:
     """Validate saves, quarantine the refused ones with their payload, and return all of them with their status."""
-    validated = materialize(save_rules.validate_saves(saves))
+    validated = materialize(save_rules.validate_saves(saves, carried))
     Table(saves.sparkSession, quarantine_path, key=["save_id"]).insert_new(save_rules.refused(validated))
     return validated
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.operators import page_quality
-from aislewright.operators.fetches import current_fetches, with_state
+from aislewright.operators.fetches import current_fetches, fetch_states
 from aislewright.plans import page_intake
-from aislewright.queries.workspace import read_product_pages
-from aislewright.sources.inputs import read_all_pages, read_input
+from aislewright.plans.archive_pruning import prune_archive
+from aislewright.queries.workspace import open_product_pages, read_product_pages
+from aislewright.sources.archive import FETCH_KEY, KINDS, PageArchive
+from aislewright.sources.inputs import both_kinds, open_pages, read_all_pages, read_input
 from aislewright.sources.scratch import scratch_path
 
 
@@ -17,11 +19,22 @@ def blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one fetch that stands for each address, with how often the address was tried and refused."""
-    fetches = with_state(read_all_pages(spark, data_dir))
+    fetches = both_kinds(*(fetch_states(open_pages(spark, data_dir, kind)) for kind in KINDS))
     fetches = fetches.selectExpr("page_kind", "url", "fetch_id", "fetched_at", "state")
     return current_fetches(fetches, ["page_kind", "url"]).drop("last_fetched_at")
 
 
+def page_archive_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prune an archive of all pages, and return why each fetch stayed or went, with its bytes as read back."""
+    path = scratch_path(spark, "archive")
+    archive = PageArchive(spark, path)
+    archive.set_up()
+    archive.add(read_all_pages(spark, data_dir))
+    verdicts = prune_archive(spark, path).verdicts
+    kept = archive.read().selectExpr(*FETCH_KEY, "BIGINT(nvl(octet_length(html), 0)) AS kept_bytes")
+    return verdicts.join(kept, FETCH_KEY, "left")
+
+
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of every product fetch, telling those that lose the product from those that only lose fields."""
     return page_intake.validate_pages(read_product_pages(spark, data_dir), scratch_path(spark, "quarantine"))
@@ -30,7 +43,7 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted products that have no usable page, with the reason: the fetcher's next work."""
     tables = (read_input(spark, data_dir, name) for name in ("listing_records", "products"))
-    return page_intake.queue_refetches(*tables, read_product_pages(spark, data_dir), scratch_path(spark, "queue"))
+    return page_intake.queue_refetches(*tables, open_product_pages(spark, data_dir), scratch_path(spark, "queue"))
 
 
 def markup_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

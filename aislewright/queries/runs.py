@@ -6,7 +6,7 @@ from aislewright.frames import sql
 from aislewright.operators.budget import in_storing_order
 from aislewright.plans import enrichment
 from aislewright.plans.catalogue_run import run_catalogue, run_progress
-from aislewright.queries.workspace import read_product_pages, store_of_products
+from aislewright.queries.workspace import open_product_pages, store_of_products
 from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.sources.store import ProductStore
@@ -44,7 +44,7 @@ def catalogue_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_detail_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current page of every product address into its full detail record."""
-    pages = read_product_pages(spark, data_dir)
+    pages = open_product_pages(spark, data_dir)
     return enrichment.extract_all(pages, scratch_path(spark, "details"), scratch_path(spark, "quarantine"))
 
 
@@ -52,7 +52,7 @@ def worker_batch_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the queued listing records, storing their new products, and say what became of each record."""
     return enrichment.enrich_listings(
         read_input(spark, data_dir, "listing_records"),
-        read_product_pages(spark, data_dir),
+        open_product_pages(spark, data_dir),
         store_of_products(spark, data_dir),
         scratch_path(spark, "quarantine"),
     )
@@ -60,9 +60,7 @@ def worker_batch_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the products stored without a price from their current pages, and return their new values."""
-    repaired = enrichment.repair_failed(
-        read_product_pages(spark, data_dir), store_of_products(spark, data_dir)
-    )
+    repaired = enrichment.repair_failed(open_product_pages(spark, data_dir), store_of_products(spark, data_dir))
     return repaired.selectExpr(
         "url", "price", "name", "sku", "brand", "all_images", "description", "product_type", "material"
     )

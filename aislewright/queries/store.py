@@ -1,9 +1,9 @@
-"""Queries that set the store up and load saved records into it."""
+"""Queries that set the store up, load saved records into it and look products up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import listed, sql
-from aislewright.plans import store_loads
+from aislewright.plans import store_loads, store_lookups
 from aislewright.queries.workspace import store_of_products
 from aislewright.sources.inputs import read_input
 from aislewright.sources.schemas import STORE_COLUMNS
@@ -35,6 +35,12 @@ def store_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_store(spark, data_dir, "insert_new")
 
 
+def store_keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the store says about each run's links, after the saves of all earlier runs and before the run's own."""
+    tables = (read_input(spark, data_dir, name) for name in ("crawl_runs", "listing_records", "product_saves"))
+    return store_lookups.replay_lookups(*tables, store_of_products(spark, data_dir), scratch_path(spark, "quarantine"))
+
+
 def _loaded_store(spark: SparkSession, data_dir: str, mode: store_loads.LoadMode) -> DataFrame:
     path = store_of_products(spark, data_dir)
     store_loads.load_saves(read_input(spark, data_dir, "product_saves"), path, scratch_path(spark, "quarantine"), mode)

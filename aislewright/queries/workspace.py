@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewright.operators.fetches import Pages
 from aislewright.session import prepared
-from aislewright.sources.inputs import read_input
+from aislewright.sources.inputs import open_pages, read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.sources.store import set_up_store
 
@@ -13,6 +14,11 @@ def read_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(prepared(spark), data_dir, "product_pages")
 
 
+def open_product_pages(spark: SparkSession, data_dir: str) -> Pages:
+    """The same, for a job that reads only the fetches that it has chosen."""
+    return open_pages(prepared(spark), data_dir, "product")
+
+
 def store_of_products(spark: SparkSession, data_dir: str) -> str:
     """The path of a new store that starts as the ``products`` table."""
     path = scratch_path(spark, "store")

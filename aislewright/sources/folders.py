@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach, and the commit log built from them."""
 
 import json
+import re
 from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
@@ -20,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address. Spark's catalog would take a relative one to lie in its warehouse."""
+        return self.file_system.makeQualified(self.location).toString()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self.file_system.mkdirs(self.location)
@@ -86,8 +92,12 @@ class CommitLog:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest manifest does not name: superseded ones and those of unfinished writes."""
-        manifest = json.dumps(self.latest())
-        return [self.folder / f"data/{name}" for name in self.folder.names("data/*") if name not in manifest]
+        named, unused = set(re.findall(r'"(data/[^"]*)"', json.dumps(self.latest()))), []
+        partly_named = {name.rpartition("/")[0] for name in named}
+        for load in (f"data/{name}" for name in self.folder.names("data/*")):
+            parts = [f"{load}/{name}" for name in self.folder.names(f"{load}/*=*")] if load in partly_named else [load]
+            unused += [self.folder / part for part in parts if part not in named]
+        return unused
 
     def commit(self, previous: dict[str, Any], **entries: Any) -> None:
         """Publish the manifest that follows ``previous``, with ``entries`` changed."""

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aislewright.operators.fetches import Pages
+from aislewright.sources.archive import KINDS, PageArchive
 from aislewright.sources.folders import Folder
 from aislewright.sources.schemas import INPUTS
 from aislewright.sources.tables import Table
 
-# The inputs that the library's own tables can stand in for: the table's place in the folder, and which of its rows.
-_OWN_TABLES = {
-    "products": ("store", "true"),
-    "category_pages": ("tables/pages", "page_kind = 'category'"),
-    "product_pages": ("tables/pages", "page_kind = 'product'"),
-}
+# Where the library's own store and archive lie in a folder, when they stand in for inputs.
+STORE_PLACE, ARCHIVE_PLACE = "store", "pages"
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -26,13 +24,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Where the folder has no such table but holds the product store or the loaded pages, those are read instead, so
     that one job's output is the next one's input.
     """
-    if name in _OWN_TABLES and not has_input(spark, data_dir, name):
-        place, condition = _OWN_TABLES[name]
-        if (table := Table(spark, f"{data_dir}/{place}")).version:
-            return table.read().where(condition).to(StructType.fromDDL(INPUTS[name]))
+    if name == "products" and not has_input(spark, data_dir, name):
+        if (store := Table(spark, f"{data_dir}/{STORE_PLACE}")).version:
+            return store.read().to(StructType.fromDDL(INPUTS[name]))
+    if (kind := name.removesuffix("_pages")) in KINDS and (archive := _archive(spark, data_dir, kind)):
+        return archive.read().where(f"page_kind = '{kind}'").to(StructType.fromDDL(INPUTS[name]))
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def open_pages(spark: SparkSession, data_dir: str, kind: str) -> Pages:
+    """The 'category' or 'product' pages, for a job that chooses among their fetches before it reads any."""
+    archive = _archive(spark, data_dir, kind)
+    return archive.pages(kind) if archive else read_input(spark, data_dir, f"{kind}_pages")
+
+
 def read_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches of both page tables, told apart by ``page_kind``."""
     return both_kinds(read_input(spark, data_dir, "category_pages"), read_input(spark, data_dir, "product_pages"))
@@ -43,3 +48,10 @@ def both_kinds(category_pages: DataFrame, product_pages: DataFrame) -> DataFrame
     return category_pages.selectExpr("'category' AS page_kind", "*").unionByName(
         product_pages.selectExpr("'product' AS page_kind", "*")
     )
+
+
+def _archive(spark: SparkSession, data_dir: str, kind: str) -> PageArchive | None:
+    if has_input(spark, data_dir, f"{kind}_pages"):
+        return None
+    archive = PageArchive(spark, f"{data_dir}/{ARCHIVE_PLACE}")
+    return archive if archive.exists else None

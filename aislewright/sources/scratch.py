@@ -8,7 +8,7 @@ from tempfile import TemporaryDirectory
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislewright.sources.folders import Folder
@@ -61,6 +61,12 @@ def materialize_measured(frame: DataFrame, aggregate: str) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
+def materialize_sized(frame: DataFrame) -> tuple[DataFrame, Row]:
+    """``materialize`` a frame, and also return its number of ``rows`` and about their ``bytes`` in memory."""
+    row_bytes = f"octet_length(to_json(struct({', '.join(frame.columns)})))"
+    return materialize_measured(frame, f"struct(count(*) AS rows, nvl(sum({row_bytes}), 0) AS bytes)")
+
+
 @cache
 def _local_root() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="aislewright-", ignore_cleanup_errors=True)

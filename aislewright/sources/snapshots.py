@@ -1,106 +1,64 @@
 """CSV snapshots on disk: each run's current files, replaced or extended in one step."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewright.frames import add, grouped, sql
-from aislewright.functions.csv_text import ends_in_quotes
-from aislewright.operators.keyed import lookup, with_earlier
+from aislewright.frames import sql
 from aislewright.sources.folders import CommitLog, Folder
-from aislewright.sources.scratch import materialize
 
 # Each part file has the header and about this many records, so it can be opened in a spreadsheet or read as one value.
 RECORDS_PER_FILE = 20_000
 
-_FILE = ["file_id", "file_name", "written_at"]
-_LINE_ORDER = ["block", "line_no"]
-
-
-def read_csv_files(spark: SparkSession, path: str, records_per_part: int = 2_000) -> DataFrame:
-    """The CSV files in or below ``path`` in the form of the ``snapshot_files`` table, for importing old exports.
-
-    A file of any size is read by many tasks, and comes in parts that each have its header and ``records_before``.
-    Cells may hold line breaks, so whether a line starts a record follows from the quotes in the lines before it.
-    """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_name",
-        "_metadata.file_modification_time AS written_at",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-    )
-    # A line keeps the state, flips it, or leaves the same state whichever it met. Only the flips after that count.
-    lines = add(lines, opens=ends_in_quotes("line"), stays_open=ends_in_quotes("""concat('"', line)"""))
-    lines = with_earlier(materialize(lines), ["file_id"], _LINE_ORDER, sums={"flips": "INT(opens)"})
-    lines = with_earlier(lines, ["file_id"], _LINE_ORDER, maxima={"settled": "IF(opens = stays_open, flips, 0)"})
-    lines = add(lines, starts=r"INT((flips - nvl(settled, 0)) % 2 = 0 AND line NOT IN ('', '\r'))")
-    lines = add(
-        with_earlier(lines, ["file_id"], _LINE_ORDER, sums={"earlier": "starts"}),
-        record_no="earlier + starts - 1",
-        records_before=f"IF(record_no > 0, (record_no - 1) DIV {records_per_part} * {records_per_part}, -1)",
-    )
-    text = r"concat(array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n'), '\n')"
-    parts = materialize(grouped(lines, [*_FILE, "records_before"], text=text))
-    headers = parts.where("records_before < 0").selectExpr("file_id", "text AS header")
-    parts = lookup(parts.where("records_before >= 0"), headers, ["file_id"], spread_by="records_before")
-    return parts.selectExpr(*_FILE, "records_before", "concat(header, text) AS content")
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+
+
+class Shape(NamedTuple):
+    """How many records a run has, and how many cells each. ``quote_all`` protects a header that looks like a BOM."""
+
+    size: int
+    width: int
+    quote_all: bool = False
 
 
 class Snapshots:
     """The current CSV snapshot of every run under ``path``. Readers never see a half-written one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark, self.path = spark, path
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
 
     def publish(
         self,
-        lines: DataFrame,
+        records: DataFrame,
         headers: DataFrame,
-        sizes: Mapping[int, int],
+        shapes: Mapping[int, Shape],
         extend: Collection[int] = (),
         mark: int = 0,
     ) -> None:
-        """Write the ``lines`` (run_id, line) of all runs in ``sizes`` in one job, under their ``headers`` (the same).
+        """Write the ``records`` (run_id, cells) of all runs in ``shapes``, under their ``headers`` (the same).
 
-        They replace a run's snapshot, or are added to it if the run is in ``extend``. ``sizes`` says how many lines
-        each run has, and ``mark`` is kept for the caller to know how far these snapshots go.
+        They replace a run's snapshot, or are added to it if the run is in ``extend``. Runs of one width are written in
+        one job, whose tasks give the files their final names. ``mark`` is kept for the caller to know how far these
+        snapshots go.
         """
-        if not (sizes := {run_id: size for run_id, size in sizes.items() if size}):
-            return
-        manifest, folder = self._log.latest(), self._log.new_data_folder()
-        tasks = sum(sizes.values()) // RECORDS_PER_FILE + min(len(sizes), self.spark.sparkContext.defaultParallelism)
-        layout = ", ".join(f"({run_id}L, {-(-size // RECORDS_PER_FILE)})" for run_id, size in sizes.items())
-        # A task writes one file per run, so each part of a run goes to another task, with a header of its own.
-        rows = sql(
-            f"""
-            WITH layout(run_id, parts) AS (VALUES {layout})
-            SELECT run_id AS run, is_record, line, INT(pmod(run_id % {tasks} + part, {tasks})) AS task
-            FROM (
-                SELECT run_id, false AS is_record, line, explode(sequence(0, parts - 1)) AS part
-                FROM @headers JOIN layout USING (run_id)
-                UNION ALL
-                SELECT /*+ BROADCAST(layout) */ run_id, true, line, pmod(xxhash64(lines.*), parts)
-                FROM @lines lines JOIN layout USING (run_id))
-            """,
-            headers=headers,
-            lines=lines,
-        )
-        files = rows.repartitionById(tasks, "task").sortWithinPartitions("run", "is_record").select("run", "line")
-        files.write.partitionBy("run").option("maxRecordsPerFile", 0).text(self._folder / folder)
+        alike = defaultdict(dict)
+        for run_id, (size, *form) in shapes.items():
+            if size:
+                alike[tuple(form)][run_id] = size
+        manifest = self._log.latest()
         runs = manifest.get("runs", {})
-        for run_id, size in sizes.items():
-            own = f"{folder}/run={run_id}"
-            # Spark's CSV writer takes only one set of columns per job, and its text writer has its own file extension.
-            for name in self._folder.names(f"{own}/*.txt"):
-                self._folder.rename(f"{own}/{name}", f"{own}/{name.removesuffix('.txt')}.csv")
-            before = runs.get(str(run_id), {}) if run_id in extend else {}
-            folders = [*before.get("folders", []), own]
-            runs[str(run_id)] = {"folders": folders, "records": before.get("records", 0) + size, "mark": mark}
-        self._log.commit(manifest, runs=runs)
+        for form, sizes in alike.items():
+            folder = self._write(records, headers, sizes, *form)
+            for run_id, size in sizes.items():
+                before = runs.get(str(run_id), {}) if run_id in extend else {}
+                folders = [*before.get("folders", []), f"{folder}/run={run_id}"]
+                runs[str(run_id)] = {"folders": folders, "records": before.get("records", 0) + size, "mark": mark}
+        if alike:
+            self._log.commit(manifest, runs=runs)
 
     def folders(self) -> dict[int, list[str]]:
         """The folders with each run's current CSV files: one, unless the snapshot has been extended."""
@@ -122,5 +80,30 @@ class Snapshots:
         run_id = "BIGINT(regexp_extract(_metadata.file_path, '=(-?[0-9]+)/[^/]+$', 1)) AS run_id"
         return self.spark.read.text(folders, wholetext=True).selectExpr(run_id, "value AS content")
 
+    def _write(self, records: DataFrame, headers: DataFrame, sizes: Mapping[int, int], width: int, quote_all: bool) -> str:
+        tasks = sum(sizes.values()) // RECORDS_PER_FILE + min(len(sizes), self.spark.sparkContext.defaultParallelism)
+        layout = ", ".join(f"({run_id}L, {-(-size // RECORDS_PER_FILE)})" for run_id, size in sizes.items())
+        # A task writes one file per run, so each part of a run goes to another task, with a header as its first row.
+        rows = sql(
+            f"""
+            WITH layout(run_id, parts) AS (VALUES {layout})
+            SELECT run_id AS run, is_record, cells, INT(pmod(run_id % {tasks} + part, {tasks})) AS task
+            FROM (
+                SELECT run_id, false AS is_record, cells, explode(sequence(0, parts - 1)) AS part
+                FROM @headers JOIN layout USING (run_id)
+                UNION ALL
+                SELECT /*+ BROADCAST(layout) */ run_id, true, cells, pmod(xxhash64(records.*), parts)
+                FROM @records records JOIN layout USING (run_id))
+            """,
+            headers=headers,
+            records=records,
+        )
+        # A lone null would be an empty line, which is no record.
+        cells = [f"cells[{n}] AS cell{n}" for n in range(width)] if width > 1 else ["nvl(get(cells, 0), '') AS cell"]
+        files = rows.repartitionById(tasks, "task").sortWithinPartitions("run", "is_record").selectExpr("run", *cells)
+        writer, folder = files.write.partitionBy("run").option("maxRecordsPerFile", 0), self._log.new_data_folder()
+        writer.csv(self._folder / folder, quoteAll=quote_all, **_DIALECT)
+        return folder
+
     def _runs(self) -> dict[int, dict]:
         return {int(run_id): run for run_id, run in self._log.latest().get("runs", {}).items()}

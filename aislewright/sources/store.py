@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import add
-from aislewright.operators.keyed import first_per_key, last_per_key, narrowed_to
+from aislewright.operators.keyed import first_per_key, last_per_key
 from aislewright.sources import schemas
 from aislewright.sources.tables import Table
 
@@ -26,18 +26,20 @@ class ProductStore(Table):
         """Insert those of ``rows``, one per url and without ids, that are not stored yet."""
         return self.insert_new(add(rows, id=_DERIVED_ID))
 
+    def append_products(self, rows: DataFrame) -> int:
+        """As ``insert_products``, for rows whose urls have just passed ``without_stored``."""
+        return self.append(add(rows, id=_DERIVED_ID))
+
     def insert_first_saves(self, saves: DataFrame) -> int:
         """Insert the earliest save of each url that is not stored yet. Stored rows never change."""
         return self.insert_products(first_per_key(saves, ["url"], _SAVE_ORDER))
 
-    def apply_last_saves(self, saves: DataFrame) -> int:
-        """Let each url's latest save replace its whole row, unless a later save has been applied before."""
-        stored = self.read().selectExpr("url", "id AS stored_id", "struct(saved_at, save_id) AS stored_save")
-        newer = (
-            last_per_key(saves, ["url"], _SAVE_ORDER)
-            .join(narrowed_to(stored, saves, ["url"]), "url", "left")
-            .where("stored_save.save_id IS NULL OR struct(saved_at, save_id) > stored_save")
-        )
+    def apply_last_saves(self, saves: DataFrame, however_old: bool = False) -> int:
+        """Let each url's latest save replace its whole row: ``however_old``, or only if none later was applied before."""
+        stored = self.lookup(saves, ["id", *_SAVE_ORDER])
+        stored = stored.selectExpr("url", "id AS stored_id", "struct(saved_at, save_id) AS stored_save")
+        is_newer = f"{however_old} OR stored_save.save_id IS NULL OR struct(saved_at, save_id) > stored_save"
+        newer = last_per_key(saves, ["url"], _SAVE_ORDER).join(stored, "url", "left").where(is_newer)
         return self.upsert(add(newer, id=f"coalesce(stored_id, {_DERIVED_ID})").drop("stored_id", "stored_save"))
 
 

@@ -1,24 +1,35 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat."""
+"""Parquet tables whose writes are all-or-nothing and safe to repeat, and whose cost follows the batch."""
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from math import isqrt
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from aislewright.frames import add
-from aislewright.operators.keyed import last_per_key, narrowed_to, without_keys
+from aislewright.frames import add, listed, no_rows
+from aislewright.operators.keyed import is_small, last_per_key, narrowed_to, without_keys
+from aislewright.sources.buckets import bucket_of, read_bucketed, write_bucketed
 from aislewright.sources.folders import CommitLog, Folder
+from aislewright.sources.scratch import materialize_measured
 
-# A table's columns, key and partition columns, and the row count of each folder under "inserts" and "upserts".
+# A table's columns, key, partition columns and number of buckets, and its ``Folders`` under "inserts" and "upserts".
 Manifest = dict[str, Any]
+# The row count of each folder. In a bucketed table, a folder is what one write has of one bucket.
+Folders = dict[str, int]
 
-# Beyond this many folders of one kind, the smaller half is merged, so that a long stream does not slow readers down.
+# Beyond this many folders of one kind in a bucket, the smaller half is merged, so that a long stream slows no reader.
 MAX_FOLDERS = 32
-# Upserts are folded in once there are this many, with this share of the other rows. Reading then never costs much more
-# than a plain scan, and over time folding adds a constant factor to the rows written.
+# A bucket's upserts are folded in once there are this many, with this share of its other rows. Reading then never costs
+# much more than a plain scan, and over time folding adds a constant factor to the rows written.
 FOLD_FOLDERS, FOLD_SHARE = 4, 0.25
+# A table of this many rows gets its first buckets. They double whenever it has grown fourfold, so that neither their
+# number nor their size gets out of hand: a billion rows lie in 1,024.
+BUCKETED_ROWS, FIRST_BUCKETS = 2**16, 8
+# Up to this many keys become a filter of the scan, which then reads one Parquet page of so many rows for each.
+FILTERED_KEYS, PAGE_ROWS = 512, 256
 
 
 class Table:
@@ -27,13 +38,16 @@ class Table:
     Written files never change. Inserts and upserts write only their own rows, and upserted rows hide older ones when
     the table is read, until they are many enough to be folded in. Key and partition columns are recorded with the
     table, so readers need only the path.
+
+    A table without partition columns is bucketed by its key as it grows, and each file is sorted by the key's hash. A
+    few keys then read a few pages, more read their buckets, and no number of them makes the stored rows move.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
-        self._blank = {"key": list(key), "partition_by": list(partition_by), "inserts": {}, "upserts": {}}
+        self._blank = {"key": list(key), "partition_by": list(partition_by), "buckets": 1, "inserts": {}, "upserts": {}}
 
     @property
     def version(self) -> int:
@@ -42,10 +56,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
-        manifest = self._manifest()
-        if not manifest["version"]:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        return self._rows(manifest)
+        return self._rows(self._existing())
+
+    def lookup(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``read`` that have one of the ``keys``, with the key and all other ``columns`` or the given ones."""
+        manifest = self._existing()
+        key, is_versioned = manifest["key"], bool(manifest["upserts"])
+        names = _schema(manifest).names if columns is None else [*key, *columns]
+        found = self._versions_of(manifest, keys).select(*names, "_version")
+        if manifest["buckets"] == 1:
+            found = found.join(keys.select(key).distinct(), key, "left_semi")
+        return (last_per_key(found, key, ["_version"]) if is_versioned else found).select(names)
+
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key the table does not hold."""
+        return self._without_stored(self._manifest(), rows)
 
     def ensure_columns(self, schema: str) -> None:
         """Create the table with ``schema``, or add the columns that it lacks. Old rows read as null in those."""
@@ -58,65 +83,81 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as read back."""
-        return self._replace(self._manifest(), rows)
-
-    def without_stored(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose key the table does not hold."""
-        return self._without_stored(self._manifest(), rows)
+        manifest = {**self._manifest(), "columns": _columns(rows.schema), "upserts": {}}
+        manifest["inserts"] = self._write(manifest, rows)
+        self._log.commit(manifest)
+        return self._rows(manifest)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add those of ``rows``, one per key, whose key is not stored yet. Return their number."""
         manifest = self._manifest()
         return self._extend(manifest, "inserts", self._without_stored(manifest, rows), rows.schema)
 
+    def append(self, rows: DataFrame) -> int:
+        """As ``insert_new``, without a second probe, for rows whose keys have just passed ``without_stored``."""
+        return self._extend(self._manifest(), "inserts", rows, rows.schema)
+
     def upsert(self, rows: DataFrame) -> int:
         """Store ``rows``, one per key, each in place of any stored row with its key. Return their number."""
         manifest = self._manifest()
-        written = self._extend(manifest, "upserts", add(rows, _version=f"{manifest['version'] + 1}L"), rows.schema)
-        manifest = self._manifest()
-        upserts, inserts = manifest["upserts"].values(), manifest["inserts"].values()
-        if len(upserts) >= FOLD_FOLDERS and sum(upserts) > FOLD_SHARE * sum(inserts):
-            self.compact()
-        return written
+        return self._extend(manifest, "upserts", add(rows, _version=f"{manifest['version'] + 1}L"), rows.schema)
 
     def compact(self) -> None:
-        """Rewrite the table as one load, which makes reading it a plain scan again. Old files are left in place."""
+        """Rewrite each bucket that has upserts or several folders as one folder. Old files are left in place."""
         manifest = self._manifest()
-        if manifest["upserts"] or len(manifest["inserts"]) > 1:
-            self._replace(manifest, self._rows(manifest))
+        scattered = {bucket for bucket, own in _by_bucket(manifest["inserts"]).items() if len(own) > 1}
+        self._fold(manifest, scattered | _by_bucket(manifest["upserts"]).keys(), manifest["buckets"])
 
     def _manifest(self) -> Manifest:
         return {**self._blank, **self._log.latest()}
 
+    def _existing(self) -> Manifest:
+        if not (manifest := self._manifest())["version"]:
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        return manifest
+
     def _rows(self, manifest: Manifest) -> DataFrame:
-        key, schema = manifest["key"], _schema(manifest)
-        rows = self._scan(manifest, manifest["inserts"], schema)
+        key, names, bucketed = manifest["key"], _schema(manifest).names, manifest["buckets"] > 1
+        rows = self._scan(manifest, manifest["inserts"], bucketed=bucketed)
         if not manifest["upserts"]:
             return rows
-        upserts = self._scan(manifest, manifest["upserts"], _schema(manifest, versioned=True))
+        upserts = self._scan(manifest, manifest["upserts"], "_version", bucketed=bucketed)
         newest = last_per_key(upserts, key, ["_version"]) if len(manifest["upserts"]) > 1 else upserts
-        return newest.drop("_version").unionByName(without_keys(rows, upserts, key, sum(manifest["upserts"].values())))
+        count = sum(manifest["upserts"].values())
+        others = rows.join(upserts, key, "left_anti") if bucketed else without_keys(rows, upserts, key, count)
+        return newest.select(names).unionByName(others)
 
-    def _scan(self, manifest: Manifest, folders: Iterable[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        paths = [self._folder / name for name in folders]
-        if manifest["partition_by"] and paths:
+    def _scan(self, manifest: Manifest, folders: Collection[str], *hidden: str, bucketed: bool = False) -> DataFrame:
+        schema = StructType([*_schema(manifest), *(StructField(name, LongType()) for name in hidden)])
+        if not folders:
+            return no_rows(self.spark, schema)
+        if bucketed:
+            return read_bucketed(self.spark, self._folder.uri, folders, schema, manifest["key"], manifest["buckets"])
+        reader, paths = self.spark.read.schema(schema), [self._folder / name for name in folders]
+        if manifest["partition_by"]:
             return reader.option("basePath", self._folder / "data").parquet(*paths).selectExpr(*schema.names)
-        return reader.parquet(*paths) if paths else self.spark.range(0).drop("id").limit(0).to(schema)
+        return reader.parquet(*paths)
+
+    def _versions_of(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        """All stored versions of the keys of ``rows``. A table without buckets may give other rows too."""
+        key, buckets, folders = manifest["key"], manifest["buckets"], manifest["inserts"] | manifest["upserts"]
+        if buckets == 1:
+            stored = self._scan(manifest, folders, "_version")
+            return stored if is_small(stored.select(key)) else narrowed_to(stored, rows, key)
+        typed = (f"try_cast({name} AS {_schema(manifest)[name].dataType.simpleString()}) AS {name}" for name in key)
+        wanted, count = materialize_measured(rows.selectExpr(*typed).distinct(), "count(*)")
+        are_few = count <= FILTERED_KEYS
+        places = wanted.selectExpr(bucket_of(key, buckets), _hash(key, buckets) if are_few else "0").distinct().collect()
+        folders = _in_buckets(folders, {bucket for bucket, _ in places})
+        if not are_few:
+            return self._scan(manifest, folders, "_version", bucketed=True).join(wanted, key, "left_semi")
+        stored = self._scan(manifest, folders, "_version", "_hash").where(_has_hash([value for _, value in places]))
+        return stored.drop("_hash").join(F.broadcast(wanted), key, "left_semi")
 
     def _without_stored(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        folders = manifest["inserts"] | manifest["upserts"]
-        if not folders:
+        if not (manifest["inserts"] or manifest["upserts"]):
             return rows
-        key = manifest["key"]
-        stored = self._scan(manifest, folders, _schema(manifest)).selectExpr(*key)
-        return rows.join(narrowed_to(stored, rows, key), key, "left_anti")
-
-    def _replace(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        folder, written = self._write(manifest, rows)
-        content = {"columns": _columns(rows.schema), "inserts": {folder: written}, "upserts": {}}
-        self._log.commit(manifest, **content)
-        return self._rows({**manifest, **content})
+        return rows.join(self._versions_of(manifest, rows).select(manifest["key"]), manifest["key"], "left_anti")
 
     def _extend(self, manifest: Manifest, section: str, rows: DataFrame, schema: StructType) -> int:
         if not manifest["key"]:
@@ -125,35 +166,89 @@ class Table:
         types = {field.name: field.dataType.simpleString() for field in _schema(manifest)}
         if misfits := [field.name for field in schema if types.get(field.name) != field.dataType.simpleString()]:
             raise ValueError(f"the table at {self._folder.path} lacks these columns or types them otherwise: {misfits}")
-        folder, written = self._write(manifest, rows)
-        if written:
-            self._log.commit(manifest, **{section: self._merged(manifest, section, {folder: written})})
+        if added := self._write(manifest, rows):
+            self._log.commit(manifest, **{section: self._merged(manifest, section, added)})
+            self._fold_due(self._manifest())
         elif not manifest["version"]:
             self._log.commit(manifest)
-        return written
+        return sum(added.values())
 
-    def _merged(self, manifest: Manifest, section: str, added: dict[str, int]) -> dict[str, int]:
+    def _merged(self, manifest: Manifest, section: str, added: Folders) -> Folders:
         folders = manifest[section] | added
-        if len(folders) <= MAX_FOLDERS:
+        crowded = (own for own in _by_bucket(folders).values() if len(own) > MAX_FOLDERS)
+        if not (small := {name for own in crowded for name in sorted(own, key=own.get)[: MAX_FOLDERS // 2 + 1]}):
             return folders
-        small = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2 + 1]
-        rows = self._scan(manifest, small, _schema(manifest, versioned=section == "upserts"))
         if section == "upserts":
-            rows = last_per_key(rows, manifest["key"], ["_version"])
-        folder, written = self._write(manifest, rows)
-        return {name: size for name, size in folders.items() if name not in small} | {folder: written}
-
-    def _write(self, manifest: Manifest, rows: DataFrame) -> tuple[str, int]:
-        folder, observation = self._log.new_data_folder(), Observation()
-        counted = rows.observe(observation, F.expr("count(*) AS written"))
-        counted.write.parquet(self._folder / folder, partitionBy=manifest["partition_by"] or None)
-        return folder, observation.get["written"]
+            rows = last_per_key(self._scan(manifest, small, "_version"), manifest["key"], ["_version"])
+        else:
+            rows = self._scan(manifest, small)
+        return _without(folders, small) | self._write(manifest, rows)
+
+    def _fold_due(self, manifest: Manifest) -> None:
+        """Fold the buckets that have enough upserts, or all of them into more if the table has outgrown them."""
+        n_rows = sum((manifest["inserts"] | manifest["upserts"]).values())
+        wanted = FIRST_BUCKETS << isqrt(n_rows // BUCKETED_ROWS).bit_length() >> 1
+        if n_rows >= BUCKETED_ROWS and wanted > manifest["buckets"] and not manifest["partition_by"]:
+            return self._fold(manifest, range(manifest["buckets"]), wanted)
+        inserts = _by_bucket(manifest["inserts"])
+        due = {
+            bucket
+            for bucket, own in _by_bucket(manifest["upserts"]).items()
+            if len(own) >= FOLD_FOLDERS and sum(own.values()) > FOLD_SHARE * sum(inserts[bucket].values())
+        }
+        return self._fold(manifest, due, manifest["buckets"])
+
+    def _fold(self, manifest: Manifest, chosen: Collection[int], buckets: int) -> None:
+        """Rewrite the rows of the ``chosen`` buckets. All others keep their files."""
+        if chosen:
+            old = {section: _in_buckets(manifest[section], chosen) for section in ("inserts", "upserts")}
+            new = self._write({**manifest, "buckets": buckets}, self._rows({**manifest, **old}))
+            inserts, upserts = (_without(manifest[section], folders) for section, folders in old.items())
+            self._log.commit(manifest, buckets=buckets, inserts=inserts | new, upserts=upserts)
+
+    def _write(self, manifest: Manifest, rows: DataFrame) -> Folders:
+        load, key, buckets = self._log.new_data_folder(), manifest["key"], manifest["buckets"]
+        if buckets == 1:
+            counted = rows.observe(observation := Observation(), F.expr("count(*) AS written"))
+            counted.write.parquet(self._folder / load, partitionBy=manifest["partition_by"] or None)
+            return {load: written} if (written := observation.get["written"]) else {}
+        placed = add(rows, _hash=_hash(key, buckets), _bucket=bucket_of(key, buckets)).repartition("_bucket")
+        writer = placed.write.partitionBy("_bucket").sortBy("_hash").option("parquet.page.row.count.limit", PAGE_ROWS)
+        write_bucketed(self.spark, writer, f"{self._folder.uri}/{load}", key, buckets)
+        sizes = self.spark.read.schema("_hash BIGINT, _bucket INT").parquet(self._folder / load).groupBy("_bucket").count()
+        return {f"{load}/_bucket={bucket}": size for bucket, size in sizes.collect()}
+
+
+def _hash(key: Sequence[str], buckets: int) -> str:
+    """A key's hash with its bucket in front, so that it lies outside the range of every other bucket's pages."""
+    return f"(BIGINT({bucket_of(key, buckets)}) << 44) + (xxhash64({listed(key)}) >>> 20)"
+
+
+def _has_hash(hashes: Sequence[int]) -> str:
+    """Parquet skips pages by each equality of a disjunction, but by an IN list only outside its least and greatest."""
+    if len(hashes) < 2:
+        return f"_hash = {hashes[0]}L" if hashes else "false"
+    return f"({_has_hash(hashes[::2])} OR {_has_hash(hashes[1::2])})"
+
+
+def _by_bucket(folders: Folders) -> dict[int, Folders]:
+    buckets = defaultdict(dict)
+    for name, size in folders.items():
+        buckets[int(name.partition("_bucket=")[2] or 0)][name] = size
+    return buckets
+
+
+def _in_buckets(folders: Folders, buckets: Collection[int]) -> Folders:
+    return {name: size for bucket, own in _by_bucket(folders).items() if bucket in buckets for name, size in own.items()}
+
+
+def _without(folders: Folders, names: Collection[str]) -> Folders:
+    return {name: size for name, size in folders.items() if name not in names}
 
 
 def _columns(schema: StructType) -> list[dict[str, Any]]:
     return schema.toNullable().jsonValue()["fields"]
 
 
-def _schema(manifest: Manifest, versioned: bool = False) -> StructType:
-    schema = StructType.fromJson({"fields": manifest["columns"]})
-    return schema.add("_version", LongType()) if versioned else schema
+def _schema(manifest: Manifest) -> StructType:
+    return StructType.fromJson({"fields": manifest["columns"]})

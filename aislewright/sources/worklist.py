@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewright.frames import add, grouped
+from aislewright.frames import add, grouped, union
 from aislewright.operators.keyed import lookup, with_earlier
 from aislewright.sources.folders import CommitLog, Folder
-from aislewright.sources.scratch import materialize_measured
 from aislewright.sources.tables import Table
 
 LISTING = ["dept_id", "category_url"]
+# An instalment keeps every core busy for many times as long as it takes to store and publish it.
+LINKS_PER_CORE, MAX_INSTALMENTS = 5_000, 256
 
 
 class Worklist:
-    """The links that one run has to extract, cut into instalments, and how many of those are done."""
+    """The links that one run has to extract, cut into instalments, what each has given, and how many are done."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._links = Table(spark, f"{path}/links", key=["url"], partition_by=["instalment"])
@@ -24,10 +25,17 @@ class Worklist:
         """Whether an earlier attempt has saved its plan."""
         return self._progress.latest()["version"] > 0
 
-    def plan(self, listings: DataFrame, links: DataFrame, instalments: int) -> None:
-        """Save the reached ``listings`` and the ``links``, one per url. An instalment is some consecutive listings."""
+    def plan(self, listings: DataFrame, links: DataFrame, instalments: int | None = None) -> None:
+        """Save the reached ``listings`` and the ``links``, one per url.
+
+        An instalment is some consecutive listings. By default their number follows from those of links and of cores.
+        """
         self._listings.replace(listings)
-        self._links.replace(_in_instalments(links, instalments))
+        links = self._links.replace(add(links, instalment="0")).drop("instalment")
+        total, cores = max(links.count(), 1), links.sparkSession.sparkContext.defaultParallelism
+        instalments = instalments or min(-(-total // (LINKS_PER_CORE * cores)), MAX_INSTALMENTS)
+        if instalments > 1:
+            self._links.replace(_in_instalments(links, total, instalments))
         self._progress.commit(self._progress.latest(), instalments=instalments, done=0)
 
     def open_instalments(self) -> range:
@@ -46,15 +54,20 @@ class Worklist:
             return links
         return links.where(f"instalment >= {instalments.start} AND instalment < {instalments.stop}")
 
+    def details(self, instalment: int) -> Table:
+        """The table for the detail records of an instalment. They are saved there before they are stored."""
+        return Table(self._links.spark, self._progress.folder / f"details/{instalment}")
+
+    def products(self, instalments: range) -> DataFrame:
+        """The usable detail records of one or more finished instalments."""
+        return union(self.details(instalment).read() for instalment in instalments).where("failure IS NULL")
+
     def mark_done(self, instalment: int) -> None:
         """Note that the products of this instalment and all earlier ones are stored."""
         self._progress.commit(self._progress.latest(), done=instalment + 1)
 
 
-def _in_instalments(links: DataFrame, instalments: int) -> DataFrame:
-    if instalments == 1:
-        return add(links, instalment="0")
-    links, total = materialize_measured(links, "greatest(count(*), 1)")
+def _in_instalments(links: DataFrame, total: int, instalments: int) -> DataFrame:
     listings = with_earlier(grouped(links, LISTING, n="count(*)"), [], LISTING, sums={"before": "n"})
     numbers = listings.selectExpr(*LISTING, f"INT(before * {instalments} DIV {total}) AS instalment")
     return lookup(links, numbers, LISTING, spread_by="url", how="inner")

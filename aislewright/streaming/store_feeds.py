@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from aislewright.frames import add, grouped, listed
 from aislewright.operators.catalogue import as_store_rows
 from aislewright.operators.details import DETAIL_COLUMNS, extract_details, failures
-from aislewright.operators.fetches import with_html, with_state
+from aislewright.operators.fetches import among, with_html, with_state
 from aislewright.operators.keyed import first_per_key, lookup
 from aislewright.operators.saves import SNAPSHOT_THRESHOLD, save_records
 from aislewright.plans.snapshot_export import export_records, record_keys
@@ -43,13 +43,16 @@ def ingest_pages(
 def ingest_page_batch(fetches: DataFrame, store_path: str, details_path: str, quarantine_path: str, shop: Shop) -> None:
     """One batch of ``ingest_pages``. The store is written last, because it decides what a repeated batch skips.
 
-    Only the first good fetch of a url is extracted. Its others are tried only if that one is rejected.
+    The store is asked once, and no page of a stored url is searched for refusals. Only the first good fetch of a url
+    is extracted. Its others are tried only if that one is rejected.
     """
     spark = fetches.sparkSession
     store = ProductStore(spark, store_path)
-    states = materialize(with_state(fetches).selectExpr("url", "fetch_id", "state"))
-    states = lookup(states, store.without_stored(states.select("url").distinct()), ["url"], "fetch_id", "left_semi")
-    states = materialize(states.distinct())
+    unstored, count = materialize_measured(store.without_stored(fetches.select("url").distinct()), "count(*)")
+    if not count:
+        return
+    states = with_state(among(fetches, unstored, count)).selectExpr("url", "fetch_id", "state").distinct()
+    states = materialize(lookup(states, unstored, ["url"], "fetch_id", "inner", costly=True))
     good = states.where("state = 'ok'")
 
     def extracted(chosen: DataFrame) -> DataFrame:
@@ -63,9 +66,9 @@ def ingest_page_batch(fetches: DataFrame, store_path: str, details_path: str, qu
     refused = states.where("state <> 'ok'").selectExpr("fetch_id", "url", "state AS reason")
     Table(spark, quarantine_path, key=["fetch_id"]).insert_new(refused.unionByName(failures(details).distinct()))
     usable = details.where("failure IS NULL").selectExpr("url", "fetch_id", *DETAIL_COLUMNS)
-    firsts = first_per_key(usable, ["url"], ["fetch_id"])
+    firsts = first_per_key(usable, ["url"], ["fetch_id"]) if n_rejected else usable
     Table(spark, details_path).upsert(firsts)
-    store.insert_products(as_store_rows(firsts))
+    store.append_products(as_store_rows(firsts))
 
 
 def upsert_saves(saves: DataFrame, store_path: str, quarantine_path: str) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Category pages, and the walks over them, one step at a time."""
 
 from collections import deque
+from datetime import timedelta
 from functools import cached_property
 
 from tests.brute_force.pages import Pages, store_price
@@ -122,6 +123,24 @@ class Crawl(Pages):
             for src, dst in links
         ]
 
+    def page_archive_prune(self):
+        last_to_show = {}
+        for fetch in sorted(self._category_fetches(), key=lambda f: (f.fetched_at, f.fetch_id)):
+            for link in set(tiles(fetch.page)) - set(tiles(self.categories[fetch.url].page)):
+                if "/p/" in link or "cat" in link:
+                    last_to_show[fetch.url, link] = fetch.fetch_id
+        for kind, fetches in group(self.fetches, lambda fetch: fetch.page_kind).items():
+            current, latest = self.current(kind), max(fetch.fetched_at for fetch in fetches)
+            for fetch in fetches:
+                reasons = {
+                    "current": fetch is current[fetch.url],
+                    "links": kind == "category" and fetch.fetch_id in last_to_show.values(),
+                    "recent": latest - fetch.fetched_at <= timedelta(days=7),
+                }
+                verdict = first((name for name, holds in reasons.items() if holds), "dropped")
+                kept_bytes = None if verdict == "dropped" else len((fetch.html or "").encode())
+                yield pick(fetch, "page_kind fetch_id url", verdict=verdict, kept_bytes=kept_bytes)
+
     def next_page_links(self):
         return [pick(fetch, "fetch_id url") | next_page(fetch.page) for fetch in self._category_fetches()]
 

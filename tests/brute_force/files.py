@@ -69,6 +69,16 @@ class Files(Tables):
     def store_insert_new(self):
         return self._loaded(overwrite=False)
 
+    def store_keyed_lookup(self):
+        store = {url: pick(row, "name sku price", save_id=None) for url, row in self.stored().items()}
+        links = group(self.rows("listing_records"), lambda row: row.run_id)
+        saves = group(zip(self.saves(), self.save_record_validation(), strict=True), lambda pair: pair[0].run_id)
+        for run in sorted(self.rows("crawl_runs"), key=lambda run: (run.started_at, run.run_id)):
+            for link in {row.link for row in links[run.run_id]}:
+                answer = store.get(link, dict.fromkeys(["name", "sku", "price", "save_id"]))
+                yield {"run_id": run.run_id, "link": link, "found": link in store} | answer
+            store |= {row["url"]: pick(row, "name sku price save_id") for _, row in saves[run.run_id] if row["url"]}
+
     def stream_store_upsert(self):
         return [pick(row, f"{STORE} save_id") for row in self.store_upsert()]
 

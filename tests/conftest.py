@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aislewright.session import build_session
 
@@ -44,3 +45,16 @@ def data_root():
 @pytest.fixture
 def paths(tmp_path):
     return lambda *names: [str(tmp_path / name) for name in names]
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that receives the physical plan of everything that is written as plain Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

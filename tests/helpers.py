@@ -27,19 +27,29 @@ def tuples_of(frame, *columns):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_nodes(node):
+    """A node of an executed plan and all below it."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return plan_nodes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return plan_nodes(node.plan())
+    return [node, *(below for n in range(node.children().size()) for below in plan_nodes(node.children().apply(n)))]
+
+
+def executed(frame, name):
+    """Run ``frame`` and return the nodes of its last query whose name starts with ``name``."""
+    frame.collect()
+    return [node for node in plan_nodes(frame._jdf.queryExecution().executedPlan()) if node.nodeName().startswith(name)]
+
+
 def shuffled_rows(frame):
     """Run ``frame`` and return how many rows its last query sent through shuffles."""
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in executed(frame, "Exchange"))
 
-    def below(node):
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
-        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
-    frame.collect()
-    return below(frame._jdf.queryExecution().executedPlan())
+def scanned_rows(frame):
+    """Run ``frame`` and return how many rows its last query decoded from Parquet files."""
+    return sum(node.metrics().apply("numOutputRows").value() for node in executed(frame, "Scan parquet"))
 
 
 def run_sql(statement, data_dir, tables=INPUTS):

@@ -15,7 +15,7 @@ def command(spark, home, line):
     main([*line.split(), "--input", str(home), "--home", str(home), "--base-url", BASE, "--supplier", "Tools"], spark)
 
 
-def test_landed_pages_become_a_store_that_queries_can_read(spark, tmp_path):
+def test_landed_pages_become_a_store_that_queries_can_read(spark, tmp_path, capsys):
     run = partial(command, spark, tmp_path)
     pages = [
         ("category", f"{BASE}/c/cat1", "<a class=product-link href=/p/saw>Saw</a>"),
@@ -30,7 +30,11 @@ def test_landed_pages_become_a_store_that_queries_can_read(spark, tmp_path):
     frame(spark, "departments", [(1, "Tools", f"{BASE}/c/cat1")]).write.parquet(str(tmp_path / "departments.parquet"))
 
     run(f"load-pages {tmp_path}/landing")
+    run("prune-pages")
     run("run --run-id 1")
+    capsys.readouterr()
+    run(f"lookup {BASE}/p/saw")
+    assert "|true |Saw" in capsys.readouterr().out
     run("query unit_prices")
     assert tuples_of(Table(spark, tmp_path / "store").read(), "name", "supplier") == [("Saw", "Tools")]
     assert tuples_of(Table(spark, tmp_path / "tables/unit_prices").read(), "unit", "unit_price") == [("m", 18)]

@@ -14,8 +14,11 @@ from aislewright.plans import catalogue_run, discovery, enrichment, page_intake,
 from aislewright.plans.snapshot_export import export_records
 from aislewright.queries import product_pages, runs
 from aislewright.shop import Shop
+from aislewright.sources.archive import PageArchive
+from aislewright.sources.csv_files import read_csv_files
+from aislewright.sources.folders import Folder
 from aislewright.sources.inputs import read_input
-from aislewright.sources.snapshots import Snapshots, read_csv_files
+from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 from tests.helpers import at, frame, tuples_of, write_inputs
@@ -153,6 +156,18 @@ def test_a_budgeted_run_publishes_as_it_goes_and_resumes_within_its_budget(spark
     assert by_code(Table(spark, locations[2]).read(), "reason") == sorted(considered)
 
 
+def test_a_large_run_publishes_as_it_goes_by_default_and_never_reads_the_store(spark, tmp_path, paths, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    listings = [[f"{letter}{number}" for number in range(20 * cores)] for letter in "abc"]
+    shop_dir = write_shop(tmp_path, listings, {code: "fine" for codes in listings for code in codes})
+    sizes, publish = [], Snapshots.publish
+    monkeypatch.setattr("aislewright.sources.worklist.LINKS_PER_CORE", 20)
+    monkeypatch.setattr(Snapshots, "publish", lambda self, *given: publish(self, *given) or sizes.append(self.sizes()))
+    monkeypatch.setattr(ProductStore, "read", None)
+    catalogue_run.run_catalogue(spark, shop_dir, *paths("store", "snapshots", "quarantine"))
+    assert sizes == [{1: n * 20 * cores} for n in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("no_limit", [0, None])
 def test_a_run_without_a_limit_numbers_all_its_products(spark, shop_dir, no_limit):
     assert by_code(runs.capped_catalogue_run(spark, shop_dir, no_limit), "seq") == [
@@ -227,11 +242,12 @@ def test_snapshots_survive_another_csv_reader_and_replace_earlier_ones(spark, tm
         return export_records(save_records(frame(spark, "product_saves", saves)), tmp_path)
 
     awkward = {"Name": ' a,"b"\r\nc\\ é ', "name": "\r", "odd, `key`.x": "#", "snapshot_run": "N/A"}
-    export([(1, {"Name": "superseded"}), (2, awkward), (2, {})])
+    export([(1, {"Name": "superseded"}), (2, awkward), (2, {}), (3, {"\ufeffName": "marked"})])
     snapshots = export([(1, {"Link": None}), (1, {"Link": 1.5})])
     assert sorted(record["Link"] for record in csv_records(snapshots.folders()[1])) == ["", "1.5"]
     assert sorted(csv_records(snapshots.folders()[2]), key=lambda r: r["Name"]) == [dict.fromkeys(awkward, ""), awkward]
-    assert snapshots.sizes() == {1: 2, 2: 2}
+    assert snapshots.sizes() == {1: 2, 2: 2, 3: 1}
+    assert tuples_of(snapshots.files().where("run_id = 3"), "content") == [('"\ufeffName"\n"marked"\n',)]
 
 
 def test_runs_with_different_headers_are_written_together_and_every_part_has_its_header(spark, tmp_path, monkeypatch):
@@ -245,6 +261,18 @@ def test_runs_with_different_headers_are_written_together_and_every_part_has_its
     assert sorted(read) == records
 
 
+def test_file_calls_of_an_export_do_not_grow_with_its_parts(spark, tmp_path, monkeypatch):
+    records = save_records(frame(spark, "product_saves", [(n, 1, 1, at(0), '{"Link": "a"}') for n in range(400)]))
+    calls, locate, outcomes = [], Folder._at, []
+    monkeypatch.setattr(Folder, "_at", lambda folder, name: calls.append(name) or locate(folder, name))
+    for records_per_file in (400, 20):
+        calls.clear()
+        monkeypatch.setattr("aislewright.sources.snapshots.RECORDS_PER_FILE", records_per_file)
+        (folder,) = export_records(records, tmp_path / str(records_per_file)).folders()[1]
+        outcomes.append((len(list(Path(folder).glob("*.csv"))), len(calls)))
+    assert outcomes == [(1, len(calls)), (20, len(calls))]
+
+
 def test_an_old_csv_file_is_backfilled_once(spark, tmp_path, paths):
     (tmp_path / "exports").mkdir()
     text = "Link,Quantity_Per_Pack,Product_Width,Volume_M3\nu,2,40 mm,0.035000 m³ (Calculated)\nN/A,1,,\nshort\n"
@@ -271,7 +299,7 @@ def test_landed_lines_are_loaded_or_quarantined_once(spark, tmp_path, paths):
     for delivery in ("first.json", "again.json"):
         Path(landing, delivery).write_text("\n".join(lines))
         page_intake.load_page_files(spark, landing, table, quarantine, checkpoint)
-    loaded = tuples_of(Table(spark, table).read(), "html", "fetched_at", "STRING(fetch_day)")
+    loaded = tuples_of(PageArchive(spark, table).read(), "html", "fetched_at", "STRING(fetch_day)")
     assert loaded == [('é\n"', at(86399.999999), "2025-03-03")]
     reasons = [reason for (reason,) in tuples_of(Table(spark, quarantine).read(), "reason")]
     assert reasons == ["bad_url", "incomplete", "no_content", "unreadable", "unreadable"]

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislewright.operators.snapshots import read_back
+from aislewright.shop import DEFAULT_SHOP
 from aislewright.sources.folders import CommitLog
 from aislewright.sources.snapshots import Snapshots
+from aislewright.sources.store import ProductStore
 from aislewright.sources.tables import Table
 from aislewright.streaming import monitors, store_feeds
 from aislewright.streaming.runner import arriving, each_batch, start
@@ -77,6 +79,19 @@ def test_a_much_fetched_url_is_extracted_once_unless_that_fetch_is_rejected(spar
     assert tuples_of(Table(spark, details).read(), "url", "fetch_id") == [("b", 51), ("hot", 0)]
 
 
+def test_a_batch_probes_the_store_once_and_opens_no_page_of_stored_urls(spark, paths, monkeypatch, written_plans):
+    fetches, locations = frame(spark, "product_pages", [(1, "a", at(0), "fine")]), paths("store", "details", "quarantine")
+    fetches.write.parquet(*paths("product_pages"))
+    store_feeds.ingest_pages(arriving(spark, *paths(""), "product_pages"), *locations)
+    probes, probe = [], Table._without_stored
+    monkeypatch.setattr(Table, "_without_stored", lambda table, *given: probes.append(table) or probe(table, *given))
+    for expected_probes in (1, 2):
+        written_plans.clear()
+        store_feeds.ingest_page_batch(spark.read.parquet(*paths("product_pages")), *locations, DEFAULT_SHOP)
+        assert sum(isinstance(table, ProductStore) for table in probes) == expected_probes
+    assert "html#" not in "".join(written_plans)
+
+
 def test_a_backlog_is_taken_oldest_first_in_batches_of_the_given_size(spark, tmp_path):
     for number in range(3):
         saves = frame(spark, "product_saves", [{"save_id": number}]).coalesce(1)

@@ -1,12 +1,14 @@
 """JSON, CSV and the store's text forms. The damaged inputs are made up for the tests."""
 
+import re
 from random import Random
 
 from aislewright.functions import json_text, stored
 from aislewright.functions.expressions import quoted
 from aislewright.operators.saves import validate_saves
 from aislewright.operators.snapshots import align_records
-from aislewright.sources.snapshots import read_csv_files
+from aislewright.sources.csv_files import read_csv_files
+from aislewright.sources.scratch import materialize
 from tests.helpers import at, evaluate, frame, tuples_of
 
 DEEP = '[ {"x":' * 25 + "1.50" + "} ]" * 25
@@ -88,6 +90,26 @@ def test_a_csv_file_read_by_many_tasks_gives_the_records_of_its_whole_text(spark
     assert tuples_of(align_records(parts), *columns) == tuples_of(align_records(whole), *columns)
 
 
+def test_csv_text_crosses_one_shuffle_even_where_records_outgrow_blocks(spark, tmp_path, written_plans):
+    long_cell = '"' + 'a line,""of"" text\n\n' * 30 + '"'
+    contents = {
+        "long.csv": "\n" * 300 + f"{long_cell},Link,Name\n" + "".join(f",u{n},{long_cell * (n % 2)}\n" for n in range(9)),
+        "short.csv": "Link,Name\nu,v",
+        "header.csv": "Link,Name\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "250")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    parts = materialize(read_csv_files(session, str(tmp_path)))
+    moved = re.findall(r"\) Exchange\nInput (.*)", "".join(written_plans))
+    assert sum(bool(re.search(r"\b(line|text|content)#|buf", columns)) for columns in moved) == 1
+    whole = frame(spark, "snapshot_files", [(1, name, at(0), content) for name, content in contents.items()])
+    columns = ("file_name", "record_no", "damage", "url", "name")
+    assert tuples_of(align_records(parts), *columns) == tuples_of(align_records(whole), *columns)
+
+
 def test_measures_are_stored_in_their_usual_notation(spark):
     values = [0.0, 2.0, 100.0, 0.00025, 0.1 + 0.2, 12.25 * 0.0006, 12345678.5]
     texts = list(map(repr, values))
