@@ -18,6 +18,8 @@ from aislewright.llm.batches import lots, offsets_of, ranges, to_blobs
 from aislewright.llm.tokens import TextEncoder
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
+# A document counts towards its pool once more for every so many bytes, so a few very long ones fill many pools.
+_LONG_TEXT = 2**14
 
 
 def pack_documents(
@@ -35,7 +37,7 @@ def pack_documents(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "make_valid_utf8(nvl(text, '')) AS text")
-    pools = docs.count() // docs_per_pool + 1
+    pools = texts.selectExpr(f"nvl(sum(1 + octet_length(text) DIV {_LONG_TEXT}), 0)").first()[0] // docs_per_pool + 1
     return (
         texts.mapInArrow(partial(_cut, definition=definition, window=window, end_id=end_id), _PIECES)
         .selectExpr("*", f"pmod(xxhash64(doc_id, start, ids), {pools}) AS pool")
