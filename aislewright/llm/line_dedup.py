@@ -37,15 +37,15 @@ def line_report(docs: DataFrame, percent: int = 80, sets_per_chunk: int = SETS_P
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, policy: int | None = None) -> DataFrame:
     """``docs`` with all their columns and the texts of ``line_report``. A document that loses all its words goes.
 
-    Given the version of a quality ``policy``, remnants go too: documents that have lost ``percent`` percent of their
-    text, and so were near copies of earlier ones, and changed texts that fail the policy. Of repeated rows one stays. A
-    column ``n_chars`` is brought up to date where the text has changed.
+    Given the version of a quality ``policy``, remnants go too: documents with under a third of their text left, which
+    were mostly copies, and changed texts that fail the policy. Of repeated rows one stays. A column ``n_chars`` is
+    brought up to date where the text has changed.
     """
     is_changed = "size(removed) > 0"
     left = _cleaned(keyed_once(docs), _removals(docs, percent, SETS_PER_CHUNK)).drop("lines")
     left = left.where(rf"NOT {is_changed} OR text RLIKE '\\S'")
     if policy is not None:
-        left = left.where(f"NOT {is_changed} OR 100L * octet_length(text) > {100 - percent}L * octet_length(row.text)")
+        left = left.where(f"NOT {is_changed} OR 3L * octet_length(text) >= octet_length(row.text)")
         left = drop_low_quality(left, policy, among=is_changed)
     n_chars = f"CAST(length(text) AS {dict(docs.dtypes).get('n_chars')})"
     values = {"text": "text", "n_chars": f"IF({is_changed}, {n_chars}, row.n_chars)"}
