@@ -11,7 +11,7 @@ from aislewright.llm.language import identify_languages, learn_languages
 from aislewright.llm.line_dedup import line_report
 from aislewright.llm.main_text import extract_main_text
 from aislewright.llm.packing import pack_documents
-from aislewright.llm.repeats import remove_repeats
+from aislewright.llm.repeats import remove_repeats, repeat_index, repeat_sizes
 from aislewright.llm.search import ranked_search, write_index
 from aislewright.llm.secret_scan import BASE_KINDS, is_base, secret_spans
 from aislewright.llm.sharding import assign_shards, shard_names, write_shards
@@ -66,6 +66,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule: the documents that fail it, and those that would be kept without it."""
+    return quality.rule_ablations(quality.quality_ledger(read_table(spark, data_dir)))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when repeats of 100 bytes or more are removed, with a digest of what is left."""
     return remove_repeats(read_table(spark, data_dir)).selectExpr(
@@ -77,6 +82,11 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of a repeat of 100 bytes or more, with its length, its number of occurrences and one of them."""
+    return repeat_sizes(repeat_index(read_table(spark, data_dir)))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learnt from the four fifths of the documents that are not held out."""
     docs = read_table(spark, data_dir)

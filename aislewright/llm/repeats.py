@@ -98,6 +98,34 @@ def repeat_index(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int
     )
 
 
+def repeat_sizes(index: RepeatIndex) -> DataFrame:
+    """One row per repeat of the index: repeat_id, length, n_occurrences, and the doc_id and start of one of them.
+
+    An interval's occurrences are the difference of two running totals, so none is spelt out.
+    """
+    intervals, suffixes, places = index
+    copies = grouped(places, [*_FRAGMENT, "length"], copies="count(*)", place="min(struct(id, version, start, doc_id))")
+    copies = written(copies.select(*_FRAGMENT, "length", "copies", "place.doc_id", "place.start"))
+    weighted = suffixes.join(copies.drop("length"), _FRAGMENT)
+    totals = add(weighted, total="sum(copies) OVER (PARTITION BY core ORDER BY rank)")
+    return sql(
+        """
+        SELECT repeat AS repeat_id, length, high.total - low.total + low.copies AS n_occurrences, low.doc_id,
+            low.start + low.offset AS start
+        FROM @intervals own
+        JOIN @totals low ON low.core = own.core AND low.rank = first
+        JOIN @totals high ON high.core = own.core AND high.rank = last
+        UNION ALL
+        SELECT digest, length, copies, doc_id, start
+        FROM @copies LEFT ANTI JOIN (SELECT core, repeat AS digest FROM @intervals) USING (core, digest)
+        WHERE copies > 1
+        """,
+        intervals=intervals,
+        totals=written(totals),
+        copies=copies,
+    )
+
+
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
     """Return all occurrences of the repeated passages: repeat_id, doc_id, start, length and n_occurrences.
 
@@ -109,7 +137,8 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int
     inside = add(intervals, rank="explode(sequence(first, last))").join(suffixes, ["core", "rank"])
     whole = grouped(places, [*_FRAGMENT, "length"], copies="count(*)").where("copies > 1")
     whole = whole.selectExpr(*_FRAGMENT, "digest AS repeat", "0L AS offset", "length")
-    pieces = lookup(places.drop("length"), written(inside.select(whole.columns).union(whole)), _FRAGMENT, "version", "inner")
+    in_fragments = written(inside.select(whole.columns).union(whole))
+    pieces = lookup(places.drop("length"), in_fragments, _FRAGMENT, "version", "inner")
     pieces = written(pieces.selectExpr("repeat", "doc_id", *KEY, "start + offset AS start", "length").distinct())
     pieces = lookup(pieces, grouped(pieces, ["repeat"], origin="min(start)"), ["repeat"], spread_by="version")
     layouts = grouped(pieces, ["repeat"], layout="bit_xor(xxhash64(version, start - origin))", n_occurrences="count(*)")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from aislewright.llm import queries, repeats, suffix_arrays
 from aislewright.llm.batches import offsets_of
-from aislewright.llm.repeats import remove_repeats, repeat_groups
+from aislewright.llm.repeats import remove_repeats, repeat_groups, repeat_index, repeat_sizes
 from aislewright.llm.suffix_arrays import fragments, maximal_repeats
 from tests.helpers import tuples_of
 from tests.llm.brute_force import without_repeats
@@ -72,7 +72,8 @@ def test_a_long_periodic_text_has_few_fragments_and_needs_little_memory(period):
 
 def test_every_window_is_in_one_fragment_wherever_stretches_end(monkeypatch):
     monkeypatch.setattr(suffix_arrays, "_STRETCH", 64)
-    texts = [clean_prose(n)[:length].encode() for n, length in enumerate([0, 19, 20, 63, 64, 70, 128, 300, 5])] + [b"a" * 200]
+    texts = [clean_prose(n)[:length].encode() for n, length in enumerate([0, 19, 20, 63, 64, 70, 128, 300, 5])]
+    texts.append(b"a" * 200)
     content, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(np.array(list(map(len, texts))))
     found = zip(*fragments(content, offsets, 20, 10)[:3], strict=True)
     windows = [(number, at - offsets[number]) for number, start, end in found for at in range(start, end - 19)]
@@ -119,6 +120,15 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark):
     ]
 
 
+def test_group_sizes_equal_a_search_for_each_repeat(spark):
+    rng, passage = random.Random(0), clean_prose(1, 80)
+    texts = [edited(rng, passage, number % 4) for number in range(60)]
+    sizes = tuples_of(repeat_sizes(repeat_index(documents(spark, enumerate(texts)))))
+    assert len({n_occurrences for _, _, n_occurrences, _, _ in sizes}) > 10
+    for _, length, n_occurrences, doc_id, start in sizes:
+        assert n_occurrences == sum(text.count(texts[doc_id][start : start + length]) for text in texts)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert repeat_groups(documents(spark, [])).isEmpty()
