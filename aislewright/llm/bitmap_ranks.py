@@ -1,8 +1,8 @@
 """Number the rows of each group in the order of their ids, by rank queries on bitmaps instead of sorting the rows.
 
 A group's ids are bits in 64-bit words, and 64 words make a container, as in Roaring bitmaps (Chambi and others, 2016).
-Only words with a bit are kept, and the mask ``occupied`` says which those are. A directory of popcounts gives the number
-of rows before each container and each word, so a row's position is two lookups and one popcount (Jacobson, 1989).
+Only words with a bit are kept, and the mask ``occupied`` says which those are. A directory of popcounts counts the
+rows before each container and each word, so a row's position is two lookups and one popcount (Jacobson, 1989).
 """
 
 from pyspark.sql import DataFrame

@@ -97,7 +97,7 @@ def format_conversations(
     """Render ``turns`` (conv_id, turn, role, text), and return conv_id, part, text, loss_spans and is_whole.
 
     A conversation is one row, unless it has more than ``turns_per_part`` turns. Its text is then that of its parts,
-    numbered from 0, end to end. ``loss_spans`` are (start, end) in code points of the row's text. ``constants`` override
+    numbered from 0, end to end. ``loss_spans`` are (start, end) in code points of the row's text. ``constants`` replace
     those of the format: ``learn_end`` puts the end mark under the mask, and ``add_generation_prompt`` opens an answer.
 
     A null text or role counts as empty, and long texts are kept whole. Rows with a null conv_id form one conversation.

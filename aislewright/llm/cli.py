@@ -60,7 +60,7 @@ def _parser() -> ArgumentParser:
     option("--max-owners", type=int, help="a value that more owners hold is an example")
     option = command("lines", drop_repeated_lines, "remove lines that nearly repeat an earlier one")
     option("--percent", type=int, help="least Jaccard similarity of two lines")
-    option("--policy", type=int, choices=quality.POLICIES, help="drop remnants, and changed texts that fail this policy")
+    option("--policy", type=int, choices=quality.POLICIES, help="drop remnants, and changed texts that it rejects")
     option = command("near-duplicates", drop_near_duplicates, "keep the first document of each group of near copies")
     option("--shingle-words", type=int, help="words in a shingle")
     option("--percent", type=int, help="least Jaccard similarity of two documents")

@@ -4,9 +4,9 @@
    it, so a phrase that a whole benchmark shares proves little.
 2. A window has as many shingles as an item. Those that belong to some item of that size vote, by weight, on its 64-bit
    SimHash (Charikar, 2002). A window with too few of them to reach the threshold needs no fingerprint.
-3. Blocks of the fingerprints are joined: two that differ in at most ``radius`` bits differ in at most ``radius // blocks``
-   bits of some block, so no such pair is missed (multi-index hashing; Norouzi and others, 2012). Without a radius, the
-   rarest shingles are joined instead, which misses no window at all (prefix filtering; Chaudhuri and others, 2006).
+3. Blocks of the fingerprints are joined. Two that differ in at most ``radius`` bits differ in at most
+   ``radius // blocks`` bits of some block, so no such pair is missed (multi-index hashing; Norouzi and others, 2012).
+   Without a radius, the rarest shingles are joined instead, which misses no window at all (Chaudhuri and others, 2006).
 4. The exact weighted Jaccard similarity of the window's and the item's shingles decides.
 
 A document may hold only part of an item, as when its other lines were removed as repeats. So every short passage of an
@@ -232,7 +232,7 @@ def _windows(votes: DataFrame, threshold: float) -> DataFrame:
     Only windows that start at a vote are needed: moving one forward to its first vote loses none. Votes are gathered
     in overlapping stretches of two windows, so no row grows with its document.
     """
-    stretches = votes.selectExpr("*", "explode(sequence(greatest(position DIV size - 1, 0), position DIV size)) stretch")
+    stretches = add(votes, stretch="explode(sequence(greatest(position DIV size - 1, 0), position DIV size))")
     keys = ["doc_id", *KEY, "n_shingles", "size", "stretch"]
     voters = grouped(stretches, keys, voters="sort_array(collect_set(struct(position, shingle, weight)))")
     return sql(

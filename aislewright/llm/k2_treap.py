@@ -138,7 +138,9 @@ class Descent:
         halves = _Ranges(ranges.queries.repeat(2), starts, heights.repeat(2), ranges.bounds.repeat(2))
         return halves, _Cursors(*map(np.concatenate, zip(*sides, strict=True)))
 
-    def _entered(self, ranges: _Ranges, cursors: _Cursors, paths: Paths, scores: np.ndarray) -> tuple[_Ranges, _Cursors]:
+    def _entered(
+        self, ranges: _Ranges, cursors: _Cursors, paths: Paths, scores: np.ndarray
+    ) -> tuple[_Ranges, _Cursors]:
         """Score the points that the paths have just met, and bound the ranges. One without paths is finished."""
         treap = self._treap
         self.cells_visited += len(cursors.cells)

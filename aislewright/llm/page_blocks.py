@@ -122,7 +122,7 @@ def page_blocks(html: str) -> list[Block]:
     void, hints = _wrapping_signs(cuts, regions), [NO_HINT]
     for outer, signs in regions:
         hints.append(max([hints[outer], *(sign.hint for sign in signs - void)]))
-    return [Block(text, links, place.zone, place.heading, place.box, hints[place.region]) for text, links, place in cuts]
+    return [Block(text, links, at.zone, at.heading, at.box, hints[at.region]) for text, links, at in cuts]
 
 
 def _cut(html: str) -> tuple[list[_Cut], _Regions]:
@@ -196,9 +196,9 @@ def _wrapping_signs(cuts: list[_Cut], regions: _Regions) -> set[_Sign]:
     def standing(region: int) -> tuple[int, bool]:
         return zones[region], zones[region] == UNMARKED and region in titled
 
-    holders = [region for region in titled if zones[region] == ARTICLE > zones[0]] or [
-        region for region in prose if may_wrap[region] and prose[region] > 2 * prose[0] and standing(region) >= standing(0)
-    ]
+    articles = [region for region in titled if zones[region] == ARTICLE > zones[0]]
+    wordy = [region for region in prose if may_wrap[region] and prose[region] > 2 * prose[0]]
+    holders = articles or [region for region in wordy if standing(region) >= standing(0)]
     region, found = max(holders, key=prose.get, default=0), set()
     while region:
         region, signs = chains[region]

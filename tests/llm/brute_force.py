@@ -135,7 +135,8 @@ def conversation_digests(turns):
         conversations[conv_id].append((role or "", text or ""))
     for conv_id, own in conversations.items():
         learnt = "".join(text for role, text in own if role == "assistant")
-        yield conv_id, len(own), hex_digest(*(f"{role}\n{text}\n" for role, text in own)), len(learnt), hex_digest(learnt)
+        said = "".join(f"{role}\n{text}\n" for role, text in own)
+        yield conv_id, len(own), hex_digest(said), len(learnt), hex_digest(learnt)
 
 
 def search_ranking(rows, items, k):
@@ -151,7 +152,7 @@ def search_ranking(rows, items, k):
         scored, wanted = [], terms_of(text)
         for doc_id, tfs in docs:
             norm = 75 + 25 * tfs.total() * len(docs) // n_terms
-            gains = (weights[term] * (10**9 * tfs[term] // (1000 * tfs[term] + 12 * norm)) for term in wanted if tfs[term])
+            gains = (weights.get(term, 0) * (10**9 * tfs[term] // (1000 * tfs[term] + 12 * norm)) for term in wanted)
             scored.append((-sum(gains), doc_id is None, doc_id))
         for rank, (score, _, doc_id) in enumerate(sorted(hit for hit in scored if hit[0])[:k], 1):
             yield item_id, rank, doc_id, -score

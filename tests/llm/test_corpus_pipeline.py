@@ -41,8 +41,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
 
 def test_line_dedup_leaves_no_remnants(spark, folder):
     shared, ending = "\n".join(clean_prose(n, 30) for n in range(5)), clean_prose(6, 25)
-    rows = [(1, shared), (2, f"{shared}\n{ending}"), (3, f"{clean_prose(0, 30)}\n{clean_prose(7, 12)}"), (4, "too short")]
-    rows.append((5, f"{clean_prose(0, 30)}\n{clean_prose(8, 25)}"))
+    rows = [(1, shared), (2, f"{shared}\n{ending}"), (3, f"{clean_prose(0, 30)}\n{clean_prose(7, 12)}")]
+    rows += [(4, "too short"), (5, f"{clean_prose(0, 30)}\n{clean_prose(8, 25)}")]
     kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), folder)
     assert tuples_of(kept, "doc_id", "text") == [rows[0], rows[3], (5, clean_prose(8, 25))]
 

@@ -103,7 +103,7 @@ def test_the_hamming_blocks_find_nearly_all_items_and_passages(spark):
                 if any(len(wanted & window) >= 0.8 * len(wanted | window) for window in windows):
                     expected[doc_id, item_id] = len(wanted) == len(whole)
     found = benchmark_matches(documents(spark, rows), documents(spark, items, ITEMS))
-    found = {(doc_id, item_id): is_whole for doc_id, item_id, is_whole in tuples_of(found, "doc_id", "item_id", "is_whole")}
+    found = {row[:2]: row[2] for row in tuples_of(found, "doc_id", "item_id", "is_whole")}
     assert found.keys() <= expected.keys() and len(expected) > sum(expected.values()) + 50
     assert len(found) >= 0.99 * len(expected) and sum(found.values()) >= 0.95 * sum(expected.values())
 

@@ -22,7 +22,7 @@ def descend(grid, factors, rivals):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.integers(1, 70), st.integers(1, 70), st.floats(0, 1), st.sampled_from([2, 1000]), st.integers(1, 5), st.randoms())
+@given(*[st.integers(1, 70)] * 2, st.floats(0, 1), st.sampled_from([2, 1000]), st.integers(1, 5), st.randoms())
 def test_a_descent_finds_exactly_the_best_columns(n_rows, n_columns, density, heaviest, k, source):
     rng = np.random.default_rng(source.getrandbits(32))
     grid = rng.integers(1, heaviest + 1, (n_rows, n_columns)) * (rng.random((n_rows, n_columns)) < density)
