@@ -1,6 +1,6 @@
 """General building blocks for SQL expression text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 
 def quoted(text: str) -> str:
@@ -31,3 +31,13 @@ def names_where(conditions: Mapping[str, str]) -> str:
     """The array of those names whose condition holds, in the order given."""
     names = ", ".join(f"IF({condition}, {quoted(name)}, NULL)" for name, condition in conditions.items())
     return f"array_compact(array({names}))"
+
+
+def is_any_of(column: str, numbers: Sequence[int]) -> str:
+    """A filter by which Parquet reads only the pages that may hold one of the ``numbers``.
+
+    It does so for each equality of a disjunction. By an IN list it skips only pages outside its least and greatest.
+    """
+    if len(numbers) < 2:
+        return f"{column} = {numbers[0]}L" if numbers else "false"
+    return f"({is_any_of(column, numbers[::2])} OR {is_any_of(column, numbers[1::2])})"

@@ -18,6 +18,11 @@ def is_first_page(url: str) -> str:
     return f"NOT contains({url}, '?')"
 
 
+def without_query(url: str) -> str:
+    """``url`` up to its query string."""
+    return f"substring_index({url}, '?', 1)"
+
+
 def last_segment(url: str) -> str:
     """Whatever follows the last slash, which on product addresses is the product code."""
     return f"substring_index({url}, '/', -1)"

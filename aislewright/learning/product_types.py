@@ -54,7 +54,8 @@ def with_predicted_type(catalogue: DataFrame, model: Model) -> DataFrame:
     scores = grouped(ballots, ["wording", "voted_type"], score="round(sum(vote), 12)")
     winners = grouped(scores, ["wording"], predicted_type="min_by(voted_type, struct(-score, voted_type))")
     winners = lookup(known.where(f"token = {_FALLBACK}"), materialize(winners), ["wording"], spread_by="url")
-    return catalogue.join(winners.select("url", "predicted_type"), "url", "left").select(*catalogue.columns, "predicted_type")
+    predicted = catalogue.join(winners.select("url", "predicted_type"), "url", "left")
+    return predicted.select(*catalogue.columns, "predicted_type")
 
 
 def learn_types(catalogue: DataFrame, model_path: str) -> DataFrame:

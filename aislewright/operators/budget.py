@@ -7,7 +7,7 @@ walking the catalogue in one place: see ``spend_budget``.
 
 from pyspark.sql import DataFrame
 
-from aislewright.frames import grouped, listed, sql, union
+from aislewright.frames import add, grouped, listed, sql, union
 from aislewright.functions.expressions import quoted
 from aislewright.operators.keyed import first_per_key, lookup, with_earlier
 from aislewright.sources.scratch import materialize, materialize_measured
@@ -54,14 +54,23 @@ def spend_budget(candidates: DataFrame, budget: int, small_budget: int = SMALL_B
 
 def looked_at(places: DataFrame, chosen: DataFrame, budget: int) -> DataFrame:
     """The first of the ``places`` of each url that a run looks at while it stores the ``chosen`` ones."""
+    if budget <= SMALL_BUDGET:
+        statement = f"""
+            SELECT * EXCEPT (taken)
+            FROM (SELECT *, (SELECT collect_list(({listed(_LISTING)})) FROM @chosen) AS taken FROM @places)
+            WHERE place <= {budget} - size(filter(taken, listing -> listing < ({listed(_LISTING)})))
+            """
+        return first_per_key(sql(statement, chosen=chosen, places=places), ["url"], _ORDER)
     visits = union([places.selectExpr(*_LISTING, "0 AS stored"), chosen.selectExpr(*_LISTING, "1 AS stored")])
     listings = with_earlier(grouped(visits, _LISTING, stored="sum(stored)"), [], _LISTING, sums={"spent": "stored"})
     entered = lookup(places, listings.where(f"spent < {budget}"), _LISTING, spread_by="place", how="inner")
     return first_per_key(entered.where(f"place <= {budget} - spent").select(places.columns), ["url"], _ORDER)
 
 
-def in_storing_order(products: DataFrame) -> DataFrame:
+def in_storing_order(products: DataFrame, at_most: int | None = None) -> DataFrame:
     """Number products by ``seq`` from 1, in the order of their listings and their places there."""
+    if at_most and at_most <= SMALL_BUDGET:
+        return add(products, seq=f"row_number() OVER (ORDER BY {listed(_ORDER)})")
     numbered = with_earlier(products, [], _ORDER, sums={"before": "1"})
     return numbered.selectExpr("* EXCEPT (before)", "CAST(before + 1 AS INT) AS seq")
 

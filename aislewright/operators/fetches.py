@@ -75,10 +75,10 @@ def current_fetches(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataF
 
 def fetch_states(pages: Pages, narrow: Callable[[DataFrame], DataFrame] = lambda fetches: fetches) -> DataFrame:
     """The ``state`` of the fetches that ``narrow`` leaves. In a plain table, only those are searched for refusals."""
-    return narrow(pages.states) if isinstance(pages, LoadedPages) else narrowed_fetches(pages, narrow).drop("html")
+    return narrow(pages.states) if isinstance(pages, LoadedPages) else all_fetches(pages, narrow).drop("html")
 
 
-def narrowed_fetches(pages: Pages, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def all_fetches(pages: Pages, narrow: Callable[[DataFrame], DataFrame] = lambda fetches: fetches) -> DataFrame:
     """As ``fetch_states``, with their ``html``."""
     if isinstance(pages, LoadedPages):
         return with_html(narrow(pages.states), pages)
@@ -95,7 +95,7 @@ def among(fetches: DataFrame, wanted: DataFrame, count: int, key: str = "url", l
 
 def fetches_of(pages: Pages, wanted: DataFrame, count: int, key: str = "url") -> DataFrame:
     """All fetches ``among`` the wanted ones, with their ``state`` and ``html``."""
-    return narrowed_fetches(pages, partial(among, wanted=wanted, count=count, key=key))
+    return all_fetches(pages, partial(among, wanted=wanted, count=count, key=key))
 
 
 def contending_fetches(pages: Pages, wanted: DataFrame, count: int) -> DataFrame:

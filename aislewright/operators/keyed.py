@@ -45,7 +45,7 @@ def lookup(
 
 
 def lookup_in_place(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """A left ``lookup`` for rows that are costly to move: facts are measured, and broadcast up to ``BROADCAST_BYTES``."""
+    """A left ``lookup`` for rows that are costly to move. The facts are broadcast up to ``BROADCAST_BYTES``."""
     facts, size = materialize_sized(facts)
     if size.bytes > BROADCAST_BYTES:
         return lookup(rows, facts, keys, spread_by)

@@ -14,7 +14,9 @@ _MICROS_PER_DAY = 24 * 3600 * 10**6
 _ADDRESS = ["page_kind", "url"]
 
 
-def retention_verdicts(fetches: DataFrame, category_pages: Pages, keep_days: int, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def retention_verdicts(
+    fetches: DataFrame, category_pages: Pages, keep_days: int, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Give each of the ``fetches``, which have their kind and state, the first ``verdict`` that applies.
 
     'current' stands for its address. 'links' is the latest category fetch to show a tile that the current one lacks.

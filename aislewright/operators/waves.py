@@ -11,19 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewright.frames import add, grouped, listed, union
+from aislewright.functions.expressions import record
 from aislewright.functions.html import read_parts
-from aislewright.functions.links import is_product_link
+from aislewright.functions.links import is_product_link, without_query
 from aislewright.operators import crawl, listings
-from aislewright.operators.fetches import BEST_LAST, Pages, current_fetches, fetches_of, narrowed_fetches
-from aislewright.operators.keyed import lookup, with_earlier
+from aislewright.operators.fetches import (
+    BEST_LAST,
+    HASHED_URLS,
+    Pages,
+    all_fetches,
+    among,
+    current_fetches,
+    fetch_states,
+    fetches_of,
+)
+from aislewright.operators.keyed import with_earlier
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize_measured
 
-GROWTH = 4
-# Listings are read page by page if at most so many products are wanted of each, and so many pages then suffice.
-STEPPED_PLACES, STEPPED_PAGES = 200, 8
+# Waves grow up to this many listings, which are then work enough for any cluster.
+GROWTH, LARGEST_WAVE = 4, 1_000_000
+# A guess, on the low side, of the products on a listing page. It decides only how much is read at once.
+PRODUCTS_PER_PAGE = 4
+# The first pages of a listing are followed within one row, if so many or fewer are likely to be needed.
+PAGES_IN_A_ROW = 256
 
-_ADDRESS = "substring_index(url, '?', 1)"
+_ADDRESS = without_query("url")
 
 
 class OrderedWalk:
@@ -31,50 +44,57 @@ class OrderedWalk:
 
     def __init__(self, category_pages: Pages, departments: DataFrame, shop: Shop = DEFAULT_SHOP):
         self._pages, self._departments, self._shop = category_pages, departments.select("dept_id", "url"), shop
+        self._fetched = fetch_states(category_pages).select("url")
         self._walked: list[DataFrame] = []
-        self._offered: list[DataFrame] = []
-
-    def waves(self, first_size: int) -> Iterator[tuple[DataFrame, int]]:
-        """Yield the addresses (dept_id, url) that may be listings, in visiting order, each wave with its greatest size."""
-        size = first_size
-        for roots, n_roots in self._department_waves():
-            numbered, done = with_earlier(self._candidates(roots, n_roots), [], ["dept_id", "url"], {"turn": "1"}), 0
-            while done == 0 or done < numbered.count():
-                yield numbered.where(f"turn >= {done} AND turn < {done + size}").drop("turn"), size
-                done, size = done + size, size * GROWTH
-            self._offered.append(numbered.select("url"))
-            size = max(first_size, min(size, GROWTH * numbered.count()))
+
+    def waves(self, n_listings: int) -> Iterator[tuple[DataFrame, int]]:
+        """Yield one or more waves of addresses (dept_id, url) that may be listings, in visiting order, with their size.
+
+        The first has at most ``n_listings``, from as many departments as are likely to have so many.
+        """
+        offered = []
+        for roots, n_roots in self._department_waves(n_listings):
+            candidates, is_full = self._candidates(roots, n_roots), True
+            while is_full:
+                waiting = candidates.join(union(offered), "url", "left_anti") if offered else candidates
+                wave, size = materialize_measured(waiting.orderBy("dept_id", "url").limit(n_listings), "count(*)")
+                if size or not offered:
+                    offered.append(wave)
+                    yield wave, size
+                if is_full := size == n_listings:
+                    n_listings = min(GROWTH * n_listings, LARGEST_WAVE)
 
     def leading_pages(self, wave: DataFrame, size: int, places: int) -> DataFrame:
         """At least those pages of the wave's listings that show one of their first ``places`` products.
 
-        The columns are dept_id, category_url, products, and the number of products ``before`` the page.
+        The columns are dept_id, category_url, products, and the number of products ``before`` the page. Later pages
+        mostly differ from the first only in their query string, and the shortest of those come first. So these are
+        read, then if need be all of that address, and the whole site only if a next button leads elsewhere.
         """
-        chains = wave.selectExpr("dept_id", "url AS category_url", "url", "0L AS before", "array(url) AS seen")
-        steps, n_open = [], size
-        while n_open and places <= STEPPED_PLACES and len(steps) < STEPPED_PAGES:
-            step = lookup(chains, self._current_pages(chains, n_open), ["url"], spread_by="category_url", how="inner")
-            goes_on = f"before + size(products) < {places} AND NOT array_contains(seen, next_url)"
-            step = add(step.where("size(seen) > 1 OR size(products) > 0"), goes_on=goes_on)
-            step, n_open = materialize_measured(step, "count_if(goes_on)")
-            steps.append(step)
-            onward = "next_url AS url", "before + size(products) AS before", "array_append(seen, next_url) AS seen"
-            chains = step.where("goes_on").selectExpr("dept_id", "category_url", *onward)
-        pages = self._whole_listings(wave, size) if n_open else union(steps)
-        return pages.select("dept_id", "category_url", "products", "before")
-
-    def _department_waves(self) -> Iterator[tuple[DataFrame, int]]:
-        left, size = self._departments, 1
-        while True:
-            first = grouped(left, ["dept_id"], n="count(*)").orderBy("dept_id").limit(size)
-            last, n_roots = first.selectExpr("max(dept_id)", "sum(n)").first()
-            if last is None:
-                return
-            yield left.where(f"dept_id <= {last}"), n_roots
-            left, size = self._departments.where(f"dept_id > {last}"), size * GROWTH
+        n_pages = 2 + places // PRODUCTS_PER_PAGE
+        if n_pages <= PAGES_IN_A_ROW and size * n_pages <= HASHED_URLS:
+            followed = self._follow_first_pages(wave, size, places, n_pages)
+            read, n_open = materialize_measured(followed, "count_if(is_open)")
+            if not n_open:
+                return read.selectExpr("dept_id", "url AS category_url", "inline(pages)")
+        site = crawl.map_site(fetches_of(self._pages, wave, size, key=_ADDRESS).drop("state"), self._shop)
+        elsewhere = site.pages.where(f"{without_query('next_url')} <> {_ADDRESS}").selectExpr("next_url AS url")
+        if not self._fetched.distinct().join(elsewhere.distinct(), "url").isEmpty():
+            site = self._whole_site
+        pages = crawl.listing_pages(site, wave.join(site.pages.select("url", "kind"), "url"))
+        return with_earlier(pages, ["category_url"], ["page_no"], sums={"before": "size(products)"}).drop("page_no")
+
+    def _department_waves(self, n_listings: int) -> Iterator[tuple[DataFrame, int]]:
+        n_departments, n_done = self._departments.count(), 0
+        left, size = self._departments, 1 + n_departments * n_listings // (self._fetched.count() + 1)
+        while n_done + size < n_departments:
+            last = left.orderBy("dept_id").offset(size - 1).first().dept_id
+            yield left.where(f"dept_id <= {last}"), size
+            left, n_done, size = self._departments.where(f"dept_id > {last}"), n_done + size, size * GROWTH
+        yield left, size
 
     def _candidates(self, frontier: DataFrame, count: int) -> DataFrame:
-        """The new listings that some departments reach, and their new addresses at the deepest level.
+        """The listings that some departments reach, and all their addresses at the deepest level.
 
         Nothing is followed from those, so whether they are listings can wait until it is their turn.
         """
@@ -86,46 +106,61 @@ class OrderedWalk:
             frontier = level.selectExpr("dept_id", "explode(links) AS url")
             if not count:
                 break
-        candidates = grouped(union([*found, frontier]), ["url"], dept_id="min(dept_id)")
-        return candidates.join(union(self._offered), "url", "left_anti") if self._offered else candidates
+        return grouped(union([*found, frontier]), ["url"], dept_id="min(dept_id)")
 
     def _read_level(self, frontier: DataFrame, count: int, depth: int) -> DataFrame:
         """Each fetched address with its first department, whether it ``is_listing``, and else its category ``links``.
 
         One that the same or an earlier department has reached as soon leads to nothing new, and is not read again.
         """
-        frontier = grouped(frontier, ["url"], dept_id="min(dept_id)")
         if self._walked:
             is_known = F.expr(f"url = walked_url AND walker <= dept_id AND walked_depth <= {depth}")
-            frontier = frontier.join(union(self._walked), is_known, "left_anti")
+            frontier = frontier.distinct().join(union(self._walked), is_known, "left_anti")
         fetches = read_parts(fetches_of(self._pages, frontier, count), listings.PRODUCT_PARTS | listings.TILE_PARTS)
         fetches = listings.with_tile_links(listings.with_products(fetches, self._shop), self._shop)
+        merits = f"struct({listed(BEST_LAST)}, size(products) > 0 AS has_products) AS fetch"
+        facts = fetches.selectExpr("url", merits, "explode_outer(tile_links) AS link").unionByName(frontier, True)
         pages = grouped(
-            add(add(fetches, has_products="size(products) > 0"), link="explode_outer(tile_links)"),
+            facts,
             ["url"],
-            is_listing=f"max_by(has_products, struct({listed(BEST_LAST)}))",
+            dept_id="min(dept_id)",
+            is_listing="max(fetch).has_products",
             shown=f"collect_set(link) FILTER (WHERE NOT {is_product_link('link')})",
-        )
-        return add(frontier.join(pages, "url"), links="IF(is_listing, array(), shown)").drop("shown")
-
-    def _current_pages(self, wanted: DataFrame, count: int) -> DataFrame:
-        fetches = read_parts(fetches_of(self._pages, wanted, count), listings.PRODUCT_PARTS | listings.NEXT_PAGE_PARTS)
+        ).where("is_listing IS NOT NULL AND dept_id IS NOT NULL")
+        return add(pages, links="IF(is_listing, array(), shown)").drop("shown")
+
+    def _first_pages(self, wave: DataFrame, size: int, n_pages: int) -> DataFrame:
+        """For each ``address`` of the wave, a map of the products and next url of ``n_pages`` that were ``read``."""
+        urls = add(among(self._fetched, wave, size, key=_ADDRESS).distinct(), address=_ADDRESS)
+        likely = add(urls, n="row_number() OVER (PARTITION BY address ORDER BY length(url), url)")
+        fetches = fetches_of(self._pages, likely.where(f"n <= {n_pages}"), size * n_pages)
+        fetches = read_parts(fetches, listings.PRODUCT_PARTS | listings.NEXT_PAGE_PARTS)
         fetches = listings.with_next_page(listings.with_products(fetches, self._shop), self._shop)
         current = current_fetches(fetches.select("url", "fetch_id", "fetched_at", "state", "products", "next_url"))
-        return current.select("url", "products", "next_url")
-
-    def _whole_listings(self, wave: DataFrame, size: int) -> DataFrame:
-        """All pages of the wave's listings, by pointer jumping.
-
-        Later pages mostly differ from the first only in their query string, so those addresses are read at once. Only
-        if a next button leads elsewhere is the whole site read.
-        """
-        site = crawl.map_site(fetches_of(self._pages, wave, size, key=_ADDRESS).drop("state"), self._shop)
-        if not site.pages.where(f"substring_index(next_url, '?', 1) <> {_ADDRESS}").isEmpty():
-            site = self._whole_site
-        pages = crawl.listing_pages(site, wave.join(site.pages.select("url", "kind"), "url"))
-        return with_earlier(pages, ["category_url"], ["page_no"], sums={"before": "size(products)"})
+        by_url = "map_from_entries(collect_list(struct(url, struct(products, next_url))))"
+        return grouped(add(current, address=_ADDRESS), ["address"], read=by_url)
+
+    def _follow_first_pages(self, wave: DataFrame, size: int, places: int, n_pages: int) -> DataFrame:
+        """Each listing with those of its ``pages`` that are needed, and whether it ``is_open`` to one not read."""
+        chains = add(wave, address=_ADDRESS).join(self._first_pages(wave, size, n_pages), "address")
+        goes_on = f"walk.total < {places} AND NOT array_contains(walk.urls, walk.next)"
+        start = record(next="url", total="0L", urls="slice(array(url), 1, 0)", befores="slice(array(0L), 1, 0)")
+        onward = record(
+            next="read[walk.next].next_url",
+            total="walk.total + size(read[walk.next].products)",
+            urls="array_append(walk.urls, walk.next)",
+            befores="array_append(walk.befores, walk.total)",
+        )
+        step = f"IF({goes_on} AND map_contains_key(read, walk.next), {onward}, walk)"
+        chains = add(chains, walk=f"aggregate(sequence(1, {n_pages}), {start}, (walk, n) -> {step})")
+        page = record(products="read[page_url].products", before="earlier")
+        return chains.where("(array_size(read[url].products) = 0) IS NOT TRUE").selectExpr(
+            "dept_id",
+            "url",
+            f"zip_with(walk.urls, walk.befores, (page_url, earlier) -> {page}) AS pages",
+            f"{goes_on} AND (size(read) >= {n_pages} OR {without_query('walk.next')} <> address) AS is_open",
+        )
 
     @cached_property
     def _whole_site(self) -> crawl.SiteMap:
-        return crawl.map_site(narrowed_fetches(self._pages, lambda fetches: fetches).drop("state"), self._shop)
+        return crawl.map_site(all_fetches(self._pages).drop("state"), self._shop)

@@ -19,7 +19,9 @@ class Pruning(NamedTuple):
     unused_folders: list[str]
 
 
-def prune_archive(spark: SparkSession, archive_path: str, keep_days: int = KEEP_DAYS, shop: Shop = DEFAULT_SHOP) -> Pruning:
+def prune_archive(
+    spark: SparkSession, archive_path: str, keep_days: int = KEEP_DAYS, shop: Shop = DEFAULT_SHOP
+) -> Pruning:
     """Remove the superseded fetches that are more than ``keep_days`` older than the latest of their kind.
 
     Kept fetches are copied before the archive switches to them in one step, so a pruning that is stopped loses nothing

@@ -9,13 +9,13 @@ from aislewright.operators import jsonld
 from aislewright.operators.budget import listing_places, looked_at, spend_budget
 from aislewright.operators.fetches import Pages, contending_fetches, current_fetches
 from aislewright.operators.keyed import first_per_key, lookup
-from aislewright.operators.waves import OrderedWalk
+from aislewright.operators.waves import LARGEST_WAVE, PRODUCTS_PER_PAGE, OrderedWalk
 from aislewright.sources.scratch import materialize, materialize_measured
 from aislewright.sources.store import ProductStore
 from aislewright.sources.worklist import LISTING
 
-# The first wave has this many listings, and one more for every few products of the budget.
-FIRST_LISTINGS, PRODUCTS_PER_LISTING = 32, 4
+# The first wave has this many listings, and one more for every pageful of the budget.
+FIRST_LISTINGS = 32
 
 
 def walk_within_budget(
@@ -23,11 +23,10 @@ def walk_within_budget(
 ) -> tuple[DataFrame, DataFrame]:
     """The listings that the walk has read, with their ``n_found``, and the unstored links that the run looks at.
 
-    Those are the at most ``budget`` that it will store, and those that will fail, each with its current fetch. There
-    must be a department.
+    Those are the at most ``budget`` that it will store, and those that will fail, each with its current fetch.
     """
     read, looked, left = [], [], budget
-    for wave, size in walk.waves(FIRST_LISTINGS + budget // PRODUCTS_PER_LISTING):
+    for wave, size in walk.waves(min(FIRST_LISTINGS + budget // PRODUCTS_PER_PAGE, LARGEST_WAVE)):
         read.append(listing_places(walk.leading_pages(wave, size, left)).where(f"place <= {left}"))
         urls = read[-1].select("url").distinct()
         urls = urls.join(union(looked), "url", "left_anti") if looked else urls

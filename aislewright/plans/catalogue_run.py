@@ -142,7 +142,7 @@ def _walk(
 ) -> tuple[DataFrame, DataFrame]:
     """The reached listings with their ``n_found``, and the unstored links to work on with their current fetch."""
     departments = read_input(store.spark, input_dir, "departments")
-    if budget and not departments.isEmpty():
+    if budget:
         walk = OrderedWalk(open_pages(store.spark, input_dir, "category"), departments, shop)
         return walk_within_budget(walk, product_pages, store, budget)
     site = crawl.map_site(read_input(store.spark, input_dir, "category_pages"), shop)

@@ -20,7 +20,8 @@ def full_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_catalogue_run(spark: SparkSession, data_dir: str, max_products: int | None = 50) -> DataFrame:
     """Run the main job until ``max_products`` are stored, or all with None or 0, and return them in storing order."""
     products = run_catalogue(spark, data_dir, **_locations(spark), max_products=max_products)
-    return in_storing_order(products).selectExpr("url", "seq", "dept_id", "category_url", "name", "sku", "price")
+    numbered = in_storing_order(products, max_products)
+    return numbered.selectExpr("url", "seq", "dept_id", "category_url", "name", "sku", "price")
 
 
 def resume_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:

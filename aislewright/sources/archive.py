@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from aislewright.frames import add, grouped, no_rows
 from aislewright.functions.clock import utc_date
-from aislewright.functions.expressions import quoted
+from aislewright.functions.expressions import is_any_of, quoted
 from aislewright.operators.fetches import LoadedPages, with_state
 from aislewright.operators.keyed import first_per_key, without_keys
-from aislewright.sources.buckets import read_bucketed, write_bucketed
+from aislewright.sources.buckets import FILTERED_KEYS, read_bucketed, write_bucketed
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.scratch import materialize, materialize_measured
 from aislewright.sources.tables import Table
@@ -31,7 +31,8 @@ class PageArchive:
 
     A page is searched for refusals when it is added, and never again: choosing among fetches reads only the table of
     ``fetches``. That table also names the folders that a job has to open, and a load is part of the archive from the
-    moment that it does. HTML is bucketed by ``fetch_id``, so it stays in place however many pages a job asks for.
+    moment that it does. HTML is bucketed and sorted by ``fetch_id``, so a few pages are found without a scan, and any
+    number of them stays in place.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -97,7 +98,9 @@ class PageArchive:
 
     def _holding(self, kind: str, chosen: DataFrame) -> DataFrame:
         keys = chosen.selectExpr(f"{quoted(kind)} AS page_kind", "fetch_id")
-        return self._open(self._fetches.lookup(keys, ["load", "fetch_day"]))
+        pages = self._open(self._fetches.lookup(keys, ["load", "fetch_day"]))
+        some = [row.fetch_id for row in keys.take(FILTERED_KEYS + 1)]
+        return pages.where(is_any_of("fetch_id", some)) if len(some) <= FILTERED_KEYS else pages
 
     def _open(self, fetches: DataFrame) -> DataFrame:
         """The pages in the folders of some ``fetches`` of one kind. No other folder is even listed."""
@@ -118,7 +121,7 @@ class PageArchive:
         """Write ``pages`` as a new load, and return its rows for the table of fetches."""
         load = self._log.new_data_folder()
         _own_loads.add((self._folder.uri, load))
-        writer = pages.write.partitionBy("page_kind", "fetch_day")
+        writer = pages.write.partitionBy("page_kind", "fetch_day").sortBy("fetch_id")
         write_bucketed(self.spark, writer, f"{self._folder.uri}/{load}", ["fetch_id"], self._buckets)
         return add(self._read_loads([load]).drop("html"), load=quoted(load))
 

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from aislewright.frames import listed
 from aislewright.functions.expressions import quoted
 
+# Up to this many keys become a filter of the scan, which then reads one Parquet page of so many rows for each.
+FILTERED_KEYS, PAGE_ROWS = 512, 256
+
 
 def bucket_of(key: Sequence[str], buckets: int) -> str:
     """The bucket that Spark puts a row in."""
@@ -23,7 +26,8 @@ def bucket_of(key: Sequence[str], buckets: int) -> str:
 def write_bucketed(spark: SparkSession, writer: DataFrameWriter, path: str, key: Sequence[str], buckets: int) -> None:
     """Write to the new folder ``path``. Each task writes a file for every bucket that it has rows of."""
     with _passing_name(spark) as name:
-        writer.bucketBy(buckets, *key).saveAsTable(name, format="parquet", path=path)
+        writer = writer.bucketBy(buckets, *key).option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.saveAsTable(name, format="parquet", path=path)
 
 
 def read_bucketed(

@@ -80,7 +80,9 @@ class Snapshots:
         run_id = "BIGINT(regexp_extract(_metadata.file_path, '=(-?[0-9]+)/[^/]+$', 1)) AS run_id"
         return self.spark.read.text(folders, wholetext=True).selectExpr(run_id, "value AS content")
 
-    def _write(self, records: DataFrame, headers: DataFrame, sizes: Mapping[int, int], width: int, quote_all: bool) -> str:
+    def _write(
+        self, records: DataFrame, headers: DataFrame, sizes: Mapping[int, int], width: int, quote_all: bool
+    ) -> str:
         tasks = sum(sizes.values()) // RECORDS_PER_FILE + min(len(sizes), self.spark.sparkContext.defaultParallelism)
         layout = ", ".join(f"({run_id}L, {-(-size // RECORDS_PER_FILE)})" for run_id, size in sizes.items())
         # A task writes one file per run, so each part of a run goes to another task, with a header as its first row.

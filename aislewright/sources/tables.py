@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from aislewright.frames import add, listed, no_rows
+from aislewright.functions.expressions import is_any_of
 from aislewright.operators.keyed import is_small, last_per_key, narrowed_to, without_keys
-from aislewright.sources.buckets import bucket_of, read_bucketed, write_bucketed
+from aislewright.sources.buckets import FILTERED_KEYS, bucket_of, read_bucketed, write_bucketed
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.scratch import materialize_measured
 
@@ -28,8 +29,6 @@ FOLD_FOLDERS, FOLD_SHARE = 4, 0.25
 # A table of this many rows gets its first buckets. They double whenever it has grown fourfold, so that neither their
 # number nor their size gets out of hand: a billion rows lie in 1,024.
 BUCKETED_ROWS, FIRST_BUCKETS = 2**16, 8
-# Up to this many keys become a filter of the scan, which then reads one Parquet page of so many rows for each.
-FILTERED_KEYS, PAGE_ROWS = 512, 256
 
 
 class Table:
@@ -54,12 +53,17 @@ class Table:
         """How many writes have changed the table; 0 if it does not exist."""
         return self._manifest()["version"]
 
+    @property
+    def rows_written(self) -> int:
+        """How many rows the table's files hold, those that upserts hide included."""
+        return sum(_all_folders(self._manifest()).values())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
         return self._rows(self._existing())
 
     def lookup(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows of ``read`` that have one of the ``keys``, with the key and all other ``columns`` or the given ones."""
+        """The rows of ``read`` that have one of the ``keys``: whole, or just their key and ``columns``."""
         manifest = self._existing()
         key, is_versioned = manifest["key"], bool(manifest["upserts"])
         names = _schema(manifest).names if columns is None else [*key, *columns]
@@ -140,22 +144,24 @@ class Table:
 
     def _versions_of(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         """All stored versions of the keys of ``rows``. A table without buckets may give other rows too."""
-        key, buckets, folders = manifest["key"], manifest["buckets"], manifest["inserts"] | manifest["upserts"]
+        key, buckets, folders = manifest["key"], manifest["buckets"], _all_folders(manifest)
         if buckets == 1:
             stored = self._scan(manifest, folders, "_version")
             return stored if is_small(stored.select(key)) else narrowed_to(stored, rows, key)
         typed = (f"try_cast({name} AS {_schema(manifest)[name].dataType.simpleString()}) AS {name}" for name in key)
         wanted, count = materialize_measured(rows.selectExpr(*typed).distinct(), "count(*)")
         are_few = count <= FILTERED_KEYS
-        places = wanted.selectExpr(bucket_of(key, buckets), _hash(key, buckets) if are_few else "0").distinct().collect()
+        places = wanted.selectExpr(bucket_of(key, buckets), _hash(key, buckets) if are_few else "0")
+        places = places.distinct().collect()
         folders = _in_buckets(folders, {bucket for bucket, _ in places})
         if not are_few:
             return self._scan(manifest, folders, "_version", bucketed=True).join(wanted, key, "left_semi")
-        stored = self._scan(manifest, folders, "_version", "_hash").where(_has_hash([value for _, value in places]))
+        stored = self._scan(manifest, folders, "_version", "_hash")
+        stored = stored.where(is_any_of("_hash", [value for _, value in places]))
         return stored.drop("_hash").join(F.broadcast(wanted), key, "left_semi")
 
     def _without_stored(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        if not (manifest["inserts"] or manifest["upserts"]):
+        if not _all_folders(manifest):
             return rows
         return rows.join(self._versions_of(manifest, rows).select(manifest["key"]), manifest["key"], "left_anti")
 
@@ -186,7 +192,7 @@ class Table:
 
     def _fold_due(self, manifest: Manifest) -> None:
         """Fold the buckets that have enough upserts, or all of them into more if the table has outgrown them."""
-        n_rows = sum((manifest["inserts"] | manifest["upserts"]).values())
+        n_rows = sum(_all_folders(manifest).values())
         wanted = FIRST_BUCKETS << isqrt(n_rows // BUCKETED_ROWS).bit_length() >> 1
         if n_rows >= BUCKETED_ROWS and wanted > manifest["buckets"] and not manifest["partition_by"]:
             return self._fold(manifest, range(manifest["buckets"]), wanted)
@@ -213,10 +219,10 @@ class Table:
             counted.write.parquet(self._folder / load, partitionBy=manifest["partition_by"] or None)
             return {load: written} if (written := observation.get["written"]) else {}
         placed = add(rows, _hash=_hash(key, buckets), _bucket=bucket_of(key, buckets)).repartition("_bucket")
-        writer = placed.write.partitionBy("_bucket").sortBy("_hash").option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer = placed.write.partitionBy("_bucket").sortBy("_hash")
         write_bucketed(self.spark, writer, f"{self._folder.uri}/{load}", key, buckets)
-        sizes = self.spark.read.schema("_hash BIGINT, _bucket INT").parquet(self._folder / load).groupBy("_bucket").count()
-        return {f"{load}/_bucket={bucket}": size for bucket, size in sizes.collect()}
+        files = self.spark.read.schema("_hash BIGINT, _bucket INT").parquet(self._folder / load)
+        return {f"{load}/_bucket={bucket}": size for bucket, size in files.groupBy("_bucket").count().collect()}
 
 
 def _hash(key: Sequence[str], buckets: int) -> str:
@@ -224,22 +230,23 @@ def _hash(key: Sequence[str], buckets: int) -> str:
     return f"(BIGINT({bucket_of(key, buckets)}) << 44) + (xxhash64({listed(key)}) >>> 20)"
 
 
-def _has_hash(hashes: Sequence[int]) -> str:
-    """Parquet skips pages by each equality of a disjunction, but by an IN list only outside its least and greatest."""
-    if len(hashes) < 2:
-        return f"_hash = {hashes[0]}L" if hashes else "false"
-    return f"({_has_hash(hashes[::2])} OR {_has_hash(hashes[1::2])})"
+def _all_folders(manifest: Manifest) -> Folders:
+    return manifest["inserts"] | manifest["upserts"]
+
+
+def _bucket(folder: str) -> int:
+    return int(folder.partition("_bucket=")[2] or 0)
 
 
 def _by_bucket(folders: Folders) -> dict[int, Folders]:
     buckets = defaultdict(dict)
     for name, size in folders.items():
-        buckets[int(name.partition("_bucket=")[2] or 0)][name] = size
+        buckets[_bucket(name)][name] = size
     return buckets
 
 
 def _in_buckets(folders: Folders, buckets: Collection[int]) -> Folders:
-    return {name: size for bucket, own in _by_bucket(folders).items() if bucket in buckets for name, size in own.items()}
+    return {name: size for name, size in folders.items() if _bucket(name) in buckets}
 
 
 def _without(folders: Folders, names: Collection[str]) -> Folders:

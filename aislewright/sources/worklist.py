@@ -32,7 +32,7 @@ class Worklist:
         """
         self._listings.replace(listings)
         links = self._links.replace(add(links, instalment="0")).drop("instalment")
-        total, cores = max(links.count(), 1), links.sparkSession.sparkContext.defaultParallelism
+        total, cores = max(self._links.rows_written, 1), links.sparkSession.sparkContext.defaultParallelism
         instalments = instalments or min(-(-total // (LINKS_PER_CORE * cores)), MAX_INSTALMENTS)
         if instalments > 1:
             self._links.replace(_in_instalments(links, total, instalments))

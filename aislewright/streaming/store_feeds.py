@@ -58,15 +58,16 @@ def ingest_page_batch(fetches: DataFrame, store_path: str, details_path: str, qu
     def extracted(chosen: DataFrame) -> DataFrame:
         return extract_details(with_html(chosen, fetches), shop)
 
-    details, n_rejected = materialize_measured(extracted(first_per_key(good, ["url"], ["fetch_id"])), "count(failure)")
-    if n_rejected:
+    details = extracted(first_per_key(good, ["url"], ["fetch_id"], n_good="count(*)"))
+    details, n_retried = materialize_measured(details, "count_if(failure IS NOT NULL AND n_good > 1)")
+    if n_retried:
         rejected = failures(details).selectExpr("url", "fetch_id AS tried")
         others = lookup(good, rejected, ["url"], "fetch_id", "inner").where("fetch_id <> tried").drop("tried")
-        details = details.unionByName(materialize(extracted(others)))
+        details = details.drop("n_good").unionByName(materialize(extracted(others)))
     refused = states.where("state <> 'ok'").selectExpr("fetch_id", "url", "state AS reason")
     Table(spark, quarantine_path, key=["fetch_id"]).insert_new(refused.unionByName(failures(details).distinct()))
     usable = details.where("failure IS NULL").selectExpr("url", "fetch_id", *DETAIL_COLUMNS)
-    firsts = first_per_key(usable, ["url"], ["fetch_id"]) if n_rejected else usable
+    firsts = first_per_key(usable, ["url"], ["fetch_id"]) if n_retried else usable
     Table(spark, details_path).upsert(firsts)
     store.append_products(as_store_rows(firsts))
 

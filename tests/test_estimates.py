@@ -125,7 +125,7 @@ def made_up_catalogue(spark, rows, types):
 
 def test_twenty_thousand_types_are_learnt_without_pairing_products_with_types(spark, tmp_path, monkeypatch):
     counts, find = [], product_types._contenders
-    monkeypatch.setattr(product_types, "_contenders", lambda *given: counts.append(find(*given).count()) or find(*given))
+    monkeypatch.setattr(product_types, "_contenders", lambda *args: counts.append(find(*args).count()) or find(*args))
     product_types.learn_types(made_up_catalogue(spark, 40_000, 20_000), tmp_path)
     model, report = load_model(spark, tmp_path)
     assert report["accuracy"] == 1 and counts == [20_000]
@@ -146,12 +146,13 @@ def test_predicted_types_equal_a_count_of_all_votes(spark, data_root):
     votes = product_types._with_token(catalogue).join(model.table, "token")
     scores = grouped(votes, ["url", "voted_type"], score="round(sum(vote), 12)")
     expected = grouped(scores, ["url"], winner="min_by(voted_type, struct(-score, voted_type))")
-    assert tuples_of(product_types.with_predicted_type(catalogue, model), "url", "predicted_type") == tuples_of(expected)
+    predicted = product_types.with_predicted_type(catalogue, model)
+    assert tuples_of(predicted, "url", "predicted_type") == tuples_of(expected)
 
 
 def test_prices_of_five_thousand_names_are_learnt_without_any_type(spark, tmp_path):
-    catalogue = made_up_catalogue(spark, 50_000, 5_000).selectExpr("* EXCEPT (product_type)", "STRING(NULL) product_type")
-    prices.learn_prices(catalogue, tmp_path)
+    catalogue = made_up_catalogue(spark, 50_000, 5_000)
+    prices.learn_prices(catalogue.selectExpr("* EXCEPT (product_type)", "STRING(NULL) AS product_type"), tmp_path)
     _, report = load_model(spark, tmp_path)
     assert report["error"] < 0.4 * report["plain_guess_error"]
 

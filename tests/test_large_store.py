@@ -54,8 +54,8 @@ def test_no_stored_row_is_shuffled_for_a_batch_of_any_size(spread_out, own_store
     store = ProductStore(spread_out, own_store)
     for start in (0, 500):
         store.upsert(urls(spread_out, start, start + 1000).selectExpr("url", "'new' AS name"))
-    unstored, whole = store.without_stored(urls(spread_out, SIZE - 20_000, SIZE + 3)), store.read().where("name = 'new'")
-    for result, n_rows in ((unstored, 3), (whole, 1500)):
+    unstored = store.without_stored(urls(spread_out, SIZE - 20_000, SIZE + 3))
+    for result, n_rows in ((unstored, 3), (store.read().where("name = 'new'"), 1500)):
         moved = [node.toString() for exchange in executed(result, "Exchange") for node in plan_nodes(exchange)]
         assert not any("aislewright_" in node for node in moved) and not executed(result, "Broadcast")
         assert result.count() == n_rows
@@ -71,8 +71,9 @@ def test_saves_rewrite_only_the_buckets_that_they_wear_out(spark, own_store, tmp
     assert len(after[3]) == 1 and store.read().count() == SIZE
     assert set(tuples_of(look_up(spark, own_store, in_third), "name")) == {("new 3",)}
     assert set(tuples_of(earlier_answers, "name")) == {("old",)}
-    unused = {file.name for name in CommitLog(Folder(spark, own_store)).unused_folders() for file in Path(name).rglob("*")}
-    assert [Path(name).name in unused for files in (before[3], before[4], after[3]) for name in files] == [True, False, False]
+    folders = CommitLog(Folder(spark, own_store)).unused_folders()
+    unused = {file.name for folder in folders for file in Path(folder).rglob("*")}
+    assert [Path(*files).name in unused for files in (before[3], before[4], after[3])] == [True, False, False]
 
     save = (7, 1, 1, at(0), json.dumps({"Link": "https://shop.example/p/5", "Name": "saved"}))
     load_saves(frame(spark, "product_saves", [save]), own_store, tmp_path / "quarantine")

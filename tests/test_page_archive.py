@@ -13,7 +13,7 @@ from aislewright.sources.folders import Folder
 from aislewright.sources.inputs import read_all_pages
 from aislewright.sources.schemas import PAGES
 from tests.brute_force import BruteForce
-from tests.helpers import assert_same_rows, at, executed, frame, rows_of, tuples_of
+from tests.helpers import assert_same_rows, at, executed, frame, rows_of, scanned_rows, tuples_of
 
 DAY = 24 * 3600
 
@@ -32,7 +32,8 @@ def page_files(path):
 
 def test_choosing_reads_no_html_and_extraction_opens_only_the_folders_of_winners(spread_out, tmp_path, written_plans):
     days = [[("product", 100 * day + n, f"u{n}", at(day * DAY), f"day {day}") for n in range(9)] for day in range(3)]
-    refused, category = ("product", 7000, "u1", at(9 * DAY), "<title>403</title>"), ("category", 201, "u1", at(2 * DAY), "c")
+    refused = ("product", 7000, "u1", at(9 * DAY), "<title>403</title>")
+    category = ("category", 201, "u1", at(2 * DAY), "c")
     archive = archive_of(spread_out, tmp_path, days[0], [*days[0], *days[1], *days[2], refused, refused, category])
     assert archive.fetches().count() == archive.read().count() == 29
 
@@ -46,11 +47,19 @@ def test_choosing_reads_no_html_and_extraction_opens_only_the_folders_of_winners
     assert ["html" in node.output().toString() for node in executed(found, "Exchange")] == [False]
 
 
+def test_a_few_pages_are_found_without_a_scan_of_their_folder(spark, tmp_path):
+    archive = archive_of(spark, tmp_path)
+    columns = "'product' page_kind", "id fetch_id", "STRING(id) url", "timestamp_seconds(0) fetched_at", "'fine' html"
+    archive.add(spark.range(20_000).selectExpr(*columns))
+    found = with_html(frame(spark, "fetch_id BIGINT", [(5,), (19_000,)]), archive.pages("product"))
+    assert scanned_rows(found) < 2_000 and tuples_of(found) == [(5, "fine"), (19_000, "fine")]
+
+
 def test_pruning_survives_a_crash_frees_space_and_leaves_other_loads_alone(spark, tmp_path, monkeypatch):
     tile = "<a class=sub-cat href=/c/cat{}>".format
     old = [("category", n, "hub", at(n), html) for n, html in enumerate([tile(1), tile(1), tile(2), None])]
-    new = [("category", 4, "hub", at(DAY), ""), ("category", 5, "hub", at(8 * DAY), tile(2)), ("product", 0, "p", at(0), "")]
-    archive = archive_of(spark, tmp_path / "pages", new)
+    new = [("category", 4, "hub", at(DAY), ""), ("category", 5, "hub", at(8 * DAY), tile(2))]
+    archive = archive_of(spark, tmp_path / "pages", [*new, ("product", 0, "p", at(0), "")])
     untouched = page_files(tmp_path / "pages")
     archive.add(frame(spark, f"page_kind STRING, {PAGES}", old))
     inherited = shutil.copytree(tmp_path / "pages", tmp_path / "inherited")

@@ -80,8 +80,8 @@ def test_a_much_fetched_url_is_extracted_once_unless_that_fetch_is_rejected(spar
 
 
 def test_a_batch_probes_the_store_once_and_opens_no_page_of_stored_urls(spark, paths, monkeypatch, written_plans):
-    fetches, locations = frame(spark, "product_pages", [(1, "a", at(0), "fine")]), paths("store", "details", "quarantine")
-    fetches.write.parquet(*paths("product_pages"))
+    locations = paths("store", "details", "quarantine")
+    frame(spark, "product_pages", [(1, "a", at(0), "fine")]).write.parquet(*paths("product_pages"))
     store_feeds.ingest_pages(arriving(spark, *paths(""), "product_pages"), *locations)
     probes, probe = [], Table._without_stored
     monkeypatch.setattr(Table, "_without_stored", lambda table, *given: probes.append(table) or probe(table, *given))

@@ -92,8 +92,9 @@ def test_a_csv_file_read_by_many_tasks_gives_the_records_of_its_whole_text(spark
 
 def test_csv_text_crosses_one_shuffle_even_where_records_outgrow_blocks(spark, tmp_path, written_plans):
     long_cell = '"' + 'a line,""of"" text\n\n' * 30 + '"'
+    records = "".join(f",u{n},{long_cell * (n % 2)}\n" for n in range(9))
     contents = {
-        "long.csv": "\n" * 300 + f"{long_cell},Link,Name\n" + "".join(f",u{n},{long_cell * (n % 2)}\n" for n in range(9)),
+        "long.csv": "\n" * 300 + f"{long_cell},Link,Name\n{records}",
         "short.csv": "Link,Name\nu,v",
         "header.csv": "Link,Name\n",
     }
