@@ -1,5 +1,7 @@
 """Prepare a text corpus for training language models: extract, filter, deduplicate, decontaminate, pack and shard.
 
+It also pins a corpus with a manifest, searches it and formats conversations.
+
 Documents are rows with ``doc_id`` and ``text``. Nothing else in the library depends on this package.
 """
 
