@@ -8,7 +8,7 @@ from aislewright.frames import add, grouped, sql, union
 from aislewright.functions.html import read_parts
 from aislewright.functions.links import is_first_page
 from aislewright.operators import listings
-from aislewright.operators.fetches import current_fetches, with_state
+from aislewright.operators.fetches import Pages, all_fetches, current_fetches, with_state
 from aislewright.operators.graphs import follow_chains, least_depths
 from aislewright.operators.keyed import first_per_key, last_per_key, lookup
 from aislewright.shop import DEFAULT_SHOP, Shop
@@ -30,11 +30,11 @@ class SiteMap:
     links: DataFrame | None = None
 
 
-def map_site(category_pages: DataFrame, shop: Shop = DEFAULT_SHOP, script_anywhere: bool = True) -> SiteMap:
+def map_site(category_pages: Pages, shop: Shop = DEFAULT_SHOP, script_anywhere: bool = True) -> SiteMap:
     """Read every category fetch once, so that no walk has to touch HTML again."""
     parts = listings.PRODUCT_PARTS | listings.TILE_PARTS | listings.NEXT_PAGE_PARTS
     fetches = materialize(
-        read_parts(with_state(category_pages), parts)
+        read_parts(all_fetches(category_pages), parts)
         .transform(listings.with_products, shop)
         .transform(listings.with_tile_links, shop)
         .transform(listings.with_next_page, shop, script_anywhere)

@@ -19,7 +19,6 @@ from aislewright.operators.fetches import (
     BEST_LAST,
     HASHED_URLS,
     Pages,
-    all_fetches,
     among,
     current_fetches,
     fetch_states,
@@ -85,12 +84,11 @@ class OrderedWalk:
         return with_earlier(pages, ["category_url"], ["page_no"], sums={"before": "size(products)"}).drop("page_no")
 
     def _department_waves(self, n_listings: int) -> Iterator[tuple[DataFrame, int]]:
-        n_departments, n_done = self._departments.count(), 0
-        left, size = self._departments, 1 + n_departments * n_listings // (self._fetched.count() + 1)
-        while n_done + size < n_departments:
-            last = left.orderBy("dept_id").offset(size - 1).first().dept_id
-            yield left.where(f"dept_id <= {last}"), size
-            left, n_done, size = self._departments.where(f"dept_id > {last}"), n_done + size, size * GROWTH
+        left = self._departments
+        size = 1 + left.count() * n_listings // (self._fetched.count() + 1)
+        while following := left.orderBy("dept_id").offset(size).first():
+            yield left.where(f"dept_id < {following.dept_id}"), size
+            left, size = self._departments.where(f"dept_id >= {following.dept_id}"), size * GROWTH
         yield left, size
 
     def _candidates(self, frontier: DataFrame, count: int) -> DataFrame:
@@ -163,4 +161,4 @@ class OrderedWalk:
 
     @cached_property
     def _whole_site(self) -> crawl.SiteMap:
-        return crawl.map_site(all_fetches(self._pages).drop("state"), self._shop)
+        return crawl.map_site(self._pages, self._shop)

@@ -1,6 +1,7 @@
 """The main job: walk all departments, extract every product that is not stored yet, store it and write a snapshot."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from aislewright.plans.enrichment import extract_listed, store_details
 from aislewright.plans.snapshot_export import export_products
 from aislewright.session import prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
+from aislewright.sources.archive import PageArchive
 from aislewright.sources.inputs import has_input, open_pages, read_input
 from aislewright.sources.scratch import materialize, scratch_path
 from aislewright.sources.snapshots import Snapshots
@@ -39,6 +41,7 @@ def run_catalogue(
     *,
     run_id: int = 1,
     max_products: int | None = None,
+    archive_path: str | None = None,
     worklist_path: str | None = None,
     instalments: int | None = None,
     stop_after: int | None = None,
@@ -48,7 +51,8 @@ def run_catalogue(
 
     The store is created if it is absent, and takes over the input's ``products`` if there are any. Stored products are
     neither extracted nor changed. A link without a usable page is quarantined. ``max_products`` ends the run once that
-    many are stored, and the rest of the site is then not read; None or 0 means no limit.
+    many are stored, and the rest of the site is then not read; None or 0 means no limit. Pages come from the archive
+    at ``archive_path`` if one is given.
 
     The run stores its products in ``instalments``, by default as many as the work calls for, each all-or-nothing. The
     CSV snapshot of ``run_id`` grows by their records whenever enough are new, without a look at the store, and has all
@@ -59,30 +63,35 @@ def run_catalogue(
     if (instalments is not None and instalments < 1) or (max_products or 0) < 0:
         raise ValueError("instalments must be positive and max_products must not be negative")
     store = set_up_store(prepared(spark), store_path)
-    product_pages = open_pages(spark, input_dir, "product")
+    source = PageArchive(spark, archive_path).pages if archive_path else partial(open_pages, spark, input_dir)
+    product_pages = source("product")
     worklist = Worklist(spark, worklist_path or scratch_path(spark, "worklist"))
     is_resumed = worklist.is_planned
+    if not is_resumed and has_input(spark, input_dir, "products"):
+        store.load(read_input(spark, input_dir, "products"))
+    # While no other job writes to the store, links that it lacked need no second probe.
+    own_version = store.version
     if not is_resumed:
-        if has_input(spark, input_dir, "products"):
-            store.load(read_input(spark, input_dir, "products"))
-        worklist.plan(*_walk(input_dir, product_pages, store, max_products, shop), instalments)
-
-    def unstored(rows: DataFrame) -> DataFrame:
-        # A crash can come between storing an instalment and noting that, and other jobs may have run since.
-        return materialize(store.without_stored(rows)) if is_resumed else rows
+        departments = read_input(spark, input_dir, "departments")
+        worklist.plan(*_walk(departments, source("category"), product_pages, store, max_products, shop), instalments)
 
     remaining = worklist.open_instalments()
+    # The first of them may have been extracted, and even stored, before the run stopped.
     if unread := remaining[1:] if worklist.details(remaining.start).version else remaining:
-        pages = with_html(unstored(worklist.links(unread)), product_pages)
+        links = worklist.links(unread)
+        pages = with_html(store.without_stored(links) if is_resumed else links, product_pages)
         pages = materialize(pages, partition_by=["instalment"]) if len(unread) > 1 else pages
     stored, n_stored = [], 0
     for instalment in remaining:
         _publish_due(worklist, Snapshots(spark, snapshot_path), run_id, instalment)
         if instalment in unread:
             worklist.details(instalment).replace(extract_listed(pages.where(f"instalment = {instalment}"), shop))
-        details = unstored(worklist.details(instalment).read())
+        details, is_undisturbed = worklist.details(instalment).read(), store.version == own_version
+        if not (is_undisturbed and instalment in unread):
+            details = materialize(store.without_stored(details))
         stored.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
         n_stored += store_details(stored[-1], store, quarantine_path)
+        own_version = store.version if is_undisturbed else None
         log.info("%d products stored after instalment %d", n_stored, instalment + 1)
         if n_stored == stop_after:
             break
@@ -118,7 +127,7 @@ def run_progress(
         FROM @listings LEFT JOIN worked USING (dept_id, category_url)
         """,
         links=worklist.links(),
-        store=ProductStore(spark, store_path).lookup(worklist.links(), ["id"]),
+        store=ProductStore(spark, store_path).covering(worklist.links(), ["id"]),
         records=read_back(Snapshots(spark, snapshot_path).files(), link="Link"),
         listings=worklist.listings(),
     )
@@ -138,14 +147,17 @@ def run_progress(
 
 
 def _walk(
-    input_dir: str, product_pages: Pages, store: ProductStore, budget: int | None, shop: Shop
+    departments: DataFrame,
+    category_pages: Pages,
+    product_pages: Pages,
+    store: ProductStore,
+    budget: int | None,
+    shop: Shop,
 ) -> tuple[DataFrame, DataFrame]:
     """The reached listings with their ``n_found``, and the unstored links to work on with their current fetch."""
-    departments = read_input(store.spark, input_dir, "departments")
     if budget:
-        walk = OrderedWalk(open_pages(store.spark, input_dir, "category"), departments, shop)
-        return walk_within_budget(walk, product_pages, store, budget)
-    site = crawl.map_site(read_input(store.spark, input_dir, "category_pages"), shop)
+        return walk_within_budget(OrderedWalk(category_pages, departments, shop), product_pages, store, budget)
+    site = crawl.map_site(category_pages, shop)
     traversal = crawl.traverse(site, departments)
     found = materialize(crawl.discover(crawl.listing_pages(site, traversal)))
     listings = traversal.where("kind = 'listing'").selectExpr("dept_id", "url AS category_url", "0L AS n")

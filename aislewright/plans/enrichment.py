@@ -25,9 +25,9 @@ def quarantine_failures(details: DataFrame, quarantine_path: str) -> None:
 
 
 def store_details(details: DataFrame, store: ProductStore, quarantine_path: str) -> int:
-    """Insert the usable detail records, quarantine the others, and return how many products are new."""
+    """Store the usable detail records of unstored urls, quarantine the others, and return how many were stored."""
     quarantine_failures(details, quarantine_path)
-    return store.insert_products(as_store_rows(details.where("failure IS NULL")))
+    return store.append_products(as_store_rows(details.where("failure IS NULL")))
 
 
 def extract_all(product_pages: Pages, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
@@ -47,7 +47,7 @@ def enrich_listings(
 ) -> DataFrame:
     """Extract and store the listed products that the store lacks, and return what became of each listing record."""
     store = set_up_store(listing_records.sparkSession, store_path)
-    stored = store.lookup(listing_records.selectExpr("link AS url"), [])
+    stored = store.covering(listing_records.selectExpr("link AS url"), [])
     wanted = new_links(listing_records, stored).selectExpr(
         "link AS url", "listing_id", "name AS listed_name", "sku AS listed_sku"
     )

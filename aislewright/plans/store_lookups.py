@@ -23,7 +23,7 @@ def look_up(
     if not isinstance(urls, DataFrame):
         urls = spark.createDataFrame([(url,) for url in urls], "url STRING")
     urls, columns = urls.select("url").distinct(), list(columns)
-    stored = add(ProductStore(spark, store_path).lookup(urls, columns), found="true")
+    stored = add(ProductStore(spark, store_path).covering(urls, columns), found="true")
     return urls.join(stored, "url", "left").selectExpr("url", "found IS TRUE AS found", *columns)
 
 

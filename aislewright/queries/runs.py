@@ -6,7 +6,7 @@ from aislewright.frames import sql
 from aislewright.operators.budget import in_storing_order
 from aislewright.plans import enrichment
 from aislewright.plans.catalogue_run import run_catalogue, run_progress
-from aislewright.queries.workspace import open_product_pages, store_of_products
+from aislewright.queries.workspace import archive_of_pages, open_product_pages, store_of_products
 from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.sources.store import ProductStore
@@ -17,6 +17,12 @@ def full_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_catalogue(spark, data_dir, **_locations(spark)).drop("place")
 
 
+def archived_catalogue_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all pages into an archive and run the main job on that, which chooses fetches without reading any HTML."""
+    archive_path = archive_of_pages(spark, data_dir)
+    return run_catalogue(spark, data_dir, **_locations(spark), archive_path=archive_path).drop("place")
+
+
 def capped_catalogue_run(spark: SparkSession, data_dir: str, max_products: int | None = 50) -> DataFrame:
     """Run the main job until ``max_products`` are stored, or all with None or 0, and return them in storing order."""
     products = run_catalogue(spark, data_dir, **_locations(spark), max_products=max_products)

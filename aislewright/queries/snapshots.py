@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.operators import saves, snapshots
 from aislewright.plans import store_loads
-from aislewright.plans.snapshot_export import export_records
+from aislewright.plans.snapshot_export import export_products, export_records
 from aislewright.queries.workspace import store_of_products
+from aislewright.sources.csv_files import read_csv_files
 from aislewright.sources.inputs import read_input
 from aislewright.sources.scratch import materialize, scratch_path
+from aislewright.sources.store import ProductStore
 
 
 def snapshot_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,13 @@ def snapshot_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole store as CSV files, and return the products that an import of those files finds."""
+    products = ProductStore(spark, store_of_products(spark, data_dir)).read()
+    folders = export_products(products, scratch_path(spark, "export"), run_id=0).folders().get(0, [])
+    return snapshots.align_records(read_csv_files(spark, folders)).select(*snapshots.RECORD_COLUMNS)
+
+
 def incremental_snapshot_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's final snapshot, and return the points at which the run saves its records along the way."""
     records = _records(spark, data_dir)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.operators.fetches import Pages
 from aislewright.session import prepared
-from aislewright.sources.inputs import open_pages, read_input
+from aislewright.sources.archive import PageArchive
+from aislewright.sources.inputs import open_pages, read_all_pages, read_input
 from aislewright.sources.scratch import scratch_path
 from aislewright.sources.store import set_up_store
 
@@ -24,3 +25,12 @@ def store_of_products(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "store")
     set_up_store(spark, path).load(read_input(spark, data_dir, "products"))
     return path
+
+
+def archive_of_pages(spark: SparkSession, data_dir: str) -> str:
+    """The path of a new archive that starts as a copy of both page tables."""
+    path = scratch_path(spark, "archive")
+    archive = PageArchive(spark, path)
+    archive.set_up()
+    archive.add(read_all_pages(spark, data_dir))
+    return path

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,7 +39,7 @@ class PageArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._log = CommitLog(self._folder)
+        self._settings = CommitLog(self._folder)
         self._fetches = Table(spark, self._folder / "fetches", key=FETCH_KEY)
 
     @property
@@ -48,8 +49,8 @@ class PageArchive:
 
     def set_up(self, buckets: int | None = None) -> None:
         """Create the archive if it is absent. Its ``buckets``, by default one per shuffle partition, never change."""
-        if not (settings := self._log.latest())["version"]:
-            self._log.commit(settings, buckets=buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        if not (settings := self._settings.latest())["version"]:
+            self._settings.commit(settings, buckets=buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         self._fetches.ensure_columns(f"{_IN_FILES}, {_IN_PATHS}, load STRING")
 
     def fetches(self) -> DataFrame:
@@ -94,7 +95,7 @@ class PageArchive:
 
     @property
     def _buckets(self) -> int:
-        return self._log.latest()["buckets"]
+        return self._settings.latest()["buckets"]
 
     def _holding(self, kind: str, chosen: DataFrame) -> DataFrame:
         keys = chosen.selectExpr(f"{quoted(kind)} AS page_kind", "fetch_id")
@@ -114,12 +115,12 @@ class PageArchive:
         schema = StructType.fromDDL(f"{_IN_FILES}, html STRING, {_IN_PATHS}")
         if not loads:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder / "data")
+        reader = self.spark.read.schema(schema).option("basePath", self._folder / "html")
         return reader.parquet(*(self._folder / load for load in loads)).select(schema.names)
 
     def _write_load(self, pages: DataFrame) -> DataFrame:
         """Write ``pages`` as a new load, and return its rows for the table of fetches."""
-        load = self._log.new_data_folder()
+        load = f"html/load={uuid4()}"
         _own_loads.add((self._folder.uri, load))
         writer = pages.write.partitionBy("page_kind", "fetch_day").sortBy("fetch_id")
         write_bucketed(self.spark, writer, f"{self._folder.uri}/{load}", ["fetch_id"], self._buckets)
@@ -131,7 +132,7 @@ class PageArchive:
             superseded = Folder(self.spark, f"{root}/{load}")
             superseded.file_system.delete(superseded.location, True)
             _own_loads.discard((root, load))
-        return [self._folder / f"data/{name}" for name in self._folder.names("data/*") if f"data/{name}" not in used]
+        return [self._folder / f"html/{name}" for name in self._folder.names("html/*") if f"html/{name}" not in used]
 
 
 def _distinct(fetches: DataFrame, place: str) -> list[str]:

@@ -15,8 +15,8 @@ from aislewright.sources.scratch import materialize
 _FILE = ["file_id", "file_name", "written_at"]
 
 
-def read_csv_files(spark: SparkSession, path: str, records_per_part: int = 2_000) -> DataFrame:
-    """The CSV files in or below ``path`` in the form of the ``snapshot_files`` table, for importing old exports.
+def read_csv_files(spark: SparkSession, path: str | list[str], records_per_part: int = 2_000) -> DataFrame:
+    """The CSV files in or below each ``path`` in the form of the ``snapshot_files`` table, for importing exports.
 
     A file comes in parts of at most ``records_per_part``, which each have its header and their ``records_before``.
     """

@@ -36,7 +36,7 @@ class ProductStore(Table):
 
     def apply_last_saves(self, saves: DataFrame, however_old: bool = False) -> int:
         """Let each url's latest save replace its whole row: ``however_old``, or unless a later one was applied."""
-        stored = self.lookup(saves, ["id", *_SAVE_ORDER])
+        stored = self.covering(saves, ["id", *_SAVE_ORDER])
         stored = stored.selectExpr("url", "id AS stored_id", "struct(saved_at, save_id) AS stored_save")
         is_newer = f"{however_old} OR stored_save.save_id IS NULL OR struct(saved_at, save_id) > stored_save"
         newer = last_per_key(saves, ["url"], _SAVE_ORDER).join(stored, "url", "left").where(is_newer)

@@ -1,7 +1,8 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat, and whose cost follows the batch."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
+from itertools import batched
 from math import isqrt
 from typing import Any
 
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from aislewright.frames import add, listed, no_rows
+from aislewright.frames import add, listed, no_rows, union
 from aislewright.functions.expressions import is_any_of
 from aislewright.operators.keyed import is_small, last_per_key, narrowed_to, without_keys
-from aislewright.sources.buckets import FILTERED_KEYS, bucket_of, read_bucketed, write_bucketed
+from aislewright.sources.buckets import FILTERED_KEYS, PAGE_ROWS, bucket_of, read_bucketed, write_bucketed
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.scratch import materialize_measured
 
@@ -29,6 +30,8 @@ FOLD_FOLDERS, FOLD_SHARE = 4, 0.25
 # A table of this many rows gets its first buckets. They double whenever it has grown fourfold, so that neither their
 # number nor their size gets out of hand: a billion rows lie in 1,024.
 BUCKETED_ROWS, FIRST_BUCKETS = 2**16, 8
+# A request takes up to this many filtered scans, while their pages are at most this share of the table.
+FILTERED_SCANS, FILTERED_SHARE = 32, 0.02
 
 
 class Table:
@@ -65,12 +68,12 @@ class Table:
     def lookup(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``read`` that have one of the ``keys``: whole, or just their key and ``columns``."""
         manifest = self._existing()
-        key, is_versioned = manifest["key"], bool(manifest["upserts"])
-        names = _schema(manifest).names if columns is None else [*key, *columns]
-        found = self._versions_of(manifest, keys).select(*names, "_version")
-        if manifest["buckets"] == 1:
-            found = found.join(keys.select(key).distinct(), key, "left_semi")
-        return (last_per_key(found, key, ["_version"]) if is_versioned else found).select(names)
+        key, found = manifest["key"], self._covering(manifest, keys, columns)
+        return found if manifest["buckets"] > 1 else found.join(keys.select(key).distinct(), key, "left_semi")
+
+    def covering(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """As ``lookup``, for a join from ``keys``: a table too small for buckets is not worth cutting down."""
+        return self._covering(self._existing(), keys, columns)
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key the table does not hold."""
@@ -136,12 +139,18 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         if bucketed:
-            return read_bucketed(self.spark, self._folder.uri, folders, schema, manifest["key"], manifest["buckets"])
+            key, buckets = manifest["key"], manifest["buckets"]
+            return read_bucketed(self.spark, self._folder.uri, _patterns(folders, buckets), schema, key, buckets)
         reader, paths = self.spark.read.schema(schema), [self._folder / name for name in folders]
         if manifest["partition_by"]:
             return reader.option("basePath", self._folder / "data").parquet(*paths).selectExpr(*schema.names)
         return reader.parquet(*paths)
 
+    def _covering(self, manifest: Manifest, keys: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+        names = _schema(manifest).names if columns is None else [*manifest["key"], *columns]
+        found = self._versions_of(manifest, keys).select(*names, "_version")
+        return (last_per_key(found, manifest["key"], ["_version"]) if manifest["upserts"] else found).select(names)
+
     def _versions_of(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         """All stored versions of the keys of ``rows``. A table without buckets may give other rows too."""
         key, buckets, folders = manifest["key"], manifest["buckets"], _all_folders(manifest)
@@ -150,15 +159,17 @@ class Table:
             return stored if is_small(stored.select(key)) else narrowed_to(stored, rows, key)
         typed = (f"try_cast({name} AS {_schema(manifest)[name].dataType.simpleString()}) AS {name}" for name in key)
         wanted, count = materialize_measured(rows.selectExpr(*typed).distinct(), "count(*)")
-        are_few = count <= FILTERED_KEYS
-        places = wanted.selectExpr(bucket_of(key, buckets), _hash(key, buckets) if are_few else "0")
-        places = places.distinct().collect()
-        folders = _in_buckets(folders, {bucket for bucket, _ in places})
-        if not are_few:
-            return self._scan(manifest, folders, "_version", bucketed=True).join(wanted, key, "left_semi")
-        stored = self._scan(manifest, folders, "_version", "_hash")
-        stored = stored.where(is_any_of("_hash", [value for _, value in places]))
-        return stored.drop("_hash").join(F.broadcast(wanted), key, "left_semi")
+        worth_filtering = min(FILTERED_SCANS * FILTERED_KEYS, FILTERED_SHARE * sum(folders.values()) / PAGE_ROWS)
+        if count > max(FILTERED_KEYS, worth_filtering):
+            touched = {bucket for (bucket,) in wanted.selectExpr(bucket_of(key, buckets)).distinct().collect()}
+            stored = self._scan(manifest, _in_buckets(folders, touched), "_version", bucketed=True)
+            return stored.join(wanted, key, "left_semi")
+        places = sorted(set(wanted.selectExpr(bucket_of(key, buckets), _hash(key, buckets)).collect()))
+        scans = [self._scan(manifest, (), "_version", "_hash")]
+        for touched, hashes in (zip(*some, strict=True) for some in batched(places, FILTERED_KEYS)):
+            stored = self._scan(manifest, _in_buckets(folders, set(touched)), "_version", "_hash")
+            scans.append(stored.where(is_any_of("_hash", hashes)))
+        return union(scans).drop("_hash").join(F.broadcast(wanted), key, "left_semi")
 
     def _without_stored(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         if not _all_folders(manifest):
@@ -249,6 +260,13 @@ def _in_buckets(folders: Folders, buckets: Collection[int]) -> Folders:
     return {name: size for name, size in folders.items() if _bucket(name) in buckets}
 
 
+def _patterns(folders: Collection[str], buckets: int) -> set[str]:
+    """The folders, with a wildcard for each write that has all buckets among them: that takes one listing."""
+    loads = {name: name.rpartition("/")[0] for name in folders}
+    counts = Counter(loads.values())
+    return {f"{load}/_bucket=*" if counts[load] == buckets else name for name, load in loads.items()}
+
+
 def _without(folders: Folders, names: Collection[str]) -> Folders:
     return {name: size for name, size in folders.items() if name not in names}
 

@@ -87,7 +87,7 @@ def alert_price_moves(detail_records: DataFrame, alerts_path: str, latest_path:
 def price_move_batch(readings: DataFrame, alerts_path: str, latest_path: str) -> None:
     """One batch of ``alert_price_moves``. Alerts are written before prices, so that a crash in between loses none."""
     latest = Table(readings.sparkSession, latest_path)
-    accepted = materialize(advancing_readings(readings, latest.lookup(readings)))
+    accepted = materialize(advancing_readings(readings, latest.covering(readings)))
     moves = accepted.where("price <> old_price").selectExpr(
         "detail_id", "link", "extracted_at", "old_price", "price AS new_price", "price / old_price AS ratio"
     )

@@ -238,6 +238,8 @@ class Crawl(Pages):
             if row["link"] in storable
         ]
 
+    archived_catalogue_run = full_catalogue_run
+
     def capped_catalogue_run(self, max_products=50):
         storable, taken = self.details.keys() - self.stored().keys(), []
         for dept_id, url in self.reached_listings():

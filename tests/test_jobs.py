@@ -21,6 +21,7 @@ from aislewright.sources.inputs import read_input
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
+from aislewright.sources.worklist import Worklist
 from tests.helpers import at, frame, tuples_of, write_inputs
 
 BASE = "https://shop.example"
@@ -127,6 +128,15 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, tmp_pat
     assert len(csv_records(Snapshots(spark, locations[1]).folders()[1])) == 3
 
 
+def test_a_product_that_another_job_stores_between_instalments_is_left_alone(spark, tmp_path, paths, monkeypatch):
+    locations, mark_done = paths("store", "snapshots", "quarantine"), Worklist.mark_done
+    store, theirs = ProductStore(spark, locations[0]), frame(spark, "url STRING, name STRING", [(f"{BASE}/p/b", "B")])
+    monkeypatch.setattr(Worklist, "mark_done", lambda *given: mark_done(*given) or store.insert_products(theirs))
+    shop_dir = write_shop(tmp_path, [["a"], ["b"]], {"a": "fine", "b": "fine"})
+    assert by_code(catalogue_run.run_catalogue(spark, shop_dir, *locations, instalments=2)) == [("a",)]
+    assert by_code(store.read(), "name") == [("a", "Listed a"), ("b", "B")]
+
+
 def test_a_budget_passes_over_pages_that_fail(spark, shop_dir, tmp_path):
     main(["run", "--input", shop_dir, "--home", str(tmp_path), "--run-id", "4", "--max-products", "1"], spark)
     assert by_code(Table(spark, tmp_path / "store").read()) == [("board",), ("stored",)]

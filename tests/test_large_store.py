@@ -10,11 +10,13 @@ import pytest
 
 from aislewright.plans.store_loads import load_saves
 from aislewright.plans.store_lookups import look_up
+from aislewright.queries.store import store_keyed_lookup
 from aislewright.sources import tables
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
-from tests.helpers import at, executed, frame, plan_nodes, scanned_rows, tuples_of
+from tests.brute_force import BruteForce
+from tests.helpers import assert_same_rows, at, executed, frame, plan_nodes, rows_of, scanned_rows, tuples_of
 
 SIZE = 600_000
 
@@ -42,6 +44,14 @@ def own_store(large_store, tmp_path):
     return shutil.copytree(large_store, tmp_path / "own store")
 
 
+@pytest.fixture
+def tiny_buckets(monkeypatch):
+    """Tables get buckets from 20 rows, and requests of up to 24 keys take up to three filtered scans."""
+    limits = {"BUCKETED_ROWS": 20, "FIRST_BUCKETS": 2, "FILTERED_KEYS": 8, "FILTERED_SCANS": 3, "FILTERED_SHARE": 1000}
+    for name, value in limits.items():
+        monkeypatch.setattr(tables, name, value)
+
+
 def test_a_hundred_urls_read_a_small_share_of_the_store(spark, large_store):
     wanted = [f"https://shop.example/p/{number}" for number in range(0, SIZE + 1, SIZE // 100)]
     answers = look_up(spark, large_store, wanted)
@@ -81,9 +91,8 @@ def test_saves_rewrite_only_the_buckets_that_they_wear_out(spark, own_store, tmp
     assert tuples_of(look_up(spark, own_store, ["https://shop.example/p/5"]), "name", "save_id") == [("saved", 7)]
 
 
-def test_a_growing_table_equals_a_dictionary_through_crashes_and_folds(spread_out, tmp_path, monkeypatch):
-    for name, value in {"BUCKETED_ROWS": 20, "FIRST_BUCKETS": 2, "FILTERED_KEYS": 25, "MAX_FOLDERS": 2}.items():
-        monkeypatch.setattr(tables, name, value)
+def test_a_growing_table_equals_a_dictionary_through_crashes_and_folds(spread_out, tmp_path, monkeypatch, tiny_buckets):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     random, table, expected = Random(0), Table(spread_out, tmp_path, key=["shop", "code"]), {}
 
     def batch(size, value):
@@ -106,3 +115,10 @@ def test_a_growing_table_equals_a_dictionary_through_crashes_and_folds(spread_ou
         table.compact()
     assert [len(files) for files in files_by_bucket(table).values()] == [1] * 4
     assert not spread_out.catalog.listTables()
+
+
+def test_the_sample_runs_get_the_same_answers_from_buckets(spark, data_root, tiny_buckets):
+    samples = f"{data_root}/sf0.001"
+    answers = store_keyed_lookup(spark, samples)
+    assert any("_bucket=" in name for name in answers.inputFiles())
+    assert_same_rows(rows_of(answers), BruteForce(samples).store_keyed_lookup())

@@ -27,7 +27,7 @@ def archive_of(spark, path, *loads):
 
 
 def page_files(path):
-    return set(Path(path, "data").rglob("*.parquet"))
+    return set(Path(path, "html").rglob("*.parquet"))
 
 
 def test_choosing_reads_no_html_and_extraction_opens_only_the_folders_of_winners(spread_out, tmp_path, written_plans):
