@@ -154,7 +154,8 @@ def _load_pages(call: Call) -> None:
     """Load the JSON-lines files of fetched pages that have landed in a folder."""
     tables = call.paths(ARCHIVE_PLACE, "quarantine/page_lines")
     (progress,) = call.paths("progress/load-pages")
-    page_intake.load_page_files(call.spark, call.options.landing, *tables, progress, call.options.batch_bytes)
+    options = call.options
+    page_intake.load_page_files(call.spark, options.landing, *tables, progress, options.batch_bytes, options.buckets)
     page_intake.intake_report(call.spark, *tables).show()
 
 
@@ -241,6 +242,7 @@ def build_parser() -> ArgumentParser:
     command("backfill", _backfill).add_argument("--csv", help="read the CSV files in this folder, not the input table")
     load_pages = command("load-pages", _load_pages)
     load_pages.add_argument("landing", help="the folder in which the files land")
+    load_pages.add_argument("--buckets", type=int, help="of a new archive (default: one per shuffle partition)")
     prune = command("prune-pages", _prune_pages)
     prune.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="keep all fetches of the last so many days")
     command("compact", _compact).add_argument("table", help="a table under --home, such as store")

@@ -24,6 +24,8 @@ HAS_NO_CONTENT = "coalesce(html = '', true)"
 HASHED_URLS = 1_000_000
 
 BEST_LAST = ["array_position(array('no_content', 'blocked', 'ok'), state)", "fetched_at", "fetch_id"]
+# The order in which fetches lie in storage. Pages opened from files say on which ``shelf``: in which file or load.
+STORAGE_ORDER = ["shelf", "fetch_id"]
 
 
 class LoadedPages(NamedTuple):
@@ -119,11 +121,16 @@ def with_html(
 
     Rows of up to ``broadcast_bytes`` go to the scan of the pages, and more to the buckets of the archive, so no page
     moves. Only from a plain table do the chosen pages then move once, without being sorted, and a Bloom filter of up to
-    ``screen_limit`` ids holds nearly all others back.
+    ``screen_limit`` ids holds nearly all others back. The scan keeps to the stretch of storage that the rows span.
     """
-    chosen, size = materialize_sized(chosen)
-    fetched, is_loaded = chosen.where("fetch_id IS NOT NULL"), isinstance(pages, LoadedPages)
-    pages = (pages.holding(fetched) if is_loaded else pages).select("fetch_id", "html")
+    is_loaded = isinstance(pages, LoadedPages)
+    spanned = ["fetch_id"] if is_loaded else sorted({*STORAGE_ORDER} & {*chosen.columns} & {*pages.columns})
+    chosen, size = materialize_sized(chosen, *(f"array(min({name}), max({name})) AS {name}" for name in spanned))
+    fetched = chosen.where("fetch_id IS NOT NULL")
+    pages = pages.holding(fetched) if is_loaded else pages
+    for name in spanned:
+        pages = pages.where(F.col(name).between(*size[name]))
+    pages = pages.select("fetch_id", "html")
     if size.bytes <= broadcast_bytes:
         found = on_all_cores(pages).join(F.broadcast(fetched), "fetch_id")
     else:

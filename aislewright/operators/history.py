@@ -6,7 +6,7 @@ from aislewright.frames import grouped, sql
 from aislewright.functions.html import read_parts
 from aislewright.functions.stored import is_real_price
 from aislewright.operators import listings, specs
-from aislewright.operators.fetches import all_current_pages
+from aislewright.operators.fetches import Pages, all_current_pages
 from aislewright.operators.keyed import first_per_key, last_per_key, lookup, with_earlier
 from aislewright.operators.merge import LISTING_ORDER
 from aislewright.shop import DEFAULT_SHOP, Shop
@@ -179,7 +179,7 @@ def listing_changes(listing_records: DataFrame, crawl_runs: DataFrame) -> DataFr
 
 
 def stale_products(
-    products: DataFrame, category_pages: DataFrame, listing_records: DataFrame, shop: Shop = DEFAULT_SHOP
+    products: DataFrame, category_pages: Pages, listing_records: DataFrame, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """The stored products that no current category page shows, with when and where they were last listed."""
     current = read_parts(all_current_pages(category_pages), listings.PRODUCT_PARTS)

@@ -25,7 +25,7 @@ def prune_archive(
     """Remove the superseded fetches that are more than ``keep_days`` older than the latest of their kind.
 
     Kept fetches are copied before the archive switches to them in one step, so a pruning that is stopped loses nothing
-    and can be run again. Prune between catalogue runs: one that resumes leaves out a link whose chosen fetch has gone.
+    and can be run again. Prune between catalogue runs: one whose chosen fetch has gone cannot be resumed.
     """
     if keep_days < 0:
         raise ValueError("keep_days must not be negative")

@@ -7,7 +7,7 @@ from aislewright.frames import grouped, union
 from aislewright.functions.html import read_parts
 from aislewright.operators import jsonld
 from aislewright.operators.budget import listing_places, looked_at, spend_budget
-from aislewright.operators.fetches import Pages, contending_fetches, current_fetches
+from aislewright.operators.fetches import STORAGE_ORDER, Pages, contending_fetches, current_fetches
 from aislewright.operators.keyed import first_per_key, lookup
 from aislewright.operators.waves import LARGEST_WAVE, PRODUCTS_PER_PAGE, OrderedWalk
 from aislewright.sources.scratch import materialize, materialize_measured
@@ -52,6 +52,6 @@ def _with_verdict(wanted: DataFrame, product_pages: Pages) -> DataFrame:
     fetches = contending_fetches(product_pages, wanted, count)
     doubtful = fetches.withColumn("html", F.expr(r"IF(html RLIKE ':\\s*null', html, NULL)"))
     judged = jsonld.with_overlay(read_parts(doubtful, jsonld.OVERLAY_PARTS))
-    current = current_fetches(judged.select("url", "fetch_id", "fetched_at", "state", "rejected"))
+    current = current_fetches(judged.select("url", *STORAGE_ORDER, "fetched_at", "state", "rejected"))
     is_storable = "(state <> 'no_content' AND NOT rejected) IS TRUE AS is_storable"
-    return wanted.join(current, "url", "left").selectExpr("url", "fetch_id", "state", is_storable)
+    return wanted.join(current, "url", "left").selectExpr("url", *STORAGE_ORDER, "state", is_storable)

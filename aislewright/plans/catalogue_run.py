@@ -1,6 +1,7 @@
 """The main job: walk all departments, extract every product that is not stored yet, store it and write a snapshot."""
 
 import logging
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from aislewright.session import prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.archive import PageArchive
 from aislewright.sources.inputs import has_input, open_pages, read_input
-from aislewright.sources.scratch import materialize, scratch_path
+from aislewright.sources.scratch import materialize, materialize_measured, scratch_path
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.worklist import LISTING, Worklist
@@ -77,15 +78,14 @@ def run_catalogue(
 
     remaining = worklist.open_instalments()
     # The first of them may have been extracted, and even stored, before the run stopped.
-    if unread := remaining[1:] if worklist.details(remaining.start).version else remaining:
-        links = worklist.links(unread)
-        pages = with_html(store.without_stored(links) if is_resumed else links, product_pages)
-        pages = materialize(pages, partition_by=["instalment"]) if len(unread) > 1 else pages
+    unread = remaining[1:] if worklist.details(remaining.start).version else remaining
+    with_pages = partial(_reopened, store=store) if is_resumed else with_html
+    pages = _pages_in_turn(worklist, unread, partial(with_pages, pages=product_pages))
     stored, n_stored = [], 0
     for instalment in remaining:
         _publish_due(worklist, Snapshots(spark, snapshot_path), run_id, instalment)
         if instalment in unread:
-            worklist.details(instalment).replace(extract_listed(pages.where(f"instalment = {instalment}"), shop))
+            worklist.details(instalment).replace(extract_listed(next(pages), shop))
         details, is_undisturbed = worklist.details(instalment).read(), store.version == own_version
         if not (is_undisturbed and instalment in unread):
             details = materialize(store.without_stored(details))
@@ -167,6 +167,29 @@ def _walk(
     return listings, with_current_fetch(store.without_stored(links), product_pages)
 
 
+def _pages_in_turn(
+    worklist: Worklist, instalments: range, with_pages: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The links of each instalment with their HTML, which is read about once for them all.
+
+    An instalment in storage order reads just its own stretch. Pages in the order of listings are set aside first.
+    """
+    if worklist.follows_listings and len(instalments) > 1:
+        pages = materialize(with_pages(worklist.links(instalments)), partition_by=["instalment"])
+        yield from (pages.where(f"instalment = {number}") for number in instalments)
+    else:
+        yield from (with_pages(worklist.links(range(number, number + 1))) for number in instalments)
+
+
+def _reopened(links: DataFrame, pages: Pages, store: ProductStore) -> DataFrame:
+    """The links of an earlier plan that are still unstored, with their HTML. Other jobs may have run since."""
+    links, count = materialize_measured(store.without_stored(links), "count(*)")
+    found = with_html(links, pages)
+    if found.count() < count:
+        raise FileNotFoundError("pages have been moved or pruned since this run was planned; start a new run")
+    return found
+
+
 def _first_usable(details: DataFrame, count: int) -> DataFrame:
     """The first ``count`` detail records that can be stored, and all that cannot."""
     usable = in_storing_order(details.where("failure IS NULL")).where(f"seq <= {count}").drop("seq")

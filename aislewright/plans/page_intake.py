@@ -24,13 +24,14 @@ def load_page_files(
     quarantine_path: str,
     checkpoint_path: str,
     batch_bytes: int = BATCH_BYTES,
+    buckets: int | None = None,
 ) -> None:
     """Load the landed files that are new since the last call into the page archive, by kind and day.
 
     Rejected fetches and unreadable lines are quarantined with a reason. A line that is landed again adds nothing.
     """
     pages, rejects = _tables(spark, archive_path, quarantine_path)
-    pages.set_up()
+    pages.set_up(buckets)
     rejects.ensure_columns(_REJECT_TABLE)
     writer = each_batch(stream_page_files(spark, landing_path, batch_bytes), _load_lines, archive_path, quarantine_path)
     start(writer, checkpoint_path).awaitTermination()

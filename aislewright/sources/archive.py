@@ -59,7 +59,8 @@ class PageArchive:
 
     def pages(self, kind: str) -> LoadedPages:
         """The fetches of one kind, for the jobs that choose among them before they read any."""
-        states = self.fetches().where(f"page_kind = {quoted(kind)}").select("fetch_id", "url", "fetched_at", "state")
+        own = self.fetches().where(f"page_kind = {quoted(kind)}")
+        states = own.selectExpr("fetch_id", "url", "fetched_at", "state", "load AS shelf")
         return LoadedPages(states, partial(self._holding, kind))
 
     def read(self) -> DataFrame:

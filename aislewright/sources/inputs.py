@@ -34,8 +34,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def open_pages(spark: SparkSession, data_dir: str, kind: str) -> Pages:
     """The 'category' or 'product' pages, for a job that chooses among their fetches before it reads any."""
-    archive = _archive(spark, data_dir, kind)
-    return archive.pages(kind) if archive else read_input(spark, data_dir, f"{kind}_pages")
+    if archive := _archive(spark, data_dir, kind):
+        return archive.pages(kind)
+    return read_input(spark, data_dir, f"{kind}_pages").selectExpr("*", "_metadata.file_name AS shelf")
 
 
 def read_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,10 @@ def materialize_measured(frame: DataFrame, aggregate: str) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
-def materialize_sized(frame: DataFrame) -> tuple[DataFrame, Row]:
-    """``materialize`` a frame, and also return its number of ``rows`` and about their ``bytes`` in memory."""
-    row_bytes = f"octet_length(to_json(struct({', '.join(frame.columns)})))"
-    return materialize_measured(frame, f"struct(count(*) AS rows, nvl(sum({row_bytes}), 0) AS bytes)")
+def materialize_sized(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+    """``materialize`` a frame, and return its number of ``rows``, about their ``bytes``, and named ``aggregates``."""
+    size = f"nvl(sum(octet_length(to_json(struct({', '.join(frame.columns)})))), 0) AS bytes"
+    return materialize_measured(frame, f"struct({', '.join(['count(*) AS rows', size, *aggregates])})")
 
 
 @cache

@@ -98,7 +98,7 @@ class Snapshots:
                 FROM @records records JOIN layout USING (run_id))
             """,
             headers=headers,
-            records=records,
+            records=records.where(f"run_id IN ({', '.join(map(str, sizes))})"),
         )
         # A lone null would be an empty line, which is no record.
         cells = [f"cells[{n}] AS cell{n}" for n in range(width)] if width > 1 else ["nvl(get(cells, 0), '') AS cell"]

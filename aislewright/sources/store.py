@@ -18,6 +18,12 @@ class ProductStore(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, key=["url"])
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the store's content, ready for lookups, and return them as read back."""
+        super().replace(rows)
+        self.compact()
+        return self.read()
+
     def load(self, products: DataFrame) -> int:
         """Take over the rows of another product table, with their ids, where their url is not stored yet."""
         return self.insert_new(first_per_key(products, ["url"], ["id"]))

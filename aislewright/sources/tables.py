@@ -89,7 +89,7 @@ class Table:
             self._log.commit(manifest, columns=present + absent)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return them as read back."""
+        """Make ``rows`` the table's content and return them as read back. Only a later write adds buckets."""
         manifest = {**self._manifest(), "columns": _columns(rows.schema), "upserts": {}}
         manifest["inserts"] = self._write(manifest, rows)
         self._log.commit(manifest)
@@ -113,7 +113,7 @@ class Table:
         """Rewrite each bucket that has upserts or several folders as one folder. Old files are left in place."""
         manifest = self._manifest()
         scattered = {bucket for bucket, own in _by_bucket(manifest["inserts"]).items() if len(own) > 1}
-        self._fold(manifest, scattered | _by_bucket(manifest["upserts"]).keys(), manifest["buckets"])
+        self._fold(manifest, scattered | _by_bucket(manifest["upserts"]).keys())
 
     def _manifest(self) -> Manifest:
         return {**self._blank, **self._log.latest()}
@@ -202,21 +202,18 @@ class Table:
         return _without(folders, small) | self._write(manifest, rows)
 
     def _fold_due(self, manifest: Manifest) -> None:
-        """Fold the buckets that have enough upserts, or all of them into more if the table has outgrown them."""
-        n_rows = sum(_all_folders(manifest).values())
-        wanted = FIRST_BUCKETS << isqrt(n_rows // BUCKETED_ROWS).bit_length() >> 1
-        if n_rows >= BUCKETED_ROWS and wanted > manifest["buckets"] and not manifest["partition_by"]:
-            return self._fold(manifest, range(manifest["buckets"]), wanted)
         inserts = _by_bucket(manifest["inserts"])
         due = {
             bucket
             for bucket, own in _by_bucket(manifest["upserts"]).items()
             if len(own) >= FOLD_FOLDERS and sum(own.values()) > FOLD_SHARE * sum(inserts[bucket].values())
         }
-        return self._fold(manifest, due, manifest["buckets"])
+        self._fold(manifest, due)
 
-    def _fold(self, manifest: Manifest, chosen: Collection[int], buckets: int) -> None:
-        """Rewrite the rows of the ``chosen`` buckets. All others keep their files."""
+    def _fold(self, manifest: Manifest, chosen: Collection[int]) -> None:
+        """Rewrite the ``chosen`` buckets. All others keep their files, unless the table has outgrown their number."""
+        if (buckets := _buckets_for(manifest)) > manifest["buckets"]:
+            chosen = range(manifest["buckets"])
         if chosen:
             old = {section: _in_buckets(manifest[section], chosen) for section in ("inserts", "upserts")}
             new = self._write({**manifest, "buckets": buckets}, self._rows({**manifest, **old}))
@@ -241,6 +238,13 @@ def _hash(key: Sequence[str], buckets: int) -> str:
     return f"(BIGINT({bucket_of(key, buckets)}) << 44) + (xxhash64({listed(key)}) >>> 20)"
 
 
+def _buckets_for(manifest: Manifest) -> int:
+    doublings = isqrt(sum(_all_folders(manifest).values()) // BUCKETED_ROWS).bit_length() - 1
+    if doublings < 0 or manifest["partition_by"] or not manifest["key"]:
+        return manifest["buckets"]
+    return max(FIRST_BUCKETS << doublings, manifest["buckets"])
+
+
 def _all_folders(manifest: Manifest) -> Folders:
     return manifest["inserts"] | manifest["upserts"]
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.frames import add, grouped, union
+from aislewright.operators.fetches import STORAGE_ORDER
 from aislewright.operators.keyed import lookup, with_earlier
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.tables import Table
@@ -25,18 +26,25 @@ class Worklist:
         """Whether an earlier attempt has saved its plan."""
         return self._progress.latest()["version"] > 0
 
+    @property
+    def follows_listings(self) -> bool:
+        """Whether instalments are consecutive listings, whose pages may lie anywhere."""
+        return self._progress.latest()["follows_listings"]
+
     def plan(self, listings: DataFrame, links: DataFrame, instalments: int | None = None) -> None:
         """Save the reached ``listings`` and the ``links``, one per url.
 
-        An instalment is some consecutive listings. By default their number follows from those of links and of cores.
+        The links are cut into so many ``instalments`` of consecutive listings. By default they are cut into as many as
+        their number and that of the cores call for, in the order in which their pages are stored.
         """
         self._listings.replace(listings)
         links = self._links.replace(add(links, instalment="0")).drop("instalment")
         total, cores = max(self._links.rows_written, 1), links.sparkSession.sparkContext.defaultParallelism
-        instalments = instalments or min(-(-total // (LINKS_PER_CORE * cores)), MAX_INSTALMENTS)
-        if instalments > 1:
-            self._links.replace(_in_instalments(links, total, instalments))
-        self._progress.commit(self._progress.latest(), instalments=instalments, done=0)
+        count = instalments or min(-(-total // (LINKS_PER_CORE * cores)), MAX_INSTALMENTS)
+        if count > 1:
+            ordered = _by_listing(links) if instalments else _by_storage(links)
+            self._links.replace(add(ordered, instalment=f"INT(before * {count} DIV {total})").drop("before"))
+        self._progress.commit(self._progress.latest(), instalments=count, done=0, follows_listings=bool(instalments))
 
     def open_instalments(self) -> range:
         """The numbers of the instalments that are not done yet."""
@@ -67,7 +75,10 @@ class Worklist:
         self._progress.commit(self._progress.latest(), done=instalment + 1)
 
 
-def _in_instalments(links: DataFrame, total: int, instalments: int) -> DataFrame:
+def _by_listing(links: DataFrame) -> DataFrame:
     listings = with_earlier(grouped(links, LISTING, n="count(*)"), [], LISTING, sums={"before": "n"})
-    numbers = listings.selectExpr(*LISTING, f"INT(before * {instalments} DIV {total}) AS instalment")
-    return lookup(links, numbers, LISTING, spread_by="url", how="inner")
+    return lookup(links, listings.drop("n"), LISTING, spread_by="url", how="inner")
+
+
+def _by_storage(links: DataFrame) -> DataFrame:
+    return with_earlier(links, [], [*STORAGE_ORDER, "url"], sums={"before": "1"})

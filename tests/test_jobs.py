@@ -22,7 +22,7 @@ from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 from aislewright.sources.worklist import Worklist
-from tests.helpers import at, frame, tuples_of, write_inputs
+from tests.helpers import at, executed, frame, tuples_of, write_inputs
 
 BASE = "https://shop.example"
 REJECTED = '<script type="application/ld+json">{"@type": "Product", "description": null}</script>'
@@ -101,7 +101,7 @@ def test_a_run_stores_quarantines_and_exports_and_a_second_adds_nothing(spark, s
 def test_a_crashed_run_resumes_without_extracting_stored_products(spark, tmp_path, paths, monkeypatch):
     shop_dir = write_shop(tmp_path, [["bad1", "sand"], ["board", "unfetched"], ["empty", "refused", "sand"]], PAGES)
     *locations, worklist = paths("store", "snapshots", "quarantine", "worklist")
-    store, insert = Table(spark, locations[0]), ProductStore.insert_products
+    store, insert = Table(spark, locations[0]), ProductStore.append_products
 
     def insert_then_crash(self, rows):
         if insert(self, rows):
@@ -109,7 +109,7 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, tmp_pat
         return 0
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(ProductStore, "insert_products", insert_then_crash)
+        patch.setattr(ProductStore, "append_products", insert_then_crash)
         catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist, instalments=3)
     stored_early = set(by_code(store.read()))
     assert stored_early == {("sand",)} and not Snapshots(spark, locations[1]).folders()
@@ -150,6 +150,14 @@ def test_a_stop_leaves_a_storable_product_over(spark, tmp_path, paths):
     assert (by_code(run(stop_after=1)), by_code(run())) == ([("a",)], [("c",)])
 
 
+def test_a_run_whose_pages_have_gone_is_not_resumed_without_them(spark, tmp_path, paths):
+    *locations, worklist = paths("store", "snapshots", "quarantine", "worklist")
+    listings = frame(spark, "dept_id BIGINT, category_url STRING", [(1, "c")])
+    Worklist(spark, worklist).plan(listings, listings.selectExpr("*", "'u' AS url", "7L AS fetch_id"))
+    with pytest.raises(FileNotFoundError, match="start a new run"):
+        catalogue_run.run_catalogue(spark, write_shop(tmp_path, [], {}), *locations, worklist_path=worklist)
+
+
 def test_a_budgeted_run_publishes_as_it_goes_and_resumes_within_its_budget(spark, tmp_path, paths):
     failing = [f"bad{number}" for number in range(100)]
     listings = [["unfetched", *failing], *([f"{letter}{number}" for number in range(25)] for letter in "abcd")]
@@ -178,6 +186,26 @@ def test_a_large_run_publishes_as_it_goes_by_default_and_never_reads_the_store(s
     assert sizes == [{1: n * 20 * cores} for n in (1, 2, 3)]
 
 
+def test_default_instalments_each_read_only_their_own_files_of_pages(spark, tmp_path, paths, monkeypatch):
+    cores, shop_dir = spark.sparkContext.defaultParallelism, tmp_path / "shop"
+    codes = [str(number) for number in range(3 * cores)]
+    write_shop(tmp_path, [codes], dict.fromkeys(codes, "fine"))
+    for name in ("departments", "category_pages", "product_pages"):
+        table = read_input(spark, tmp_path, name)
+        table.repartition(3).write.parquet(f"{shop_dir}/{name}.parquet")
+    scanned, extract = [], catalogue_run.extract_listed
+
+    def note_and_extract(pages, shop):
+        scans = (scan for scan in executed(pages, "Scan parquet") if "html" in scan.output().toString())
+        scanned.extend(scan.metrics().apply("numFiles").value() for scan in scans)
+        return extract(pages, shop)
+
+    monkeypatch.setattr(catalogue_run, "extract_listed", note_and_extract)
+    monkeypatch.setattr("aislewright.sources.worklist.LINKS_PER_CORE", 1)
+    stored = catalogue_run.run_catalogue(spark, str(shop_dir), *paths("store", "snapshots", "quarantine"))
+    assert scanned == [1, 1, 1] and stored.count() == len(codes)
+
+
 @pytest.mark.parametrize("no_limit", [0, None])
 def test_a_run_without_a_limit_numbers_all_its_products(spark, shop_dir, no_limit):
     assert by_code(runs.capped_catalogue_run(spark, shop_dir, no_limit), "seq") == [
