@@ -31,6 +31,8 @@ _BLOCKS = pa.list_(pa.struct({name: pa.string() if name == "text" else pa.int32(
 _IS_FURNITURE = f"""block.hint > {NO_HINT} AND (block.hint = {FURNITURE} OR NOT nvl(
     get(labels, n + INT(block.heading > 1)) IN ('g', 'n') AND get(cut, n + INT(block.heading > 1)).hint < {FURNITURE},
     false))"""
+# On a page without a good block, the nearly good paragraphs are the best there is.
+_BEST_AS_GOOD = "zip_with(first, found, (label, block) -> IF(label = 'n' AND block.heading = 0, 'g', label))"
 
 
 class BlockRules(NamedTuple):
@@ -66,7 +68,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
     cut = add_once(cut, labels=f"zip_with(cut, densities, (block, density) -> {_own_label(rules)})")
     cut = add_once(cut, is_furniture=f"transform(cut, (block, n) -> {_IS_FURNITURE})")
     others = "filter({}, (each, n) -> NOT is_furniture[n])"
-    found = add_once(cut, found=others.format("cut"), own=others.format("labels"))
+    found = add_once(cut, found=others.format("cut"), first=others.format("labels"))
+    found = add_once(found, own=f"IF(array_contains(first, 'g'), first, {_BEST_AS_GOOD})")
     good_boxes = "array_remove(array_distinct(filter(found.box, (box, n) -> own[n] = 'g')), 0)"
     found = add_once(found, zone=_content_zone(), good_boxes=good_boxes)
     found = add_once(found, final=_by_neighbours(_labels_in_zone()))

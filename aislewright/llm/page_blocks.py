@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter, defaultdict
-from functools import lru_cache
 from html import unescape
 from itertools import pairwise
 from typing import NamedTuple
@@ -84,6 +83,7 @@ class _Sign(NamedTuple):
     name: str
     hint: int
     may_wrap: bool = False
+    is_sure: bool = False
 
 
 class _Marks(NamedTuple):
@@ -110,13 +110,16 @@ class _Element(NamedTuple):
 _Regions = dict[tuple[int, frozenset[_Sign]], int]
 _Cut = tuple[str, int, _Element]
 
+# The pages of a site repeat few start tags. Unlike an ``lru_cache``, a dict can travel to the tasks.
+_known_marks: dict[tuple[str, str, bool], _Marks] = {}
+
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks of all visible text, in page order.
 
     A block ends at any tag that is not inline. Character references are decoded and white space is collapsed. The box
     is a number for the layout element around the block, and 0 for the page itself. The signs around the page's article
-    give no hint, and neither does one on a mere part of a block.
+    give no hint, and neither does one on a mere part of a block; but an advert or the like within a line is cut out.
     """
     cuts, regions = _cut(html)
     void, hints = _wrapping_signs(cuts, regions), [NO_HINT]
@@ -127,7 +130,7 @@ def page_blocks(html: str) -> list[Block]:
 
 def _cut(html: str) -> tuple[list[_Cut], _Regions]:
     stack, n_open, cuts, regions = [_Element("")], Counter(), [], {}
-    pieces, link_chars, place, done, has_prose = [], 0, None, 0, False
+    pieces, link_chars, place, done, with_prose = [], 0, None, 0, set()
     for markup in _MARKUP.finditer(html + "<p>"):
         if text := unescape(html[done : markup.start()]):
             if text.isspace():
@@ -143,10 +146,11 @@ def _cut(html: str) -> tuple[list[_Cut], _Regions]:
             pieces.append(" ")
         elif tag not in _INLINE and place:
             text = " ".join("".join(pieces).split())
-            if place.heading and has_prose and _COMMENTS_HEADING.fullmatch(text):
+            if place.heading and with_prose & {0, place.region} and _COMMENTS_HEADING.fullmatch(text):
                 place = place._replace(region=_open_comments(stack, regions))
             cuts.append((text, link_chars, place))
-            has_prose = has_prose or (not place.region and _is_sentence(cuts[-1]))
+            if _is_sentence(cuts[-1]):
+                with_prose.add(place.region)
             pieces, link_chars, place = [], 0, None
         if markup["closing"]:
             _close(stack, n_open, tag)
@@ -177,7 +181,7 @@ def _wrapping_signs(cuts: list[_Cut], regions: _Regions) -> set[_Sign]:
     """The signs around the region that holds the page's article, if that is not the one without any.
 
     A region does if it has an article with the title and the rest has no article. So does one that has over twice the
-    prose of the rest and is marked no worse, provided that sites name their wrappers after such signs.
+    prose of the rest and is marked no worse, or more and is marked better, if sites name wrappers after such signs.
     """
     prose, zones, title_boxes, titled = Counter(), defaultdict(int), {}, set()
     for cut in cuts:
@@ -196,9 +200,11 @@ def _wrapping_signs(cuts: list[_Cut], regions: _Regions) -> set[_Sign]:
     def standing(region: int) -> tuple[int, bool]:
         return zones[region], zones[region] == UNMARKED and region in titled
 
-    articles = [region for region in titled if zones[region] == ARTICLE > zones[0]]
-    wordy = [region for region in prose if may_wrap[region] and prose[region] > 2 * prose[0]]
-    holders = articles or [region for region in wordy if standing(region) >= standing(0)]
+    def outweighs_the_rest(region: int) -> bool:
+        factor = 1 if standing(region) > standing(0) else 2
+        return may_wrap[region] and standing(region) >= standing(0) and prose[region] > factor * prose[0]
+
+    holders = [region for region in titled if zones[region] == ARTICLE > zones[0]] or filter(outweighs_the_rest, prose)
     region, found = max(holders, key=prose.get, default=0), set()
     while region:
         region, signs = chains[region]
@@ -233,9 +239,15 @@ def _open(stack: list[_Element], n_open: Counter, regions: _Regions, tag: str, m
     n_open[tag] += 1
 
 
-# The pages of a site repeat few start tags.
-@lru_cache(maxsize=256)
 def _marks(tag: str, attributes: str, in_code: bool) -> _Marks:
+    if (marks := _known_marks.get(key := (tag, attributes, in_code))) is None:
+        if len(_known_marks) >= 256:
+            _known_marks.clear()
+        marks = _known_marks[key] = _read_marks(*key)
+    return marks
+
+
+def _read_marks(tag: str, attributes: str, in_code: bool) -> _Marks:
     if tag in ("html", "body"):
         return _Marks()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -254,6 +266,8 @@ def _marks(tag: str, attributes: str, in_code: bool) -> _Marks:
     elif is_main or any(_MAIN_NAME.fullmatch(name.lower()) for name in names):
         zone = MAIN
     signs = {sign for name in names if (sign := _sign(name))}
+    if tag == "span" and any(sign.is_sure for sign in signs):
+        return _Marks(is_hidden=True)
     if tag in _FURNITURE_TAGS:
         signs.add(_Sign(f"<{tag}>", FURNITURE, may_wrap=tag in ("form", "header")))
     return _Marks(zone, frozenset(signs), is_main=is_main, is_link=tag == "a" and "href" in values)
@@ -265,5 +279,8 @@ def _sign(name: str) -> _Sign | None:
     telling = _FURNITURE_WORDS.intersection([*words, *map("".join, pairwise(words))])
     if not telling or _DESCRIBING_NAME.search("-".join(words)):
         return None
-    is_plain = telling & _SURE_WORDS or all(word in telling or word in _PLAIN_WORDS for word in words)
-    return _Sign(name, FURNITURE if is_plain else WEAK_HINT, may_wrap=telling <= _LAYOUT_WORDS or not is_plain)
+    if telling & _SURE_WORDS:
+        return _Sign(name, FURNITURE, is_sure=True)
+    if all(word in telling or word in _PLAIN_WORDS for word in words):
+        return _Sign(name, FURNITURE, may_wrap=telling <= _LAYOUT_WORDS)
+    return _Sign(name, WEAK_HINT, may_wrap=True)
