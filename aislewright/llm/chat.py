@@ -169,7 +169,8 @@ def unescaped(text: str) -> str:
 def _render(batches: Iterable[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
     for lot in lots(batches, together=[*_CONVERSATION, "part"]):
         parts = []
-        for (has_id, conv_id, part), (*rows,) in groupby(lot.to_pylist(), itemgetter(*_CONVERSATION, "part")):
+        for (has_id, conv_id, part), group in groupby(lot.to_pylist(), itemgetter(*_CONVERSATION, "part")):
+            rows = list(group)
             page, before, length = Page(), rows[0]["before"], rows[0]["length"] or len(rows)
             if before == 0:
                 template.opening(page, None)

@@ -189,7 +189,7 @@ def _fragments(docs: DataFrame, min_bytes: int, fragments_per_task: int) -> _Fra
         mixed = written(grouped(distinct, ["core"], n="count(*)").where("n > 1"))
         if (crowded := mixed.where(f"n > {fragments_per_task}")).isEmpty():
             copies, distinct, mixed = map(union, zip(*settled, (copies, distinct, mixed), strict=True))
-            return _Fragments(copies, distinct, _by_core(screened(copies, mixed, "core", mixed.count())), echoes[0])
+            return _Fragments(copies, distinct, _by_core(screened(copies, mixed, "core", mixed.count())), union(echoes))
         crowded = written(crowded.select("core"))
         others = (lookup(rows, crowded, ["core"], "version", "left_anti") for rows in (copies, distinct))
         settled.append((*others, mixed))
