@@ -1,7 +1,6 @@
 """The main job: walk all departments, extract every product that is not stored yet, store it and write a snapshot."""
 
 import logging
-from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +10,20 @@ from aislewright.operators import crawl
 from aislewright.operators.budget import in_storing_order
 from aislewright.operators.catalogue import as_store_rows
 from aislewright.operators.details import DETAIL_COLUMNS
-from aislewright.operators.fetches import Pages, with_current_fetch, with_html
+from aislewright.operators.fetches import Pages, with_current_fetch
 from aislewright.operators.keyed import with_earlier
 from aislewright.operators.saves import SNAPSHOT_THRESHOLD, due_points
 from aislewright.operators.snapshots import read_back
 from aislewright.operators.waves import OrderedWalk
 from aislewright.plans.budgeted_walk import walk_within_budget
-from aislewright.plans.enrichment import extract_listed, store_details
+from aislewright.plans.enrichment import store_details
+from aislewright.plans.instalments import records_in_turn
 from aislewright.plans.snapshot_export import export_products
 from aislewright.session import prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.archive import PageArchive
 from aislewright.sources.inputs import has_input, open_pages, read_input
-from aislewright.sources.scratch import materialize, materialize_measured, scratch_path
+from aislewright.sources.scratch import materialize, scratch_path
 from aislewright.sources.snapshots import Snapshots
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.worklist import LISTING, Worklist
@@ -67,37 +67,23 @@ def run_catalogue(
     source = PageArchive(spark, archive_path).pages if archive_path else partial(open_pages, spark, input_dir)
     product_pages = source("product")
     worklist = Worklist(spark, worklist_path or scratch_path(spark, "worklist"))
-    is_resumed = worklist.is_planned
-    if not is_resumed and has_input(spark, input_dir, "products"):
-        store.load(read_input(spark, input_dir, "products"))
-    # While no other job writes to the store, links that it lacked need no second probe.
-    own_version = store.version
-    if not is_resumed:
-        departments = read_input(spark, input_dir, "departments")
+    probed_version = None
+    if not worklist.is_planned:
+        if has_input(spark, input_dir, "products"):
+            store.load(read_input(spark, input_dir, "products"))
+        departments, probed_version = read_input(spark, input_dir, "departments"), store.version
         worklist.plan(*_walk(departments, source("category"), product_pages, store, max_products, shop), instalments)
 
-    remaining = worklist.open_instalments()
-    # The first of them may have been extracted, and even stored, before the run stopped.
-    unread = remaining[1:] if worklist.details(remaining.start).version else remaining
-    with_pages = partial(_reopened, store=store) if is_resumed else with_html
-    pages = _pages_in_turn(worklist, unread, partial(with_pages, pages=product_pages))
-    stored, n_stored = [], 0
-    for instalment in remaining:
-        _publish_due(worklist, Snapshots(spark, snapshot_path), run_id, instalment)
-        if instalment in unread:
-            worklist.details(instalment).replace(extract_listed(next(pages), shop))
-        details, is_undisturbed = worklist.details(instalment).read(), store.version == own_version
-        if not (is_undisturbed and instalment in unread):
-            details = materialize(store.without_stored(details))
+    snapshots, stored, n_stored = Snapshots(spark, snapshot_path), [], 0
+    _publish(worklist, snapshots, run_id)
+    for instalment, details in records_in_turn(worklist, product_pages, store, probed_version, shop):
         stored.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
         n_stored += store_details(stored[-1], store, quarantine_path)
-        own_version = store.version if is_undisturbed else None
         log.info("%d products stored after instalment %d", n_stored, instalment + 1)
         if n_stored == stop_after:
             break
         worklist.mark_done(instalment)
-    else:
-        export_products(as_store_rows(worklist.products(range(remaining.stop))), snapshot_path, run_id)
+        _publish(worklist, snapshots, run_id)
     details = union(stored or [worklist.details(0).read().limit(0)])
     return details.where("failure IS NULL").selectExpr(*PRODUCT_COLUMNS, "place")
 
@@ -167,37 +153,18 @@ def _walk(
     return listings, with_current_fetch(store.without_stored(links), product_pages)
 
 
-def _pages_in_turn(
-    worklist: Worklist, instalments: range, with_pages: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """The links of each instalment with their HTML, which is read about once for them all.
-
-    An instalment in storage order reads just its own stretch. Pages in the order of listings are set aside first.
-    """
-    if worklist.follows_listings and len(instalments) > 1:
-        pages = materialize(with_pages(worklist.links(instalments)), partition_by=["instalment"])
-        yield from (pages.where(f"instalment = {number}") for number in instalments)
-    else:
-        yield from (with_pages(worklist.links(range(number, number + 1))) for number in instalments)
-
-
-def _reopened(links: DataFrame, pages: Pages, store: ProductStore) -> DataFrame:
-    """The links of an earlier plan that are still unstored, with their HTML. Other jobs may have run since."""
-    links, count = materialize_measured(store.without_stored(links), "count(*)")
-    found = with_html(links, pages)
-    if found.count() < count:
-        raise FileNotFoundError("pages have been moved or pruned since this run was planned; start a new run")
-    return found
-
-
 def _first_usable(details: DataFrame, count: int) -> DataFrame:
     """The first ``count`` detail records that can be stored, and all that cannot."""
     usable = in_storing_order(details.where("failure IS NULL")).where(f"seq <= {count}").drop("seq")
     return usable.unionByName(details.where("failure IS NOT NULL"))
 
 
-def _publish_due(worklist: Worklist, snapshots: Snapshots, run_id: int, done: int) -> None:
-    """Extend the snapshot by the instalments before ``done`` that it lacks, if they hold enough products."""
-    if done and (published := snapshots.marks().get(run_id, 0)) < done:
+def _publish(worklist: Worklist, snapshots: Snapshots, run_id: int) -> None:
+    """Extend the snapshot by the finished instalments that it lacks, if they hold enough; at last write it whole."""
+    remaining = worklist.open_instalments()
+    done, published = remaining.start, snapshots.marks().get(run_id, 0)
+    if not remaining:
+        export_products(as_store_rows(worklist.products(range(done))), snapshots.path, run_id)
+    elif published < done:
         products = as_store_rows(worklist.products(range(published, done)))
         export_products(products, snapshots.path, run_id, SNAPSHOT_THRESHOLD, extend=published > 0, mark=done)
