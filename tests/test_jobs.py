@@ -10,7 +10,7 @@ import pytest
 
 from aislewright.cli import main
 from aislewright.operators.saves import save_records
-from aislewright.plans import catalogue_run, discovery, enrichment, page_intake, store_loads
+from aislewright.plans import catalogue_run, discovery, enrichment, instalments, page_intake, store_loads
 from aislewright.plans.snapshot_export import export_records
 from aislewright.queries import product_pages, runs
 from aislewright.shop import Shop
@@ -114,13 +114,13 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, tmp_pat
     stored_early = set(by_code(store.read()))
     assert stored_early == {("sand",)} and not Snapshots(spark, locations[1]).folders()
 
-    extracted, extract = [], catalogue_run.extract_listed
+    extracted, extract = [], instalments.extract_listed
 
     def note_and_extract(pages, shop):
         extracted.extend(by_code(pages))
         return extract(pages, shop)
 
-    monkeypatch.setattr(catalogue_run, "extract_listed", note_and_extract)
+    monkeypatch.setattr(instalments, "extract_listed", note_and_extract)
     catalogue_run.run_catalogue(spark, shop_dir, *locations, worklist_path=worklist)
     assert extracted and stored_early.isdisjoint(extracted)
     assert by_code(store.read()) == [("board",), ("refused",), ("sand",)]
@@ -193,14 +193,14 @@ def test_default_instalments_each_read_only_their_own_files_of_pages(spark, tmp_
     for name in ("departments", "category_pages", "product_pages"):
         table = read_input(spark, tmp_path, name)
         table.repartition(3).write.parquet(f"{shop_dir}/{name}.parquet")
-    scanned, extract = [], catalogue_run.extract_listed
+    scanned, extract = [], instalments.extract_listed
 
     def note_and_extract(pages, shop):
         scans = (scan for scan in executed(pages, "Scan parquet") if "html" in scan.output().toString())
         scanned.extend(scan.metrics().apply("numFiles").value() for scan in scans)
         return extract(pages, shop)
 
-    monkeypatch.setattr(catalogue_run, "extract_listed", note_and_extract)
+    monkeypatch.setattr(instalments, "extract_listed", note_and_extract)
     monkeypatch.setattr("aislewright.sources.worklist.LINKS_PER_CORE", 1)
     stored = catalogue_run.run_catalogue(spark, str(shop_dir), *paths("store", "snapshots", "quarantine"))
     assert scanned == [1, 1, 1] and stored.count() == len(codes)
