@@ -11,7 +11,7 @@ from aislewright.llm.language import identify_languages, learn_languages
 from aislewright.llm.line_dedup import line_report
 from aislewright.llm.main_text import extract_main_text
 from aislewright.llm.packing import pack_documents
-from aislewright.llm.repeats import remove_repeats, repeat_index, repeat_sizes
+from aislewright.llm.repeats import remove_repeats, repeat_sizes
 from aislewright.llm.search import ranked_search, write_index
 from aislewright.llm.secret_scan import BASE_KINDS, is_base, secret_spans
 from aislewright.llm.sharding import assign_shards, shard_names, write_shards
@@ -84,7 +84,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group of a repeat of 100 bytes or more, with its length, its number of occurrences and one of them."""
-    return repeat_sizes(repeat_index(read_table(spark, data_dir)))
+    return repeat_sizes(read_table(spark, data_dir))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ _FRAGMENT = ["core", "digest"]
 _FIRST_PLACE = "min(struct(id, version, start))"
 _COPIES = "doc_id BIGINT, id BIGINT, version BIGINT, start BIGINT, length BIGINT, lead INT, content BINARY"
 _SPANS = "id BIGINT, version BIGINT, start BIGINT, length BIGINT"
+_SIZES = "digest BIGINT, length BIGINT, copies BIGINT, id BIGINT, start BIGINT"
 _NODES = "core BIGINT, digest BIGINT, first BIGINT, last BIGINT, offset BIGINT, length BIGINT"
 _REMOVALS = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
@@ -98,32 +99,19 @@ def repeat_index(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int
     )
 
 
-def repeat_sizes(index: RepeatIndex) -> DataFrame:
-    """One row per repeat of the index: repeat_id, length, n_occurrences, and the doc_id and start of one of them.
+def repeat_sizes(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
+    """One row per repeat of the ``repeat_index``: repeat_id, length, n_occurrences, and the doc_id and start of one.
 
-    An interval's occurrences are the difference of two running totals, so none is spelt out.
+    An interval's occurrences are the difference of two running totals, so none is spelt out. Odd rows are treated as
+    there, but a repeated row counts each time, and an empty table gives no rows.
     """
-    intervals, suffixes, places = index
-    copies = grouped(places, [*_FRAGMENT, "length"], copies="count(*)", place="min(struct(id, version, start, doc_id))")
-    copies = written(copies.select(*_FRAGMENT, "length", "copies", "place.doc_id", "place.start"))
-    weighted = suffixes.join(copies.drop("length"), _FRAGMENT)
-    totals = add(weighted, total="sum(copies) OVER (PARTITION BY core ORDER BY rank)")
-    return sql(
-        """
-        SELECT repeat AS repeat_id, length, high.total - low.total + low.copies AS n_occurrences, low.doc_id,
-            low.start + low.offset AS start
-        FROM @intervals own
-        JOIN @totals low ON low.core = own.core AND low.rank = first
-        JOIN @totals high ON high.core = own.core AND high.rank = last
-        UNION ALL
-        SELECT digest, length, copies, doc_id, start
-        FROM @copies LEFT ANTI JOIN (SELECT core, repeat AS digest FROM @intervals) USING (core, digest)
-        WHERE copies > 1
-        """,
-        intervals=intervals,
-        totals=written(totals),
-        copies=copies,
-    )
+    found = _fragments(docs, min_bytes, fragments_per_task)
+    inside = found.by_core.mapInArrow(partial(_interval_sizes, min_bytes=min_bytes), _SIZES)
+    whole = found.distinct.where("copies > 1").select(inside.columns)
+    # A whole fragment that is part of others too comes both ways, and as an interval it has all its occurrences.
+    sizes = grouped(inside.union(whole), ["digest", "length"], most="max(struct(copies, id, start))")
+    doc_id = f"nullif(most.id, {2**63 - 1}L) AS doc_id"
+    return sizes.selectExpr("digest AS repeat_id", "length", "most.copies AS n_occurrences", doc_id, "most.start")
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
@@ -239,8 +227,8 @@ def _with_repeated_anchor(lot: pa.RecordBatch, ranks: np.ndarray, min_bytes: int
 
 
 def _by_core(copies: DataFrame) -> DataFrame:
-    distinct = grouped(copies, _FRAGMENT, first=_FIRST_PLACE, content="first(content)")
-    return distinct.select(*_FRAGMENT, "first.*", "content").repartition("core").sortWithinPartitions("core")
+    distinct = grouped(copies, _FRAGMENT, first=_FIRST_PLACE, copies="count(*)", content="first(content)")
+    return distinct.select(*_FRAGMENT, "first.*", "copies", "content").repartition("core").sortWithinPartitions("core")
 
 
 def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[tuple[pa.RecordBatch, Repeats]]:
@@ -261,13 +249,33 @@ def _copied_spans(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
         yield pa.record_batch({name: lot[name] for name in KEY} | spans).filter(ends > 0)
 
 
+def _digests(lot: pa.RecordBatch, repeats: Repeats) -> np.ndarray:
+    """The hash of each repeat. With this seed it equals Spark's ``xxhash64``, which names the fragments."""
+    contents = lot["content"].take(repeats.texts[repeats.firsts]).to_pylist()
+    places = zip(contents, repeats.offsets[repeats.firsts], repeats.lengths, strict=True)
+    digests = [xxhash.xxh64_intdigest(content[start : start + length], 42) for content, start, length in places]
+    return np.array(digests, np.uint64).view(np.int64)
+
+
+def _interval_sizes(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    for lot, repeats in _scan(batches, min_bytes):
+        totals, holders = offsets_of(lot["copies"].to_numpy()[repeats.texts]), lot.take(repeats.texts[repeats.firsts])
+        yield pa.record_batch(
+            {
+                "digest": _digests(lot, repeats),
+                "length": repeats.lengths,
+                "copies": totals[repeats.lasts + 1] - totals[repeats.firsts],
+                "id": holders["id"],
+                "start": holders["start"].to_numpy() + repeats.offsets[repeats.firsts],
+            }
+        )
+
+
 def _tree_nodes(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The intervals, each with the digest of its repeat, and the suffixes, each with that of its fragment."""
-    for lot, (firsts, lasts, lengths, rows, offsets, _) in _scan(batches, min_bytes):
-        places = zip(lot["content"].take(rows[firsts]).to_pylist(), offsets[firsts], lengths, strict=True)
-        # With this seed the hash equals Spark's ``xxhash64``.
-        names = [xxhash.xxh64_intdigest(content[start : start + length], 42) for content, start, length in places]
-        names, ranks = np.array(names, np.uint64).view(np.int64), np.arange(len(rows))
+    for lot, repeats in _scan(batches, min_bytes):
+        firsts, lasts, lengths, rows, offsets, _ = repeats
+        names, ranks = _digests(lot, repeats), np.arange(len(rows))
         nodes = np.concatenate([firsts, ranks])
         yield pa.record_batch(
             {

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from aislewright.llm import queries, repeats, suffix_arrays
 from aislewright.llm.batches import offsets_of
-from aislewright.llm.repeats import remove_repeats, repeat_groups, repeat_index, repeat_sizes
+from aislewright.llm.repeats import remove_repeats, repeat_groups, repeat_sizes
 from aislewright.llm.suffix_arrays import fragments, maximal_repeats
 from tests.helpers import tuples_of
 from tests.llm.brute_force import without_repeats
@@ -123,7 +123,7 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark):
 def test_group_sizes_equal_a_search_for_each_repeat(spark):
     rng, passage = random.Random(0), clean_prose(1, 80)
     texts = [edited(rng, passage, number % 4) for number in range(60)]
-    sizes = tuples_of(repeat_sizes(repeat_index(documents(spark, enumerate(texts)))))
+    sizes = tuples_of(repeat_sizes(documents(spark, enumerate(texts))))
     assert len({n_occurrences for _, _, n_occurrences, _, _ in sizes}) > 10
     for _, length, n_occurrences, doc_id, start in sizes:
         assert n_occurrences == sum(text.count(texts[doc_id][start : start + length]) for text in texts)
@@ -132,6 +132,7 @@ def test_group_sizes_equal_a_search_for_each_repeat(spark):
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert repeat_groups(documents(spark, [])).isEmpty()
+    assert repeat_sizes(documents(spark, [])).isEmpty()
 
 
 def test_the_query_equals_brute_force_on_the_samples(spark, samples):
