@@ -67,16 +67,16 @@ def run_catalogue(
     source = PageArchive(spark, archive_path).pages if archive_path else partial(open_pages, spark, input_dir)
     product_pages = source("product")
     worklist = Worklist(spark, worklist_path or scratch_path(spark, "worklist"))
-    probed_version = None
+    foreign_writes = None
     if not worklist.is_planned:
         if has_input(spark, input_dir, "products"):
             store.load(read_input(spark, input_dir, "products"))
-        departments, probed_version = read_input(spark, input_dir, "departments"), store.version
+        departments, foreign_writes = read_input(spark, input_dir, "departments"), store.foreign_writes
         worklist.plan(*_walk(departments, source("category"), product_pages, store, max_products, shop), instalments)
 
     snapshots, stored, n_stored = Snapshots(spark, snapshot_path), [], 0
     _publish(worklist, snapshots, run_id)
-    for instalment, details in records_in_turn(worklist, product_pages, store, probed_version, shop):
+    for instalment, details in records_in_turn(worklist, product_pages, store, foreign_writes, shop):
         stored.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
         n_stored += store_details(stored[-1], store, quarantine_path)
         log.info("%d products stored after instalment %d", n_stored, instalment + 1)

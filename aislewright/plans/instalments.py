@@ -14,28 +14,25 @@ from aislewright.sources.worklist import Worklist
 
 
 def records_in_turn(
-    worklist: Worklist, product_pages: Pages, store: ProductStore, probed_version: int | None, shop: Shop
+    worklist: Worklist, product_pages: Pages, store: ProductStore, foreign_writes: int | None, shop: Shop
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield the number and the unstored detail records of each open instalment. Store them before taking the next.
 
-    The links were missing from the store in ``probed_version``, which is None for a resumed run. They are probed again
-    only once another job has written to it. Records are saved with the run first, so none is extracted twice.
+    The links were probed when the store had so many ``foreign_writes``, which is None for a resumed run. They are
+    probed again only if it has more. Records are saved with the run first, so none is extracted twice.
     """
     remaining = worklist.open_instalments()
     # The first of them may have been extracted, and even stored, before the run stopped.
     unread = remaining[1:] if worklist.details(remaining.start).version else remaining
     with_pages = partial(with_html, pages=product_pages)
-    if probed_version is None:
-        with_pages, probed_version = partial(_reopened, pages=product_pages, store=store), store.version
+    if foreign_writes is None:
+        with_pages, foreign_writes = partial(_reopened, pages=product_pages, store=store), store.foreign_writes
     pages = _pages_in_turn(worklist, unread, with_pages)
     for instalment in remaining:
         saved = worklist.details(instalment)
         details = saved.replace(extract_listed(next(pages), shop)) if instalment in unread else saved.read()
-        is_undisturbed = store.version == probed_version
-        is_probed = is_undisturbed and instalment in unread
+        is_probed = instalment in unread and store.foreign_writes == foreign_writes
         yield instalment, details if is_probed else materialize(store.without_stored(details))
-        if is_undisturbed:
-            probed_version = store.version
 
 
 def _pages_in_turn(

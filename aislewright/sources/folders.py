@@ -74,6 +74,7 @@ class CommitLog:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.own_commits = 0
 
     def latest(self) -> dict[str, Any]:
         """The newest manifest; its ``version`` is 0 if nothing was committed yet."""
@@ -105,6 +106,7 @@ class CommitLog:
         draft = f"_commits/{uuid4()}.draft"
         self.folder.write(draft, json.dumps({**previous, **entries, "version": version}))
         self.folder.rename(draft, _manifest_name(version))
+        self.own_commits += 1
 
 
 def _manifest_name(version: int) -> str:

@@ -56,6 +56,11 @@ class Table:
         """How many writes have changed the table; 0 if it does not exist."""
         return self._manifest()["version"]
 
+    @property
+    def foreign_writes(self) -> int:
+        """How many of those were not made through this object."""
+        return self.version - self._log.own_commits
+
     @property
     def rows_written(self) -> int:
         """How many rows the table's files hold, those that upserts hide included."""
