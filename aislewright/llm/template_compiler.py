@@ -1,15 +1,19 @@
 """Compile a chat template: resolve its names, fold its constants, and turn what is left into Python closures.
 
-Nothing is passed to ``eval``, and all names, fields and filters are checked before any conversation is rendered. What
-the template itself says is written as it stands; whatever is computed from a turn is escaped.
+Nothing is passed to ``eval``. Names, filters, types and sizes are all checked here, so a template that compiles fails on
+no turn. What the template itself says is written as it stands; whatever is computed from a turn is escaped.
 """
 
 import operator
 from collections.abc import Callable, Mapping
+from itertools import product
 from typing import Any, NamedTuple
 
 from aislewright.llm.template_syntax import Node, TemplateError, parse
 
+# A name can stand for two copies of the one before it, so a few lines could otherwise fill any memory.
+MAX_EXPRESSION_NODES, MAX_CONSTANT_CHARS = 512, 2**20
+
 
 class Turn(NamedTuple):
     """All that a template can see of a conversation: one turn, its number from 0, and the number of turns."""
@@ -45,24 +49,37 @@ class Template(NamedTuple):
     closing: Render
 
 
-_FUNCTIONS = {
-    "or": lambda left, right: left or right,
-    "and": lambda left, right: left and right,
-    "not": operator.not_,
-    "==": operator.eq,
-    "!=": operator.ne,
-    "<": operator.lt,
-    ">": operator.gt,
-    "in": lambda item, whole: item in whole,
-    "+": operator.add,
-    "~": lambda left, right: f"{left}{right}",
-    "%": lambda number, base: operator.index(number) % base if base else 0,
-    "list": lambda *items: items,
-    "|length": len,
-    "|lower": str.lower,
-    "|title": str.title,
-    "|trim": str.strip,
-    "|upper": str.upper,
+class _Operation(NamedTuple):
+    """A function, and the type that it gives for each accepted row of operand types."""
+
+    function: Callable[..., Any]
+    signatures: Mapping[tuple, type]
+
+
+_LIST = list | tuple
+_ORDERING = {(int, int): bool, (str, str): bool}
+_OPERATIONS = {
+    # These three take any operands, and ``_types`` knows what they give.
+    "or": _Operation(lambda left, right: left or right, {}),
+    "and": _Operation(lambda left, right: left and right, {}),
+    "list": _Operation(lambda *items: items, {}),
+    "not": _Operation(operator.not_, {(object,): bool}),
+    "==": _Operation(operator.eq, {(object, object): bool}),
+    "!=": _Operation(operator.ne, {(object, object): bool}),
+    "<": _Operation(operator.lt, _ORDERING),
+    "<=": _Operation(operator.le, _ORDERING),
+    ">": _Operation(operator.gt, _ORDERING),
+    ">=": _Operation(operator.ge, _ORDERING),
+    "in": _Operation(lambda item, whole: item in whole, {(str, str): bool, (object, _LIST): bool}),
+    "+": _Operation(operator.add, {(int, int): int, (str, str): str, (tuple, tuple): tuple, (list, list): list}),
+    "-": _Operation(operator.sub, {(int, int): int}),
+    "~": _Operation(lambda left, right: f"{left}{right}", {(object, object): str}),
+    "%": _Operation(lambda number, base: number % base if base else 0, {(int, int): int}),
+    "|length": _Operation(len, {(str | _LIST,): int}),
+    "|lower": _Operation(str.lower, {(str,): str}),
+    "|title": _Operation(str.title, {(str,): str}),
+    "|trim": _Operation(str.strip, {(str,): str}),
+    "|upper": _Operation(str.upper, {(str,): str}),
 }
 _LOOP_FIELDS = {
     "first": lambda turn: turn.index0 == 0,
@@ -72,7 +89,7 @@ _LOOP_FIELDS = {
     "length": operator.attrgetter("length"),
 }
 _FIELDS = _LOOP_FIELDS | {name: operator.attrgetter(name) for name in ("role", "content")}
-# Types do not depend on the turn, so trying an operation on this one shows whether it is well typed.
+# A field has the same type in every turn.
 _ANY_TURN = Turn("user", "text", 0, 1)
 
 
@@ -87,7 +104,10 @@ def compile_template(source: str, constants: Mapping[str, Any], escape: Callable
 
 def folded(source: str, constants: Mapping[str, Any]) -> Node:
     """The syntax tree without all that the ``constants`` decide: no names, no dead branches, no adjacent texts."""
-    return _fold(parse(source), {name: Node("constant", value) for name, value in constants.items()})
+    try:
+        return _fold(parse(source), {name: Node("constant", value) for name, value in constants.items()})
+    except RecursionError:
+        raise TemplateError("the template is nested too deeply") from None
 
 
 def _fold(node: Node, scope: dict[str, Node]) -> Node:
@@ -97,7 +117,7 @@ def _fold(node: Node, scope: dict[str, Node]) -> Node:
                 raise TemplateError(f"'{name}' is not available here")
             return scope[name]
         case ("set", name, (value,)):
-            scope[name] = _fold(value, scope)
+            scope[name] = _checked(_fold(value, scope))
             return Node("block")
         case ("block", _, statements):
             # What a block sets ends with it, so no turn depends on an earlier one.
@@ -112,17 +132,44 @@ def _fold(node: Node, scope: dict[str, Node]) -> Node:
             return then if holds else otherwise
         case ("print", _, (value,)):
             return _printed(value)
-        case ("apply", _, operands):
-            value = _tried(node)
-            return Node("constant", value) if all(operand.kind == "constant" for operand in operands) else node
+        case ("apply", _, operands) if all(operand.kind == "constant" for operand in operands):
+            return _checked(Node("constant", _evaluator(_checked(node))(_ANY_TURN)))
+        case ("apply", _, _):
+            return _checked(node)
     return node
 
 
-def _tried(expression: Node) -> Any:
-    try:
-        return _evaluator(expression)(_ANY_TURN)
-    except TypeError as error:
-        raise TemplateError(f"'{expression.value}' cannot take such values") from error
+def _checked(expression: Node) -> Node:
+    """An expression that is of a bearable size, and well typed whichever way its conditions fall."""
+    if _count_nodes(expression) > MAX_EXPRESSION_NODES or len(str(expression.value)) > MAX_CONSTANT_CHARS:
+        raise TemplateError("an expression is too large")
+    _types(expression)
+    return expression
+
+
+def _count_nodes(node: Node) -> int:
+    return 1 + sum(map(_count_nodes, node.children))
+
+
+def _types(expression: Node) -> set[type]:
+    """All types that an expression can have."""
+    match expression:
+        case ("constant" | "field", _, _):
+            return {type(_evaluator(expression)(_ANY_TURN))}
+        case ("if", _, (_, left, right)) | ("apply", "or" | "and", (left, right)):
+            return _types(left) | _types(right)
+        case ("apply", "list", _):
+            return {tuple}
+    return {_result_type(expression.value, given) for given in product(*map(_types, expression.children))}
+
+
+def _result_type(name: str, given: tuple[type, ...]) -> type:
+    if name not in _OPERATIONS:
+        raise TemplateError(f"there is no filter '{name[1:]}'")
+    for accepted, result in _OPERATIONS[name].signatures.items():
+        if all(map(issubclass, given, accepted)):
+            return result
+    raise TemplateError(f"'{name}' cannot take {' and '.join(kind.__name__ for kind in given)}")
 
 
 def _printed(value: Node) -> Node:
@@ -132,7 +179,7 @@ def _printed(value: Node) -> Node:
             return Node("text", str(constant))
         case ("if", _, (condition, then, otherwise)):
             return Node("if", None, (condition, _printed(then), _printed(otherwise)))
-        case ("apply", "~" | "+", operands) if isinstance(_tried(value), str):
+        case ("apply", "~" | "+", operands) if _types(value) == {str}:
             return _block(tuple(map(_printed, operands)))
     return Node("print", None, (value,))
 
@@ -157,8 +204,7 @@ def _evaluator(expression: Node) -> Callable[[Turn], Any]:
     if kind == "if":
         condition, then, otherwise = operands
         return lambda turn: then(turn) if condition(turn) else otherwise(turn)
-    if (function := _FUNCTIONS.get(value)) is None:
-        raise TemplateError(f"there is no filter '{value[1:]}'")
+    function = _OPERATIONS[value].function
     return lambda turn: function(*[operand(turn) for operand in operands])
 
 

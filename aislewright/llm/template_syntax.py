@@ -5,22 +5,23 @@
     {% if expression %} ... {% elif expression %} ... {% else %} ... {% endif %}
     {% generation %} what the model is to learn {% endgeneration %}
 
-Expressions have texts, integers, true, false, lists, names, ``name.field``, ``value | filter``, the operators below and
-``a if condition else b``. There are no calls and no subscripts. A '-' just inside a tag's brace strips the white space
-on that side.
+Expressions have texts, integers, true, false, lists, names, ``name.field`` or ``name['field']``, ``value | filter``,
+the operators below and ``a if condition else b``. There are no calls and no other subscripts. A '-' just inside a tag's
+brace strips the white space on that side.
 """
 
 import re
 from collections import deque
 from typing import Any, NamedTuple
 
-# How tightly each operator binds.
-_BINDING = {"if": 1, "or": 2, "and": 3, "==": 5, "!=": 5, "<": 5, ">": 5, "in": 5, "+": 6, "~": 7, "%": 8, "|": 9}
+# How tightly each operator binds. After a value, 'not' is the beginning of 'not in'.
+_COMPARISONS = dict.fromkeys(("==", "!=", "<", "<=", ">", ">=", "in", "not"), 5)
+_BINDING = {"if": 1, "or": 2, "and": 3, **_COMPARISONS, "+": 6, "-": 6, "~": 7, "%": 8, "|": 9}
 _NOT_BINDING = 4
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _INSIDE = rf"""(?:{_STRING}|[^'"])*?"""
 _TAG = re.compile(rf"(\{{#.*?#\}}|\{{\{{{_INSIDE}\}}\}}|\{{%{_INSIDE}%\}})", re.DOTALL)
-_TOKEN = re.compile(rf"{_STRING}|\w+(?:\.\w+)*|[=!]=|\S", re.DOTALL | re.ASCII)
+_TOKEN = re.compile(rf"{_STRING}|\w+(?:\.\w+)*|[=!<>]=|\S", re.DOTALL | re.ASCII)
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
 
 
@@ -110,6 +111,9 @@ def _expression(tokens: deque[str], floor: int = 0) -> Node:
             condition = _expression(tokens, binding)
             _expect(tokens, "else")
             left = Node("if", None, (condition, left, _expression(tokens)))
+        elif operator == "not":
+            _expect(tokens, "in")
+            left = Node("apply", "not", (Node("apply", "in", (left, _expression(tokens, binding))),))
         else:
             left = Node("apply", operator, (left, _expression(tokens, binding)))
     return left
@@ -132,6 +136,9 @@ def _operand(tokens: deque[str]) -> Node:
         return Node("constant", int(token) if token.isdecimal() else token == "true")
     if not token.partition(".")[0].isidentifier():
         raise TemplateError(f"expected a value but found '{token}'")
+    if tokens[0] == "[" and re.fullmatch(_STRING, field := tokens[1]):
+        _expect(tokens, "[", field, "]")
+        return Node("name", f"{token}.{field[1:-1]}")
     return Node("name", token)
 
 

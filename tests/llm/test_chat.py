@@ -2,9 +2,10 @@
 
 import random
 import re
+from contextlib import suppress
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewright.llm.chat import ESCAPE, FORMATS, INSTRUCT, TAGGED, escaper, format_conversations, read_back, unescaped
@@ -33,6 +34,8 @@ def rendered(body, **constants):
         ("{{ 1 + loop.index0 % 2 }}{# {{ unseen }} #}", "12"),
         ("{% if loop.first %}a{% elif message.role in ['tool', 'assistant'] %}b{% else %}c{% endif %}", "ab"),
         ("{% if not loop.first and message.content | length > 2 or false %}x{% endif %}", "x"),
+        ("{{ message['role'] not in ['user'] }} {{ loop.length - loop.index >= 1 }},", "False True,True False,"),
+        ("{{ (1 if loop.index <= 1 else 'a') ~ (loop.last and 'b') }}", "1Falseab"),
         ("{% set name = message.role | title %} \n {{- name -}} \n :", "User:Assistant:"),
         ("{{ '</s>' + message.content | trim | lower }}", f"</s><{ESCAPE}/s></s>yes"),
         (r"""{{ "}}\n" ~ '\'%}' if loop.first else '' }}""", "}}\n'%}"),
@@ -63,6 +66,15 @@ def test_constants_are_folded_away():
         "{{ message.content | eval }}",
         "{{ '%9999999999d' % 1 }}",
         "{{ message.content + 1 }}",
+        "{{ message['__class__'] }}",
+        "{{ (1 if loop.first else 'a') + 1 }}",
+        "{{ (message.content or 0) | upper }}",
+        "{{ [loop.index0, 1] < [1, 'a'] }}",
+        pytest.param("{% set a = 'x' %}" + "{% set a = a ~ a %}" * 60, id="doubled text"),
+        pytest.param("{% set a = 1 %}" + "{% set a = [a, a] %}" * 60, id="doubled list"),
+        pytest.param("{% set a = message.content %}" + "{% set a = a + a %}" * 60, id="doubled turn"),
+        pytest.param("{% set a = loop.first %}" + "{% set a = a if a else a %}" * 60, id="tripled condition"),
+        pytest.param("{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}", id="deep nesting"),
         "{% include 'file' %}",
         "{% for other in messages %}{% endfor %}",
         "{% if loop.first %}",
@@ -78,6 +90,19 @@ def test_unsafe_and_malformed_templates_are_refused(body):
         rendered(body)
 
 
+def combined(operands):
+    forms = [f"({{}} {name} {{}})" for name in ("or", "and", "==", "<", ">=", "in", "not in", "+", "-", "~", "%")]
+    forms += ["({} if {} else {})", "(not {})", "[{}, {}]", "({} | length)", "({} | trim)"]
+    return st.builds(str.format, st.sampled_from(forms), operands, operands, operands)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.recursive(st.sampled_from(["0", "2", "''", "'a'", "loop.first", "loop.index0", "message.role"]), combined))
+def test_a_template_that_compiles_fails_on_no_turn(expression):
+    with suppress(TemplateError):
+        rendered(f"{{{{ {expression} }}}}")
+
+
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=3), st.sampled_from([INSTRUCT, TAGGED]))
 def test_escaped_texts_hold_no_control_string_and_read_back(texts, chat_format):
     escaped = list(map(escaper(chat_format), texts))
