@@ -1,13 +1,13 @@
 """The archive of fetched pages: their HTML by load, kind and day, and a narrow table that says what lies where."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aislewright.frames import add, grouped, no_rows
+from aislewright.frames import add, grouped, listed, no_rows
 from aislewright.functions.clock import utc_date
 from aislewright.functions.expressions import is_any_of, quoted
 from aislewright.operators.fetches import LoadedPages, with_state
@@ -22,6 +22,7 @@ FETCH_KEY = ["page_kind", "fetch_id"]
 
 _IN_FILES = "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, state STRING, html_bytes BIGINT"
 _IN_PATHS = "page_kind STRING, fetch_day DATE"
+_FOLDER = "concat(load, '/page_kind=', page_kind, '/fetch_day=', fetch_day)"
 
 # The loads that this process has written, which are the only ones that it ever removes.
 _own_loads: set[tuple[str, str]] = set()
@@ -34,6 +35,8 @@ class PageArchive:
     ``fetches``. That table also names the folders that a job has to open, and a load is part of the archive from the
     moment that it does. HTML is bucketed and sorted by ``fetch_id``, so a few pages are found without a scan, and any
     number of them stays in place.
+
+    Of two jobs that change the archive at once, the slower fails without effect and can be run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,34 +68,37 @@ class PageArchive:
 
     def read(self) -> DataFrame:
         """All fetches with their HTML."""
-        return self._read_loads(_distinct(self.fetches(), "load"))
+        return self._read_folders(_distinct(self.fetches(), _FOLDER))
 
     def add(self, fetches: DataFrame) -> int:
         """Add those ``fetches`` of the ``KINDS`` that are new, in one step, and return their number."""
+        version = self._fetches.version
         keys, n_repeated = materialize_measured(grouped(fetches, FETCH_KEY, n="count(*)"), "count_if(n > 1)")
         known, n_known = materialize_measured(self._fetches.lookup(keys, []), "count(*)")
         new = without_keys(fetches, known, FETCH_KEY, n_known) if n_known else fetches
         new = first_per_key(new, FETCH_KEY, ["fetched_at", "url"]) if n_repeated else new
         sized = add(with_state(new), html_bytes="BIGINT(nvl(octet_length(html), 0))", fetch_day=utc_date("fetched_at"))
-        return self._fetches.append(self._write_load(sized.drop("block_reason").repartition(self._buckets, "fetch_id")))
+        load = self._write_load(sized.drop("block_reason").repartition(self._buckets, "fetch_id"), version)
+        return self._fetches.append(load, read_at=version)
 
     def remove(self, unwanted: DataFrame) -> list[str]:
-        """Take out the fetches with the ``unwanted`` keys in one step. Only the loads that hold any are written again.
+        """Take out the fetches with the ``unwanted`` keys in one step. Only folders that hold any are written again.
 
-        Superseded loads that this process wrote are deleted, so frames read before may fail afterwards. Those of other
-        processes are returned, to be deleted once no reader uses them.
+        Superseded folders that this process wrote are deleted, so frames read before may fail afterwards. Those of
+        other processes are returned, to be deleted once no reader uses them.
         """
-        unwanted = materialize(self._fetches.lookup(unwanted, ["load"]))
-        if touched := _distinct(unwanted, "load"):
-            fetches = self.fetches()
-            staying = materialize(fetches.where(fetches.load.isin(touched)).join(unwanted, FETCH_KEY, "left_anti"))
-            rows = fetches.where(~fetches.load.isin(touched))
-            for kind in _distinct(staying, "page_kind"):
-                own = staying.where(f"page_kind = {quoted(kind)}")
-                pages = self._open(own).join(own.select(*FETCH_KEY, "fetch_day").hint("shuffle_hash"), "fetch_id")
-                rows = rows.unionByName(self._write_load(pages))
-            self._fetches.replace(rows)
-        return self._free_unused()
+        version = self._fetches.version
+        unwanted = materialize(self._fetches.lookup(unwanted, ["load", "fetch_day"]))
+        return self._rewrite(_distinct(unwanted, _FOLDER), unwanted, version)
+
+    def compact(self) -> list[str]:
+        """Merge the folders of each day that came in several loads, and treat the superseded ones as ``remove`` does.
+
+        Frequent loads each leave a small file per bucket. Days that lie in one folder are not touched.
+        """
+        version, fetches = self._fetches.version, self.fetches()
+        days = grouped(fetches, ["page_kind", "fetch_day"], folders=f"collect_set({_FOLDER})")
+        return self._rewrite(_distinct(days.where("size(folders) > 1"), "explode(folders)"), fetches.limit(0), version)
 
     @property
     def _buckets(self) -> int:
@@ -106,34 +112,62 @@ class PageArchive:
 
     def _open(self, fetches: DataFrame) -> DataFrame:
         """The pages in the folders of some ``fetches`` of one kind. No other folder is even listed."""
-        folders = _distinct(fetches, "concat(load, '/page_kind=', page_kind, '/fetch_day=', fetch_day)")
+        folders = _distinct(fetches, _FOLDER)
         schema = StructType.fromDDL(f"{_IN_FILES}, html STRING")
         if not folders:
             return no_rows(self.spark, schema)
         return read_bucketed(self.spark, self._folder.uri, folders, schema, ["fetch_id"], self._buckets)
 
-    def _read_loads(self, loads: Collection[str]) -> DataFrame:
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{_IN_FILES}, html STRING, {_IN_PATHS}")
-        if not loads:
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder / "html")
-        return reader.parquet(*(self._folder / load for load in loads)).select(schema.names)
+        return reader.parquet(*(self._folder / name for name in folders)).select(schema.names)
+
+    def _rewrite(self, folders: Collection[str], unwanted: DataFrame, version: int) -> list[str]:
+        """Move the pages of some ``folders`` to a new load, bucket by bucket, leaving out the ``unwanted`` ones."""
+        if folders:
+            fetches, moves = self.fetches(), f"{_FOLDER} IN ({listed(map(quoted, folders))})"
+            moving = materialize(fetches.where(moves).join(unwanted.select(FETCH_KEY), FETCH_KEY, "left_anti"))
+            rows = fetches.where(f"NOT {moves}")
+            for kind in _distinct(moving, "page_kind"):
+                own = moving.where(f"page_kind = {quoted(kind)}")
+                pages = self._open(own).join(own.select(*FETCH_KEY, "fetch_day").hint("shuffle_hash"), "fetch_id")
+                rows = rows.unionByName(self._write_load(pages, version))
+            self._fetches.replace(rows, read_at=version)
+        return self._free_unused()
 
-    def _write_load(self, pages: DataFrame) -> DataFrame:
-        """Write ``pages`` as a new load, and return its rows for the table of fetches."""
-        load = f"html/load={uuid4()}"
+    def _write_load(self, pages: DataFrame, version: int) -> DataFrame:
+        """Write ``pages`` as a load that is to follow ``version``, and return its rows for the table of fetches."""
+        load = f"html/load={uuid4()}_{version}"
         _own_loads.add((self._folder.uri, load))
         writer = pages.write.partitionBy("page_kind", "fetch_day").sortBy("fetch_id")
         write_bucketed(self.spark, writer, f"{self._folder.uri}/{load}", ["fetch_id"], self._buckets)
-        return add(self._read_loads([load]).drop("html"), load=quoted(load))
+        return add(self._read_folders([load]).drop("html"), load=quoted(load))
+
+    def _unused(self) -> Iterator[tuple[str, str]]:
+        """Yield each folder that no fetch lies in, with its load. A load that may yet be committed is left out."""
+        version = self._fetches.version
+        used = set(_distinct(self.fetches(), _FOLDER))
+        partly_used = {folder.partition("/page_kind=")[0] for folder in used}
+        for load in (f"html/{name}" for name in self._folder.names("html/*")):
+            if load in partly_used:
+                kinds = (f"{load}/page_kind={kind}" for kind in KINDS)
+                days = {f"{kind}/{day}" for kind in kinds for day in self._folder.names(f"{kind}/fetch_day=*")}
+                yield from ((folder, load) for folder in sorted(days - used))
+            elif int(load.partition("_")[2] or 0) < version:
+                yield load, load
 
     def _free_unused(self) -> list[str]:
-        root, used = self._folder.uri, set(_distinct(self.fetches(), "load"))
-        for load in {load for owner, load in _own_loads.copy() if owner == root} - used:
-            superseded = Folder(self.spark, f"{root}/{load}")
-            superseded.file_system.delete(superseded.location, True)
-            _own_loads.discard((root, load))
-        return [self._folder / f"html/{name}" for name in self._folder.names("html/*") if f"html/{name}" not in used]
+        root, foreign = self._folder.uri, []
+        for name, load in self._unused():
+            if (root, load) in _own_loads:
+                superseded = Folder(self.spark, f"{root}/{name}")
+                superseded.file_system.delete(superseded.location, True)
+            else:
+                foreign.append(self._folder / name)
+        return foreign
 
 
 def _distinct(fetches: DataFrame, place: str) -> list[str]:

@@ -18,9 +18,9 @@ class ProductStore(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, key=["url"])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, read_at: int | None = None) -> DataFrame:
         """Make ``rows`` the store's content, ready for lookups, and return them as read back."""
-        super().replace(rows)
+        super().replace(rows, read_at)
         self.compact()
         return self.read()
 

@@ -93,9 +93,12 @@ class Table:
         if absent:
             self._log.commit(manifest, columns=present + absent)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return them as read back. Only a later write adds buckets."""
-        manifest = {**self._manifest(), "columns": _columns(rows.schema), "upserts": {}}
+    def replace(self, rows: DataFrame, read_at: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's content and return them as read back. Only a later write adds buckets.
+
+        Rows that were derived from the version ``read_at`` are refused if the table has been written since.
+        """
+        manifest = {**self._manifest(read_at), "columns": _columns(rows.schema), "upserts": {}}
         manifest["inserts"] = self._write(manifest, rows)
         self._log.commit(manifest)
         return self._rows(manifest)
@@ -105,9 +108,9 @@ class Table:
         manifest = self._manifest()
         return self._extend(manifest, "inserts", self._without_stored(manifest, rows), rows.schema)
 
-    def append(self, rows: DataFrame) -> int:
-        """As ``insert_new``, without a second probe, for rows whose keys have just passed ``without_stored``."""
-        return self._extend(self._manifest(), "inserts", rows, rows.schema)
+    def append(self, rows: DataFrame, read_at: int | None = None) -> int:
+        """As ``insert_new``, for rows whose keys have just passed ``without_stored``, in the version ``read_at``."""
+        return self._extend(self._manifest(read_at), "inserts", rows, rows.schema)
 
     def upsert(self, rows: DataFrame) -> int:
         """Store ``rows``, one per key, each in place of any stored row with its key. Return their number."""
@@ -120,8 +123,11 @@ class Table:
         scattered = {bucket for bucket, own in _by_bucket(manifest["inserts"]).items() if len(own) > 1}
         self._fold(manifest, scattered | _by_bucket(manifest["upserts"]).keys())
 
-    def _manifest(self) -> Manifest:
-        return {**self._blank, **self._log.latest()}
+    def _manifest(self, expected_version: int | None = None) -> Manifest:
+        manifest = {**self._blank, **self._log.latest()}
+        if expected_version not in (None, manifest["version"]):
+            raise FileExistsError(f"another job has written to {self._folder.path} meanwhile; run this one again")
+        return manifest
 
     def _existing(self) -> Manifest:
         if not (manifest := self._manifest())["version"]:

@@ -80,6 +80,47 @@ def test_pruning_survives_a_crash_frees_space_and_leaves_other_loads_alone(spark
     assert len(prune_archive(spark, inherited).unused_folders) == 1 and files < page_files(inherited)
 
 
+def test_removing_a_fetch_rewrites_only_its_day(spark, tmp_path):
+    load = [("product", n, f"u{n}", at(n // 4 * DAY), f"page {n}") for n in range(12)]
+    archive = archive_of(spark, tmp_path / "pages", load)
+    inherited, before = shutil.copytree(tmp_path / "pages", tmp_path / "inherited"), page_files(tmp_path / "pages")
+    unwanted = frame(spark, "page_kind STRING, fetch_id BIGINT", [("product", 5)])
+    assert not archive.remove(unwanted)
+    assert before & page_files(tmp_path / "pages") == {path for path in before if "=2025-03-04" not in str(path)}
+    assert tuples_of(archive.read(), "fetch_id", "html") == [(n, f"page {n}") for n in range(12) if n != 5]
+    (superseded,) = map(Path, PageArchive(spark, inherited).remove(unwanted))
+    assert superseded.name == "fetch_day=2025-03-04" and superseded.exists()
+
+
+def test_compacting_leaves_a_day_one_file_per_bucket(spread_out, tmp_path):
+    loads = [[("product", n, f"u{n}", at(n), f"page {n}") for n in range(first, first + 20)] for first in (0, 20)]
+    archive = archive_of(spread_out, tmp_path, [*loads[0], ("product", 40, "u40", at(DAY), "page 40")], loads[1])
+    next_day = {path for path in page_files(tmp_path) if "=2025-03-04" in str(path)}
+    assert len(page_files(tmp_path)) == 9 and not archive.compact()
+    assert len(merged := page_files(tmp_path)) == 5 and next_day < merged
+    found = with_html(spread_out.range(41).toDF("fetch_id"), archive.pages("product"), 0, 0)
+    assert tuples_of(found) == [(n, f"page {n}") for n in range(41)]
+    assert not archive.compact() and page_files(tmp_path) == merged
+
+
+@pytest.mark.parametrize("slower", ["remove", "add"])
+def test_an_overtaken_job_fails_and_undoes_nothing(spark, tmp_path, monkeypatch, slower):
+    first, second, third = [("product", n, f"u{n}", at(n), "fine") for n in range(3)]
+    archive = archive_of(spark, tmp_path, [first, second])
+    write_load = archive._write_load
+
+    def write_and_be_overtaken(*arguments):
+        load, in_flight = write_load(*arguments), page_files(tmp_path)
+        assert not PageArchive(spark, tmp_path).compact() and page_files(tmp_path) == in_flight
+        archive_of(spark, tmp_path, [third])
+        return load
+
+    monkeypatch.setattr(archive, "_write_load", write_and_be_overtaken)
+    with pytest.raises(FileExistsError, match="another job"):
+        getattr(archive, slower)(frame(spark, f"page_kind STRING, {PAGES}", [first, third]))
+    assert tuples_of(archive.read(), "fetch_id") == [(0,), (1,), (2,)]
+
+
 def test_runs_find_the_same_products_in_a_pruned_archive(spark, data_root, tmp_path):
     samples = f"{data_root}/sf0.01"
     for name in ("departments", "products"):
