@@ -24,7 +24,7 @@ from aislewright.operators.fetches import (
     fetch_states,
     fetches_of,
 )
-from aislewright.operators.keyed import with_earlier
+from aislewright.operators.keyed import lookup, with_earlier
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize_measured
 
@@ -34,6 +34,8 @@ GROWTH, LARGEST_WAVE = 4, 1_000_000
 PRODUCTS_PER_PAGE = 4
 # The first pages of a listing are followed within one row, if so many or fewer are likely to be needed.
 PAGES_IN_A_ROW = 256
+# Next buttons that lead to another address are followed one page at a time, for at most so many pages.
+SINGLE_STEPS = 32
 
 _ADDRESS = without_query("url")
 
@@ -68,14 +70,18 @@ class OrderedWalk:
 
         The columns are dept_id, category_url, products, and the number of products ``before`` the page. Later pages
         mostly differ from the first only in their query string, and the shortest of those come first. So these are
-        read, then if need be all of that address, and the whole site only if a next button leads elsewhere.
+        read, then if need be all of that address. Next buttons that lead elsewhere are followed step by step, and the
+        whole site is read only if that would take too many steps.
         """
         n_pages = 2 + places // PRODUCTS_PER_PAGE
         if n_pages <= PAGES_IN_A_ROW and size * n_pages <= HASHED_URLS:
             followed = self._follow_first_pages(wave, size, places, n_pages)
-            read, n_open = materialize_measured(followed, "count_if(is_open)")
+            read, (n_open, n_leaving) = materialize_measured(followed, "struct(count_if(is_open), count_if(leaves))")
+            pages = read.selectExpr("dept_id", "url AS category_url", "inline(pages)")
             if not n_open:
-                return read.selectExpr("dept_id", "url AS category_url", "inline(pages)")
+                return pages
+            if n_leaving and (steps := self._step_onward(read.where("is_open"), n_open, places)):
+                return union([pages, *steps])
         site = crawl.map_site(fetches_of(self._pages, wave, size, key=_ADDRESS).drop("state"), self._shop)
         elsewhere = site.pages.where(f"{without_query('next_url')} <> {_ADDRESS}").selectExpr("next_url AS url")
         if not self._fetched.distinct().join(elsewhere.distinct(), "url").isEmpty():
@@ -127,19 +133,26 @@ class OrderedWalk:
         ).where("is_listing IS NOT NULL AND dept_id IS NOT NULL")
         return add(pages, links="IF(is_listing, array(), shown)").drop("shown")
 
+    def _read_listing_pages(self, wanted: DataFrame, count: int) -> DataFrame:
+        """The ``products`` and ``next_url`` of each fetched one of at most ``count`` wanted urls."""
+        fetches = read_parts(fetches_of(self._pages, wanted, count), listings.PRODUCT_PARTS | listings.NEXT_PAGE_PARTS)
+        fetches = listings.with_next_page(listings.with_products(fetches, self._shop), self._shop)
+        current = current_fetches(fetches.select("url", "fetch_id", "fetched_at", "state", "products", "next_url"))
+        return current.select("url", "products", "next_url")
+
     def _first_pages(self, wave: DataFrame, size: int, n_pages: int) -> DataFrame:
         """For each ``address`` of the wave, a map of the products and next url of ``n_pages`` that were ``read``."""
         urls = add(among(self._fetched, wave, size, key=_ADDRESS).distinct(), address=_ADDRESS)
         likely = add(urls, n="row_number() OVER (PARTITION BY address ORDER BY length(url), url)")
-        fetches = fetches_of(self._pages, likely.where(f"n <= {n_pages}"), size * n_pages)
-        fetches = read_parts(fetches, listings.PRODUCT_PARTS | listings.NEXT_PAGE_PARTS)
-        fetches = listings.with_next_page(listings.with_products(fetches, self._shop), self._shop)
-        current = current_fetches(fetches.select("url", "fetch_id", "fetched_at", "state", "products", "next_url"))
+        current = self._read_listing_pages(likely.where(f"n <= {n_pages}"), size * n_pages)
         by_url = "map_from_entries(collect_list(struct(url, struct(products, next_url))))"
         return grouped(add(current, address=_ADDRESS), ["address"], read=by_url)
 
     def _follow_first_pages(self, wave: DataFrame, size: int, places: int, n_pages: int) -> DataFrame:
-        """Each listing with those of its ``pages`` that are needed, and whether it ``is_open`` to one not read."""
+        """Each listing with those of its ``pages`` that are needed, and the ``walk`` over them.
+
+        That ``is_open`` if it goes on to a page not read, and ``leaves`` if that page has another address.
+        """
         chains = add(wave, address=_ADDRESS).join(self._first_pages(wave, size, n_pages), "address")
         goes_on = f"walk.total < {places} AND NOT array_contains(walk.urls, walk.next)"
         start = record(next="url", total="0L", urls="slice(array(url), 1, 0)", befores="slice(array(0L), 1, 0)")
@@ -156,9 +169,25 @@ class OrderedWalk:
             "dept_id",
             "url",
             f"zip_with(walk.urls, walk.befores, (page_url, earlier) -> {page}) AS pages",
-            f"{goes_on} AND (size(read) >= {n_pages} OR {without_query('walk.next')} <> address) AS is_open",
+            "walk",
+            f"{goes_on} AND {without_query('walk.next')} <> address AS leaves",
+            f"{goes_on} AND size(read) >= {n_pages} OR leaves AS is_open",
         )
 
+    def _step_onward(self, chains: DataFrame, count: int, places: int) -> list[DataFrame]:
+        """The further pages that ``count`` open listings need, one frame per step; none if they need too many steps."""
+        listing, steps = ["dept_id", "category_url"], []
+        waiting = chains.selectExpr("dept_id", "url AS category_url", "walk.next url", "walk.total before", "walk.urls")
+        goes_on = f"before + size(products) < {places} AND next_url <> url AND NOT array_contains(urls, next_url)"
+        while count and len(steps) < SINGLE_STEPS:
+            step = lookup(waiting, self._read_listing_pages(waiting, count), ["url"], "category_url", "inner")
+            step, count = materialize_measured(step, f"count_if({goes_on})")
+            steps.append(step.select(*listing, "products", "before"))
+            waiting = step.where(goes_on).selectExpr(
+                *listing, "array_append(urls, url) AS urls", "next_url AS url", "before + size(products) AS before"
+            )
+        return [] if count else steps
+
     @cached_property
     def _whole_site(self) -> crawl.SiteMap:
         return crawl.map_site(self._pages, self._shop)
