@@ -4,7 +4,7 @@ A url sets one bit in each 64-bit word of one block. At 16 bits per url, about o
 the filter is mistaken for one that is; the reverse never happens.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewright.frames import add, listed, sql
@@ -13,6 +13,8 @@ WORDS_PER_BLOCK = 8
 URLS_PER_BLOCK = 32
 # The most keys whose screen is broadcast. At under four bytes each in memory, that is at most 200 MB.
 SCREEN_LIMIT = 50_000_000
+# A broadcast is assembled on Spark's driver. With this much of its heap for each key, it takes under an eighth.
+HEAP_BYTES_PER_KEY = 32
 
 
 def blocks_for(url_count: int) -> int:
@@ -46,7 +48,8 @@ def with_verdict(rows: DataFrame, url: str, screen: DataFrame, blocks: int) -> D
 def screened(rows: DataFrame, wanted: DataFrame, key: str, count: int, limit: int = SCREEN_LIMIT) -> DataFrame:
     """Ahead of a join, drop nearly all ``rows`` whose ``key`` is not among the ``count`` wanted ones as they are read.
 
-    The key may be of any type. Beyond ``limit`` wanted keys nothing is broadcast, and all rows go on to the join.
+    The key may be of any type. Beyond ``limit`` wanted keys, or as many as the heap has room for, nothing is
+    broadcast, and all rows go on to the join.
     """
     return parted(rows, wanted, key, count, limit)[1]
 
@@ -55,7 +58,7 @@ def parted(
     rows: DataFrame, wanted: DataFrame, key: str, count: int, limit: int = SCREEN_LIMIT
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that ``screened`` drops, and those that it lets through. Each part reads ``rows`` for itself."""
-    if count > limit:
+    if count > min(limit, _heap_bytes(rows.sparkSession) // HEAP_BYTES_PER_KEY):
         return rows.limit(0), rows
     blocks = blocks_for(count)
     screen = F.broadcast(build_screen(wanted.selectExpr(f"{key} AS url"), blocks))
@@ -63,6 +66,10 @@ def parted(
     return judged.where("NOT maybe_known").drop("maybe_known"), judged.where("maybe_known").drop("maybe_known")
 
 
+def _heap_bytes(spark: SparkSession) -> int:
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
 def _block(url: str, blocks: int) -> str:
     return f"pmod(xxhash64({url}), {blocks}L)"
 

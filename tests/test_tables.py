@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from aislewright.operators import url_screen
 from aislewright.operators.url_screen import parted
 from aislewright.sources import tables
 from aislewright.sources.folders import CommitLog, Folder
@@ -85,6 +86,13 @@ def test_beyond_its_limit_a_screen_clears_no_row(spark):
     assert (clear.count(), suspected.count()) == (0, 9)
 
 
+@pytest.mark.parametrize(("heap_bytes", "n_clear"), [(96, 6), (95, 0)])
+def test_a_screen_is_broadcast_only_if_the_heap_has_room(spark, monkeypatch, heap_bytes, n_clear):
+    monkeypatch.setattr(url_screen, "_heap_bytes", lambda _: heap_bytes)
+    clear, suspected = parted(spark.range(9), spark.range(3), "id", count=3)
+    assert (clear.count(), suspected.count()) == (n_clear, 9 - n_clear)
+
+
 def test_the_newest_manifest_is_always_found(spark, tmp_path):
     log = CommitLog(Folder(spark, tmp_path))
     for version in range(20):
