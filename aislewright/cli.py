@@ -1,7 +1,7 @@
 """Build and maintain a product catalogue from a shop's fetched pages.
 
-All jobs keep what they write under --home: store, pages, snapshots, exports, tables/NAME, quarantine/NAME and
-progress/NAME.
+All jobs keep what they write under --home: store, pages, readings, snapshots, exports, tables/NAME, quarantine/NAME
+and progress/NAME.
 """
 
 import logging
@@ -22,6 +22,7 @@ from aislewright.plans.store_lookups import look_up
 from aislewright.queries import all_queries
 from aislewright.session import build_session, prepared
 from aislewright.shop import DEFAULT_SHOP, Shop
+from aislewright.sources.archive import PageArchive
 from aislewright.sources.csv_files import read_csv_files
 from aislewright.sources.folders import CommitLog, Folder
 from aislewright.sources.inputs import ARCHIVE_PLACE, both_kinds, open_pages, read_input
@@ -78,6 +79,7 @@ def _run(call: Call) -> None:
         *call.paths("store", "snapshots", "quarantine/links"),
         run_id=options.run_id,
         max_products=options.max_products,
+        readings_path=call.paths("readings")[0],
         worklist_path=call.paths(f"progress/run-{options.run_id}")[0],
         instalments=options.instalments,
         shop=call.shop,
@@ -92,6 +94,12 @@ def _discover(call: Call) -> None:
     print(f"found {links.count()} links")
 
 
+def _changes(call: Call) -> None:
+    """List the product links that the latest category fetches added, removed or moved."""
+    tables = open_pages(call.spark, call.options.input, "category"), call.table("departments")
+    call.keep("link_changes", discovery.recent_changes(*tables, *call.paths("readings"), call.options.days, call.shop))
+
+
 def _scrape(call: Call) -> None:
     """List the products of the given categories, or of all, over all their pages."""
     urls = [(url,) for url in call.options.start]
@@ -166,6 +174,11 @@ def _prune_pages(call: Call) -> None:
     print(*pruning.unused_folders, sep="\n")
 
 
+def _compact_pages(call: Call) -> None:
+    """Merge the archive's loads day by day, and list the folders that can go once no reader uses them."""
+    print(*PageArchive(call.spark, *call.paths(ARCHIVE_PLACE)).compact(), sep="\n")
+
+
 def _compact(call: Call) -> None:
     """Fold a table's writes together, and list the folders that can go once no reader uses them."""
     (path,) = call.paths(call.options.table)
@@ -230,6 +243,7 @@ def build_parser() -> ArgumentParser:
     run.add_argument("--max-products", type=int, help="stop at so many new products")
     run.add_argument("--instalments", type=int, help="store the products in so many steps (default: by their number)")
     command("discover", _discover)
+    command("changes", _changes).add_argument("--days", type=int, default=7, help="how far to look back")
     command("scrape", _scrape).add_argument("start", nargs="*", help="category addresses")
     command("enrich", _enrich)
     command("repair", _repair)
@@ -245,6 +259,7 @@ def build_parser() -> ArgumentParser:
     load_pages.add_argument("--buckets", type=int, help="of a new archive (default: one per shuffle partition)")
     prune = command("prune-pages", _prune_pages)
     prune.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="keep all fetches of the last so many days")
+    command("compact-pages", _compact_pages)
     command("compact", _compact).add_argument("table", help="a table under --home, such as store")
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     stream = command("stream", _stream)

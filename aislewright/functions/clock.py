@@ -1,5 +1,7 @@
 """UTC days and hours that do not depend on the session's time zone."""
 
+MICROS_PER_DAY = 24 * 3600 * 10**6
+
 
 def time_slot(timestamp: str, seconds: int) -> str:
     """The number of the slot that holds ``timestamp``, counting slots of ``seconds`` from the epoch."""

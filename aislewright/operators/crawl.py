@@ -32,14 +32,22 @@ class SiteMap:
 
 def map_site(category_pages: Pages, shop: Shop = DEFAULT_SHOP, script_anywhere: bool = True) -> SiteMap:
     """Read every category fetch once, so that no walk has to touch HTML again."""
-    parts = listings.PRODUCT_PARTS | listings.TILE_PARTS | listings.NEXT_PAGE_PARTS
-    fetches = materialize(
-        read_parts(all_fetches(category_pages), parts)
+    return site_of(materialize(read_categories(all_fetches(category_pages), shop, script_anywhere)))
+
+
+def read_categories(fetches: DataFrame, shop: Shop = DEFAULT_SHOP, script_anywhere: bool = True) -> DataFrame:
+    """All that a walk needs of each category fetch, which has its ``state``: products, next_url and tile_links."""
+    return (
+        read_parts(fetches, listings.PRODUCT_PARTS | listings.TILE_PARTS | listings.NEXT_PAGE_PARTS)
         .transform(listings.with_products, shop)
         .transform(listings.with_tile_links, shop)
         .transform(listings.with_next_page, shop, script_anywhere)
         .selectExpr("url", "fetch_id", "fetched_at", "state", "products", "next_url", "tile_links")
     )
+
+
+def site_of(fetches: DataFrame) -> SiteMap:
+    """The site that some stored rows of ``read_categories`` show."""
     current = add(current_fetches(fetches.drop("tile_links")), kind="IF(size(products) > 0, 'listing', 'hub')")
     pages = materialize(current.selectExpr("url", "state", "kind", "products", "next_url"))
     links = listings.link_graph(fetches).where("kind = 'category'").drop("kind")
@@ -194,6 +202,20 @@ def missed_listings(site: SiteMap, departments: DataFrame, max_depth: int = MAX_
     )
 
 
+def discovery_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The links of two results of ``discover`` whose ``change`` is 'new', 'gone', or 'moved' to another listing."""
+    return sql(
+        """
+        SELECT link, CASE WHEN old.link IS NULL THEN 'new' WHEN new.link IS NULL THEN 'gone' ELSE 'moved' END AS change,
+            old.category_url AS old_category_url, new.category_url AS new_category_url, nvl(new.name, old.name) AS name
+        FROM @before old FULL JOIN @after new USING (link)
+        WHERE old.category_url IS DISTINCT FROM new.category_url
+        """,
+        before=before,
+        after=after,
+    )
+
+
 def _next_pages(site: SiteMap) -> DataFrame:
     """Each ``page_url`` with its ``state`` and ``next_url``, and whether that one ``is_fetched``."""
     fetched = site.pages.selectExpr("url AS next_url", "true AS is_fetched")

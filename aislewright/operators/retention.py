@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from aislewright.frames import add, grouped
+from aislewright.functions.clock import MICROS_PER_DAY
 from aislewright.functions.html import read_parts
 from aislewright.operators import listings
 from aislewright.operators.fetches import Pages, current_fetches, with_html
@@ -10,7 +11,6 @@ from aislewright.operators.keyed import lookup
 from aislewright.shop import DEFAULT_SHOP, Shop
 from aislewright.sources.scratch import materialize
 
-_MICROS_PER_DAY = 24 * 3600 * 10**6
 _ADDRESS = ["page_kind", "url"]
 
 
@@ -39,7 +39,7 @@ def retention_verdicts(
     last_to_show = add(links.where("NOT is_shown_now").select("page_kind", "fetch_id").distinct(), has_links="true")
     latest = grouped(fetches, ["page_kind"], latest="max(fetched_at)").hint("broadcast")
     verdict = f"""CASE WHEN is_current THEN 'current' WHEN has_links THEN 'links'
-        WHEN unix_micros(latest) - unix_micros(fetched_at) <= {keep_days * _MICROS_PER_DAY} THEN 'recent'
+        WHEN unix_micros(latest) - unix_micros(fetched_at) <= {keep_days * MICROS_PER_DAY} THEN 'recent'
         ELSE 'dropped' END AS verdict"""
     judged = fetches.join(last_to_show, ["page_kind", "fetch_id"], "left").join(latest, "page_kind")
     return judged.selectExpr("page_kind", "fetch_id", "url", verdict)

@@ -16,6 +16,7 @@ from aislewright.operators.saves import SNAPSHOT_THRESHOLD, due_points
 from aislewright.operators.snapshots import read_back
 from aislewright.operators.waves import OrderedWalk
 from aislewright.plans.budgeted_walk import walk_within_budget
+from aislewright.plans.category_readings import kept_readings
 from aislewright.plans.enrichment import store_details
 from aislewright.plans.instalments import records_in_turn
 from aislewright.plans.snapshot_export import export_products
@@ -43,6 +44,7 @@ def run_catalogue(
     run_id: int = 1,
     max_products: int | None = None,
     archive_path: str | None = None,
+    readings_path: str | None = None,
     worklist_path: str | None = None,
     instalments: int | None = None,
     stop_after: int | None = None,
@@ -53,7 +55,8 @@ def run_catalogue(
     The store is created if it is absent, and takes over the input's ``products`` if there are any. Stored products are
     neither extracted nor changed. A link without a usable page is quarantined. ``max_products`` ends the run once that
     many are stored, and the rest of the site is then not read; None or 0 means no limit. Pages come from the archive
-    at ``archive_path`` if one is given.
+    at ``archive_path`` if one is given. Runs without a limit that share a ``readings_path`` parse each category fetch
+    only once between them.
 
     The run stores its products in ``instalments``, by default as many as the work calls for, each all-or-nothing. The
     CSV snapshot of ``run_id`` grows by their records whenever enough are new, without a look at the store, and has all
@@ -72,7 +75,13 @@ def run_catalogue(
         if has_input(spark, input_dir, "products"):
             store.load(read_input(spark, input_dir, "products"))
         departments, foreign_writes = read_input(spark, input_dir, "departments"), store.foreign_writes
-        worklist.plan(*_walk(departments, source("category"), product_pages, store, max_products, shop), instalments)
+        if max_products:
+            walk = OrderedWalk(source("category"), departments, shop)
+            listings, links = walk_within_budget(walk, product_pages, store, max_products)
+        else:
+            site = _map_site(source("category"), readings_path, shop)
+            listings, links = _walk_whole(site, departments, product_pages, store)
+        worklist.plan(listings, links, instalments)
 
     snapshots, stored, n_stored = Snapshots(spark, snapshot_path), [], 0
     _publish(worklist, snapshots, run_id)
@@ -132,18 +141,16 @@ def run_progress(
     )
 
 
-def _walk(
-    departments: DataFrame,
-    category_pages: Pages,
-    product_pages: Pages,
-    store: ProductStore,
-    budget: int | None,
-    shop: Shop,
+def _map_site(category_pages: Pages, readings_path: str | None, shop: Shop) -> crawl.SiteMap:
+    if readings_path is None:
+        return crawl.map_site(category_pages, shop)
+    return crawl.site_of(kept_readings(category_pages, readings_path, shop))
+
+
+def _walk_whole(
+    site: crawl.SiteMap, departments: DataFrame, product_pages: Pages, store: ProductStore
 ) -> tuple[DataFrame, DataFrame]:
     """The reached listings with their ``n_found``, and the unstored links to work on with their current fetch."""
-    if budget:
-        return walk_within_budget(OrderedWalk(category_pages, departments, shop), product_pages, store, budget)
-    site = crawl.map_site(category_pages, shop)
     traversal = crawl.traverse(site, departments)
     found = materialize(crawl.discover(crawl.listing_pages(site, traversal)))
     listings = traversal.where("kind = 'listing'").selectExpr("dept_id", "url AS category_url", "0L AS n")

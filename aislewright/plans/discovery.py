@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from aislewright.functions.clock import MICROS_PER_DAY
 from aislewright.functions.expressions import quoted
 from aislewright.operators import crawl
+from aislewright.operators.fetches import Pages
+from aislewright.plans.category_readings import kept_readings
 from aislewright.shop import DEFAULT_SHOP, Shop
+from aislewright.sources.scratch import materialize
 from aislewright.sources.tables import Table
 
 
@@ -19,6 +23,26 @@ def discover_products(
     return Table(spark, links_path, key=["link"]).replace(crawl.discover(crawl.listing_pages(site, traversal)))
 
 
+def recent_changes(
+    category_pages: Pages, departments: DataFrame, readings_path: str, days: int = 7, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
+    """What the category fetches of the last ``days``, of 24 hours up to the latest, change in the discovered links.
+
+    The site is walked with and without those fetches. Both walks use the readings at ``readings_path``.
+    """
+    if days < 0:
+        raise ValueError("days must not be negative")
+    readings = kept_readings(category_pages, readings_path, shop)
+    (latest,) = readings.selectExpr("nvl(max(unix_micros(fetched_at)), 0)").first()
+
+    def links(fetches: DataFrame) -> DataFrame:
+        site = crawl.site_of(fetches)
+        return materialize(crawl.discover(crawl.listing_pages(site, crawl.traverse(site, departments))))
+
+    earlier = readings.where(f"fetched_at <= timestamp_micros({latest - days * MICROS_PER_DAY})")
+    return crawl.discovery_changes(links(earlier), links(readings))
+
+
 def scrape_listings(category_pages: DataFrame, starts: DataFrame | None = None, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The products of each start address and of all its following pages, unmerged.
 

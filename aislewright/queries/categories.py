@@ -7,7 +7,7 @@ from aislewright.functions.html import read_parts
 from aislewright.operators import crawl, listings
 from aislewright.plans import discovery
 from aislewright.shop import DEFAULT_SHOP
-from aislewright.sources.inputs import read_input
+from aislewright.sources.inputs import open_pages, read_input
 from aislewright.sources.scratch import scratch_path
 
 
@@ -67,6 +67,12 @@ def department_product_discovery(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product links that the last week's category fetches added, removed or moved to another listing."""
+    pages, departments = open_pages(spark, data_dir, "category"), read_input(spark, data_dir, "departments")
+    return discovery.recent_changes(pages, departments, scratch_path(spark, "readings"))
+
+
 def department_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each department reaches, and how much of that is fetched and stored."""
     tables = (read_input(spark, data_dir, name) for name in ("departments", "product_pages", "products"))

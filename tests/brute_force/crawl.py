@@ -193,6 +193,20 @@ class Crawl(Pages):
             for rows in group(places, lambda row: row["link"]).values()
         ]
 
+    def recrawl_changes(self):
+        fetches = self.rows("category_pages")
+        latest = max((row.fetched_at for row in fetches), default=None)
+        older = [row for row in fetches if latest - row.fetched_at >= timedelta(days=7)]
+        old, new = (
+            {row["link"]: row for row in model.department_product_discovery()}
+            for model in (Crawl(self.data_dir, category_pages=older), self)
+        )
+        for link, row in (old | new).items():
+            was, now = (links.get(link, {}).get("category_url") for links in (old, new))
+            if was != now:
+                change = "new" if was is None else "gone" if now is None else "moved"
+                yield pick(row, "link name", change=change, old_category_url=was, new_category_url=now)
+
     def department_coverage(self):
         traversal = group(self.category_traversal(), lambda row: (row["dept_id"], row["kind"]))
         for department in self.rows("departments"):

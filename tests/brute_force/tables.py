@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 
 
 class Tables:
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, data_dir, **replaced):
+        self.data_dir, self.replaced = data_dir, replaced
 
     def rows(self, name):
         """The table's rows, repeated ones once."""
+        if name in self.replaced:
+            return self.replaced[name]
         rows = {tuple(row.values()): row for row in pq.read_table(f"{self.data_dir}/{name}.parquet").to_pylist()}
         return [SimpleNamespace(**row) for row in rows.values()]
 

@@ -31,7 +31,10 @@ def test_landed_pages_become_a_store_that_queries_can_read(spark, tmp_path, caps
 
     run(f"load-pages {tmp_path}/landing")
     run("prune-pages")
+    run("compact-pages")
     run("run --run-id 1")
+    run("changes --days 1")
+    assert tuples_of(Table(spark, tmp_path / "tables/link_changes").read(), "name", "change") == [("Saw", "new")]
     capsys.readouterr()
     run(f"lookup {BASE}/p/saw")
     assert "|true |Saw" in capsys.readouterr().out
