@@ -12,7 +12,7 @@ from aislewright.llm.jaccard_join import drop_near_duplicates
 from aislewright.llm.language import identify_languages, learn_languages
 from aislewright.llm.line_dedup import drop_repeated_lines
 from aislewright.llm.main_text import extract_main_text
-from aislewright.llm.manifest import read_manifest, verify_documents, write_manifest
+from aislewright.llm.manifest import miscounted_rows, read_manifest, verify_documents, write_manifest
 from aislewright.llm.packing import pack_documents, training_sequences
 from aislewright.llm.queries import default_tokenizer
 from aislewright.llm.repeats import remove_repeats, repeat_groups
@@ -80,6 +80,7 @@ def _parser() -> ArgumentParser:
     command("manifest", _as_given, "write the Merkle manifest of a dataset", write_manifest)
     option = command("verify", _verified, "hold each document against a manifest")
     option("--manifest", required=True, help="folder of the manifest")
+    option("--whole", action="store_true", help="list the rows that are lost, doubled, changed or added instead")
     option = command("chat", _formatted, "format conversations, with a mask over what is to be learnt")
     option("--format", dest="name", choices=FORMATS, default="instruct", help="the template")
     option("--learn-end", action="store_true", help="put the end mark of each answer under the mask")
@@ -119,8 +120,8 @@ def _as_given(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def _verified(docs: DataFrame, manifest: str) -> DataFrame:
-    return verify_documents(read_manifest(docs.sparkSession, manifest), docs)
+def _verified(docs: DataFrame, manifest: str, whole: bool) -> DataFrame:
+    return (miscounted_rows if whole else verify_documents)(read_manifest(docs.sparkSession, manifest), docs)
 
 
 def _formatted(turns: DataFrame, name: str, learn_end: bool) -> DataFrame:

@@ -95,7 +95,8 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     gives with that proof; and ``verified``, whether the two roots agree.
 
     A row is held against the first leaf that equals it, or else the first of its id. If the manifest lacks its id, it
-    has no leaf or proof and is not verified. Other odd rows are treated as in ``write_manifest``.
+    has no leaf or proof and is not verified. Other odd rows are treated as in ``write_manifest``. A proof cannot show
+    that rows were lost or doubled; ``miscounted_rows`` does.
     """
     rows = written(docs.selectExpr("doc_id", _ID, *_digest_and_number(manifest.fields, "seen")))
     leaves = manifest.table("leaves").selectExpr("id", "leaf AS seen", "struct(part, position, leaf) AS entry")
@@ -110,6 +111,18 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
 
 
+def miscounted_rows(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Return doc_id, leaf, n_pinned and n_found of each row that ``docs`` has more or less often than the manifest.
+
+    There are none exactly if ``docs`` is the pinned dataset, in any order. A changed row shows twice: as it was, found
+    0 times, and as it is, pinned 0 times. Odd rows are treated as in ``write_manifest``, and an empty table lacks all.
+    """
+    pinned = manifest.table("leaves").selectExpr("doc_id", "leaf", "true AS is_pinned")
+    found = docs.selectExpr("doc_id", f"{_leaf(manifest.fields)} AS leaf", "false AS is_pinned")
+    counts = {"n_pinned": "count_if(is_pinned)", "n_found": "count_if(NOT is_pinned)"}
+    return grouped(pinned.union(found), ["doc_id", "leaf"], **counts).where("n_pinned <> n_found")
+
+
 def folded_root(leaf: str, proof: str) -> str:
     """The root that a leaf and a proof lead to. This needs nothing else of the manifest."""
     run = "array_insert(step.siblings, step.slot + 1, node)"
@@ -121,11 +134,15 @@ def digest_of(digests: str) -> str:
     return f"sha2(concat_ws('', {digests}), 256)"
 
 
-def _digest_and_number(fields: Sequence[str], name: str) -> list[str]:
-    """A row's leaf digest, and a ``row_no`` that tells equal rows apart once it has been written down."""
+def _leaf(fields: Sequence[str]) -> str:
     texts = (f"CAST({column(field)} AS STRING)" for field in fields)
     framed = listed(f"nvl(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
-    return [f"sha2(concat({framed}), 256) AS {name}", "monotonically_increasing_id() AS row_no"]
+    return f"sha2(concat({framed}), 256)"
+
+
+def _digest_and_number(fields: Sequence[str], name: str) -> list[str]:
+    """A row's leaf digest, and a ``row_no`` that tells equal rows apart once it has been written down."""
+    return [f"{_leaf(fields)} AS {name}", "monotonically_increasing_id() AS row_no"]
 
 
 def _reduced(nodes: DataFrame, widest: int, path: str) -> tuple[DataFrame, int]:

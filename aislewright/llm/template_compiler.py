@@ -1,7 +1,7 @@
 """Compile a chat template: resolve its names, fold its constants, and turn what is left into Python closures.
 
-Nothing is passed to ``eval``. Names, filters, types and sizes are all checked here, so a template that compiles fails on
-no turn. What the template itself says is written as it stands; whatever is computed from a turn is escaped.
+Nothing is passed to ``eval``. Names, filters, types and sizes are all checked here, so a template that compiles fails
+on no turn. What the template itself says is written as it stands; whatever is computed from a turn is escaped.
 """
 
 import operator

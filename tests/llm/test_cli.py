@@ -60,7 +60,7 @@ def test_reports_and_cuts(run, table):
     assert tuples_of(run("repeat-groups", "docs"), "doc_id", "length") == [(1, len(shared)), (2, len(shared))]
 
 
-def test_manifests_indexes_and_conversations(run, table, tmp_path):
+def test_manifests_indexes_and_conversations(spark, run, table, tmp_path):
     table("docs", "doc_id BIGINT, source STRING, lang STRING, n_chars BIGINT, text STRING", [(1, "a", "en", 3, "saw")])
     table("items", "item_id BIGINT, text STRING", [(7, "A saw")])
     # The turn is made up for the test.
@@ -68,6 +68,9 @@ def test_manifests_indexes_and_conversations(run, table, tmp_path):
     for command in ("manifest", "index"):
         main([command, str(tmp_path / "docs"), str(tmp_path / command)])
     assert tuples_of(run("verify", "docs", "--manifest", str(tmp_path / "manifest")), "verified") == [(True,)]
+    spark.read.parquet(f"{tmp_path}/docs").limit(0).write.parquet(f"{tmp_path}/emptied")
+    main(["verify", f"{tmp_path}/emptied", f"{tmp_path}/lost", "--manifest", f"{tmp_path}/manifest", "--whole"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/lost"), "doc_id", "n_found") == [(1, 0)]
     assert tuples_of(run("search", "items", "--index", str(tmp_path / "index")), "item_id", "doc_id") == [(7, 1)]
     assert tuples_of(run("chat", "turns"), "text") == [("<s>[INST] Hi [/INST]",)]
 

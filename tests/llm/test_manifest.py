@@ -3,7 +3,7 @@ import random
 import pytest
 
 from aislewright.llm.bitmap_ranks import id_bitmaps, with_positions
-from aislewright.llm.manifest import inclusion_proofs, read_manifest, verify_documents, write_manifest
+from aislewright.llm.manifest import inclusion_proofs, miscounted_rows, read_manifest, verify_documents, write_manifest
 from tests.helpers import frame, rows_of, tuples_of
 from tests.llm.brute_force import fold_proof, leaf_of, manifest_entries
 from tests.llm.corpora import documents, odd_rows, ordered
@@ -62,6 +62,17 @@ def test_exactly_the_changed_and_unknown_rows_fail(spark, manifest):
     )
 
 
+def test_lost_doubled_and_changed_rows_are_miscounted(spark, manifest):
+    # The changes are made up for the test.
+    lost, doubled, changed, *others = rows = dataset()
+    edited = (*changed[:-1], None)
+    assert miscounted_rows(manifest, documents(spark, rows[::-1], ROWS)).isEmpty()
+    found = miscounted_rows(manifest, documents(spark, [doubled, doubled, edited, *others], ROWS))
+    counts = {lost: (1, 0), doubled: (1, 2), changed: (1, 0), edited: (0, 1)}
+    assert tuples_of(found) == ordered([(row[0], leaf_of(row), *both) for row, both in counts.items()])
+    assert tuples_of(miscounted_rows(manifest, documents(spark, [], ROWS)), "sum(n_pinned)") == [(len(rows),)]
+
+
 def test_a_lone_row_is_its_own_root(spread_out):
     row = (1, None, None, None, None)
     lone = write_manifest(documents(spread_out, [row], ROWS))
