@@ -85,9 +85,9 @@ def run_catalogue(
 
     snapshots, stored, n_stored = Snapshots(spark, snapshot_path), [], 0
     _publish(worklist, snapshots, run_id)
-    for instalment, details in records_in_turn(worklist, product_pages, store, foreign_writes, shop):
+    for instalment, details, probed_at in records_in_turn(worklist, product_pages, store, foreign_writes, shop):
         stored.append(details if stop_after is None else _first_usable(details, stop_after - n_stored))
-        n_stored += store_details(stored[-1], store, quarantine_path)
+        n_stored += store_details(stored[-1], store, quarantine_path, probed_at)
         log.info("%d products stored after instalment %d", n_stored, instalment + 1)
         if n_stored == stop_after:
             break

@@ -13,6 +13,8 @@ from aislewright.sources.scratch import materialize
 from aislewright.sources.store import ProductStore, set_up_store
 from aislewright.sources.tables import Table
 
+_LACKS_PRICE = "price IS NULL OR price = 0"
+
 
 def extract_listed(pages: DataFrame, shop: Shop) -> DataFrame:
     """The detail records of pages that a listing led to, with the listing's name and code where the page has none."""
@@ -24,10 +26,13 @@ def quarantine_failures(details: DataFrame, quarantine_path: str) -> None:
     Table(details.sparkSession, quarantine_path, key=["url", "reason"]).insert_new(failures(details))
 
 
-def store_details(details: DataFrame, store: ProductStore, quarantine_path: str) -> int:
-    """Store the usable detail records of unstored urls, quarantine the others, and return how many were stored."""
+def store_details(details: DataFrame, store: ProductStore, quarantine_path: str, probed_at: int) -> int:
+    """Store the usable detail records, quarantine the others, and return how many were stored.
+
+    Their urls were unstored in the store's version ``probed_at``. Any that another job has stored since is left alone.
+    """
     quarantine_failures(details, quarantine_path)
-    return store.append_products(as_store_rows(details.where("failure IS NULL")))
+    return store.append_products(as_store_rows(details.where("failure IS NULL")), probed_at)
 
 
 def extract_all(product_pages: Pages, table_path: str, quarantine_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
@@ -47,24 +52,26 @@ def enrich_listings(
 ) -> DataFrame:
     """Extract and store the listed products that the store lacks, and return what became of each listing record."""
     store = set_up_store(listing_records.sparkSession, store_path)
-    stored = store.covering(listing_records.selectExpr("link AS url"), [])
+    version, stored = store.version, store.covering(listing_records.selectExpr("link AS url"), [])
     wanted = new_links(listing_records, stored).selectExpr(
         "link AS url", "listing_id", "name AS listed_name", "sku AS listed_sku"
     )
     pages = with_current_page(wanted, product_pages)
     worked = materialize(extract_listed(pages, shop))
-    store_details(worked, store, quarantine_path)
+    store_details(worked, store, quarantine_path, version)
     return listing_outcomes(listing_records, worked)
 
 
 def repair_failed(product_pages: Pages, store_path: str, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Re-extract the products stored without a price, which normal runs skip for ever, and return the repaired rows.
 
-    A product is repaired if its page now gives a price. What the page does not show keeps its stored value.
+    A product is repaired if its page now gives a price. What the page does not show keeps its stored value, and a
+    product that another job gives a price meanwhile is left alone.
     """
     store = set_up_store(product_pages.sparkSession, store_path)
-    failed = store.read().where("price IS NULL OR price = 0")
-    details = materialize(extract_details(with_current_page(failed.selectExpr("url"), product_pages), shop))
+    wanted = store.read().where(_LACKS_PRICE).select("url")
+    details = materialize(extract_details(with_current_page(wanted, product_pages), shop))
+    version, failed = store.version, store.covering(details).where(_LACKS_PRICE)
     values = {column: f"old.{column}" for column in failed.columns}
     values |= {column: f"coalesce({value}, old.{column})" for column, value in stored_values("new.").items()}
     repaired = sql(
@@ -76,5 +83,5 @@ def repair_failed(product_pages: Pages, store_path: str, shop: Shop = DEFAULT_SH
         failed=failed,
         details=details,
     )
-    store.upsert(repaired)
+    store.upsert(repaired, read_at=version)
     return repaired

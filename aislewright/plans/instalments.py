@@ -15,11 +15,12 @@ from aislewright.sources.worklist import Worklist
 
 def records_in_turn(
     worklist: Worklist, product_pages: Pages, store: ProductStore, foreign_writes: int | None, shop: Shop
-) -> Iterator[tuple[int, DataFrame]]:
-    """Yield the number and the unstored detail records of each open instalment. Store them before taking the next.
+) -> Iterator[tuple[int, DataFrame, int]]:
+    """Yield each open instalment's number, its detail records that the store lacks, and the version that does.
 
-    The links were probed when the store had so many ``foreign_writes``, which is None for a resumed run. They are
-    probed again only if it has more. Records are saved with the run first, so none is extracted twice.
+    Store them before taking the next. The links were probed when the store had so many ``foreign_writes``, which is
+    None for a resumed run. They are probed again only if it has more. Records are saved with the run first, so none is
+    extracted twice.
     """
     remaining = worklist.open_instalments()
     # The first of them may have been extracted, and even stored, before the run stopped.
@@ -31,8 +32,9 @@ def records_in_turn(
     for instalment in remaining:
         saved = worklist.details(instalment)
         details = saved.replace(extract_listed(next(pages), shop)) if instalment in unread else saved.read()
+        version = store.version
         is_probed = instalment in unread and store.foreign_writes == foreign_writes
-        yield instalment, details if is_probed else materialize(store.without_stored(details))
+        yield instalment, details if is_probed else materialize(store.without_stored(details)), version
 
 
 def _pages_in_turn(

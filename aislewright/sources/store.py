@@ -32,9 +32,11 @@ class ProductStore(Table):
         """Insert those of ``rows``, one per url and without ids, that are not stored yet."""
         return self.insert_new(add(rows, id=_DERIVED_ID))
 
-    def append_products(self, rows: DataFrame) -> int:
-        """As ``insert_products``, for rows whose urls have just passed ``without_stored``."""
-        return self.append(add(rows, id=_DERIVED_ID))
+    def append_products(self, rows: DataFrame, probed_at: int) -> int:
+        """As ``insert_products``, for urls that the version ``probed_at`` lacked. Only a newer one is probed again."""
+        if self.version != probed_at:
+            return self.insert_products(rows)
+        return self.append(add(rows, id=_DERIVED_ID), read_at=probed_at)
 
     def insert_first_saves(self, saves: DataFrame) -> int:
         """Insert the earliest save of each url that is not stored yet. Stored rows never change."""
@@ -42,11 +44,12 @@ class ProductStore(Table):
 
     def apply_last_saves(self, saves: DataFrame, however_old: bool = False) -> int:
         """Let each url's latest save replace its whole row: ``however_old``, or unless a later one was applied."""
-        stored = self.covering(saves, ["id", *_SAVE_ORDER])
+        version, stored = self.version, self.covering(saves, ["id", *_SAVE_ORDER])
         stored = stored.selectExpr("url", "id AS stored_id", "struct(saved_at, save_id) AS stored_save")
         is_newer = f"{however_old} OR stored_save.save_id IS NULL OR struct(saved_at, save_id) > stored_save"
         newer = last_per_key(saves, ["url"], _SAVE_ORDER).join(stored, "url", "left").where(is_newer)
-        return self.upsert(add(newer, id=f"coalesce(stored_id, {_DERIVED_ID})").drop("stored_id", "stored_save"))
+        rows = add(newer, id=f"coalesce(stored_id, {_DERIVED_ID})").drop("stored_id", "stored_save")
+        return self.upsert(rows, read_at=version)
 
 
 def set_up_store(spark: SparkSession, path: str) -> ProductStore:

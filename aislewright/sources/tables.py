@@ -43,6 +43,8 @@ class Table:
 
     A table without partition columns is bucketed by its key as it grows, and each file is sorted by the key's hash. A
     few keys then read a few pages, more read their buckets, and no number of them makes the stored rows move.
+
+    A write that depends on an earlier read names that version as ``read_at``, and fails if there is a newer one.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -94,10 +96,7 @@ class Table:
             self._log.commit(manifest, columns=present + absent)
 
     def replace(self, rows: DataFrame, read_at: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's content and return them as read back. Only a later write adds buckets.
-
-        Rows that were derived from the version ``read_at`` are refused if the table has been written since.
-        """
+        """Make ``rows`` the table's content and return them as read back. Only a later write adds buckets."""
         manifest = {**self._manifest(read_at), "columns": _columns(rows.schema), "upserts": {}}
         manifest["inserts"] = self._write(manifest, rows)
         self._log.commit(manifest)
@@ -109,12 +108,12 @@ class Table:
         return self._extend(manifest, "inserts", self._without_stored(manifest, rows), rows.schema)
 
     def append(self, rows: DataFrame, read_at: int | None = None) -> int:
-        """As ``insert_new``, for rows whose keys have just passed ``without_stored``, in the version ``read_at``."""
+        """As ``insert_new``, without a second probe, for rows whose keys have just passed ``without_stored``."""
         return self._extend(self._manifest(read_at), "inserts", rows, rows.schema)
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, read_at: int | None = None) -> int:
         """Store ``rows``, one per key, each in place of any stored row with its key. Return their number."""
-        manifest = self._manifest()
+        manifest = self._manifest(read_at)
         return self._extend(manifest, "upserts", add(rows, _version=f"{manifest['version'] + 1}L"), rows.schema)
 
     def compact(self) -> None:

@@ -48,6 +48,7 @@ def ingest_page_batch(fetches: DataFrame, store_path: str, details_path: str, qu
     """
     spark = fetches.sparkSession
     store = ProductStore(spark, store_path)
+    version = store.version
     unstored, count = materialize_measured(store.without_stored(fetches.select("url").distinct()), "count(*)")
     if not count:
         return
@@ -69,7 +70,7 @@ def ingest_page_batch(fetches: DataFrame, store_path: str, details_path: str, qu
     usable = details.where("failure IS NULL").selectExpr("url", "fetch_id", *DETAIL_COLUMNS)
     firsts = first_per_key(usable, ["url"], ["fetch_id"]) if n_retried else usable
     Table(spark, details_path).upsert(firsts)
-    store.append_products(as_store_rows(firsts))
+    store.append_products(as_store_rows(firsts), version)
 
 
 def upsert_saves(saves: DataFrame, store_path: str, quarantine_path: str) -> DataStreamWriter:

@@ -103,8 +103,8 @@ def test_a_crashed_run_resumes_without_extracting_stored_products(spark, tmp_pat
     *locations, worklist = paths("store", "snapshots", "quarantine", "worklist")
     store, insert = Table(spark, locations[0]), ProductStore.append_products
 
-    def insert_then_crash(self, rows):
-        if insert(self, rows):
+    def insert_then_crash(*arguments):
+        if insert(*arguments):
             raise ConnectionError
         return 0
 
