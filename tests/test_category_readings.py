@@ -6,6 +6,7 @@ from aislewright.operators import crawl
 from aislewright.plans.category_readings import kept_readings
 from aislewright.plans.discovery import recent_changes
 from aislewright.shop import Shop
+from aislewright.sources.tables import BUCKETED_ROWS
 from tests.helpers import at, frame, tuples_of
 
 BASE, DAY = "https://shop.example", 24 * 3600
@@ -53,3 +54,12 @@ def test_links_come_go_and_move(spark, tmp_path, parsed):
     changes = recent_changes(frame(spark, "category_pages", fetches), departments, tmp_path, days=2)
     assert tuples_of(changes, "name", "change") == [("comes", "new"), ("goes", "gone"), ("moves", "moved")]
     assert parsed == [1, 2, 3]
+
+
+def test_a_large_site_is_not_parsed_again_for_a_few_new_fetches(spark, tmp_path, parsed):
+    html = "concat('<a class=product-link href=/p/', id, '></a>') AS html"
+    columns = "id AS fetch_id", "concat('/c/cat', id) AS url", "timestamp_seconds(id) AS fetched_at", html
+    for size in (BUCKETED_ROWS, BUCKETED_ROWS + 3):
+        readings = kept_readings(spark.range(size).selectExpr(*columns), tmp_path)
+        assert readings.where("products[0].sku = STRING(fetch_id)").count() == size
+        assert parsed == list(range(size))
