@@ -60,7 +60,8 @@ def write_index(docs: DataFrame, path: str | None = None) -> SearchIndex:
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "make_valid_utf8(nvl(text, '')) AS text")
     sizes = written(texts.select("text").mapInArrow(_count_terms, "n_documents BIGINT, n_terms BIGINT"))
     n_documents, n_terms = sizes.selectExpr("nvl(sum(n_documents), 0)", "nvl(sum(n_terms), 0)").first()
-    written(texts.mapInArrow(partial(_shards, n_documents=n_documents, n_terms=n_terms), _SHARDS), folder / "shards")
+    shards = texts.mapInArrow(partial(_shards, n_documents=n_documents, n_terms=n_terms), _SHARDS)
+    written(shards, folder / "shards", large_rows=True)
     folder.write(_SUMMARY, json.dumps({"n_documents": n_documents}))
     return read_index(spark, folder.path)
 

@@ -12,16 +12,25 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_LAYOUT = {"parquet.block.size": 16 * 2**20, "parquet.compression.codec.zstd.level": 1}
+# Parquet gathers 100 rows before it looks at the size of a row group, and Spark decodes up to 4,096 of a group at once.
+# Statistics would keep each group's least and greatest values, here the row itself, in memory until the file is closed.
+_ROW_BY_ROW = _LAYOUT | {
+    "parquet.block.row.count.limit": 1,
+    "parquet.column.statistics.enabled": False,
+    "parquet.enable.dictionary": False,
+}
+
 
+def written(frame: DataFrame, path: str | None = None, large_rows: bool = False) -> DataFrame:
+    """Compute ``frame`` once, free its shuffle files, and return it as read back from ``path`` or a scratch folder.
 
-def written(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``frame`` once, free its shuffle files, and return it as read back from ``path`` or a scratch folder."""
+    ``large_rows``, of megabytes each, are stored so that a task holds one at a time, whether it writes or reads them.
+    """
     spark = frame.sparkSession
     path = path or scratch_path(spark, "step")
     with _settings(spark, _WHILE_WRITING):
-        frame.write.option("parquet.block.size", 16 * 2**20).option("parquet.compression.codec.zstd.level", 1).parquet(
-            path, compression="zstd"
-        )
+        frame.write.options(**(_ROW_BY_ROW if large_rows else _LAYOUT)).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewright.llm import plain_sql, queries
+from aislewright.llm.batches import LOT_BYTES
 from aislewright.llm.k2_treap import Descent, Paths, build_treap, height_of
 from aislewright.llm.search import ranked_search, read_index, write_index
 from tests.helpers import assert_same_rows, rows_of, run_sql, tuples_of
@@ -53,6 +55,17 @@ def test_rankings_equal_brute_force(request, tmp_path, session, k, terms_per_blo
     assert tuples_of(found) == ordered(search_ranking(rows, items, k))
 
 
+def test_the_shards_of_one_task_are_stored_to_be_held_one_at_a_time(spark, tmp_path):
+    rows = [(n, f"shared own{n} " * (n + 1) + " " * LOT_BYTES) for n in range(3)]
+    index = write_index(documents(spark, rows).coalesce(1), str(tmp_path / "index"))
+    (stored,) = map(pq.read_metadata, (tmp_path / "index" / "shards").glob("*.parquet"))
+    groups = [stored.row_group(n) for n in range(stored.num_row_groups)]
+    assert [group.num_rows for group in groups] == [1, 1, 1]
+    assert not any(group.column(n).is_stats_set for group in groups for n in range(group.num_columns))
+    items = [(1, "shared own1")]
+    assert tuples_of(ranked_search(index, documents(spark, items, ITEMS))) == ordered(search_ranking(rows, items, 20))
+
+
 def test_empty_tables_have_no_hits(spark):
     items = documents(spark, [(1, "a")], ITEMS)
     for rows in ([], [(1, None), (2, "?")]):
