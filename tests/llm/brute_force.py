@@ -80,7 +80,7 @@ def base_secrets(text):
         ("hex", "([0-9a-f]+)", 24),
     ]
     spans = sorted(
-        (match.start(1), place, kind, match.end(1))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
