@@ -9,10 +9,12 @@ Selectors are the CSS forms ``tag``, ``tag[key=value]`` and ``tag[key*=part]``,
 import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +25,12 @@ from aislewright.functions import markup
 from aislewright.functions.expressions import let, quoted
 from aislewright.functions.markup import Pages
 from aislewright.functions.text import WHITE_SPACE
+from aislewright.session import PAGE_BATCH_BYTES
 
 # The code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BYTES_AT_ONCE = 4 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _STEP = re.compile(r"(>?)\s*([\w*]+)(?:\[([\w-]+)(\*?=)([^\]]*)\])?")
 
@@ -100,7 +102,7 @@ def read_parts(pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
     whole = fields(**parts)
 
     def page_parts(htmls: pa.Array) -> pa.Array:
-        return pa.concat_arrays([whole.read(lot, lot.roots) for lot in _lots(htmls)])
+        return pa.concat_arrays([_read_lot(whole, lot) for lot in _lots(htmls)])
 
     # Spark would copy a deterministic function into every filter on its result, and so read each page again.
     parse = F.arrow_udf(page_parts, from_arrow_type(whole.type)).asNondeterministic()
@@ -161,8 +163,15 @@ def _paths(selector: str) -> list[list[tuple[bool, markup.Test]]]:
     return [[(bool(child), tuple(test)) for child, *test in _STEP.findall(path)] for path in selector.split(",")]
 
 
-def _lots(htmls: pa.Array) -> Iterator[Pages]:
-    """Cut a batch into lots of a few megabytes. Bytes that are not UTF-8 are replaced, not refused."""
-    contents = htmls.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    for lot in np.array_split(contents, htmls.nbytes // _BYTES_AT_ONCE + 1):
-        yield Pages(content.decode(errors="replace") for content in lot)
+def _lots(htmls: pa.Array) -> Iterator[pa.Array]:
+    """Cut a batch, without copying it, into lots that exceed ``PAGE_BATCH_BYTES`` by at most their last page."""
+    sizes = pc.binary_length(htmls).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // PAGE_BATCH_BYTES)) + 1
+    return (htmls[start:end] for start, end in pairwise([0, *cuts, len(htmls)]))
+
+
+def _read_lot(part: Part, htmls: pa.Array) -> pa.Array:
+    """Read ``part`` of some pages and let go of the rest. Bytes that are not UTF-8 are replaced, not refused."""
+    contents = htmls.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    pages = Pages((content or b"").decode(errors="replace") for content in contents)
+    return part.read(pages, pages.roots)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Results depend on these. JSON-LD in the wild repeats keys, which Spark refuses by default.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Parsed pages take many times their size, so a Python worker is handed only about this much HTML at once.
+PAGE_BATCH_BYTES = 2 * 2**20
 
 SETTINGS = {
     **REQUIRED_SETTINGS,
@@ -31,7 +33,12 @@ def build_session(name: str = "aislewright", settings: Mapping[str, str] | None
 
 
 def prepared(spark: SparkSession) -> SparkSession:
-    """Give a session the ``REQUIRED_SETTINGS``. Entry points that read product pages call this; operators never do."""
+    """Give a session the ``REQUIRED_SETTINGS``, and Arrow batches of at most ``PAGE_BATCH_BYTES``.
+
+    Entry points that read pages call this; operators never do.
+    """
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if spark._jconf.arrowMaxBytesPerBatch() > PAGE_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PAGE_BATCH_BYTES)
     return spark
