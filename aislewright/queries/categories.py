@@ -6,6 +6,7 @@ from aislewright.functions.expressions import quoted
 from aislewright.functions.html import read_parts
 from aislewright.operators import crawl, listings
 from aislewright.plans import discovery
+from aislewright.session import prepared
 from aislewright.shop import DEFAULT_SHOP
 from aislewright.sources.inputs import open_pages, read_input
 from aislewright.sources.scratch import scratch_path
@@ -69,7 +70,7 @@ def department_product_discovery(spark: SparkSession, data_dir: str) -> DataFram
 
 def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product links that the last week's category fetches added, removed or moved to another listing."""
-    pages, departments = open_pages(spark, data_dir, "category"), read_input(spark, data_dir, "departments")
+    pages, departments = open_pages(prepared(spark), data_dir, "category"), read_input(spark, data_dir, "departments")
     return discovery.recent_changes(pages, departments, scratch_path(spark, "readings"))
 
 
@@ -85,4 +86,4 @@ def missed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "category_pages")
+    return read_input(prepared(spark), data_dir, "category_pages")

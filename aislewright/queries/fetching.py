@@ -7,6 +7,7 @@ from aislewright.operators.fetches import current_fetches, fetch_states
 from aislewright.plans import page_intake
 from aislewright.plans.archive_pruning import prune_archive
 from aislewright.queries.workspace import archive_of_pages, open_product_pages, read_product_pages
+from aislewright.session import prepared
 from aislewright.sources.archive import FETCH_KEY, KINDS, PageArchive
 from aislewright.sources.inputs import both_kinds, open_pages, read_all_pages, read_input
 from aislewright.sources.scratch import scratch_path
@@ -27,7 +28,7 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune an archive of all pages, and return why each fetch stayed or went, with its bytes as read back."""
     path = archive_of_pages(spark, data_dir)
-    verdicts = prune_archive(spark, path).verdicts
+    verdicts = prune_archive(prepared(spark), path).verdicts
     kept = PageArchive(spark, path).read().selectExpr(*FETCH_KEY, "BIGINT(nvl(octet_length(html), 0)) AS kept_bytes")
     return verdicts.join(kept, FETCH_KEY, "left")
 

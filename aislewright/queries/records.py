@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewright.operators import completeness, history, merge, sketches
 from aislewright.plans import summaries
+from aislewright.session import prepared
 from aislewright.sources.inputs import open_pages, read_input
 from aislewright.sources.scratch import scratch_path
 
@@ -47,7 +48,7 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products that no current listing shows any more, with the last time they were seen."""
     products, records = (read_input(spark, data_dir, name) for name in ("products", "listing_records"))
-    return history.stale_products(products, open_pages(spark, data_dir, "category"), records)
+    return history.stale_products(products, open_pages(prepared(spark), data_dir, "category"), records)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

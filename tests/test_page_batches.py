@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from aislewright.functions import html
-from aislewright.queries import product_pages
+from aislewright.queries import categories, product_pages
 from aislewright.session import PAGE_BATCH_BYTES, prepared
 from tests.helpers import at, tuples_of, write_inputs
 
@@ -61,3 +61,14 @@ def test_a_smaller_batch_size_is_kept(spark):
 def test_paragraphs_are_chosen_from_small_batches(plain_session, tmp_path):
     found = product_pages.description_paragraph(plain_session, write_inputs(tmp_path, {"product_pages": large_pages()}))
     assert tuples_of(found) == [(number, 3, f"{PARAGRAPH} {number}") for number in NUMBERS]
+
+
+def test_jsonld_items_are_read_from_small_batches(plain_session, tmp_path):
+    found = product_pages.jsonld_products(plain_session, write_inputs(tmp_path, {"product_pages": large_pages()}))
+    assert tuples_of(found, "fetch_id", "sku") == [(number, f"s{number}") for number in NUMBERS]
+
+
+def test_category_pages_are_read_in_small_batches(plain_session, tmp_path):
+    pages = [(*fetch, f"{page}<a class=product-link href={url(fetch[0])}>Saw</a>") for *fetch, page in large_pages()]
+    found = categories.listing_products(plain_session, write_inputs(tmp_path, {"category_pages": pages}))
+    assert tuples_of(found, "fetch_id", "link") == [(number, url(number)) for number in NUMBERS]
