@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from aislewright.functions import html
-from aislewright.queries import categories, product_pages
+from aislewright.queries import categories, product_pages, runs
 from aislewright.session import PAGE_BATCH_BYTES, prepared
 from tests.helpers import at, tuples_of, write_inputs
 
@@ -72,3 +72,10 @@ def test_category_pages_are_read_in_small_batches(plain_session, tmp_path):
     pages = [(*fetch, f"{page}<a class=product-link href={url(fetch[0])}>Saw</a>") for *fetch, page in large_pages()]
     found = categories.listing_products(plain_session, write_inputs(tmp_path, {"category_pages": pages}))
     assert tuples_of(found, "fetch_id", "link") == [(number, url(number)) for number in NUMBERS]
+
+
+def test_listings_are_enriched_from_small_batches(plain_session, tmp_path):
+    listings = [(number, 1, 1, "category", at(0), url(number), "Listed", "listed", "Shop") for number in NUMBERS]
+    shop_dir = write_inputs(tmp_path, {"product_pages": large_pages(), "listing_records": listings})
+    found = runs.worker_batch_enrich(plain_session, shop_dir)
+    assert tuples_of(found, "listing_id", "outcome", "sku") == [(number, "saved", f"s{number}") for number in NUMBERS]
